@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, Struc
 
 from rowferry.functions.fragments import quote
 
+_PART_BITS = 21
 _NESTED = (ArrayType, MapType, StructType)
 _FULL_PRECISION = """map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
     'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
@@ -51,6 +52,26 @@ def row_hash(rows: DataFrame, exclude: Iterable[str] = (), mode: str = "fast") -
     return F.expr(hash_of((f for f in rows.schema if f.name.lower() not in skipped), mode))
 
 
+def hash_parts(hashed: str) -> list[str]:
+    """SQL for the high, middle and low bits of a hash.
+
+    Each part can be summed over four trillion rows as a bigint, which is several times faster
+    than summing whole hashes as decimals.
+    """
+    mask = 2**_PART_BITS - 1
+    return [
+        f"({hashed} >> {2 * _PART_BITS})",
+        f"({hashed} >> {_PART_BITS} & {mask})",
+        f"({hashed} & {mask})",
+    ]
+
+
+def checksum_of(hashed: str, copies: str = "1") -> str:
+    """SQL that aggregates the exact sum of a hash, taken ``copies`` times per row; 0 if none."""
+    high, middle, low = (f"nvl(sum({part} * {copies}), 0)" for part in hash_parts(hashed))
+    return f"(CAST({high} AS DECIMAL(19)) * {2**_PART_BITS} + {middle}) * {2**_PART_BITS} + {low}"
+
+
 def _hash_inputs(field: StructField) -> str:
     # xxhash64 skips nulls, so their places go in separately: as a flag, or inside nested
     # values through the JSON form.

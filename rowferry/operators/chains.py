@@ -1,7 +1,7 @@
 """Follow references between rows to any depth: correction chains and call graphs.
 
-Every pass is staged, so a lost executor repeats one pass at most. The loops end when a pass
-settles nothing, which proves that all remaining rows lead into a cycle; there is no depth limit.
+Every pass is staged, so a lost executor repeats one pass at most. There is no depth limit: a
+loop ends when it has proved that all remaining rows lead into a cycle.
 """
 
 from collections.abc import Sequence
@@ -17,55 +17,56 @@ from rowferry.sources.scratch import stage
 _JUMPS_PER_PASS = 3
 
 
-def trace_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Per node: the ``root`` that its parents lead to, the ``hops`` there, and a ``status``.
+def trace_roots(
+    nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = (), label: str | None = None
+) -> DataFrame:
+    """Add the ``root`` that each node's parents lead to, the ``hops`` there, and a ``status``.
 
     The status is ``rooted`` if the root has a null parent, ``orphaned`` if its parent does not
-    exist, and ``cycle``, without root or hops, if the walk never ends. Nodes must be unique
-    within their ``scope``, and a parent is looked for in the same scope.
+    exist, and ``cycle``, without root or hops, if the walk never ends. A root is shown by its
+    ``label`` column, by default its id. Nodes must be unique within their ``scope``, and a parent
+    is looked for in the same scope.
 
     Each node points at the furthest ancestor it knows and jumps along the pointers of others
-    (pointer jumping), so every pass reaches four times as far and rewrites only unsettled nodes.
+    (pointer jumping), so every pass multiplies the reach and rewrites only the unsettled nodes.
     """
-    within = quoted(scope)
     state = nodes.selectExpr(
-        *within,
-        f"{quote(node)} AS _node",
-        f"{quote(node)} AS root",
-        "0L AS hops",
-        f"{quote(parent)} AS _next",
-        f"IF({quote(parent)} IS NULL, 'rooted', NULL) AS status",
+        "*",
+        f"""struct({quote(label or node)} AS root, 0L AS hops, {quote(parent)} AS next,
+            IF({quote(parent)} IS NULL, 'rooted', NULL) AS status) AS _walk""",
     )
+    is_walking = "_walk.status IS NULL"
     settled: list[DataFrame] = []
+    deepest = 0
     while True:
-        staged = stage(state, walking="count_if(status IS NULL)")
-        walking = staged.rows.where("status IS NULL")
-        stuck = bool(settled) and staged.metrics["walking"] == staged.metrics["row_count"]
+        staged = stage(
+            state,
+            deepest=f"nvl(max(IF({is_walking}, NULL, _walk.hops)), 0)",
+            slowest=f"min(IF({is_walking}, _walk.hops, NULL))",
+        )
         known = union_all([*settled, staged.rows])
-        if stuck or not staged.metrics["walking"]:
+        deepest = max(deepest, staged.metrics["deepest"])
+        # On an unfinished chain, some walker is just one hop deeper than a settled node.
+        if staged.metrics["slowest"] is None or staged.metrics["slowest"] > deepest + 1:
             break
-        settled.append(staged.rows.where("status IS NOT NULL"))
-        pointers = known.selectExpr(
-            *within, "_node AS _next", "struct(root, hops, _next, status) AS _ahead"
-        )
-        state = walking
+        settled.append(staged.rows.where(f"NOT {is_walking}"))
+        pointers = known.selectExpr(*quoted(scope), f"{quote(node)} AS _next", "_walk AS _ahead")
+        state = staged.rows.where(is_walking)
         for _ in range(_JUMPS_PER_PASS):
-            state = _jump(state, pointers, scope)
+            state = _jump(state, pointers, scope, nodes.columns)
     return known.selectExpr(
-        *within,
-        f"_node AS {quote(node)}",
-        "IF(status IS NULL, NULL, root) AS root",
-        "IF(status IS NULL, NULL, hops) AS hops",
-        "coalesce(status, 'cycle') AS status",
+        *quoted(nodes.columns),
+        f"IF({is_walking}, NULL, _walk.root) AS root",
+        f"IF({is_walking}, NULL, _walk.hops) AS hops",
+        "nvl(_walk.status, 'cycle') AS status",
     )
 
 
 def propagate_chain(nodes: DataFrame, node: str, parent: str, value: str) -> DataFrame:
-    """Per node: its own value, or else that of its nearest ancestor that has one."""
-    name, own = quote(node), quote(value)
-    cut = nodes.selectExpr(name, f"IF({own} IS NULL, {quote(parent)}, NULL) AS _parent")
-    values = nodes.where(f"{own} IS NOT NULL").selectExpr(f"{name} AS root", own)
-    return lookup(trace_roots(cut, node, "_parent"), values, ["root"]).selectExpr(name, own)
+    """Fill a column's nulls with the value of each node's nearest ancestor that has one."""
+    cut = nodes.selectExpr("*", f"IF({quote(value)} IS NULL, {quote(parent)}, NULL) AS _parent")
+    traced = trace_roots(cut, node, "_parent", label=value)
+    return traced.selectExpr(*(f"root AS {quote(n)}" if n == value else quote(n) for n in nodes.columns))
 
 
 def dependency_depths(edges: DataFrame) -> DataFrame:
@@ -101,12 +102,15 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
         )
 
 
-def _jump(walkers: DataFrame, pointers: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return lookup(walkers, pointers, [*scope, "_next"], null_safe=scope).selectExpr(
-        *quoted(scope),
-        "_node",
-        "coalesce(_ahead.root, root) AS root",
-        "hops + coalesce(_ahead.hops + 1, 0) AS hops",
-        "_ahead._next AS _next",
-        "coalesce(status, IF(_ahead IS NULL, 'orphaned', _ahead.status)) AS status",
+def _jump(
+    walkers: DataFrame, pointers: DataFrame, scope: Sequence[str], carried: Sequence[str]
+) -> DataFrame:
+    heading = walkers.selectExpr("*", "_walk.next AS _next")
+    return lookup(heading, pointers, [*scope, "_next"], null_safe=scope).selectExpr(
+        *quoted(carried),
+        """struct(
+            nvl2(_ahead, _ahead.root, _walk.root) AS root,
+            _walk.hops + nvl(_ahead.hops + 1, 0) AS hops,
+            _ahead.next AS next,
+            nvl(_walk.status, nvl2(_ahead, _ahead.status, 'orphaned')) AS status) AS _walk""",
     )

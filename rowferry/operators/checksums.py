@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from rowferry.functions.fingerprints import hash_of
+from rowferry.functions.fingerprints import checksum_of, hash_of, hash_parts
 from rowferry.functions.fragments import all_filled, as_rows, quote, quoted
 from rowferry.functions.numbers import random_value
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.pairs import TablePair
 
 ROW_COUNTS = {"source_rows": "count_if(_in_source)", "target_rows": "count_if(NOT _in_source)"}
-CHECKSUMS = {
-    "source_checksum": "coalesce(sum(CAST(IF(_in_source, _hash, NULL) AS DECIMAL(28))), 0)",
-    "target_checksum": "coalesce(sum(CAST(IF(_in_source, NULL, _hash) AS DECIMAL(28))), 0)",
+
+# Source less target, for the number of rows and for each part of the checksum.
+_BALANCES = {
+    f"_balance{number}": f"sum(IF(_in_source, {part}, -{part}))"
+    for number, part in enumerate(["1", *hash_parts("_hash")])
 }
-_SAME_CONTENT = "source_rows = target_rows AND source_checksum = target_checksum"
+_SAME_CONTENT = " AND ".join(f"{name} = 0" for name in _BALANCES)
 
 
 def hashed_rows(pair: TablePair, *expressions: str, mode: str = "fast") -> DataFrame:
@@ -38,7 +40,13 @@ def row_counts(pair: TablePair) -> DataFrame:
 
 def table_checksum(pair: TablePair, mode: str = "fast") -> DataFrame:
     """One row per ``side``: ``row_count``, ``checksum`` in digits and ``checksum_match``."""
-    totals = aggregate(hashed_rows(pair, mode=mode), [], **ROW_COUNTS, **CHECKSUMS)
+    totals = aggregate(
+        hashed_rows(pair, mode=mode),
+        [],
+        **ROW_COUNTS,
+        source_checksum=checksum_of("_hash", "int(_in_source)"),
+        target_checksum=checksum_of("_hash", "int(NOT _in_source)"),
+    )
     return totals.selectExpr(
         as_rows(
             {
@@ -58,7 +66,7 @@ def compare_keys(pair: TablePair) -> DataFrame:
     The status is ``missing_in_target``, ``missing_in_source``, ``changed`` or ``match``.
     """
     keys = quoted(pair.keys)
-    tallies = aggregate(hashed_rows(pair, *keys), pair.keys, **ROW_COUNTS, **CHECKSUMS)
+    tallies = aggregate(hashed_rows(pair, *keys), pair.keys, **ROW_COUNTS, **_BALANCES)
     return tallies.selectExpr(
         *keys,
         f"""CASE WHEN target_rows = 0 THEN 'missing_in_target'
@@ -92,8 +100,8 @@ def grouped_reconcile(
         for side, on_side in (("source", "_in_source"), ("target", "NOT _in_source"))
     }
     rows = hashed_rows(pair, *quoted([*group_by, *amounts]))
-    groups = aggregate(rows, group_by, **ROW_COUNTS, **sums, **CHECKSUMS)
-    return groups.selectExpr("*", f"{_SAME_CONTENT} AS content_match").drop(*CHECKSUMS)
+    groups = aggregate(rows, group_by, **ROW_COUNTS, **sums, **_BALANCES)
+    return groups.selectExpr("*", f"{_SAME_CONTENT} AS content_match").drop(*_BALANCES)
 
 
 def differing_ranges(pair: TablePair, column: str, lengths: Sequence[int]) -> DataFrame:
@@ -102,11 +110,11 @@ def differing_ranges(pair: TablePair, column: str, lengths: Sequence[int]) -> Da
     The tables are read once: checksums add up, so wider ranges are sums of the narrowest ones.
     """
     rows = hashed_rows(pair, f"left(string({quote(column)}), {max(lengths)}) AS _prefix")
-    narrowest = aggregate(rows, ["_prefix"], **ROW_COUNTS, **CHECKSUMS)
+    narrowest = aggregate(rows, ["_prefix"], **ROW_COUNTS, **_BALANCES)
     levels = as_rows({"prefix_length": str(n), "key_prefix": f"left(_prefix, {n})"} for n in lengths)
     ranges = aggregate(
         narrowest.selectExpr("*", levels),
         ["prefix_length", "key_prefix"],
-        **{name: f"sum({name})" for name in (*ROW_COUNTS, *CHECKSUMS)},
+        **{name: f"sum({name})" for name in (*ROW_COUNTS, *_BALANCES)},
     )
-    return ranges.where(f"NOT ({_SAME_CONTENT})").drop(*CHECKSUMS)
+    return ranges.where(f"NOT ({_SAME_CONTENT})").drop(*_BALANCES)

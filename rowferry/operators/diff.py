@@ -13,11 +13,10 @@ with copies collapsed into one row and a count, and compared value by value.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowferry.functions.fingerprints import hash_of, printed
 from rowferry.functions.fragments import all_filled, as_rows, listed, literal, quote, quoted
-from rowferry.operators.checksums import CHECKSUMS, ROW_COUNTS, hashed_rows
+from rowferry.operators.checksums import ROW_COUNTS, hashed_rows
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import TablePair
@@ -120,14 +119,17 @@ def diff_samples(counts: DataFrame, order: Sequence[str], size: int = 10) -> Dat
 
 
 def key_tallies(pair: TablePair) -> DataFrame:
-    """Per key: rows and checksum on each side, and whether it ``is_suspect`` of a difference."""
+    """Per key: its rows on each side, and whether it ``is_suspect`` of a difference.
+
+    All rows of any other key are equal, and have the given ``row_hash``.
+    """
     return aggregate(
         hashed_rows(pair, *quoted(pair.keys)),
         pair.keys,
         **ROW_COUNTS,
-        **CHECKSUMS,
-        is_suspect=f"""NOT ({all_filled(pair.keys)})
-            OR min(_in_source) = max(_in_source) OR min(_hash) != max(_hash)""",
+        row_hash="min(_hash)",
+        is_suspect=f"""NOT ({all_filled(pair.keys)}) OR min(_hash) != max(_hash)
+            OR 0 IN ({", ".join(ROW_COUNTS.values())})""",
     )
 
 

@@ -30,7 +30,7 @@ def lookup(
     Nothing is hinted: Spark broadcasts the table if it measures small, and otherwise shuffles both
     sides and splits the partition of a hot key over many tasks. It can only split a join that
     reads two shuffles directly, which rules out the usual table, freshly aggregated by the same
-    key. Matching with ``<=>`` gives that table a shuffle of its own, and so keeps the split.
+    key. Matching one key with ``<=>`` gives that table a shuffle of its own and keeps the split.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {name: f"_key{number}" for number, name in enumerate(pairs)}
@@ -43,8 +43,11 @@ def lookup(
         *(f"{key(name, pairs[name])} AS {alias}" for name, alias in aliases.items()),
         *quoted(name for name in table.columns if name not in pairs.values()),
     )
-    conditions = [f"{key(name, name)} <=> {alias}" for name, alias in aliases.items()]
-    conditions += [all_filled(strict), f"({where or 'true'})"]
+    conditions = [
+        f"{key(name, name)} {'=' if name in strict[1:] else '<=>'} {alias}"
+        for name, alias in aliases.items()
+    ]
+    conditions += [all_filled(strict[:1]), f"({where or 'true'})"]
     return rows.join(keyed, F.expr(" AND ".join(conditions)), how).drop(*aliases.values())
 
 

@@ -33,7 +33,7 @@ def plan_merge(
         raise ValueError(f"unknown conflict policy {on_conflict!r}; use one of {CONFLICT_POLICIES}")
     taken = target.selectExpr(*quoted(keys)).distinct()
     if on_conflict == "overwrite":
-        return Merge(rows, rows.selectExpr(*quoted(keys)).where(all_filled(keys)))
+        return Merge(rows, rows.selectExpr(*quoted(keys)).where(all_filled(keys)).distinct())
     if on_conflict == "skip":
         return Merge(lookup(rows, taken, keys, "anti"))
 

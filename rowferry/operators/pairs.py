@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from rowferry.functions.fingerprints import printed
 from rowferry.functions.fragments import quote
 
+SIDES = ("source", "target")
+
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _MOMENTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _LEADING_WHERE = re.compile(r"\A\s*WHERE\b", re.IGNORECASE)

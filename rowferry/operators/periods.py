@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import listed, literal, quote, quoted
-from rowferry.operators.grouping import latest_per_key
+from rowferry.operators.grouping import aggregate, latest_per_key
 from rowferry.operators.joins import lookup
 from rowferry.operators.windows import accumulate
 
@@ -37,8 +37,7 @@ def temporal_lookup(
     """
     point = [*keys, at]
     points = facts.selectExpr(*quoted(point)).distinct()
-    holds = f"valid_from <= {quote(at)} AND {quote(at)} < valid_to"
-    matches = lookup(dimension, points, keys, "inner", where=holds)
+    matches = lookup(dimension, points, keys, "inner", where=_holds_on(at))
     if prefer:
         matches = latest_per_key(matches, point, prefer)
     return lookup(facts, matches.drop(*PERIOD, *prefer), point)
@@ -58,13 +57,16 @@ def lookup_with_fallback(
     The condition sees the first try's result. A retry replaces all looked-up columns together,
     and ``flag`` names an added column that tells which facts were retried.
     """
-    undated = latest_per_key(dimension, keys, prefer).drop(*PERIOD, *prefer)
-    found = [name for name in undated.columns if name not in keys]
-    both = lookup(
-        temporal_lookup(facts, dimension, keys, at, prefer),
-        undated.selectExpr(*quoted(keys), f"struct({listed(found)}) AS _undated"),
-        keys,
+    point = [*keys, at]
+    found = [name for name in dimension.columns if name not in (*keys, *PERIOD, *prefer)]
+    best = f"max_by(struct({listed(found)}), struct({listed(prefer)}))"
+    offers = aggregate(
+        lookup(dimension, facts.selectExpr(*quoted(point)).distinct(), keys, "inner"),
+        point,
+        _dated=f"{best} FILTER (WHERE {_holds_on(at)})",
+        _undated=best,
     )
+    both = lookup(facts, offers.selectExpr(*quoted(point), "_dated.*", "_undated"), point)
     return both.selectExpr(
         *quoted(facts.columns),
         *(f"IF({retry_when}, _undated.{name}, {name}) AS {name}" for name in quoted(found)),
@@ -92,3 +94,7 @@ def period_faults(dimension: DataFrame, keys: Sequence[str], tie_breaker: str) -
         f"IF({is_sound}, IF(valid_from > _reach, 'gap', 'overlap'), 'bad_period') AS fault",
         f"IF({is_sound}, abs(datediff(least(_reach, valid_to), valid_from)), NULL) AS fault_days",
     )
+
+
+def _holds_on(day: str) -> str:
+    return f"valid_from <= {quote(day)} AND {quote(day)} < valid_to"

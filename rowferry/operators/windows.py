@@ -106,6 +106,33 @@ def keep_first_ranked(rows: DataFrame, by: Sequence[str], order: Sequence[str])
     return kept.drop("_first", "_has_null")
 
 
+def disambiguate_names(
+    rows: DataFrame,
+    *,
+    eligible: str,
+    entity: Sequence[str],
+    name: str,
+    period: str,
+    received: str,
+    into: str,
+) -> DataFrame:
+    """Give the first received of the ``eligible`` rows per entity, name and period a unique name.
+
+    It is the name itself, with `` - n`` added if n such rows have an earlier period in the same
+    year. Other rows get null. The window spans one row per period, so 366 at most.
+    """
+    group = [*entity, name, period]
+    periods = aggregate(rows.where(eligible), group, _first=f"min({quote(received)})", _rows="count(1)")
+    same_year = f"PARTITION BY {listed(group[:-1])}, year({quote(period)}) ORDER BY {quote(period)}"
+    counted = periods.selectExpr("*", f"sum(_rows) OVER ({same_year}) - _rows AS _earlier")
+    names = counted.selectExpr(
+        *quoted(group),
+        f"_first AS {quote(received)}",
+        f"{quote(name)} || IF(_earlier > 0, ' - ' || _earlier, '') AS {quote(into)}",
+    )
+    return lookup(rows, names, [*group, received], where=eligible)
+
+
 def inherit_name(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, candidate: str
 ) -> DataFrame:

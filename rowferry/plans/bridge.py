@@ -22,9 +22,8 @@ from rowferry.plans.filings import (
     Filings,
 )
 from rowferry.session import run_side_by_side
-from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.warehouse import FILE, Transaction, Warehouse
 
 BRIDGE, WITHDRAWN_REPORTS = "message_bridge", "withdrawn_reports"
 LINK = ["message_id", "body_id", "entity_tin"]
@@ -44,37 +43,39 @@ def maintain_message_bridge(
         rows = filings.documents(feed, f"{FOREIGN} AND entity_tin IS NOT NULL AND {condition}")
         return blanks_for_nulls(rows, SENDER)
 
-    with logged_job(warehouse, run_id, "maintain_message_bridge", BRIDGE) as job:
-        stored = job.tables.read(BRIDGE) if job.tables.exists(BRIDGE) else None
+    name = "maintain_message_bridge"
+    with filings.job(warehouse, run_id, name, FOREIGN, last_good_batch, BRIDGE) as tables:
+        stored = tables.located(BRIDGE) if tables.exists(BRIDGE) else None
         is_new = above_mark("batch_id", high_water_mark(stored, "batch_id", last_good_batch))
-        new_links = union_distinct(
-            [documents(feed, f"{REPORTS_DATA} AND {is_new}") for feed in (ENTITIES, SUMMARIES)],
-            ["message_id", *BODY, "entity_tin", "report_period", "received_at"],
-        )
-        new_withdrawals = _withdrawn_reports(
-            documents(ENTITIES, REPORTS_DATA),
-            documents(ENTITIES, f"doc_type = '{WITHDRAWAL}' AND {is_new}"),
-        )
-        job.tables.delete(WITHDRAWN_REPORTS, is_new)
-        links, withdrawn, job.facts = run_side_by_side(
-            warehouse.spark,
-            [
-                lambda: stage(open_versions(new_links)).rows,
-                lambda: job.tables.append(WITHDRAWN_REPORTS, new_withdrawals).rows,
-                lambda: filings.progress(FOREIGN, last_good_batch),
-            ],
-        )
+
+        def new_links() -> DataFrame:
+            feeds = [documents(feed, f"{REPORTS_DATA} AND {is_new}") for feed in (ENTITIES, SUMMARIES)]
+            columns = ["message_id", *BODY, "entity_tin", "report_period", "received_at"]
+            return stage(open_versions(union_distinct(feeds, columns))).rows
+
+        def new_withdrawals() -> DataFrame:
+            notices = documents(ENTITIES, f"doc_type = '{WITHDRAWAL}' AND {is_new}")
+            reports = _withdrawn_reports(documents(ENTITIES, REPORTS_DATA), notices)
+            # A batch of nothing but withdrawals leaves the mark where it was, so it can come again.
+            tables.delete(WITHDRAWN_REPORTS, is_new)
+            return tables.append(WITHDRAWN_REPORTS, reports).rows
+
+        links, withdrawn = run_side_by_side(warehouse.spark, [new_links, new_withdrawals])
         if stored is None:
-            job.tables.append(BRIDGE, withdraw_reports(links, withdrawn, REPORT))
-            return
-
-        touched = union_distinct([links, withdrawn], REPORT)
-        links = stage(lookup(stored, touched, REPORT, "semi").unionByName(links)).rows
-        withdrawn = lookup(job.tables.read(WITHDRAWN_REPORTS), touched, REPORT, "semi")
-        ended = withdraw_reports(links.selectExpr("*", "valid_to AS ended_at"), withdrawn, REPORT)
-        changes = stage(ended.where(f"{is_new} OR NOT valid_to <=> ended_at").drop("ended_at")).rows
-        job.tables.update(BRIDGE, changes.where(f"NOT {is_new}").select(*LINK, *ENDING), LINK)
-        job.tables.append(BRIDGE, changes.where(is_new))
+            tables.append(BRIDGE, withdraw_reports(links, withdrawn, REPORT))
+        else:
+            _merge_links(tables, stored, links, union_distinct([links, withdrawn], REPORT))
+
+
+def _merge_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
+    """Store new links, and the changed ends of the stored links of the same reports."""
+    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
+    links = stage(new.unionByName(old, allowMissingColumns=True)).rows
+    withdrawn = lookup(tables.read(WITHDRAWN_REPORTS), reports, REPORT, "semi")
+    ended = stage(withdraw_reports(links, withdrawn, REPORT)).rows
+    changed = ended.where(f"{FILE} IS NOT NULL AND NOT valid_to <=> stored_end")
+    tables.update(BRIDGE, changed.select(*LINK, FILE, *ENDING), LINK)
+    tables.append(BRIDGE, ended.where(f"{FILE} IS NULL").drop(FILE, "stored_end"))
 
 
 def _withdrawn_reports(documents: DataFrame, withdrawals: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ from rowferry.plans.filings import (
     Staging,
 )
 from rowferry.session import run_side_by_side
-from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Transaction, Warehouse
+from rowferry.sources.warehouse import FILE, Change, Transaction, Warehouse
 
 MEMBER_RECORD = ["batch_id", "body_id", "report_id", "member_id"]
 SUMMARY_OF_MEMBER = [*filings.BODY, "report_id", "doc_ref"]
@@ -104,19 +103,18 @@ def apply_changes(
     if not set(feeds) <= {*stream.scopes, NAMES} or (NAMES in feeds and ENTITIES not in feeds):
         raise ValueError(f"{stream.job_name} cannot load {list(feeds)}")
     keeps_withdrawals = ENTITIES in feeds and stream.needs_approval
-    tables = [HISTORY_TABLES[name] for name in (HEADERS, *feeds)]
-    tables += [WITHDRAWALS_TABLE] if keeps_withdrawals else []
+    names = [HISTORY_TABLES[name] for name in (HEADERS, *feeds)]
+    names += [WITHDRAWALS_TABLE] if keeps_withdrawals else []
 
-    with logged_job(warehouse, run_id, stream.job_name) as job:
-        marks = _marks(job.tables, tables, stream, last_good_batch)
+    with staging.job(warehouse, run_id, stream.job_name, stream.rows, last_good_batch) as tables:
+        marks = _marks(tables, names, stream, last_good_batch)
         lowest = None if None in marks.values() else min(marks.values())
         visible = f"({staging.visible}) AND {above_mark('batch_id', lowest)}"
         recent = replace(staging, visible=visible, gated=stream.needs_approval)
         with stage(recent.admissions(stream.rows)) as admissions:
-            load = _Load(job.tables, recent, admissions.rows, stream, marks)
+            load = _Load(tables, recent, admissions.rows, stream, marks)
             steps = [partial(load.feed, name, NAMES in feeds) for name in feeds if name != NAMES]
             steps += [load.headers, *([load.withdrawals] if keeps_withdrawals else [])]
-            steps.append(lambda: job.facts.update(staging.progress(stream.rows, last_good_batch)))
             run_side_by_side(warehouse.spark, steps)
 
 
@@ -178,10 +176,10 @@ class _Load:
         first_parents = first_per_key(new_parents, PARENT_OF_NAME, ["parent_seq_id"])
         self.tables.append(table, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"))
 
-    def _close_stored(self, table: str, close: partial) -> None:
+    def _close_stored(self, table: str, close: Change) -> None:
         if self.tables.exists(table):
-            still_open = self.tables.read(table).where(f"is_current AND {self.stream.rows}")
-            closed = close(still_open).where("NOT is_current").select("seq_id", *ENDING)
+            still_open = self.tables.located(table).where(f"is_current AND {self.stream.rows}")
+            closed = close(still_open).where("NOT is_current").select("seq_id", FILE, *ENDING)
             self.tables.update(table, closed, ["seq_id"])
 
     def _changes(self, feed: str, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rowferry.operators.history import ENDING, deactivate, open_versions, supers
 from rowferry.session import run_side_by_side
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.warehouse import FILE, Warehouse
 
 WORKLIST = "deactivation_worklist"
 
@@ -26,15 +26,17 @@ def superseded_reports(documents: DataFrame) -> DataFrame:
 def deactivate_reports(warehouse: Warehouse, registry: Mapping[str, str], run_id: str) -> None:
     """End the open rows that the stored worklist names, and empty it in the same commit.
 
-    The ``registry`` maps each history table to its name for the entity's tax id column.
+    The ``registry`` maps each history table to its name for the entity's tax id column. Every
+    version has its own ``seq_id``.
     """
     with logged_job(warehouse, run_id, "deactivate_reports") as job:
         worklist = job.tables.read(WORKLIST)
 
         def close(table: str, tax_id: str) -> None:
             on = {tax_id: "entity_tin", "body_id": "body_id", "batch_id": "batch_id"}
-            ended = deactivate(job.tables.read(table).where("is_current"), worklist, on)
-            job.tables.update(table, ended.where("NOT is_current").select("seq_id", *ENDING), ["seq_id"])
+            versions = deactivate(job.tables.located(table).where("is_current"), worklist, on)
+            ended = versions.where("NOT is_current").select("seq_id", FILE, *ENDING)
+            job.tables.update(table, ended, ["seq_id"])
 
         run_side_by_side(warehouse.spark, [partial(close, *entry) for entry in registry.items()])
         job.facts["highest_batch"] = worklist.selectExpr("max(batch_id)").first()[0]

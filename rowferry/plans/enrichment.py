@@ -31,7 +31,7 @@ from rowferry.plans.loads import reload_batches
 from rowferry.plans.registers import REGISTERED, resolve_dossiers
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Transaction, Warehouse
+from rowferry.sources.warehouse import FILE, Transaction, Warehouse
 
 HOME_ENTITIES = "home_entities"
 ENRICHED_COMPANIES, ENRICHED_ENTITIES = "enriched_companies", "enriched_entities"
@@ -68,17 +68,17 @@ def enrich_from_registers(
     Every run also retries the stored companies that have no dossier yet. Tax numbers on the
     ``blocklist`` are stored but not looked up.
     """
-    with logged_job(warehouse, run_id, "enrich_from_registers", ENRICHED_COMPANIES) as job:
-        stored = job.tables.read(ENRICHED_COMPANIES) if job.tables.exists(ENRICHED_COMPANIES) else None
+    table, company = ENRICHED_COMPANIES, ["body_id", "tax_no", "report_period"]
+    tax_no = identifier_number(delete_characters(F.col("tin"), " .-"))
+    with filings.job(warehouse, run_id, "enrich_from_registers", FOREIGN, last_good_batch) as tables:
+        stored = tables.read(table) if tables.exists(table) else None
         is_new = above_mark("batch_id", high_water_mark(stored, "batch_id", last_good_batch))
         members = filings.documents(MEMBERS, f"{FOREIGN} AND issued_by = '{HOME}' AND {is_new}")
-        numbered = members.withColumn("tax_no", identifier_number(delete_characters(F.col("tin"), " .-")))
-        company = ["body_id", "tax_no", "report_period"]
-        new = aggregate(numbered.where("tax_no IS NOT NULL"), company, batch_id="min(batch_id)")
+        numbered = members.withColumn("tax_no", tax_no).where("tax_no IS NOT NULL")
+        new = aggregate(numbered, company, batch_id="min(batch_id)")
         if stored is not None:
             new = lookup(new, stored.select(*company), company, "anti")
-        _store_resolved(job.tables, ENRICHED_COMPANIES, new, registers, blocklist)
-        job.facts.update(filings.progress(FOREIGN, last_good_batch))
+        _store_resolved(tables, table, new, registers, blocklist)
 
 
 def build_enriched_entities(
@@ -98,13 +98,12 @@ def build_enriched_entities(
     """
     recent = above_mark("batch_id", last_good_batch)
     approved = replace(staging, visible=f"({staging.visible}) AND {recent}", gated=True)
-    with logged_job(warehouse, run_id, "build_enriched_entities", ENRICHED_ENTITIES) as job:
-        job.tables.delete(ENRICHED_ENTITIES, recent)
+    with staging.job(warehouse, run_id, "build_enriched_entities", FOREIGN, last_good_batch) as tables:
+        tables.delete(ENRICHED_ENTITIES, recent)
         entities = home_entities(
             approved, approved.documents(ENTITIES), approved.documents(MEMBERS), ["report_period"]
         )
-        _store_resolved(job.tables, ENRICHED_ENTITIES, with_clean_ids(entities), registers, blocklist)
-        job.facts.update(staging.progress(FOREIGN, last_good_batch))
+        _store_resolved(tables, ENRICHED_ENTITIES, with_clean_ids(entities), registers, blocklist)
 
 
 def fill_member_countries(warehouse: Warehouse, filings: Filings, run_id: str) -> DataFrame:
@@ -155,18 +154,14 @@ def _store_resolved(
     tables: Transaction, table: str, new: DataFrame, registers: DataFrame, blocklist: Collection[int]
 ) -> None:
     """Append new rows with their register data, and update stored ones that had no dossier."""
-    identity, findings = new.columns, f"struct({listed(REGISTERED)})"
-    is_retry = tables.exists(table)
-    pending = new
-    if is_retry:
-        unresolved = tables.read(table).where("dossier_no IS NULL AND tax_no IS NOT NULL")
-        pending = new.unionByName(
-            unresolved.selectExpr(*identity, f"{findings} AS found_before"), allowMissingColumns=True
-        )
-    resolved = resolve_dossiers(stage(pending).rows, registers, blocklist)
-    if is_retry:
-        resolved = stage(resolved).rows
-        improved = resolved.where(f"found_before != {findings}").drop("found_before")
-        tables.update(table, improved, identity)
-        resolved = resolved.where("found_before IS NULL").drop("found_before")
-    tables.append(table, resolved)
+    if not tables.exists(table):
+        tables.append(table, resolve_dossiers(stage(new).rows, registers, blocklist))
+        return
+    findings = f"struct({listed(REGISTERED)})"
+    unresolved = tables.located(table).where("dossier_no IS NULL AND tax_no IS NOT NULL")
+    retries = unresolved.selectExpr(*new.columns, FILE, f"{findings} AS stored_findings").distinct()
+    pending = stage(new.unionByName(retries, allowMissingColumns=True)).rows
+    resolved = stage(resolve_dossiers(pending, registers, blocklist)).rows
+    improved = resolved.where(f"stored_findings != {findings}").drop("stored_findings")
+    tables.update(table, improved, new.columns)
+    tables.append(table, resolved.where(f"{FILE} IS NULL").drop(FILE, "stored_findings"))

@@ -6,6 +6,8 @@ foreign messages form two streams with their own rules and their own last good b
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,8 +16,10 @@ from rowferry.operators.grouping import aggregate, first_per_key
 from rowferry.operators.history import ENDING, OPENS
 from rowferry.operators.joins import blanks_for_nulls, join_blank_safe
 from rowferry.operators.merges import above_mark
+from rowferry.session import meanwhile
+from rowferry.sources.run_control import logged_job
 from rowferry.sources.tables import Source
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.warehouse import Transaction, Warehouse
 
 HOME = "NL"
 DOMESTIC, FOREIGN = f"country = '{HOME}'", f"country != '{HOME}'"
@@ -53,13 +57,29 @@ class Filings(ABC):
     def documents(self, feed: str, condition: str = "true") -> DataFrame:
         """A feed's rows with their ``message_id``, ``report_period`` and ``received_at``."""
 
-    def progress(self, stream: str, last_good_batch: int | None) -> dict[str, int | None]:
-        """For run control: a stream's messages above the last good batch, and its highest batch."""
-        counted = self.table(HEADERS).where(stream).selectExpr(
-            f"count_if({above_mark('batch_id', last_good_batch)}) AS new_messages",
-            "max(batch_id) AS highest_batch",
-        )
-        return counted.first().asDict()
+    @contextmanager
+    def job(
+        self,
+        warehouse: Warehouse,
+        run_id: str,
+        job_name: str,
+        stream: str,
+        last_good_batch: int | None,
+        table_name: str | None = None,
+    ) -> Iterator[Transaction]:
+        """A logged job that also records its stream's new messages and highest batch."""
+
+        def progress() -> dict[str, int | None]:
+            is_new = above_mark("batch_id", last_good_batch)
+            totals = {"new_messages": f"count_if({is_new})", "highest_batch": "max(batch_id)"}
+            return aggregate(self.table(HEADERS).where(stream), [], **totals).first().asDict()
+
+        with (
+            logged_job(warehouse, run_id, job_name, table_name) as job,
+            meanwhile(warehouse.spark, progress) as counted,
+        ):
+            yield job.tables
+            job.facts.update(counted.result())
 
 
 @dataclass(frozen=True)

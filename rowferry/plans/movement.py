@@ -52,7 +52,9 @@ def move_schema(
     """
     if mode not in MOVEMENT_MODES:
         raise ValueError(f"unknown movement mode {mode!r}; use one of {MOVEMENT_MODES}")
-    if not isinstance(target, Warehouse) and (mode != "full" or audit is None):
+    if not isinstance(target, (Warehouse, JdbcSource)):
+        raise ValueError("tables can be moved only to a warehouse or a database")
+    if isinstance(target, JdbcSource) and (mode != "full" or audit is None):
         raise ValueError("a database target needs mode 'full' and a warehouse for the audit")
     audit = audit or target
     secrets = (*source.secrets, *target.secrets)

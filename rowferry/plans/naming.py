@@ -1,14 +1,15 @@
 """Give every report a ``name_key`` that stays the same however its entity is spelled later."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowferry.operators.chains import propagate_chain
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import open_versions
 from rowferry.operators.joins import blanks_for_nulls, lookup
-from rowferry.operators.windows import inherit_name
+from rowferry.operators.windows import disambiguate_names, inherit_name
 from rowferry.plans.filings import (
     DOMESTIC,
     ENTITIES,
@@ -22,9 +23,8 @@ from rowferry.plans.filings import (
     Filings,
     first_names,
 )
-from rowferry.sources.run_control import Job, logged_job
-from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.run_control import logged_job
+from rowferry.sources.warehouse import FILE, Change, Transaction, Warehouse
 
 FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
 DOMESTIC_REPORTS = f"{DOMESTIC} AND op_type = 'I'"
@@ -37,18 +37,16 @@ def name_foreign_reports(
     warehouse: Warehouse, filings: Filings, run_id: str, last_good_batch: int | None = None
 ) -> None:
     """Write :func:`foreign_name_keys` to the stored entity history."""
-    with logged_job(warehouse, run_id, "name_foreign_reports", _ENTITY_HISTORY) as job:
-        _store_names(job, FOREIGN_REPORTS, lambda rows: foreign_name_keys(rows, filings.table(NAMES)))
-        job.facts.update(filings.progress(FOREIGN, last_good_batch))
+    with filings.job(warehouse, run_id, "name_foreign_reports", FOREIGN, last_good_batch) as tables:
+        _store_names(tables, FOREIGN_REPORTS, partial(foreign_name_keys, names=filings.table(NAMES)))
 
 
 def name_domestic_reports(
     warehouse: Warehouse, filings: Filings, run_id: str, last_good_batch: int | None = None
 ) -> None:
     """Write :func:`domestic_name_keys` to the stored entity history."""
-    with logged_job(warehouse, run_id, "name_domestic_reports", _ENTITY_HISTORY) as job:
-        _store_names(job, DOMESTIC_REPORTS, lambda rows: domestic_name_keys(rows, filings.table(NAMES)))
-        job.facts.update(filings.progress(DOMESTIC, last_good_batch))
+    with filings.job(warehouse, run_id, "name_domestic_reports", DOMESTIC, last_good_batch) as tables:
+        _store_names(tables, DOMESTIC_REPORTS, partial(domestic_name_keys, names=filings.table(NAMES)))
 
 
 def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) -> None:
@@ -62,48 +60,37 @@ def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) ->
 
 
 def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """Per ``seq_id``: its ``own_name`` and its ``name_key``. A key given earlier is kept.
+    """The documents with their ``own_name`` and ``name_key``. A key given earlier is kept.
 
     The first new report of an entity, name and period takes its own name, followed by `` - n``
     if n reports cover an earlier period of the same year. Every other document inherits the key
     of the one it corrects, through any number of corrections.
     """
     own = lookup(documents.drop("own_name"), first_names(names, _FILING, "own_name"), _FILING)
-    filer = ["country", "entity_tin", "own_name"]
-    periods = aggregate(
-        own.where(f"doc_type = '{NEW}' AND own_name IS NOT NULL"),
-        [*filer, "report_period"],
-        first_receipt="min(valid_from)",
-        reports="count(1)",
-    ).selectExpr(
-        "*",
-        f"""sum(reports) OVER (PARTITION BY {", ".join(filer)}, year(report_period)
-            ORDER BY report_period) - reports AS earlier""",
-    )
-    is_first = f"doc_type = '{NEW}' AND valid_from = first_receipt"
-    keyed = _with_parents(lookup(own, periods, [*filer, "report_period"]), documents).selectExpr(
-        "seq_id",
-        "parent_seq_id",
-        "own_name",
-        f"""nvl(name_key, IF({is_first}, own_name || IF(earlier > 0, ' - ' || earlier, ''), NULL))
-            AS name_key""",
+    numbered = disambiguate_names(
+        own,
+        eligible=f"doc_type = '{NEW}'",
+        entity=["country", "entity_tin"],
+        name="own_name",
+        period="report_period",
+        received="valid_from",
+        into="first_key",
     )
-    keyed = stage(keyed).rows
-    inherited = propagate_chain(keyed, "seq_id", "parent_seq_id", "name_key")
-    return keyed.select("seq_id", "own_name").join(inherited, "seq_id")
+    keyed = numbered.withColumn("name_key", F.coalesce("name_key", "first_key"))
+    linked = _with_parents(keyed, documents).drop("first_key")
+    return propagate_chain(linked, "seq_id", "parent_seq_id", "name_key").drop("parent_seq_id")
 
 
 def domestic_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """Per ``seq_id``: its ``own_name``, and as ``name_key`` the first seen for its entity and period."""
+    """The documents with their ``own_name``, and as ``name_key`` the first one of their report."""
     own_names = first_names(names.where("name IS NOT NULL"), _FILING, "own_name")
-    named = inherit_name(
+    return inherit_name(
         lookup(documents.drop("own_name"), own_names, _FILING),
         by=["entity_tin", "report_period"],
         order=["batch_id", "valid_from", "body_id", "seq_id"],
         name="name_key",
         candidate="own_name",
     )
-    return named.select("seq_id", *NAME_COLUMNS)
 
 
 def _with_parents(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -127,8 +114,8 @@ def _with_parents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _store_names(job: Job, reports: str, name: Callable[[DataFrame], DataFrame]) -> None:
-    stored = job.tables.read(_ENTITY_HISTORY).where(reports)
-    compared = ["seq_id", *NAME_COLUMNS]
-    changed = lookup(name(stored), stored.select(*compared), compared, "anti", null_safe=compared)
-    job.tables.update(_ENTITY_HISTORY, changed, ["seq_id"])
+def _store_names(tables: Transaction, reports: str, name: Change) -> None:
+    names = f"struct({', '.join(NAME_COLUMNS)})"
+    stored = tables.located(_ENTITY_HISTORY).where(reports).selectExpr("*", f"{names} AS stored_names")
+    changed = name(stored).where(f"{names} != stored_names")
+    tables.update(_ENTITY_HISTORY, changed.select("seq_id", FILE, *NAME_COLUMNS), ["seq_id"])

@@ -43,22 +43,18 @@ def resolve_dossiers(
     happens when a company is wound up during the year that it reports on.
     """
     at = "report_period"
-    parties = live_register(registers, "PARTY", "tax_no", "tax_no AS party_no", "name AS party_name")
-    links = live_register(registers, "LINK", "tax_no AS party_no", "dossier_no")
+    parties = live_register(registers, "PARTY", "tax_no", "true AS is_party", "name AS party_name")
+    links = live_register(registers, "LINK", "tax_no", "dossier_no")
     dossiers = live_register(registers, "DOSSIER", "dossier_no", "name AS dossier_name", "code AS team")
 
     asked = companies.where(f"NOT {one_of('tax_no', blocklist)}").select("tax_no", at).distinct()
     named = periods.temporal_lookup(asked, parties, ["tax_no"], at, _NEWEST)
     no_dossier = "party_name IS NOT NULL AND dossier_no IS NULL"
-    linked = periods.lookup_with_fallback(
-        named, links, ["party_no"], at, _NEWEST, no_dossier, flag="is_undated"
-    )
-    found = periods.lookup_with_fallback(
-        stage(linked).rows, dossiers, ["dossier_no"], at, _NEWEST, "is_undated"
-    )
-    return lookup(companies, found, ["tax_no", at]).selectExpr(
-        "*", "IF(dossier_no IS NULL, 'none', IF(is_undated, 'fallback', 'dated')) AS resolved_by"
-    ).drop("party_no", "is_undated")
+    linked = periods.lookup_with_fallback(named, links, ["tax_no"], at, _NEWEST, no_dossier, "is_undated")
+    known = stage(linked.where("is_party").drop("is_party")).rows
+    found = periods.lookup_with_fallback(known, dossiers, ["dossier_no"], at, _NEWEST, "is_undated")
+    resolved_by = "IF(dossier_no IS NULL, 'none', IF(is_undated, 'fallback', 'dated')) AS resolved_by"
+    return lookup(companies, found, ["tax_no", at]).selectExpr("*", resolved_by).drop("is_undated")
 
 
 def sender_addresses(headers: DataFrame, registers: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.functions.fingerprints import hash_of
+from rowferry.functions.fingerprints import checksum_of, hash_of
 from rowferry.operators import diff
-from rowferry.operators.checksums import CHECKSUMS, ROW_COUNTS, grouped_reconcile
+from rowferry.operators.checksums import grouped_reconcile
 from rowferry.operators.keys import guess_key
-from rowferry.operators.pairs import TablePair, align, resolve_columns
+from rowferry.operators.pairs import SIDES, TablePair, align, resolve_columns
 from rowferry.session import run_side_by_side
 from rowferry.sources.files import measured
 from rowferry.sources.filesystem import Folder
@@ -51,21 +51,29 @@ class Options:
     pairs_at_once: int = 8
 
 
-def validate_run_folder(spark: SparkSession, path: str, run_id: str) -> Run:
-    """Validate what a folder describes, and store the run in its ``results`` subfolder.
+class RunFolder:
+    """A folder that describes a validation and keeps its runs in a ``results`` subfolder.
 
     ``config.csv`` is the manifest. ``config.json`` holds a ``source_connection``, a
-    ``target_connection`` and, optionally, ``options`` and a ``results_format``.
+    ``target_connection`` and, optionally, :class:`Options` as ``options`` and a ``results_format``.
     """
-    folder = Folder(spark, path)
-    settings = json.loads(folder.read_text(SETTINGS_FILE))
-    store = RunStore(spark, folder / RESULTS_FOLDER, settings.get("results_format", "parquet"))
-    validator = Validator(
-        open_source(spark, settings["source_connection"]),
-        open_source(spark, settings["target_connection"]),
-        Options(**settings.get("options", {})),
-    )
-    return validator.validate_manifest(folder / MANIFEST_FILE, store.open_run(run_id))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self.settings = json.loads(self._folder.read_text(SETTINGS_FILE))
+        file_format = self.settings.get("results_format", "parquet")
+        self.store = RunStore(spark, self._folder / RESULTS_FOLDER, file_format)
+
+    @property
+    def validator(self) -> "Validator":
+        """A validator for the folder's connections and options."""
+        sides = (open_source(self._spark, self.settings[f"{side}_connection"]) for side in SIDES)
+        return Validator(*sides, Options(**self.settings.get("options", {})))
+
+    def validate(self, run_id: str) -> Run:
+        """Validate the manifest's pairs as a new run, or finish a stopped run of that id."""
+        return self.validator.validate_manifest(self._folder / MANIFEST_FILE, self.store.open_run(run_id))
 
 
 def scoped_pair(
@@ -169,32 +177,45 @@ class Validator:
 
 
 def _store_differences(pair: TablePair, results: PairResults, sample_size: int) -> dict[str, Any]:
-    """Store all differences and their samples. Counts and checksums are measured on the way."""
+    """Store all differences and their samples.
+
+    Row counts and checksums cost no pass of their own. The keys that agree are measured when they
+    are set aside, and all other rows when they are compared.
+    """
+    shares = []
     if pair.keys:
-        sums = {name: f"sum({name})" for name in (*ROW_COUNTS, *CHECKSUMS)}
-        tallies, totals = measured(diff.key_tallies(pair), **sums)
+        agreeing = _side_totals("row_hash", "IF(is_suspect, 0, {side}_rows)")
+        tallies, share = measured(diff.key_tallies(pair), **agreeing)
+        shares.append(share)
         suspects = diff.suspect_rows(pair, tallies)
     else:
-        content = f"CAST({hash_of(pair.source.schema)} AS DECIMAL(19))"
-        sums = {}
-        for side in ("source", "target"):
-            sums[f"{side}_rows"] = f"sum({side}_copies)"
-            sums[f"{side}_checksum"] = f"sum({side}_copies * {content})"
-        copies, totals = measured(diff.copy_counts(pair), **sums)
-        suspects = copies.selectExpr(
-            "*", "source_copies AS source_rivals", "target_copies AS target_rivals"
-        )
-
-    per_status = {s: f"sum(IF(diff_status = '{s}', differences, 0))" for s in diff.STATUSES}
-    stored = results.write("differences", diff.differing_rows(pair, suspects), **per_status)
+        rivals = (f"{side}_copies AS {side}_rivals" for side in SIDES)
+        suspects = diff.copy_counts(pair).selectExpr("*", *rivals)
+    hashed = suspects.selectExpr("*", f"{hash_of(pair.source.schema)} AS _hash")
+    suspects, share = measured(hashed, **_side_totals("_hash", "{side}_copies"))
+    shares.append(share)
+
+    counts = {s: f"nvl(sum(IF(diff_status = '{s}', differences, 0)), 0)" for s in diff.STATUSES}
+    stored = results.write("differences", diff.differing_rows(pair, suspects), **counts)
+    counted = stored.rows.where("differences > 0" if stored.metrics["row_count"] else "false")
     order = [*pair.keys, *(field.name for field in pair.compared)]
-    results.write("samples", diff.diff_samples(stored.rows.where("differences > 0"), order, sample_size))
+    results.write("samples", diff.diff_samples(counted, order, sample_size))
 
-    found = {name: int(value or 0) for name, value in {**totals.get, **stored.metrics}.items()}
+    measures = [share.get for share in shares]
+    totals = {name: sum(int(measure[name]) for measure in measures) for name in measures[0]}
     return {
-        **{name: found[name] for name in (*ROW_COUNTS, *diff.STATUSES)},
-        **{name: str(found[name]) for name in CHECKSUMS},
+        **{status: stored.metrics[status] for status in diff.STATUSES},
+        **{f"{side}_rows": totals[f"{side}_rows"] for side in SIDES},
+        **{f"{side}_checksum": str(totals[f"{side}_checksum"]) for side in SIDES},
         "key_fields": pair.keys,
-        "checksum_match": found["source_checksum"] == found["target_checksum"],
-        "status": "different" if found["row_count"] else "match",
+        "checksum_match": totals["source_checksum"] == totals["target_checksum"],
+        "status": "different" if stored.metrics["row_count"] else "match",
     }
+
+
+def _side_totals(hashed: str, copies: str) -> dict[str, str]:
+    totals = {}
+    for side in SIDES:
+        totals[f"{side}_rows"] = f"nvl(sum({copies.format(side=side)}), 0)"
+        totals[f"{side}_checksum"] = checksum_of(hashed, copies.format(side=side))
+    return totals

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import grouping, keys, sketches
+from rowferry.operators.pairs import SIDES
 from rowferry.operators.profiles import profile_columns
 from rowferry.operators.rows import union_tagged
 from rowferry.queries.tables import dataset, employee_pair, employees, read_table
 
-_SIDES = ("source", "target")
-
 
 def compare_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, extremes and longest text of every staff column on both sides."""
     pair = employee_pair(spark, data_dir)
-    profiles = dict(zip(_SIDES, map(profile_columns, (pair.source, pair.target))))
+    profiles = dict(zip(SIDES, map(profile_columns, (pair.source, pair.target))))
     return union_tagged(profiles, "side").selectExpr(
         "side",
         "lower(column_name) AS field",
@@ -24,7 +23,7 @@ def compare_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee numbers that several rows of one side hold, and whether those are copies."""
     repeated = (grouping.duplicate_keys(side, ["empno"]) for side in employees(spark, data_dir))
-    return union_tagged(dict(zip(_SIDES, repeated)), "side")
+    return union_tagged(dict(zip(SIDES, repeated)), "side")
 
 
 def profile_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

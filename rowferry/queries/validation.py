@@ -13,9 +13,9 @@ from rowferry.plans.validation import (
     MANIFEST_FILE,
     SETTINGS_FILE,
     Options,
+    RunFolder,
     Validator,
     scoped_pair,
-    validate_run_folder,
 )
 from rowferry.queries.tables import (
     RUN_ID,
@@ -134,7 +134,7 @@ def _validate_in_run_folder(
     settings = {"source_connection": tables, "target_connection": tables, "options": options}
     folder.write_text(SETTINGS_FILE, json.dumps(settings))
     write_manifest(comparison_lines(spark, comparisons), folder / MANIFEST_FILE)
-    return validate_run_folder(spark, folder.path, RUN_ID)
+    return RunFolder(spark, folder.path).validate(RUN_ID)
 
 
 def _validator_and_store(spark: SparkSession, data_dir: str) -> tuple[Validator, RunStore]:

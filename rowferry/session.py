@@ -1,7 +1,8 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,13 @@ def build_session(name: str = "rowferry", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, task: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run a task in the background for the duration of a block."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(task))
+
+
 def run_side_by_side(
     spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -8,7 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.fragments import literal
+from rowferry.operators.diff import field_diffs
 from rowferry.operators.grouping import aggregate
+from rowferry.operators.pairs import SIDES, TablePair
+from rowferry.operators.rows import repeat_rows
 from rowferry.sources.files import small_table
 from rowferry.sources.filesystem import Folder
 from rowferry.sources.warehouse import Transaction, Warehouse, Written
@@ -52,7 +55,7 @@ class Run:
 
     def has_results(self, pair_name: str) -> bool:
         """Whether the pair has already been compared and stored."""
-        return self.warehouse.note(f"compared/{pair_name}") is not None
+        return self.warehouse.note(f"keys/{pair_name}") is not None
 
     @contextmanager
     def write_results(self, pair_name: str) -> Iterator[PairResults]:
@@ -61,7 +64,7 @@ class Run:
             results = PairResults(tables, pair_name)
             yield results
             tables.log("summaries", SUMMARY_SCHEMA, {"run_id": self.run_id, **results.summary})
-            tables.notes[f"compared/{pair_name}"] = results.summary["status"]
+            tables.notes[f"keys/{pair_name}"] = results.summary["key_fields"]
 
     def finish(
         self, failures: Iterable[Mapping[str, Any]] = (), skipped: Iterable[Mapping[str, Any]] = ()
@@ -95,6 +98,13 @@ class Run:
         """A pair's ``differences``, ``samples`` or ``groups``."""
         return self.warehouse.read(f"{kind}/{pair_name}")
 
+    def field_diffs(self, pair_name: str) -> DataFrame:
+        """A pair's changed cells, worked out from its stored differences alone."""
+        changed = self.details("differences", pair_name).where("diff_status = 'changed'")
+        rows = repeat_rows(changed, "diff_copies").drop("diff_status", "differences")
+        sides = (rows.where(f"diff_side = '{side}'").drop("diff_side") for side in SIDES)
+        return field_diffs(TablePair(*sides, tuple(self.warehouse.note(f"keys/{pair_name}"))))
+
 
 class RunStore:
     """Many runs under one folder, with their detail tables as Parquet, ORC, JSON or CSV."""

@@ -12,24 +12,32 @@ import re
 import threading
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.functions.fragments import quote, quoted
-from rowferry.operators.joins import lookup, update_from
+from rowferry.functions.fragments import listed, quote, quoted
+from rowferry.operators.joins import lookup
 from rowferry.sources.files import read_files, small_table, write_files
 from rowferry.sources.filesystem import Folder
 from rowferry.sources.scratch import stage
 from rowferry.sources.tables import Source
 
+FILE = "_file"
+
 _COMMITS = "commits"
 _COMMITS_PER_FULL_LISTING = 32
-_LOG_FILE_CHARACTERS = 200_000
+_LOG_FILE_BYTES = 100_000
+_SMALL_FILE_BYTES = 8 * 2**20
+_SMALL_FILES_TOLERATED = 32
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -40,9 +48,14 @@ class ConcurrentWriteError(RuntimeError):
 class Written:
     """Rows as they were just stored, and what was measured while writing them."""
 
-    rows: DataFrame
+    _scan: Callable[[], DataFrame]
     metrics: dict[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read back from their files."""
+        return self._scan()
+
 
 class Warehouse(Source):
     """The committed tables under one folder."""
@@ -63,7 +76,21 @@ class Warehouse(Source):
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned DataFrame."""
-        return self._scan(self._latest()["tables"], table)
+        return self.scan(_entry(self._latest()["tables"], table))
+
+    def scan(self, entry: dict, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows in all or some of the files that a commit lists for a table."""
+        schema = entry["schema"]
+        return read_files(
+            self.spark,
+            [self.folder / name for name in files or entry["files"]],
+            entry["format"],
+            schema if isinstance(schema, str) else StructType.fromJson(schema),
+        )
+
+    def live_files(self, table: str) -> list[str]:
+        """The files that make up a table now. Older ones are never removed by this library."""
+        return [self.folder / name for name in _entry(self._latest()["tables"], table)["files"]]
 
     def read_log(self, table: str, schema: str) -> DataFrame:
         """A log table, which is empty until its first record is committed."""
@@ -113,27 +140,14 @@ class Warehouse(Source):
         return f"{_COMMITS}/{self._next_commit:012d}.json"
 
     def _extended_log(self, name: str, entry: dict | None, schema: str, records: list) -> dict:
-        # A short last file is carried over into the new one, so logs stay in few files.
-        files = list(entry["files"]) if entry else []
+        files = dict(entry["files"]) if entry else {}
         text = "".join(json.dumps(record, default=str) + "\n" for record in records)
-        tail = self.folder.read_text(files[-1]) if files else ""
-        if tail and len(tail) < _LOG_FILE_CHARACTERS:
-            files, text = files[:-1], tail + text
-        files.append(f"{_new_name(name)}.json")
-        self.folder.write_text(files[-1], text)
-        return {"format": "json", "schema": schema, "files": files}
-
-    def _scan(self, entries: dict, table: str, files: Sequence[str] | None = None) -> DataFrame:
-        if table not in entries:
-            raise LookupError(f"no table {table} in {self.location}")
-        entry = entries[table]
-        schema = entry["schema"]
-        return read_files(
-            self.spark,
-            [self.folder / name for name in (entry["files"] if files is None else files)],
-            entry["format"],
-            schema if isinstance(schema, str) else StructType.fromJson(schema),
-        )
+        # A short last file is carried over into the new one, so that a log stays in few files.
+        if files and next(reversed(files.values())) < _LOG_FILE_BYTES:
+            text = self.folder.read_text(files.popitem()[0]) + text
+        file = f"{_new_name(name)}.json"
+        self.folder.write_text(file, text)
+        return {"format": "json", "schema": schema, "files": files | {file: len(text)}}
 
 
 class Transaction:
@@ -152,7 +166,11 @@ class Transaction:
 
     def read(self, table: str) -> DataFrame:
         """The table with the changes so far."""
-        return self.warehouse._scan(self.entries, table)
+        return self.warehouse.scan(_entry(self.entries, table))
+
+    def located(self, table: str) -> DataFrame:
+        """The table with a ``FILE`` column that names each row's file, to derive updates from."""
+        return _with_file(self.read(table))
 
     def log(self, table: str, schema: str, record: Mapping[str, Any]) -> None:
         """Add one record to a log table, without starting a Spark job."""
@@ -173,23 +191,19 @@ class Transaction:
 
     def delete(self, table: str, condition: str) -> None:
         """Remove the rows for which a SQL condition is true."""
-        self.counts[table]["deleted"] += self._rewrite(
+        self._delete(
             table,
-            affected=lambda rows: rows.where(condition),
-            change=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
+            doomed=lambda rows: rows.where(condition),
+            kept=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
         )
 
     def delete_keys(self, table: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in its columns; null equals null."""
-        names, distinct = keys.columns, keys.distinct()
-        self.counts[table]["deleted"] += self._rewrite(
-            table,
-            affected=lambda rows: lookup(rows, distinct, names, "semi", null_safe=names),
-            change=lambda rows: lookup(rows, distinct, names, "anti", null_safe=names),
-        )
+        """Remove the rows that equal one of the distinct ``keys`` in its columns, nulls too."""
+        match = partial(lookup, table=keys, on=keys.columns, null_safe=keys.columns)
+        self._delete(table, doomed=partial(match, how="semi"), kept=partial(match, how="anti"))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows in place of all stored rows that have one of their keys."""
+        """Store rows, one per key, in place of the stored rows with their keys."""
         if not self.exists(table):
             self.append(table, rows)
             return
@@ -199,33 +213,43 @@ class Transaction:
                 self.append(table, fresh.rows)
 
     def update(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Give stored rows the other columns of the one row of ``changes`` with their key."""
-        with stage(changes) as fresh:
-            if fresh.metrics["row_count"]:
-                self.counts[table]["updated"] += self._rewrite(
-                    table,
-                    affected=lambda rows: lookup(rows, fresh.rows, keys, "semi", null_safe=keys),
-                    change=lambda rows: update_from(rows, fresh.rows, keys, null_safe=keys),
-                )
-
-    def _rewrite(
-        self,
-        table: str,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-    ) -> int:
-        """Pass the files that hold affected rows through ``change``, and count those rows."""
-        if not self.exists(table):
-            return 0
-        located = self.read(table).selectExpr("*", "_metadata.file_name AS _file")
-        hits = dict(affected(located).groupBy("_file").count().collect())
-        if hits:
+        """Give stored rows the other columns of the row of ``changes`` that has their key.
+
+        ``changes`` derives from :meth:`located`, with at most one row per key and file.
+        """
+        assigned = [name for name in changes.columns if name not in (*keys, FILE)]
+        packed = changes.selectExpr(*quoted(keys), FILE, f"struct({listed(assigned)}) AS _new")
+        with stage(packed, files=f"collect_set({FILE})") as fresh:
+
+            def change(rows: DataFrame) -> DataFrame:
+                values = {n: F.expr(f"nvl2(_new, _new.{quote(n)}, {quote(n)})") for n in assigned}
+                met = lookup(_with_file(rows), fresh.rows, [*keys, FILE], null_safe=keys)
+                return met.withColumns(values).drop(FILE, "_new")
+
+            self._rewrite(table, set(fresh.metrics["files"]), change)
+            self.counts[table]["updated"] += fresh.metrics["row_count"]
+
+    def compact(self, table: str) -> None:
+        """Merge a table's small files, once many appends have left enough of them."""
+        sizes = self.entries[table]["files"]
+        small = {_base_name(name) for name, size in sizes.items() if size < _SMALL_FILE_BYTES}
+        if len(small) > _SMALL_FILES_TOLERATED:
+            self._rewrite(table, small, lambda rows: rows.coalesce(len(small) // 16))
+
+    def _delete(self, table: str, doomed: Change, kept: Change) -> None:
+        if self.exists(table):
+            per_file = dict(doomed(self.located(table)).groupBy(FILE).count().collect())
+            self._rewrite(table, per_file.keys(), kept)
+            self.counts[table]["deleted"] += sum(per_file.values())
+
+    def _rewrite(self, table: str, files: Collection[str], change: Change) -> None:
+        """Replace the named files of a table by what ``change`` makes of their rows."""
+        if files:
             entry = self.entries[table]
-            touched = {name for name in entry["files"] if name.rpartition("/")[2] in hits}
-            old_rows = self.warehouse._scan(self.entries, table, sorted(touched))
-            self.entries[table] = {**entry, "files": [f for f in entry["files"] if f not in touched]}
-            self._write(table, change(old_rows), {})
-        return sum(hits.values())
+            kept = {name: size for name, size in entry["files"].items() if _base_name(name) not in files}
+            rows = self.warehouse.scan(entry, sorted(entry["files"].keys() - kept.keys()))
+            self.entries[table] = {**entry, "files": kept}
+            self._write(table, change(rows), {})
 
     def _write(self, table: str, rows: DataFrame, metrics: dict[str, str]) -> Written:
         folder = self.warehouse.folder
@@ -233,14 +257,14 @@ class Transaction:
         if entry:
             rows = conform(rows, StructType.fromJson(entry["schema"]))
         else:
-            schema = rows.schema.jsonValue()
-            entry = {"format": self.warehouse.file_format, "schema": schema, "files": []}
+            schema = rows.schema.toNullable().jsonValue()
+            entry = {"format": self.warehouse.file_format, "schema": schema, "files": {}}
         name = _new_name(table)
         measures = write_files(rows, folder / name, entry["format"], **metrics)
-        files = [f"{name}/{file}" for file in folder.names(name)]
+        files = {f"{name}/{file}": size for file, size in folder.sizes(name).items()}
         if measures["row_count"] or not entry["files"]:
-            self.entries[table] = {**entry, "files": entry["files"] + files}
-        return Written(self.warehouse._scan(self.entries, table, files), measures)
+            self.entries[table] = {**entry, "files": entry["files"] | files}
+        return Written(partial(self.warehouse.scan, entry, list(files)), measures)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -253,6 +277,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(rows[quote(f.name)].cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _entry(entries: dict, table: str) -> dict:
+    if table not in entries:
+        raise LookupError(f"the warehouse has no table {table}")
+    return entries[table]
+
+
+def _with_file(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", f"_metadata.file_name AS {FILE}")
+
+
+def _base_name(file: str) -> str:
+    return file.rpartition("/")[2]
+
+
 def _new_name(table: str) -> str:
     readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:100] or "table"
     return f"data/{readable}/{uuid.uuid4().hex}"

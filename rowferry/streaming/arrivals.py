@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowferry.sources.files import read_options
-from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -32,15 +31,12 @@ def commit_arrivals(
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that passes each arrival to ``apply`` inside one warehouse transaction.
 
     It runs ``every`` so often, such as ``"1 minute"``, or else stops once it has caught up. The
     checkpoint lives in the warehouse under the query's ``name``. Spark repeats the last arrival
     after a stop, so its number is committed along with its rows and a repeat changes nothing.
-
-    Each arrival is staged, after ``prepare``, so that it is computed once and has a known size.
     """
     note = f"stream/{name}"
 
@@ -55,9 +51,10 @@ def commit_arrivals(
             return
         # A stream's own session may turn adaptive execution off, but hot keys need it.
         arrival.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        prepared = prepare(arrival) if prepare else arrival
-        with stage(prepared) as staged, warehouse.transaction() as tables:
-            apply(tables, staged.rows)
+        with warehouse.transaction() as tables:
+            apply(tables, arrival)
+            for table in list(tables.counts):
+                tables.compact(table)
             tables.notes[note] = {"query_id": query_id, "arrival": number}
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

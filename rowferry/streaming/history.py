@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import CLOSES, ENDING, OPENS, close_corrected, open_versions
 from rowferry.operators.joins import narrowed_to
+from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
 
@@ -29,6 +30,10 @@ def stream_history(
     """
     remembered = f"{table}_corrections"
 
+    def apply(tables: Transaction, arrival: DataFrame) -> None:
+        with stage(prepare(arrival) if prepare else arrival) as prepared:
+            update(tables, prepared.rows)
+
     def update(tables: Transaction, arrival: DataFrame) -> None:
         corrections = aggregate(
             arrival.where(f"{CLOSES} AND corr_doc_ref IS NOT NULL"),
@@ -45,4 +50,4 @@ def stream_history(
         versions = close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
         tables.upsert(table, versions, ["seq_id"])
 
-    return commit_arrivals(changes, warehouse, table, update, every, prepare=prepare)
+    return commit_arrivals(changes, warehouse, table, apply, every)
