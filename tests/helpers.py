@@ -42,6 +42,14 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], Counter]:
     return list(result.columns), bag(result.fetchall())
 
 
+def assert_holds(stored: DataFrame, data_dir: str, statement: str) -> None:
+    """Check that a table has a statement's rows, of which there are some, in those columns."""
+    columns, expected = run_sql(data_dir, statement)
+    found = bag(stored.select(*columns))
+    assert expected, "the statement gives no rows"
+    assert found == expected, f"extra {list(found - expected)[:5]}, lacking {list(expected - found)[:5]}"
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()
