@@ -24,18 +24,19 @@ def printed(field: StructField, within: str | None = None) -> str:
     return f"CAST({value} AS STRING)"
 
 
-def hash_of(fields: Iterable[StructField], mode: str = "fast") -> str:
+def hash_of(fields: Iterable[StructField], mode: str = "fast", salt: int = 0) -> str:
     """SQL for a hash of the columns, as a bigint that is never null.
 
-    ``fast`` is a 64-bit hash for use inside Spark. ``portable`` can be reproduced by any database
-    that has MD5: the first 15 hex digits over ``length:value`` pairs, with ``~`` for null. Both
-    ignore column order. ``legacy`` is the 32-bit hash of the pipe-joined values in table order;
-    it confuses null with ``'NULL'`` and is only there to check checksums recorded that way.
+    ``fast`` is a 64-bit hash for use inside Spark, and gives an unrelated one for another ``salt``.
+    ``portable`` can be reproduced by any database that has MD5: the first 15 hex digits over
+    ``length:value`` pairs, with ``~`` for null. Both ignore column order. ``legacy`` is the 32-bit
+    hash of the pipe-joined values in table order; it confuses null with ``'NULL'`` and is only
+    there to check checksums that were recorded that way.
     """
     fields = list(fields)
     by_name = sorted(fields, key=lambda field: field.name.lower())
     if mode == "fast":
-        return f"xxhash64({', '.join(_hash_inputs(field) for field in by_name)})"
+        return f"xxhash64({salt}, {', '.join(_hash_inputs(field) for field in by_name)})"
     if mode == "portable":
         texts = (printed(field) for field in by_name)
         encoded = ", ".join(f"coalesce(concat(length({t}), ':', {t}), '~')" for t in texts)

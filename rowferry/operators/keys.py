@@ -38,61 +38,45 @@ def minimal_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     Returns ``key_columns``, ``key_size`` and ``rows_with_null``. Exact copies count as one row.
 
-    Each pass over the table tests the smallest sets that could still be keys. Rows that clash on
-    one of them also reveal all other columns in which they agree, which rules out every subset of
-    those at once. Only these sets of columns leave the cluster, and few passes are needed.
+    The search goes level by level, one pass over the table for each size of set. A set is tested
+    only if all its parts have failed, and the first pass also tests all candidates together, which
+    ends the search at once if no key exists.
     """
     if len(candidates) > _MOST_CANDIDATE_COLUMNS:
         raise ValueError(f"choose at most {_MOST_CANDIDATE_COLUMNS} candidate columns")
-    columns = sorted(candidates)
-    sets_by_size = [
-        sum(1 << bit for bit in bits)
-        for size in range(1, len(columns) + 1)
-        for bits in combinations(range(len(columns)), size)
-    ]
-    keys: list[int] = []
-    clashes: set[int] = set()
-    while untested := _smallest_undecided(sets_by_size, keys, clashes):
-        clashes |= _clashes(rows, columns, untested)
-        keys += [chosen for chosen in untested if not _within_any(chosen, clashes)]
-    return _describe(rows, [[c for bit, c in enumerate(columns) if key >> bit & 1] for key in keys])
+    everything = tuple(sorted(candidates))
+    keys: list[tuple[str, ...]] = []
+    for size in range(1, len(everything) + 1):
+        untested = [
+            chosen
+            for chosen in combinations(everything, size)
+            if not any(set(key) <= set(chosen) for key in keys)
+        ]
+        if not untested:
+            break
+        failed = _clashing(rows, [*untested, everything] if size == 1 else untested)
+        if everything in failed:
+            break
+        keys += [chosen for chosen in untested if chosen not in failed]
+    return _describe(rows, keys)
 
 
 def _named_like(columns: Sequence[str], parts: Sequence[str]) -> list[str]:
     return [name for name in columns if any(p in name.lower() for p in parts)] or [columns[0]]
 
 
-def _within_any(chosen: int, larger: set[int]) -> bool:
-    return any(chosen & other == chosen for other in larger)
+def _clashing(rows: DataFrame, column_sets: Sequence[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The sets of columns in which some two different rows agree."""
 
+    def identity(number: int, columns: Sequence[str]) -> dict[str, str]:
+        # Any two rows of the table could collide here, so their values are hashed to 128 bits.
+        fields = [rows.schema[name] for name in columns]
+        return {"set_no": str(number), "high": hash_of(fields), "low": hash_of(fields, salt=1)}
 
-def _smallest_undecided(sets_by_size: list[int], keys: list[int], clashes: set[int]) -> list[int]:
-    smallest: list[int] = []
-    for chosen in sets_by_size:
-        has_smaller = any(other & chosen == other for other in (*keys, *smallest))
-        if not has_smaller and not _within_any(chosen, clashes):
-            smallest.append(chosen)
-    return smallest
-
-
-def _clashes(rows: DataFrame, columns: Sequence[str], tested: Sequence[int]) -> set[int]:
-    """For each group of different rows that share a tested set: all columns they agree in."""
-    bits = range(len(columns))
-    hashed = rows.selectExpr(
-        f"{hash_of(rows.schema)} AS content",
-        *(f"{name} AS value{bit}" for bit, name in enumerate(quoted(columns))),
-        *(f"{hash_of([rows.schema[name]])} AS hash{bit}" for bit, name in enumerate(columns)),
-    )
-    per_set = hashed.selectExpr("*", f"explode(array({', '.join(map(str, tested))})) AS tested")
-    groups = aggregate(
-        per_set.selectExpr(
-            "*", *(f"IF(bit_get(tested, {b}) = 1, value{b}, NULL) AS part{b}" for b in bits)
-        ),
-        ["tested", *(f"part{bit}" for bit in bits)],
-        clash="min(content) != max(content)",
-        agreed=" + ".join(f"IF(min(hash{b}) = max(hash{b}), {1 << b}, 0)" for b in bits),
-    )
-    return {row.agreed for row in groups.where("clash").select("agreed").distinct().collect()}
+    identities = as_rows(identity(*numbered) for numbered in enumerate(column_sets))
+    hashed = rows.selectExpr("*", f"{hash_of(rows.schema)} AS _content").selectExpr("_content", identities)
+    groups = aggregate(hashed, ["set_no", "high", "low"], clash="min(_content) != max(_content)")
+    return {column_sets[row.set_no] for row in groups.where("clash").select("set_no").distinct().collect()}
 
 
 def _describe(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

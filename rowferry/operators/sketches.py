@@ -50,12 +50,13 @@ def key_overlap(source_sketches: DataFrame, target_sketches: DataFrame) -> DataF
 
 def column_distincts(rows: DataFrame) -> DataFrame:
     """Per column: exact ``row_count`` and ``filled_count``, and ``approx_distinct`` (±0.8%)."""
-    totals = {"row_count": "count(1)"}
+    hashes, totals = [], {"row_count": "count(1)"}
     for number, field in enumerate(rows.schema):
-        value = f"IF({all_filled([field.name])}, {hash_of([field])}, NULL)"
-        totals[f"filled{number}"] = f"count({quote(field.name)})"
-        totals[f"sketch{number}"] = f"hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS})"
-    return aggregate(rows, [], **totals).selectExpr(
+        # The sketch takes few types and skips empty text, so it is fed hashes.
+        hashes.append(f"IF({all_filled([field.name])}, {hash_of([field])}, NULL) AS hash{number}")
+        totals[f"filled{number}"] = f"count(hash{number})"
+        totals[f"sketch{number}"] = f"hll_sketch_agg(hash{number}, {_DISTINCT_SKETCH_BITS})"
+    return aggregate(rows.selectExpr(*hashes), [], **totals).selectExpr(
         as_rows(
             {
                 "column_name": literal(name),

@@ -12,9 +12,9 @@ from rowferry.operators.joins import blanks_for_nulls, lookup
 from rowferry.operators.merges import above_mark, high_water_mark
 from rowferry.operators.rows import union_distinct
 from rowferry.plans.filings import (
-    BODY,
     ENTITIES,
     FOREIGN,
+    HEADERS,
     REPORTS_DATA,
     SENDER,
     SUMMARIES,
@@ -50,8 +50,9 @@ def maintain_message_bridge(
 
         def new_links() -> DataFrame:
             feeds = [documents(feed, f"{REPORTS_DATA} AND {is_new}") for feed in (ENTITIES, SUMMARIES)]
-            columns = ["message_id", *BODY, "entity_tin", "report_period", "received_at"]
-            return stage(open_versions(union_distinct(feeds, columns))).rows
+            links = union_distinct(feeds, LINK)
+            headers = blanks_for_nulls(filings.table(HEADERS).where(f"{FOREIGN} AND {is_new}"), SENDER)
+            return stage(open_versions(lookup(links, headers, ["message_id"]))).rows
 
         def new_withdrawals() -> DataFrame:
             notices = documents(ENTITIES, f"doc_type = '{WITHDRAWAL}' AND {is_new}")

@@ -17,6 +17,7 @@ from rowferry.sources.manifest import (
     write_manifest,
 )
 from rowferry.sources.results import Run
+from rowferry.sources.run_control import now
 from rowferry.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,18 +56,20 @@ def draft_manifest(catalog: DataFrame, path: str, warehouse: Warehouse) -> DataF
 def validate_discovered(validator: Validator, run: Run) -> DataFrame:
     """List both sides, pair tables by name, guess a key for each pair and validate them all.
 
-    The run also holds the matches and the manifest. Returns one row per pair or unmatched table.
+    The run's folder also gets the manifest, to correct and reuse. Returns one row per pair or
+    unmatched table.
     """
     sides = {"source": validator.source, "target": validator.target}
     catalog = union_tagged({side: tables.catalog_columns() for side, tables in sides.items()}, "side")
     guessed = discover_tables(catalog.selectExpr("*", "'' AS schema_name"), TRUSTED_NAME_PARTS, 1)
     with run.warehouse.transaction() as tables:
         matches = _store_matches(tables, guessed)
-        comparisons = [
-            Comparison(row.source_table, row.source_table, row.target_table, row.suggested_keys)
-            for row in matches.where("suggested_keys IS NOT NULL").collect()
-        ]
-        tables.replace("manifest", comparison_lines(run.warehouse.spark, comparisons))
+    comparisons = [
+        Comparison(row.source_table, row.source_table, row.target_table, row.suggested_keys)
+        for row in matches.where("suggested_keys IS NOT NULL").collect()
+    ]
+    manifest = run.warehouse.folder / f"manifest-{now():%Y%m%d-%H%M%S-%f}"
+    write_manifest(comparison_lines(run.warehouse.spark, comparisons), manifest)
     summaries = validator.validate_schema(comparisons, run).summaries()
     return lookup(matches.drop("suggested_keys"), summaries, ["source_table", "target_table"])
 

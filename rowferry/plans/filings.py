@@ -120,11 +120,11 @@ class LoadedFilings(Filings):
     warehouse: Warehouse
 
     def table(self, name: str) -> DataFrame:
-        return self.warehouse.read(HISTORY_TABLES[name])
+        versions = self.warehouse.read(HISTORY_TABLES[name])
+        return versions.withColumnRenamed("valid_from", "received_at").drop(*ENDING, *NAME_COLUMNS)
 
     def documents(self, feed: str, condition: str = "true") -> DataFrame:
-        rows = self.table(feed).withColumnRenamed("valid_from", "received_at")
-        rows = rows.drop(*ENDING, *NAME_COLUMNS)
+        rows = self.table(feed)
         if feed == ENTITIES and WITHDRAWALS_TABLE in self.warehouse.tables():
             rows = rows.unionByName(self.warehouse.read(WITHDRAWALS_TABLE))
         return rows.where(condition)

@@ -1,6 +1,7 @@
 """Reports on the filings: what each batch did, what was known when, and what will not load."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,19 @@ from pyspark.sql import DataFrame
 from rowferry.functions.fragments import as_rows, literal
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import CLOSES, OPENS, first_corrections
-from rowferry.operators.joins import lookup
+from rowferry.operators.joins import blanks_for_nulls, join_blank_safe, lookup
 from rowferry.plans.changes import Stream
-from rowferry.plans.filings import RESEND, SENDER, Filings
+from rowferry.plans.filings import (
+    APPROVALS,
+    BODY,
+    DOMESTIC,
+    MESSAGE,
+    RESEND,
+    SENDER,
+    Filings,
+    Staging,
+    verdicts,
+)
 from rowferry.plans.loads import append_new_batches
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.warehouse import Warehouse
@@ -60,6 +71,31 @@ def load_audit(changes: DataFrame, stream: Stream, scope: Sequence[str]) -> Data
     ).drop("latest")
 
 
+def held_back_rows(staging: Staging, feed: str) -> DataFrame:
+    """Per country and ``reason``: the staged rows that no history load will ever take.
+
+    The loads drop a row silently if its message has ``no_header``, or if it is foreign and its body
+    has ``no_approval`` or is ``rejected``. This accounts for them, and for the ``admitted`` rest.
+    """
+    bodies = aggregate(blanks_for_nulls(staging.table(feed), SENDER), BODY, staged_rows="count(1)")
+    headers = replace(staging, gated=False).admissions()
+    judged = join_blank_safe(bodies, verdicts(staging.table(APPROVALS)), BODY, SENDER)
+    reasons = join_blank_safe(judged, headers, MESSAGE, SENDER).selectExpr(
+        "*",
+        f"""CASE WHEN message_id IS NULL THEN 'no_header'
+                 WHEN is_approved OR {DOMESTIC} THEN 'admitted'
+                 WHEN is_approved IS NULL THEN 'no_approval'
+                 ELSE 'rejected' END AS reason""",
+    )
+    return aggregate(
+        reasons,
+        ["country", "reason"],
+        bodies="count(1)",
+        staged_rows="sum(staged_rows)",
+        latest_batch="max(batch_id)",
+    )
+
+
 def report_totals_as_of(summaries: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The figures per year and currency as they stood at each moment, given what was known then.
 

@@ -13,6 +13,11 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.inventory(read_table(spark, data_dir, "catalog_columns"))
 
 
+def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement that recreates each listed table."""
+    return catalog.table_definitions(read_table(spark, data_dir, "catalog_columns"))
+
+
 def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's order, user and product tables, without backups, archives and work tables."""
     columns = read_table(spark, data_dir, "catalog_columns").where("side = 'source'")

@@ -22,6 +22,15 @@ FROM (SELECT *, upper(trim(type_name, ' ')) AS type FROM catalog_columns)
 WHERE NOT (side = 'source' AND schema_name LIKE 'SYS%')
 """
 
+TABLE_DEFINITIONS = f"""
+SELECT side, schema_name, table_name, count(*) - count(declared_type) AS untyped_columns,
+       if(untyped_columns > 0, NULL, printf('CREATE TABLE "%s"."%s" (\n  %s\n)',
+           replace(schema_name, '"', '""'), replace(table_name, '"', '""'),
+           string_agg(printf('"%s" %s', replace(column_name, '"', '""'), declared_type), ',\n  '
+                      ORDER BY column_position))) AS definition
+FROM ({CATALOG_INVENTORY}) GROUP BY side, schema_name, table_name
+"""
+
 SELECT_TABLES = """
 SELECT schema_name, table_name,
        regexp_extract(lower(table_name), '^(order|user|product)') || '*' AS matched_pattern,

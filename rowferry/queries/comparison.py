@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.functions.fingerprints import row_hash
+from rowferry.functions.fingerprints import checksum_of, row_hash
 from rowferry.operators import causes, checksums, diff
-from rowferry.operators.pairs import align
+from rowferry.operators.grouping import aggregate
+from rowferry.operators.pairs import SIDES, align
 from rowferry.operators.rows import union_tagged
 from rowferry.queries.tables import employee_pair, employees
 
@@ -42,6 +43,13 @@ def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(missing, "status")
 
 
+def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both versions of every changed row, side by side."""
+    pair = employee_pair(spark, data_dir)
+    values = (f"{side}_row.{f.name} AS {side}_{f.name}" for f in pair.compared for side in SIDES)
+    return diff.changed_rows(pair).selectExpr("empno", *values)
+
+
 def field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changed cell, with its old and its new value."""
     return diff.field_diffs(employee_pair(spark, data_dir))
@@ -104,6 +112,20 @@ def table_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums.table_checksum(employee_pair(spark, data_dir), mode="portable")
 
 
+def legacy_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's sum of 32-bit row hashes in its own layout, to check against older records."""
+    totals = (
+        aggregate(
+            rows.select(row_hash(rows, mode="legacy").alias("hash")),
+            [],
+            row_count="count(1)",
+            checksum=f"string({checksum_of('hash')})",
+        )
+        for rows in employees(spark, data_dir)
+    )
+    return union_tagged(dict(zip(SIDES, totals)), "side")
+
+
 def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of employee numbers that differ, from wide to narrow."""
     return checksums.differing_ranges(employee_pair(spark, data_dir), "empno", [2, 4, 6, 8])

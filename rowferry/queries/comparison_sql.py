@@ -2,7 +2,7 @@
 
 TEXT_COLUMNS = ("empno", "firstnme", "midinit", "lastname", "workdept", "phoneno", "job", "sex")
 MONEY_COLUMNS = ("salary", "bonus", "comm")
-COLUMNS = (*TEXT_COLUMNS, "hiredate", "birthdate", "edlevel", *MONEY_COLUMNS)
+COLUMNS = (*TEXT_COLUMNS[:6], "hiredate", "job", "edlevel", "sex", "birthdate", *MONEY_COLUMNS)
 
 _ALIGNED = """empno, firstnme, midinit, lastname, workdept, phoneno, hiredate, job,
     edlevel::INT AS edlevel, sex, birthdate, salary::DECIMAL(12,3) AS salary,
@@ -57,6 +57,11 @@ SELECT 'missing_in_target' AS status, * FROM s ANTI JOIN t USING (empno, workdep
 UNION ALL SELECT 'missing_in_source', * FROM t ANTI JOIN s USING (empno, workdept)
 """
 
+CHANGED_ROWS = f"""{WITH_EMPLOYEES}
+SELECT s.empno, {", ".join(f"s.{n} AS source_{n}, t.{n} AS target_{n}" for n in COLUMNS[1:])}
+FROM s JOIN t ON s.empno = t.empno WHERE {_CHANGED_COLUMNS} > 0
+"""
+
 FIELD_DIFFS = f"{WITH_EMPLOYEES} {_CELLS}"
 
 DIFF_SAMPLES = f"""{WITH_EMPLOYEES}

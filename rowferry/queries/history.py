@@ -82,6 +82,12 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(reporting.LOAD_AUDIT)
 
 
+def held_back_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed and country are admitted, and how many are not and why."""
+    staged, feeds = staging(spark, data_dir), (ENTITIES, SUMMARIES, MEMBERS)
+    return union_tagged({feed: reporting.held_back_rows(staged, feed) for feed in feeds}, "feed")
+
+
 def report_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported figures as they stood at the start of 2021, 2023 and 2025."""
     moments = [datetime(year, 1, 1) for year in (2021, 2023, 2025)]

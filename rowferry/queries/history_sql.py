@@ -166,6 +166,21 @@ SELECT * EXCLUDE (latest),
 FROM batches
 """
 
+_VERDICTS = f"FROM message_approvals a WHERE {same_message('a', 'f')} AND a.body_id = f.body_id"
+HELD_BACK_ROWS = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, country, reason,
+               count(DISTINCT (message_ref, coalesce(sender_id, ''), batch_id, body_id)) AS bodies,
+               count(*) AS staged_rows, max(batch_id) AS latest_batch
+        FROM (SELECT *, CASE
+                  WHEN NOT EXISTS (FROM message_headers h WHERE {same_message("h", "f")})
+                      THEN 'no_header'
+                  WHEN country = 'NL' OR EXISTS ({_VERDICTS} AND process_flag = 'Y') THEN 'admitted'
+                  WHEN EXISTS ({_VERDICTS}) THEN 'rejected' ELSE 'no_approval' END AS reason
+              FROM {feed} f)
+        GROUP BY country, reason"""
+    for feed in ("entity_feed", "summary_feed", "member_feed")
+)
+
 REPORT_TOTALS_AS_OF = f"""
 WITH known AS (
     FROM {with_header("summary_feed")},

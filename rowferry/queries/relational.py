@@ -11,6 +11,7 @@ from rowferry.plans.changes import MEMBER_RECORD
 from rowferry.plans.filings import APPROVALS, ENTITIES, HEADERS, MEMBERS, SENDER, SUMMARIES
 from rowferry.queries.tables import dataset, read_table
 from rowferry.sources.files import small_table
+from rowferry.sources.scratch import stage
 
 
 def top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """In delivery order: tax so far per entity and currency, and employees so far overall."""
     order, account = ["batch_id", "seq_id"], ["entity_tin", "currency"]
     feed = read_table(spark, data_dir, SUMMARIES)
-    rows = feed.select(*order, *account, "tax_paid", "employees").distinct()
+    rows = stage(feed.select(*order, *account, "tax_paid", "employees").distinct()).rows
     rows = windows.running_sum(rows, "employees", order, into="running_employees")
     rows = windows.running_sum(rows, "tax_paid", order, account, into="running_tax")
     return rows.selectExpr(

@@ -29,12 +29,12 @@ def stream_approval_gate(
 
     def release(tables: Transaction, arrival: DataFrame) -> None:
         tables.append(APPROVED, arrival.where("approval IS NOT NULL").select("approval.*").distinct())
-        waiting = arrival.where("change IS NOT NULL").select("change.*")
+        waiting = arrival.where("change IS NOT NULL").select("change.*").distinct()
         if tables.exists(RELEASED):
             unseen = without_stored(waiting, tables.read(RELEASED).select("seq_id"), ["seq_id"])
-            waiting = unseen.union(tables.read(HELD))
+            waiting = unseen.union(tables.read(HELD)).distinct()
         approved = narrowed_to(tables.read(APPROVED), waiting, ["body_id"]).distinct()
-        met = join_blank_safe(waiting.distinct(), approved.selectExpr("*", "true AS _go"), BODY, SENDER)
+        met = join_blank_safe(waiting, approved.selectExpr("*", "true AS _go"), BODY, SENDER)
         with stage(met) as judged:
             may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
             tables.append(RELEASED, judged.rows.where(may_pass).drop("_go"))

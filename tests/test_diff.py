@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowferry.functions.fingerprints import row_hash
@@ -99,6 +100,16 @@ def test_fingerprints_agree_exactly_when_the_covered_columns_do(spark, odd_dir):
     assert bag(found.count().drop("fingerprint")) == run_sql(odd_dir, groups)[1]
 
 
+def test_legacy_checksums_are_plain_sums_over_pipe_joined_text(spark, odd_dir):
+    expected = []
+    for side in ("source", "target"):
+        rows = pq.read_table(f"{odd_dir}/employee_{side}.parquet").to_pylist()
+        texts = [("|".join("NULL" if v is None else str(v) for v in row.values()),) for row in rows]
+        total = table(spark, "text string", texts).selectExpr("sum(hash(text))").first()[0]
+        expected.append((side, len(rows), str(total)))
+    assert bag(comparison.legacy_checksums(spark, odd_dir)) == bag(expected)
+
+
 def test_a_sample_of_keys_invents_no_difference(spark):
     source = spark.range(20_000).selectExpr("id DIV 2 AS k", "id AS v")
     sample = checksums.sample_keys(align(source, source.repartition(3), ["k"]), fraction=0.1)

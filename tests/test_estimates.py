@@ -4,6 +4,7 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from operator import eq
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from rowferry.operators import linkage, sketches
 from rowferry.operators.pairs import align
 from rowferry.plans.repair import trace_rekeyed_rows
-from rowferry.queries import profiling, scalars
+from rowferry.queries import profiling, scalars, validation
 from rowferry.queries.tables import employee_pair
 from tests.helpers import bag, table
 
@@ -102,6 +103,26 @@ def test_rekeyed_rows_are_recognised_on_held_out_keys(spark, sample_dir, warehou
     assert links.where("score NOT BETWEEN 0 AND 1 OR (score IS NULL) != (source_key IS NULL)").isEmpty()
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_matches_agree_with_comparing_every_pair(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+
+    def identifiable(side):
+        columns = _columns(data_dir, f"employee_{side}")
+        rows = set(zip(columns.pop("empno"), zip(*(columns[name] for name in sorted(columns)))))
+        holders = Counter(key for key, _ in rows)
+        return {key: cells for key, cells in rows if key is not None and holders[key] == 1}
+
+    source, target = identifiable("source"), identifiable("target")
+    matches = validation.match_rekeyed_rows(spark, data_dir).collect()
+    assert sorted(row.target_empno for row in matches) == sorted(target)
+    for row in matches:
+        agreeing = {key: sum(map(eq, cells, target[row.target_empno])) for key, cells in source.items()}
+        if max(agreeing.values()) >= 11:
+            assert agreeing[row.source_empno] >= 11
+        assert row.source_empno is None or agreeing[row.source_empno] >= 8
+
+
 def test_near_rows_are_found_even_when_every_block_is_crowded(spark):
     chance, width = random.Random(2), 13
     source = [(n, *chance.choices([None, 0, 1], k=width)) for n in range(2500)]
