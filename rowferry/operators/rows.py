@@ -36,7 +36,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """
     count, size = quote(copies), _COPIES_PER_PORTION
     portions = rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {size})) AS _done")
-    expanded = portions.hint("rebalance").selectExpr(
+    # A fixed number of partitions, or Spark would merge the few bytes of these portions again.
+    expanded = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism).selectExpr(
         "*", f"explode(array_repeat(0, int(least({count} - _done, {size})))) AS _copy"
     )
     return expanded.drop(copies, "_done", "_copy")

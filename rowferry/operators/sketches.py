@@ -14,6 +14,7 @@ _KEY_SHARDS = 32
 _KEY_SKETCH_BITS = 14
 _DISTINCT_SKETCH_BITS = 14
 _PERCENTILE_ACCURACY = 2000
+_MOST_SKETCHES = 8192
 
 
 def key_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +25,7 @@ def key_sketches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hashed = rows.where(all_filled(keys)).selectExpr(f"{hash_of(rows.schema[k] for k in keys)} AS key")
     sharded = hashed.selectExpr("key", f"int(pmod(key, {_KEY_SHARDS})) AS shard")
-    return aggregate(sharded, ["shard"], sketch=f"theta_sketch_agg(key, {_KEY_SKETCH_BITS})")
+    return _sketched(sharded, ["shard"], sketch=f"theta_sketch_agg(key, {_KEY_SKETCH_BITS})")
 
 
 def key_overlap(source_sketches: DataFrame, target_sketches: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def column_distincts(rows: DataFrame) -> DataFrame:
         hashes.append(f"IF({all_filled([field.name])}, {hash_of([field])}, NULL) AS hash{number}")
         totals[f"filled{number}"] = f"count(hash{number})"
         totals[f"sketch{number}"] = f"hll_sketch_agg(hash{number}, {_DISTINCT_SKETCH_BITS})"
-    return aggregate(rows.selectExpr(*hashes), [], **totals).selectExpr(
+    return _sketched(rows.selectExpr(*hashes), [], **totals).selectExpr(
         as_rows(
             {
                 "column_name": literal(name),
@@ -80,7 +81,7 @@ def quantile_drift(
         for number, name in enumerate(columns)
         for side, on_side in (("source", "_in_source"), ("target", "NOT _in_source"))
     }
-    percentiles = aggregate(pair.stacked("*"), [], **sketches).selectExpr(
+    percentiles = _sketched(pair.stacked("*"), [], **sketches).selectExpr(
         as_rows(
             {
                 "field": literal(name),
@@ -106,7 +107,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         f"top{number}": f"approx_top_k({printed(rows.schema[name])}, {reported}, {tracked})"
         for number, name in enumerate(columns)
     }
-    per_column = aggregate(rows, [], row_count="count(1)", **sketches).selectExpr(
+    per_column = _sketched(rows, [], row_count="count(1)", **sketches).selectExpr(
         "row_count",
         as_rows({"column_name": literal(name), "top": top} for name, top in zip(columns, sketches)),
     )
@@ -139,12 +140,17 @@ def read_splits(rows: DataFrame, column: str, splits: int) -> DataFrame:
     )
 
 
+def _sketched(rows: DataFrame, by: Sequence[str], **sketches: str) -> DataFrame:
+    """Aggregate with a bounded number of tasks, as each adds a sketch that one task must merge."""
+    return aggregate(rows.coalesce(_MOST_SKETCHES), by, **sketches)
+
+
 def _split_bounds(values: DataFrame, splits: int, origin: int = 0) -> list[int]:
     """The approximate upper end of each range; none for an empty table."""
     fractions = ", ".join(literal((number + 1) / splits) for number in range(splits))
     offset = f"double(CAST(value AS DECIMAL(20)) - ({origin}))" if origin else "double(value)"
     sketch = f"percentile_approx({offset}, array({fractions}), {_PERCENTILE_ACCURACY})"
-    found, lowest = values.selectExpr(sketch, "min(value)").first()
+    found, lowest = _sketched(values, [], found=sketch, lowest="min(value)").first()
     bounds = [max(origin + int(bound), lowest) for bound in found or []]
     if not origin and bounds and abs(bounds[splits // 2]) > 2**53:
         # The sketch holds doubles, which blur such ids together; their distances stay sharp.

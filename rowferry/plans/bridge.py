@@ -6,6 +6,7 @@ over from the earlier ones, and a withdrawal ends the report.
 
 from pyspark.sql import DataFrame
 
+from rowferry.functions.fragments import listed
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import ENDING, open_versions, withdraw_reports
 from rowferry.operators.joins import blanks_for_nulls, lookup
@@ -82,11 +83,15 @@ def _merge_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports
 def _withdrawn_reports(documents: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """The report that each withdrawal takes back, with the start and batch of its document."""
     sender = ["country", "sender_id", "entity_tin"]
-    oldest = aggregate(
+    per_batch = aggregate(
         documents.withColumnRenamed("batch_id", "document_batch"),
         [*REPORT, "doc_ref", "document_batch"],
         document_from="min(received_at)",
     )
+    # Of a much repeated document, only a copy older than all in earlier batches ends further links.
+    older = f"""min(document_from) OVER (PARTITION BY {listed(REPORT)}, doc_ref ORDER BY document_batch
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) <= document_from AS has_older"""
+    oldest = per_batch.selectExpr("*", older).where("has_older IS NOT TRUE").drop("has_older")
     notices = withdrawals.selectExpr(
         *sender, "corr_doc_ref AS doc_ref", "batch_id", "received_at AS withdrawn_at"
     )

@@ -8,7 +8,7 @@ foreign messages form two streams with their own rules and their own last good b
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -86,15 +86,19 @@ class Filings(ABC):
 class Staging(Filings):
     """The staged rows of the ``visible`` batches, repeats and all.
 
-    With ``gated``, foreign documents count only if their body is approved.
+    With ``gated``, documents count only if their body is approved. Each table's files are listed
+    once, so a batch that lands during a run is neither half loaded nor logged as loaded.
     """
 
     source: Source
     visible: str = "true"
     gated: bool = False
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.source.read(name).where(self.visible)
+        if name not in self._opened:
+            self._opened.setdefault(name, self.source.read(name))
+        return self._opened[name].where(self.visible)
 
     def documents(self, feed: str, condition: str = "true") -> DataFrame:
         return admit(self.table(feed).where(condition), self.admissions())

@@ -1,6 +1,7 @@
-"""Give every report a ``name_key`` that stays the same however its entity is spelled later."""
+"""Give every report a ``name_key`` that stays the same however its entity is spelled later.
 
-from functools import partial
+After a first run, the jobs look only at the unnamed reports and at those that bear on them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from rowferry.operators.chains import propagate_chain
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import open_versions
-from rowferry.operators.joins import blanks_for_nulls, lookup
+from rowferry.operators.joins import blanks_for_nulls, lookup, narrowed_to
+from rowferry.operators.merges import above_mark
 from rowferry.operators.windows import disambiguate_names, inherit_name
 from rowferry.plans.filings import (
     DOMESTIC,
@@ -24,12 +26,14 @@ from rowferry.plans.filings import (
     first_names,
 )
 from rowferry.sources.run_control import logged_job
-from rowferry.sources.warehouse import FILE, Change, Transaction, Warehouse
+from rowferry.sources.scratch import stage
+from rowferry.sources.warehouse import FILE, Transaction, Warehouse
 
 FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
 DOMESTIC_REPORTS = f"{DOMESTIC} AND op_type = 'I'"
 
 _ENTITY_HISTORY = HISTORY_TABLES[ENTITIES]
+_BOTH_NAMES = f"struct({', '.join(NAME_COLUMNS)})"
 _FILING = ["batch_id", "body_id", "entity_tin"]
 
 
@@ -38,7 +42,14 @@ def name_foreign_reports(
 ) -> None:
     """Write :func:`foreign_name_keys` to the stored entity history."""
     with filings.job(warehouse, run_id, "name_foreign_reports", FOREIGN, last_good_batch) as tables:
-        _store_names(tables, FOREIGN_REPORTS, partial(foreign_name_keys, names=filings.table(NAMES)))
+        documents, names = _to_be_named(tables, filings, FOREIGN_REPORTS, last_good_batch)
+        if last_good_batch is not None:
+            unnamed = documents.where("name_key IS NULL")
+            corrected = unnamed.selectExpr("corr_doc_ref AS doc_ref")
+            same_entity = narrowed_to(documents, unnamed, ["entity_tin"])
+            related = same_entity.union(narrowed_to(documents, corrected, ["doc_ref"]))
+            documents = stage(related.distinct()).rows
+        _store_names(tables, foreign_name_keys(documents, names))
 
 
 def name_domestic_reports(
@@ -46,7 +57,10 @@ def name_domestic_reports(
 ) -> None:
     """Write :func:`domestic_name_keys` to the stored entity history."""
     with filings.job(warehouse, run_id, "name_domestic_reports", DOMESTIC, last_good_batch) as tables:
-        _store_names(tables, DOMESTIC_REPORTS, partial(domestic_name_keys, names=filings.table(NAMES)))
+        documents, names = _to_be_named(tables, filings, DOMESTIC_REPORTS, last_good_batch)
+        if last_good_batch is not None:
+            documents = narrowed_to(documents, documents.where("name_key IS NULL"), ["entity_tin"])
+        _store_names(tables, domestic_name_keys(documents, names))
 
 
 def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) -> None:
@@ -66,9 +80,8 @@ def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
     if n reports cover an earlier period of the same year. Every other document inherits the key
     of the one it corrects, through any number of corrections.
     """
-    own = lookup(documents.drop("own_name"), first_names(names, _FILING, "own_name"), _FILING)
     numbered = disambiguate_names(
-        own,
+        _with_own_names(documents, names),
         eligible=f"doc_type = '{NEW}'",
         entity=["country", "entity_tin"],
         name="own_name",
@@ -83,9 +96,8 @@ def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
 
 def domestic_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
     """The documents with their ``own_name``, and as ``name_key`` the first one of their report."""
-    own_names = first_names(names.where("name IS NOT NULL"), _FILING, "own_name")
     return inherit_name(
-        lookup(documents.drop("own_name"), own_names, _FILING),
+        _with_own_names(documents, names.where("name IS NOT NULL")),
         by=["entity_tin", "report_period"],
         order=["batch_id", "valid_from", "body_id", "seq_id"],
         name="name_key",
@@ -111,11 +123,23 @@ def _with_parents(rows: DataFrame, documents: DataFrame) -> DataFrame:
         {"country": "country", "sender_id": "sender_id", "corr_doc_ref": "doc_ref"},
         blank_safe=SENDER,
         where="batch_id >= from_batch AND (until_batch IS NULL OR batch_id < until_batch)",
-    )
+    ).drop("from_batch", "until_batch")
+
+
+def _with_own_names(documents: DataFrame, names: DataFrame) -> DataFrame:
+    listed = lookup(documents, first_names(names, _FILING, "first_name"), _FILING)
+    return listed.withColumn("own_name", F.coalesce("own_name", "first_name")).drop("first_name")
+
+
+def _to_be_named(
+    tables: Transaction, filings: Filings, reports: str, last_good_batch: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored reports, and the names that earlier runs have not yet copied into them."""
+    stored = tables.located(_ENTITY_HISTORY).where(reports)
+    new_names = filings.table(NAMES).where(above_mark("batch_id", last_good_batch))
+    return stored.selectExpr("*", f"{_BOTH_NAMES} AS stored_names"), new_names
 
 
-def _store_names(tables: Transaction, reports: str, name: Change) -> None:
-    names = f"struct({', '.join(NAME_COLUMNS)})"
-    stored = tables.located(_ENTITY_HISTORY).where(reports).selectExpr("*", f"{names} AS stored_names")
-    changed = name(stored).where(f"{names} != stored_names")
+def _store_names(tables: Transaction, named: DataFrame) -> None:
+    changed = named.where(f"{_BOTH_NAMES} != stored_names")
     tables.update(_ENTITY_HISTORY, changed.select("seq_id", FILE, *NAME_COLUMNS), ["seq_id"])

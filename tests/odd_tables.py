@@ -17,7 +17,8 @@ from tests.helpers import arrow_table
 # This falls into the hour that daylight saving skips in the tests' time zone.
 _SKIPPED_HOUR = datetime(2023, 3, 26, 2, 30)
 _FOREVER = datetime(9999, 12, 31)
-_TEXTS = [None, "", " ", "NULL", "Ann", "ANN", "Ann  ", "An", " Ann", "Åsa", "a,b", 'q"\\', "x\r\ny", "😀~"]
+_TEXTS = [None, "", " ", "NULL", "Ann", "ANN", "Ann  ", "An", " Ann", "Åsa", "😀~", "\uffee"]
+_TEXTS += ["a,b", 'q"\\', '""', "x\r\ny", "x\r", "\ry", "#", "\\N"]
 _MONEY = [None, "0", "0.5", "-12", "-0.01", "1234567.5", "99.99", "100"]
 _DAYS = [None, date(1900, 1, 31), date(2009, 12, 31), date(2010, 1, 1), date(2020, 2, 29)]
 _PERIODS = [date(2021, 12, 31), date(2021, 12, 31), date(2021, 6, 30), date(2020, 2, 29)]
@@ -110,7 +111,9 @@ def _filings(chance: random.Random) -> dict:
         for number, message in enumerate(_with_repeats(chance, messages[5:]))
     ]
     tins = [None, "NOTIN", "800000001", "800000001", "800000001", "T2"]
-    bodies = [{**chance.choice(messages), **_draw(chance, body_id=range(60), entity_tin=tins)} for _ in range(150)]
+    bodies = [
+        {**chance.choice(messages), **_draw(chance, body_id=range(60), entity_tin=tins)} for _ in range(150)
+    ]
     approvals = [
         {**restated(body), **_draw(chance, process_flag=["Y", "Y", "Y", "Y", "N", "y", None])}
         for body in chance.choices(bodies, k=350)
@@ -134,7 +137,9 @@ def _filings(chance: random.Random) -> dict:
     figures = dict.fromkeys(("revenue", "profit", "tax_paid"), [m and Decimal(m) for m in _MONEY])
     entities = documents(300, issued_by=countries)
     summaries = documents(
-        250, report_id=[1, 2], res_country=countries, currency=[None, "", "EUR"], employees=[None, 0, 3], **figures
+        250, report_id=[1, 2], res_country=countries, currency=[
+            None, "", "EUR"
+        ], employees=[None, 0, 3], **figures
     )
     summaries += [
         {**row, "seq_id": 1000 + number, **_draw(chance, res_country=countries)}
@@ -153,7 +158,9 @@ def _filings(chance: random.Random) -> dict:
         }
         for number, row in enumerate(chance.choices(summaries, k=900) + summaries[:1] * 400)
     ]
-    feeds = {"entity_feed": entities, "entity_names": names, "summary_feed": summaries, "member_feed": members}
+    feeds = {
+        "entity_feed": entities, "entity_names": names, "summary_feed": summaries, "member_feed": members
+    }
     repeated = {name: _with_repeats(chance, rows) for name, rows in feeds.items()}
     return {"message_headers": headers, "message_approvals": approvals, **repeated}
 

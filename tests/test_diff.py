@@ -24,7 +24,12 @@ from tests.helpers import bag, run_sql, table
         ("float", "decimal(5,1)", (0.1, Decimal("0.1")), (0.25, Decimal("0.2"))),
         ("double", "double", (float("nan"), float("nan")), (float("nan"), None)),
         ("double", "double", (0.0, -0.0), (0.0, 1e-300)),
-        ("date", "timestamp_ntz", (date(2020, 1, 1), datetime(2020, 1, 1)), (date(2020, 1, 1), datetime(2020, 1, 1, 1))),
+        (
+            "date",
+            "timestamp_ntz",
+            (date(2020, 1, 1), datetime(2020, 1, 1)),
+            (date(2020, 1, 1), datetime(2020, 1, 1, 1)),
+        ),
         ("string", "int", ("7", 7), ("07", 7)),
         ("array<int>", "array<int>", ([None, 1], [None, 1]), ([None, 1], [1, None])),
         ("map<int,int>", "map<int,int>", ([(1, 2), (3, 4)], [(3, 4), (1, 2)]), ([(1, 2)], [(1, 3)])),
@@ -96,7 +101,9 @@ def test_fingerprints_agree_exactly_when_the_covered_columns_do(spark, odd_dir):
     covered = ", ".join(name for name in comparison_sql.COLUMNS if name != "phoneno")
     groups = f"""{comparison_sql.WITH_EMPLOYEES}
         SELECT empno, lastname, birthdate, count(*) FROM sides GROUP BY {covered}"""
-    found = comparison.row_fingerprints(spark, odd_dir).groupBy("fingerprint", "empno", "lastname", "birthdate")
+    found = comparison.row_fingerprints(spark, odd_dir).groupBy(
+        "fingerprint", "empno", "lastname", "birthdate"
+    )
     assert bag(found.count().drop("fingerprint")) == run_sql(odd_dir, groups)[1]
 
 

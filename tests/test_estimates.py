@@ -79,7 +79,8 @@ def test_read_splits(spark, ids):
 
 
 def test_heavy_keys_among_many_light_ones(spark):
-    value = "CASE WHEN id < 70000 THEN NULL WHEN id < 72000 THEN '' WHEN id < 72990 THEN 'x' ELSE string(id) END"
+    value = """CASE WHEN id < 70000 THEN NULL WHEN id < 72000 THEN ''
+        WHEN id < 72990 THEN 'x' ELSE string(id) END"""
     found = sketches.heavy_keys(spark.range(200_000).selectExpr(f"{value} AS k"), ["k"], share=0.01)
     counts = {row.key_value: row.approx_rows for row in found.collect()}
     assert counts == pytest.approx({None: 70_000, "": 2000}, abs=200)
@@ -131,9 +132,15 @@ def test_near_rows_are_found_even_when_every_block_is_crowded(spark):
         damaged = chance.sample(range(1, width + 1), 2)
         target.append((row[0] + 10_000, *(9 if n in damaged else row[n] for n in range(1, width + 1))))
     schema = ", ".join(f"c{n} int" for n in range(width + 1))
-    records = linkage.identifiable_records(align(table(spark, schema, source), table(spark, schema, target), ["c0"]))
-
-    links = {row.target_key: row.source_key for row in linkage.link_records(records, linkage.learn_odds(records)).collect()}
+    records = linkage.identifiable_records(
+        align(table(spark, schema, source), table(spark, schema, target), ["c0"])
+    )
+
+    links = {
+        row.target_key: row.source_key for row in linkage.link_records(
+            records, linkage.learn_odds(records)
+        ).collect()
+    }
 
     for key, *cells in target:
         if key < 0:

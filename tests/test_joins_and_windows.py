@@ -16,7 +16,12 @@ def skewed(spark):
     """Rows of which the groups 0 and null hold a third each; ``t`` has ties and nulls."""
     chance = random.Random(1)
     rows = [
-        (chance.choice([0, None, chance.randrange(200)]), chance.choice([None, *range(60)]), n, chance.choice([None, -3, n]))
+        (
+            chance.choice([0, None, chance.randrange(200)]),
+            chance.choice([None, *range(60)]),
+            n,
+            chance.choice([None, -3, n]),
+        )
         for n in range(1500)
     ]
     return table(spark, "g int, t int, id int, v bigint", rows)
@@ -50,7 +55,9 @@ def test_ranks_and_successors_equal_plain_windows(skewed):
 def test_only_hot_groups_are_cut_and_into_even_ranges(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, -1, id DIV 10) AS g", "id * id AS t")
     cuts = windows._find_cuts(rows, ["g"], ["t"])
-    sizes = rows.where(cuts.is_hot).selectExpr("g", f"{cuts.range_no} AS n").groupBy("g", "n").count().collect()
+    sizes = rows.where(cuts.is_hot).selectExpr(
+        "g", f"{cuts.range_no} AS n"
+    ).groupBy("g", "n").count().collect()
     assert {row.g for row in sizes} == {-1}
     assert max(row["count"] for row in sizes) < 90_000 / 16
     assert windows._find_cuts(rows.where("g >= 0"), ["g"], ["t"]) is None

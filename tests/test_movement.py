@@ -96,8 +96,12 @@ def test_a_restarted_move_takes_only_the_table_that_failed(spark, tmp_path, ware
 
 
 # The bad records are made up for the test.
-@pytest.mark.parametrize(("file_format", "header", "bad"), [("csv", "h\n", "1,too few"), ("json", "", '{"salary": "n/a"}')])
-def test_extracts_keep_every_value_and_set_bad_records_aside(spark, odd_dir, tmp_path, warehouse, file_format, header, bad):
+@pytest.mark.parametrize(
+    ("file_format", "header", "bad"), [("csv", "h\n", "1,too few"), ("json", "", '{"salary": "n/a"}')]
+)
+def test_extracts_keep_every_value_and_set_bad_records_aside(
+    spark, odd_dir, tmp_path, warehouse, file_format, header, bad
+):
     staff, folder = read_table(spark, odd_dir, "employee_source"), tmp_path / "extract"
     written = unload_extract(staff, str(folder), file_format)
     (folder / "more").write_text(header + bad)
@@ -155,6 +159,8 @@ def test_rows_inserted_twice_by_a_repeated_task_are_not_published(spark, databas
 def test_a_connection_takes_its_password_from_the_environment_and_hides_it(monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("TRIAL_PASSWORD", "sesame")
-    connection = Connection.from_settings({"url": "jdbc:db2://h/d:password=sesame;", "password_variable": "TRIAL_PASSWORD"})
+    connection = Connection.from_settings(
+        {"url": "jdbc:db2://h/d:password=sesame;", "password_variable": "TRIAL_PASSWORD"}
+    )
     assert connection.properties["password"] == "sesame"
     assert "sesame" not in repr(connection)

@@ -38,7 +38,9 @@ def stream(spark, odd_dir, tmp_path, warehouse):
                 pq.write_table(rows.slice(part * size, size), tmp_path / name / f"{part}.parquet")
 
         def catch_up(kind):
-            streams = [read_arrivals(spark, str(tmp_path / n), SCHEMAS[n], files_per_arrival=1) for n in tables]
+            streams = [
+                read_arrivals(spark, str(tmp_path / n), SCHEMAS[n], files_per_arrival=1) for n in tables
+            ]
             start(*streams, kind(spark, warehouse.location)).awaitTermination()
 
         deliver(2)

@@ -35,7 +35,9 @@ def test_stored_results_hold_every_difference(spark, odd_dir, tmp_path, file_for
     run = Validator(tables, tables).validate_schema([_STAFF], store.open_run("r"))
 
     summary = run.summaries().first()
-    assert [summary.source_checksum, summary.target_checksum] == [r.checksum for r in table_checksum(pair).collect()]
+    assert [summary.source_checksum, summary.target_checksum] == [
+        r.checksum for r in table_checksum(pair).collect()
+    ]
     assert bag(run.field_diffs("staff")) == bag(field_diffs(pair))
     assert bag(run.details("samples", "staff").groupBy("diff_status", "diff_total").count()) == bag(
         (status, summary[status], min(summary[status], 10))
@@ -53,14 +55,18 @@ def test_a_stopped_run_is_hidden_and_then_resumed(spark, small, tmp_path):
     with small.target.transaction() as tables:
         tables.append("late", tables.read("old"))
     small.validate_schema([first, late], store.open_run("r"))
-    assert bag(store.latest_results().select("pair_name", "status")) == bag([("first", "different"), ("late", "match")])
+    assert bag(store.latest_results().select("pair_name", "status")) == bag(
+        [("first", "different"), ("late", "match")]
+    )
 
 
 def test_storing_a_run_again_replaces_only_that_run(spark, small, tmp_path):
     store = RunStore(spark, str(tmp_path / "runs"))
     for run_id, target in [("r1", "new"), ("r2", "new"), ("r1", "old")]:
         small.validate_schema([Comparison("pair", "old", target)], store.open_run(run_id))
-    assert bag(store.finished_run("r1").summaries().select("status", "self_compared")) == bag([("match", True)])
+    assert bag(store.finished_run("r1").summaries().select("status", "self_compared")) == bag(
+        [("match", True)]
+    )
     assert bag(store.latest_results().select("run_id", "status")) == bag([("r2", "different")])
     with pytest.raises(ValueError):
         store.open_run("../elsewhere")

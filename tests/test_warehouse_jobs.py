@@ -57,16 +57,22 @@ def two_nights(spark, early, everything, tmp_path_factory):
 )
 def test_two_nights_give_the_history_of_one(two_nights, odd_dir, stream, feeds, statement):
     columns, expected = run_sql(odd_dir, statement)
-    stored = {feed: two_nights.read(HISTORY_TABLES[feed]).where(stream).select(*columns[1:]) for feed in feeds}
+    stored = {
+        feed: two_nights.read(HISTORY_TABLES[feed]).where(stream).select(*columns[1:]) for feed in feeds
+    }
     assert bag(union_tagged(stored, "feed")) == expected
 
 
 def test_stored_names_are_closed_with_their_parent(two_nights, odd_dir):
-    assert_holds(two_nights.read(HISTORY_TABLES[NAMES]).where(FOREIGN), odd_dir, history_sql.LOAD_NAME_HISTORY)
+    assert_holds(
+        two_nights.read(HISTORY_TABLES[NAMES]).where(FOREIGN), odd_dir, history_sql.LOAD_NAME_HISTORY
+    )
 
 
 def test_members_take_their_summarys_country(two_nights, odd_dir):
-    filled = run_sql(odd_dir, f"SELECT DISTINCT seq_id, res_country FROM ({enrichment_sql.FILL_MEMBER_COUNTRY})")
+    filled = run_sql(
+        odd_dir, f"SELECT DISTINCT seq_id, res_country FROM ({enrichment_sql.FILL_MEMBER_COUNTRY})"
+    )
     assert bag(two_nights.read(HISTORY_TABLES[MEMBERS]).select("seq_id", "res_country")) <= filled[1]
 
 
@@ -95,21 +101,40 @@ def test_the_bridge_in_two_runs(warehouse, early, everything, odd_dir):
 
 
 def test_domestic_names_in_two_runs(warehouse, early, everything, odd_dir):
-    for staged in (early, everything):
+    for staged, last_good_batch in ((early, None), (everything, 1)):
         naming.register_reports(warehouse, staged.documents(ENTITIES, naming.DOMESTIC_REPORTS), "r")
-        naming.name_domestic_reports(warehouse, staged, "r")
+        naming.name_domestic_reports(warehouse, staged, "r", last_good_batch)
     assert_holds(warehouse.read(HISTORY_TABLES[ENTITIES]), odd_dir, history_sql.NAME_DOMESTIC_REPORTS)
 
 
+def test_naming_only_related_foreign_reports_misses_nothing(warehouse, early, everything):
+    history = HISTORY_TABLES[ENTITIES]
+    naming.register_reports(warehouse, early.documents(ENTITIES, naming.FOREIGN_REPORTS), "r1")
+    naming.name_foreign_reports(warehouse, early, "r1")
+    naming.register_reports(warehouse, everything.documents(ENTITIES, naming.FOREIGN_REPORTS), "r2")
+    from_all_reports = naming.foreign_name_keys(warehouse.read(history), everything.table(NAMES))
+    naming.name_foreign_reports(warehouse, everything, "r2", last_good_batch=1)
+    assert bag(warehouse.read(history)) == bag(from_all_reports)
+
+
 def test_a_foreign_name_key_outlives_an_earlier_period_that_arrives_later(spark):
-    shared = {"country": "DE", "entity_tin": "T", "batch_id": 1, "body_id": 1, "valid_from": datetime(2022, 1, 1)}
+    shared = {
+        "country": "DE", "entity_tin": "T", "batch_id": 1, "body_id": 1, "valid_from": datetime(2022, 1, 1)
+    }
     documents = table(
         spark,
-        """seq_id bigint, country string, sender_id string, entity_tin string, batch_id bigint, body_id bigint,
-        doc_type string, doc_ref string, corr_doc_ref string, report_period date, valid_from timestamp_ntz,
-        name_key string""",
+        """seq_id bigint, country string, sender_id string, entity_tin string, batch_id bigint,
+        body_id bigint, doc_type string, doc_ref string, corr_doc_ref string, report_period date,
+        valid_from timestamp_ntz, own_name string, name_key string""",
         [
-            {**shared, "seq_id": 1, "doc_type": "OECD1", "doc_ref": "a", "report_period": date(2021, 12, 31), "name_key": "N"},
+            {
+                **shared,
+                "seq_id": 1,
+                "doc_type": "OECD1",
+                "doc_ref": "a",
+                "report_period": date(2021, 12, 31),
+                "name_key": "N",
+            },
             {**shared, "seq_id": 2, "doc_type": "OECD1", "doc_ref": "b", "report_period": date(2021, 6, 30)},
             {**shared, "seq_id": 3, "doc_type": "OECD2", "doc_ref": "c", "corr_doc_ref": "a"},
         ],
@@ -136,9 +161,13 @@ def test_companies_without_a_dossier_are_retried_and_others_left_alone(warehouse
 
 def test_enriched_entities_are_reloaded_above_the_last_good_batch(warehouse, everything, odd_dir):
     registers = everything.source.read("tax_registers")
-    enrichment.build_enriched_entities(warehouse, replace(everything, visible="batch_id < 4"), "r1", registers=registers)
+    enrichment.build_enriched_entities(
+        warehouse, replace(everything, visible="batch_id < 4"), "r1", registers=registers
+    )
     enrichment.build_enriched_entities(warehouse, everything, "r2", 1, registers=registers)
-    assert_holds(warehouse.read(enrichment.ENRICHED_ENTITIES), odd_dir, enrichment_sql.BUILD_ENRICHED_ENTITIES)
+    assert_holds(
+        warehouse.read(enrichment.ENRICHED_ENTITIES), odd_dir, enrichment_sql.BUILD_ENRICHED_ENTITIES
+    )
 
 
 def test_each_batch_is_audited_once(warehouse, early, everything, odd_dir):
