@@ -19,13 +19,14 @@ from rowferry.functions.fragments import all_filled, as_rows, listed, literal, q
 from rowferry.operators.checksums import ROW_COUNTS, hashed_rows
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
-from rowferry.operators.pairs import TablePair
+from rowferry.operators.pairs import SIDES, TablePair
 from rowferry.operators.rows import repeat_rows
 from rowferry.sources.scratch import stage
 
 STATUSES = ("missing_in_target", "missing_in_source", "changed")
 
 _COPIES = {"source_copies": "count_if(_in_source)", "target_copies": "count_if(NOT _in_source)"}
+_RIVALS = ("source_rivals", "target_rivals")
 _ROWS_PER_TILE_SIDE = 1000
 
 
@@ -98,24 +99,28 @@ def diff_summary(pair: TablePair) -> DataFrame:
 
 
 def diff_samples(counts: DataFrame, order: Sequence[str], size: int = 10) -> DataFrame:
-    """The first differences of each status, with ``sample_no``, ``diff_total`` and ``truncated``.
+    """:func:`first_differences` with their status's ``diff_total`` and whether it is ``truncated``."""
+    totals = aggregate(counts, ["diff_status"], diff_total="sum(differences)")
+    samples = lookup(first_differences(counts, order, size), totals, ["diff_status"])
+    return samples.selectExpr("*", f"diff_total > {size} AS truncated")
+
+
+def first_differences(counts: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """The first ``size`` differences of each status, numbered in ``sample_no``.
 
     Each row of ``counts`` stands for as many differences as its ``differences`` column says.
     Spark trims a numbered window to ``size`` rows in every task before it shuffles.
     """
     sort = ", ".join(f"{name} NULLS LAST" for name in quoted(order))
     number = f"row_number() OVER (PARTITION BY diff_status ORDER BY {sort})"
-    leading = counts.selectExpr("*", f"{number} AS _place").where(f"_place <= {size}")
-    samples = (
-        leading.selectExpr("*", f"explode(sequence(1L, least(differences, {size}))) AS _copy")
+    return (
+        counts.selectExpr("*", f"{number} AS _place")
+        .where(f"_place <= {size}")
+        .selectExpr("*", f"explode(sequence(1L, least(differences, {size}))) AS _copy")
         .selectExpr("*", f"{number} AS sample_no")
         .where(f"sample_no <= {size}")
         .drop("differences", "_place", "_copy")
     )
-    totals = aggregate(counts, ["diff_status"], diff_total="sum(differences)")
-    return lookup(samples, totals, ["diff_status"]).selectExpr(
-        "*", f"diff_total > {size} AS truncated"
-    )
 
 
 def key_tallies(pair: TablePair) -> DataFrame:
@@ -133,20 +138,13 @@ def key_tallies(pair: TablePair) -> DataFrame:
     )
 
 
-def suspect_rows(pair: TablePair, tallies: DataFrame | None = None) -> DataFrame:
-    """The distinct rows of the suspect keys, with their copies on each side.
+def suspect_rows(pair: TablePair, tallies: DataFrame) -> DataFrame:
+    """The distinct rows of the suspect keys among :func:`key_tallies`, with their copies per side.
 
     ``source_rivals`` and ``target_rivals`` count the rows on that side that the key matches.
-    Pass ``tallies`` to narrow or observe :func:`key_tallies` first.
     """
-    matchable = all_filled(pair.keys)
-    suspects = (key_tallies(pair) if tallies is None else tallies).where("is_suspect").selectExpr(
-        *quoted(pair.keys),
-        f"IF({matchable}, source_rows, 0) AS source_rivals",
-        f"IF({matchable}, target_rows, 0) AS target_rivals",
-    )
-    rows = lookup(pair.stacked("*"), stage(suspects).rows, pair.keys, "inner", null_safe=pair.keys)
-    return aggregate(rows, [*pair.columns, "source_rivals", "target_rivals"], **_COPIES)
+    rows = _with_rivals(pair.stacked("*"), _suspect_keys(pair, tallies), pair.keys)
+    return aggregate(rows, [*pair.columns, *_RIVALS], **_COPIES)
 
 
 def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
@@ -174,6 +172,16 @@ def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_keys(pair: TablePair, tallies: DataFrame) -> DataFrame:
+    """Staged, so that Spark sees how few they are and can spare the tables a shuffle."""
+    rivals = (f"IF({all_filled(pair.keys)}, {side}_rows, 0) AS {side}_rivals" for side in SIDES)
+    return stage(tallies.where("is_suspect").selectExpr(*quoted(pair.keys), *rivals)).rows
+
+
+def _with_rivals(rows: DataFrame, suspect_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, suspect_keys, keys, "inner", null_safe=keys)
+
+
 def _without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, other.selectExpr(*quoted(keys)).distinct(), keys, "anti")
 
@@ -218,7 +226,7 @@ def _distinct_differences(pair: TablePair) -> DataFrame:
             "source_copies + target_copies AS _copies",
         )
 
-    suspects = suspect_rows(pair)
+    suspects = _suspect_keys(pair, key_tallies(pair))
     joined = _tiled(pair, suspects, "source", "target").join(
         _tiled(pair, suspects, "target", "source"), ["_key", "_source_band", "_target_band"], "full"
     )
@@ -251,7 +259,8 @@ def _tiled(pair: TablePair, suspects: DataFrame, side: str, other: str) -> DataF
         return f"(({of}_rivals - 1) DIV {_ROWS_PER_TILE_SIDE} + 1)"
 
     alone = f"{other}_rivals = 0"
-    return suspects.where(f"{side}_copies > 0").selectExpr(
+    rows = _with_rivals(getattr(pair, side), suspects, pair.keys)
+    return aggregate(rows, rows.columns, **{f"{side}_copies": "count(1)"}).selectExpr(
         f"struct({listed(pair.keys)}) AS _key",
         f"struct({listed(pair.columns)}) AS {side}_row",
         f"{side}_copies",

@@ -139,13 +139,7 @@ def fill_from_sibling(
 
     The added ``outcome`` is ``kept``, ``filled``, ``unmatched`` or ``ambiguous``.
     """
-    name = quote(column)
-    offers = aggregate(
-        _offered_values(sibling, keys, column, blank_safe),
-        keys,
-        _offer=f"min({name})",
-        _rival=f"max({name})",
-    )
+    name, offers = quote(column), _offers(sibling, keys, column, blank_safe)
     filled = f"coalesce({name}, IF(_offer = _rival, _offer, NULL)) AS {name}"
     return lookup(rows, offers, keys, blank_safe=blank_safe).selectExpr(
         *(filled if other == column else quote(other) for other in rows.columns),
@@ -157,15 +151,16 @@ def fill_from_sibling(
 
 
 def ambiguous_candidates(
-    filled: DataFrame,
+    rows: DataFrame,
     sibling: DataFrame,
     keys: Sequence[str],
     column: str,
     blank_safe: Collection[str] = (),
 ) -> DataFrame:
-    """One row per key and ``candidate`` that :func:`fill_from_sibling` refused to choose from."""
-    refused = blanks_for_nulls(filled.where("outcome = 'ambiguous'"), blank_safe)
-    waiting = aggregate(refused, keys, rows_unfilled="count(1)")
+    """One row per key and ``candidate`` that :func:`fill_from_sibling` refuses to choose from."""
+    disputed = _offers(sibling, keys, column, blank_safe).where("_offer != _rival")
+    unfilled = blanks_for_nulls(rows.where(f"{quote(column)} IS NULL"), blank_safe)
+    waiting = aggregate(lookup(unfilled, disputed, keys, "semi"), keys, rows_unfilled="count(1)")
     offered = lookup(_offered_values(sibling, keys, column, blank_safe), waiting, keys, "inner")
     return offered.distinct().withColumnRenamed(column, "candidate")
 
@@ -175,6 +170,12 @@ def blanks_for_nulls(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"coalesce({quote(name)}, '')") for name in columns})
 
 
+def _offers(sibling: DataFrame, keys: Sequence[str], column: str, blank_safe: Collection[str]) -> DataFrame:
+    """Per key, the least and the greatest value on offer: equal if there is only one."""
+    offered = _offered_values(sibling, keys, column, blank_safe)
+    return aggregate(offered, keys, _offer=f"min({quote(column)})", _rival=f"max({quote(column)})")
+
+
 def _offered_values(
     sibling: DataFrame, keys: Sequence[str], column: str, blank_safe: Collection[str]
 ) -> DataFrame:

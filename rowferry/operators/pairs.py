@@ -107,6 +107,16 @@ def resolve_columns(columns: Iterable[str], names: Iterable[str]) -> list[str]:
     return [spelling[name] for name in typed]
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows in a table's column order and types. The names must agree, apart from case."""
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
+    stray = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
+    if stray:
+        raise ValueError(f"columns that only the rows or only the table have: {sorted(stray)}")
+    return rows.select(*(rows[quote(f.name)].cast(f.dataType).alias(f.name) for f in schema))
+
+
 def _comparable(field: T.StructField, other: T.DataType, ignore_padding: bool) -> str:
     """SQL for a column in a type that holds every value of both sides."""
     own, value = field.dataType, quote(field.name)

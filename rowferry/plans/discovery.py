@@ -9,13 +9,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.keys import TRUSTED_NAME_PARTS
 from rowferry.operators.rows import union_tagged
 from rowferry.plans.validation import Validator
-from rowferry.sources.manifest import (
-    Comparison,
-    catalog_lines,
-    comparison_lines,
-    read_specs,
-    write_manifest,
-)
+from rowferry.sources.manifest import Comparison, catalog_lines, manifest_text, read_specs, write_manifest
 from rowferry.sources.results import Run
 from rowferry.sources.run_control import now
 from rowferry.sources.warehouse import Transaction, Warehouse
@@ -68,8 +62,7 @@ def validate_discovered(validator: Validator, run: Run) -> DataFrame:
         Comparison(row.source_table, row.source_table, row.target_table, row.suggested_keys)
         for row in matches.where("suggested_keys IS NOT NULL").collect()
     ]
-    manifest = run.warehouse.folder / f"manifest-{now():%Y%m%d-%H%M%S-%f}"
-    write_manifest(comparison_lines(run.warehouse.spark, comparisons), manifest)
+    run.warehouse.folder.write_text(f"manifest-{now():%Y%m%d-%H%M%S-%f}.csv", manifest_text(comparisons))
     summaries = validator.validate_schema(comparisons, run).summaries()
     return lookup(matches.drop("suggested_keys"), summaries, ["source_table", "target_table"])
 

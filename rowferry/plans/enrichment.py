@@ -112,10 +112,9 @@ def fill_member_countries(warehouse: Warehouse, filings: Filings, run_id: str) -
     Where a summary's deliveries disagree, the candidates are stored as ``member_country_errors``.
     """
     sibling = (filings.table(SUMMARIES), SUMMARY_OF_MEMBER, "res_country", SENDER)
-    filled = fill_from_sibling(filings.table(MEMBERS), *sibling)
     with logged_job(warehouse, run_id, "fill_member_countries", COUNTRY_ERRORS) as job:
-        job.tables.replace(COUNTRY_ERRORS, ambiguous_candidates(filled, *sibling))
-    return filled
+        job.tables.replace(COUNTRY_ERRORS, ambiguous_candidates(filings.table(MEMBERS), *sibling))
+    return fill_from_sibling(filings.table(MEMBERS), *sibling)
 
 
 def home_entities(

@@ -15,9 +15,8 @@ from rowferry.functions.fragments import all_filled, literal, quote, quoted
 from rowferry.operators.checksums import compare_keys
 from rowferry.operators.joins import lookup
 from rowferry.operators.merges import above_mark, plan_merge, read_increment
-from rowferry.operators.pairs import align, resolve_columns
+from rowferry.operators.pairs import align, conform, resolve_columns
 from rowferry.sources.run_control import Job
-from rowferry.sources.warehouse import conform
 
 LOADED_AT = "loaded_at"
 

@@ -16,6 +16,7 @@ from rowferry.session import run_side_by_side
 from rowferry.sources.files import small_table
 from rowferry.sources.jdbc import JdbcSource
 from rowferry.sources.run_control import (
+    RUN_CONTROL,
     STARTED,
     SUCCESS,
     Job,
@@ -66,7 +67,8 @@ def move_schema(
         except Exception as error:
             log.error("could not move %s: %s", table, describe_error(error, secrets))
 
-    listed = small_table(source.spark, "table_name string", ({"table_name": t} for t in source.tables()))
+    names = ({"table_name": name} for name in source.tables() if name != RUN_CONTROL)
+    listed = small_table(source.spark, "table_name string", names)
     finished = successes(audit, run_id=run_id, job_name=_JOB)
     waiting = select_tables(listed, include, exclude).join(finished, "table_name", "anti")
     tasks = [partial(move, row.table_name) for row in waiting.collect()]

@@ -11,12 +11,12 @@ from rowferry.operators.checksums import compare_keys, table_checksum
 from rowferry.operators.diff import copy_counts
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
-from rowferry.operators.pairs import TablePair, align
+from rowferry.operators.pairs import TablePair, align, conform
 from rowferry.operators.rows import repeat_rows
 from rowferry.plans.validation import ValidationError
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import Warehouse, conform
+from rowferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

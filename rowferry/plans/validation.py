@@ -199,7 +199,7 @@ def _store_differences(pair: TablePair, results: PairResults, sample_size: int)
     stored = results.write("differences", diff.differing_rows(pair, suspects), **counts)
     counted = stored.rows.where("differences > 0" if stored.metrics["row_count"] else "false")
     order = [*pair.keys, *(field.name for field in pair.compared)]
-    results.write("samples", diff.diff_samples(counted, order, sample_size))
+    results.write("samples", diff.first_differences(counted, order, sample_size))
 
     measures = [share.get for share in shares]
     totals = {name: sum(int(measure[name]) for measure in measures) for name in measures[0]}

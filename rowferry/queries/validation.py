@@ -26,7 +26,7 @@ from rowferry.queries.tables import (
     scratch_warehouse,
 )
 from rowferry.session import run_side_by_side
-from rowferry.sources.manifest import Comparison, comparison_lines, write_manifest
+from rowferry.sources.manifest import Comparison, manifest_text
 from rowferry.sources.results import Run, RunStore
 from rowferry.sources.scratch import scratch_folder
 
@@ -133,7 +133,7 @@ def _validate_in_run_folder(
     tables = {"path": str(data_dir), "tables": SCHEMAS}
     settings = {"source_connection": tables, "target_connection": tables, "options": options}
     folder.write_text(SETTINGS_FILE, json.dumps(settings))
-    write_manifest(comparison_lines(spark, comparisons), folder / MANIFEST_FILE)
+    folder.write_text(MANIFEST_FILE, manifest_text(comparisons))
     return RunFolder(spark, folder.path).validate(RUN_ID)
 
 

@@ -32,11 +32,14 @@ class Folder:
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones that Spark skips too."""
-        return list(self._entries(inside)) if self.exists(inside) else []
+        if not self.exists(inside):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def sizes(self, inside: str) -> dict[str, int]:
-        """The size in bytes of each file that :meth:`names` lists."""
-        return {name: entry.getLen() for name, entry in self._entries(inside).items()}
+    def count(self, pattern: str) -> int:
+        """How many files match a glob pattern."""
+        return len(self._fs.globStatus(self._resolve(pattern)))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -59,10 +62,6 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(self / name)
 
-    def _entries(self, inside: str) -> dict[str, JavaObject]:
-        entries = {e.getPath().getName(): e for e in self._fs.listStatus(self._resolve(inside))}
-        return {name: entries[name] for name in sorted(entries) if not name.startswith((".", "_"))}
-
     def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
 

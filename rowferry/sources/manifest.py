@@ -1,5 +1,7 @@
 """The comparison manifest: a CSV file with one source and one target line for each pair."""
 
+import csv
+import io
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.fragments import quote
 from rowferry.operators.grouping import aggregate
-from rowferry.sources.files import read_files, small_table, write_files
+from rowferry.sources.files import read_files, write_files
 
 # The manifest's header. Only `table` is required when reading.
 MANIFEST_FIELDS = (
@@ -49,9 +51,12 @@ class Comparison:
     predicate: str | None = None
 
 
-def comparison_lines(spark: SparkSession, comparisons: Iterable[Comparison]) -> DataFrame:
-    """The two manifest lines of each comparison."""
-    lines = (
+def manifest_text(comparisons: Iterable[Comparison]) -> str:
+    """A manifest for comparisons that the caller already holds, as one file that can be edited."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, MANIFEST_FIELDS, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(
         {
             "table": getattr(comparison, f"{role}_table"),
             "role": role,
@@ -64,7 +69,7 @@ def comparison_lines(spark: SparkSession, comparisons: Iterable[Comparison]) ->
         for comparison in comparisons
         for role in ("source", "target")
     )
-    return small_table(spark, ", ".join(f"{quote(name)} string" for name in MANIFEST_FIELDS), lines)
+    return text.getvalue()
 
 
 def catalog_lines(catalog: DataFrame) -> DataFrame:

@@ -1,29 +1,31 @@
 """Folders of plain files in which several tables change together or not at all.
 
-Spark writes every change to a new folder. One small commit file then names the files that now
+Spark writes every change to a new folder. One small commit file then names the folders that now
 make up each changed table, and readers see nothing else. A job that stops early has therefore
-changed nothing, and an update rewrites only the files that hold an affected row.
+changed nothing. An update rewrites only the files that hold an affected row, and retires them.
 
 One application may write to a warehouse at a time, from any number of threads.
 """
 
 import json
 import re
-import threading
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.functions.fragments import listed, quote, quoted
+from rowferry.functions.fragments import listed, one_of, quote, quoted
 from rowferry.operators.joins import lookup
+from rowferry.operators.pairs import conform
+from rowferry.sources.commits import Commits
 from rowferry.sources.files import read_files, small_table, write_files
 from rowferry.sources.filesystem import Folder
 from rowferry.sources.scratch import stage
@@ -31,15 +33,30 @@ from rowferry.sources.tables import Source
 
 FILE = "_file"
 
-_COMMITS = "commits"
-_COMMITS_PER_FULL_LISTING = 32
-_LOG_FILE_BYTES = 100_000
-_SMALL_FILE_BYTES = 8 * 2**20
-_SMALL_FILES_TOLERATED = 32
+_TABLE, _NOTE = "table:", "note:"
+_RECORDS_PER_LOG_FILE = 200
+_ROWS_IN_A_SMALL_PART = 100_000
+_SMALL_PARTS_TOLERATED = 16
 
 Change = Callable[[DataFrame], DataFrame]
 
 
+class _Part(TypedDict):
+    """One write to a table: its rows and files, and which of the files have been replaced since."""
+
+    rows: int
+    files: int
+    retired: list[str]
+
+
+class _Table(TypedDict):
+    """A table as a commit records it, with its parts by their paths."""
+
+    format: str
+    schema: str
+    parts: dict[str, _Part]
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed a table while this transaction was changing it too."""
 
@@ -64,109 +81,83 @@ class Warehouse(Source):
         self.folder = Folder(spark, path)
         super().__init__(spark, self.folder.path)
         self.file_format = file_format
-        self._lock = threading.RLock()
-        self._state = {"tables": {}, "notes": {}}
-        commits = self.folder.names(_COMMITS)
-        newest = int(commits[-1].removesuffix(".json")) if commits else 0
-        self._next_commit = newest - newest % _COMMITS_PER_FULL_LISTING
+        self._commits = Commits(self.folder)
 
     def tables(self) -> list[str]:
-        """The names of all tables."""
-        return sorted(self._latest()["tables"])
+        return sorted(self._committed())
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned DataFrame."""
-        return self.scan(_entry(self._latest()["tables"], table))
-
-    def scan(self, entry: dict, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows in all or some of the files that a commit lists for a table."""
-        schema = entry["schema"]
-        return read_files(
-            self.spark,
-            [self.folder / name for name in files or entry["files"]],
-            entry["format"],
-            schema if isinstance(schema, str) else StructType.fromJson(schema),
-        )
-
-    def live_files(self, table: str) -> list[str]:
-        """The files that make up a table now. Older ones are never removed by this library."""
-        return [self.folder / name for name in _entry(self._latest()["tables"], table)["files"]]
+        return Transaction(self, self._committed()).read(table)
 
     def read_log(self, table: str, schema: str) -> DataFrame:
         """A log table, which is empty until its first record is committed."""
-        return self.read(table) if table in self.tables() else small_table(self.spark, schema, [])
+        return self.read(table) if table in self._committed() else small_table(self.spark, schema, [])
 
     def note(self, name: str) -> Any:
         """A small value that a transaction committed along with its tables, or None."""
-        return self._latest()["notes"].get(name)
+        return self._commits.latest().get(_NOTE + name)
+
+    def live_files(self, table: str) -> list[str]:
+        """The files that make up a table now. Older ones are never removed by this library."""
+        return [
+            self.folder / f"{path}/{name}"
+            for path, part in self._committed()[table]["parts"].items()
+            for name in sorted(set(self.folder.names(path)) - set(part["retired"]))
+        ]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Publish all changes made in the block when it ends, or none if it raises."""
-        before = self._latest()["tables"]
+        before = self._committed()
         changes = Transaction(self, dict(before))
         yield changes
-        with self._lock:
-            self._commit(before, changes)
-
-    def _commit(self, before: dict, changes: "Transaction") -> None:
-        current = self._latest()["tables"]
-        tables = {name: entry for name, entry in changes.entries.items() if entry != before.get(name)}
-        for name in tables:
-            if current.get(name) != before.get(name):
-                raise ConcurrentWriteError(f"{name} was changed by another writer")
-        for (name, schema), records in changes.records.items():
-            tables[name] = self._extended_log(name, current.get(name), schema, records)
-        commit = {"tables": tables, "notes": changes.notes}
-        if self._next_commit % _COMMITS_PER_FULL_LISTING == 0:
-            commit = self._after(commit)
-        self.folder.write_text(self._commit_file(), json.dumps(commit))
-        self._advance(commit)
-
-    def _latest(self) -> dict:
-        with self._lock:
-            while self.folder.exists(self._commit_file()):
-                self._advance(json.loads(self.folder.read_text(self._commit_file())))
-            return self._state
-
-    def _advance(self, commit: dict) -> None:
-        self._state = self._after(commit)
-        self._next_commit += 1
-
-    def _after(self, commit: dict) -> dict:
-        return {part: {**known, **commit[part]} for part, known in self._state.items()}
-
-    def _commit_file(self) -> str:
-        return f"{_COMMITS}/{self._next_commit:012d}.json"
-
-    def _extended_log(self, name: str, entry: dict | None, schema: str, records: list) -> dict:
-        files = dict(entry["files"]) if entry else {}
+        changed = {name: table for name, table in changes.tables.items() if table != before.get(name)}
+        with self._commits.lock:
+            current = self._committed()
+            for name in changed:
+                if current.get(name) != before.get(name) or name in changes.logs:
+                    raise ConcurrentWriteError(f"{name} was changed by another writer")
+            for name, (schema, records) in changes.logs.items():
+                changed[name] = self._extended_log(name, current.get(name), schema, records)
+            notes = {_NOTE + name: note for name, note in changes.notes.items()}
+            self._commits.add({_TABLE + name: table for name, table in changed.items()} | notes)
+
+    def _committed(self) -> dict[str, _Table]:
+        values = self._commits.latest().items()
+        return {key.removeprefix(_TABLE): value for key, value in values if key.startswith(_TABLE)}
+
+    def _extended_log(self, name: str, log: _Table | None, schema: str, records: list) -> _Table:
+        parts = dict(log["parts"]) if log else {}
         text = "".join(json.dumps(record, default=str) + "\n" for record in records)
         # A short last file is carried over into the new one, so that a log stays in few files.
-        if files and next(reversed(files.values())) < _LOG_FILE_BYTES:
-            text = self.folder.read_text(files.popitem()[0]) + text
-        file = f"{_new_name(name)}.json"
-        self.folder.write_text(file, text)
-        return {"format": "json", "schema": schema, "files": files | {file: len(text)}}
+        if parts and next(reversed(parts.values()))["rows"] < _RECORDS_PER_LOG_FILE:
+            text = self.folder.read_text(f"{parts.popitem()[0]}/log.json") + text
+        path = _new_path(name)
+        self.folder.write_text(f"{path}/log.json", text)
+        parts[path] = _Part(rows=text.count("\n"), files=1, retired=[])
+        return _Table(format="json", schema=StructType.fromDDL(schema).json(), parts=parts)
 
 
 class Transaction:
     """Uncommitted changes to a warehouse. Threads may change different tables at once."""
 
-    def __init__(self, warehouse: Warehouse, entries: dict):
+    def __init__(self, warehouse: Warehouse, tables: dict[str, _Table]):
         self.warehouse = warehouse
-        self.entries = entries
+        self.tables = tables
         self.notes: dict[str, Any] = {}
-        self.records: dict[tuple[str, str], list] = defaultdict(list)
+        self.logs: dict[str, tuple[str, list]] = {}
         self.counts: dict[str, Counter] = defaultdict(Counter)
 
     def exists(self, table: str) -> bool:
         """Whether the table exists, counting the changes so far."""
-        return table in self.entries
+        return table in self.tables
 
     def read(self, table: str) -> DataFrame:
-        """The table with the changes so far."""
-        return self.warehouse.scan(_entry(self.entries, table))
+        """The table with the changes so far. Spark skips its retired files without opening them."""
+        if not self.exists(table):
+            raise LookupError(f"no table {table} in {self.warehouse.location}")
+        return self._read_parts(table, self.tables[table]["parts"])
 
     def located(self, table: str) -> DataFrame:
         """The table with a ``FILE`` column that names each row's file, to derive updates from."""
@@ -174,7 +165,7 @@ class Transaction:
 
     def log(self, table: str, schema: str, record: Mapping[str, Any]) -> None:
         """Add one record to a log table, without starting a Spark job."""
-        self.records[table, schema].append(dict(record))
+        self.logs.setdefault(table, (schema, []))[1].append(dict(record))
 
     def append(self, table: str, rows: DataFrame, **metrics: str) -> Written:
         """Add rows to a table, which is created if it is missing."""
@@ -186,7 +177,7 @@ class Transaction:
         """Replace a table, schema and all."""
         if self.exists(table):
             self.counts[table]["deleted"] += self.read(table).count()
-            del self.entries[table]
+            del self.tables[table]
         return self.append(table, rows, **metrics)
 
     def delete(self, table: str, condition: str) -> None:
@@ -226,15 +217,17 @@ class Transaction:
                 met = lookup(_with_file(rows), fresh.rows, [*keys, FILE], null_safe=keys)
                 return met.withColumns(values).drop(FILE, "_new")
 
-            self._rewrite(table, set(fresh.metrics["files"]), change)
+            self._rewrite(table, fresh.metrics["files"], change)
             self.counts[table]["updated"] += fresh.metrics["row_count"]
 
     def compact(self, table: str) -> None:
-        """Merge a table's small files, once many appends have left enough of them."""
-        sizes = self.entries[table]["files"]
-        small = {_base_name(name) for name, size in sizes.items() if size < _SMALL_FILE_BYTES}
-        if len(small) > _SMALL_FILES_TOLERATED:
-            self._rewrite(table, small, lambda rows: rows.coalesce(len(small) // 16))
+        """Merge a table's small parts, once many appends have left enough of them."""
+        parts = self.tables[table]["parts"]
+        small = {path: part for path, part in parts.items() if part["rows"] < _ROWS_IN_A_SMALL_PART}
+        if len(small) > _SMALL_PARTS_TOLERATED:
+            rows = self._read_parts(table, small).coalesce(len(small) // _SMALL_PARTS_TOLERATED)
+            self._set_parts(table, {path: part for path, part in parts.items() if path not in small})
+            self._write(table, rows, {})
 
     def _delete(self, table: str, doomed: Change, kept: Change) -> None:
         if self.exists(table):
@@ -243,54 +236,46 @@ class Transaction:
             self.counts[table]["deleted"] += sum(per_file.values())
 
     def _rewrite(self, table: str, files: Collection[str], change: Change) -> None:
-        """Replace the named files of a table by what ``change`` makes of their rows."""
-        if files:
-            entry = self.entries[table]
-            kept = {name: size for name, size in entry["files"].items() if _base_name(name) not in files}
-            rows = self.warehouse.scan(entry, sorted(entry["files"].keys() - kept.keys()))
-            self.entries[table] = {**entry, "files": kept}
-            self._write(table, change(rows), {})
+        """Retire some files of a table, and add what ``change`` makes of their rows."""
+        if not files:
+            return
+        parts = deepcopy(self.tables[table]["parts"])
+        for file in files:
+            path, _, name = file.rpartition("/")
+            parts[path]["retired"].append(name)
+        self._set_parts(table, {path: p for path, p in parts.items() if len(p["retired"]) < p["files"]})
+        self._write(table, change(self._scan(self.tables[table], files)), {})
 
     def _write(self, table: str, rows: DataFrame, metrics: dict[str, str]) -> Written:
-        folder = self.warehouse.folder
-        entry = self.entries.get(table)
-        if entry:
-            rows = conform(rows, StructType.fromJson(entry["schema"]))
-        else:
-            schema = rows.schema.toNullable().jsonValue()
-            entry = {"format": self.warehouse.file_format, "schema": schema, "files": {}}
-        name = _new_name(table)
-        measures = write_files(rows, folder / name, entry["format"], **metrics)
-        files = {f"{name}/{file}": size for file, size in folder.sizes(name).items()}
-        if measures["row_count"] or not entry["files"]:
-            self.entries[table] = {**entry, "files": entry["files"] | files}
-        return Written(partial(self.warehouse.scan, entry, list(files)), measures)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows in a table's column order and types. The names must agree, apart from case."""
-    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
-        return rows
-    stray = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
-    if stray:
-        raise ValueError(f"columns that only the rows or only the table have: {sorted(stray)}")
-    return rows.select(*(rows[quote(f.name)].cast(f.dataType).alias(f.name) for f in schema))
-
-
-def _entry(entries: dict, table: str) -> dict:
-    if table not in entries:
-        raise LookupError(f"the warehouse has no table {table}")
-    return entries[table]
+        folder, path = self.warehouse.folder, _new_path(table)
+        new = _Table(format=self.warehouse.file_format, schema=rows.schema.toNullable().json(), parts={})
+        stored = self.tables.get(table, new)
+        rows = conform(rows, StructType.fromJson(json.loads(stored["schema"])))
+        measures = write_files(rows, folder / path, stored["format"], **metrics)
+        if measures["row_count"] or not stored["parts"]:
+            part = _Part(rows=measures["row_count"], files=folder.count(f"{path}/part-*"), retired=[])
+            self.tables[table] = stored | {"parts": stored["parts"] | {path: part}}
+        return Written(partial(self._scan, stored, [path]), measures)
+
+    def _set_parts(self, table: str, parts: dict[str, _Part]) -> None:
+        self.tables[table] = self.tables[table] | {"parts": parts}
+
+    def _read_parts(self, table: str, parts: dict[str, _Part]) -> DataFrame:
+        rows = self._scan(self.tables[table], parts)
+        retired = [name for part in parts.values() for name in part["retired"]]
+        return rows.where(f"NOT {one_of('_metadata.file_name', retired)}") if retired else rows
+
+    def _scan(self, table: _Table, paths: Collection[str]) -> DataFrame:
+        full_paths = [self.warehouse.folder / path for path in sorted(paths)]
+        schema = StructType.fromJson(json.loads(table["schema"]))
+        return read_files(self.warehouse.spark, full_paths, table["format"], schema)
+
+
+def _new_path(table: str) -> str:
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:100] or "table"
+    return f"data/{readable}/{uuid.uuid4().hex}"
 
 
 def _with_file(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", f"_metadata.file_name AS {FILE}")
-
-
-def _base_name(file: str) -> str:
-    return file.rpartition("/")[2]
-
-
-def _new_name(table: str) -> str:
-    readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:100] or "table"
-    return f"data/{readable}/{uuid.uuid4().hex}"
+    """Add each row's file, as the three folders of :func:`_new_path` and its own name."""
+    return scan.selectExpr("*", f"substring_index(_metadata.file_path, '/', -4) AS {FILE}")

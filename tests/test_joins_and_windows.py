@@ -97,6 +97,13 @@ def test_an_update_fails_only_where_its_source_disagrees(spark):
         joins.update_from(target, source, ["k"]).collect()
 
 
+def test_disputed_fills_are_reported_with_their_candidates(spark):
+    rows = table(spark, "k string, v int", [(None, None), ("", None), ("kept", 1), ("clear", None)])
+    offers = [("", 1), (None, 2), (None, 2), ("kept", 1), ("kept", 2), ("clear", 1), ("clear", None)]
+    report = joins.ambiguous_candidates(rows, table(spark, "k string, v int", offers), ["k"], "v", ["k"])
+    assert bag(report) == bag([("", 1, 2), ("", 2, 2)])
+
+
 def test_any_text_survives_as_a_literal(spark):
     texts = ["it's", "back\\slash\\", "${spark.master}", "50\\%_", "line\nbreak 😀"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts

@@ -122,7 +122,7 @@ def test_a_schema_is_moved_into_a_database_and_validated_there(spark, database,
     rows = [(n or None, Decimal(n) / 4, date(2020, 1, n + 1)) for n in range(20)]
     with warehouse.transaction() as tables:
         tables.append("Mixed case", table(spark, "id int, `net pay` decimal(9,2), day date", rows))
-    moved = move_schema(warehouse, database, "r", exclude=["run_control"], audit=warehouse)
+    moved = move_schema(warehouse, database, "r", audit=warehouse)
 
     assert bag(moved.select("status", "rows_moved", "error")) == bag([("success", 20, None)])
     assert database.tables() == ["Mixed case"]

@@ -1,5 +1,6 @@
 """Streams end in the batch result whatever the order of arrival, across stops and replays."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,8 +21,10 @@ from tests.helpers import assert_holds, bag
 class _StopsAfterCommit(Warehouse):
     """Fails at the worst moment: the tables are committed, but Spark has not been told."""
 
-    def _commit(self, before, changes):
-        super()._commit(before, changes)
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as tables:
+            yield tables
         raise ConnectionError("stopped for the test")
 
 

@@ -39,8 +39,8 @@ def test_stored_results_hold_every_difference(spark, odd_dir, tmp_path, file_for
         r.checksum for r in table_checksum(pair).collect()
     ]
     assert bag(run.field_diffs("staff")) == bag(field_diffs(pair))
-    assert bag(run.details("samples", "staff").groupBy("diff_status", "diff_total").count()) == bag(
-        (status, summary[status], min(summary[status], 10))
+    assert bag(run.details("samples", "staff").groupBy("diff_status").count()) == bag(
+        (status, min(summary[status], 10))
         for status in ("missing_in_target", "missing_in_source", "changed")
     )
 

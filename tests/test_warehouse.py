@@ -44,12 +44,25 @@ def test_changes_rewrite_only_the_files_they_touch(spark, warehouse):
     assert snapshot.where("v = 'old'").count() == 8
 
 
-def test_small_files_are_merged(spark, warehouse):
+def test_retired_files_are_never_opened(spark, warehouse):
     with warehouse.transaction() as tables:
-        tables.append("t", spark.range(0, 40, 1, 40))
+        tables.append("t", spark.range(0, 4, 1, 2))
+    first_file = Path(warehouse.live_files("t")[0])
+    with warehouse.transaction() as tables:
+        tables.delete("t", "id = 0")
+    first_file.write_text("deliberately corrupted for the test")
+    assert bag(warehouse.read("t")) == bag(zip(range(1, 4)))
+
+
+def test_small_parts_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rowferry.sources.warehouse._SMALL_PARTS_TOLERATED", 3)
+    with warehouse.transaction() as tables:
+        for start in (0, 4, 8):
+            tables.append("t", spark.range(start, start + 4, 1, 2))
+        tables.delete("t", "id = 0")
         tables.compact("t")
-    assert len(warehouse.live_files("t")) <= 2
-    assert bag(warehouse.read("t")) == bag(zip(range(40)))
+    assert len(warehouse.live_files("t")) == 1
+    assert bag(warehouse.read("t")) == bag(zip(range(1, 12)))
 
 
 def test_two_writers_cannot_both_change_a_table(spark, warehouse):
