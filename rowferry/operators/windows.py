@@ -9,11 +9,12 @@ Orders are ascending with nulls first. These operators read their input more tha
 an input that is costly to compute.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowferry.functions.fingerprints import hash_of
@@ -198,38 +199,33 @@ def _window(by: Sequence[str], order: Sequence[str], backwards: bool = False) ->
 
 
 def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Cut every group that would fill more than two shuffle partitions; None if none would."""
+    """Cut every group that would fill two shuffle partitions or more; None if none would."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(max(partitions, _FEWEST_RANGES), _MOST_RANGES)
     group = hash_of(rows.schema[name] for name in by) if by else "0L"
-    sample = _sorted_sample(rows, group, order, ranges * _SAMPLES_PER_RANGE)
+    place = [f"{value} AS place{number}" for number, value in enumerate([group, *quoted(order)])]
+    places = rows.selectExpr(*place)
+    sample = _sorted_sample(places, ranges * _SAMPLES_PER_RANGE)
 
-    step = max(len(sample) // ranges, 1)
-    sizes = Counter(row[0] for row in sample)
+    step = max(math.ceil(len(sample) / ranges), 1)
+    sizes = Counter(row.group for row in sample)
     hot = {key for key, size in sizes.items() if size >= max(2 * step, _SAMPLES_TO_BE_HOT)}
     if not hot:
         return None
 
-    types = ["bigint", *(rows.schema[name].dataType.simpleString() for name in order)]
-
-    def point(values: Sequence[str]) -> str:
-        parts = (f"'p{n}', TRY_CAST({v} AS {t})" for n, (v, t) in enumerate(zip(values, types)))
-        return f"named_struct({', '.join(parts)})"
-
-    cuts = [point([literal(value) for value in row]) for row in sample[::step] if row[0] in hot]
+    cuts = [row.place for row in sample[::step] if row.group in hot]
+    cut_list = f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{places.schema.simpleString()}>')"
     jumps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length())))
     binary_search = f"""aggregate(array({jumps}), 0, (_passed, _jump) ->
-        IF(get(array({", ".join(cuts)}), _passed + _jump - 1) <= {point([group, *quoted(order)])},
-           _passed + _jump, _passed))"""
+        IF(get({cut_list}, _passed + _jump - 1) <= struct({", ".join(place)}), _passed + _jump, _passed))"""
     return _Cuts(one_of(group, sorted(hot)), binary_search)
 
 
-def _sorted_sample(rows: DataFrame, group: str, order: Sequence[str], size: int) -> list:
-    """At most ``size`` random ``(group hash, order values as text)``: one from each slot."""
-    drawn = rows.selectExpr(
-        f"{group} AS _group", *quoted(order), f"int(rand(1) * {size}) AS _slot", "rand(2) AS _draw"
-    )
-    columns = ["_group", *order]
-    sample = aggregate(drawn, ["_slot"], **{n: f"min_by({quote(n)}, _draw)" for n in columns})
-    ordered = sample.orderBy(*quoted(columns)).limit(size)
-    return ordered.selectExpr("_group", *(f"string({name})" for name in quoted(order))).collect()
+def _sorted_sample(places: DataFrame, size: int) -> list[Row]:
+    """At most ``size`` random rows, one from each slot, as their ``group`` hash and ``place`` in JSON."""
+    drawn = places.selectExpr("*", f"int(rand(1) * {size}) AS slot", "rand(2) AS draw")
+    sample = aggregate(drawn, ["slot"], **{name: f"min_by({name}, draw)" for name in places.columns})
+    ordered = sample.orderBy(*places.columns).limit(size)
+    return ordered.selectExpr(
+        "place0 AS group", f"to_json(struct({listed(places.columns)})) AS place"
+    ).collect()

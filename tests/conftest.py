@@ -11,7 +11,7 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, so that no result can lean on UTC."""
     session = build_session(
         "tests",
@@ -21,6 +21,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Amsterdam",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -8,12 +8,13 @@ import pytest
 from rowferry import cli
 from rowferry.operators.checksums import table_checksum
 from rowferry.operators.diff import field_diffs
+from rowferry.plans.discovery import validate_discovered
 from rowferry.plans.repair import repair_table
 from rowferry.plans.validation import Options, RunFolder, ValidationError, Validator
 from rowferry.queries.tables import dataset, employee_pair
 from rowferry.sources.manifest import Comparison, read_specs
 from rowferry.sources.results import RunStore
-from rowferry.sources.warehouse import Warehouse
+from rowferry.sources.settings import open_source
 from tests.helpers import bag, table
 
 _STAFF = Comparison("staff", "employee_source", "employee_target", ["empno"])
@@ -108,6 +109,20 @@ def test_a_moved_schema_is_accepted_without_a_manifest(spark, small, tmp_path):
     assert cli.main(["validate", str(tmp_path), "--discover", "--run-id", "whole"]) == 0
 
 
+def test_a_catalog_database_is_compared_with_a_folder_of_files(spark, tmp_path):
+    spark.sql("CREATE DATABASE old_system")
+    spark.range(5).write.saveAsTable("old_system.items")
+    spark.range(4).write.orc(str(tmp_path / "new/ITEMS.orc"))
+    source = open_source(spark, {"database": "old_system"})
+    target = open_source(spark, {"path": str(tmp_path / "new"), "format": "orc"})
+    found = validate_discovered(Validator(source, target), RunStore(spark, str(tmp_path)).open_run("r"))
+
+    assert bag(found.select("match_type", "missing_in_target")) == bag([("case_insensitive", 1)])
+    (manifest,) = (tmp_path / "r").rglob("manifest-*.csv")
+    pairs = read_specs(spark, str(manifest)).select("source_table", "target_table", "key_fields")
+    assert bag(pairs) == bag([("items", "ITEMS", ["id"])])
+
+
 def test_passwords_stay_out_of_stored_results(spark, tmp_path):
     # The password is made up for the test, and the address is one that no database answers.
     side = {"url": "jdbc:none:sesame;password=sesame", "driver": "no.sesame.Class", "password": "sesame"}
@@ -127,7 +142,7 @@ def test_a_manifest_without_roles_pairs_tables_by_name(spark, tmp_path):
 
 
 def test_a_repair_settles_everything_or_is_not_published(spark, small):
-    warehouse: Warehouse = small.target
+    warehouse = small.target
     too_fine = table(spark, "id int, dept string, pay double", [(1, "a", 5.5)])
     with pytest.raises(ValidationError, match="still differs"):
         repair_table(warehouse, "new", too_fine, ["id"], "r1")
