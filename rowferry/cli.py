@@ -14,11 +14,14 @@ from rowferry.plans.movement import MOVEMENT_MODES, move_schema
 from rowferry.plans.nightly import finished_steps, run_night
 from rowferry.plans.validation import RunFolder
 from rowferry.session import build_session
+from rowferry.sources.files import FILE_FORMATS, spread
 from rowferry.sources.results import Run
 from rowferry.sources.run_control import now, successes
 from rowferry.sources.settings import open_source
 from rowferry.sources.tables import FileSource
 from rowferry.sources.warehouse import Warehouse
+from rowferry.streaming.arrivals import read_arrivals
+from rowferry.streaming.sync import continuous_sync
 
 _SHOWN_ROWS = 100
 _CONVERSIONS = {
@@ -72,6 +75,14 @@ def _move(spark: SparkSession, options: argparse.Namespace) -> bool:
     return summary.where("status = 'failed'").isEmpty()
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> bool:
+    changes = read_arrivals(spark, options.changes, options.schema, options.format)
+    target = Warehouse(spark, options.warehouse)
+    query = continuous_sync(changes, target, options.table, options.keys, options.sequence, options.every)
+    query.awaitTermination()
+    return True
+
+
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, options.warehouse)
     staging = Staging(FileSource(spark, options.staging))
@@ -81,7 +92,7 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> bool:
-    scripts = spark.read.parquet(options.scripts) if options.from_table else options.scripts
+    scripts = spread(spark.read.parquet(options.scripts)) if options.from_table else options.scripts
     output = Warehouse(spark, options.output)
     rules = {"rule_file": options.rules} if options.what == "scripts" else {}
     report = _CONVERSIONS[options.what](scripts, output, options.run_id, **rules)
@@ -127,6 +138,17 @@ def _parser() -> argparse.ArgumentParser:
     move.add_argument("--keys", type=json.loads, help='as in {"orders": ["order_id"]}')
     move.set_defaults(command=_move)
 
+    sync = commands.add_parser("sync", help="keep a table in step with arriving change files")
+    sync.add_argument("changes", help="folder in which the files arrive")
+    sync.add_argument("warehouse")
+    sync.add_argument("table")
+    sync.add_argument("--schema", required=True, help="the files' columns, among them op_type")
+    sync.add_argument("--keys", required=True, nargs="+")
+    sync.add_argument("--sequence", default="seq_id", help="the column that orders changes")
+    sync.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    sync.add_argument("--every", help='as in "1 minute"; by default stop when caught up')
+    sync.set_defaults(command=_sync)
+
     nightly = commands.add_parser("nightly", parents=[new_run], help="run the warehouse jobs")
     nightly.add_argument("staging", help="folder with the staged tables")
     nightly.add_argument("warehouse")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import quote, quoted
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.joins import lookup
+from rowferry.operators.joins import lookup, narrowed_to
 from rowferry.operators.rows import union_all
 from rowferry.sources.scratch import stage
 
@@ -52,6 +52,10 @@ def trace_roots(
         settled.append(staged.rows.where(f"NOT {is_walking}"))
         pointers = known.selectExpr(*quoted(scope), f"{quote(node)} AS _next", "_walk AS _ahead")
         state = staged.rows.where(is_walking)
+        if len(settled) > 1:
+            # Most chains are short, so by now few nodes can still be jumped to.
+            targets = state.selectExpr(*quoted(scope), "_walk.next AS _next")
+            pointers = narrowed_to(pointers, targets, targets.columns)
         for _ in range(_JUMPS_PER_PASS):
             state = _jump(state, pointers, scope, nodes.columns)
     return known.selectExpr(

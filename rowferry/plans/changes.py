@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rowferry.operators.grouping import aggregate, first_per_key
+from rowferry.operators.grouping import aggregate, distinct_changes, first_per_key
 from rowferry.operators.history import (
     CLOSES,
     ENDING,
@@ -111,11 +111,11 @@ def apply_changes(
         lowest = None if None in marks.values() else min(marks.values())
         visible = f"({staging.visible}) AND {above_mark('batch_id', lowest)}"
         recent = replace(staging, visible=visible, gated=stream.needs_approval)
-        with stage(recent.admissions(stream.rows)) as admissions:
-            load = _Load(tables, recent, admissions.rows, stream, marks)
-            steps = [partial(load.feed, name, NAMES in feeds) for name in feeds if name != NAMES]
-            steps += [load.headers, *([load.withdrawals] if keeps_withdrawals else [])]
-            run_side_by_side(warehouse.spark, steps)
+        admissions = stage(recent.admissions(stream.rows))
+        load = _Load(tables, recent, admissions.rows, stream, marks)
+        steps = [partial(load.feed, name, NAMES in feeds) for name in feeds if name != NAMES]
+        steps += [load.headers, *([load.withdrawals] if keeps_withdrawals else [])]
+        run_side_by_side(warehouse.spark, steps)
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,13 @@ class _Load:
     def feed(self, feed: str, with_names: bool) -> None:
         table, scope = HISTORY_TABLES[feed], self.stream.scopes[feed]
         changes = self._changes(feed, table)
-        close = partial(
-            close_corrected,
-            corrections=changes.where(self.stream.closes),
-            scope=scope,
-            blank_safe=[name for name in SENDER if name in scope],
-        )
+        corrections = changes.where(self.stream.closes)
+        if self.tables.exists(table):
+            # Seeing how few they are, Spark can scan the stored history instead of shuffling it.
+            columns = [*scope, "corr_doc_ref", "batch_id", "received_at"]
+            corrections = stage(distinct_changes(corrections, columns, "seq_id")).rows
+        blank_safe = [name for name in SENDER if name in scope]
+        close = partial(close_corrected, corrections=corrections, scope=scope, blank_safe=blank_safe)
         self._close_stored(table, close)
         self.tables.append(table, close(self._versions(feed, changes.where(self.stream.opens))))
         if feed == ENTITIES and with_names:

@@ -38,13 +38,13 @@ def load_extract(
         columnNameOfCorruptRecord=_RAW,
     )
     # Spark parses only the fields that a query uses, so records are judged once, on all of them.
-    with stage(records.selectExpr("*", "_metadata.file_path AS _file")) as parsed:
-        found = parsed.metrics["row_count"]
-        if expected_records not in (None, found):
-            raise IncompleteCopyError(f"expected {expected_records} records, found {found}")
-        job.tables.replace(table, parsed.rows.where(f"{_RAW} IS NULL").drop(_RAW, "_file"))
-        bad = parsed.rows.where(f"{_RAW} IS NOT NULL")
-        quarantined = job.tables.replace(
-            f"{table}_quarantine", bad.selectExpr("_file AS file_path", f"{_RAW} AS raw_record")
-        )
+    parsed = stage(records.selectExpr("*", "_metadata.file_path AS _file"))
+    found = parsed.metrics["row_count"]
+    if expected_records not in (None, found):
+        raise IncompleteCopyError(f"expected {expected_records} records, found {found}")
+    job.tables.replace(table, parsed.rows.where(f"{_RAW} IS NULL").drop(_RAW, "_file"))
+    bad = parsed.rows.where(f"{_RAW} IS NOT NULL")
+    quarantined = job.tables.replace(
+        f"{table}_quarantine", bad.selectExpr("_file AS file_path", f"{_RAW} AS raw_record")
+    )
     job.facts["rows_skipped"] = quarantined.metrics["row_count"]

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,7 +33,7 @@ def build_session(name: str = "rowferry", settings: Mapping[str, str] | None = N
 def meanwhile(spark: SparkSession, task: Callable[[], T]) -> Iterator[Future[T]]:
     """Run a task in the background for the duration of a block."""
     with ThreadPoolExecutor(max_workers=1) as pool:
-        yield pool.submit(inheritable_thread_target(spark)(task))
+        yield pool.submit(_as_if_called_here(spark, task))
 
 
 def run_side_by_side(
@@ -39,8 +41,13 @@ def run_side_by_side(
 ) -> list[T]:
     """Run tasks that each submit Spark jobs, so that small tables do not leave executors idle.
 
-    The tasks inherit the caller's job group. The first failure is raised once all have ended.
+    The first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(_as_if_called_here(spark, task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def _as_if_called_here(spark: SparkSession, task: Callable[[], T]) -> Callable[[], T]:
+    """The task with this thread's Spark job group and scratch scope."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(task))

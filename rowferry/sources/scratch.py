@@ -6,6 +6,9 @@ size, so a later join broadcasts it when it is small and shuffles it when it is
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +20,8 @@ from rowferry.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("staged_folders")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -24,21 +29,28 @@ class Staged:
 
     rows: DataFrame
     metrics: dict[str, Any]
-    folder: TemporaryFolder
-
-    def __enter__(self) -> "Staged":
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.folder.remove()
 
 
 def stage(rows: DataFrame, **metrics: str) -> Staged:
-    """Compute rows once and keep them until the application or the ``with`` block ends."""
+    """Compute rows once and keep them until the :func:`scratch_scope` or the application ends."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
+    _SCOPE.get([]).append(folder)
     measures = write_files(rows, folder.path, **metrics)
-    return Staged(read_files(spark, folder.path, schema=rows.schema), measures, folder)
+    return Staged(read_files(spark, folder.path, schema=rows.schema), measures)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block has staged when it ends, so that long runs do not pile up scratch data."""
+    folders: list[TemporaryFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:

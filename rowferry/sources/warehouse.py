@@ -28,7 +28,7 @@ from rowferry.operators.pairs import conform
 from rowferry.sources.commits import Commits
 from rowferry.sources.files import read_files, small_table, write_files
 from rowferry.sources.filesystem import Folder
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import scratch_scope, stage
 from rowferry.sources.tables import Source
 
 FILE = "_file"
@@ -108,10 +108,14 @@ class Warehouse(Source):
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Publish all changes made in the block when it ends, or none if it raises."""
+        """Publish all changes made in the block when it ends, or none if it raises.
+
+        Rows that are staged inside the block can be used only there.
+        """
         before = self._committed()
         changes = Transaction(self, dict(before))
-        yield changes
+        with scratch_scope():
+            yield changes
         changed = {name: table for name, table in changes.tables.items() if table != before.get(name)}
         with self._commits.lock:
             current = self._committed()
@@ -198,10 +202,10 @@ class Transaction:
         if not self.exists(table):
             self.append(table, rows)
             return
-        with stage(rows) as fresh:
-            if fresh.metrics["row_count"]:
-                self.delete_keys(table, fresh.rows.selectExpr(*quoted(keys)))
-                self.append(table, fresh.rows)
+        fresh = stage(rows)
+        if fresh.metrics["row_count"]:
+            self.delete_keys(table, fresh.rows.selectExpr(*quoted(keys)))
+            self.append(table, fresh.rows)
 
     def update(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Give stored rows the other columns of the row of ``changes`` that has their key.
@@ -210,15 +214,15 @@ class Transaction:
         """
         assigned = [name for name in changes.columns if name not in (*keys, FILE)]
         packed = changes.selectExpr(*quoted(keys), FILE, f"struct({listed(assigned)}) AS _new")
-        with stage(packed, files=f"collect_set({FILE})") as fresh:
+        fresh = stage(packed, files=f"collect_set({FILE})")
 
-            def change(rows: DataFrame) -> DataFrame:
-                values = {n: F.expr(f"nvl2(_new, _new.{quote(n)}, {quote(n)})") for n in assigned}
-                met = lookup(_with_file(rows), fresh.rows, [*keys, FILE], null_safe=keys)
-                return met.withColumns(values).drop(FILE, "_new")
+        def change(rows: DataFrame) -> DataFrame:
+            values = {n: F.expr(f"nvl2(_new, _new.{quote(n)}, {quote(n)})") for n in assigned}
+            met = lookup(_with_file(rows), fresh.rows, [*keys, FILE], null_safe=keys)
+            return met.withColumns(values).drop(FILE, "_new")
 
-            self._rewrite(table, fresh.metrics["files"], change)
-            self.counts[table]["updated"] += fresh.metrics["row_count"]
+        self._rewrite(table, fresh.metrics["files"], change)
+        self.counts[table]["updated"] += fresh.metrics["row_count"]
 
     def compact(self, table: str) -> None:
         """Merge a table's small parts, once many appends have left enough of them."""

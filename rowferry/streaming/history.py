@@ -30,11 +30,8 @@ def stream_history(
     """
     remembered = f"{table}_corrections"
 
-    def apply(tables: Transaction, arrival: DataFrame) -> None:
-        with stage(prepare(arrival) if prepare else arrival) as prepared:
-            update(tables, prepared.rows)
-
-    def update(tables: Transaction, arrival: DataFrame) -> None:
+    def update(tables: Transaction, rows: DataFrame) -> None:
+        arrival = stage(prepare(rows) if prepare else rows).rows
         corrections = aggregate(
             arrival.where(f"{CLOSES} AND corr_doc_ref IS NOT NULL"),
             [*scope, "corr_doc_ref", "batch_id"],
@@ -50,4 +47,4 @@ def stream_history(
         versions = close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
         tables.upsert(table, versions, ["seq_id"])
 
-    return commit_arrivals(changes, warehouse, table, apply, every)
+    return commit_arrivals(changes, warehouse, table, update, every)

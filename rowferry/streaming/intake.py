@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import blanks_for_nulls, join_blank_safe, narrowed_to, without_stored
+from rowferry.operators.rows import union_all
 from rowferry.plans.filings import BODY, DOMESTIC, SENDER
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
@@ -28,17 +29,19 @@ def stream_approval_gate(
     )
 
     def release(tables: Transaction, arrival: DataFrame) -> None:
-        tables.append(APPROVED, arrival.where("approval IS NOT NULL").select("approval.*").distinct())
-        waiting = arrival.where("change IS NOT NULL").select("change.*").distinct()
+        new_approvals = arrival.where("approval IS NOT NULL").select("approval.*").distinct()
+        just_approved = tables.append(APPROVED, new_approvals)
+        new = arrival.where("change IS NOT NULL").select("change.*").distinct()
         if tables.exists(RELEASED):
-            unseen = without_stored(waiting, tables.read(RELEASED).select("seq_id"), ["seq_id"])
-            waiting = unseen.union(tables.read(HELD)).distinct()
-        approved = narrowed_to(tables.read(APPROVED), waiting, ["body_id"]).distinct()
-        met = join_blank_safe(waiting, approved.selectExpr("*", "true AS _go"), BODY, SENDER)
-        with stage(met) as judged:
-            may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
-            tables.append(RELEASED, judged.rows.where(may_pass).drop("_go"))
-            tables.replace(HELD, judged.rows.where(f"NOT ({may_pass})").drop("_go"))
+            seen = union_all(tables.read(name).select("seq_id") for name in (RELEASED, HELD))
+            new = without_stored(new, seen, ["seq_id"])
+            freed = join_blank_safe(tables.read(HELD), just_approved.rows, BODY, SENDER, "semi")
+            tables.delete_keys(HELD, tables.append(RELEASED, freed).rows.select("seq_id"))
+        approved = narrowed_to(tables.read(APPROVED), new, ["body_id"]).selectExpr("*", "true AS _go")
+        judged = stage(join_blank_safe(new, approved.distinct(), BODY, SENDER)).rows
+        may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
+        tables.append(RELEASED, judged.where(may_pass).drop("_go"))
+        tables.append(HELD, judged.where(f"NOT ({may_pass})").drop("_go"))
 
     return commit_arrivals(both, warehouse, RELEASED, release, every)
 

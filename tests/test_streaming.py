@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowferry import cli
 from rowferry.operators.pairs import align
 from rowferry.plans.filings import FOREIGN, SENDER, Staging, admit
 from rowferry.queries import streams_sql
@@ -64,6 +65,15 @@ def test_sync(stream, warehouse, odd_dir):
     assert_holds(warehouse.read("t_quarantine"), odd_dir, set_aside)
 
 
+def test_a_late_change_does_not_undo_a_delete(tmp_path, warehouse):
+    (tmp_path / "in").mkdir()
+    command = ["sync", str(tmp_path / "in"), warehouse.location, "t", "--keys", "k", "--format", "csv"]
+    for number, lines in enumerate(["a,5,D\nb,1,I", "a,2,I\nb,3,A"]):
+        (tmp_path / f"in/{number}.csv").write_text(f"k,seq_id,op_type\n{lines}\n")
+        assert cli.main([*command, "--schema", "k string, seq_id int, op_type string"]) == 0
+    assert bag(sync.synced_rows(warehouse, "t")) == bag([("b", 3, "A")])
+
+
 def test_history(spark, stream, warehouse, odd_dir):
     admissions = Staging(dataset(spark, odd_dir), gated=True).admissions(FOREIGN)
 

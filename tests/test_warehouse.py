@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rowferry.session import run_side_by_side
 from rowferry.sources import scratch
 from rowferry.sources.run_control import last_good_batch, logged_job, redact, run_log
 from rowferry.sources.warehouse import FILE, ConcurrentWriteError, Warehouse
@@ -89,13 +90,16 @@ def test_rows_must_fit_their_table(spark, warehouse):
         tables.append("t", spark.range(1).selectExpr("id", "1 AS extra"))
 
 
-def test_staged_rows_live_in_the_checkpoint_folder_until_their_block_ends(spark):
-    with scratch.stage(spark.range(5), total="sum(id)") as staged:
-        folder = Path(urlparse(staged.folder.path).path)
-        shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-        assert folder.is_relative_to(urlparse(shared).path) and folder.exists()
+def test_staged_rows_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    outside = scratch.stage(spark.range(1)).rows
+    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    with scratch.scratch_scope():
+        (staged,) = run_side_by_side(spark, [lambda: scratch.stage(spark.range(5), total="sum(id)")])
+        file = Path(urlparse(staged.rows.inputFiles()[0]).path)
+        assert file.is_relative_to(urlparse(shared).path) and file.exists()
         assert staged.metrics == {"row_count": 5, "total": 10}
-    assert not folder.exists()
+    assert not file.exists()
+    assert outside.count() == 1
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
