@@ -12,7 +12,8 @@ with copies collapsed into one row and a count, and compared value by value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from rowferry.functions.fingerprints import hash_of, printed
 from rowferry.functions.fragments import all_filled, as_rows, listed, literal, quote, quoted
@@ -20,7 +21,7 @@ from rowferry.operators.checksums import ROW_COUNTS, hashed_rows
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import SIDES, TablePair
-from rowferry.operators.rows import repeat_rows
+from rowferry.operators.rows import repeat_rows, union_all
 from rowferry.sources.scratch import stage
 
 STATUSES = ("missing_in_target", "missing_in_source", "changed")
@@ -100,6 +101,7 @@ def diff_summary(pair: TablePair) -> DataFrame:
 
 def diff_samples(counts: DataFrame, order: Sequence[str], size: int = 10) -> DataFrame:
     """:func:`first_differences` with their status's ``diff_total`` and whether it is ``truncated``."""
+    counts = stage(counts).rows
     totals = aggregate(counts, ["diff_status"], diff_total="sum(differences)")
     samples = lookup(first_differences(counts, order, size), totals, ["diff_status"])
     return samples.selectExpr("*", f"diff_total > {size} AS truncated")
@@ -109,17 +111,16 @@ def first_differences(counts: DataFrame, order: Sequence[str], size: int) -> Dat
     """The first ``size`` differences of each status, numbered in ``sample_no``.
 
     Each row of ``counts`` stands for as many differences as its ``differences`` column says.
-    Spark trims a numbered window to ``size`` rows in every task before it shuffles.
+    Nothing large is sorted: every task keeps only its own first rows of each status.
     """
-    sort = ", ".join(f"{name} NULLS LAST" for name in quoted(order))
-    number = f"row_number() OVER (PARTITION BY diff_status ORDER BY {sort})"
+    sort = [F.asc_nulls_last(name) for name in quoted(order)]
+    leading = union_all(counts.where(f"diff_status = '{s}'").orderBy(*sort).limit(size) for s in STATUSES)
+    number = F.row_number().over(Window.partitionBy("diff_status").orderBy(*sort))
     return (
-        counts.selectExpr("*", f"{number} AS _place")
-        .where(f"_place <= {size}")
-        .selectExpr("*", f"explode(sequence(1L, least(differences, {size}))) AS _copy")
-        .selectExpr("*", f"{number} AS sample_no")
+        leading.selectExpr("*", f"explode(sequence(1L, least(differences, {size}))) AS _copy")
+        .withColumn("sample_no", number)
         .where(f"sample_no <= {size}")
-        .drop("differences", "_place", "_copy")
+        .drop("differences", "_copy")
     )
 
 

@@ -131,6 +131,7 @@ def read_splits(rows: DataFrame, column: str, splits: int) -> DataFrame:
         row_count="count(1)",
     )
     numbers = rows.sparkSession.range(1, len(bounds) + 1, 1, 1).selectExpr("int(id) AS split_no")
+    # This window spans one row per split.
     so_far = "max(highest) OVER (ORDER BY split_no ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
     return numbers.join(filled, "split_no", "left").selectExpr(
         "split_no",
