@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowferry.operators import catalog
 from rowferry.plans import conversion
-from rowferry.plans.discovery import validate_discovered
+from rowferry.plans.discovery import joint_catalog, validate_discovered
 from rowferry.plans.filings import Staging
 from rowferry.plans.movement import MOVEMENT_MODES, move_schema
 from rowferry.plans.nightly import finished_steps, run_night
@@ -17,7 +18,7 @@ from rowferry.session import build_session
 from rowferry.sources.files import FILE_FORMATS, spread
 from rowferry.sources.results import Run
 from rowferry.sources.run_control import now, successes
-from rowferry.sources.settings import open_source
+from rowferry.sources.scratch import stage
 from rowferry.sources.tables import FileSource
 from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming.arrivals import read_arrivals
@@ -40,6 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if options.command(spark, options) else 1
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> bool:
+    sides = RunFolder(spark, options.folder).validator
+    columns = stage(joint_catalog(sides.source, sides.target)).rows
+    drift = catalog.schema_drift(columns)
+    for report in (catalog.inventory(columns), catalog.discover_tables(columns), drift):
+        _show(report.drop("schema_name"))
+    return drift.isEmpty()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     folder = RunFolder(spark, options.folder)
     if not options.discover:
@@ -59,17 +69,16 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _move(spark: SparkSession, options: argparse.Namespace) -> bool:
-    folder = RunFolder(spark, options.folder)
-    target = open_source(spark, folder.settings["target_connection"])
+    sides = RunFolder(spark, options.folder).validator
     summary = move_schema(
-        open_source(spark, folder.settings["source_connection"]),
-        target,
+        sides.source,
+        sides.target,
         options.run_id,
         include=options.include,
         exclude=options.exclude,
         mode=options.mode,
         keys=options.keys,
-        audit=None if isinstance(target, Warehouse) else Warehouse(spark, f"{options.folder}/audit"),
+        audit=None if isinstance(sides.target, Warehouse) else Warehouse(spark, f"{options.folder}/audit"),
     )
     _show(summary)
     return summary.where("status = 'failed'").isEmpty()
@@ -119,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id", default=f"run_{now():%Y%m%d_%H%M%S}", help="repeat an id to resume a stopped run"
     )
 
+    listing = commands.add_parser("catalog", help="list both sides' columns, table pairs and drift")
+    listing.add_argument("folder", help="holds config.json")
+    listing.set_defaults(command=_catalog)
+
     validate = commands.add_parser("validate", parents=[new_run], help="compare source and target")
     validate.add_argument("folder", help="holds config.json and the manifest config.csv")
     validate.add_argument("--discover", action="store_true", help="pair tables without a manifest")

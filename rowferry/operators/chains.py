@@ -78,7 +78,7 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
 
     ``edges`` has a row for every node, with a null ``needs`` for one that needs nothing.
 
-    This contracts the graph without ever adding an edge. An edge to a settled node turns into a
+    This shrinks the graph without ever adding an edge. An edge to a settled node turns into a
     lower bound on the depth. An edge to a node that waits for just one other is redirected to
     that one, which halves every chain in each pass.
     """

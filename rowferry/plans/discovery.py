@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from rowferry.functions.fragments import literal
 from rowferry.operators.catalog import discover_tables
 from rowferry.operators.joins import lookup
 from rowferry.operators.keys import TRUSTED_NAME_PARTS
@@ -12,6 +13,7 @@ from rowferry.plans.validation import Validator
 from rowferry.sources.manifest import Comparison, catalog_lines, manifest_text, read_specs, write_manifest
 from rowferry.sources.results import Run
 from rowferry.sources.run_control import now
+from rowferry.sources.tables import Source
 from rowferry.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,12 @@ _TOTALS = {
 }
 
 
+def joint_catalog(source: Source, target: Source, schema_name: str = "main") -> DataFrame:
+    """The columns of both sides as one catalog. They share a schema name, so that tables pair up."""
+    sides = union_tagged({"source": source.catalog_columns(), "target": target.catalog_columns()}, "side")
+    return sides.selectExpr("*", f"{literal(schema_name)} AS schema_name")
+
+
 def discover_schema(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return the table pairs with suggested keys and the leftovers, for a person to vet."""
     with warehouse.transaction() as tables:
@@ -53,9 +61,7 @@ def validate_discovered(validator: Validator, run: Run) -> DataFrame:
     The run's folder also gets the manifest, to correct and reuse. Returns one row per pair or
     unmatched table.
     """
-    sides = {"source": validator.source, "target": validator.target}
-    catalog = union_tagged({side: tables.catalog_columns() for side, tables in sides.items()}, "side")
-    guessed = discover_tables(catalog.selectExpr("*", "'' AS schema_name"), TRUSTED_NAME_PARTS, 1)
+    guessed = discover_tables(joint_catalog(validator.source, validator.target), TRUSTED_NAME_PARTS, 1)
     with run.warehouse.transaction() as tables:
         matches = _store_matches(tables, guessed)
     comparisons = [

@@ -37,7 +37,7 @@ def load_extract(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_RAW,
     )
-    # Spark parses only the fields that a query uses, so records are judged once, on all of them.
+    # Spark parses only the fields that a query uses, so records are checked once, on all of them.
     parsed = stage(records.selectExpr("*", "_metadata.file_path AS _file"))
     found = parsed.metrics["row_count"]
     if expected_records not in (None, found):

@@ -141,7 +141,7 @@ def admit(rows: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def verdicts(approvals: DataFrame) -> DataFrame:
-    """One row per judged body. It ``is_approved`` if any verdict is ``Y``, whatever the others say."""
+    """One row per body with verdicts. It ``is_approved`` if any verdict is ``Y``, whatever others say."""
     return aggregate(
         blanks_for_nulls(approvals, SENDER), BODY, is_approved="bool_or(process_flag <=> 'Y')"
     )
@@ -149,8 +149,8 @@ def verdicts(approvals: DataFrame) -> DataFrame:
 
 def gate_changes(changes: DataFrame, approvals: DataFrame) -> DataFrame:
     """Add to each change a ``verdict``: ``pass`` if it may open a version, or else why not."""
-    judged = join_blank_safe(changes, verdicts(approvals), BODY, SENDER)
-    return judged.selectExpr(
+    checked = join_blank_safe(changes, verdicts(approvals), BODY, SENDER)
+    return checked.selectExpr(
         "*",
         f"""CASE WHEN is_approved IS NULL THEN 'no_approval'
                  WHEN NOT is_approved THEN 'rejected'

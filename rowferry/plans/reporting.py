@@ -79,8 +79,8 @@ def held_back_rows(staging: Staging, feed: str) -> DataFrame:
     """
     bodies = aggregate(blanks_for_nulls(staging.table(feed), SENDER), BODY, staged_rows="count(1)")
     headers = replace(staging, gated=False).admissions()
-    judged = join_blank_safe(bodies, verdicts(staging.table(APPROVALS)), BODY, SENDER)
-    reasons = join_blank_safe(judged, headers, MESSAGE, SENDER).selectExpr(
+    checked = join_blank_safe(bodies, verdicts(staging.table(APPROVALS)), BODY, SENDER)
+    reasons = join_blank_safe(checked, headers, MESSAGE, SENDER).selectExpr(
         "*",
         f"""CASE WHEN message_id IS NULL THEN 'no_header'
                  WHEN is_approved OR {DOMESTIC} THEN 'admitted'
@@ -148,7 +148,7 @@ def correction_faults(feed: DataFrame) -> DataFrame:
         is_contested="min(claimant) != max(claimant)",
     )
     met = lookup(corrections, targets, [*entity, "corr_doc_ref"], null_safe=["entity_tin"])
-    judged = met.selectExpr(
+    checked = met.selectExpr(
         "seq_id",
         "doc_ref",
         "corr_doc_ref",
@@ -158,4 +158,4 @@ def correction_faults(feed: DataFrame) -> DataFrame:
                 WHEN filed_in > batch_id THEN 'too_early'
                 WHEN is_contested THEN 'contested' END AS fault""",
     )
-    return judged.where("fault IS NOT NULL").distinct()
+    return checked.where("fault IS NOT NULL").distinct()

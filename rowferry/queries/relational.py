@@ -24,8 +24,8 @@ def top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each foreign entity change may open a version, or why not."""
     tables = dataset(spark, data_dir)
-    judged = filings.gate_changes(tables.read(ENTITIES).where(filings.FOREIGN), tables.read(APPROVALS))
-    return judged.select("seq_id", "body_id", "op_type", "doc_type", "verdict")
+    checked = filings.gate_changes(tables.read(ENTITIES).where(filings.FOREIGN), tables.read(APPROVALS))
+    return checked.select("seq_id", "body_id", "op_type", "doc_type", "verdict")
 
 
 def join_blank_safe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from rowferry.functions.fragments import quote
 from rowferry.session import run_side_by_side
@@ -49,7 +49,7 @@ class Source(ABC):
                 "table_name": name,
                 "column_name": field.name,
                 "column_no": number,
-                "type_name": field.dataType.typeName().upper(),
+                "type_name": _type_name(field.dataType),
                 "type_length": getattr(field.dataType, "precision", None),
                 "type_scale": getattr(field.dataType, "scale", None),
             }
@@ -97,3 +97,7 @@ class CatalogSource(Source):
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.location}.{quote(table)}")
+
+
+def _type_name(kind: DataType) -> str:
+    return "DECIMAL" if isinstance(kind, DecimalType) else kind.simpleString().upper()

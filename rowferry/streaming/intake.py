@@ -38,10 +38,10 @@ def stream_approval_gate(
             freed = join_blank_safe(tables.read(HELD), just_approved.rows, BODY, SENDER, "semi")
             tables.delete_keys(HELD, tables.append(RELEASED, freed).rows.select("seq_id"))
         approved = narrowed_to(tables.read(APPROVED), new, ["body_id"]).selectExpr("*", "true AS _go")
-        judged = stage(join_blank_safe(new, approved.distinct(), BODY, SENDER)).rows
+        checked = stage(join_blank_safe(new, approved.distinct(), BODY, SENDER)).rows
         may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
-        tables.append(RELEASED, judged.where(may_pass).drop("_go"))
-        tables.append(HELD, judged.where(f"NOT ({may_pass})").drop("_go"))
+        tables.append(RELEASED, checked.where(may_pass).drop("_go"))
+        tables.append(HELD, checked.where(f"NOT ({may_pass})").drop("_go"))
 
     return commit_arrivals(both, warehouse, RELEASED, release, every)
 

@@ -18,7 +18,7 @@ from rowferry.streaming.arrivals import commit_arrivals
 def stream_reconcile(
     pair: TablePair, warehouse: Warehouse, name: str, group_by: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Judge each row of a streaming target against a static source.
+    """Check each row of a streaming target against a static source.
 
     The ``verdict`` is ``no_key``, ``missing_in_source``, ``identical`` or ``changed``. Counts per
     group and verdict are kept in ``<name>_counts``, and the rows that are not identical in
@@ -27,7 +27,7 @@ def stream_reconcile(
     keys, counts, index = pair.keys, f"{name}_counts", f"{name}_source_hashes"
     content = f"{hash_of(pair.source.schema)} AS _hash"
 
-    def judge(tables: Transaction, arrival: DataFrame) -> None:
+    def check(tables: Transaction, arrival: DataFrame) -> None:
         if not tables.exists(index):
             tables.append(index, pair.source.where(all_filled(keys)).selectExpr(*quoted(keys), content))
         known = narrowed_to(tables.read(index), arrival, keys)
@@ -41,12 +41,12 @@ def stream_reconcile(
                      WHEN _has_key THEN 'changed'
                      ELSE 'missing_in_source' END AS verdict""",
         )
-        judged = stage(verdicts)
-        tables.append(f"{name}_differences", judged.rows.where("verdict != 'identical'"))
+        checked = stage(verdicts)
+        tables.append(f"{name}_differences", checked.rows.where("verdict != 'identical'"))
         group = [*group_by, "verdict"]
-        tally = judged.rows.selectExpr(*quoted(group), "1L AS row_count")
+        tally = checked.rows.selectExpr(*quoted(group), "1L AS row_count")
         if tables.exists(counts):
             tally = tally.union(narrowed_to(tables.read(counts), tally, group))
         tables.upsert(counts, aggregate(tally, group, row_count="sum(row_count)"), group)
 
-    return commit_arrivals(pair.target, warehouse, name, judge, every)
+    return commit_arrivals(pair.target, warehouse, name, check, every)

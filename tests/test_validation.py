@@ -106,6 +106,7 @@ def test_a_moved_schema_is_accepted_without_a_manifest(spark, small, tmp_path):
     assert cli.main(["move", str(tmp_path), "--exclude", "OL*"]) == 0
     assert cli.main(["validate", str(tmp_path), "--discover", "--run-id", "one_table_lost"]) == 1
     assert cli.main(["move", str(tmp_path), "--include", "old"]) == 0
+    assert cli.main(["catalog", str(tmp_path)]) == 0
     assert cli.main(["validate", str(tmp_path), "--discover", "--run-id", "whole"]) == 0
 
 
