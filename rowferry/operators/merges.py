@@ -51,8 +51,11 @@ def high_water_mark(target: DataFrame | None, batch: str, last_good: int | None)
 
     The target counts too because a run may have stored its rows and then failed to log them.
     """
-    stored = None if target is None else target.selectExpr(f"max({quote(batch)})").first()[0]
-    return max((mark for mark in (stored, last_good) if mark is not None), default=None)
+    if target is None:
+        return last_good
+    # With this filter, the files' own statistics spare the scan all batches known to be good.
+    beyond = target.where(above_mark(batch, last_good)).selectExpr(f"max({quote(batch)})").first()[0]
+    return last_good if beyond is None else beyond
 
 
 def above_mark(batch: str, mark: int | None) -> str:
@@ -62,6 +65,7 @@ def above_mark(batch: str, mark: int | None) -> str:
 
 def read_increment(
     feed: DataFrame, target: DataFrame | None, batch: str, last_good: int | None
-) -> DataFrame:
-    """The feed rows above the :func:`high_water_mark`, so that a retry loads nothing twice."""
-    return feed.where(above_mark(batch, high_water_mark(target, batch, last_good)))
+) -> tuple[DataFrame, int | None]:
+    """The feed rows above the :func:`high_water_mark`, and that mark. A retry gets no row twice."""
+    mark = high_water_mark(target, batch, last_good)
+    return feed.where(above_mark(batch, mark)), mark

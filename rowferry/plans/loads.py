@@ -97,9 +97,8 @@ def append_new_batches(
 ) -> None:
     """Append the feed's batches above both the last good one and the table's highest."""
     stored = job.tables.read(table) if job.tables.exists(table) else None
-    job.tables.append(table, read_increment(feed, stored, batch, last_good_batch))
-    highest = job.tables.read(table).selectExpr(f"max({quote(batch)})").first()[0]
-    job.facts["highest_batch"] = highest
+    increment, mark = read_increment(feed, stored, batch, last_good_batch)
+    _append_batches(job, table, increment, batch, mark)
 
 
 def reload_batches(
@@ -113,9 +112,12 @@ def reload_batches(
     """Replace what the table holds in ``scope`` above the last good batch; safe to repeat."""
     in_scope = f"({scope}) AND {above_mark(batch, last_good_batch)}"
     job.tables.delete(table, in_scope)
-    written = job.tables.append(table, rows.where(in_scope), highest=f"max({quote(batch)})")
-    highest = written.metrics["highest"]
-    job.facts["highest_batch"] = last_good_batch if highest is None else highest
+    _append_batches(job, table, rows.where(in_scope), batch, last_good_batch)
+
+
+def _append_batches(job: Job, table: str, rows: DataFrame, batch: str, mark: int | None) -> None:
+    highest = job.tables.append(table, rows, highest=f"max({quote(batch)})").metrics["highest"]
+    job.facts["highest_batch"] = mark if highest is None else highest
 
 
 def _prepared(

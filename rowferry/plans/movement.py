@@ -113,4 +113,4 @@ def _load(
             loads.incremental_load(job, table, source.snapshot(rows), keys)
         else:
             loads.merge_load(job, table, source.snapshot(rows), keys, mode)
-        job.facts["table_rows"] = job.tables.read(table).count()
+        job.facts["table_rows"] = job.tables.row_count(table)

@@ -163,6 +163,11 @@ class Transaction:
             raise LookupError(f"no table {table} in {self.warehouse.location}")
         return self._read_parts(table, self.tables[table]["parts"])
 
+    def row_count(self, table: str) -> int:
+        """The number of rows in a table, from the commits alone if no file has been retired."""
+        parts = self.tables[table]["parts"].values()
+        return self.read(table).count() if any(p["retired"] for p in parts) else sum(p["rows"] for p in parts)
+
     def located(self, table: str) -> DataFrame:
         """The table with a ``FILE`` column that names each row's file, to derive updates from."""
         return _with_file(self.read(table))
@@ -180,7 +185,7 @@ class Transaction:
     def replace(self, table: str, rows: DataFrame, **metrics: str) -> Written:
         """Replace a table, schema and all."""
         if self.exists(table):
-            self.counts[table]["deleted"] += self.read(table).count()
+            self.counts[table]["deleted"] += self.row_count(table)
             del self.tables[table]
         return self.append(table, rows, **metrics)
 

@@ -12,11 +12,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session in a zone with daylight saving, so that no result can lean on UTC."""
+    """A local session that retries a failed task, in a zone that no result can mistake for UTC."""
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Amsterdam",

@@ -12,6 +12,7 @@ from rowferry.operators.causes import mismatch_causes
 from rowferry.operators.pairs import align
 from rowferry.operators.rows import repeat_rows
 from rowferry.queries import comparison, comparison_sql
+from rowferry.queries.tables import employees
 from tests.helpers import bag, run_sql, table
 
 
@@ -72,6 +73,17 @@ def test_without_keys_copies_matter_only_as_a_multiset(spark):
     assert bag(diff.diff_summary(pair)) == bag([(5, 1, 2, 0, 0, True)])
 
 
+def test_swapping_sides_swaps_the_missing_rows_and_keeps_the_changed(spark, odd_dir):
+    source, target = employees(spark, odd_dir)
+    there = diff.diff_summary(align(source, target, ["empno"])).first()
+    back = diff.diff_summary(align(target, source, ["empno"])).first()
+    assert (there.missing_in_target, there.missing_in_source, there.changed) == (
+        back.missing_in_source,
+        back.missing_in_target,
+        back.changed,
+    )
+
+
 def test_a_repeated_key_cut_into_tiles_gives_the_same_pairs(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(diff, "_ROWS_PER_TILE_SIDE", 3)
     assert bag(comparison.diff_tables(spark, odd_dir)) == run_sql(odd_dir, comparison_sql.DIFF_TABLES)[1]
