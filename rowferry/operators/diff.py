@@ -21,7 +21,7 @@ from rowferry.operators.checksums import ROW_COUNTS, hashed_rows
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import SIDES, TablePair
-from rowferry.operators.rows import repeat_rows, union_all
+from rowferry.operators.rows import repeat_rows, union_all, union_tagged
 from rowferry.sources.scratch import stage
 
 STATUSES = ("missing_in_target", "missing_in_source", "changed")
@@ -31,14 +31,23 @@ _RIVALS = ("source_rivals", "target_rivals")
 _ROWS_PER_TILE_SIDE = 1000
 
 
+def missing_rows(pair: TablePair) -> DataFrame:
+    """The whole rows whose key the other side lacks, after their ``diff_status``."""
+    tallies = aggregate(pair.stacked(*quoted(pair.keys)), pair.keys, **ROW_COUNTS)
+    unmatched = tallies.where(f"NOT ({all_filled(pair.keys)}) OR 0 IN (source_rows, target_rows)")
+    keys = stage(unmatched.drop(*ROW_COUNTS)).rows
+    rows = union_tagged({"missing_in_target": pair.source, "missing_in_source": pair.target}, "diff_status")
+    return lookup(rows, keys, pair.keys, "semi", null_safe=pair.keys)
+
+
 def missing_in_target(pair: TablePair) -> DataFrame:
     """The source rows whose key no target row has."""
-    return _without_keys_of(pair.source, pair.target, pair.keys)
+    return missing_rows(pair).where("diff_status = 'missing_in_target'").drop("diff_status")
 
 
 def missing_in_source(pair: TablePair) -> DataFrame:
     """The target rows whose key no source row has."""
-    return _without_keys_of(pair.target, pair.source, pair.keys)
+    return missing_rows(pair).where("diff_status = 'missing_in_source'").drop("diff_status")
 
 
 def diff_tables(pair: TablePair) -> DataFrame:
@@ -183,10 +192,6 @@ def _with_rivals(rows: DataFrame, suspect_keys: DataFrame, keys: Sequence[str])
     return lookup(rows, suspect_keys, keys, "inner", null_safe=keys)
 
 
-def _without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, other.selectExpr(*quoted(keys)).distinct(), keys, "anti")
-
-
 def _counts_per_key(pair: TablePair) -> DataFrame:
     """Rows and differences per key. Changed pairs are all pairs less the pairs of equal rows."""
     if pair.keys:

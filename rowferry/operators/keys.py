@@ -1,7 +1,6 @@
 """Find the columns that identify a table's rows: guessed by name, and proven on the data."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,9 @@ SUGGESTING_NAME_PARTS = ("id", "pk", "key", "code", "num", "no")
 TRUSTED_NAME_PARTS = ("empno", "id", "key", "pk", "num")
 SUGGESTIONS = 3
 
-_MOST_CANDIDATE_COLUMNS = 16
+_MOST_CANDIDATE_COLUMNS = 12
+# Testing every set on the sample costs as much as testing this many on the whole table.
+_SAMPLE_EFFORT = 5
 
 
 def guess_key(columns: Sequence[str]) -> str:
@@ -38,45 +39,64 @@ def minimal_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     Returns ``key_columns``, ``key_size`` and ``rows_with_null``. Exact copies count as one row.
 
-    The search goes level by level, one pass over the table for each size of set. A set is tested
-    only if all its parts have failed, and the first pass also tests all candidates together, which
-    ends the search at once if no key exists.
+    Each pass over the table tests the smallest sets that could still be keys, and a set that fails
+    takes all its subsets with it. Most hopeless sets already fail on a sample, which is tried first
+    to save work; a set is accepted only after it has held for the whole table.
     """
     if len(candidates) > _MOST_CANDIDATE_COLUMNS:
         raise ValueError(f"choose at most {_MOST_CANDIDATE_COLUMNS} candidate columns")
-    everything = tuple(sorted(candidates))
-    keys: list[tuple[str, ...]] = []
-    for size in range(1, len(everything) + 1):
-        untested = [
-            chosen
-            for chosen in combinations(everything, size)
-            if not any(set(key) <= set(chosen) for key in keys)
-        ]
-        if not untested:
-            break
-        failed = _clashing(rows, [*untested, everything] if size == 1 else untested)
-        if everything in failed:
-            break
-        keys += [chosen for chosen in untested if chosen not in failed]
-    return _describe(rows, keys)
+    columns = sorted(candidates)
+    # A set of columns is an integer with one bit for each, and sorts after all its subsets.
+    all_sets = range(1, 2 ** len(columns))
+    sample = rows.sample(min(_SAMPLE_EFFORT / len(all_sets), 1.0), seed=1)
+    undecided = _still_open(all_sets, _clashing(sample, columns, all_sets), keys=[])
+    keys: list[int] = []
+    while undecided:
+        smallest = [one for one in undecided if not any(o != one and _within(o, one) for o in undecided)]
+        # Until a key is known, the largest set is tested too: if it fails, there is none.
+        failed = _clashing(rows, columns, smallest if keys else [*smallest, undecided[-1]])
+        keys += [one for one in smallest if one not in failed]
+        undecided = _still_open(undecided, failed, keys)
+    return _describe(rows, [[c for bit, c in enumerate(columns) if key >> bit & 1] for key in keys])
 
 
 def _named_like(columns: Sequence[str], parts: Sequence[str]) -> list[str]:
     return [name for name in columns if any(p in name.lower() for p in parts)] or [columns[0]]
 
 
-def _clashing(rows: DataFrame, column_sets: Sequence[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """The sets of columns in which some two different rows agree."""
+def _within(part: int, whole: int) -> bool:
+    return part & whole == part
 
-    def identity(number: int, columns: Sequence[str]) -> dict[str, str]:
-        # Any two rows of the table could collide here, so their values are hashed to 128 bits.
-        fields = [rows.schema[name] for name in columns]
-        return {"set_no": str(number), "high": hash_of(fields), "low": hash_of(fields, salt=1)}
 
-    identities = as_rows(identity(*numbered) for numbered in enumerate(column_sets))
-    hashed = rows.selectExpr("*", f"{hash_of(rows.schema)} AS _content").selectExpr("_content", identities)
-    groups = aggregate(hashed, ["set_no", "high", "low"], clash="min(_content) != max(_content)")
-    return {column_sets[row.set_no] for row in groups.where("clash").select("set_no").distinct().collect()}
+def _still_open(column_sets: Sequence[int], failed: set[int], keys: Sequence[int]) -> list[int]:
+    """The sets that neither lie within a failed one nor hold a key."""
+    unrefuted = (one for one in column_sets if not any(_within(one, other) for other in failed))
+    return [one for one in unrefuted if not any(_within(key, one) for key in keys)]
+
+
+def _clashing(rows: DataFrame, columns: Sequence[str], column_sets: Sequence[int]) -> set[int]:
+    """The sets of columns in which some two different rows agree.
+
+    Any two rows of the table could collide here, so a set's values are hashed to 128 bits. Each
+    column is hashed only once, with a salt of its own, and a set combines those of its columns.
+    """
+    bits, halves = range(len(columns)), ("high", "low")
+    hashes = [
+        f"{hash_of([rows.schema[columns[bit]]], salt=2 * bit + number)} AS {half}{bit}"
+        for number, half in enumerate(halves)
+        for bit in bits
+    ]
+    combined = [
+        " ^ ".join(f"({half}{bit} * bit_get(tested, {bit}))" for bit in bits) + f" AS {half}"
+        for half in halves
+    ]
+    identities = (
+        rows.selectExpr(f"{hash_of(rows.schema)} AS content", *hashes)
+        .selectExpr("*", f"explode(array({', '.join(map(str, column_sets))})) AS tested")
+        .selectExpr("tested", "content", *combined)
+    )
+    groups = aggregate(identities, ["tested", "high", "low"], clash="min(content) != max(content)")
+    return {row.tested for row in groups.where("clash").select("tested").distinct().collect()}
 
 
 def _describe(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

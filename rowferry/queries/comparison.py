@@ -36,11 +36,7 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rows whose employee number and department the other side lacks."""
     pair = align(*employees(spark, data_dir), ["empno", "workdept"])
-    missing = {
-        "missing_in_target": diff.missing_in_target(pair),
-        "missing_in_source": diff.missing_in_source(pair),
-    }
-    return union_tagged(missing, "status")
+    return diff.missing_rows(pair).withColumnRenamed(*_STATUS)
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,24 +29,28 @@ def stream_reconcile(
 
     def check(tables: Transaction, arrival: DataFrame) -> None:
         if not tables.exists(index):
-            tables.append(index, pair.source.where(all_filled(keys)).selectExpr(*quoted(keys), content))
-        known = narrowed_to(tables.read(index), arrival, keys)
-        known_rows = known.selectExpr("*", "true AS _has_row").distinct()
-        known_keys = known.selectExpr(*quoted(keys), "true AS _has_key").distinct()
-        met = lookup(lookup(arrival.selectExpr("*", content), known_keys, keys), known_rows, [*keys, "_hash"])
-        verdicts = met.selectExpr(
-            *quoted(pair.columns),
-            f"""CASE WHEN NOT ({all_filled(keys)}) THEN 'no_key'
-                     WHEN _has_row THEN 'identical'
-                     WHEN _has_key THEN 'changed'
-                     ELSE 'missing_in_source' END AS verdict""",
-        )
-        checked = stage(verdicts)
-        tables.append(f"{name}_differences", checked.rows.where("verdict != 'identical'"))
+            keyed = pair.source.where(all_filled(keys))
+            tables.append(index, keyed.selectExpr(*quoted(keys), content).distinct())
+        verdicts = _with_verdicts(arrival.selectExpr("*", content), tables.read(index), keys)
+        tables.append(f"{name}_differences", verdicts.where("verdict != 'identical'"))
         group = [*group_by, "verdict"]
-        tally = checked.rows.selectExpr(*quoted(group), "1L AS row_count")
+        tally = aggregate(verdicts, group, row_count="count(1)")
         if tables.exists(counts):
-            tally = tally.union(narrowed_to(tables.read(counts), tally, group))
-        tables.upsert(counts, aggregate(tally, group, row_count="sum(row_count)"), group)
+            earlier = narrowed_to(tables.read(counts), tally, group)
+            tally = aggregate(tally.union(earlier), group, row_count="sum(row_count)")
+        tables.upsert(counts, tally, group)
 
     return commit_arrivals(pair.target, warehouse, name, check, every)
+
+
+def _with_verdicts(rows: DataFrame, source_hashes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only keys and hashes meet the source. The rows meet just the few of them that it lacks."""
+    content = [*keys, "_hash"]
+    arrived = rows.where(all_filled(keys)).selectExpr(*quoted(content)).distinct()
+    known = narrowed_to(source_hashes, arrived, keys)
+    known_keys = known.selectExpr(*quoted(keys), "true AS _has_key").distinct()
+    strange = lookup(lookup(arrived, known, content, "anti"), known_keys, keys).selectExpr(
+        *quoted(content), "IF(_has_key, 'changed', 'missing_in_source') AS _fault"
+    )
+    verdict = f"IF({all_filled(keys)}, nvl(_fault, 'identical'), 'no_key') AS verdict"
+    return lookup(rows, stage(strange).rows, content).selectExpr("*", verdict).drop("_hash", "_fault")

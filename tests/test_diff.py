@@ -63,6 +63,8 @@ def test_a_table_of_nothing_but_keys(spark):
     pair = align(table(spark, "k int", [(1,), (2,), (None,)]), table(spark, "k int", [(2,), (2,)]), ["k"])
     found = diff.diff_tables(pair).select("diff_status", "k")
     assert bag(found) == bag([("missing_in_target", 1), ("missing_in_target", None)])
+    assert bag(diff.missing_in_target(pair)) == bag([(1,), (None,)])
+    assert diff.missing_in_source(pair).isEmpty()
 
 
 def test_without_keys_copies_matter_only_as_a_multiset(spark):
