@@ -120,11 +120,15 @@ def link_records(records: Records, odds: Sequence[ColumnOdds], damaged: int = 2)
         f"-({prior} + {evidence}) AS doubt",
         f"{' + '.join(f'int(NOT {agrees})' for agrees in same)} AS differing",
     )
-    accepted = scored.where(
-        f"differing <= {damaged} OR (doubt < 0 AND differing < {0.4 * records.width})"
-    ).selectExpr("*", f"differing > {damaged} AS is_distant")
-    best = first_per_key(accepted, ["target_key"], ["is_distant", "doubt", "source_key"])
-    return lookup(records.target.selectExpr("key AS target_key"), best, ["target_key"]).selectExpr(
+    # The standings sort from best to worst.
+    standing = f"""CASE WHEN differing <= {damaged} THEN 'close'
+                        WHEN doubt < 0 AND differing < {0.4 * records.width} THEN 'likely'
+                        ELSE 'unlikely' END AS standing"""
+    best = first_per_key(
+        scored.selectExpr("*", standing), ["target_key"], ["standing", "doubt", "source_key"]
+    )
+    accepted = best.where("standing != 'unlikely'")
+    return lookup(records.target.selectExpr("key AS target_key"), accepted, ["target_key"]).selectExpr(
         "target_key", "source_key", "1 / (1 + exp(doubt)) AS score"
     )
 
