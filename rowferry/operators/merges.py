@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowferry.functions.fragments import all_filled, literal, quote, quoted
+from rowferry.operators.checksums import compare_keys
 from rowferry.operators.joins import lookup
+from rowferry.operators.pairs import align
 
 CONFLICT_POLICIES = ("overwrite", "skip", "append")
 
@@ -46,6 +48,32 @@ def plan_merge(
     return Merge(marked.withColumn(text_keys[-1], suffixed).drop("_taken"))
 
 
+def key_actions(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per filled key of the rows: its ``source_rows``, and an incremental load's ``action`` on it.
+
+    A key is ``inserted`` if the target lacks it, ``unchanged`` if the target holds the same rows
+    equally often, and ``updated`` otherwise.
+    """
+    keyed = all_filled(keys)
+    compared = compare_keys(align(rows.where(keyed), target.where(keyed), keys))
+    return compared.where("source_rows > 0").selectExpr(
+        *quoted(keys),
+        """CASE diff_status WHEN 'match' THEN 'unchanged' WHEN 'changed' THEN 'updated'
+                ELSE 'inserted' END AS action""",
+        "source_rows",
+    )
+
+
+def plan_increment(rows: DataFrame, actions: DataFrame, keys: Sequence[str]) -> Merge:
+    """The merge that carries out :func:`key_actions`."""
+
+    def keys_where(condition: str) -> DataFrame:
+        return actions.where(condition).selectExpr(*quoted(keys))
+
+    additions = lookup(rows, keys_where("action != 'unchanged'"), keys, "semi")
+    return Merge(additions, keys_where("action = 'updated'"))
+
+
 def high_water_mark(target: DataFrame | None, batch: str, last_good: int | None) -> int | None:
     """The greater of the last good batch and the target's highest; None if there is neither.
 

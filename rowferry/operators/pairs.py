@@ -4,7 +4,8 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowferry.functions.fingerprints import printed
@@ -107,14 +108,29 @@ def resolve_columns(columns: Iterable[str], names: Iterable[str]) -> list[str]:
     return [spelling[name] for name in typed]
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The rows in a table's column order and types. The names must agree, apart from case."""
+def conform(rows: DataFrame, schema: T.StructType, lossless: bool = False) -> DataFrame:
+    """The rows in a table's column order and types. The names must agree, apart from case.
+
+    With ``lossless``, the query fails on a number or moment that its new type would round.
+    """
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
-    stray = {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}
+    old_types = {field.name.lower(): field.dataType for field in rows.schema}
+    stray = old_types.keys() ^ {name.lower() for name in schema.names}
     if stray:
         raise ValueError(f"columns that only the rows or only the table have: {sorted(stray)}")
-    return rows.select(*(rows[quote(f.name)].cast(f.dataType).alias(f.name) for f in schema))
+
+    def converted(field: T.StructField) -> Column:
+        old, old_type = rows[quote(field.name)], old_types[field.name.lower()]
+        if old_type == field.dataType:
+            return old
+        new = old.cast(field.dataType)
+        if not (lossless and isinstance(old_type, (T.NumericType, *_MOMENTS))):
+            return new
+        failure = F.raise_error(f"a value of {field.name} does not fit {field.dataType.simpleString()}")
+        return F.when(new.cast(old_type).eqNullSafe(old), new).otherwise(failure)
+
+    return rows.select(*map(converted, schema)).toDF(*schema.names)
 
 
 def _comparable(field: T.StructField, other: T.DataType, ignore_padding: bool) -> str:

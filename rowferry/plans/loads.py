@@ -2,6 +2,9 @@
 
 Each load is a step of a :func:`rowferry.sources.run_control.logged_job`, which publishes its
 changes together with their audit record. A stopped load leaves the old rows as they were.
+
+Where a ``database`` is given, the table lives there and only the audit in the job's warehouse. The
+two commit one after the other, so a load that is stopped just between them will be run again.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rowferry.functions.fingerprints import hash_of
-from rowferry.functions.fragments import all_filled, literal, quote, quoted
-from rowferry.operators.checksums import compare_keys
-from rowferry.operators.joins import lookup
-from rowferry.operators.merges import above_mark, plan_merge, read_increment
+from rowferry.functions.fragments import all_filled, literal, quote
+from rowferry.operators.checksums import table_checksum
+from rowferry.operators.merges import (
+    Merge,
+    above_mark,
+    key_actions,
+    plan_increment,
+    plan_merge,
+    read_increment,
+)
 from rowferry.operators.pairs import align, conform, resolve_columns
+from rowferry.sources.jdbc import JdbcSource
 from rowferry.sources.run_control import Job
 
 LOADED_AT = "loaded_at"
@@ -33,7 +43,8 @@ def full_load(job: Job, table: str, rows: DataFrame, loaded_at: datetime | None
     """
     if job.tables.exists(table):
         stamp = LOADED_AT if loaded_at else None
-        rows = conform(rows, StructType([f for f in job.tables.read(table).schema if f.name != stamp]))
+        columns = StructType([field for field in job.tables.read(table).schema if field.name != stamp])
+        rows = conform(rows, columns, lossless=True)
     if loaded_at:
         rows = rows.selectExpr("*", f"{literal(loaded_at)} AS {LOADED_AT}")
     checksum = f"string(sum(CAST({hash_of(rows.schema)} AS DECIMAL(28))))"
@@ -44,51 +55,47 @@ def full_load(job: Job, table: str, rows: DataFrame, loaded_at: datetime | None
     job.facts.update(table_rows=sent[0], loaded_at=loaded_at)
 
 
-def incremental_load(job: Job, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+def full_load_into_database(job: Job, table: str, rows: DataFrame, database: JdbcSource) -> None:
+    """Replace all rows of a database table, and fail if it does not give the same rows back."""
+    count = database.replace(table, rows)
+    if not table_checksum(align(rows, database.read(table), ignore_padding=True)).first().checksum_match:
+        raise IncompleteCopyError(f"the database changed values of {table} as it stored them")
+    job.facts.update(table_rows=count, rows_inserted=count, rows_deleted=None)
+
+
+def incremental_load(
+    job: Job, table: str, rows: DataFrame, keys: Sequence[str], database: JdbcSource | None = None
+) -> None:
     """Store the rows of new keys and of keys whose rows have changed; leave all others alone.
 
     ``<table>_actions`` tells for each incoming key whether it was ``inserted``, ``updated`` or
     ``unchanged``. Rows without a key go to ``<table>_quarantine``.
     """
-    stored, rows, keys = _prepared(job, table, rows, keys)
-    keyed = all_filled(keys)
-    quarantined = job.tables.replace(f"{table}_quarantine", rows.where(f"NOT ({keyed})"))
-    compared = compare_keys(align(rows.where(keyed), stored.where(keyed), keys))
-    actions = job.tables.replace(
-        f"{table}_actions",
-        compared.where("source_rows > 0").selectExpr(
-            *quoted(keys),
-            """CASE diff_status WHEN 'match' THEN 'unchanged' WHEN 'changed' THEN 'updated'
-                    ELSE 'inserted' END AS action""",
-            "source_rows",
-        ),
-        rows_inserted="nvl(sum(IF(action = 'inserted', source_rows, 0)), 0)",
-        rows_updated="nvl(sum(IF(action = 'updated', source_rows, 0)), 0)",
-    )
-
-    def keys_where(condition: str) -> DataFrame:
-        return actions.rows.where(condition).selectExpr(*quoted(keys))
-
-    if actions.metrics["rows_updated"]:
-        job.tables.delete_keys(table, keys_where("action = 'updated'"))
-    job.tables.append(table, lookup(rows, keys_where("action != 'unchanged'"), keys, "semi"))
-    job.facts.update(
-        rows_inserted=actions.metrics["rows_inserted"],
-        rows_updated=actions.metrics["rows_updated"],
-        rows_skipped=quarantined.metrics["row_count"],
-    )
-
-
-def merge_load(job: Job, table: str, rows: DataFrame, keys: Sequence[str], on_conflict: str) -> None:
+    stored, rows, keys = _prepared(job, table, rows, keys, database)
+    quarantined = job.tables.replace(f"{table}_quarantine", rows.where(f"NOT ({all_filled(keys)})"))
+    counts = {
+        f"rows_{a}": f"nvl(sum(IF(action = '{a}', source_rows, 0)), 0)" for a in ("inserted", "updated")
+    }
+    actions = job.tables.replace(f"{table}_actions", key_actions(stored, rows, keys), **counts)
+    _carry_out(job, table, plan_increment(rows, actions.rows, keys), database)
+    job.facts.update({name: actions.metrics[name] for name in counts})
+    job.facts["rows_skipped"] = quarantined.metrics["row_count"]
+
+
+def merge_load(
+    job: Job,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    on_conflict: str,
+    database: JdbcSource | None = None,
+) -> None:
     """Add rows to a table, and ``overwrite``, ``skip`` or ``append`` where it has their key.
 
-    The audit record counts the rows added as inserted, and those they replaced as deleted.
+    The audit record counts the rows added as inserted, and stored rows they replaced as deleted.
     """
-    stored, rows, keys = _prepared(job, table, rows, keys)
-    merge = plan_merge(stored, rows, keys, on_conflict)
-    if merge.replaced_keys is not None:
-        job.tables.delete_keys(table, merge.replaced_keys)
-    added = job.tables.append(table, merge.additions).metrics["row_count"]
+    stored, rows, keys = _prepared(job, table, rows, keys, database)
+    added = _carry_out(job, table, plan_merge(stored, rows, keys, on_conflict), database)
     job.facts["rows_skipped"] = rows.count() - added if on_conflict == "skip" else 0
 
 
@@ -121,10 +128,24 @@ def _append_batches(job: Job, table: str, rows: DataFrame, batch: str, mark: int
 
 
 def _prepared(
-    job: Job, table: str, rows: DataFrame, keys: Sequence[str]
+    job: Job, table: str, rows: DataFrame, keys: Sequence[str], database: JdbcSource | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The stored rows (none if the table is new), and the incoming rows and keys in their shape."""
-    stored = job.tables.read(table) if job.tables.exists(table) else rows.limit(0)
     if not keys:
         raise ValueError(f"this load needs the key columns of {table}")
-    return stored, conform(rows, stored.schema), resolve_columns(stored.columns, keys)
+    if database:
+        database.create_if_missing(table, like=rows)
+        stored = database.read(table)
+    else:
+        stored = job.tables.read(table) if job.tables.exists(table) else rows.limit(0)
+    return stored, conform(rows, stored.schema, lossless=True), resolve_columns(stored.columns, keys)
+
+
+def _carry_out(job: Job, table: str, merge: Merge, database: JdbcSource | None) -> int:
+    if database:
+        added = database.merge(table, merge)
+        job.facts.update(rows_inserted=added, rows_deleted=None)
+        return added
+    if merge.replaced_keys is not None:
+        job.tables.delete_keys(table, merge.replaced_keys)
+    return job.tables.append(table, merge.additions).metrics["row_count"]

@@ -48,15 +48,15 @@ def move_schema(
 ) -> DataFrame:
     """Load every selected table into the target, and return the :func:`movement_summary`.
 
-    Modes other than ``full`` need each table's ``keys``. A database target takes full loads only,
-    and needs a warehouse to keep the ``audit``. Repeating a run id moves only unfinished tables.
+    Modes other than ``full`` need each table's ``keys``. A database target needs a warehouse to
+    keep the ``audit``. Repeating a run id moves only unfinished tables.
     """
     if mode not in MOVEMENT_MODES:
         raise ValueError(f"unknown movement mode {mode!r}; use one of {MOVEMENT_MODES}")
     if not isinstance(target, (Warehouse, JdbcSource)):
         raise ValueError("tables can be moved only to a warehouse or a database")
-    if isinstance(target, JdbcSource) and (mode != "full" or audit is None):
-        raise ValueError("a database target needs mode 'full' and a warehouse for the audit")
+    if isinstance(target, JdbcSource) and audit is None:
+        raise ValueError("a database target needs a warehouse for the audit")
     audit = audit or target
     secrets = (*source.secrets, *target.secrets)
 
@@ -99,18 +99,17 @@ def movement_summary(audit: Warehouse, run_id: str) -> DataFrame:
     )
 
 
-def _load(
-    job: Job, source: Source, target: Source, table: str, mode: str, keys: Sequence[str]
-) -> None:
-    rows = source.read(table)
-    if isinstance(target, JdbcSource):
-        count = target.replace(table, source.snapshot(rows))
-        job.facts.update(table_rows=count, rows_inserted=count)
-    elif mode == "full":
-        loads.full_load(job, table, rows)
+def _load(job: Job, source: Source, target: Source, table: str, mode: str, keys: Sequence[str]) -> None:
+    database = target if isinstance(target, JdbcSource) else None
+    if mode == "full" and not database:
+        loads.full_load(job, table, source.read(table))
+        return
+    rows = source.snapshot(source.read(table))
+    if mode == "full":
+        loads.full_load_into_database(job, table, rows, database)
+        return
+    if mode == "incremental":
+        loads.incremental_load(job, table, rows, keys, database)
     else:
-        if mode == "incremental":
-            loads.incremental_load(job, table, source.snapshot(rows), keys)
-        else:
-            loads.merge_load(job, table, source.snapshot(rows), keys, mode)
-        job.facts["table_rows"] = job.tables.row_count(table)
+        loads.merge_load(job, table, rows, keys, mode, database)
+    job.facts["table_rows"] = database.read(table).count() if database else job.tables.row_count(table)

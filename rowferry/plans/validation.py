@@ -36,9 +36,9 @@ class ValidationError(RuntimeError):
 class Options:
     """Settings for all pairs of a run.
 
-    The defaults apply to pairs that do not set their own and whose source has those columns. A
-    pair that is left without keys is compared by whole rows, unless ``guess_keys`` is set. With
-    ``keep_going`` a failing pair is recorded as an error; without it, it fails the run.
+    The defaults apply to pairs that do not set their own; default columns only if the source has
+    them. A pair that is left without keys is compared by whole rows, unless ``guess_keys`` is set.
+    With ``keep_going`` a failing pair is recorded as an error; without it, it fails the run.
     """
 
     default_keys: Sequence[str] = ()

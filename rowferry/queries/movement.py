@@ -80,8 +80,15 @@ def copy_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = json.loads(spark.conf.get(CONNECTION_SETTING, "{}"))
     connection = Connection.from_settings(settings) if settings else trial_database(spark)
     table = "employee_copy"
-    database = JdbcSource(spark, connection, settings.get("schema"), 4, {table: "hiredate"})
-    database.replace(table, spread(read_table(spark, data_dir, "employee_source")), batch_size=10_000)
+    database = JdbcSource(
+        spark,
+        connection,
+        settings.get("schema"),
+        connections=4,
+        split_columns={table: "hiredate"},
+        batch_size=10_000,
+    )
+    database.replace(table, spread(read_table(spark, data_dir, "employee_source")))
     copy = database.read(table)
     return copy.withColumn("edlevel", copy.edlevel.cast("int"))
 

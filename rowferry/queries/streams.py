@@ -7,6 +7,7 @@ from rowferry.operators.pairs import align
 from rowferry.plans.changes import FOREIGN_STREAM
 from rowferry.plans.filings import FOREIGN, SENDER, SUMMARIES, Staging, admit
 from rowferry.queries.tables import SCHEMAS, dataset, read_table, scratch_warehouse
+from rowferry.sources.scratch import stage
 from rowferry.streaming import intake, reconcile, sync
 from rowferry.streaming.arrivals import read_arrivals
 from rowferry.streaming.history import stream_history
@@ -24,7 +25,7 @@ def continuous_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the approved foreign summaries, built as they stream in."""
     warehouse = scratch_warehouse(spark)
-    admissions = Staging(dataset(spark, data_dir), gated=True).admissions(FOREIGN)
+    admissions = stage(Staging(dataset(spark, data_dir), gated=True).admissions(FOREIGN)).rows
     stream_history(
         _arrivals(spark, data_dir, SUMMARIES).where(FOREIGN),
         warehouse,

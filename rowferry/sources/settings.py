@@ -14,12 +14,14 @@ def open_source(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
     """The source named by one of these keys.
 
     ``url``: a database, with ``user``, ``password`` or ``password_variable``, ``driver``,
-    ``schema``, ``connections`` and ``split_columns``. ``path``: a folder of files, with ``format``
-    and ``tables`` (names and their schemas). ``warehouse``: a folder that this library maintains.
+    ``schema``, ``connections``, ``split_columns`` and ``batch_size``.
+    ``path``: a folder of files, with ``format`` and ``tables`` (names and their schemas).
+    ``warehouse``: a folder that this library maintains.
     ``database``: a database in Spark's catalog.
     """
     if "url" in settings:
-        options = {k: settings[k] for k in ("schema", "connections", "split_columns") if k in settings}
+        tuning = ("schema", "connections", "split_columns", "batch_size")
+        options = {name: settings[name] for name in tuning if name in settings}
         return JdbcSource(spark, Connection.from_settings(settings), **options)
     if "path" in settings:
         file_format = settings.get("format", "parquet")

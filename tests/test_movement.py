@@ -45,6 +45,13 @@ def test_a_full_load_can_be_repeated(load, warehouse):
     assert bag(warehouse.read("t")) == bag([("c", 3, moment)])
 
 
+def test_a_load_refuses_to_round_values(spark, load, warehouse):
+    too_fine = table(spark, "BATCH_ID decimal(3,1), k string", [(Decimal("1.5"), "c")])
+    with pytest.raises(Exception, match="does not fit bigint"), logged_job(warehouse, "r", "load") as job:
+        loads.full_load(job, "t", too_fine)
+    assert bag(warehouse.read("t")) == bag([("a", 1), ("b", 2)])
+
+
 def test_a_second_incremental_load_does_nothing(load, warehouse):
     rows = [("a", 1), ("b", 5), ("b", 5), ("c", 1), (None, 1)]
     assert load(loads.incremental_load, rows, ["K"]) == (1, 2, 1, 1)
@@ -134,6 +141,24 @@ def test_a_schema_is_moved_into_a_database_and_validated_there(spark, database,
     assert bag(run.summaries().select("status", "checksum_match")) == bag([("match", True)])
 
 
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [
+        ("incremental", [("a", 1), ("é", 7), ("c", 7)]),
+        ("overwrite", [("a", 1), ("é", 7), ("c", 7), (None, 7)]),
+        ("append", [("a", 1), ("é", 2), ("é_dup", 7), ("c", 7), (None, 7)]),
+    ],
+)
+def test_rows_are_merged_into_a_database(spark, database, warehouse, mode, expected):
+    database._execute("CREATE TABLE T (K VARCHAR(9), BATCH_ID INT)")
+    database.replace("T", table(spark, _SCHEMA, [("a", 1), ("é", 2)]))
+    with warehouse.transaction() as tables:
+        tables.append("T", table(spark, _SCHEMA, [("é", 7), ("c", 7), (None, 7)]))
+    moved = move_schema(warehouse, database, "r", mode=mode, keys={"T": ["k"]}, audit=warehouse)
+    assert bag(moved.select("rows_moved", "error")) == bag([(len(expected), None)])
+    assert bag(database.read("T")) == bag(expected)
+
+
 def test_a_refused_replacement_leaves_the_old_rows(spark, database):
     database._execute("CREATE TABLE T (ID BIGINT NOT NULL)")
     database.replace("T", spark.range(3))
