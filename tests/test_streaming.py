@@ -74,6 +74,14 @@ def test_a_late_change_does_not_undo_a_delete(tmp_path, warehouse):
     assert bag(sync.synced_rows(warehouse, "t")) == bag([("b", 3, "A")])
 
 
+def test_tables_built_under_another_checkpoint_are_not_touched(spark, odd_dir, warehouse):
+    with warehouse.transaction() as tables:
+        tables.notes["stream/t"] = {"query_id": None, "arrival": 5}
+    changes = read_arrivals(spark, f"{odd_dir}/member_*", SCHEMAS["member_feed"])
+    with pytest.raises(StreamingQueryException, match="not the one its tables were built with"):
+        sync.continuous_sync(changes, warehouse, "t", ["tin"]).awaitTermination()
+
+
 def test_history(spark, stream, warehouse, odd_dir):
     admissions = Staging(dataset(spark, odd_dir), gated=True).admissions(FOREIGN)
 
