@@ -2,7 +2,7 @@
 
 Changes carry an ``op_type`` (``I`` insert, ``A`` amend, ``D`` delete), a ``batch_id``, their own
 ``doc_ref``, the ``corr_doc_ref`` of the document they correct, and their message's ``received_at``.
-A version ends one ``gap`` before whatever ends it.
+A version ends one ``gap`` before whatever ends it. Timestamps have no time zone.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from rowferry.functions.fragments import all_filled, listed, quoted
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import Keys, blanks_for_nulls, lookup
-from rowferry.operators.windows import accumulate, next_greater
-from rowferry.sources.scratch import stage
+from rowferry.operators.windows import next_greater
 
 OPENS = "op_type IN ('I', 'A')"
 CLOSES = "op_type IN ('A', 'D')"
 ENDING = ["valid_to", "is_current"]
 ONE_SECOND = timedelta(seconds=1)
 
+# Slots of 1, 16, 256, ... seconds, as powers of two. The last one holds all of time.
+_TIME_SCALES = range(0, 41, 4)
+
 
 def open_versions(rows: DataFrame, start: str = "received_at") -> DataFrame:
     """The rows as open versions that begin at ``start``."""
@@ -97,50 +99,39 @@ def supersede_versions(
 def withdraw_reports(
     versions: DataFrame, withdrawals: DataFrame, key: Sequence[str], gap: timedelta = ONE_SECOND
 ) -> DataFrame:
-    """Supersede versions, and end them sooner where their report is withdrawn.
+    """End superseded versions sooner where their report is withdrawn.
 
     A withdrawal has the report's key, its own ``withdrawn_at``, and the ``document_from`` and
     ``document_batch`` of the document it takes back. That document ends one gap before the
     withdrawal, and versions no older than it, by start and by batch, end one gap before that.
 
-    Only a version in force within a gap of the withdrawal is not superseded sooner anyway. So the
-    starts of each report are numbered along one timeline with its withdrawals, and a withdrawal
-    meets just the one or two numbers that it can affect instead of all versions of its report.
+    A withdrawal can only affect the versions in force around its own time, so it never meets all
+    versions of its report. Each version is filed under the one or two slots of the finest time
+    scale that cover it, and a withdrawal looks into one slot of every scale.
     """
-    span, report = _interval(gap), quoted(key)
-    withdrawals = withdrawals.selectExpr("*", f"withdrawn_at - {span} AS _document_to")
-    events = versions.selectExpr(*report, "valid_from AS _at", "1 AS _is_start").union(
-        withdrawals.selectExpr(*report, "explode(array(_document_to, withdrawn_at))", "0")
-    )
-    moments = aggregate(events, [*key, "_at"], _is_start="max(_is_start)")
-    timeline = stage(accumulate(moments, key, ["_at"], _start_no=("sum", "_is_start"))).rows
-
-    def numbered(rows: DataFrame, moment: str, into: str) -> DataFrame:
-        numbers = timeline.selectExpr(*report, f"_at AS {moment}", f"_start_no AS {into}")
-        return lookup(rows, numbers, [*key, moment], "inner", null_safe=key)
-
-    place = [*key, "_start_no"]
-    superseding = timeline.where("_is_start = 1").selectExpr(
-        *report, "_start_no - 1 AS _start_no", f"_at - {span} AS _end"
+    lead = _interval(2 * gap)
+    start = [*key, "valid_from", "batch_id"]
+    spans = versions.selectExpr(
+        *quoted(start),
+        f"{_seconds('valid_from')} AS _first",
+        f"greatest(_first, nvl({_seconds(f'valid_to + {lead}')}, {2 ** max(_TIME_SCALES) - 1})) AS _last",
     )
-    reach = numbered(numbered(withdrawals, "_document_to", "_low"), "withdrawn_at", "_high")
-    withdrawing = reach.selectExpr(
-        *report,
-        "explode(sequence(_low, _high)) AS _start_no",
-        f"_document_to - {span} AS _end",
-        "document_from",
-        "document_batch",
+    slots = spans.distinct().selectExpr(
+        "*", f"int({_TIME_SCALES.step} * ceil(log2(_last - _first + 1) / {_TIME_SCALES.step})) AS _scale"
     )
-    start = [*key, "valid_from", "batch_id"]
-    endings = lookup(
-        superseding.unionByName(withdrawing, allowMissingColumns=True),
-        numbered(versions.selectExpr(*quoted(start)).distinct(), "valid_from", "_start_no"),
-        place,
+    probes = withdrawals.selectExpr("*", f"explode(array{tuple(_TIME_SCALES)}) AS _scale")
+    met = lookup(
+        slots.selectExpr("*", "explode(sequence(_first >> _scale, _last >> _scale)) AS _slot"),
+        probes.selectExpr(
+            *quoted(key),
+            *("withdrawn_at", "document_from", "document_batch", "_scale"),
+            f"{_seconds('withdrawn_at')} >> _scale AS _slot",
+        ),
+        [*key, "_scale", "_slot"],
         "inner",
-        null_safe=key,
-        where="document_from IS NULL OR (valid_from >= document_from AND batch_id >= document_batch)",
+        where="valid_from BETWEEN document_from AND withdrawn_at AND batch_id >= document_batch",
     )
-    return _ended(lookup(versions, aggregate(endings, start, _end="min(_end)"), start, null_safe=key))
+    return _ended(lookup(versions, aggregate(met, start, _end=f"min(withdrawn_at) - {lead}"), start))
 
 
 def _ended(versions: DataFrame) -> DataFrame:
@@ -150,5 +141,9 @@ def _ended(versions: DataFrame) -> DataFrame:
     return versions.withColumns(ending).drop("_end")
 
 
+def _seconds(moment: str) -> str:
+    return f"bigint({moment} - TIMESTAMP_NTZ '0001-01-01')"
+
+
 def _interval(span: timedelta) -> str:
     return f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import listed
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.history import ENDING, open_versions, withdraw_reports
+from rowferry.operators.history import ENDING, open_versions, supersede_versions, withdraw_reports
 from rowferry.operators.joins import blanks_for_nulls, lookup
 from rowferry.operators.merges import above_mark, high_water_mark
 from rowferry.operators.rows import union_distinct
@@ -64,17 +64,21 @@ def maintain_message_bridge(
 
         links, withdrawn = run_side_by_side(warehouse.spark, [new_links, new_withdrawals])
         if stored is None:
-            tables.append(BRIDGE, withdraw_reports(links, withdrawn, REPORT))
+            tables.append(BRIDGE, _with_ends(links, withdrawn))
         else:
             _merge_links(tables, stored, links, union_distinct([links, withdrawn], REPORT))
 
 
+def _with_ends(links: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    return withdraw_reports(stage(supersede_versions(links, REPORT)).rows, withdrawn, REPORT)
+
+
 def _merge_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
     """Store new links, and the changed ends of the stored links of the same reports."""
     old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
     links = stage(new.unionByName(old, allowMissingColumns=True)).rows
     withdrawn = lookup(tables.read(WITHDRAWN_REPORTS), reports, REPORT, "semi")
-    ended = stage(withdraw_reports(links, withdrawn, REPORT)).rows
+    ended = stage(_with_ends(links, withdrawn)).rows
     changed = ended.where(f"{FILE} IS NOT NULL AND NOT valid_to <=> stored_end")
     tables.update(BRIDGE, changed.select(*LINK, FILE, *ENDING), LINK)
     tables.append(BRIDGE, ended.where(f"{FILE} IS NULL").drop(FILE, "stored_end"))
