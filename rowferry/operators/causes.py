@@ -15,6 +15,7 @@ from rowferry.sources.scratch import stage
 
 _CELL = ["row_key", "field"]
 _AMOUNT = "DECIMAL(37, 12)"
+_UNEQUAL_PAIRS = "sum(in_source) * sum(in_target) - sum(in_source * in_target)"
 
 
 def mismatch_causes(pair: TablePair, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
@@ -27,18 +28,10 @@ def mismatch_causes(pair: TablePair, tolerance: Decimal = Decimal("0.01")) -> Da
     related values the same clue, such as their lower-case text, and only values that share a clue
     meet. ``other`` is what remains of the unequal pairs, whose number follows from the counts.
     """
-    values = stage(_cell_values(pair)).rows
-    changed = aggregate(
-        values,
-        _CELL,
-        pairs="sum(in_source) * sum(in_target) - sum(in_source * in_target)",
-        cut_lengths="collect_set(length(value)) FILTER (WHERE is_text AND in_target > 0)",
-    ).where("pairs > 0")
-    related = _related_values(lookup(values, changed.drop("pairs"), _CELL, "inner"), tolerance)
-    explained = as_rows([{"cause": "cause", "pairs": "pairs"}, {"cause": "'other'", "pairs": "-pairs"}])
-    entries = changed.selectExpr(*_CELL, "'other' AS cause", "pairs").union(
-        related.selectExpr(*_CELL, explained)
-    )
+    values = stage(_in_changed_cells(_cell_values(pair))).rows
+    unequal = aggregate(values, _CELL, cause="'other'", pairs=_UNEQUAL_PAIRS)
+    moved = as_rows([{"cause": "cause", "pairs": "pairs"}, {"cause": "'other'", "pairs": "-pairs"}])
+    entries = unequal.union(_related_values(values, tolerance).selectExpr(*_CELL, moved))
     per_key = aggregate(entries, [*_CELL, "cause"], pairs="sum(pairs)").where("pairs > 0")
     return aggregate(per_key, ["field", "cause"], cells="sum(pairs)", distinct_keys="count(1)")
 
@@ -68,6 +61,17 @@ def _cell_values(pair: TablePair) -> DataFrame:
     )
 
 
+def _in_changed_cells(values: DataFrame) -> DataFrame:
+    """The values of the cells that differ, with the ``cut_lengths`` of that cell's target texts."""
+    cells = aggregate(
+        values,
+        _CELL,
+        pairs=_UNEQUAL_PAIRS,
+        cut_lengths="collect_set(length(value)) FILTER (WHERE is_text AND in_target > 0)",
+    )
+    return lookup(values, cells.where("pairs > 0").drop("pairs"), _CELL, "inner")
+
+
 def _related_values(values: DataFrame, tolerance: Decimal) -> DataFrame:
     """The ``pairs`` of a source and a target value that have a ``cause`` other than ``other``."""
     step = f"floor(amount / {tolerance})"

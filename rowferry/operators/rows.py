@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import literal, quote
+from rowferry.session import shuffle_partitions
 
 _COPIES_PER_PORTION = 100_000
 
@@ -37,7 +38,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     count, size = quote(copies), _COPIES_PER_PORTION
     portions = rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {size})) AS _done")
     # A fixed number of partitions, or Spark would merge the few bytes of these portions again.
-    expanded = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism).selectExpr(
+    expanded = portions.repartition(shuffle_partitions(rows.sparkSession)).selectExpr(
         "*", f"explode(array_repeat(0, int(least({count} - _done, {size})))) AS _copy"
     )
     return expanded.drop(copies, "_done", "_copy")

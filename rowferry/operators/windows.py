@@ -21,6 +21,7 @@ from rowferry.functions.fingerprints import hash_of
 from rowferry.functions.fragments import listed, literal, one_of, quote, quoted
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
+from rowferry.session import shuffle_partitions
 
 _FEWEST_RANGES, _MOST_RANGES = 32, 8192
 _SAMPLES_PER_RANGE = 16
@@ -200,8 +201,7 @@ def _window(by: Sequence[str], order: Sequence[str], backwards: bool = False) ->
 
 def _find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Cut every group that would fill two shuffle partitions or more; None if none would."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(max(partitions, _FEWEST_RANGES), _MOST_RANGES)
+    ranges = min(max(shuffle_partitions(rows.sparkSession), _FEWEST_RANGES), _MOST_RANGES)
     group = hash_of(rows.schema[name] for name in by) if by else "0L"
     place = [f"{value} AS place{number}" for number, value in enumerate([group, *quoted(order)])]
     places = rows.selectExpr(*place)

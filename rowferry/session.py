@@ -29,6 +29,11 @@ def build_session(name: str = "rowferry", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, task: Callable[[], T]) -> Iterator[Future[T]]:
     """Run a task in the background for the duration of a block."""

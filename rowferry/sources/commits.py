@@ -21,8 +21,8 @@ class Commits:
         self.lock = threading.RLock()
         self._folder = folder
         self._values: dict[str, Any] = {}
-        files = folder.names(_SUBFOLDER)
-        newest = int(files[-1].removesuffix(".json")) if files else 0
+        # Commits are numbered from 0 without gaps, so their count tells the newest.
+        newest = max(folder.count(_SUBFOLDER, "*.json") - 1, 0)
         self._next = newest - newest % _COMMITS_PER_FULL_LISTING
 
     def latest(self) -> dict[str, Any]:

@@ -37,9 +37,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def count(self, pattern: str) -> int:
-        """How many files match a glob pattern."""
-        return len(self._fs.globStatus(self._resolve(pattern)))
+    def count(self, inside: str, pattern: str) -> int:
+        """How many files of a subfolder match a glob pattern, without fetching their names."""
+        return len(self._fs.globStatus(self._resolve(f"{inside}/{pattern}")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

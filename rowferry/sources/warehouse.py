@@ -262,7 +262,7 @@ class Transaction:
         rows = conform(rows, StructType.fromJson(json.loads(stored["schema"])))
         measures = write_files(rows, folder / path, stored["format"], **metrics)
         if measures["row_count"] or not stored["parts"]:
-            part = _Part(rows=measures["row_count"], files=folder.count(f"{path}/part-*"), retired=[])
+            part = _Part(rows=measures["row_count"], files=folder.count(path, "part-*"), retired=[])
             self.tables[table] = stored | {"parts": stored["parts"] | {path: part}}
         return Written(partial(self._scan, stored, [path]), measures)
 
