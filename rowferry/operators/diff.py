@@ -5,9 +5,9 @@ matches nothing. Two rows with the same key and different values are ``changed``
 and n times forms m times n such pairs. Without a key, a row is missing if no row on the other
 side equals it.
 
-Keyed comparisons never shuffle the tables themselves unless most of their rows differ. A first
-pass shuffles only keys and row hashes to find the suspect keys. Only their rows are then fetched,
-with copies collapsed into one row and a count, and compared value by value.
+A first pass shuffles only keys and row hashes to find the suspect keys. Their rows are then fetched:
+by a plain scan if the keys are few enough to broadcast, or else with one shuffle of the tables.
+Copies are collapsed into one row and a count, and what remains is compared value by value.
 """
 
 from collections.abc import Sequence
