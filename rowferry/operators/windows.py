@@ -101,9 +101,7 @@ def partition_count(rows: DataFrame, by: Sequence[str], column: str, into: str)
 def keep_first_ranked(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that come first in their group, ties included."""
     place = quote(order[0]) if len(order) == 1 else f"struct({listed(order)})"
-    marked = with_group_totals(
-        rows, by, _first=f"min({place})", _has_null=f"bool_or({place} IS NULL)"
-    )
+    marked = with_group_totals(rows, by, _first=f"min({place})", _has_null=f"bool_or({place} IS NULL)")
     kept = marked.where(f"IF(_has_null, {place} IS NULL, {place} = _first)")
     return kept.drop("_first", "_has_null")
 

@@ -48,14 +48,10 @@ def load_audit(changes: DataFrame, stream: Stream, scope: Sequence[str]) -> Data
     changes = changes.select(*columns).distinct()
     blank_safe = [name for name in SENDER if name in scope]
     met = first_corrections(changes, changes.where(stream.closes), scope, blank_safe)
-    events = met.selectExpr(
-        as_rows(
-            [
-                {"batch_id": "batch_id", "read_at": "received_at", "opened": stream.opens},
-                {"batch_id": f"IF({stream.opens}, corrected_in, NULL)", "read_at": "NULL", "opened": "false"},
-            ]
-        )
-    )
+    # A row counts in its own batch when it is read, and in a second one if that closes it.
+    reading = {"batch_id": "batch_id", "read_at": "received_at", "opened": stream.opens}
+    closing = {"batch_id": f"IF({stream.opens}, corrected_in, NULL)", "read_at": "NULL", "opened": "false"}
+    events = met.selectExpr(as_rows([reading, closing]))
     batches = aggregate(
         events.where("batch_id IS NOT NULL"),
         ["batch_id"],

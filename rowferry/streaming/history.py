@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import CLOSES, ENDING, OPENS, close_corrected, open_versions
-from rowferry.operators.joins import narrowed_to
+from rowferry.operators.joins import lookup, narrowed_to
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
@@ -38,13 +38,19 @@ def stream_history(
             received_at="min(received_at)",
         )
         corrected = tables.append(remembered, corrections).rows.selectExpr("corr_doc_ref AS doc_ref")
-        documents = arrival.where(OPENS)
-        if tables.exists(table):
-            stored = tables.read(table).drop(*ENDING).withColumnRenamed("valid_from", "received_at")
-            documents = documents.unionByName(narrowed_to(stored, corrected, ["doc_ref"]))
         touched = arrival.selectExpr("explode(array(doc_ref, corr_doc_ref)) AS corr_doc_ref")
         known = narrowed_to(tables.read(remembered), touched, ["corr_doc_ref"])
-        versions = close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
-        tables.upsert(table, versions, ["seq_id"])
+
+        def versions_of(documents: DataFrame) -> DataFrame:
+            return close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
+
+        if not tables.exists(table):
+            tables.append(table, versions_of(arrival.where(OPENS)))
+            return
+        stored = stage(narrowed_to(tables.read(table), corrected, ["doc_ref"])).rows
+        reopened = stored.drop(*ENDING).withColumnRenamed("valid_from", "received_at")
+        versions, outcome = versions_of(arrival.where(OPENS).unionByName(reopened)), ["seq_id", "valid_to"]
+        changed = lookup(versions, stored.select(*outcome), outcome, "anti", null_safe=outcome)
+        tables.upsert(table, changed, ["seq_id"])
 
     return commit_arrivals(changes, warehouse, table, update, every)
