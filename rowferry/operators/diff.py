@@ -95,10 +95,10 @@ def keyless_diff(pair: TablePair, multiset: bool = False) -> DataFrame:
 
 
 def difference_counts(pair: TablePair) -> DataFrame:
-    """Per ``diff_status`` and key, the number of ``differences``; no pairs are formed."""
-    kinds = as_rows({"diff_status": f"'{s}'", "differences": f"_{s}"} for s in STATUSES)
+    """Per ``diff_status`` and key, the number of differences as ``diff_count``; no pairs are formed."""
+    kinds = as_rows({"diff_status": f"'{s}'", "diff_count": f"_{s}"} for s in STATUSES)
     counts = _counts_per_key(pair).selectExpr(*quoted(pair.keys or pair.columns), kinds)
-    return counts.where("differences > 0")
+    return counts.where("diff_count > 0")
 
 
 def diff_summary(pair: TablePair) -> DataFrame:
@@ -111,38 +111,38 @@ def diff_summary(pair: TablePair) -> DataFrame:
 def diff_samples(counts: DataFrame, order: Sequence[str], size: int = 10) -> DataFrame:
     """:func:`first_differences` with their status's ``diff_total`` and whether it is ``truncated``."""
     counts = stage(counts).rows
-    totals = aggregate(counts, ["diff_status"], diff_total="sum(differences)")
+    totals = aggregate(counts, ["diff_status"], diff_total="sum(diff_count)")
     samples = lookup(first_differences(counts, order, size), totals, ["diff_status"])
     return samples.selectExpr("*", f"diff_total > {size} AS truncated")
 
 
 def first_differences(counts: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """The first ``size`` differences of each status, numbered in ``sample_no``.
+    """The first ``size`` differences of each status, numbered in ``diff_sample_no``.
 
-    Each row of ``counts`` stands for as many differences as its ``differences`` column says.
+    Each row of ``counts`` stands for as many differences as its ``diff_count`` says.
     Nothing large is sorted: every task keeps only its own first rows of each status.
     """
     sort = [F.asc_nulls_last(name) for name in quoted(order)]
     leading = union_all(counts.where(f"diff_status = '{s}'").orderBy(*sort).limit(size) for s in STATUSES)
     number = F.row_number().over(Window.partitionBy("diff_status").orderBy(*sort))
     return (
-        leading.selectExpr("*", f"explode(sequence(1L, least(differences, {size}))) AS _copy")
-        .withColumn("sample_no", number)
-        .where(f"sample_no <= {size}")
-        .drop("differences", "_copy")
+        leading.selectExpr("*", f"explode(sequence(1L, least(diff_count, {size}))) AS _copy")
+        .withColumn("diff_sample_no", number)
+        .where(f"diff_sample_no <= {size}")
+        .drop("diff_count", "_copy")
     )
 
 
 def key_tallies(pair: TablePair) -> DataFrame:
     """Per key: its rows on each side, and whether it ``is_suspect`` of a difference.
 
-    All rows of any other key are equal, and have the given ``row_hash``.
+    All rows of any other key are equal, and have the given ``_row_hash``.
     """
     return aggregate(
         hashed_rows(pair, *quoted(pair.keys)),
         pair.keys,
         **ROW_COUNTS,
-        row_hash="min(_hash)",
+        _row_hash="min(_hash)",
         is_suspect=f"""NOT ({all_filled(pair.keys)}) OR min(_hash) != max(_hash)
             OR 0 IN ({", ".join(ROW_COUNTS.values())})""",
     )
@@ -161,8 +161,8 @@ def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
     """Every row that takes part in a difference, once per side: the form in which runs store them.
 
     It grows with the tables even where a repeated key forms a square number of pairs. Besides the
-    row it has ``diff_status``, ``diff_side``, ``diff_copies`` and the number of ``differences``
-    that it stands for; changed pairs are counted on their source row.
+    row it has ``diff_status``, ``diff_side``, ``diff_copies`` and, as ``diff_count``, the number of
+    differences that it stands for; changed pairs are counted on their source row.
     """
     sides = as_rows(
         {
@@ -177,7 +177,7 @@ def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
     counted = "diff_side = 'source' OR diff_status != 'changed'"
     return (
         involved.where("diff_copies > 0 AND _partners > 0")
-        .selectExpr("*", f"IF({counted}, diff_copies * _partners, 0) AS differences")
+        .selectExpr("*", f"IF({counted}, diff_copies * _partners, 0) AS diff_count")
         .drop("_partners")
     )
 

@@ -184,7 +184,7 @@ def _store_differences(pair: TablePair, results: PairResults, sample_size: int)
     """
     shares = []
     if pair.keys:
-        agreeing = _side_totals("row_hash", "IF(is_suspect, 0, {side}_rows)")
+        agreeing = _side_totals("_row_hash", "IF(is_suspect, 0, {side}_rows)")
         tallies, share = measured(diff.key_tallies(pair), **agreeing)
         shares.append(share)
         suspects = diff.suspect_rows(pair, tallies)
@@ -195,9 +195,9 @@ def _store_differences(pair: TablePair, results: PairResults, sample_size: int)
     suspects, share = measured(hashed, **_side_totals("_hash", "{side}_copies"))
     shares.append(share)
 
-    counts = {s: f"nvl(sum(IF(diff_status = '{s}', differences, 0)), 0)" for s in diff.STATUSES}
+    counts = {s: f"nvl(sum(IF(diff_status = '{s}', diff_count, 0)), 0)" for s in diff.STATUSES}
     stored = results.write("differences", diff.differing_rows(pair, suspects), **counts)
-    counted = stored.rows.where("differences > 0" if stored.metrics["row_count"] else "false")
+    counted = stored.rows.where("diff_count > 0" if stored.metrics["row_count"] else "false")
     order = [*pair.keys, *(field.name for field in pair.compared)]
     results.write("samples", diff.first_differences(counted, order, sample_size))
 

@@ -55,7 +55,7 @@ def diff_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest keys of each kind of difference, with the true totals."""
     counts = diff.difference_counts(employee_pair(spark, data_dir))
     return diff.diff_samples(counts, ["empno"], size=10).selectExpr(
-        "diff_status AS status", "sample_no", "empno", "diff_total AS total", "truncated"
+        "diff_status AS status", "diff_sample_no AS sample_no", "empno", "diff_total AS total", "truncated"
     )
 
 

@@ -102,9 +102,9 @@ def latest_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
         f"'{_STAFF.source_table}' AS table_name",
         "diff_status AS status",
         "empno",
-        "differences",
+        "diff_count",
     )
-    return aggregate(differences, differences.columns[:-1], differences="sum(differences)")
+    return aggregate(differences, differences.columns[:-1], differences="sum(diff_count)")
 
 
 def repair_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:

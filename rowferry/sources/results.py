@@ -101,7 +101,7 @@ class Run:
     def field_diffs(self, pair_name: str) -> DataFrame:
         """A pair's changed cells, worked out from its stored differences alone."""
         changed = self.details("differences", pair_name).where("diff_status = 'changed'")
-        rows = repeat_rows(changed, "diff_copies").drop("diff_status", "differences")
+        rows = repeat_rows(changed, "diff_copies").drop("diff_status", "diff_count")
         sides = (rows.where(f"diff_side = '{side}'").drop("diff_side") for side in SIDES)
         return field_diffs(TablePair(*sides, tuple(self.warehouse.note(f"keys/{pair_name}"))))
 

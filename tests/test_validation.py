@@ -46,6 +46,16 @@ def test_stored_results_hold_every_difference(spark, odd_dir, tmp_path, file_for
     )
 
 
+def test_ordinary_column_names_do_not_clash_with_those_of_the_results(spark, warehouse, tmp_path):
+    columns = "row_hash int, status string, sample_no int, differences int"
+    with warehouse.transaction() as tables:
+        tables.append("old", table(spark, columns, [(1, "a", 7, 8)]))
+        tables.append("new", table(spark, columns, [(1, "b", 7, 8)]))
+    run = RunStore(spark, str(tmp_path / "runs")).open_run("r")
+    Validator(warehouse, warehouse).validate_schema([Comparison("p", "old", "new", ["row_hash"])], run)
+    assert bag(run.details("samples", "p")) == bag([("changed", "source", 1, 1, "a", 7, 8, 1)])
+
+
 def test_a_stopped_run_is_hidden_and_then_resumed(spark, small, tmp_path):
     store = RunStore(spark, str(tmp_path / "runs"))
     first, late = Comparison("first", "old", "new"), Comparison("late", "old", "late")
