@@ -60,11 +60,11 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 def _fallback_folder(context: SparkContext) -> str:
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
-    return context.getCheckpointDir()
+    if folder := context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
 
 
 @functools.cache
