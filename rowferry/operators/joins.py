@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.fragments import all_filled, listed, quote, quoted
+from rowferry.functions.fragments import all_filled, listed, literal, quote, quoted
 from rowferry.operators.grouping import aggregate
 
 Keys = Sequence[str] | Mapping[str, str]
@@ -20,6 +20,7 @@ def lookup(
     null_safe: Collection[str] = (),
     blank_safe: Collection[str] = (),
     where: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join rows to a table by key, keeping only the rows' own copy of the key columns.
 
@@ -31,6 +32,8 @@ def lookup(
     sides and splits the partition of a hot key over many tasks. It can only split a join that
     reads two shuffles directly, which rules out the usual table, freshly aggregated by the same
     key. Matching one key with ``<=>`` gives that table a shuffle of its own and keeps the split.
+    Keys that are ``unique`` on both sides cannot be hot; they are matched with ``=``, which reuses
+    the partitioning of an aggregate or a bucketed table.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {name: f"_key{number}" for number, name in enumerate(pairs)}
@@ -44,7 +47,7 @@ def lookup(
         *quoted(name for name in table.columns if name not in pairs.values()),
     )
     conditions = [
-        f"{key(name, name)} {'=' if name in strict[1:] else '<=>'} {alias}"
+        f"{key(name, name)} {'=' if name in strict[0 if unique else 1 :] else '<=>'} {alias}"
         for name, alias in aliases.items()
     ]
     conditions += [all_filled(strict[:1]), f"({where or 'true'})"]
@@ -60,11 +63,21 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(table, rows.selectExpr(*quoted(keys)).distinct(), keys, "semi", null_safe=keys)
 
 
-def without_stored(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], where: str | None = None
-) -> DataFrame:
-    """The rows whose key a much larger table does not hold, or holds only without ``where``."""
-    return lookup(rows, narrowed_to(stored, rows, keys), keys, "anti", null_safe=keys, where=where)
+def in_range_of(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of a table that lies between the rows' lowest and highest value of a column.
+
+    The bounds are literals, so a scan skips all files whose statistics lie outside them. A column
+    that holds neither whole numbers nor text is left unbounded.
+    """
+    if dict(rows.dtypes)[column] not in ("smallint", "int", "bigint", "string"):
+        return table
+    low, high = rows.selectExpr(f"min({quote(column)})", f"max({quote(column)})").first()
+    return table.where(f"{quote(column)} BETWEEN {literal(low)} AND {literal(high)}")
+
+
+def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key a much larger table does not hold."""
+    return lookup(rows, narrowed_to(stored, rows, keys), keys, "anti", null_safe=keys)
 
 
 def enrich(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:

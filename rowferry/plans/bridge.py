@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import listed
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.history import ENDING, open_versions, supersede_versions, withdraw_reports
+from rowferry.operators.history import open_versions, supersede_versions, withdraw_reports
 from rowferry.operators.joins import blanks_for_nulls, lookup
 from rowferry.operators.merges import above_mark, high_water_mark
 from rowferry.operators.rows import union_distinct
@@ -24,7 +24,7 @@ from rowferry.plans.filings import (
 )
 from rowferry.session import run_side_by_side
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import FILE, Transaction, Warehouse
+from rowferry.sources.warehouse import Transaction, Warehouse
 
 BRIDGE, WITHDRAWN_REPORTS = "message_bridge", "withdrawn_reports"
 LINK = ["message_id", "body_id", "entity_tin"]
@@ -46,7 +46,7 @@ def maintain_message_bridge(
 
     name = "maintain_message_bridge"
     with filings.job(warehouse, run_id, name, FOREIGN, last_good_batch, BRIDGE) as tables:
-        stored = tables.located(BRIDGE) if tables.exists(BRIDGE) else None
+        stored = tables.read(BRIDGE) if tables.exists(BRIDGE) else None
         is_new = above_mark("batch_id", high_water_mark(stored, "batch_id", last_good_batch))
 
         def new_links() -> DataFrame:
@@ -59,7 +59,7 @@ def maintain_message_bridge(
             notices = documents(ENTITIES, f"doc_type = '{WITHDRAWAL}' AND {is_new}")
             reports = _withdrawn_reports(documents(ENTITIES, REPORTS_DATA), notices)
             # A batch of nothing but withdrawals leaves the mark where it was, so it can come again.
-            tables.delete(WITHDRAWN_REPORTS, is_new)
+            tables.delete(WITHDRAWN_REPORTS, is_new, deciding=["batch_id"])
             return tables.append(WITHDRAWN_REPORTS, reports).rows
 
         links, withdrawn = run_side_by_side(warehouse.spark, [new_links, new_withdrawals])
@@ -75,13 +75,13 @@ def _with_ends(links: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 def _merge_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
     """Store new links, and the changed ends of the stored links of the same reports."""
-    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
+    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "struct(valid_to) AS stored")
     links = stage(new.unionByName(old, allowMissingColumns=True)).rows
     withdrawn = lookup(tables.read(WITHDRAWN_REPORTS), reports, REPORT, "semi")
     ended = stage(_with_ends(links, withdrawn)).rows
-    changed = ended.where(f"{FILE} IS NOT NULL AND NOT valid_to <=> stored_end")
-    tables.update(BRIDGE, changed.select(*LINK, FILE, *ENDING), LINK)
-    tables.append(BRIDGE, ended.where(f"{FILE} IS NULL").drop(FILE, "stored_end"))
+    changed = ended.where("stored IS NOT NULL AND NOT valid_to <=> stored.valid_to")
+    tables.upsert(BRIDGE, changed.drop("stored"), LINK)
+    tables.append(BRIDGE, ended.where("stored IS NULL").drop("stored"))
 
 
 def _withdrawn_reports(documents: DataFrame, withdrawals: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Apply the staged inserts, amendments and deletes to the history tables.
 
 A run reads only the new batches, appends their versions already closed where the same batches
-correct them, and rewrites only the stored files that hold a version they close. Loading batch by
-batch therefore gives the same history as loading everything at once.
+correct them, and writes again only those stored versions that they close. Loading batch by batch
+therefore gives the same history as loading everything at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -38,7 +38,7 @@ from rowferry.plans.filings import (
 )
 from rowferry.session import run_side_by_side
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import FILE, Change, Transaction, Warehouse
+from rowferry.sources.warehouse import Transaction, Warehouse
 
 MEMBER_RECORD = ["batch_id", "body_id", "report_id", "member_id"]
 SUMMARY_OF_MEMBER = [*filings.BODY, "report_id", "doc_ref"]
@@ -177,11 +177,10 @@ class _Load:
         first_parents = first_per_key(new_parents, PARENT_OF_NAME, ["parent_seq_id"])
         self.tables.append(table, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"))
 
-    def _close_stored(self, table: str, close: Change) -> None:
+    def _close_stored(self, table: str, close: Callable[[DataFrame], DataFrame]) -> None:
         if self.tables.exists(table):
-            still_open = self.tables.located(table).where(f"is_current AND {self.stream.rows}")
-            closed = close(still_open).where("NOT is_current").select("seq_id", FILE, *ENDING)
-            self.tables.update(table, closed, ["seq_id"])
+            still_open = self.tables.read(table).where(f"is_current AND {self.stream.rows}")
+            self.tables.upsert(table, close(still_open).where("NOT is_current"), ["seq_id"])
 
     def _changes(self, feed: str, table: str) -> DataFrame:
         return filings.admit(self._new_rows(feed, table), self.admissions)

@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rowferry.operators.history import ENDING, deactivate, open_versions, supersede_versions
+from rowferry.operators.history import deactivate, open_versions, supersede_versions
 from rowferry.session import run_side_by_side
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import FILE, Warehouse
+from rowferry.sources.warehouse import Warehouse
 
 WORKLIST = "deactivation_worklist"
 
@@ -34,9 +34,8 @@ def deactivate_reports(warehouse: Warehouse, registry: Mapping[str, str], run_id
 
         def close(table: str, tax_id: str) -> None:
             on = {tax_id: "entity_tin", "body_id": "body_id", "batch_id": "batch_id"}
-            versions = deactivate(job.tables.located(table).where("is_current"), worklist, on)
-            ended = versions.where("NOT is_current").select("seq_id", FILE, *ENDING)
-            job.tables.update(table, ended, ["seq_id"])
+            versions = deactivate(job.tables.read(table).where("is_current"), worklist, on)
+            job.tables.upsert(table, versions.where("NOT is_current"), ["seq_id"])
 
         run_side_by_side(warehouse.spark, [partial(close, *entry) for entry in registry.items()])
         job.facts["highest_batch"] = worklist.selectExpr("max(batch_id)").first()[0]

@@ -31,7 +31,7 @@ from rowferry.plans.loads import reload_batches
 from rowferry.plans.registers import REGISTERED, resolve_dossiers
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import FILE, Transaction, Warehouse
+from rowferry.sources.warehouse import Transaction, Warehouse
 
 HOME_ENTITIES = "home_entities"
 ENRICHED_COMPANIES, ENRICHED_ENTITIES = "enriched_companies", "enriched_entities"
@@ -99,7 +99,7 @@ def build_enriched_entities(
     recent = above_mark("batch_id", last_good_batch)
     approved = replace(staging, visible=f"({staging.visible}) AND {recent}", gated=True)
     with staging.job(warehouse, run_id, "build_enriched_entities", FOREIGN, last_good_batch) as tables:
-        tables.delete(ENRICHED_ENTITIES, recent)
+        tables.delete(ENRICHED_ENTITIES, recent, deciding=["batch_id"])
         entities = home_entities(
             approved, approved.documents(ENTITIES), approved.documents(MEMBERS), ["report_period"]
         )
@@ -157,10 +157,10 @@ def _store_resolved(
         tables.append(table, resolve_dossiers(stage(new).rows, registers, blocklist))
         return
     findings = f"struct({listed(REGISTERED)})"
-    unresolved = tables.located(table).where("dossier_no IS NULL AND tax_no IS NOT NULL")
-    retries = unresolved.selectExpr(*new.columns, FILE, f"{findings} AS stored_findings").distinct()
+    unresolved = tables.read(table).where("dossier_no IS NULL AND tax_no IS NOT NULL")
+    retries = unresolved.selectExpr(*new.columns, f"{findings} AS stored_findings")
     pending = stage(new.unionByName(retries, allowMissingColumns=True)).rows
     resolved = stage(resolve_dossiers(pending, registers, blocklist)).rows
     improved = resolved.where(f"stored_findings != {findings}").drop("stored_findings")
-    tables.update(table, improved, new.columns)
-    tables.append(table, resolved.where(f"{FILE} IS NULL").drop(FILE, "stored_findings"))
+    tables.upsert(table, improved, new.columns)
+    tables.append(table, resolved.where("stored_findings IS NULL").drop("stored_findings"))

@@ -3,6 +3,8 @@
 After a first run, the jobs look only at the unnamed reports and at those that bear on them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ from rowferry.plans.filings import (
 )
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
-from rowferry.sources.warehouse import FILE, Transaction, Warehouse
+from rowferry.sources.warehouse import Transaction, Warehouse
 
 FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
 DOMESTIC_REPORTS = f"{DOMESTIC} AND op_type = 'I'"
+FILING = ["batch_id", "body_id", "entity_tin"]
 
 _ENTITY_HISTORY = HISTORY_TABLES[ENTITIES]
 _BOTH_NAMES = f"struct({', '.join(NAME_COLUMNS)})"
-_FILING = ["batch_id", "body_id", "entity_tin"]
 
 
 def name_foreign_reports(
@@ -49,7 +51,7 @@ def name_foreign_reports(
             same_entity = narrowed_to(documents, unnamed, ["entity_tin"])
             related = same_entity.union(narrowed_to(documents, corrected, ["doc_ref"]))
             documents = stage(related.distinct()).rows
-        _store_names(tables, foreign_name_keys(documents, names))
+        _store_names(tables, documents, foreign_name_keys(documents, names))
 
 
 def name_domestic_reports(
@@ -60,7 +62,7 @@ def name_domestic_reports(
         documents, names = _to_be_named(tables, filings, DOMESTIC_REPORTS, last_good_batch)
         if last_good_batch is not None:
             documents = narrowed_to(documents, documents.where("name_key IS NULL"), ["entity_tin"])
-        _store_names(tables, domestic_name_keys(documents, names))
+        _store_names(tables, documents, domestic_name_keys(documents, names))
 
 
 def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) -> None:
@@ -69,12 +71,12 @@ def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) ->
     with logged_job(warehouse, run_id, "register_reports", _ENTITY_HISTORY) as job:
         if job.tables.exists(_ENTITY_HISTORY):
             known = job.tables.read(_ENTITY_HISTORY).select("seq_id")
-            unnamed = lookup(unnamed, known, ["seq_id"], "anti")
+            unnamed = lookup(unnamed, known, ["seq_id"], "anti", unique=True)
         job.tables.append(_ENTITY_HISTORY, open_versions(unnamed))
 
 
 def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
-    """The documents with their ``own_name`` and ``name_key``. A key given earlier is kept.
+    """Each document's ``seq_id``, ``own_name`` and ``name_key``. A key given earlier is kept.
 
     The first new report of an entity, name and period takes its own name, followed by `` - n``
     if n reports cover an earlier period of the same year. Every other document inherits the key
@@ -90,7 +92,7 @@ def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
         into="first_key",
     )
     keyed = numbered.withColumn("name_key", F.coalesce("name_key", "first_key"))
-    linked = _with_parents(keyed, documents).drop("first_key")
+    linked = with_parents(keyed, documents).select("seq_id", "parent_seq_id", *NAME_COLUMNS)
     return propagate_chain(linked, "seq_id", "parent_seq_id", "name_key").drop("parent_seq_id")
 
 
@@ -105,9 +107,13 @@ def domestic_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _with_parents(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the first document of the same sender and no later batch that each row corrects."""
-    document = ["country", "sender_id", "doc_ref"]
+def with_parents(rows: DataFrame, documents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add as ``parent_seq_id`` the first document that each row corrects.
+
+    It must have the row's sender and ``scope``, and no later batch.
+    """
+    same = [*scope, "country", "sender_id"]
+    document = [*same, "doc_ref"]
     by_batch = f"OVER (PARTITION BY {', '.join(document)} ORDER BY batch_id)"
     candidates = aggregate(
         blanks_for_nulls(documents, SENDER), [*document, "batch_id"], seq_id="min(seq_id)"
@@ -120,14 +126,14 @@ def _with_parents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return lookup(
         rows,
         candidates,
-        {"country": "country", "sender_id": "sender_id", "corr_doc_ref": "doc_ref"},
+        dict(zip([*same, "corr_doc_ref"], document)),
         blank_safe=SENDER,
         where="batch_id >= from_batch AND (until_batch IS NULL OR batch_id < until_batch)",
     ).drop("from_batch", "until_batch")
 
 
 def _with_own_names(documents: DataFrame, names: DataFrame) -> DataFrame:
-    listed = lookup(documents, first_names(names, _FILING, "first_name"), _FILING)
+    listed = lookup(documents, first_names(names, FILING, "first_name"), FILING)
     return listed.withColumn("own_name", F.coalesce("own_name", "first_name")).drop("first_name")
 
 
@@ -135,11 +141,12 @@ def _to_be_named(
     tables: Transaction, filings: Filings, reports: str, last_good_batch: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The stored reports, and the names that earlier runs have not yet copied into them."""
-    stored = tables.located(_ENTITY_HISTORY).where(reports)
     new_names = filings.table(NAMES).where(above_mark("batch_id", last_good_batch))
-    return stored.selectExpr("*", f"{_BOTH_NAMES} AS stored_names"), new_names
+    return tables.read(_ENTITY_HISTORY).where(reports), new_names
 
 
-def _store_names(tables: Transaction, named: DataFrame) -> None:
-    changed = named.where(f"{_BOTH_NAMES} != stored_names")
-    tables.update(_ENTITY_HISTORY, changed.select("seq_id", FILE, *NAME_COLUMNS), ["seq_id"])
+def _store_names(tables: Transaction, documents: DataFrame, named: DataFrame) -> None:
+    names = named.selectExpr("seq_id", f"{_BOTH_NAMES} AS new_names")
+    changed = lookup(documents, names, ["seq_id"], "inner", where=f"new_names != {_BOTH_NAMES}", unique=True)
+    renamed = changed.drop(*NAME_COLUMNS).select("*", "new_names.*").drop("new_names")
+    tables.upsert(_ENTITY_HISTORY, renamed, ["seq_id"])

@@ -1,4 +1,4 @@
-"""Numbered JSON files that record which folders make up each stored table."""
+"""The pointer to a warehouse's current folders: the newest of a series of numbered JSON files."""
 
 import json
 import threading
@@ -7,39 +7,31 @@ from typing import Any
 from rowferry.sources.filesystem import Folder
 
 _SUBFOLDER = "commits"
-_COMMITS_PER_FULL_LISTING = 32
 
 
 class Commits:
-    """Named values that change together. Hold ``lock`` from reading them until adding a commit.
-
-    A commit holds only what it changes. Every so often one holds everything, so that opening a
-    long history reads only a few files.
-    """
+    """Named values that change together. Hold ``lock`` from reading them until adding a commit."""
 
     def __init__(self, folder: Folder):
         self.lock = threading.RLock()
         self._folder = folder
         self._values: dict[str, Any] = {}
         # Commits are numbered from 0 without gaps, so their count tells the newest.
-        newest = max(folder.count(_SUBFOLDER, "*.json") - 1, 0)
-        self._next = newest - newest % _COMMITS_PER_FULL_LISTING
+        self._next = max(folder.count(_SUBFOLDER, "*.json") - 1, 0)
 
     def latest(self) -> dict[str, Any]:
         """All values as last committed, by anyone. The result never changes afterwards."""
         with self.lock:
             while self._folder.exists(self._next_file()):
-                self._advance(json.loads(self._folder.read_text(self._next_file())))
+                self._values = json.loads(self._folder.read_text(self._next_file()))
+                self._next += 1
             return self._values
 
     def add(self, changes: dict[str, Any]) -> None:
         """Commit new values. This fails if another application has taken the next number."""
-        is_full = self._next % _COMMITS_PER_FULL_LISTING == 0
-        self._folder.write_text(self._next_file(), json.dumps(self._values | changes if is_full else changes))
-        self._advance(changes)
-
-    def _advance(self, changes: dict[str, Any]) -> None:
-        self._values = self._values | changes
+        values = self._values | changes
+        self._folder.write_text(self._next_file(), json.dumps(values))
+        self._values = values
         self._next += 1
 
     def _next_file(self) -> str:

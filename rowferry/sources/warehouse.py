@@ -1,60 +1,57 @@
 """Folders of plain files in which several tables change together or not at all.
 
-Spark writes every change to a new folder. One small commit file then names the folders that now
-make up each changed table, and readers see nothing else. A job that stops early has therefore
-changed nothing. An update rewrites only the files that hold an affected row, and retires them.
+Spark writes every change to a new folder, which is never altered. One small commit file then names
+the folders of each table, and readers see nothing else. A job that stops early has changed nothing.
+
+Rows carry the number of the write that added them. A later write removes or replaces rows by
+listing their keys, and reading leaves those out with an anti join. So a change writes as many rows
+as it changes. A table is written anew only when most of what it stores is out of date.
 
 One application may write to a warehouse at a time, from any number of threads.
 """
 
 import json
 import re
-import uuid
+import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property, partial
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.functions.fragments import listed, one_of, quote, quoted
+from rowferry.functions.fragments import quote, quoted
+from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import conform
 from rowferry.sources.commits import Commits
-from rowferry.sources.files import read_files, small_table, write_files
-from rowferry.sources.filesystem import Folder
-from rowferry.sources.scratch import scratch_scope, stage
+from rowferry.sources.files import measured, read_files, small_table, write_files
+from rowferry.sources.filesystem import Folder, TemporaryFolder
+from rowferry.sources.scratch import scratch_scope
 from rowferry.sources.tables import Source
 
-FILE = "_file"
-
 _TABLE, _NOTE = "table:", "note:"
+_WRITE_NO = "_write_no"
 _RECORDS_PER_LOG_FILE = 200
-_ROWS_IN_A_SMALL_PART = 100_000
-_SMALL_PARTS_TOLERATED = 16
-
-Change = Callable[[DataFrame], DataFrame]
-
+_ROWS_IN_A_SMALL_FOLDER = 100_000
+_SMALL_FOLDERS_TOLERATED = 16
 
-class _Part(TypedDict):
-    """One write to a table: its rows and files, and which of the files have been replaced since."""
-
-    rows: int
-    files: int
-    retired: list[str]
+# Folders, each with its number of rows.
+_Folders = dict[str, int]
 
 
 class _Table(TypedDict):
-    """A table as a commit records it, with its parts by their paths."""
+    """A table as a commit records it. ``removals`` are grouped by the JSON list of their key columns."""
 
     format: str
     schema: str
-    parts: dict[str, _Part]
+    writes: int
+    rows: _Folders
+    removals: dict[str, _Folders]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -71,7 +68,7 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows, read back from their files."""
-        return self._scan()
+        return self._scan().drop(_WRITE_NO)
 
 
 class Warehouse(Source):
@@ -82,13 +79,19 @@ class Warehouse(Source):
         super().__init__(spark, self.folder.path)
         self.file_format = file_format
         self._commits = Commits(self.folder)
+        self._own_folders: dict[str, TemporaryFolder] = {}
+        self._unused_since: dict[str, float] = {}
 
     def tables(self) -> list[str]:
         return sorted(self._committed())
 
     def read(self, table: str) -> DataFrame:
         """A table as it is now. Later commits do not change the returned DataFrame."""
-        return Transaction(self, self._committed()).read(table)
+        return self.current().read(table)
+
+    def current(self) -> "Transaction":
+        """All tables as they are now, for reading several as of the same commit."""
+        return Transaction(self, self._committed())
 
     def read_log(self, table: str, schema: str) -> DataFrame:
         """A log table, which is empty until its first record is committed."""
@@ -98,13 +101,22 @@ class Warehouse(Source):
         """A small value that a transaction committed along with its tables, or None."""
         return self._commits.latest().get(_NOTE + name)
 
-    def live_files(self, table: str) -> list[str]:
-        """The files that make up a table now. Older ones are never removed by this library."""
-        return [
-            self.folder / f"{path}/{name}"
-            for path, part in self._committed()[table]["parts"].items()
-            for name in sorted(set(self.folder.names(path)) - set(part["retired"]))
-        ]
+    def live_folders(self) -> set[str]:
+        """The folders, relative to the warehouse, that some table needs now."""
+        groups = (g for table in self._committed().values() for g in (table["rows"], *table["removals"].values()))
+        return {path for folders in groups for path in folders}
+
+    def clear_unused(self, grace: timedelta = timedelta()) -> None:
+        """Delete the folders that this very object wrote and that no table needs any more.
+
+        With a ``grace`` for running readers, they go only if a call that long ago found them unused.
+        """
+        with self._commits.lock:
+            moment = time.monotonic()
+            for path in self._own_folders.keys() - self.live_folders():
+                if moment - self._unused_since.setdefault(path, moment) >= grace.total_seconds():
+                    self._own_folders.pop(path).remove()
+                    del self._unused_since[path]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -114,16 +126,23 @@ class Warehouse(Source):
         """
         before = self._committed()
         changes = Transaction(self, dict(before))
-        with scratch_scope():
-            yield changes
-        changed = {name: table for name, table in changes.tables.items() if table != before.get(name)}
+        try:
+            with scratch_scope():
+                yield changes
+            changed = [name for name, table in changes.tables.items() if table != before.get(name)]
+            self._publish(changes, {name: changes.folded(name) for name in changed}, before)
+        finally:
+            with self._commits.lock:
+                self._own_folders.update(changes.new_folders)
+
+    def _publish(self, changes: "Transaction", changed: dict[str, _Table], before: dict[str, _Table]) -> None:
         with self._commits.lock:
             current = self._committed()
             for name in changed:
                 if current.get(name) != before.get(name) or name in changes.logs:
                     raise ConcurrentWriteError(f"{name} was changed by another writer")
-            for name, (schema, records) in changes.logs.items():
-                changed[name] = self._extended_log(name, current.get(name), schema, records)
+            for name in changes.logs:
+                changed[name] = self._extended_log(changes, name, current.get(name))
             notes = {_NOTE + name: note for name, note in changes.notes.items()}
             self._commits.add({_TABLE + name: table for name, table in changed.items()} | notes)
 
@@ -131,16 +150,16 @@ class Warehouse(Source):
         values = self._commits.latest().items()
         return {key.removeprefix(_TABLE): value for key, value in values if key.startswith(_TABLE)}
 
-    def _extended_log(self, name: str, log: _Table | None, schema: str, records: list) -> _Table:
-        parts = dict(log["parts"]) if log else {}
+    def _extended_log(self, changes: "Transaction", name: str, log: _Table | None) -> _Table:
+        schema, records = changes.logs[name]
+        folders = dict(log["rows"]) if log else {}
         text = "".join(json.dumps(record, default=str) + "\n" for record in records)
         # A short last file is carried over into the new one, so that a log stays in few files.
-        if parts and next(reversed(parts.values()))["rows"] < _RECORDS_PER_LOG_FILE:
-            text = self.folder.read_text(f"{parts.popitem()[0]}/log.json") + text
-        path = _new_path(name)
+        if folders and next(reversed(folders.values())) < _RECORDS_PER_LOG_FILE:
+            text = self.folder.read_text(f"{folders.popitem()[0]}/log.json") + text
+        path = changes.new_folder(name)
         self.folder.write_text(f"{path}/log.json", text)
-        parts[path] = _Part(rows=text.count("\n"), files=1, retired=[])
-        return _Table(format="json", schema=StructType.fromDDL(schema).json(), parts=parts)
+        return _Table(format="json", schema=schema, writes=0, rows=folders | {path: text.count("\n")}, removals={})
 
 
 class Transaction:
@@ -152,25 +171,28 @@ class Transaction:
         self.notes: dict[str, Any] = {}
         self.logs: dict[str, tuple[str, list]] = {}
         self.counts: dict[str, Counter] = defaultdict(Counter)
+        self.new_folders: dict[str, TemporaryFolder] = {}
 
     def exists(self, table: str) -> bool:
         """Whether the table exists, counting the changes so far."""
         return table in self.tables
 
     def read(self, table: str) -> DataFrame:
-        """The table with the changes so far. Spark skips its retired files without opening them."""
+        """The table with the changes so far."""
         if not self.exists(table):
             raise LookupError(f"no table {table} in {self.warehouse.location}")
-        return self._read_parts(table, self.tables[table]["parts"])
+        stored = self.tables[table]
+        rows = self._scan(stored, stored["rows"])
+        for key_list, folders in stored["removals"].items():
+            keys = json.loads(key_list)
+            removed = self._scan(stored, folders).selectExpr(*quoted(keys), f"{_WRITE_NO} AS _removed_in")
+            rows = lookup(rows, removed, keys, "anti", null_safe=keys, where=f"{_WRITE_NO} < _removed_in")
+        return rows.drop(_WRITE_NO)
 
     def row_count(self, table: str) -> int:
-        """The number of rows in a table, from the commits alone if no file has been retired."""
-        parts = self.tables[table]["parts"].values()
-        return self.read(table).count() if any(p["retired"] for p in parts) else sum(p["rows"] for p in parts)
-
-    def located(self, table: str) -> DataFrame:
-        """The table with a ``FILE`` column that names each row's file, to derive updates from."""
-        return _with_file(self.read(table))
+        """The number of rows in a table, from the commit alone if none has been removed."""
+        stored = self.tables[table]
+        return self.read(table).count() if stored["removals"] else sum(stored["rows"].values())
 
     def log(self, table: str, schema: str, record: Mapping[str, Any]) -> None:
         """Add one record to a log table, without starting a Spark job."""
@@ -189,102 +211,82 @@ class Transaction:
             del self.tables[table]
         return self.append(table, rows, **metrics)
 
-    def delete(self, table: str, condition: str) -> None:
-        """Remove the rows for which a SQL condition is true."""
-        self._delete(
-            table,
-            doomed=lambda rows: rows.where(condition),
-            kept=lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
-        )
-
-    def delete_keys(self, table: str, keys: DataFrame) -> None:
-        """Remove the rows that equal one of the distinct ``keys`` in its columns, nulls too."""
-        match = partial(lookup, table=keys, on=keys.columns, null_safe=keys.columns)
-        self._delete(table, doomed=partial(match, how="semi"), kept=partial(match, how="anti"))
-
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows, one per key, in place of the stored rows with their keys."""
-        if not self.exists(table):
-            self.append(table, rows)
-            return
-        fresh = stage(rows)
-        if fresh.metrics["row_count"]:
-            self.delete_keys(table, fresh.rows.selectExpr(*quoted(keys)))
-            self.append(table, fresh.rows)
+        """Store rows in place of any stored rows with their keys, nulls too, without reading the table."""
+        written = self._write(table, rows, {}, removes_by=keys if self.exists(table) else ())
+        self.counts[table]["updated"] += written.metrics["row_count"]
 
-    def update(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Give stored rows the other columns of the row of ``changes`` that has their key.
+    def delete(self, table: str, condition: str, deciding: Sequence[str] = ()) -> None:
+        """Remove the rows for which a SQL condition is true.
 
-        ``changes`` derives from :meth:`located`, with at most one row per key and file.
+        If the condition depends only on some ``deciding`` columns, just their values are written.
         """
-        assigned = [name for name in changes.columns if name not in (*keys, FILE)]
-        packed = changes.selectExpr(*quoted(keys), FILE, f"struct({listed(assigned)}) AS _new")
-        fresh = stage(packed, files=f"collect_set({FILE})")
-
-        def change(rows: DataFrame) -> DataFrame:
-            values = {n: F.expr(f"nvl2(_new, _new.{quote(n)}, {quote(n)})") for n in assigned}
-            met = lookup(_with_file(rows), fresh.rows, [*keys, FILE], null_safe=keys)
-            return met.withColumns(values).drop(FILE, "_new")
-
-        self._rewrite(table, fresh.metrics["files"], change)
-        self.counts[table]["updated"] += fresh.metrics["row_count"]
-
-    def compact(self, table: str) -> None:
-        """Merge a table's small parts, once many appends have left enough of them."""
-        parts = self.tables[table]["parts"]
-        small = {path: part for path, part in parts.items() if part["rows"] < _ROWS_IN_A_SMALL_PART}
-        if len(small) > _SMALL_PARTS_TOLERATED:
-            rows = self._read_parts(table, small).coalesce(len(small) // _SMALL_PARTS_TOLERATED)
-            self._set_parts(table, {path: part for path, part in parts.items() if path not in small})
-            self._write(table, rows, {})
-
-    def _delete(self, table: str, doomed: Change, kept: Change) -> None:
         if self.exists(table):
-            per_file = dict(doomed(self.located(table)).groupBy(FILE).count().collect())
-            self._rewrite(table, per_file.keys(), kept)
-            self.counts[table]["deleted"] += sum(per_file.values())
-
-    def _rewrite(self, table: str, files: Collection[str], change: Change) -> None:
-        """Retire some files of a table, and add what ``change`` makes of their rows."""
-        if not files:
-            return
-        parts = deepcopy(self.tables[table]["parts"])
-        for file in files:
-            path, _, name = file.rpartition("/")
-            parts[path]["retired"].append(name)
-        self._set_parts(table, {path: p for path, p in parts.items() if len(p["retired"]) < p["files"]})
-        self._write(table, change(self._scan(self.tables[table], files)), {})
-
-    def _write(self, table: str, rows: DataFrame, metrics: dict[str, str]) -> Written:
-        folder, path = self.warehouse.folder, _new_path(table)
-        new = _Table(format=self.warehouse.file_format, schema=rows.schema.toNullable().json(), parts={})
-        stored = self.tables.get(table, new)
-        rows = conform(rows, StructType.fromJson(json.loads(stored["schema"])))
-        measures = write_files(rows, folder / path, stored["format"], **metrics)
-        if measures["row_count"] or not stored["parts"]:
-            part = _Part(rows=measures["row_count"], files=folder.count(path, "part-*"), retired=[])
-            self.tables[table] = stored | {"parts": stored["parts"] | {path: part}}
-        return Written(partial(self._scan, stored, [path]), measures)
+            doomed = self.read(table).where(condition)
+            self._remove(table, doomed, deciding or doomed.columns)
 
-    def _set_parts(self, table: str, parts: dict[str, _Part]) -> None:
-        self.tables[table] = self.tables[table] | {"parts": parts}
-
-    def _read_parts(self, table: str, parts: dict[str, _Part]) -> DataFrame:
-        rows = self._scan(self.tables[table], parts)
-        retired = [name for part in parts.values() for name in part["retired"]]
-        return rows.where(f"NOT {one_of('_metadata.file_name', retired)}") if retired else rows
+    def delete_keys(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows that equal one of the ``keys`` in its columns, nulls too."""
+        if self.exists(table):
+            names = keys.columns
+            self._remove(table, lookup(self.read(table), keys, names, "semi", null_safe=names), names)
+
+    def new_folder(self, table: str) -> str:
+        """The relative path of a folder that nobody has used yet."""
+        readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:100] or "table"
+        folder = TemporaryFolder(self.warehouse.spark, self.warehouse.folder / f"data/{readable}", "rows")
+        path = folder.path.removeprefix(self.warehouse.folder / "")
+        self.new_folders[path] = folder
+        return path
+
+    def folded(self, table: str) -> _Table:
+        """The table as it is to be committed: written anew if mostly outdated, and in few folders."""
+        stored = self.tables[table]
+        if 2 * sum(sum(folders.values()) for folders in stored["removals"].values()) > sum(stored["rows"].values()):
+            live = self.read(table)
+            self.tables[table] = stored | {"rows": {}, "removals": {}}
+            self._write(table, live, {})
+            return self.tables[table]
+        removals = {keys: self._gathered(table, folders) for keys, folders in stored["removals"].items()}
+        return stored | {"rows": self._gathered(table, stored["rows"]), "removals": removals}
+
+    def _gathered(self, table: str, folders: _Folders) -> _Folders:
+        small = [path for path, rows in folders.items() if rows < _ROWS_IN_A_SMALL_FOLDER]
+        if len(small) <= _SMALL_FOLDERS_TOLERATED:
+            return folders
+        stored, merged = self.tables[table], self.new_folder(table)
+        measures = write_files(self._scan(stored, small).coalesce(1), self.warehouse.folder / merged, stored["format"])
+        return {path: rows for path, rows in folders.items() if path not in small} | {merged: measures["row_count"]}
+
+    def _remove(self, table: str, doomed: DataFrame, keys: Sequence[str]) -> None:
+        found, observation = measured(aggregate(doomed, keys, _copies="count(1)"), removed="sum(_copies)")
+        only_keys = found.selectExpr(*(quote(n) if n in keys else f"NULL AS {quote(n)}" for n in doomed.columns))
+        if self._write(table, only_keys, {}, removes_by=keys, adds=False).metrics["row_count"]:
+            self.counts[table]["deleted"] += observation.get["removed"]
+
+    def _write(
+        self, table: str, rows: DataFrame, metrics: dict[str, str], removes_by: Sequence[str] = (), adds: bool = True
+    ) -> Written:
+        if not self.exists(table):
+            schema = rows.schema.toNullable().toDDL()
+            self.tables[table] = _Table(format=self.warehouse.file_format, schema=schema, writes=0, rows={}, removals={})
+        stored, path = self.tables[table].copy(), self.new_folder(table)
+        stored["writes"] += 1
+        fitted = conform(rows, StructType.fromDDL(stored["schema"]))
+        numbered = fitted.selectExpr("*", f"{stored['writes']}L AS {_WRITE_NO}")
+        measures = write_files(numbered, self.warehouse.folder / path, stored["format"], **metrics)
+        if count := measures["row_count"]:
+            if adds:
+                stored["rows"] = stored["rows"] | {path: count}
+            if removes_by:
+                key_list = json.dumps(list(removes_by))
+                removals = stored["removals"]
+                stored["removals"] = removals | {key_list: removals.get(key_list, {}) | {path: count}}
+            self.tables[table] = stored
+        return Written(partial(self._scan, stored, [path]), measures)
 
     def _scan(self, table: _Table, paths: Collection[str]) -> DataFrame:
-        full_paths = [self.warehouse.folder / path for path in sorted(paths)]
-        schema = StructType.fromJson(json.loads(table["schema"]))
-        return read_files(self.warehouse.spark, full_paths, table["format"], schema)
-
-
-def _new_path(table: str) -> str:
-    readable = re.sub(r"[^A-Za-z0-9]+", "_", table).strip("_")[:100] or "table"
-    return f"data/{readable}/{uuid.uuid4().hex}"
-
-
-def _with_file(scan: DataFrame) -> DataFrame:
-    """Add each row's file, as the three folders of :func:`_new_path` and its own name."""
-    return scan.selectExpr("*", f"substring_index(_metadata.file_path, '/', -4) AS {FILE}")
+        spark, schema = self.warehouse.spark, f"{table['schema']}, {_WRITE_NO} bigint"
+        if not paths:
+            return small_table(spark, schema, [])
+        return read_files(spark, [self.warehouse.folder / path for path in paths], table["format"], schema)

@@ -1,6 +1,7 @@
 """Read files as they arrive, and commit each arrival to a warehouse exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from rowferry.sources.files import read_options
 from rowferry.sources.warehouse import Transaction, Warehouse
 
 _QUERY_ID = "sql.streaming.queryId"
+_GRACE_FOR_READERS = timedelta(days=1)
 
 
 def read_arrivals(
@@ -37,6 +39,7 @@ def commit_arrivals(
     It runs ``every`` so often, such as ``"1 minute"``, or else stops once it has caught up. The
     checkpoint lives in the warehouse under the query's ``name``. Spark repeats the last arrival
     after a stop, so its number is committed along with its rows and a repeat changes nothing.
+    Folders that the query wrote and later replaced are deleted after a day.
     """
     note = f"stream/{name}"
 
@@ -53,9 +56,8 @@ def commit_arrivals(
         arrival.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         with warehouse.transaction() as tables:
             apply(tables, arrival)
-            for table in list(tables.counts):
-                tables.compact(table)
             tables.notes[note] = {"query_id": query_id, "arrival": number}
+        warehouse.clear_unused(_GRACE_FOR_READERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)

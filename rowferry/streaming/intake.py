@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.joins import blanks_for_nulls, join_blank_safe, narrowed_to, without_stored
+from rowferry.operators.joins import blanks_for_nulls, in_range_of, join_blank_safe, narrowed_to, without_stored
 from rowferry.operators.rows import union_all
 from rowferry.plans.filings import BODY, DOMESTIC, SENDER
 from rowferry.sources.scratch import stage
@@ -22,6 +22,7 @@ def stream_approval_gate(
 
     Either side may come first by any delay, so no watermark could bound the state of a stream
     join. What waits is kept in stored tables instead: ``held_changes`` and ``approved_bodies``.
+    An arrival reads only those of their files that overlap its own batches and sequence numbers.
     """
     granted = blanks_for_nulls(approvals.where("process_flag = 'Y'"), SENDER).select(*BODY)
     both = changes.selectExpr("struct(*) AS change").unionByName(
@@ -31,13 +32,16 @@ def stream_approval_gate(
     def release(tables: Transaction, arrival: DataFrame) -> None:
         new_approvals = arrival.where("approval IS NOT NULL").select("approval.*").distinct()
         just_approved = tables.append(APPROVED, new_approvals)
-        new = arrival.where("change IS NOT NULL").select("change.*").distinct()
+        delivered = arrival.where("change IS NOT NULL").select("change.*")
+        new = delivered.distinct()
         if tables.exists(RELEASED):
             seen = union_all(tables.read(name).select("seq_id") for name in (RELEASED, HELD))
-            new = without_stored(new, seen, ["seq_id"])
-            freed = join_blank_safe(tables.read(HELD), just_approved.rows, BODY, SENDER, "semi")
+            new = without_stored(new, in_range_of(seen, delivered, "seq_id"), ["seq_id"])
+            held = in_range_of(tables.read(HELD), just_approved.rows, "batch_id")
+            freed = join_blank_safe(held, just_approved.rows, BODY, SENDER, "semi")
             tables.delete_keys(HELD, tables.append(RELEASED, freed).rows.select("seq_id"))
-        approved = narrowed_to(tables.read(APPROVED), new, ["body_id"]).selectExpr("*", "true AS _go")
+        same_batches = in_range_of(tables.read(APPROVED), delivered, "batch_id")
+        approved = narrowed_to(same_batches, delivered, ["body_id"]).selectExpr("*", "true AS _go")
         checked = stage(join_blank_safe(new, approved.distinct(), BODY, SENDER)).rows
         may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
         tables.append(RELEASED, checked.where(may_pass).drop("_go"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowferry.functions.fingerprints import hash_of
 from rowferry.functions.fragments import all_filled, quoted
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.joins import lookup, narrowed_to
+from rowferry.operators.joins import in_range_of, lookup, narrowed_to
 from rowferry.operators.pairs import TablePair
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
@@ -23,6 +23,7 @@ def stream_reconcile(
     The ``verdict`` is ``no_key``, ``missing_in_source``, ``identical`` or ``changed``. Counts per
     group and verdict are kept in ``<name>_counts``, and the rows that are not identical in
     ``<name>_differences``. The source is read once, into a narrow table of keys and row hashes.
+    That table is sorted by key, and an arrival reads only the range of its own keys.
     """
     keys, counts, index = pair.keys, f"{name}_counts", f"{name}_source_hashes"
     content = f"{hash_of(pair.source.schema)} AS _hash"
@@ -30,8 +31,9 @@ def stream_reconcile(
     def check(tables: Transaction, arrival: DataFrame) -> None:
         if not tables.exists(index):
             keyed = pair.source.where(all_filled(keys))
-            tables.append(index, keyed.selectExpr(*quoted(keys), content).distinct())
-        verdicts = _with_verdicts(arrival.selectExpr("*", content), tables.read(index), keys)
+            tables.append(index, keyed.selectExpr(*quoted(keys), content).distinct().orderBy(*quoted(keys)))
+        nearby = in_range_of(tables.read(index), arrival, keys[0])
+        verdicts = _with_verdicts(arrival.selectExpr("*", content), nearby, keys)
         tables.append(f"{name}_differences", verdicts.where("verdict != 'identical'"))
         group = [*group_by, "verdict"]
         tally = aggregate(verdicts, group, row_count="count(1)")

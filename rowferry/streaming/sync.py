@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.functions.fragments import all_filled, quote, quoted
+from rowferry.functions.fragments import all_filled, quoted
 from rowferry.operators.grouping import latest_per_key
-from rowferry.operators.joins import without_stored
+from rowferry.operators.joins import lookup
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
 
+# Recent changes are folded into the table when they have grown to this share of it.
+_FOLD_AT = 0.25
+
 
 def continuous_sync(
     changes: DataFrame,
@@ -22,22 +25,40 @@ def continuous_sync(
 ) -> StreamingQuery:
     """Keep, per key, the change with the highest sequence number; read it with :func:`synced_rows`.
 
+    An arrival is appended to ``<table>_recent`` without reading the table, so its cost does not
+    grow with the table. Folding the recent changes in costs at most five written rows per change.
+
     A delete stays behind as a tombstone, so an older change that arrives later cannot bring its
     key back. Rows without a key or with an unknown ``op_type`` go to ``<table>_quarantine``.
     """
     is_usable = f"({all_filled(keys)} AND op_type IN ('I', 'A', 'D')) IS TRUE"
+    recent = f"{table}_recent"
 
     def merge(tables: Transaction, arrival: DataFrame) -> None:
+        tables.notes[f"sync/{table}"] = {"keys": list(keys), "sequence": sequence}
         tables.append(f"{table}_quarantine", arrival.where(f"NOT ({is_usable})"))
         winners = latest_per_key(arrival.where(is_usable), keys, [sequence])
-        if tables.exists(table):
-            stored = tables.read(table).selectExpr(*quoted(keys), f"{quote(sequence)} AS _stored")
-            winners = without_stored(winners, stored, keys, f"_stored >= {quote(sequence)}")
-        tables.upsert(table, winners, keys)
+        tables.append(recent if tables.exists(table) else table, winners)
+        if tables.exists(recent) and tables.row_count(recent) > _FOLD_AT * tables.row_count(table):
+            tables.replace(table, _newest_changes(tables, table, keys, sequence))
+            tables.replace(recent, winners.limit(0))
 
     return commit_arrivals(changes, warehouse, table, merge, every)
 
 
 def synced_rows(warehouse: Warehouse, table: str) -> DataFrame:
-    """The synchronised table without its tombstones."""
-    return warehouse.read(table).where("op_type != 'D'")
+    """The synchronised table as of its last arrival, without its tombstones."""
+    if not (settings := warehouse.note(f"sync/{table}")):
+        raise LookupError(f"nothing has been synchronised to {table} in {warehouse.location}")
+    return _newest_changes(warehouse.current(), table, **settings).where("op_type != 'D'")
+
+
+def _newest_changes(tables: Transaction, table: str, keys: Sequence[str], sequence: str) -> DataFrame:
+    """Only the keys with a recent change are decided anew; all others pass through."""
+    settled = tables.read(table)
+    if not tables.exists(f"{table}_recent"):
+        return settled
+    recent = tables.read(f"{table}_recent")
+    changed_keys = recent.selectExpr(*quoted(keys)).distinct()
+    rivals, others = (lookup(settled, changed_keys, keys, how, unique=True) for how in ("semi", "anti"))
+    return others.unionByName(latest_per_key(rivals.unionByName(recent), keys, [sequence]))

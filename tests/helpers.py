@@ -5,9 +5,11 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +52,11 @@ def assert_holds(stored: DataFrame, data_dir: str, statement: str) -> None:
     assert found == expected, f"extra {list(found - expected)[:5]}, lacking {list(expected - found)[:5]}"
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.collect()

@@ -16,7 +16,7 @@ from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming import intake, reconcile, sync
 from rowferry.streaming.arrivals import read_arrivals
 from rowferry.streaming.history import stream_history
-from tests.helpers import assert_holds, bag
+from tests.helpers import assert_holds, bag, rows_on_disk
 
 
 class _StopsAfterCommit(Warehouse):
@@ -74,6 +74,20 @@ def test_a_late_change_does_not_undo_a_delete(tmp_path, warehouse):
     assert bag(sync.synced_rows(warehouse, "t")) == bag([("b", 3, "A")])
 
 
+def test_a_small_arrival_writes_only_its_own_rows(spark, tmp_path, warehouse):
+    def deliver(keys, seq_id):
+        changes = keys.selectExpr("id", f"{seq_id} AS seq_id", f"IF({seq_id} = 2, 'D', 'I') AS op_type")
+        changes.write.parquet(str(tmp_path / "in"), mode="append")
+        arrivals = read_arrivals(spark, str(tmp_path / "in"), changes.schema)
+        sync.continuous_sync(arrivals, warehouse, "t", ["id"]).awaitTermination()
+        return rows_on_disk(warehouse.location)
+
+    assert deliver(spark.range(200_000), 0) == 200_000
+    assert deliver(spark.range(0, 200_000, 2000), 2) == 200_100
+    assert deliver(spark.range(0, 100_000, 1000), 1) == 200_200
+    assert bag(sync.synced_rows(warehouse, "t").groupBy("seq_id").count()) == bag([(0, 199_850), (1, 50)])
+
+
 def test_tables_built_under_another_checkpoint_are_not_touched(spark, odd_dir, warehouse):
     with warehouse.transaction() as tables:
         tables.notes["stream/t"] = {"query_id": None, "arrival": 5}

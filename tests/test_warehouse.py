@@ -1,5 +1,7 @@
-"""Stored tables: all-or-nothing changes, small rewrites, run control and scratch space."""
+"""Stored tables: all-or-nothing changes, small writes, run control and scratch space."""
 
+import tempfile
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,8 +11,8 @@ import pytest
 from rowferry.session import run_side_by_side
 from rowferry.sources import scratch
 from rowferry.sources.run_control import last_good_batch, logged_job, redact, run_log
-from rowferry.sources.warehouse import FILE, ConcurrentWriteError, Warehouse
-from tests.helpers import bag
+from rowferry.sources.warehouse import ConcurrentWriteError, Warehouse
+from tests.helpers import bag, rows_on_disk, table
 
 
 def test_a_failing_job_changes_no_table_and_is_logged(spark, warehouse):
@@ -31,39 +33,55 @@ def test_a_failing_job_changes_no_table_and_is_logged(spark, warehouse):
     )
 
 
-def test_changes_rewrite_only_the_files_they_touch(spark, warehouse):
+def test_changes_write_only_the_rows_they_change(spark, warehouse):
     with warehouse.transaction() as tables:
         tables.append("t", spark.range(0, 8, 1, 4).selectExpr("id", "'old' AS v"))
-    snapshot, files = warehouse.read("t"), warehouse.live_files("t")
+    snapshot, folders = warehouse.read("t"), warehouse.live_folders()
     with warehouse.transaction() as tables:
-        changes = tables.located("t").where("id = 0").selectExpr("id", FILE, "string(NULL) AS v")
-        tables.update("t", changes, ["id"])
+        tables.upsert("t", tables.read("t").where("id = 0").selectExpr("id", "string(NULL) AS v"), ["id"])
         tables.delete("t", "id > 5 AND v = 'old'")
 
     assert bag(warehouse.read("t")) == bag([(0, None), *((n, "old") for n in range(1, 6))])
-    assert set(warehouse.live_files("t")) & set(files) == set(files[1:3])
+    assert tables.counts["t"] == {"updated": 1, "deleted": 2}
+    assert folders < warehouse.live_folders() and rows_on_disk(warehouse.location) == 8 + 3
     assert snapshot.where("v = 'old'").count() == 8
 
 
-def test_retired_files_are_never_opened(spark, warehouse):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_removed_key_can_come_back(spark, tmp_path, file_format):
+    warehouse, others = Warehouse(spark, str(tmp_path), file_format), [(n, "other") for n in range(2, 12)]
     with warehouse.transaction() as tables:
-        tables.append("t", spark.range(0, 4, 1, 2))
-    first_file = Path(warehouse.live_files("t")[0])
+        tables.append("t", table(spark, "k int, v string", [(1, "a"), (1, "a"), (None, "b"), *others]))
+        tables.delete_keys("t", table(spark, "k int", [(1,), (None,), (99,)]))
+        tables.append("t", table(spark, "k int, v string", [(1, "again")]))
+    assert bag(warehouse.read("t")) == bag([(1, "again"), *others])
+    assert tables.counts["t"]["deleted"] == 3
+
+
+def test_small_folders_are_merged_in_their_order(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rowferry.sources.warehouse._SMALL_FOLDERS_TOLERATED", 2)
     with warehouse.transaction() as tables:
-        tables.delete("t", "id = 0")
-    first_file.write_text("deliberately corrupted for the test")
-    assert bag(warehouse.read("t")) == bag(zip(range(1, 4)))
+        tables.append("t", spark.range(12).selectExpr("id", "0 AS v"))
+        for version in (1, 2, 3):
+            tables.upsert("t", spark.range(version, 4).selectExpr("id", f"{version} AS v"), ["id"])
+    assert len(warehouse.live_folders()) == 2
+    assert bag(warehouse.read("t")) == bag((n, n if n < 4 else 0) for n in range(12))
 
 
-def test_small_parts_are_merged(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("rowferry.sources.warehouse._SMALL_PARTS_TOLERATED", 3)
+def test_outdated_rows_are_folded_away_and_cleared_by_their_writer_only(spark, warehouse):
+    with warehouse.transaction() as tables:
+        tables.append("t", spark.range(10))
+    with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
+        tables.append("t", spark.range(100)).metrics["row_count"] //= 0
     with warehouse.transaction() as tables:
-        for start in (0, 4, 8):
-            tables.append("t", spark.range(start, start + 4, 1, 2))
-        tables.delete("t", "id = 0")
-        tables.compact("t")
-    assert len(warehouse.live_files("t")) == 1
-    assert bag(warehouse.read("t")) == bag(zip(range(1, 12)))
+        tables.delete("t", "id >= 3")
+
+    Warehouse(spark, warehouse.location).clear_unused()
+    warehouse.clear_unused(grace=timedelta(hours=1))
+    assert rows_on_disk(warehouse.location) == 10 + 100 + 7 + 3
+    warehouse.clear_unused()
+    assert rows_on_disk(warehouse.location) == 3
+    assert bag(warehouse.read("t")) == bag(zip(range(3)))
 
 
 def test_two_writers_cannot_both_change_a_table(spark, warehouse):
@@ -92,7 +110,7 @@ def test_rows_must_fit_their_table(spark, warehouse):
 
 def test_staged_rows_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
     outside = scratch.stage(spark.range(1)).rows
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or tempfile.gettempdir()
     with scratch.scratch_scope():
         (staged,) = run_side_by_side(spark, [lambda: scratch.stage(spark.range(5), total="sum(id)")])
         file = Path(urlparse(staged.rows.inputFiles()[0]).path)
@@ -102,6 +120,11 @@ def test_staged_rows_live_in_the_checkpoint_folder_until_their_scope_ends(spark)
     assert outside.count() == 1
 
 
+def test_a_local_session_gets_scratch_space_without_being_changed():
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch._fallback_folder(local) == f"file:{tempfile.gettempdir()}"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
