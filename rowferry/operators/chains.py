@@ -7,12 +7,13 @@ loop ends when it has proved that all remaining rows lead into a cycle.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import quote, quoted
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup, narrowed_to
 from rowferry.operators.rows import union_all
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import Staged, stage
 
 _JUMPS_PER_PASS = 3
 
@@ -78,32 +79,43 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
 
     ``edges`` has a row for every node, with a null ``needs`` for one that needs nothing.
 
-    This shrinks the graph without ever adding an edge. An edge to a settled node turns into a
-    lower bound on the depth. An edge to a node that waits for just one other is redirected to
-    that one, which halves every chain in each pass.
+    This shrinks the graph without ever adding an edge. An edge to a node that waits for just one
+    other is redirected to that one, which halves every chain in each pass. Then each edge to a
+    settled node turns into a lower bound on the depth, and the settled nodes leave the graph.
     """
     state = edges.selectExpr("node", "needs", "1L AS steps", "0L AS depth", "true AS _advanced")
+    passes: list[Staged] = []
     while True:
-        staged = stage(state, waiting="count(needs)", advanced="count_if(_advanced)")
+        passes.append(staged := stage(state, waiting="count(needs)", advanced="count_if(_advanced)"))
+        if not staged.metrics["waiting"] or not staged.metrics["advanced"]:
+            break
         nodes = aggregate(
             staged.rows,
             ["node"],
             _depth="max(depth)",
             _needs="min(needs)",
             _steps="max(steps) FILTER (WHERE needs IS NOT NULL)",
-            _is_simple="min(needs) <=> max(needs)",
+            _is_simple="min(needs) = max(needs)",
         )
-        if not staged.metrics["waiting"] or not staged.metrics["advanced"]:
-            return nodes.selectExpr("node", "IF(_needs IS NULL, _depth, NULL) AS depth")
-        # Steps around a cycle double for ever; no real path is longer than the number of rows.
-        longest = staged.metrics["row_count"]
-        state = lookup(staged.rows, nodes.where("_is_simple"), {"needs": "node"}).selectExpr(
+        settled = nodes.where("_needs IS NULL").select("node", "_depth")
+        unsettled = lookup(staged.rows, settled, ["node"], "anti")
+        # Steps around a cycle double for ever; no real path is longer than the number of edges.
+        redirected = lookup(unsettled, nodes.where("_is_simple"), {"needs": "node"}).selectExpr(
             "node",
-            "IF(_is_simple, _needs, needs) AS needs",
-            f"least(steps + coalesce(_steps, 0), {longest}) AS steps",
+            "coalesce(_needs, needs) AS needs",
+            f"least(steps + coalesce(_steps, 0), {passes[0].metrics['row_count']}) AS steps",
             "greatest(depth, steps + _depth) AS depth",
-            "_is_simple AND _needs IS NULL AS _advanced",
         )
+        met = lookup(redirected, settled, {"needs": "node"})
+        state = aggregate(
+            met.withColumn("needs", F.expr("IF(_depth IS NULL, needs, NULL)")),
+            ["node", "needs"],
+            steps="max(steps)",
+            depth="max(greatest(depth, steps + _depth))",
+            _advanced="count(_depth) > 0",
+        )
+    earlier = (done.rows.withColumn("needs", F.lit(None)) for done in passes[:-1])
+    return aggregate(union_all([staged.rows, *earlier]), ["node"], depth="IF(count(needs) = 0, max(depth), NULL)")
 
 
 def _jump(

@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rowferry.functions.fingerprints import hash_of
-from rowferry.functions.fragments import all_filled, as_rows, literal, quoted
+from rowferry.functions.fragments import all_filled, as_rows, literal, one_of, quoted
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.profiles import count_values
 from rowferry.sources.files import small_table
+from rowferry.sources.scratch import stage
 
 # Parts of a column name that suggest a key to a person, and those trusted without one.
 SUGGESTING_NAME_PARTS = ("id", "pk", "key", "code", "num", "no")
 TRUSTED_NAME_PARTS = ("empno", "id", "key", "pk", "num")
 SUGGESTIONS = 3
 
-_MOST_CANDIDATE_COLUMNS = 12
-# Testing every set on the sample costs as much as testing this many on the whole table.
-_SAMPLE_EFFORT = 5
+# These steer the work and change no result.
+_SAMPLE_SHARE = 0.02
+_SETS_PER_PASS = 64
+_WITNESSES_PER_SET = 8
+
+ColumnSet = frozenset[str]
 
 
 def guess_key(columns: Sequence[str]) -> str:
@@ -39,64 +43,59 @@ def minimal_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     Returns ``key_columns``, ``key_size`` and ``rows_with_null``. Exact copies count as one row.
 
-    Each pass over the table tests the smallest sets that could still be keys, and a set that fails
-    takes all its subsets with it. Most hopeless sets already fail on a sample, which is tried first
-    to save work; a set is accepted only after it has held for the whole table.
+    The search starts from single columns. A set that fails yields pairs of rows that agree in it,
+    and a key must hold a column in which such a pair differs; the next sets are built from that.
+    A sample is searched first to save work. A set is accepted only if it holds for the whole table.
     """
-    if len(candidates) > _MOST_CANDIDATE_COLUMNS:
-        raise ValueError(f"choose at most {_MOST_CANDIDATE_COLUMNS} candidate columns")
-    columns = sorted(candidates)
-    # A set of columns is an integer with one bit for each, and sorts after all its subsets.
-    all_sets = range(1, 2 ** len(columns))
-    sample = rows.sample(min(_SAMPLE_EFFORT / len(all_sets), 1.0), seed=1)
-    undecided = _still_open(all_sets, _clashing(sample, columns, all_sets), keys=[])
-    keys: list[int] = []
-    while undecided:
-        smallest = [one for one in undecided if not any(o != one and _within(o, one) for o in undecided)]
-        # Until a key is known, the largest set is tested too: if it fails, there is none.
-        failed = _clashing(rows, columns, smallest if keys else [*smallest, undecided[-1]])
-        keys += [one for one in smallest if one not in failed]
-        undecided = _still_open(undecided, failed, keys)
-    return _describe(rows, [[c for bit, c in enumerate(columns) if key >> bit & 1] for key in keys])
+    hopeful = [ColumnSet([name]) for name in sorted(set(candidates))]
+    for searched in (stage(rows.sample(_SAMPLE_SHARE, seed=1)).rows, rows):
+        proven: set[ColumnSet] = set()
+        while tested := [one for one in hopeful if one not in proven][:_SETS_PER_PASS]:
+            for differing in _counterexamples(searched, sorted(set(candidates)), tested):
+                hopeful = _extended(hopeful, differing)
+            proven.update(tested)
+    return _describe(rows, [sorted(key) for key in hopeful])
 
 
 def _named_like(columns: Sequence[str], parts: Sequence[str]) -> list[str]:
     return [name for name in columns if any(p in name.lower() for p in parts)] or [columns[0]]
 
 
-def _within(part: int, whole: int) -> bool:
-    return part & whole == part
-
-
-def _still_open(column_sets: Sequence[int], failed: set[int], keys: Sequence[int]) -> list[int]:
-    """The sets that neither lie within a failed one nor hold a key."""
-    unrefuted = (one for one in column_sets if not any(_within(one, other) for other in failed))
-    return [one for one in unrefuted if not any(_within(key, one) for key in keys)]
+def _extended(hopeful: Sequence[ColumnSet], differing: ColumnSet) -> list[ColumnSet]:
+    """The smallest sets that contain a hopeful one and one of the differing columns."""
+    unaffected = [one for one in hopeful if one & differing]
+    grown = (one | {name} for one in hopeful if not one & differing for name in sorted(differing))
+    return unaffected + [one for one in grown if not any(other <= one for other in unaffected)]
 
 
-def _clashing(rows: DataFrame, columns: Sequence[str], column_sets: Sequence[int]) -> set[int]:
-    """The sets of columns in which some two different rows agree.
+def _counterexamples(rows: DataFrame, columns: Sequence[str], tested: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """For each set in which two different rows agree, the columns in which a few such pairs differ.
 
     Any two rows of the table could collide here, so a set's values are hashed to 128 bits. Each
     column is hashed only once, with a salt of its own, and a set combines those of its columns.
     """
-    bits, halves = range(len(columns)), ("high", "low")
+    halves = ("high", "low")
     hashes = [
-        f"{hash_of([rows.schema[columns[bit]]], salt=2 * bit + number)} AS {half}{bit}"
+        f"{hash_of([rows.schema[name]], salt=2 * place + number)} AS {half}{place}"
+        for place, name in enumerate(columns)
         for number, half in enumerate(halves)
-        for bit in bits
     ]
-    combined = [
-        " ^ ".join(f"({half}{bit} * bit_get(tested, {bit}))" for bit in bits) + f" AS {half}"
-        for half in halves
-    ]
-    identities = (
-        rows.selectExpr(f"{hash_of(rows.schema)} AS content", *hashes)
-        .selectExpr("*", f"explode(array({', '.join(map(str, column_sets))})) AS tested")
-        .selectExpr("tested", "content", *combined)
+    hashed = rows.selectExpr(f"{hash_of(rows.schema)} AS content", *hashes)
+    identities = as_rows(
+        {"set_no": str(number), **{h: " ^ ".join(f"{h}{columns.index(n)}" for n in sorted(one)) for h in halves}}
+        for number, one in enumerate(tested)
+    )
+    groups = aggregate(
+        hashed.selectExpr("content", identities), ["set_no", *halves], one="min(content)", other="max(content)"
     )
-    groups = aggregate(identities, ["tested", "high", "low"], clash="min(content) != max(content)")
-    return {row.tested for row in groups.where("clash").select("tested").distinct().collect()}
+    clashes = groups.where("one != other").selectExpr("*", f"pmod(low, {_WITNESSES_PER_SET}) AS draw")
+    pairs = {row.pair for row in aggregate(clashes, ["set_no", "draw"], pair="min(struct(one, other))").collect()}
+    if not pairs:
+        return []
+    witnesses = hashed.where(one_of("content", sorted({content for pair in pairs for content in pair})))
+    cells = {row.content: list(zip(row[1::2], row[2::2])) for row in witnesses.distinct().collect()}
+    found = {ColumnSet(n for n, a, b in zip(columns, cells[one], cells[other]) if a != b) for one, other in pairs}
+    return sorted(found, key=lambda differing: (len(differing), sorted(differing)))
 
 
 def _describe(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

@@ -19,6 +19,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import TablePair
 from rowferry.sources.scratch import stage
 
+# This only picks the cheaper of two searches that find the same link.
 _ROWS_IN_A_SMALL_BLOCK = 8
 _UNTRAINED_SURVIVAL, _UNTRAINED_CHANCE = 0.9, 0.1
 
@@ -42,13 +43,13 @@ class ColumnOdds:
 
     @property
     def agreement_weight(self) -> float:
-        """The log odds that an agreement adds."""
-        return math.log(self.survival / self.chance)
+        """The log odds that an agreement adds; it never speaks against a link."""
+        return max(math.log(self.survival / self.chance), 0.0)
 
     @property
     def disagreement_weight(self) -> float:
-        """The log odds that a disagreement adds."""
-        return math.log((1 - self.survival) / (1 - self.chance))
+        """The log odds that a disagreement adds; it never speaks for a link."""
+        return min(math.log((1 - self.survival) / (1 - self.chance)), 0.0)
 
 
 def identifiable_records(pair: TablePair) -> Records:
@@ -105,8 +106,8 @@ def learn_odds(records: Records, training_keys: str = "true") -> list[ColumnOdds
 def link_records(records: Records, odds: Sequence[ColumnOdds], damaged: int = 2) -> DataFrame:
     """Per ``target_key``: the likeliest ``source_key`` and its probability as ``score``, or nulls.
 
-    A source row that differs in at most ``damaged`` columns is always found and accepted. A more
-    distant one is accepted if it agrees in over 60% of the columns and is likelier than not.
+    The choice is among all source rows that differ in at most ``damaged`` columns, however many rows
+    look alike, and ties go to the lowest key. A row that differs in more is never linked.
     """
     same = [f"source_cells[{n}] = target_cells[{n}]" for n in range(records.width)]
     evidence = " + ".join(
@@ -114,21 +115,11 @@ def link_records(records: Records, odds: Sequence[ColumnOdds], damaged: int = 2)
         for agrees, o in zip(same, odds)
     )
     prior = literal(-math.log(max(records.source_count, 1)))
-    scored = _candidates(records, odds, damaged).selectExpr(
-        "target_key",
-        "source_key",
-        f"-({prior} + {evidence}) AS doubt",
-        f"{' + '.join(f'int(NOT {agrees})' for agrees in same)} AS differing",
-    )
-    # The standings sort from best to worst.
-    standing = f"""CASE WHEN differing <= {damaged} THEN 'close'
-                        WHEN doubt < 0 AND differing < {0.4 * records.width} THEN 'likely'
-                        ELSE 'unlikely' END AS standing"""
-    best = first_per_key(
-        scored.selectExpr("*", standing), ["target_key"], ["standing", "doubt", "source_key"]
-    )
-    accepted = best.where("standing != 'unlikely'")
-    return lookup(records.target.selectExpr("key AS target_key"), accepted, ["target_key"]).selectExpr(
+    differing = " + ".join(f"int(NOT {agrees})" for agrees in same)
+    close = _candidates(records, odds, damaged).where(f"{differing} <= {damaged}")
+    scored = close.selectExpr("target_key", "source_key", f"-({prior} + {evidence}) AS doubt")
+    best = first_per_key(scored, ["target_key"], ["doubt", "source_key"])
+    return lookup(records.target.selectExpr("key AS target_key"), best, ["target_key"], unique=True).selectExpr(
         "target_key", "source_key", "1 / (1 + exp(doubt)) AS score"
     )
 

@@ -4,16 +4,18 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import combinations
 from operator import eq
 
 import pyarrow.parquet as pq
 import pytest
 
 from rowferry.operators import linkage, sketches
+from rowferry.operators.keys import minimal_keys
 from rowferry.operators.pairs import align
 from rowferry.plans.repair import trace_rekeyed_rows
 from rowferry.queries import profiling, scalars, validation
-from rowferry.queries.tables import employee_pair
+from rowferry.queries.tables import employee_pair, read_table
 from tests.helpers import bag, table
 
 
@@ -147,3 +149,28 @@ def test_near_rows_are_found_even_when_every_block_is_crowded(spark):
             assert links[key] is None
         else:
             assert sum(a == b for a, b in zip(cells, source[links[key]][1:])) == width - 2
+
+
+@pytest.mark.parametrize("lookalikes", [8, 9, 500])
+def test_a_link_does_not_depend_on_how_many_rows_look_alike(spark, lookalikes):
+    schema = "key int, cells array<bigint>"
+    source = [(n, [0] * 11 + [n, n]) for n in range(lookalikes)]
+    target = [(1, [7, 7] + [0] * 9 + [5, 5]), (2, [7, 0, 0, 7, 0, 0, 7] + [0] * 4 + [5, 5]), (3, [0] * 11 + [-1, -1])]
+    records = linkage.Records(table(spark, schema, source), table(spark, schema, target), 13, 1000)
+    links = linkage.link_records(records, [linkage.ColumnOdds(0.9, 0.01)] * 13)
+    assert bag(links.drop("score")) == bag([(1, 5), (2, None), (3, 0)])
+
+
+def test_minimal_keys_among_all_staff_columns(spark, sample_dir):
+    staff = read_table(spark, sample_dir, "employee_source")
+    names = sorted(staff.columns)
+    distinct, expected = set(bag(staff.select(*names))), []
+    for size in range(1, len(names) + 1):
+        for chosen in map(set, combinations(range(len(names)), size)):
+            if not any(key <= chosen for key in expected):
+                if len({tuple(row[n] for n in chosen) for row in distinct}) == len(distinct):
+                    expected.append(chosen)
+    assert len(names) == 14 and expected
+    assert bag(minimal_keys(staff, names).select("key_columns")) == bag(
+        (",".join(names[n] for n in sorted(key)),) for key in expected
+    )
