@@ -11,14 +11,18 @@ Patterns ignore ASCII case, and in them ``\\b`` is the edge of an ASCII word.
 import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Doubled quotes stay inside a literal. An unclosed literal or comment runs to the end.
 LITERAL = r"""(?:'[^']*+'?+)++|(?:"[^"]*+"?+)++"""
 COMMENT = r"--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
+ANY_TEXT = rf"(?>\w++|\s++|{LITERAL}|{COMMENT}|(?s:.))*?"
+REST_OF_STATEMENT = rf"""(?>[^;'"/-]++|{LITERAL}|{COMMENT}|[/-])*+;"""
 
-_PASSED = rf"\G((?>\w++|\s++|{LITERAL}|{COMMENT}|(?s:.))*?)"
+_PASSED = rf"\G({ANY_TEXT})"
+_ALL_CLOSED = r"""\A(?>[^'"/-]++|(?:'[^']*+')++(?!')|(?:"[^"]*+")++(?!")|--[^\r\n]*+|/\*(?s:.*?)\*/|/(?!\*)|-)*+"""
 _WORD_EDGE = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 _REPLACEMENT_PART = re.compile(r"\\(.)|[$\d\\]", re.DOTALL)
@@ -35,9 +39,9 @@ def word_pattern(pattern: str, groups_before: int = 0) -> str:
     return f"(?i:{_ESCAPE.sub(translated, pattern)})"
 
 
-def find_in_code(text: Column, pattern: str, group: int = 0) -> Column:
+def find_in_code(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """The array of all matches that begin in code, or of one group of each."""
-    return F.regexp_extract_all(text, F.lit(f"{_PASSED}({word_pattern(pattern, 2)})"), group + 2)
+    return F.regexp_extract_all(text, F.concat(F.lit(f"{_PASSED}("), _in_java(pattern, 2), F.lit(")")), group + 2)
 
 
 def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Column:
@@ -53,10 +57,7 @@ def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Co
             return f"${int(part[1]) + 1}"
         return "\n" if part[1] == "n" else part[0]
 
-    if isinstance(pattern, str):
-        walk = F.lit(_PASSED + word_pattern(pattern, 1))
-    else:
-        walk = F.concat(F.lit(f"{_PASSED}(?i:"), pattern, F.lit(")"))
+    walk = F.concat(F.lit(_PASSED), _in_java(pattern, 1))
     return F.regexp_replace(text, walk, "$1" + _REPLACEMENT_PART.sub(translated, replacement))
 
 
@@ -88,7 +89,61 @@ def code_only(text: Column) -> Column:
     return F.regexp_replace(text, f"{LITERAL}|{COMMENT}", "''")
 
 
+def code_by_line(text: Column) -> Column:
+    """The text with each comment as a space and each literal as one ``'``, and all its line feeds."""
+
+    def blanked(piece: Column) -> Column:
+        stand_in = F.when(F.left(piece, F.lit(1)).isin("'", '"'), "'").otherwise(" ")
+        return F.concat(stand_in, F.regexp_replace(piece, r"[^\n]+", ""))
+
+    return transform_in_code(text, f"{LITERAL}|{COMMENT}", blanked)
+
+
 def is_cut_off(text: Column) -> Column:
     """Whether the text ends inside a literal or a block comment."""
-    closed = r"""[^'"/-]++|'[^']*+'|"[^"]*+"|--[^\r\n]*+|/\*(?s:.*?)\*/|/(?!\*)|-"""
-    return ~text.rlike(rf"\A(?>{closed})*+\z")
+    return ~text.rlike(rf"{_ALL_CLOSED}\z")
+
+
+def unclosed_piece(text: Column) -> Column:
+    """An array with the line on which a literal or block comment starts that never ends, if one does."""
+    line_no = F.regexp_count(F.regexp_extract(text, _ALL_CLOSED, 0), F.lit("\n")) + 1
+    return F.array_repeat(line_no, is_cut_off(text).cast("int"))
+
+
+def unclosed_parentheses(code: Column) -> Column:
+    """For :func:`code_by_line`, an array with the line of each parenthesis that is never closed."""
+
+    def state(line_no: Column, unclosed: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), unclosed.alias("unclosed"))
+
+    def step(before: Column, mark: Column) -> Column:
+        popped = F.slice(before.unclosed, 1, F.greatest(F.size(before.unclosed) - 1, F.lit(0)))
+        unclosed = F.when(mark == "(", F.array_append(before.unclosed, before.line_no)).when(mark == ")", popped)
+        return state(before.line_no + (mark == "\n").cast("int"), unclosed.otherwise(before.unclosed))
+
+    marks = F.regexp_extract_all(code, F.lit(r"[()\n]"), 0)
+    return F.aggregate(marks, state(F.lit(1), F.array().cast("array<int>")), step).unclosed
+
+
+def nesting_depth(text: Column) -> Column:
+    """How many parentheses the code has open at most."""
+    marks = F.reverse(F.regexp_extract_all(code_only(text), F.lit("[()]"), 0))
+    return F.aggregate(
+        marks, F.lit(0), lambda deepest, mark: F.greatest(deepest + F.when(mark == "(", 1).otherwise(-1), F.lit(0))
+    )
+
+
+def edited_in_python(text: Column, edit: Callable[[str], str], only_with: str) -> Column:
+    """For an edit that needs a stack. Texts without the pattern ``only_with`` never leave the JVM."""
+
+    @F.arrow_udf("string")
+    def edited(scripts: pa.Array) -> pa.Array:
+        return pa.array([script and edit(script) for script in scripts.to_pylist()], scripts.type)
+
+    return F.coalesce(edited(F.when(text.rlike(f"(?i){only_with}"), text)), text)
+
+
+def _in_java(pattern: str | Column, groups_before: int) -> Column:
+    if isinstance(pattern, str):
+        return F.lit(word_pattern(pattern, groups_before))
+    return F.concat(F.lit("(?i:"), pattern, F.lit(")"))

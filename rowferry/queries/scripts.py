@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions import dialect
+from rowferry.functions import dialect, handlers
 from rowferry.functions.calls import rewrite_calls
 from rowferry.functions.sqltext import find_in_code
-from rowferry.operators import scripts
+from rowferry.operators import procedures, scripts
+from rowferry.operators.rows import union_tagged
 from rowferry.plans import conversion
 from rowferry.queries.tables import RUN_ID, read_table, scratch_warehouse
 from rowferry.sources.files import spread
@@ -44,6 +45,28 @@ def convert_procedure_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.convert_procedures(_code_base(spark, data_dir), scratch_warehouse(spark), RUN_ID)
 
 
+def review_procedure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a stored procedure that holds a construct which cannot be converted blindly."""
+    code_bases = {
+        table: read_table(spark, data_dir, table).select("script_path", "script_text")
+        for table in ("sql_scripts", "procedure_scripts")
+    }
+    both = spread(union_tagged(code_bases, "origin"))
+    return conversion.review_procedures(both, scratch_warehouse(spark), RUN_ID, ["origin", "script_path"])
+
+
+def rewrite_cursor_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every procedure with its cursor loops ending on a flag that a no-data handler sets."""
+    rewritten = procedures.rewrite_cursor_loops(_code_base(spark, data_dir, "procedure_scripts"))
+    return rewritten.select("script_id", "rewritten_text", "cursors", "end_tests")
+
+
+def rewrite_error_handlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every procedure with its handlers, raised errors and exception sections in standard form."""
+    rewritten = handlers.rewrite_error_handlers(F.col("script_text")).alias("rewritten_text")
+    return _code_base(spark, data_dir, "procedure_scripts").select("script_id", rewritten)
+
+
 def rewrite_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every script with its vendor function calls in portable form."""
     rewritten = rewrite_calls(F.col("script_text")).alias("rewritten_text")
@@ -87,5 +110,5 @@ def procedure_migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.procedure_waves(_code_base(spark, data_dir))
 
 
-def _code_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "sql_scripts"))
+def _code_base(spark: SparkSession, data_dir: str, table: str = "sql_scripts") -> DataFrame:
+    return spread(read_table(spark, data_dir, table))

@@ -40,6 +40,7 @@ SCHEMAS = {
         postcode string, city string, location_code int, foreign_line string,
         recorded_at timestamp_ntz""",
     "sql_scripts": "script_path string, script_text string, modified_at timestamp_ntz",
+    "procedure_scripts": "script_id bigint, script_path string, script_text string, modified_at timestamp_ntz",
 }
 
 

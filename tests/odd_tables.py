@@ -38,6 +38,16 @@ _SCRIPT_PIECES = [
     *("sqlcode=100", "SQLCODE =", "Create Procedure ", "replace\nprocedure ", "current_date"),
     *("from s.t", " JOIN S.Order ", "into", " call a.b", " call c ", " procedure a.b ", " procedure c "),
 ]
+_PROCEDURE_PIECES = [
+    *("'", '"', "-- x", "/*", "*/", "/* end; */", "';'", "(", ")", ";", ";", "x", "é", "\n", "\r\n"),
+    *("BEGIN", "begin", "END", "end;", "END IF;", "end\tcase", "CASE", "BEGIN TRANSACTION;", "END TRANSACTION;"),
+    *("EXCEPTION WHEN OTHERS THEN", "handler for error", "HANDLER FOR DUPLICATE_KEY", "raise exception 'a'"),
+    *("select sqlstate into v ;", "SQLSTATE='42000'", "sqlstate = 'U0000'", "SQLSTATE='u0000'", "SQLSTATE='42000''x'"),
+    *("DECLARE c CURSOR FOR x;", "declare D cursor", "DECLARE done", "FETCH c INTO x;", "fetch d", "FETCH FIRST"),
+    *("IF SQLCODE=100 THEN", "FETCH C; if(sqlcode <> 0)then", "fetch c;IF SQLSTATE = '02000' THEN", "IF NOT FOUND THEN"),
+    *("HANDLER FOR NOT FOUND", "HANDLER FOR NOT FOUND BEGIN", "SQLCODE", "SQLCODE = -803", "bt", "DEL", "format"),
+    *("top 5", "SAMPLE", "7", "DATEDIFF(", "day", "csum", "FOR a AS b CURSOR", "on error", "primary", "index"),
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
@@ -45,6 +55,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
     tables = {**_staff(chance), **_filings(chance), **_registers(chance)}
     tables.update(catalog_columns=_catalog(chance), sql_scripts=_scripts(chance))
+    tables.update(procedure_scripts=_procedures(random.Random(seed)))
     folder.mkdir()
     for name, rows in tables.items():
         chance.shuffle(rows)
@@ -218,3 +229,11 @@ def _scripts(chance: random.Random) -> list:
         {"script_path": chance.choice(paths).format(n), "script_text": text, "modified_at": _SKIPPED_HOUR}
         for n, text in enumerate(texts)
     ]
+
+
+def _procedures(chance: random.Random) -> list:
+    bodies = (" ".join(chance.choices(_PROCEDURE_PIECES, k=chance.randrange(30))) for _ in range(1500))
+    return [
+        {"script_id": n, "script_path": f"{n}.spl", "script_text": text, "modified_at": _SKIPPED_HOUR}
+        for n, text in enumerate([None, "", *(f"CREATE PROCEDURE p {body}" for body in bodies)])
+    ]

@@ -105,11 +105,11 @@ def with_calls_rewritten(text: str) -> str:
         ("INDEX", 2): lambda x, y: f"LOCATE({y}, {x})",
     }
     # Inside literals and comments, everything but white space moves to a private range.
-    shift = 0xF0000
+    shift, comment_end = 0xF0000, "\ue000"
     text = "".join(
         chr(ord(c) + shift) if kind != "code" and c.isascii() and c not in SPACE else c
         for kind, piece in pieces(text)
-        for c in piece
+        for c in (re.sub(r"(?=\s*\Z)", comment_end, piece, count=1, flags=_FLAGS) if piece[:2] == "--" else piece)
     )
     for call in reversed(list(re.finditer(r"\b(\w+)\s*\(", text, _FLAGS))):
         name = call[1].upper()
@@ -120,6 +120,7 @@ def with_calls_rewritten(text: str) -> str:
             depth += {"(": 1, ")": -1}.get(text[at], 0)
             if depth == 0:
                 arguments = [argument.strip(SPACE) for argument in arguments]
+                arguments = [argument + "\n" * argument.endswith(comment_end) for argument in arguments]
                 if arguments != [""] and (form := forms.get((name, len(arguments)))):
                     text = text[: call.start()] + form(*arguments) + text[at + 1 :]
                 break
@@ -127,4 +128,4 @@ def with_calls_rewritten(text: str) -> str:
                 arguments.append("")
             else:
                 arguments[-1] += text[at]
-    return "".join(chr(ord(c) - shift) if ord(c) >= shift else c for c in text)
+    return "".join(chr(ord(c) - shift) if ord(c) >= shift else c for c in text.replace(comment_end, ""))

@@ -121,3 +121,8 @@ def test_very_long_pieces_need_no_stack(spark):
 def test_calls_nest_to_any_depth():
     rewritten = call_rewriter(PORTABLE_CALLS)("nvl(" * 3000 + "x" + ", 1)" * 3000)
     assert rewritten == "COALESCE(" * 3000 + "x" + ", 1)" * 3000
+
+
+def test_a_comment_in_an_argument_keeps_its_line_break():
+    rewritten = call_rewriter(PORTABLE_CALLS)("zeroifnull(a -- why \r\n) nvl('--', b /* c */ ) zeroifnull( )")
+    assert rewritten == "COALESCE(a -- why\n, 0) COALESCE('--', b /* c */) zeroifnull( )"
