@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators import catalog
 from rowferry.operators.grouping import aggregate
+from rowferry.plans import target_schema
 from rowferry.plans.discovery import discover_schema, draft_manifest
-from rowferry.queries.tables import read_table, scratch_warehouse
+from rowferry.queries.tables import RUN_ID, read_table, scratch_warehouse
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,16 @@ def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.table_definitions(read_table(spark, data_dir, "catalog_columns"))
 
 
+def plan_target_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source table in the target's types, without scans and remarks, and what the target must do."""
+    columns = read_table(spark, data_dir, "catalog_columns")
+    source, target = (columns.where(f"side = '{side}'") for side in ("source", "target"))
+    plan = target_schema.plan_target_schema(
+        source, target, scratch_warehouse(spark), RUN_ID, exclude=["Order_Scan", "USER_REMARK"]
+    )
+    return plan.select(*catalog.TABLE, "definitions", "action")
+
+
 def select_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's order, user and product tables, without backups, archives and work tables."""
     columns = read_table(spark, data_dir, "catalog_columns").where("side = 'source'")

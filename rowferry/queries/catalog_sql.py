@@ -97,3 +97,32 @@ FULL JOIN (FROM typed WHERE side = 'target') b
     USING (schema_name, source_table, target_table, folded)
 WHERE drift IS NOT NULL
 """
+
+PLAN_TARGET_SCHEMA = """
+WITH renamed AS (
+    SELECT *, upper(trim(type_name, ' ')) AS listed,
+           CASE WHEN listed IN ('CV', 'VARCHAR2') THEN 'VARCHAR' WHEN listed IN ('CF', 'CHARACTER') THEN 'CHAR'
+                WHEN listed IN ('D', 'NUMERIC') THEN 'DECIMAL' WHEN listed IN ('I1', 'I2', 'BYTEINT') THEN 'SMALLINT'
+                WHEN listed = 'I' THEN 'INTEGER' WHEN listed = 'I8' THEN 'BIGINT'
+                WHEN listed IN ('F', 'FLOAT') THEN 'DOUBLE' WHEN listed = 'DA' THEN 'DATE'
+                WHEN listed = 'TS' THEN 'TIMESTAMP' ELSE listed END AS base
+    FROM catalog_columns),
+typed AS (
+    SELECT *, lower(column_name) NOT IN ('order_scan', 'user_remark') AS kept,
+           CASE WHEN type_length IS NULL THEN base
+                WHEN base = 'DECIMAL' THEN base || '(' || type_length || ',' || coalesce(type_scale, 0) || ')'
+                WHEN base IN ('CHAR', 'VARCHAR') THEN base || '(' || type_length || ')' ELSE base END AS type
+    FROM renamed),
+tables AS (
+    SELECT side, schema_name, table_name,
+           list(column_name || ' ' || type ORDER BY column_no, column_name) FILTER (kept) AS lines,
+           list(lower(column_name) || chr(0) || type) FILTER (kept) AS folded,
+           coalesce(bool_or(type IS NULL) FILTER (kept), true) AS unclear
+    FROM typed GROUP BY ALL)
+SELECT s.schema_name, s.table_name, if(s.unclear, NULL, s.lines) AS definitions,
+       CASE WHEN s.unclear THEN 'review' WHEN count(t.table_name) = 0 THEN 'create'
+            WHEN bool_or(list_has_all(t.folded, s.folded)) THEN 'ready' ELSE 'alter' END AS action
+FROM tables s LEFT JOIN tables t
+    ON t.side = 'target' AND t.schema_name = s.schema_name AND lower(t.table_name) = lower(s.table_name)
+WHERE s.side = 'source' GROUP BY s.schema_name, s.table_name, s.unclear, s.lines
+"""

@@ -11,7 +11,7 @@ from rowferry.operators.chains import trace_roots
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.history import ENDING
 from rowferry.operators.rows import union_tagged
-from rowferry.plans import bridge, filings, naming, reporting
+from rowferry.plans import bridge, detail_names, filings, naming, reporting
 from rowferry.plans.changes import DOMESTIC_STREAM, FOREIGN_STREAM, Stream, apply_changes
 from rowferry.plans.filings import ENTITIES, HEADERS, HISTORY_TABLES, MEMBERS, NAMES, SUMMARIES
 from rowferry.plans.nightly import finished_steps, run_night
@@ -57,6 +57,16 @@ def name_domestic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("seq_id", "entity_tin", "report_period", "own_name", "name_key")
 
 
+def name_report_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name key of every summary and member row, and by which route it was found."""
+    warehouse, staged = scratch_warehouse(spark), staging(spark, data_dir)
+    reports = f"({naming.FOREIGN_REPORTS}) OR ({naming.DOMESTIC_REPORTS})"
+    naming.register_reports(warehouse, staged.documents(ENTITIES, reports), RUN_ID)
+    for job in (naming.name_foreign_reports, naming.name_domestic_reports, detail_names.name_report_details):
+        job(warehouse, staged, RUN_ID)
+    return warehouse.read(detail_names.DETAIL_NAMES).select(*detail_names.DETAIL, "doc_ref", "name_key", "named_by")
+
+
 def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run control after two nights: up to 2023, and then the rest with a stop after step 2."""
     warehouse, everything = scratch_warehouse(spark), staging(spark, data_dir)

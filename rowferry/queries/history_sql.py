@@ -149,6 +149,36 @@ SELECT seq_id, entity_tin, report_period, own_name,
 FROM {_with_own_name("country = 'NL' AND op_type = 'I'", "name IS NOT NULL")}
 """
 
+_DETAILS = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, seq_id, message_ref, sender_id, country, batch_id, body_id, doc_ref, corr_doc_ref
+        FROM {with_header(feed)} WHERE {_OPENS}"""
+    for feed in ("summary_feed", "member_feed")
+)
+NAME_REPORT_DETAILS = f"""
+WITH RECURSIVE details AS MATERIALIZED ({_DETAILS}),
+offers AS (
+    SELECT seq_id, name_key, 'filing' AS named_by FROM ({NAME_DOMESTIC_REPORTS})
+    UNION ALL SELECT seq_id, name_key, 'filing' FROM ({NAME_FOREIGN_REPORTS})
+        SEMI JOIN (FROM entity_feed WHERE doc_type = 'OECD1') USING (seq_id)
+    UNION ALL SELECT seq_id, own_name, 'resend' FROM {_with_own_name("country != 'NL' AND doc_type = 'OECD0'", "true")}),
+direct AS MATERIALIZED (
+    SELECT d.feed, d.seq_id, o.name_key, o.named_by
+    FROM details d JOIN entity_feed e ON {same_message("d", "e")} AND d.body_id = e.body_id
+    JOIN offers o ON o.seq_id = e.seq_id AND o.name_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY d.feed, d.seq_id ORDER BY o.named_by = 'resend', e.seq_id) = 1),
+followers AS MATERIALIZED (
+    SELECT d.feed, d.seq_id, min(p.seq_id) AS parent
+    FROM (FROM details ANTI JOIN direct USING (feed, seq_id)) d JOIN details p
+        ON p.feed = d.feed AND p.doc_ref = d.corr_doc_ref AND {same_sender("p", "d")} AND p.batch_id <= d.batch_id
+    WHERE d.country != 'NL' GROUP BY ALL),
+tied AS (
+    FROM direct
+    UNION ALL SELECT f.feed, f.seq_id, t.name_key, 'chain'
+    FROM followers f JOIN tied t ON t.feed = f.feed AND t.seq_id = f.parent)
+SELECT feed, seq_id, doc_ref, name_key, coalesce(named_by, 'none') AS named_by
+FROM details LEFT JOIN tied USING (feed, seq_id)
+"""
+
 LOAD_AUDIT = f"""
 WITH taken AS (FROM {with_header("summary_feed")} WHERE country = 'NL'),
 closings AS (

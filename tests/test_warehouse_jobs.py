@@ -7,7 +7,7 @@ import pytest
 
 from rowferry.operators.history import ENDING
 from rowferry.operators.rows import union_tagged
-from rowferry.plans import bridge, deactivation, enrichment, naming, nightly, reporting
+from rowferry.plans import bridge, deactivation, detail_names, enrichment, naming, nightly, reporting
 from rowferry.plans.changes import DOMESTIC_STREAM, FOREIGN_STREAM, apply_changes
 from rowferry.plans.filings import (
     DOMESTIC,
@@ -15,14 +15,18 @@ from rowferry.plans.filings import (
     FOREIGN,
     HISTORY_TABLES,
     MEMBERS,
+    NAME_COLUMNS,
     NAMES,
     SUMMARIES,
+    Staging,
 )
 from rowferry.queries import enrichment_sql, history_sql
+from rowferry.queries.history import nightly_warehouse_run
 from rowferry.queries.tables import staging
 from rowferry.sources.run_control import run_log, successes
+from rowferry.sources.tables import FileSource
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import assert_holds, bag, run_sql, table
+from tests.helpers import assert_holds, bag, rows_on_disk, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -113,8 +117,58 @@ def test_naming_only_related_foreign_reports_misses_nothing(warehouse, early, ev
     naming.name_foreign_reports(warehouse, early, "r1")
     naming.register_reports(warehouse, everything.documents(ENTITIES, naming.FOREIGN_REPORTS), "r2")
     from_all_reports = naming.foreign_name_keys(warehouse.read(history), everything.table(NAMES))
+    expected = warehouse.read(history).drop(*NAME_COLUMNS).join(from_all_reports, "seq_id")
     naming.name_foreign_reports(warehouse, everything, "r2", last_good_batch=1)
-    assert bag(warehouse.read(history)) == bag(from_all_reports)
+    assert bag(warehouse.read(history).select(*expected.columns)) == bag(expected)
+
+
+def test_detail_names_in_two_runs_and_kept_afterwards(warehouse, early, everything, odd_dir):
+    reports = f"({naming.FOREIGN_REPORTS}) OR ({naming.DOMESTIC_REPORTS})"
+    naming.register_reports(warehouse, everything.documents(ENTITIES, reports), "r")
+    naming.name_foreign_reports(warehouse, everything, "r")
+    detail_names.name_report_details(warehouse, early, "r1")
+    naming.name_domestic_reports(warehouse, everything, "r")
+    detail_names.name_report_details(warehouse, everything, "r2", last_good_batch=1)
+    assert_holds(warehouse.read(detail_names.DETAIL_NAMES), odd_dir, history_sql.NAME_REPORT_DETAILS)
+
+    with warehouse.transaction() as tables:
+        entities = tables.read(HISTORY_TABLES[ENTITIES])
+        tables.replace(HISTORY_TABLES[ENTITIES], entities.withColumn("name_key", entities.name_key.substr(1, 0)))
+    detail_names.name_report_details(warehouse, everything, "r3")
+    assert bag(successes(warehouse, run_id="r3").select("rows_inserted", "rows_updated")) == bag([(0, 0)])
+
+
+def test_a_second_load_writes_only_what_it_changes(spark, tmp_path, warehouse):
+    feed = spark.range(200_100).selectExpr(
+        *("id AS seq_id", "'m' AS message_ref", "'' AS sender_id", "'NL' AS country", "'T' AS entity_tin"),
+        "IF(id < 200000, 1L, 2L) AS batch_id",
+        "IF(id < 200000, 'I', 'D') AS op_type",
+        "string(id) AS doc_ref",
+        "IF(id < 200000, NULL, string((id - 200000) * 2000)) AS corr_doc_ref",
+    )
+    headers = feed.select("message_ref", "sender_id", "country", "batch_id").distinct().selectExpr(
+        "*", "batch_id AS message_id", "DATE '2020-12-31' AS report_period", "TIMESTAMP_NTZ '2021-01-01' AS received_at"
+    )
+    feed.write.parquet(str(tmp_path / "staged/summary_feed"))
+    headers.write.parquet(str(tmp_path / "staged/message_headers"))
+    staged = Staging(FileSource(spark, str(tmp_path / "staged")))
+
+    apply_changes(warehouse, replace(staged, visible="batch_id = 1"), "r1", stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
+    apply_changes(warehouse, staged, "r2", 1, stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
+    assert rows_on_disk(warehouse.folder / "data/summary_history") == 200_100
+    assert bag(warehouse.read("summary_history").groupBy("is_current").count()) == bag([(True, 199_900), (False, 100)])
+
+
+def test_two_nights_with_a_stop_finish_every_step_once(spark, sample_dir):
+    assert_holds(
+        nightly_warehouse_run(spark, sample_dir),
+        sample_dir,
+        """WITH early AS (SELECT max(batch_id) AS last FROM message_headers WHERE staged_at < '2023-01-01')
+           SELECT if(batch_id <= last, 1, 2) AS night, step_no, 'Success' AS result,
+                  count(*) AS new_messages, max(batch_id) AS highest_batch
+           FROM early, message_headers JOIN range(1, 7) steps(step_no) ON (step_no > 4) = (country = 'NL')
+           GROUP BY ALL""",
+    )
 
 
 def test_a_foreign_name_key_outlives_an_earlier_period_that_arrives_later(spark):
