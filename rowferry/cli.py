@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.operators import catalog
 from rowferry.plans import conversion
@@ -13,6 +14,7 @@ from rowferry.plans.discovery import joint_catalog, validate_discovered
 from rowferry.plans.filings import Staging
 from rowferry.plans.movement import MOVEMENT_MODES, move_schema
 from rowferry.plans.nightly import finished_steps, run_night
+from rowferry.plans.target_schema import plan_target_schema
 from rowferry.plans.validation import RunFolder
 from rowferry.session import build_session
 from rowferry.sources.files import FILE_FORMATS, spread
@@ -29,11 +31,12 @@ _CONVERSIONS = {
     "assess": conversion.assess_scripts,
     "scripts": conversion.convert_scripts,
     "procedures": conversion.convert_procedures,
+    "review": conversion.review_procedures,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it found differences or a table failed."""
+    """Run one command. The exit status is 1 if it found differences, or a table failed or was skipped."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowferry").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
@@ -50,6 +53,15 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> bool:
     return drift.isEmpty()
 
 
+def _plan(spark: SparkSession, options: argparse.Namespace) -> bool:
+    sides = RunFolder(spark, options.folder).validator
+    catalogs = (side.catalog_columns().withColumn("schema_name", F.lit(options.schema)) for side in (sides.source, sides.target))
+    output = Warehouse(spark, f"{options.folder}/plan")
+    plan = plan_target_schema(*catalogs, output, options.run_id, options.include, options.exclude)
+    _show(plan.select("table_name", "action", "definitions"))
+    return plan.where("action != 'ready'").isEmpty()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     folder = RunFolder(spark, options.folder)
     if not options.discover:
@@ -105,15 +117,16 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> bool:
     output = Warehouse(spark, options.output)
     rules = {"rule_file": options.rules} if options.what == "scripts" else {}
     report = _CONVERSIONS[options.what](scripts, output, options.run_id, **rules)
-    _show(report.where("needs_review").drop("converted_text"))
+    _show(report if options.what == "review" else report.where("needs_review").drop("converted_text"))
     _show(successes(output, run_id=options.run_id))
     return True
 
 
 def _is_accepted(run: Run) -> bool:
     _show(run.summaries().orderBy("status", "pair_name"))
+    _show(run.skipped_pairs())
     _show(run.totals())
-    return run.totals().where("tables_with_differences + tables_with_errors > 0").isEmpty()
+    return run.is_accepted()
 
 
 def _show(report: DataFrame) -> None:
@@ -132,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("folder", help="holds config.json")
     listing.set_defaults(command=_catalog)
 
+    plan = commands.add_parser("plan", parents=[new_run], help="find the tables that the target must create or alter")
+    plan.add_argument("folder", help="holds config.json")
+    plan.add_argument("--schema", required=True, help="the target schema to name in the statements")
+    plan.add_argument("--include", nargs="*", default=[], metavar="COLUMN")
+    plan.add_argument("--exclude", nargs="*", default=[], metavar="COLUMN")
+    plan.set_defaults(command=_plan)
+
     validate = commands.add_parser("validate", parents=[new_run], help="compare source and target")
     validate.add_argument("folder", help="holds config.json and the manifest config.csv")
     validate.add_argument("--discover", action="store_true", help="pair tables without a manifest")

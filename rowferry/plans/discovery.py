@@ -49,10 +49,10 @@ def draft_manifest(catalog: DataFrame, path: str, warehouse: Warehouse) -> DataF
     write_manifest(catalog_lines(catalog), path)
     specs = read_specs(warehouse.spark, path)
     with warehouse.transaction() as tables:
-        incomplete = specs.where("NOT is_complete").select("pair_name", "source_table", "target_table")
+        incomplete = specs.where("problem IS NOT NULL").select("pair_name", "source_table", "target_table", "problem")
         count = tables.replace(INCOMPLETE_PAIRS, incomplete).metrics["row_count"]
     log.info("%s tables in the manifest have no partner", count)
-    return specs.where("is_complete").drop("is_complete")
+    return specs.where("problem IS NULL").drop("problem")
 
 
 def validate_discovered(validator: Validator, run: Run) -> DataFrame:

@@ -37,7 +37,8 @@ class Options:
     """Settings for all pairs of a run.
 
     The defaults apply to pairs that do not set their own; default columns only if the source has
-    them. A pair that is left without keys is compared by whole rows, unless ``guess_keys`` is set.
+    them. A pair that lacks them gets a ``warning``, and default columns that fit no pair are refused.
+    A pair that is left without keys is compared by whole rows, unless ``guess_keys`` is set.
     With ``keep_going`` a failing pair is recorded as an error; without it, it fails the run.
     """
 
@@ -104,11 +105,11 @@ class Validator:
         specs = [row.asDict() for row in read_specs(self.source.spark, path).collect()]
         comparisons, skipped = [], []
         for spec in specs:
-            if spec.pop("is_complete"):
-                comparisons.append(Comparison(**spec))
+            if problem := spec.pop("problem"):
+                log.warning("skipping %s: %s", spec["pair_name"], problem)
+                skipped.append(spec | {"problem": problem})
             else:
-                log.warning("skipping %s: it lacks a source or a target line", spec["pair_name"])
-                skipped.append(spec)
+                comparisons.append(Comparison(**spec))
         run.finish(self.compare_pairs(comparisons, run), skipped)
         return run
 
@@ -119,6 +120,8 @@ class Validator:
 
     def compare_pairs(self, comparisons: Iterable[Comparison], run: Run) -> list[Mapping[str, Any]]:
         """Store the results of the pairs that the run still lacks, and return the failures."""
+        comparisons = list(comparisons)
+        self._check_defaults(comparisons)
         tasks = [partial(self._try_pair, c, run) for c in comparisons if not run.has_results(c.pair_name)]
         outcomes = run_side_by_side(self.source.spark, tasks, self.options.pairs_at_once)
         failures = [outcome for outcome in outcomes if outcome["status"] == "error"]
@@ -126,6 +129,24 @@ class Validator:
             raise ValidationError("; ".join(f"{f['pair_name']}: {f['error']}" for f in failures))
         return failures
 
+    def _check_defaults(self, comparisons: Sequence[Comparison]) -> None:
+        """Refuse default columns that no table has: they are misspelt. Unreadable tables fail later."""
+        for field, names in self._default_columns().items():
+            if names and any(not getattr(comparison, field) for comparison in comparisons):
+                fitting = (self._has_columns(comparison.source_table, names) for comparison in comparisons)
+                readable = (fits for fits in fitting if fits is not None)
+                if next(readable, True) is False and not any(readable):
+                    raise ValidationError(f"no table has the default {field} {list(names)}")
+
+    def _has_columns(self, table: str, names: Sequence[str]) -> bool | None:
+        try:
+            return _all_present(names, self.source.columns(table))
+        except Exception:
+            return None
+
+    def _default_columns(self) -> dict[str, Sequence[str]]:
+        return {"key_fields": self.options.default_keys, "groupby_fields": self.options.default_group_by}
+
     def _try_pair(self, comparison: Comparison, run: Run) -> dict[str, Any]:
         same_place = self.source.location == self.target.location
         heading = {
@@ -147,7 +168,7 @@ class Validator:
     def _compare(self, comparison: Comparison, results: PairResults) -> dict[str, Any]:
         source = self.source.read(comparison.source_table)
         target = self.target.read(comparison.target_table)
-        comparison = self._with_defaults(comparison, source.columns)
+        comparison, warning = self._with_defaults(comparison, source.columns)
         ignore_padding = self.options.ignore_padding
         if comparison.groupby_fields:
             # Naming the grouping columns as keys keeps them even where they are not compared.
@@ -159,21 +180,23 @@ class Validator:
         pair = TablePair(
             self.source.snapshot(live.source), self.target.snapshot(live.target), live.keys
         )
-        return _store_differences(pair, results, self.options.sample_size)
-
-    def _with_defaults(self, comparison: Comparison, columns: Sequence[str]) -> Comparison:
-        present = {name.lower() for name in columns}
-
-        def if_present(names: Sequence[str]) -> Sequence[str]:
-            return names if all(name.strip().lower() in present for name in names) else ()
-
-        guessed = [guess_key(columns)] if self.options.guess_keys else ()
-        return replace(
-            comparison,
-            key_fields=comparison.key_fields or if_present(self.options.default_keys) or guessed,
-            groupby_fields=comparison.groupby_fields or if_present(self.options.default_group_by),
-            predicate=comparison.predicate or self.options.default_predicate,
-        )
+        return _store_differences(pair, results, self.options.sample_size) | {"warning": warning}
+
+    def _with_defaults(self, comparison: Comparison, columns: Sequence[str]) -> tuple[Comparison, str | None]:
+        """The comparison with the defaults that fit its table, and a warning about those that do not."""
+        wanted = {field: names for field, names in self._default_columns().items() if not getattr(comparison, field)}
+        usable = {field: names for field, names in wanted.items() if _all_present(names, columns)}
+        warning = "; ".join(f"the table lacks the default {f} {list(wanted[f])}" for f in wanted if f not in usable)
+        if warning:
+            log.warning("%s: %s", comparison.pair_name, warning)
+        filled = replace(comparison, **usable, predicate=comparison.predicate or self.options.default_predicate)
+        if self.options.guess_keys and not filled.key_fields:
+            filled = replace(filled, key_fields=[guess_key(columns)])
+        return filled, warning or None
+
+
+def _all_present(names: Sequence[str], columns: Sequence[str]) -> bool:
+    return {name.strip().lower() for name in names} <= {name.lower() for name in columns}
 
 
 def _store_differences(pair: TablePair, results: PairResults, sample_size: int) -> dict[str, Any]:

@@ -78,7 +78,7 @@ def catalog_lines(catalog: DataFrame) -> DataFrame:
     The pair's name quotes schema and table, so that dots inside names cannot merge two pairs.
     """
     tables = aggregate(
-        catalog,
+        catalog.where("side IN ('source', 'target')"),
         ["side", "schema_name", "table_name"],
         names="sort_array(collect_list(struct(column_no, column_name))).column_name",
     )
@@ -98,30 +98,35 @@ def write_manifest(lines: DataFrame, path: str) -> None:
 
 
 def read_specs(spark: SparkSession, path: str) -> DataFrame:
-    """One row per pair, with the fields of a :class:`Comparison` and whether it ``is_complete``.
+    """One row per pair, with the fields of a :class:`Comparison` and the ``problem`` that makes it unusable.
 
-    Every field is read as text. The settings come from the source line, and lists are split at
-    commas and trimmed.
+    A pair needs one source and one target line. With several, all their tables are named and none
+    is chosen. Every field is read as text. The settings come from the source line, and lists are
+    split at commas and trimmed.
     """
     lines = _with_all_fields(read_files(spark, path, "csv", mode="PERMISSIVE"), _IMPLIED)
-    pairs = aggregate(
-        lines,
-        ["comparison_pair"],
-        line=f"max(struct(`table`, predicate, {', '.join(_LISTS.values())})) "
-        "FILTER (WHERE role = 'source')",
-        target_table="max(`table`) FILTER (WHERE role = 'target')",
-    )
+    line = f"struct(`table`, predicate, {', '.join(_LISTS.values())})"
+    per_role = {f"{role}s": f"collect_set({line}) FILTER (WHERE role = '{role}')" for role in ("source", "target")}
+    strays = "count_if((role IN ('source', 'target')) IS NOT TRUE)"
+    pairs = aggregate(lines, ["comparison_pair"], **per_role, strays=strays).selectExpr("*", "get(sources, 0) AS line")
+
+    def tables(role: str) -> str:
+        return f"nullif(array_join(sort_array({role}s.table), ', '), '') AS {role}_table"
 
     def items(field: str) -> str:
         return f"array_remove(transform(split(nvl(line.{field}, ''), ','), item -> trim(item)), '')"
 
     return pairs.selectExpr(
         "comparison_pair AS pair_name",
-        "line.table AS source_table",
-        "target_table",
+        tables("source"),
+        tables("target"),
         *(f"{items(field)} AS {name}" for name, field in _LISTS.items()),
         "line.predicate",
-        "concat(comparison_pair, line.table, target_table) IS NOT NULL AS is_complete",
+        """CASE WHEN comparison_pair IS NULL THEN 'no pair name'
+                WHEN strays > 0 THEN 'a line without a known role'
+                WHEN source_table IS NULL THEN 'no source line'
+                WHEN target_table IS NULL THEN 'no target line'
+                WHEN size(sources) + size(targets) > 2 THEN 'several lines for one role' END AS problem""",
     )
 
 

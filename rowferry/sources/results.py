@@ -21,9 +21,9 @@ SUMMARY_SCHEMA = (
     "key_fields array<string>, status string, source_rows bigint, target_rows bigint, "
     "missing_in_target bigint, missing_in_source bigint, changed bigint, "
     "source_checksum string, target_checksum string, checksum_match boolean, "
-    "self_compared boolean, error string, started_at timestamp_ntz, ended_at timestamp_ntz"
+    "self_compared boolean, warning string, error string, started_at timestamp_ntz, ended_at timestamp_ntz"
 )
-SKIPPED_SCHEMA = "pair_name string, source_table string, target_table string"
+SKIPPED_SCHEMA = "pair_name string, source_table string, target_table string, problem string"
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][\w.-]*")
 
@@ -87,13 +87,18 @@ class Run:
         return self.warehouse.read_log("summaries", SUMMARY_SCHEMA)
 
     def skipped_pairs(self) -> DataFrame:
-        """The manifest's pairs that lacked a source or a target line."""
+        """The manifest's pairs that were not compared, each with its ``problem``."""
         return self.warehouse.read_log("skipped_pairs", SKIPPED_SCHEMA)
 
     def totals(self) -> DataFrame:
         """The :func:`run_summary` of a finished run."""
         return self.warehouse.read("totals")
 
+    def is_accepted(self) -> bool:
+        """Whether a finished run compared something, skipped nothing, and found every pair equal."""
+        is_clean = "total_tables > 0 AND tables_with_differences + tables_with_errors = 0"
+        return not self.totals().where(is_clean).isEmpty() and self.skipped_pairs().isEmpty()
+
     def details(self, kind: str, pair_name: str) -> DataFrame:
         """A pair's ``differences``, ``samples`` or ``groups``."""
         return self.warehouse.read(f"{kind}/{pair_name}")

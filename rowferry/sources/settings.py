@@ -15,7 +15,8 @@ def open_source(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
 
     ``url``: a database, with ``user``, ``password`` or ``password_variable``, ``driver``,
     ``schema``, ``connections``, ``split_columns`` and ``batch_size``.
-    ``path``: a folder of files, with ``format`` and ``tables`` (names and their schemas).
+    ``path``: a folder of files, with ``format``, ``tables`` (names and their schemas) and
+    ``line_breaks`` (false if no CSV value holds one, so that files can be split).
     ``warehouse``: a folder that this library maintains.
     ``database``: a database in Spark's catalog.
     """
@@ -25,7 +26,7 @@ def open_source(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
         return JdbcSource(spark, Connection.from_settings(settings), **options)
     if "path" in settings:
         file_format = settings.get("format", "parquet")
-        return FileSource(spark, settings["path"], file_format, settings.get("tables"))
+        return FileSource(spark, settings["path"], file_format, settings.get("tables"), settings.get("line_breaks", True))
     if "warehouse" in settings:
         return Warehouse(spark, settings["warehouse"])
     if "database" in settings:

@@ -36,6 +36,10 @@ class Source(ABC):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns, without reading any row."""
+        return self.read(table).columns
+
     def snapshot(self, rows: DataFrame) -> DataFrame:
         """Rows of this source in a form that can be read many times, with the same result."""
         return rows
@@ -62,7 +66,8 @@ class Source(ABC):
 class FileSource(Source):
     """A folder with one file or subfolder per table, named ``orders`` or ``orders.parquet``.
 
-    ``declared`` fixes the list of tables and their schemas; a schema of None is inferred.
+    ``declared`` fixes the list of tables and their schemas; a schema of None is inferred. A CSV
+    file is read by one task, unless ``line_breaks`` says that its values hold none.
     """
 
     def __init__(
@@ -71,11 +76,13 @@ class FileSource(Source):
         path: str,
         file_format: str = "parquet",
         declared: Mapping[str, StructType | str | None] | None = None,
+        line_breaks: bool = True,
     ):
         self._folder = Folder(spark, path)
         super().__init__(spark, self._folder.path)
         self._format = file_format
         self._declared = declared
+        self._options = {} if line_breaks else {"multiLine": "false"}
 
     def tables(self) -> list[str]:
         names = self._folder.names() if self._declared is None else self._declared
@@ -85,7 +92,7 @@ class FileSource(Source):
         with_ending = f"{table}.{self._format}"
         name = with_ending if self._folder.exists(with_ending) else table
         schema = (self._declared or {}).get(table)
-        return read_files(self.spark, self._folder / name, self._format, schema)
+        return read_files(self.spark, self._folder / name, self._format, schema, **self._options)
 
 
 class CatalogSource(Source):

@@ -91,6 +91,37 @@ def test_a_failure_never_passes_as_a_match(spark, small, tmp_path):
     assert not store.open_run("r").is_finished
 
 
+def test_a_default_key_that_fits_no_table_is_refused(spark, small, tmp_path):
+    misspelt = Validator(small.source, small.target, Options(default_keys=["idd"]))
+    pairs = [Comparison("lost", "lost", "new"), Comparison("pair", "old", "new")]
+    with pytest.raises(ValidationError, match="no table has the default key_fields"):
+        misspelt.validate_schema(pairs, RunStore(spark, str(tmp_path / "runs")).open_run("r"))
+
+
+def test_a_table_without_the_default_key_gets_a_warning(spark, small, tmp_path):
+    with small.target.transaction() as tables:
+        tables.append("other", tables.read("old").drop("id"))
+    validator = Validator(small.source, small.target, Options(default_keys=["ID"]))
+    pairs = [Comparison("keyless", "other", "other"), Comparison("keyed", "old", "new")]
+    run = validator.validate_schema(pairs, RunStore(spark, str(tmp_path / "runs")).open_run("r"))
+    assert bag(run.summaries().select("key_fields", "warning")) == bag(
+        [([], "the table lacks the default key_fields ['ID']"), (["id"], None)]
+    )
+
+
+def test_ambiguous_pairs_are_reported_and_fail_the_run(spark, small, tmp_path):
+    side = {"warehouse": small.source.location}
+    (tmp_path / "config.json").write_text(json.dumps({"source_connection": side, "target_connection": side}))
+    lines = ["old,fine,source", "old,fine,target", "a.t,p,source", "x.t,p,target", "b.t,p,source", "w.t,p,target"]
+    (tmp_path / "config.csv").write_text("\n".join(["table,comparison_pair,role", *lines, "old,q,sauce"]))
+    assert cli.main(["validate", str(tmp_path)]) == 1
+    run = RunFolder(spark, str(tmp_path)).store.finished_run()
+    assert bag(run.summaries().select("pair_name", "status")) == bag([("fine", "match")])
+    assert bag(run.skipped_pairs()) == bag(
+        [("p", "a.t, b.t", "w.t, x.t", "several lines for one role"), ("q", None, None, "a line without a known role")]
+    )
+
+
 def test_a_run_folder_from_the_command_line(spark, small, tmp_path, capsys):
     side = {"warehouse": small.source.location}
     (tmp_path / "config.json").write_text(json.dumps({"source_connection": side, "target_connection": side}))
@@ -103,7 +134,7 @@ def test_a_run_folder_from_the_command_line(spark, small, tmp_path, capsys):
     assert "source_value" in capsys.readouterr().out
 
     run = RunFolder(spark, str(tmp_path)).store.finished_run()
-    assert bag(run.skipped_pairs()) == bag([("lonely", "old", None)])
+    assert bag(run.skipped_pairs()) == bag([("lonely", "old", None, "no target line")])
     assert bag(run.details("groups", "p")) == bag([("a", 1, 1, 5, 5, True), ("b", 1, 1, 5, 6, False)])
 
 
@@ -115,6 +146,7 @@ def test_a_moved_schema_is_accepted_without_a_manifest(spark, small, tmp_path):
     (tmp_path / "config.json").write_text(json.dumps(settings))
     assert cli.main(["move", str(tmp_path), "--exclude", "OL*"]) == 0
     assert cli.main(["validate", str(tmp_path), "--discover", "--run-id", "one_table_lost"]) == 1
+    assert cli.main(["plan", str(tmp_path), "--schema", "HR"]) == 1
     assert cli.main(["move", str(tmp_path), "--include", "old"]) == 0
     assert cli.main(["catalog", str(tmp_path)]) == 0
     assert cli.main(["validate", str(tmp_path), "--discover", "--run-id", "whole"]) == 0
@@ -148,7 +180,7 @@ def test_passwords_stay_out_of_stored_results(spark, tmp_path):
 def test_a_manifest_without_roles_pairs_tables_by_name(spark, tmp_path):
     (tmp_path / "m.csv").write_text('table,Keys,predicate\nSOURCE_DB.T,"007, b,",x > 1\nTARGET_DB.T,,\n')
     assert bag(read_specs(spark, str(tmp_path / "m.csv"))) == bag(
-        [("T", "SOURCE_DB.T", "TARGET_DB.T", ["007", "b"], [], [], [], "x > 1", True)]
+        [("T", "SOURCE_DB.T", "TARGET_DB.T", ["007", "b"], [], [], [], "x > 1", None)]
     )
 
 
