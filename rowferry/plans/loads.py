@@ -56,11 +56,14 @@ def full_load(job: Job, table: str, rows: DataFrame, loaded_at: datetime | None
 
 
 def full_load_into_database(job: Job, table: str, rows: DataFrame, database: JdbcSource) -> None:
-    """Replace all rows of a database table, and fail if it does not give the same rows back."""
-    count = database.replace(table, rows)
-    if not table_checksum(align(rows, database.read(table), ignore_padding=True)).first().checksum_match:
-        raise IncompleteCopyError(f"the database changed values of {table} as it stored them")
-    job.facts.update(table_rows=count, rows_inserted=count, rows_deleted=None)
+    """Replace all rows of a database table, unless it would not give the same rows back."""
+
+    def check(stored: DataFrame) -> None:
+        if not table_checksum(align(rows, stored, ignore_padding=True)).first().checksum_match:
+            raise IncompleteCopyError(f"the database would change values of {table} as it stores them")
+
+    loaded = database.replace(table, rows, check)
+    job.facts.update(table_rows=loaded.inserted, rows_inserted=loaded.inserted, rows_deleted=loaded.deleted)
 
 
 def incremental_load(
@@ -143,9 +146,9 @@ def _prepared(
 
 def _carry_out(job: Job, table: str, merge: Merge, database: JdbcSource | None) -> int:
     if database:
-        added = database.merge(table, merge)
-        job.facts.update(rows_inserted=added, rows_deleted=None)
-        return added
+        loaded = database.merge(table, merge)
+        job.facts.update(rows_inserted=loaded.inserted, rows_deleted=loaded.deleted)
+        return loaded.inserted
     if merge.replaced_keys is not None:
         job.tables.delete_keys(table, merge.replaced_keys)
     return job.tables.append(table, merge.additions).metrics["row_count"]

@@ -16,7 +16,7 @@ from rowferry.sources.manifest import Comparison
 from rowferry.sources.results import RunStore
 from rowferry.sources.run_control import logged_job, successes
 from rowferry.sources.tables import FileSource
-from tests.helpers import bag, table
+from tests.helpers import bag, session_settings, table
 
 _SCHEMA = "k string, batch_id bigint"
 _COUNTS = ["rows_inserted", "rows_updated", "rows_deleted", "rows_skipped"]
@@ -95,11 +95,11 @@ def test_a_restarted_move_takes_only_the_table_that_failed(spark, tmp_path, ware
     assert bag(first) == bag([("good", "success", 1, 50), ("bad", "failed", 0, 50)])
     assert "bad" not in warehouse.tables()
 
-    moved = warehouse.live_files("good")
+    moved = warehouse.read("good").inputFiles()
     (tmp_path / "in/bad.csv").write_text("n\n1\n2\n")
     second = move_schema(source, warehouse, "r", mode="incremental", keys={"bad": ["n"]}).select(*outcome)
     assert bag(second) == bag([("good", "success", 1, 100), ("bad", "success", 2, 100)])
-    assert warehouse.live_files("good") == moved
+    assert warehouse.read("good").inputFiles() == moved
 
 
 # The bad records are made up for the test.
@@ -159,6 +159,39 @@ def test_rows_are_merged_into_a_database(spark, database, warehouse, mode, expec
     assert bag(database.read("T")) == bag(expected)
 
 
+def test_a_database_that_alters_values_keeps_its_old_rows(spark, database, warehouse):
+    def load(run_id, *amounts):
+        with logged_job(warehouse, run_id, "load", "T") as job:
+            loads.full_load_into_database(job, "T", table(spark, "pay decimal(5,2)", zip(amounts)), database)
+
+    database._execute("CREATE TABLE T (PAY DECIMAL(5,1))", "INSERT INTO T VALUES (1), (2), (3)")
+    load("r1", Decimal("7.50"))
+    with pytest.raises(loads.IncompleteCopyError):
+        load("r2", Decimal("1.25"))
+    assert bag(database.read("T")) == bag([(Decimal("7.5"),)]) and database.tables() == ["T"]
+    assert bag(successes(warehouse).select("rows_inserted", "rows_deleted")) == bag([(1, 3)])
+
+
+@pytest.mark.parametrize(
+    ("declared", "key"),
+    [("VARCHAR(40)", "IF(id > 0, md5(string(id)) || chr(39), NULL)"), ("BIGINT", "IF(id > 9, id, id * 1000000000000)")],
+)
+def test_a_table_is_read_in_even_ranges_of_its_most_varied_column(spark, database, declared, key):
+    rows = spark.range(900).selectExpr("'long' AS note", "string(id % 2) AS flag", f"{key} AS k")
+    database._execute(f"CREATE TABLE T (NOTE CLOB, FLAG VARCHAR(1), K {declared})")
+    database.replace("T", rows)
+    stored = database.read("T")
+    sizes = bag(stored.selectExpr("spark_partition_id()")).values()
+    assert bag(stored) == bag(rows) and len(sizes) == 3 and max(sizes) < 400
+
+
+def test_a_csv_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,v\n" + "".join(f'{n},"a,{n}"\n' for n in range(5000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = FileSource(spark, str(tmp_path), "csv", {"t": "n int, v string"}, line_breaks=False).read("t")
+        assert rows.rdd.getNumPartitions() > 5 and bag(rows) == bag((n, f"a,{n}") for n in range(5000))
+
+
 def test_a_refused_replacement_leaves_the_old_rows(spark, database):
     database._execute("CREATE TABLE T (ID BIGINT NOT NULL)")
     database.replace("T", spark.range(3))
