@@ -14,7 +14,7 @@ tokens are therefore final.
 import base64
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -108,7 +108,7 @@ class _WorkerCodec:
         lines = map(bytes.split, vocabulary.content.value.splitlines())
         self._monoid = TokenMonoid({base64.b64decode(token): int(rank) for token, rank in lines})
         self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._by_word = WordEncoder(partial(map, self._encode_word))
+        self._by_word = WordEncoder(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self._by_word(texts)

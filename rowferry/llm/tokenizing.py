@@ -6,11 +6,12 @@ therefore be cut into words without changing their ids, and most words have been
 
 import hashlib
 import os
+import re
 import string
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +24,16 @@ from rowferry.llm.batches import packed, unpacked
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# About 90 MB of remembered words per worker.
-_MOST_WORDS = 690_000
-_WORDS_PER_CALL = 2048
-_PROBE = "It's 42,5 °C.  Don't\tSTOP!\n\nÉté: a_b-c (x1)\r\n  end  here\n"
+# A worker remembers at most about 80 MB of words, and then starts afresh.
+_MOST_WORDS, _MOST_IDS, _SLOT_BITS = 1_200_000, 6_000_000, 22
+_LANES = 3
+_KEY_BYTES = 8 * _LANES
+_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_MIXERS = np.random.RandomState(1).randint(1 << 64, size=_LANES, dtype=np.uint64) | np.uint64(1)
+
+# Latin, Greek and Cyrillic letters.
+_COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
+_PROBE = f"It's 42,5 °C.  Don't\tSTOP!\n\nÉté: a_b-c (x1)\r\n  in the YouTube \u00a0{_COMMON_LETTERS}\n"
 
 _SPACE, _BREAK, _ALPHANUMERIC, _SIGN, _WIDE = 1, 2, 4, 8, 16
 _BLANK, _SOLID = _SPACE | _BREAK, _ALPHANUMERIC | _SIGN | _WIDE
@@ -54,35 +61,61 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 class WordEncoder:
-    """Encodes texts by their words, and calls ``encode_words`` only for words that it does not remember."""
+    """Encodes texts by their words, and calls ``encode_word`` only for words that it does not remember.
+
+    The memory is a hash table made of arrays, so that a whole slice is looked up at once. An entry
+    holds the word's very bytes. A word that loses its slot to another is merely encoded again.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_word: Callable[[str], Iterable[int]]):
+        self._encode_word = encode_word
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and their offsets."""
+        if len(self._ends) > _MOST_WORDS or len(self._ids) > _MOST_IDS:
+            self._forget()
         content, offsets = unpacked(texts)
         cuts = word_cuts(content, offsets)
-        words = packed(content, cuts).dictionary_encode()
-        ids_per_word = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = unpacked(pa.array(ids_per_word, pa.large_binary()).take(words.indices), "u4")
-        return ids, word_offsets[np.searchsorted(cuts, offsets)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # The words that came last are the rarest, so they make room.
-        for _ in range(min(len(known) + len(missing) - _MOST_WORDS, len(known))):
-            known.popitem()
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place].decode() for place in places])):
-                found[place] = array("I", ids).tobytes()
-                if len(words[place]) <= 32:
-                    known[words[place]] = found[place]
-        return found
+        keys = _keys(content, cuts)
+        slots = (keys @ _MIXERS >> np.uint64(64 - _SLOT_BITS)).astype(np.intp)
+        entries = self._entry_in_slot.take(slots)
+        differences = np.frombuffer(self._keys, np.uint64).reshape(-1, _LANES).take(entries, axis=0) ^ keys
+        missing = np.flatnonzero(reduce(np.bitwise_or, differences.T) | (np.diff(cuts) >= _KEY_BYTES))
+        if len(missing):
+            entries[missing] = self._learn(packed(content, cuts).take(missing), keys[missing])
+            self._entry_in_slot[slots[missing]] = entries[missing]
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._ids)]
+        ids, ends = unpacked(pa.Array.from_buffers(pa.large_binary(), len(self._ends) - 1, buffers).take(entries), "u4")
+        return ids, ends[np.searchsorted(cuts, offsets)]
+
+    def _learn(self, words: pa.Array, keys: np.ndarray) -> np.ndarray:
+        """Add an entry for each distinct word, and return the entry of every word."""
+        distinct, first_entry = words.cast(pa.string()).dictionary_encode(), len(self._ends) - 1
+        places = distinct.indices.to_numpy()
+        new_keys = np.empty((len(distinct.dictionary), _LANES), np.uint64)
+        new_keys[places] = keys
+        new_ids, new_ends = array("I"), array("q")
+        for word in distinct.dictionary.to_numpy(zero_copy_only=False):
+            new_ids.extend(self._encode_word(word))
+            new_ends.append(self._ends[-1] + new_ids.itemsize * len(new_ids))
+        self._keys.frombytes(new_keys.tobytes())
+        self._ends += new_ends
+        self._ids += new_ids
+        return first_entry + places
+
+    def _forget(self) -> None:
+        # Empty slots point at entry 0, whose key no word has.
+        self._entry_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys, self._ends, self._ids = array("Q", [0] * _LANES), array("q", [0, 0]), array("I")
+
+
+def _keys(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The first bytes of each word as a row of integers, filled up with a byte that UTF-8 never has."""
+    padded = np.concatenate([content, np.zeros(_KEY_BYTES, np.uint8)])
+    windows = np.ndarray(len(content), f"V{_KEY_BYTES}", padded, strides=1)
+    keys = windows[cuts[:-1]].view(np.uint64).reshape(-1, _LANES)
+    return keys | _FILLERS.take(np.diff(cuts), axis=0, mode="clip")
 
 
 def word_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -121,11 +154,30 @@ def _library_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], tuple[np.nd
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    spelling = _spelling(tokenizer)
+    letters = "".join(letter for letter in _COMMON_LETTERS if ord(letter) in spelling)
+    is_plain, tokenize = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch, tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_word(word: str) -> list[int]:
+        # A run of plain letters is one piece. Handing that to the model takes a third of the time.
+        return [token.id for token in tokenize(word.translate(spelling))] if is_plain(word) else encode(word)
 
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return unpacked(pa.array([array("I", ids).tobytes() for ids in encode(texts.to_pylist())]), "u4")
+        return unpacked(pa.array([array("I", encode(text)).tobytes() for text in texts.to_pylist()]), "u4")
 
-    by_word, probe = WordEncoder(encode), pa.array([_PROBE])
+    by_word, probe = WordEncoder(encode_word), pa.array([_PROBE])
     return by_word if np.array_equal(by_word(probe)[0], by_text(probe)[0]) else by_text
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of a space, and of each letter that stays in one piece with the next."""
+    spelling = {}
+    for character in f" {_COMMON_LETTERS}":
+        text = tokenizer.normalizer.normalize_str(f"{character}a") if tokenizer.normalizer else f"{character}a"
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        if len(pieces) == 1:
+            spelling[ord(character)] = pieces[0][0][:-1]
+    return spelling

@@ -24,8 +24,8 @@ AWKWARD_TEXTS = (
     "a",
     "12345 !!!",
     "It's  two\n\nlines  \n\n",
-    "ΣΟΦΟΣ İstanbul KelvinK é ́x",
-    "no break   wide　 \u0085next \x1c\x00 end",
+    "ΣΟΦΟΣ İstanbul Kelvin\u212a e\u0301 \u0301x",
+    "no\u00a0break \u2003 wide\u3000 \u0085next \x1c\x00 end",
     "日本語のテキスト 🙂🙂 한국어",
     "a <|endoftext|> b <|startoftext|>",
     "x" * 20_000,

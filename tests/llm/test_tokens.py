@@ -27,7 +27,7 @@ from rowferry.llm.tokenizing import encode_documents, load_vocabulary, word_cuts
 from tests.helpers import bag
 from tests.llm.corpus import awkward_rows, documents, id_bytes, id_checksum, library_ids, prose
 
-TRICKY_CHARACTERS = "aAsté1 \t\n\r'.!  \u0085́Σ日\x1c"
+TRICKY_CHARACTERS = "aAsté1 \t\n\r'.!\u00a0\u2003\u0085\u0301Σ日\x1c"
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +59,9 @@ def test_cutting_into_words_keeps_the_pieces(texts):
 def test_encoding_by_word_equals_encoding_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr("rowferry.llm.tokenizing._MOST_WORDS", 500)
     chance, vocabulary = random.Random(5), load_vocabulary(spark, name)
-    for _ in range(3):
-        texts = ["".join(chance.choices(TRICKY_CHARACTERS, k=chance.randrange(20))) for _ in range(1000)]
+    many_scripts = [*map(chr, range(0x600)), *" a" * 200]
+    for characters in (TRICKY_CHARACTERS, many_scripts, TRICKY_CHARACTERS):
+        texts = ["".join(chance.choices(characters, k=chance.randrange(30))) for _ in range(3000)]
         ids, offsets = encode_documents(pa.array(texts), vocabulary, 7)
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(name, texts, 7)
 
