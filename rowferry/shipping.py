@@ -1,9 +1,10 @@
 """Making this library importable by the Python workers of every executor."""
 
-import functools
 import io
+import uuid
 import zipfile
 from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from rowferry.sources.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parent
-_ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_SERVED: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -20,18 +21,12 @@ def ship_library(spark: SparkSession) -> None:
     The archive lies in the shared scratch folder, so executors that start later get it too.
     A library that runs from an archive was already sent by ``--py-files``.
     """
-    shipped = _shipped_archives(spark.sparkContext)
-    if shipped or not _PACKAGE.is_dir():
+    if spark.sparkContext in _SERVED or not _PACKAGE.is_dir():
         return
-    folder = scratch_folder(spark, "code")
-    folder.write_bytes(_ARCHIVE, _zipped_code())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
-    shipped.add(_ARCHIVE)
-
-
-@functools.cache
-def _shipped_archives(context: SparkContext) -> set[str]:
-    return set()
+    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, _zipped_code())
+    spark.sparkContext.addPyFile(f"{folder.uri().rstrip('/')}/{name}")
+    _SERVED.add(spark.sparkContext)
 
 
 def _zipped_code() -> bytes:
