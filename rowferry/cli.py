@@ -55,7 +55,8 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> bool:
     sides = RunFolder(spark, options.folder).validator
-    catalogs = (side.catalog_columns().withColumn("schema_name", F.lit(options.schema)) for side in (sides.source, sides.target))
+    listings = (side.catalog_columns() for side in (sides.source, sides.target))
+    catalogs = (listing.withColumn("schema_name", F.lit(options.schema)) for listing in listings)
     output = Warehouse(spark, f"{options.folder}/plan")
     plan = plan_target_schema(*catalogs, output, options.run_id, options.include, options.exclude)
     _show(plan.select("table_name", "action", "definitions"))

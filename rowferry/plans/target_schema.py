@@ -112,4 +112,5 @@ def _column_changes(plan: DataFrame) -> DataFrame:
 
 def _causes(plan: DataFrame) -> DataFrame:
     untyped = "array_join(filter(columns, c -> c.type IS NULL).name, ', ')"
-    return plan.selectExpr(*TABLE, f"IF(size(columns) = 0, 'no column is chosen', 'no type for ' || {untyped}) AS cause")
+    cause = f"IF(size(columns) = 0, 'no column is chosen', 'no type for ' || {untyped})"
+    return plan.selectExpr(*TABLE, f"{cause} AS cause")

@@ -160,7 +160,8 @@ offers AS (
     SELECT seq_id, name_key, 'filing' AS named_by FROM ({NAME_DOMESTIC_REPORTS})
     UNION ALL SELECT seq_id, name_key, 'filing' FROM ({NAME_FOREIGN_REPORTS})
         SEMI JOIN (FROM entity_feed WHERE doc_type = 'OECD1') USING (seq_id)
-    UNION ALL SELECT seq_id, own_name, 'resend' FROM {_with_own_name("country != 'NL' AND doc_type = 'OECD0'", "true")}),
+    UNION ALL SELECT seq_id, own_name, 'resend'
+        FROM {_with_own_name("country != 'NL' AND doc_type = 'OECD0'", "true")}),
 direct AS MATERIALIZED (
     SELECT d.feed, d.seq_id, o.name_key, o.named_by
     FROM details d JOIN entity_feed e ON {same_message("d", "e")} AND d.body_id = e.body_id

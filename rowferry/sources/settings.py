@@ -26,7 +26,8 @@ def open_source(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
         return JdbcSource(spark, Connection.from_settings(settings), **options)
     if "path" in settings:
         file_format = settings.get("format", "parquet")
-        return FileSource(spark, settings["path"], file_format, settings.get("tables"), settings.get("line_breaks", True))
+        line_breaks = settings.get("line_breaks", True)
+        return FileSource(spark, settings["path"], file_format, settings.get("tables"), line_breaks)
     if "warehouse" in settings:
         return Warehouse(spark, settings["warehouse"])
     if "database" in settings:

@@ -269,7 +269,8 @@ class Transaction:
     ) -> Written:
         if not self.exists(table):
             schema = rows.schema.toNullable().toDDL()
-            self.tables[table] = _Table(format=self.warehouse.file_format, schema=schema, writes=0, rows={}, removals={})
+            file_format = self.warehouse.file_format
+            self.tables[table] = _Table(format=file_format, schema=schema, writes=0, rows={}, removals={})
         stored, path = self.tables[table].copy(), self.new_folder(table)
         stored["writes"] += 1
         fitted = conform(rows, StructType.fromDDL(stored["schema"]))

@@ -44,7 +44,8 @@ _PROCEDURE_PIECES = [
     *("EXCEPTION WHEN OTHERS THEN", "handler for error", "HANDLER FOR DUPLICATE_KEY", "raise exception 'a'"),
     *("select sqlstate into v ;", "SQLSTATE='42000'", "sqlstate = 'U0000'", "SQLSTATE='u0000'", "SQLSTATE='42000''x'"),
     *("DECLARE c CURSOR FOR x;", "declare D cursor", "DECLARE done", "FETCH c INTO x;", "fetch d", "FETCH FIRST"),
-    *("IF SQLCODE=100 THEN", "FETCH C; if(sqlcode <> 0)then", "fetch c;IF SQLSTATE = '02000' THEN", "IF NOT FOUND THEN"),
+    *("IF SQLCODE=100 THEN", "IF NOT FOUND THEN"),
+    *("FETCH C; if(sqlcode <> 0)then", "fetch c;IF SQLSTATE = '02000' THEN"),
     *("HANDLER FOR NOT FOUND", "HANDLER FOR NOT FOUND BEGIN", "SQLCODE", "SQLCODE = -803", "bt", "DEL", "format"),
     *("top 5", "SAMPLE", "7", "DATEDIFF(", "day", "csum", "FOR a AS b CURSOR", "on error", "primary", "index"),
 ]

@@ -60,7 +60,8 @@ def test_inventory_and_definitions(run):
     assert bag(listed.select("column_name", "column_position", "declared_type")) == bag(
         [("id", 1, "INTEGER"), ("pay", 2, "NUMERIC(9,0)"), ('a"b', 3, "CHARACTER(3)"), ("lost", 4, "DATE")]
     )
-    statement = 'CREATE TABLE "S"."T" (\n  "id" INTEGER,\n  "pay" NUMERIC(9,0),\n  "a""b" CHARACTER(3),\n  "lost" DATE\n)'
+    columns = '"id" INTEGER,\n  "pay" NUMERIC(9,0),\n  "a""b" CHARACTER(3),\n  "lost" DATE'
+    statement = f'CREATE TABLE "S"."T" (\n  {columns}\n)'
     definitions = run(catalog.table_definitions, catalog_columns=_CATALOG)
     assert bag(definitions.select("untyped_columns", "definition")) == bag([(0, statement), (1, None)])
 
@@ -72,7 +73,8 @@ def test_definitions_of_chosen_columns(spark):
 
 
 def test_drift(run):
-    assert bag(run(catalog.schema_drift, catalog_columns=_CATALOG).select("source_column", "target_column", "drift")) == bag(
+    drift = run(catalog.schema_drift, catalog_columns=_CATALOG)
+    assert bag(drift.select("source_column", "target_column", "drift")) == bag(
         [
             ("pay", "PAY", "narrowed"),
             ("id", "ID", "retyped"),
@@ -84,7 +86,8 @@ def test_drift(run):
 
 
 def test_type_codes_are_no_drift(spark):
-    types = [("CV", "VARCHAR", 20), ("CF ", "CHARACTER", 3), ("D ", "DECIMAL", 9), ("I ", "INTEGER", 4), ("DA", "DATE", 4)]
+    types = [("CV", "VARCHAR", 20), ("CF ", "CHARACTER", 3), ("D ", "DECIMAL", 9)]
+    types += [("I ", "INTEGER", 4), ("DA", "DATE", 4)]
     columns = [
         (side, "S", "T", code, 1, name, length, None)
         for code, usual, length in types
@@ -110,7 +113,8 @@ def test_a_target_plan_says_what_to_do(spark, warehouse):
         ("source", "D", "k", 1, None, None, None),
         schema_name="S",
     )
-    source, target = (table(spark, SCHEMAS["catalog_columns"], listed).where(f"side = '{s}'") for s in ("source", "target"))
+    columns = table(spark, SCHEMAS["catalog_columns"], listed)
+    source, target = (columns.where(f"side = '{side}'") for side in ("source", "target"))
     plan = target_schema.plan_target_schema(source, target, warehouse, "r", include=[""], exclude=[" Scan"])
     assert bag(plan.select("table_name", "definitions", "action")) == bag(
         [
@@ -125,7 +129,10 @@ def test_a_target_plan_says_what_to_do(spark, warehouse):
         [("S", "ORDER", 'CREATE TABLE S."ORDER" (\n  ID BIGINT,\n  "net pay" DECIMAL(9,0)\n)')]
     )
     assert bag(warehouse.read(target_schema.COLUMN_CHANGES)) == bag(
-        [("S", "A", "a", "k", "differing", "VARCHAR(20)", "VARCHAR(10)"), ("S", "A", "a", "v", "missing", "SMALLINT", None)]
+        [
+            ("S", "A", "a", "k", "differing", "VARCHAR(20)", "VARCHAR(10)"),
+            ("S", "A", "a", "v", "missing", "SMALLINT", None),
+        ]
     )
     assert bag(warehouse.read(target_schema.TABLES_TO_REVIEW)) == bag(
         [("S", "C", "no column is chosen"), ("S", "D", "no type for k")]
@@ -173,12 +180,14 @@ def test_totals_count_only_what_was_known(run):
     headers = rows("batch_id received_at", (1, datetime(2021, 1, 1)), (2, datetime(2023, 1, 1, 0, 0, 1)), **_HEADER)
     feed = rows(
         "seq_id batch_id op_type doc_ref corr_doc_ref revenue",
-        *((1, 1, "I", "a", None, 10), (1, 1, "I", "a", None, 10), (2, 1, "I", "b", None, None), (3, 2, "A", "c", "a", 7)),
+        *((1, 1, "I", "a", None, 10), (1, 1, "I", "a", None, 10)),
+        *((2, 1, "I", "b", None, None), (3, 2, "A", "c", "a", 7)),
         **_DOCUMENT,
     )
     totals = run(history.report_totals_as_of, summary_feed=feed, message_headers=headers)
     assert bag(totals) == bag(
-        (datetime(year, 1, 1), 2019, None, 2, 1, revenue, None, None) for year, revenue in [(2021, 10), (2023, 10), (2025, 7)]
+        (datetime(year, 1, 1), 2019, None, 2, 1, revenue, None, None)
+        for year, revenue in [(2021, 10), (2023, 10), (2025, 7)]
     )
 
 
@@ -204,10 +213,12 @@ def test_details_are_named_by_filing_resend_or_chain(run):
 def test_the_address_mart(run):
     addresses = rows(
         "address_id location_code postcode house_no city",
-        *((1, 0, "1234 ab", 5, None), (2, 4999, " ", 5, None), (3, 5000, "X", None, "Gent"), (4, None, None, None, None)),
+        *((1, 0, "1234 ab", 5, None), (2, 4999, " ", 5, None)),
+        *((3, 5000, "X", None, "Gent"), (4, None, None, None, None)),
     )
     registers = rows("record_id address_id", *((n, n) for n in range(1, 6)), kind="ADDRESS", tax_no=9, **_LIVE)
-    registers += rows("record_id name valid_from", (7, "Old", day(1)), (6, "New", day(2)), kind="PARTY", tax_no=9, **_LIVE)
+    parties = (7, "Old", day(1)), (6, "New", day(2))
+    registers += rows("record_id name valid_from", *parties, kind="PARTY", tax_no=9, **_LIVE)
     mart = run(enrichment.rebuild_address_mart, addresses=addresses, tax_registers=registers)
     assert bag(mart.select("record_id", "party_name", "address_key", "country_code", "municipality_code")) == bag(
         [(1, "New", "1234ab&5&", 6030, 0), (2, "New", None, 6030, 4999), (3, "New", "X&&", 5000, 0)]
@@ -246,7 +257,9 @@ def test_gaps_and_overlaps(run):
 def test_home_entities(run):
     found = run(
         enrichment.collect_home_entities,
-        entity_feed=rows("seq_id entity_tin issued_by", (1, "T", "NL"), (2, "NOTIN", "NL"), (3, "U", "DE"), **_DOCUMENT),
+        entity_feed=rows(
+            "seq_id entity_tin issued_by", (1, "T", "NL"), (2, "NOTIN", "NL"), (3, "U", "DE"), **_DOCUMENT
+        ),
         entity_names=rows("seq_id name_no name", (1, 1, "Second"), (2, None, "First"), **_DOCUMENT),
         summary_feed=rows("report_id res_country", (1, "NL"), (2, "BE"), **_DOCUMENT),
         member_feed=rows(
@@ -256,7 +269,9 @@ def test_home_entities(run):
             **_DOCUMENT,
         ),
     )
-    assert bag(found.select("origin", "tin", "entity_name")) == bag([("RE", "T", "First"), ("CE", "a", None), ("CE", "b", None)])
+    assert bag(found.select("origin", "tin", "entity_name")) == bag(
+        [("RE", "T", "First"), ("CE", "a", None), ("CE", "b", None)]
+    )
 
 
 def test_ten_samples_are_whole_and_eleven_are_truncated(run):
@@ -274,7 +289,8 @@ _STAFF = {
 
 
 def test_the_drilldown_follows_only_the_differing_range(run):
-    assert bag(run(comparison.checksum_drilldown, **_STAFF)) == bag([(2, "00", 3, 3), *((n, "0011", 2, 2) for n in (4, 6, 8))])
+    ranges = run(comparison.checksum_drilldown, **_STAFF)
+    assert bag(ranges) == bag([(2, "00", 3, 3), *((length, "0011", 2, 2) for length in (4, 6, 8))])
 
 
 def test_duplicate_keys(run):
@@ -284,7 +300,8 @@ def test_duplicate_keys(run):
 
 
 def test_column_profiles(run):
-    profiles = run(profiling.compare_column_profiles, **_STAFF).where("side = 'source' AND field IN ('empno', 'salary', 'job')")
+    chosen = "side = 'source' AND field IN ('empno', 'salary', 'job')"
+    profiles = run(profiling.compare_column_profiles, **_STAFF).where(chosen)
     assert bag(profiles.drop("side")) == bag(
         [("empno", 2, 2, "00001", "0011", 5), ("salary", 0, 4, "1.500", "4.000", None), ("job", 5, 0, None, None, None)]
     )
@@ -292,7 +309,8 @@ def test_column_profiles(run):
 
 def test_composite_keys(run):
     staff = rows("empno lastname phoneno", ("1", "a", "p"), ("1", "a", "p"), ("1", None, "q"), ("2", None, "r"))
-    assert bag(run(profiling.discover_composite_keys, employee_source=staff)) == bag([("phoneno", 1, 0), ("empno,lastname", 2, 2)])
+    keys = run(profiling.discover_composite_keys, employee_source=staff)
+    assert bag(keys) == bag([("phoneno", 1, 0), ("empno,lastname", 2, 2)])
     assert run(profiling.discover_composite_keys, employee_source=rows("salary", (1,), (2,))).isEmpty()
 
 
@@ -324,7 +342,8 @@ def test_top_rows(run):
 
 def test_date_text(run):
     texts = [" 2020-02-29 23:59:59 ", "2020-02-29", "2021-02-29", "2020-01-01 24:00:00", "2020-1-1", "0000-01-01", None]
-    headers = rows("message_id sent_text", *enumerate(texts), report_period=day(2), received_at=datetime(2020, 1, 2, 15, 4, 5, 999))
+    received_at = datetime(2020, 1, 2, 15, 4, 5, 999)
+    headers = rows("message_id sent_text", *enumerate(texts), report_period=day(2), received_at=received_at)
     parsed = [(datetime(2020, 2, 29, 23, 59, 59), None), (None, date(2020, 2, 29)), *[(None, None)] * 5]
     assert bag(run(scalars.date_text, message_headers=headers)) == bag(
         (n, *values, "2020-01-02", "20200102", "20200102150405") for n, values in enumerate(parsed)
@@ -332,21 +351,24 @@ def test_date_text(run):
 
 
 def test_number_text(run):
-    staff = rows("empno salary comm", (" 007 ", Decimal("1234567.5"), Decimal("-125.5")), ("000", 0, None), ("1" * 19, None, 1))
+    values = (" 007 ", Decimal("1234567.5"), Decimal("-125.5")), ("000", 0, None), ("1" * 19, None, 1)
+    staff = rows("empno salary comm", *values)
     assert bag(run(scalars.number_text, employee_source=staff).drop("empno")) == bag(
         [("1,234,567.50", "-125.50", -125, 7, "7"), ("0.00", None, None, 0, "0"), (None, "1.00", 1, None, None)]
     )
 
 
 def test_null_defaults(run):
-    feed = rows("tax_paid currency revenue profit employees", (0, "", 5, 1, 2), (None, None, None, -3, 1), (-1, "USD", 4, 1, 0))
+    values = (0, "", 5, 1, 2), (None, None, None, -3, 1), (-1, "USD", 4, 1, 0)
+    feed = rows("tax_paid currency revenue profit employees", *values)
     assert bag(run(scalars.null_defaults, summary_feed=feed).drop("seq_id")) == bag(
         [(None, 0, "", 5, 2.5), (None, 0, "EUR", -3, None), (-1, -1, "USD", 4, None)]
     )
 
 
 def test_string_edit(run):
-    members = rows("member_name tin entity_tin", (" \t😀bcdefghijklmn ", "1.2-3", "T"), ("ab", "1234567890123", None), batch_id=7)
+    values = (" \t😀bcdefghijklmn ", "1.2-3", "T"), ("ab", "1234567890123", None)
+    members = rows("member_name tin entity_tin", *values, batch_id=7)
     assert bag(run(scalars.string_edit, member_feed=members).drop("seq_id")) == bag(
         [
             ("\t😀bcdefghijklmn", 15, "bcdefghijk", "123", "000000000123", "7_T"),
