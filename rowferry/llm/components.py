@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.llm.selection import broadcast_if_few
 from rowferry.operators.joins import lookup
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import Staged, stage
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> Staged:
     """For links between the ids in two columns, each ``node`` with the smallest id it reaches, as ``root``.
 
-    A node that is the smallest of its component has no row.
+    A node that is the smallest of its component has no row. The links are read twice.
 
     Every edge points from the larger id to the smaller. In each pass a node's lowest edge jumps to
     its grandparent, and its other edges move up to the parents of both ends (Liu and Tarjan, 2019).
     Paths halve with each pass and the table never grows. Each pass is stored in shared scratch.
     """
-    one, other = map(F.col, links.columns)
-    edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = _pointing_down(links.toDF("near", "far"))
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        known = lookup(edges, parents, ["node"], "inner")
-        known = lookup(known, parents.withColumnRenamed("parent", "beyond"), {"root": "node"})
-        ends = known.selectExpr(
+        parents = stage(edges.groupBy("node").agg(F.min("root").alias("root")))
+        table = broadcast_if_few(parents)
+        known = lookup(edges, table.withColumnRenamed("root", "parent"), ["node"], "inner")
+        ends = lookup(known, table.withColumnRenamed("root", "beyond"), {"root": "node"}).selectExpr(
             "IF(root = parent, node, parent) AS near",
             "coalesce(beyond, root) AS far",
             "root != parent OR beyond IS NOT NULL AS moved",
         )
-        # An edge inside one tree has done its work, and the rest of that tree tells whether it moved.
-        step = stage(
-            ends.where("near != far").selectExpr("greatest(near, far) AS node", "least(near, far) AS root", "moved"),
-            moved="count_if(moved)",
-        )
-        edges = step.rows.drop("moved")
+        step = stage(ends, moved="count_if(moved AND near != far)")
         if not step.metrics["moved"]:
-            return edges.distinct()
+            return parents
+        edges = _pointing_down(step.rows)
+
+
+def _pointing_down(ends: DataFrame) -> DataFrame:
+    return ends.where("near != far").selectExpr("greatest(near, far) AS node", "least(near, far) AS root")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from rowferry.llm.batches import packed, struct_of
+from rowferry.llm.batches import listed, packed, struct_of
 from rowferry.llm.words import shingles_of, tally, words_of
 
 # A signature keeps the low 16 bits of each minimum.
@@ -60,6 +60,11 @@ class Similarity:
         signatures = packed(minima.astype(COORDINATE_TYPE).ravel(), np.arange(len(texts) + 1) * self.coordinates)
         return struct_of(n_shingles=np.diff(offsets), signature=signatures)
 
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """A list per text, of the 64-bit hashes of its distinct shingles."""
+        shingles, _, offsets = tally(*shingles_of(words_of(texts), self.shingle_words))
+        return listed(shingles.view(np.int64), offsets)
+
     def shingles(self, text: bytes) -> set[bytes]:
         """The full set of a UTF-8 text, made of its words and not of hashes."""
         words = text.lower().split()
@@ -99,18 +104,21 @@ class Tile:
     signatures: np.ndarray
 
     def candidates(self, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-        """Members with the later members that may be their near copies, likeliest first.
+        """Members with the others that may be their near copies, likeliest first; each pair comes once.
 
         A pair that shares several bands belongs to the first of them.
         """
-        for member, signature in enumerate(self.signatures[:-1]):
-            later = slice(member + 1, None)
-            is_open = self.labels[later] != self.labels[member]
+        # No open pair lies within one label, so one label can be skipped. A majority is the median.
+        skipped = np.sort(self.labels)[len(self.labels) // 2]
+        is_waiting = np.ones(len(self.labels), bool)
+        for member in np.flatnonzero(self.labels != skipped).tolist():
+            is_waiting[member] = False
+            is_open = is_waiting & (self.labels != self.labels[member])
             if not self.is_diagonal:
-                is_open &= self.blocks[later] != self.blocks[member]
-            low, high = (pick(self.sizes[later], self.sizes[member]) for pick in (np.minimum, np.maximum))
-            others = member + 1 + np.flatnonzero(is_open & (low + 1 > similarity.threshold * high))
-            agrees = self.signatures[others] == signature
+                is_open &= self.blocks != self.blocks[member]
+            low, high = (pick(self.sizes, self.sizes[member]) for pick in (np.minimum, np.maximum))
+            others = np.flatnonzero(is_open & (low + 1 > similarity.threshold * high))
+            agrees = self.signatures[others] == self.signatures[member]
             agreement = agrees.sum(axis=1, dtype=np.int16)
             close = np.flatnonzero(agreement >= similarity.least_agreement)
             if len(close):

@@ -2,33 +2,33 @@
 
 Documents that agree on a band share a bucket. The pairs of a bucket are never listed:
 
-1. Each document is compared with one anchor, the smaller id that heads most of its buckets. This
-   settles a group of close copies of any size with one comparison per member.
-2. A bucket whose members are still not all connected is cut into blocks. Pairs of blocks are
-   screened by signature, except within the bucket's largest connected part. The few members that
-   pass get their texts, and each task returns only a spanning forest of what it confirms.
+1. Each bucket's head is the member with the most company over all bands, which among many edits
+   of one text is the closest to the original. Each document is compared with the head that it meets
+   most often. This settles a group of copies of any size with one comparison per member.
+2. Connected documents now share a label. :mod:`rowferry.llm.open_buckets` finds the links that are
+   still missing, in the buckets that hold more than one label.
 
-So every pair that shares a bucket is either compared or already known to be connected.
+So every pair that shares a bucket is compared, known to be connected, or ruled out.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.batches import over_texts, owners_of, unpacked, whole_text
+from rowferry.llm.batches import over_texts, whole_text
 from rowferry.llm.components import smallest_reachable
-from rowferry.llm.minhash import COORDINATE_BYTES, COORDINATE_TYPE, Similarity, Tile
-from rowferry.llm.selection import ids_and_texts, kept_documents, sent_to_texts
+from rowferry.llm.minhash import COORDINATE_BYTES, Similarity
+from rowferry.llm.open_buckets import OpenBuckets
+from rowferry.llm.selection import broadcast_if_few, ids_and_texts, kept_documents, sent_to_texts
+from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.sources.scratch import stage
 
 # In a block, a text counts as one more member for every so many bytes.
 _BYTES_PER_MEMBER = 16_384
-_TILE = ["bucket", "low", "high"]
 
 
 def near_duplicates(
@@ -36,10 +36,11 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Words are the runs between ASCII white space, with A to Z in lower case. The component is the
-    smallest id reachable through links, and that document is kept. A text that is null or has no
-    words is linked with nothing, and so is a row with a null id, which is kept. Rows that share an
-    id each get a row, and have the links of all their texts. An empty table gives no rows.
+    Words are the runs between ASCII white space, with A to Z in lower case, and texts of any length
+    count whole. The component is the smallest id reachable through links, and that document is kept.
+    A text that is null or has no words is linked with nothing, and so is a row with a null id, which
+    is kept. Rows that share an id each get a row, and have the links of all their texts. An empty
+    table gives no rows.
 
     No task compares more than two blocks of about ``block_size`` documents at a time.
     """
@@ -50,23 +51,19 @@ def near_duplicates(
     signed = stage(described.select("doc_id", "weight", "found.*")).rows
 
     members = stage(_shared_buckets(signed, similarity)).rows
-    anchors = stage(members.groupBy("doc_id").agg(F.expr("mode(nullif(head, doc_id), true) AS anchor")))
-    involved = texts.join(sent_to_texts(anchors), "doc_id")
+    involved = texts.join(sent_to_texts(stage(_anchors(members))), "doc_id")
     suspects = stage(involved.withColumn("text", whole_text("text").cast("binary"))).rows
-    anchored = stage(_confirm_anchors(suspects, similarity)).rows
-    labels = stage(smallest_reachable(anchored.select("doc_id", "anchor"))).rows
+    verdicts = stage(_compare_with_anchors(suspects, similarity))
+    labels = broadcast_if_few(smallest_reachable(verdicts.rows.where("is_linked").select("doc_id", "anchor")))
 
     # A twin has its anchor's very set, and therefore no link that the anchor lacks.
-    distinct = lookup(members, anchored.where("is_twin").select("doc_id"), ["doc_id"], "anti")
-    labelled = lookup(distinct, labels, {"doc_id": "node"}).selectExpr(
-        "bucket", "doc_id", "weight", "coalesce(root, doc_id) AS label"
-    )
-    blocks = _open_blocks(stage(labelled).rows, signed, block_size)
-    bridges = stage(_confirm_tiles(_screen_tiles(blocks, similarity), suspects, similarity))
-    if bridges.metrics["row_count"]:
-        labels = smallest_reachable(labels.unionByName(bridges.rows))
-    return lookup(signed.select("doc_id", "n_shingles"), labels, {"doc_id": "node"}).selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
+    twins = lookup(verdicts.rows.select("doc_id"), broadcast_if_few(verdicts), ["doc_id"], "anti", where="NOT is_twin")
+    distinct = lookup(members.drop("company"), broadcast_if_few(stage(twins)), ["doc_id"], "anti")
+    open_buckets = OpenBuckets(signed, suspects, similarity, block_size)
+    bridges = stage(open_buckets.missing_links(_labelled(distinct, labels))).rows
+    merged_labels = broadcast_if_few(smallest_reachable(bridges))
+    return _labelled(signed.select("doc_id", "n_shingles"), labels, merged_labels).selectExpr(
+        "doc_id", "n_shingles", "label AS component_id", "label <=> doc_id AS kept"
     )
 
 
@@ -76,7 +73,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its smallest id as ``head``.
+    """The members of each ``bucket`` that has several, with their number as ``company``.
 
     A bucket's number leaves its band as the remainder.
     """
@@ -88,12 +85,21 @@ def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     entries = banded.selectExpr(
         f"({content} >>> {bands.bit_length() + 1}) * {bands} + band AS bucket", "doc_id", "weight"
     )
-    spans = entries.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail"))
-    return lookup(entries, spans.where("head < tail").drop("tail"), ["bucket"], "inner")
+    shared = stage(aggregate(entries, ["bucket"], company="count(1)").where("company > 1"))
+    return lookup(entries, broadcast_if_few(shared), ["bucket"], "inner")
+
+
+def _anchors(members: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the other document that heads most of its buckets, if any, as its ``anchor``."""
+    standings = stage(aggregate(members, ["doc_id"], standing="sum(company)"))
+    ranked = lookup(members.select("bucket", "doc_id"), broadcast_if_few(standings), ["doc_id"], "inner")
+    heads = stage(aggregate(ranked, ["bucket"], head="min(struct(-standing, doc_id)).doc_id"))
+    headed = lookup(members.select("bucket", "doc_id"), broadcast_if_few(heads), ["bucket"], "inner")
+    return aggregate(headed, ["doc_id"], anchor="mode(nullif(head, doc_id), true)")
 
 
-def _confirm_anchors(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` that is linked with its ``anchor``; ``is_twin`` if their sets are equal."""
+def _compare_with_anchors(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each ``doc_id`` ``is_linked`` with its ``anchor``, and ``is_twin`` if their sets are equal."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,86 +113,12 @@ def _confirm_anchors(suspects: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     pairs = lookup(suspects, suspects.selectExpr("doc_id", "text AS anchor_text"), {"anchor": "doc_id"}, "inner")
-    verdicts = pairs.mapInArrow(compare, "doc_id long, anchor long, is_linked boolean, is_twin boolean")
-    per_id = verdicts.groupBy("doc_id", "anchor").agg(
-        F.bool_or("is_linked").alias("is_linked"), F.bool_and("is_twin").alias("is_twin")
-    )
-    return per_id.where("is_linked").drop("is_linked")
-
+    return pairs.mapInArrow(compare, "doc_id long, anchor long, is_linked boolean, is_twin boolean")
 
-def _open_blocks(labelled: DataFrame, signed: DataFrame, block_size: int) -> DataFrame:
-    """The ``members`` of each block of the buckets that have more than one label.
 
-    In a large bucket the first ``mixed`` of its ``blocks`` hold everything but the heaviest label,
-    and the others hold only that label. A small bucket is one mixed block.
-    """
-    parts = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("weight").alias("total"), F.max(F.struct("weight", "label")).alias("main")
-    )
-    is_small = f"total <= {block_size}"
-    layouts = buckets.where("main.weight < total").selectExpr(
-        "bucket",
-        f"IF({is_small}, NULL, main.label) AS main_label",
-        f"IF({is_small}, 1, ceil((total - main.weight) / {block_size})) AS mixed",
-        f"IF({is_small}, 0, ceil(main.weight / {block_size})) AS pure",
-    )
-    draw = "xxhash64(doc_id, bucket)"
-    dealt = lookup(labelled, layouts, ["bucket"], "inner").selectExpr(
-        "*", f"IF(label = main_label, mixed + pmod({draw}, pure), pmod({draw}, mixed)) AS block"
-    )
-    described = lookup(dealt, signed.select("doc_id", "n_shingles", "signature"), ["doc_id"], "inner")
-    return described.groupBy("bucket", "block", "mixed", F.expr("mixed + pure AS blocks")).agg(
-        F.collect_list(F.struct("doc_id", "block", "label", "n_shingles", "signature")).alias("members")
-    )
-
-
-def _screen_tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile of the blocks ``low`` and ``high``, each member that has a candidate there."""
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets = batch["members"].offsets.to_numpy()
-            passes = np.zeros(offsets[-1], bool)
-            for tile, rows in _tiles(batch, similarity):
-                for member, others in tile.candidates(similarity):
-                    passes[rows][member] = passes[rows][others] = True
-            tiles = batch.select(_TILE).take(owners_of(offsets)[passes])
-            yield tiles.append_column("member", batch["members"].values.filter(passes))
-
-    met = blocks.selectExpr("*", "explode(sequence(0, IF(block < mixed, blocks, mixed) - 1)) AS partner")
-    tiles = met.groupBy(
-        "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    ).agg(F.flatten(F.collect_list("members")).alias("members"))
-    return tiles.mapInArrow(screen, tiles.select(*_TILE, F.explode("members").alias("member")).schema.toNullable())
-
-
-def _confirm_tiles(screened: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels, as ``node`` and ``root``, that connect all that the tiles connect."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["members"].values.field("text")
-            links = [
-                link
-                for tile, rows in _tiles(batch, similarity)
-                for link in tile.spanning_links(similarity, texts[rows].to_pylist())
-            ]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
-
-    members = lookup(screened.select(*_TILE, "member.*"), suspects.drop("anchor"), ["doc_id"], "inner")
-    fields = [name for name in members.columns if name not in _TILE]
-    tiles = members.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("members"))
-    return tiles.mapInArrow(confirm, "node long, root long").distinct()
-
-
-def _tiles(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[Tile, slice]]:
-    """Each row as a tile, and where its members are among those of the whole batch."""
-    members = batch["members"].values
-    blocks, labels, sizes = (members.field(name).to_numpy() for name in ("block", "label", "n_shingles"))
-    signatures = unpacked(members.field("signature"), COORDINATE_TYPE)[0].reshape(-1, similarity.coordinates)
-    bounds = pairwise(batch["members"].offsets.to_pylist())
-    for bucket, low, high, (start, end) in zip(*(batch[name].to_pylist() for name in _TILE), bounds):
-        rows = slice(start, end)
-        band = bucket % similarity.bands
-        yield Tile(band, low == high, blocks[rows], labels[rows], sizes[rows], signatures[rows]), rows
+def _labelled(rows: DataFrame, *components: DataFrame) -> DataFrame:
+    """Add a ``label``: the row's own id, replaced by its root in each of the components in turn."""
+    rows = rows.withColumn("label", F.col("doc_id"))
+    for roots in components:
+        rows = lookup(rows, roots, {"label": "node"}).withColumn("label", F.coalesce("root", "label")).drop("root")
+    return rows

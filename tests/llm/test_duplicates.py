@@ -17,6 +17,7 @@ from rowferry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, su
 from rowferry.llm.golomb import golomb_decode, golomb_encode
 from rowferry.llm.minhash import Similarity
 from rowferry.llm.near_dedup import near_duplicates
+from rowferry.llm.open_buckets import OpenBuckets
 from rowferry.sources.scratch import stage
 from tests.helpers import assert_holds, bag, session_settings, table
 from tests.llm.corpus import awkward_rows, documents, prose
@@ -88,7 +89,7 @@ def test_components_of_paths_stars_and_random_graphs(spark):
     links = [*zip(path, path[1:]), *((399, n) for n in range(300, 400)), (-1, -2), (-2, -1)]
     links += [(chance.randrange(500, 900), chance.randrange(500, 900)) for _ in range(300)]
     expected = [(node, root) for node, root in smallest_by_brute_force(links).items() if node != root]
-    assert bag(smallest_reachable(table(spark, "a long, b long", links))) == bag(expected)
+    assert bag(smallest_reachable(table(spark, "a long, b long", links)).rows) == bag(expected)
 
 
 def test_signatures_estimate_the_similarity():
@@ -131,3 +132,25 @@ def test_near_duplicates_around_the_threshold(spark, width, block_size):
     rows = [*awkward_rows(), (60, "A"), (61, "other"), *zip(chance.sample(range(100, 1000), len(texts)), texts)]
     found = near_duplicates(documents(spark, rows), Similarity(shingle_words=width), block_size=block_size)
     assert bag(found) == bag(near_by_brute_force(rows, width))
+
+
+def test_large_groups_are_settled_without_comparing_their_pairs(spark, monkeypatch):
+    chance, compared, blocks = random.Random(15), [], OpenBuckets._blocks
+    original, passage = prose(chance, 200).split(), prose(chance, 100)
+
+    def edited() -> str:
+        changed = chance.sample(range(200), 3)
+        return " ".join(f"edit{chance.random()}" if n in changed else word for n, word in enumerate(original))
+
+    def recorded(self, members, layouts):
+        sizes = members.join(layouts.rows, "bucket").groupBy("bucket").count().collect()
+        compared.append(sum(size * (size - 1) // 2 for _, size in sizes))
+        return blocks(self, members, layouts)
+
+    # The edits are near the original, which has the highest id, but mostly not near each other.
+    texts = [f"{passage} {prose(chance, 50)}" for _ in range(400)] + [edited() for _ in range(400)]
+    rows = list(enumerate([*texts, " ".join(original)]))
+    monkeypatch.setattr(OpenBuckets, "_blocks", recorded)
+    found = near_duplicates(documents(spark, rows), block_size=1).select("doc_id", "component_id")
+    assert bag(found) == bag((n, min(n, 400)) for n, _ in rows)
+    assert compared[0] < len(rows)
