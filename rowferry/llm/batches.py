@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rowferry.shipping import ship_library
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 # Every text counts as this much longer, which keeps a slice to 1,024 texts.
-_BYTES_PER_ROW = 2048
+_BYTES_PER_ROW = 1024
 
 
 def whole_text(text: Column | str) -> Column:
@@ -31,14 +31,16 @@ def over_texts(
     """A column that ``compute`` derives from slices of :func:`whole_text`, one value per text."""
     ship_library(spark)
 
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[rows]) for rows in slices(texts))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slice, return_type)(whole_text(text))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold about two megabytes, plus at most one longer text."""
+    """Runs of whole texts that hold about a megabyte, plus at most one longer text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW)[:-1]
     firsts = np.flatnonzero(np.diff(starts // _SLICE_BYTES, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))

@@ -12,7 +12,6 @@ tokens are therefore final.
 """
 
 import base64
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush

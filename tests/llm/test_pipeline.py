@@ -19,7 +19,8 @@ def ids_after_each_stage(spark, docs, data_dir):
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, corpus_dir):
-    sample = pq.read_table(f"{corpus_dir}/documents.parquet").join(pq.read_table(f"{corpus_dir}/labels.parquet"), "doc_id")
+    texts, labels = (pq.read_table(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    sample = texts.join(labels, "doc_id")
     good = [row for row in sample.sort_by("doc_id").to_pylist() if row["quality"] == 1 and row["n_chars"] > 2000]
     text = good[0]["text"]
     # These five documents are made up for the test. They have no language to teach.
