@@ -16,7 +16,7 @@ from rowferry.llm.quality import fit_quality_model
 from rowferry.llm.queries import LEAST_QUALITY, read_table
 from rowferry.llm.tokenizing import load_vocabulary
 from rowferry.sources.files import spread
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import scratch_folder, scratch_scope
 
 LEAST_LANGUAGE_SHARE = 0.5
 
@@ -75,8 +75,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet in the shared scratch folder."""
+    """Apply all stages to ``documents``, writing each result as Parquet in the shared scratch folder.
+
+    Whatever else a stage has stored there is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir)).rows
+    for name, apply in STAGES:
+        path = scratch_folder(spark, name).path
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
