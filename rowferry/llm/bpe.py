@@ -18,9 +18,10 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from rowferry.llm.batches import over_texts, packed, struct_of, unpacked
 from rowferry.llm.tokenizing import Vocabulary, WordEncoder
@@ -106,7 +107,8 @@ class _WorkerCodec:
     def __init__(self, vocabulary: Vocabulary):
         lines = map(bytes.split, vocabulary.content.value.splitlines())
         self._monoid = TokenMonoid({base64.b64decode(token): int(rank) for token, rank in lines})
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        # This engine knows the same letters and digits as tiktoken; the regex module knows newer ones too.
+        self._pieces = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._by_word = WordEncoder(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -122,7 +124,7 @@ class _WorkerCodec:
         return struct_of(ids=ids, decoded=self.decode(ids))
 
     def _encode_word(self, word: str) -> list[int]:
-        return [token for piece in self._pieces(word) for token in self._monoid.encode(piece.encode())]
+        return [token for piece, _ in self._pieces(word) for token in self._monoid.encode(piece.encode())]
 
 
 @lru_cache(maxsize=1)

@@ -91,6 +91,18 @@ def test_awkward_texts_are_coded_as_by_the_library(spark, library):
     assert bag(strange.select(codec.decode())) == bag([(b"",), (b"",)])
 
 
+def test_characters_of_every_age_are_split_as_by_the_library(spark, library):
+    # After a letter or digit "'s" is a piece of its own, while a sign takes the apostrophe along.
+    characters = [chr(point) for point in range(0, 0x40000, 23) if not 0xD800 <= point < 0xE000]
+    texts = [" ".join(f"{character}'s" for character in characters[first::8]) for first in range(8)]
+    rows = list(enumerate([*texts, " " * 50_000 + "x"]))
+    codec = BytePairCodec(spark, load_vocabulary(spark, "byte_bpe_50k.tiktoken"))
+    coded = documents(spark, rows).select("doc_id", codec.encode())
+    assert {n: ids == id_bytes(library.encode_ordinary(rows[n][1])) for n, ids in coded.collect()} == {
+        n: True for n, _ in rows
+    }
+
+
 def test_the_sample_survives_the_round_trip(spark, corpus_dir, sample_texts, library):
     ids = {n: library.encode_ordinary(text) for n, text in sample_texts.items()}
     assert bag(queries.byte_pair_round_trip(spark, corpus_dir)) == bag(
