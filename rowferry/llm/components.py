@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.selection import broadcast_if_few
-from rowferry.operators.joins import lookup
+from rowferry.llm.selection import renamed
+from rowferry.llm.skew import SkewedKey
 from rowferry.sources.scratch import Staged, stage
 
 
@@ -16,13 +16,13 @@ def smallest_reachable(links: DataFrame) -> Staged:
     Every edge points from the larger id to the smaller. In each pass a node's lowest edge jumps to
     its grandparent, and its other edges move up to the parents of both ends (Liu and Tarjan, 2019).
     Paths halve with each pass and the table never grows. Each pass is stored in shared scratch.
+    The edges at the centre of a large star are spread over many tasks.
     """
     edges = _pointing_down(links.toDF("near", "far"))
     while True:
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("root")))
-        table = broadcast_if_few(parents)
-        known = lookup(edges, table.withColumnRenamed("root", "parent"), ["node"], "inner")
-        ends = lookup(known, table.withColumnRenamed("root", "beyond"), {"root": "node"}).selectExpr(
+        known = SkewedKey(edges, "node").join(edges, renamed(parents, "node", "parent"))
+        ends = SkewedKey(edges, "root").join(known, renamed(parents, "root", "beyond"), "left").selectExpr(
             "IF(root = parent, node, parent) AS near",
             "coalesce(beyond, root) AS far",
             "root != parent OR beyond IS NOT NULL AS moved",

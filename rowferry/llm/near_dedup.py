@@ -8,7 +8,8 @@ Documents that agree on a band share a bucket. The pairs of a bucket are never l
 2. Connected documents now share a label. :mod:`rowferry.llm.open_buckets` finds the links that are
    still missing, in the buckets that hold more than one label.
 
-So every pair that shares a bucket is compared, known to be connected, or ruled out.
+So every pair that shares a bucket is compared, known to be connected, or ruled out. A large group
+makes its buckets, its head and its label hot keys; every shuffled join on those is salted.
 """
 
 from collections.abc import Iterator
@@ -22,10 +23,10 @@ from rowferry.llm.batches import over_texts, whole_text
 from rowferry.llm.components import smallest_reachable
 from rowferry.llm.minhash import COORDINATE_BYTES, Similarity
 from rowferry.llm.open_buckets import OpenBuckets
-from rowferry.llm.selection import broadcast_if_few, ids_and_texts, kept_documents, sent_to_texts
+from rowferry.llm.selection import broadcast_if_few, ids_and_texts, kept_documents, renamed, sent_to_texts
+from rowferry.llm.skew import SkewedKey
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.joins import lookup
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import Staged, stage
 
 # In a block, a text counts as one more member for every so many bytes.
 _BYTES_PER_MEMBER = 16_384
@@ -50,20 +51,23 @@ def near_duplicates(
     described = texts.select("doc_id", weight.alias("weight"), found.alias("found"))
     signed = stage(described.select("doc_id", "weight", "found.*")).rows
 
-    members = stage(_shared_buckets(signed, similarity)).rows
-    involved = texts.join(sent_to_texts(stage(_anchors(members))), "doc_id")
+    entries = _bucket_entries(signed, similarity)
+    by_bucket = SkewedKey(entries, "bucket")
+    members = stage(by_bucket.join(entries, by_bucket.repeated)).rows
+    involved = texts.join(sent_to_texts(stage(_anchors(members, by_bucket))), "doc_id")
     suspects = stage(involved.withColumn("text", whole_text("text").cast("binary"))).rows
-    verdicts = stage(_compare_with_anchors(suspects, similarity))
-    labels = broadcast_if_few(smallest_reachable(verdicts.rows.where("is_linked").select("doc_id", "anchor")))
+    verdicts = stage(_compare_with_anchors(suspects, similarity)).rows
+    labels = smallest_reachable(verdicts.where("is_linked").select("doc_id", "anchor"))
 
     # A twin has its anchor's very set, and therefore no link that the anchor lacks.
-    twins = lookup(verdicts.rows.select("doc_id"), broadcast_if_few(verdicts), ["doc_id"], "anti", where="NOT is_twin")
-    distinct = lookup(members.drop("company"), broadcast_if_few(stage(twins)), ["doc_id"], "anti")
-    open_buckets = OpenBuckets(signed, suspects, similarity, block_size)
+    twins = aggregate(verdicts, ["doc_id"], is_twin="every(is_twin)").where("is_twin").select("doc_id")
+    distinct = members.drop("company").join(broadcast_if_few(stage(twins)), "doc_id", "anti")
+    open_buckets = OpenBuckets(signed, suspects, by_bucket, similarity, block_size)
     bridges = stage(open_buckets.missing_links(_labelled(distinct, labels))).rows
-    merged_labels = broadcast_if_few(smallest_reachable(bridges))
-    return _labelled(signed.select("doc_id", "n_shingles"), labels, merged_labels).selectExpr(
-        "doc_id", "n_shingles", "label AS component_id", "label <=> doc_id AS kept"
+    merged_labels = renamed(smallest_reachable(bridges), "label", "root")
+    by_label = SkewedKey(labels.rows.selectExpr("root AS label"), "label")
+    return by_label.join(_labelled(signed.select("doc_id", "n_shingles"), labels), merged_labels, "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(root, label) AS component_id", "coalesce(root, label) <=> doc_id AS kept"
     )
 
 
@@ -72,29 +76,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept_documents(documents, near_duplicates(documents, similarity))
 
 
-def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each ``bucket`` that has several, with their number as ``company``.
-
-    A bucket's number leaves its band as the remainder.
-    """
+def _bucket_entries(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``bucket`` in every band. A bucket's number leaves its band as the remainder."""
     bands, band_bytes = similarity.bands, similarity.band_width * COORDINATE_BYTES
     content = f"xxhash64(substring(signature, band * {band_bytes} + 1, {band_bytes}))"
     banded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").selectExpr(
         "*", f"explode(sequence(0, {bands - 1})) AS band"
     )
-    entries = banded.selectExpr(
-        f"({content} >>> {bands.bit_length() + 1}) * {bands} + band AS bucket", "doc_id", "weight"
-    )
-    shared = stage(aggregate(entries, ["bucket"], company="count(1)").where("company > 1"))
-    return lookup(entries, broadcast_if_few(shared), ["bucket"], "inner")
+    return banded.selectExpr(f"({content} >>> {bands.bit_length() + 1}) * {bands} + band AS bucket", "doc_id", "weight")
 
 
-def _anchors(members: DataFrame) -> DataFrame:
+def _anchors(members: DataFrame, by_bucket: SkewedKey) -> DataFrame:
     """Each ``doc_id`` with the other document that heads most of its buckets, if any, as its ``anchor``."""
     standings = stage(aggregate(members, ["doc_id"], standing="sum(company)"))
-    ranked = lookup(members.select("bucket", "doc_id"), broadcast_if_few(standings), ["doc_id"], "inner")
+    ranked = members.select("bucket", "doc_id").join(broadcast_if_few(standings), "doc_id")
     heads = stage(aggregate(ranked, ["bucket"], head="min(struct(-standing, doc_id)).doc_id"))
-    headed = lookup(members.select("bucket", "doc_id"), broadcast_if_few(heads), ["bucket"], "inner")
+    headed = by_bucket.join(members.select("bucket", "doc_id"), heads)
     return aggregate(headed, ["doc_id"], anchor="mode(nullif(head, doc_id), true)")
 
 
@@ -112,13 +109,13 @@ def _compare_with_anchors(suspects: DataFrame, similarity: Similarity) -> DataFr
                 {"doc_id": batch["doc_id"], "anchor": batch["anchor"], "is_linked": is_linked, "is_twin": is_twin}
             )
 
-    pairs = lookup(suspects, suspects.selectExpr("doc_id", "text AS anchor_text"), {"anchor": "doc_id"}, "inner")
+    followers = suspects.where("anchor IS NOT NULL")
+    anchor_texts = suspects.selectExpr("doc_id AS anchor", "text AS anchor_text")
+    pairs = SkewedKey(followers, "anchor").salted_join(followers, anchor_texts)
     return pairs.mapInArrow(compare, "doc_id long, anchor long, is_linked boolean, is_twin boolean")
 
 
-def _labelled(rows: DataFrame, *components: DataFrame) -> DataFrame:
-    """Add a ``label``: the row's own id, replaced by its root in each of the components in turn."""
-    rows = rows.withColumn("label", F.col("doc_id"))
-    for roots in components:
-        rows = lookup(rows, roots, {"label": "node"}).withColumn("label", F.coalesce("root", "label")).drop("root")
-    return rows
+def _labelled(rows: DataFrame, components: Staged) -> DataFrame:
+    """Add a ``label``: the root of the row's component, or else its own id."""
+    roots = broadcast_if_few(renamed(components, "doc_id", "label"))
+    return rows.join(roots, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))

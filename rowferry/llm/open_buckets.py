@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.batches import over_texts, owners_of, unpacked
 from rowferry.llm.minhash import COORDINATE_TYPE, Similarity, Tile
-from rowferry.llm.selection import broadcast_if_few, sent_to_texts
+from rowferry.llm.selection import sent_to_texts
+from rowferry.llm.skew import SkewedKey
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.sources.scratch import Staged, stage
@@ -36,6 +37,7 @@ class OpenBuckets:
 
     signed: DataFrame
     texts: DataFrame
+    by_bucket: SkewedKey
     similarity: Similarity
     block_size: int
 
@@ -44,7 +46,8 @@ class OpenBuckets:
         members = stage(labelled).rows
         layouts = self._layouts(members)
         if layouts.metrics["crowded"]:
-            members = stage(self._thinned(members, layouts.rows.where(f"mixed > {CROWDED_BLOCKS}"))).rows
+            crowded = stage(layouts.rows.where(f"mixed > {CROWDED_BLOCKS}").select("bucket"))
+            members = stage(self._thinned(members, crowded)).rows
             layouts = self._layouts(members)
         return self._confirmed(self._screened(self._blocks(members, layouts)))
 
@@ -65,17 +68,17 @@ class OpenBuckets:
         )
         return stage(layouts, crowded=f"count_if(mixed > {CROWDED_BLOCKS})")
 
-    def _thinned(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    def _thinned(self, members: DataFrame, crowded: Staged) -> DataFrame:
         """The members, less those that provably have no new link in a crowded bucket.
 
         At threshold t, sets of sizes a and b must share t·a shingles and t·(a + b) / (1 + t) as well.
         So a label leaves a bucket if fewer of its shingles than that occur under any other label.
         """
         threshold = self.similarity.threshold
-        inside, outside = (lookup(members, crowded.select("bucket"), ["bucket"], how) for how in ("semi", "anti"))
-        bounds = self._overlap_bounds(stage(inside.select("doc_id", "label").distinct()))
-        bounded = stage(lookup(inside, bounds, ["label"], "inner")).rows
-        compared = lookup(bounded, aggregate(bounded, ["bucket"], smallest="min(least)"), ["bucket"], "inner")
+        inside, outside = (self.by_bucket.join(members, crowded, how) for how in ("semi", "anti"))
+        bounds = stage(self._overlap_bounds(stage(inside.select("doc_id", "label").distinct())))
+        bounded = stage(SkewedKey(inside, "label").join(inside, bounds)).rows
+        compared = self.by_bucket.join(bounded, stage(aggregate(bounded, ["bucket"], smallest="min(least)")))
         hopeful = compared.where(f"shared + 1 >= {threshold} * greatest(least, (least + smallest) / {1 + threshold})")
         return outside.unionByName(hopeful.select(*members.columns))
 
@@ -94,7 +97,7 @@ class OpenBuckets:
     def _blocks(self, members: DataFrame, layouts: Staged) -> DataFrame:
         """Each member with its ``block`` and signature. A bucket's mixed blocks come first."""
         draw = "xxhash64(doc_id, bucket)"
-        dealt = lookup(members, broadcast_if_few(layouts), ["bucket"], "inner").selectExpr(
+        dealt = self.by_bucket.join(members, layouts).selectExpr(
             "*", f"IF(label = main_label, mixed + pmod({draw}, pure), pmod({draw}, mixed)) AS block"
         )
         return lookup(dealt, self.signed.select("doc_id", "n_shingles", "signature"), ["doc_id"], "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowferry.sources.scratch import Staged, stage
 
 # So many narrow rows are about the 10 MB that Spark broadcasts by default.
-_FEW_ROWS = 250_000
+FEW_ROWS = 250_000
 # A hash table of this many ids takes less than 100 MB.
 MOST_BROADCAST_IDS = 1_000_000
 
@@ -16,14 +16,24 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
-def broadcast_if_few(table: Staged, most_rows: int = _FEW_ROWS) -> DataFrame:
-    """Narrow rows for a join: broadcast if they were counted as few, and otherwise left to be shuffled."""
-    return F.broadcast(table.rows) if table.metrics["row_count"] <= most_rows else table.rows
+def renamed(table: Staged, *names: str) -> Staged:
+    """The same stored rows under other column names."""
+    return Staged(table.rows.toDF(*names), table.metrics)
+
+
+def is_few(table: Staged) -> bool:
+    """Whether narrow rows were counted as few enough to broadcast."""
+    return table.metrics["row_count"] <= FEW_ROWS
+
+
+def broadcast_if_few(table: Staged) -> DataFrame:
+    """Narrow rows for a join: broadcast if they are few, and otherwise left to be shuffled."""
+    return F.broadcast(table.rows) if is_few(table) else table.rows
 
 
 def sent_to_texts(ids: Staged) -> DataFrame:
     """As :func:`broadcast_if_few` with a higher limit, because here the broadcast spares moving the texts."""
-    return broadcast_if_few(ids, MOST_BROADCAST_IDS)
+    return F.broadcast(ids.rows) if ids.metrics["row_count"] <= MOST_BROADCAST_IDS else ids.rows
 
 
 def by_id(documents: DataFrame, ids: Staged, how: str) -> DataFrame:

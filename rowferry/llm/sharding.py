@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.selection import ids_and_texts
+from rowferry.llm.skew import SkewedKey
 from rowferry.operators.joins import lookup
 from rowferry.operators.windows import accumulate
 from rowferry.shipping import ship_library
@@ -49,7 +50,7 @@ def assign_shards(
     )
     rows = stage(measured).rows
     homes = _deal(rows.select("item", F.col("size").alias("weight")), shards, shards * groups_per_bundle)
-    placed = stage(lookup(rows, homes, ["item"], "inner")).rows
+    placed = stage(SkewedKey(rows, "item").salted_join(rows, homes)).rows
     numbered = accumulate(placed, ["shard"], ["doc_id", "item", "row_key"], number=("sum", "1L"))
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot")
 

@@ -112,8 +112,7 @@ def near_by_brute_force(rows, width):
     return [(n, len(own), roots.get(n, n), roots.get(n, n) == n) for n, own in sets]
 
 
-@pytest.mark.parametrize(("width", "block_size"), [(2, 8), (5, 256)])
-def test_near_duplicates_around_the_threshold(spark, width, block_size):
+def rows_around_the_threshold(width):
     chance = random.Random(9)
 
     def edited(text: str, edits: int) -> str:
@@ -129,11 +128,27 @@ def test_near_duplicates_around_the_threshold(spark, width, block_size):
     texts += [f"{passage} {prose(chance, chance.randint(5, 60))}" for _ in range(60)]
     texts += [" ".join(counting[first : first + 100]) for first in range(0, 160, 8)]
     texts += [" ".join(counting[300 : 300 + size + width - 1]) for size in (50, 40, 31)]
-    rows = [*awkward_rows(), (60, "A"), (61, "other"), *zip(chance.sample(range(100, 1000), len(texts)), texts)]
+    return [*awkward_rows(), (60, "A"), (61, "other"), *zip(chance.sample(range(100, 1000), len(texts)), texts)]
+
+
+@pytest.mark.parametrize(("width", "block_size"), [(2, 8), (5, 256)])
+def test_near_duplicates_around_the_threshold(spark, width, block_size):
+    rows = rows_around_the_threshold(width)
     found = near_duplicates(documents(spark, rows), Similarity(shingle_words=width), block_size=block_size)
     assert bag(found) == bag(near_by_brute_force(rows, width))
 
 
+def test_near_duplicates_by_the_salted_joins_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr("rowferry.llm.selection.FEW_ROWS", -1)
+    monkeypatch.setattr("rowferry.llm.selection.MOST_BROADCAST_IDS", -1)
+    monkeypatch.setattr("rowferry.llm.skew.SMALLEST_PIECE", 1)
+    monkeypatch.setattr("rowferry.llm.skew._PIECES_PER_PARTITION", 100)
+    rows = rows_around_the_threshold(2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = near_duplicates(documents(spark, rows), Similarity(shingle_words=2), block_size=2)
+        assert bag(found) == bag(near_by_brute_force(rows, 2))
+
+
 def test_large_groups_are_settled_without_comparing_their_pairs(spark, monkeypatch):
     chance, compared, blocks = random.Random(15), [], OpenBuckets._blocks
     original, passage = prose(chance, 200).split(), prose(chance, 100)
