@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,16 +13,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SPLIT_EVERY_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results never depend on these. They let Spark split a hot key's partition in every join,
 # also where that costs the next operator a shuffle, and make building plans cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_EVERY_JOIN: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# A session is listed once for each running block that has switched the splitting on.
+_SPLITTING: list[SparkSession] = []
+_SPLITTING_LOCK = Lock()
+
 
 def build_session(name: str = "rowferry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master comes from ``spark-submit``."""
@@ -34,6 +41,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Let Spark split hot keys in every join that runs in a block, unless the caller has chosen otherwise.
+
+    Blocks may overlap. When the last one ends, the session is as it was.
+    """
+    with _SPLITTING_LOCK:
+        if is_ours := spark in _SPLITTING or spark.conf.get(SPLIT_EVERY_JOIN, None) is None:
+            spark.conf.set(SPLIT_EVERY_JOIN, "true")
+            _SPLITTING.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _SPLITTING_LOCK:
+                _SPLITTING.remove(spark)
+                if spark not in _SPLITTING:
+                    spark.conf.unset(SPLIT_EVERY_JOIN)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, task: Callable[[], T]) -> Iterator[Future[T]]:
     """Run a task in the background for the duration of a block."""

@@ -28,6 +28,7 @@ from rowferry.functions.fragments import quote, quoted
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import conform
+from rowferry.session import splitting_hot_keys
 from rowferry.sources.commits import Commits
 from rowferry.sources.files import measured, read_files, small_table, write_files
 from rowferry.sources.filesystem import Folder, TemporaryFolder
@@ -127,7 +128,7 @@ class Warehouse(Source):
         before = self._committed()
         changes = Transaction(self, dict(before))
         try:
-            with scratch_scope():
+            with splitting_hot_keys(self.spark), scratch_scope():
                 yield changes
             changed = [name for name, table in changes.tables.items() if table != before.get(name)]
             self._publish(changes, {name: changes.folded(name) for name in changed}, before)
