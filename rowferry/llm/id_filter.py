@@ -1,0 +1,63 @@
+"""A Bloom filter over document ids, as a table that is small enough to broadcast.
+
+A list of ids that is too long to broadcast must be joined by a shuffle. Filtering the documents
+first means that this shuffle moves the listed texts and a few others, instead of the whole corpus.
+
+An id picks one row of the table and sets one bit in each of its words (a split-block filter; Putze,
+Sanders and Singler, 2007). So the filter is built by an aggregation and probed by a hash join.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rowferry.sources.scratch import Staged, stage
+
+# A filter never has more than these 64 MB of bits. Of the ids that are not listed it lets through
+# 0.4% up to 40 million listed ones, 18% at 100 million and 70% at 200 million.
+MOST_BLOCKS = 1_000_000
+
+_IDS_PER_BLOCK = 40
+_WORDS = 8
+_PLACE_BITS = 6
+
+
+@dataclass(frozen=True)
+class IdFilter:
+    """``table`` has the words of each of the ``blocks`` in which some id has set bits."""
+
+    table: DataFrame
+    blocks: int
+
+    @classmethod
+    def of(cls, ids: Staged) -> "IdFilter":
+        """The filter of a table's ``doc_id``. Null is an id like any other."""
+        blocks = min(max(math.ceil(ids.metrics["row_count"] / _IDS_PER_BLOCK), 1), MOST_BLOCKS)
+        block, masks = _marks(ids.rows["doc_id"], blocks)
+        words = [F.bit_or(mask).alias(name) for name, mask in masks.items()]
+        return cls(stage(ids.rows.groupBy(block.alias("block")).agg(*words)).rows, blocks)
+
+    def passed(self, documents: DataFrame) -> DataFrame:
+        """Every document whose id is listed and a few others, with all their columns."""
+        return self._probe(documents, "semi")
+
+    def stopped(self, documents: DataFrame) -> DataFrame:
+        """All the documents that are not :meth:`passed`. None of them is listed."""
+        return self._probe(documents, "anti")
+
+    def _probe(self, documents: DataFrame, how: str) -> DataFrame:
+        block, masks = _marks(documents["doc_id"], self.blocks)
+        is_marked = block == self.table["block"]
+        for name, mask in masks.items():
+            is_marked &= self.table[name].bitwiseAND(mask) != 0
+        return documents.join(F.broadcast(self.table), is_marked, how)
+
+
+def _marks(doc_id: Column, blocks: int) -> tuple[Column, dict[str, Column]]:
+    """An id's block, and by the name of each word the bit that it sets there."""
+    first = F.xxhash64(doc_id.cast("long"))
+    places = [F.shiftright(F.xxhash64(first), word * _PLACE_BITS).bitwiseAND(63) for word in range(_WORDS)]
+    masks = [F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places]
+    return F.pmod(first, F.lit(blocks)), {f"word{word}": mask for word, mask in enumerate(masks)}

@@ -23,7 +23,7 @@ from rowferry.llm.batches import over_texts, whole_text
 from rowferry.llm.components import smallest_reachable
 from rowferry.llm.minhash import COORDINATE_BYTES, Similarity
 from rowferry.llm.open_buckets import OpenBuckets
-from rowferry.llm.selection import broadcast_if_few, ids_and_texts, kept_documents, renamed, sent_to_texts
+from rowferry.llm.selection import broadcast_if_few, ids_and_texts, kept_documents, renamed, with_texts
 from rowferry.llm.skew import SkewedKey
 from rowferry.operators.grouping import aggregate
 from rowferry.sources.scratch import Staged, stage
@@ -54,7 +54,7 @@ def near_duplicates(
     entries = _bucket_entries(signed, similarity)
     by_bucket = SkewedKey(entries, "bucket")
     members = stage(by_bucket.join(entries, by_bucket.repeated)).rows
-    involved = texts.join(sent_to_texts(stage(_anchors(members, by_bucket))), "doc_id")
+    involved = with_texts(stage(_anchors(members, by_bucket)), texts)
     suspects = stage(involved.withColumn("text", whole_text("text").cast("binary"))).rows
     verdicts = stage(_compare_with_anchors(suspects, similarity)).rows
     labels = smallest_reachable(verdicts.where("is_linked").select("doc_id", "anchor"))

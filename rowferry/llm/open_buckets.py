@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.batches import over_texts, owners_of, unpacked
 from rowferry.llm.minhash import COORDINATE_TYPE, Similarity, Tile
-from rowferry.llm.selection import sent_to_texts
+from rowferry.llm.selection import with_texts
 from rowferry.llm.skew import SkewedKey
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
@@ -86,7 +86,7 @@ class OpenBuckets:
         """Per ``label``: how many of its shingles are ``shared`` with another, and its ``least`` set size."""
         text = F.col("text").cast("string")
         hashes = over_texts(self.texts.sparkSession, self.similarity.hashed_sets, "array<long>", text)
-        shingles = self.texts.join(sent_to_texts(crowd), "doc_id").select("label", F.explode(hashes).alias("shingle"))
+        shingles = with_texts(crowd, self.texts).select("label", F.explode(hashes).alias("shingle"))
         held = shingles.distinct()
         private = aggregate(held, ["shingle"], label="min(label)", holders="count(1)").where("holders = 1")
         tallies = held.selectExpr("label", "1 AS shared").union(private.selectExpr("label", "-1 AS shared"))

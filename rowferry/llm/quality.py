@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.additive import AdditiveModel, fit_additive_model
 from rowferry.llm.batches import listed, over_texts, per_run, unpacked
-from rowferry.llm.selection import ids_and_texts, sent_to_texts
+from rowferry.llm.selection import ids_and_texts, with_texts
 from rowferry.llm.words import lines_of, shingles_of, tally, words_of
 from rowferry.sources.scratch import stage
 
@@ -68,7 +68,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_examples: int
     chosen = stage(verdicts.join(texts, "doc_id", "semi").orderBy(*draw).limit(max_examples))
 
     features = over_texts(spark, _feature_lists, "array<double>", "text").alias("features")
-    described = texts.join(sent_to_texts(chosen), "doc_id").select("doc_id", "quality", features)
+    described = with_texts(chosen, texts).select("doc_id", "quality", features)
     examples = described.distinct().orderBy(*draw, "features").limit(max_examples).toArrow()
     rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return QualityModel(spark, fit_additive_model(np.asfortranarray(rows), examples["quality"].to_numpy()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.llm.id_filter import IdFilter
 from rowferry.sources.scratch import Staged, stage
 
 # So many narrow rows are about the 10 MB that Spark broadcasts by default.
@@ -31,15 +32,32 @@ def broadcast_if_few(table: Staged) -> DataFrame:
     return F.broadcast(table.rows) if is_few(table) else table.rows
 
 
-def sent_to_texts(ids: Staged) -> DataFrame:
-    """As :func:`broadcast_if_few` with a higher limit, because here the broadcast spares moving the texts."""
-    return F.broadcast(ids.rows) if ids.metrics["row_count"] <= MOST_BROADCAST_IDS else ids.rows
+def with_texts(ids: Staged, texts: DataFrame) -> DataFrame:
+    """Join narrow rows to the texts with their ``doc_id``, leaving the other texts where they are.
+
+    The rows are broadcast if they were counted as few enough, and otherwise a filter of their ids is.
+    """
+    if _can_broadcast(ids):
+        return texts.join(F.broadcast(ids.rows), "doc_id")
+    return IdFilter.of(ids).passed(texts).join(ids.rows, "doc_id")
 
 
 def by_id(documents: DataFrame, ids: Staged, how: str) -> DataFrame:
-    """The documents with (``semi``) or without (``anti``) a listed ``doc_id``; null equals null."""
-    table = sent_to_texts(ids)
-    return documents.join(table, documents["doc_id"].eqNullSafe(table["doc_id"]), how)
+    """The documents with (``semi``) or without (``anti``) a listed ``doc_id``; null equals null.
+
+    If the list is too long to broadcast, only the documents that pass its filter are shuffled. Those
+    without an id never are, as they would all meet in one task.
+    """
+
+    def joined(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table, rows["doc_id"].eqNullSafe(table["doc_id"]), how)
+
+    if _can_broadcast(ids):
+        return joined(documents, F.broadcast(ids.rows))
+    sieve, named = IdFilter.of(ids), documents.where("doc_id IS NOT NULL")
+    unnamed = joined(documents.where("doc_id IS NULL"), F.broadcast(ids.rows.where("doc_id IS NULL").limit(1)))
+    decided = joined(sieve.passed(named), ids.rows.where("doc_id IS NOT NULL")).unionByName(unnamed)
+    return decided if how == "semi" else decided.unionByName(sieve.stopped(named))
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -54,3 +72,8 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
         return plain
     shared = by_id(documents, stage(exceptions.rows.where("kept")), "semi")
     return plain.unionByName(shared.dropDuplicates(["doc_id", "text"]))
+
+
+def _can_broadcast(ids: Staged) -> bool:
+    """As :func:`is_few` with a higher limit, because here the broadcast spares moving texts."""
+    return ids.metrics["row_count"] <= MOST_BROADCAST_IDS
