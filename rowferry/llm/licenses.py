@@ -12,6 +12,7 @@ three filters rule out nearly every pair and lose none (Xiao, Wang, Lin and Yu,
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -46,28 +47,12 @@ def scan_licenses(
     words lie in one block. ``score`` is 1 with a phrase, and otherwise the best matching share.
 
     A null or empty text has no words. Where nothing is found the places are null, the labels are
-    empty and the score is 0. Rows with null or repeated ids are scanned like any others.
+    empty and the score is 0. Rows with null or repeated ids are scanned like any others. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < containment <= 1:
-        raise ValueError("containment must be above 0 and at most 1")
-    sets = [(label, set(_words(wording))) for label, wording in templates]
-    vocabulary = sorted(set().union(*(words for _, words in sets)))
-    reach = max([reach, *(len(_words(wording)) for _, wording in templates)])
-
-    words = f"regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), {literal(_WORD)}, 0)"
-    # Other words cannot add to an overlap, so a block keeps only the words of the templates.
-    block = f"array_distinct(filter(slice(words, first, {2 * reach}), word -> {one_of('word', vocabulary)}))"
-    scanned = ids_and_texts(documents).selectExpr("doc_id", f"{words} AS words").selectExpr(
-        "doc_id",
-        "bigint(size(words)) AS n_words",
-        f"{_places(phrases)} AS places",
-        f"transform(sequence(1, greatest(size(words) - {reach}, 1), {reach}), first -> {block}) AS blocks",
-        "monotonically_increasing_id() AS row_key",
-    )
-    rows = stage(scanned).rows
-
-    blocks = rows.select("row_key", F.explode("blocks").alias("block"))
-    matches = _contained_templates(blocks, sets, Fraction(str(containment)))
+    join = _TemplateJoin.of(templates, containment, reach)
+    rows = join.scanned(documents, f"{_places(phrases)} AS places")
+    matches = join.matches(rows)
     found = matches.groupBy("row_key").agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
     return rows.join(found, "row_key", "left").selectExpr(
         "doc_id",
@@ -81,34 +66,96 @@ def scan_licenses(
     )
 
 
-def _contained_templates(
-    blocks: DataFrame, sets: Sequence[tuple[str, set[str]]], containment: Fraction
+def matching_blocks(
+    documents: DataFrame, templates: Wordings = TEMPLATES, *, containment: float = 0.85, reach: int = 32
 ) -> DataFrame:
-    """The ``label`` and contained ``share`` of the templates that match a block of ``row_key``."""
-    # Both the counts and the index have at most one row per word of a template.
-    uses = dict(blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect())
-    order = sorted(set().union(*(words for _, words in sets)), key=lambda word: (uses.get(word, 0), word))
-    rank_of = {word: rank for rank, word in enumerate(order, 1)}
-
-    entries = []
-    for label, words in sets:
-        ranked, needed = sorted(words, key=rank_of.get), math.ceil(containment * len(words))
-        entries += [
-            {"word": word, "rank": rank_of[word], "label": label, "words": ranked, "place": place, "needed": needed}
-            for place, word in enumerate(ranked[: len(ranked) - needed + 1])
-        ]
-    schema = "word string, rank int, label string, words array<string>, place int, needed int"
-    prefixes = F.broadcast(small_table(blocks.sparkSession, schema, entries))
-
-    long_enough = blocks.where(F.size("block") >= min((entry["needed"] for entry in entries), default=1))
-    probes = long_enough.withColumn("word", F.explode("block")).join(prefixes, "word")
-    global_order = F.lit(order).cast("array<string>")
-    onwards = F.filter("block", lambda word: F.array_position(global_order, word) >= F.col("rank"))
-    candidates = probes.where("size(block) >= needed").where(
-        F.least(F.size(onwards), F.size("words") - F.col("place")) >= F.col("needed")
-    )
-    overlaps = candidates.withColumn("overlap", F.size(F.array_intersect("block", "words")))
-    return overlaps.where("overlap >= needed").selectExpr("row_key", "label", "overlap / size(words) AS share")
+    """Where the templates of :func:`scan_licenses` match: one row per block and ``label``.
+
+    A block is the words ``first_word`` to ``last_word`` of ``doc_id``, counted from 0, and ``share``
+    is the most that it holds of a template with that label. Blocks overlap by half, so a notice may
+    be found in two. Null and empty texts and an empty table give no rows. Rows with null or repeated
+    ids are scanned like any others, and other columns are ignored.
+    """
+    join = _TemplateJoin.of(templates, containment, reach)
+    block = ["doc_id", "first_word", "last_word", "label"]
+    best = join.matches(join.scanned(documents)).groupBy("row_key", *block).agg(F.max("share").alias("share"))
+    return best.drop("row_key")
+
+
+@dataclass(frozen=True)
+class _TemplateJoin:
+    """The join of labelled ``sets`` of words with blocks that start every ``reach`` words."""
+
+    sets: list[tuple[str, set[str]]]
+    containment: Fraction
+    reach: int
+
+    @classmethod
+    def of(cls, templates: Wordings, containment: float, reach: int) -> "_TemplateJoin":
+        """The join for some templates, with a reach of at least the longest."""
+        if not 0 < containment <= 1:
+            raise ValueError("containment must be above 0 and at most 1")
+        sets = [(label, set(_words(wording))) for label, wording in templates]
+        return cls(sets, Fraction(str(containment)), max([reach, *(len(_words(wording)) for _, wording in templates)]))
+
+    @property
+    def vocabulary(self) -> list[str]:
+        """The words of all templates."""
+        return sorted(set().union(*(words for _, words in self.sets)))
+
+    def scanned(self, documents: DataFrame, *extras: str) -> DataFrame:
+        """Each text's ``blocks`` and some ``extras`` in SQL over its ``words``, stored under a ``row_key``."""
+        reach = self.reach
+        words = f"regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), {literal(_WORD)}, 0)"
+        # Other words cannot add to an overlap, so a block keeps only the words of the templates.
+        block = f"array_distinct(filter(slice(words, first, {2 * reach}), word -> {one_of('word', self.vocabulary)}))"
+        scanned = ids_and_texts(documents).selectExpr("doc_id", f"{words} AS words").selectExpr(
+            "doc_id",
+            "bigint(size(words)) AS n_words",
+            *extras,
+            f"transform(sequence(1, greatest(size(words) - {reach}, 1), {reach}), first -> {block}) AS blocks",
+            "monotonically_increasing_id() AS row_key",
+        )
+        return stage(scanned).rows
+
+    def matches(self, scanned: DataFrame) -> DataFrame:
+        """The blocks that match a template, with its ``label`` and contained ``share``; some come repeatedly."""
+        blocks = scanned.selectExpr("row_key", "doc_id", "n_words", "posexplode(blocks) AS (number, block)")
+        # Both the counts and the index have at most one row per word of a template.
+        uses = dict(blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect())
+        order = sorted(self.vocabulary, key=lambda word: uses.get(word, 0))
+        entries = self._prefix_index(order)
+        schema = "word string, rank int, label string, words array<string>, place int, needed int"
+        prefixes = F.broadcast(small_table(blocks.sparkSession, schema, entries))
+
+        long_enough = blocks.where(F.size("block") >= min((entry["needed"] for entry in entries), default=1))
+        probes = long_enough.withColumn("word", F.explode("block")).join(prefixes, "word")
+        global_order = F.lit(order).cast("array<string>")
+        onwards = F.filter("block", lambda word: F.array_position(global_order, word) >= F.col("rank"))
+        candidates = probes.where("size(block) >= needed").where(
+            F.least(F.size(onwards), F.size("words") - F.col("place")) >= F.col("needed")
+        )
+        overlaps = candidates.withColumn("overlap", F.size(F.array_intersect("block", "words")))
+        return overlaps.where("overlap >= needed").selectExpr(
+            "row_key",
+            "doc_id",
+            f"number * {self.reach}L AS first_word",
+            f"least((number + 2) * {self.reach}L, n_words) - 1 AS last_word",
+            "label",
+            "overlap / size(words) AS share",
+        )
+
+    def _prefix_index(self, order: Sequence[str]) -> list[dict]:
+        """An entry for each of a template's rarest words, of which a matching block must hold one."""
+        rank_of = {word: rank for rank, word in enumerate(order, 1)}
+        entries = []
+        for label, words in self.sets:
+            ranked, needed = sorted(words, key=rank_of.get), math.ceil(self.containment * len(words))
+            entries += [
+                {"word": word, "rank": rank_of[word], "label": label, "words": ranked, "place": place, "needed": needed}
+                for place, word in enumerate(ranked[: len(ranked) - needed + 1])
+            ]
+        return entries
 
 
 def _places(phrases: Wordings) -> str:
