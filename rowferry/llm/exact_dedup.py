@@ -11,12 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.batches import listed, offsets_of
 from rowferry.llm.golomb import golomb_decode, golomb_encode
 from rowferry.llm.selection import by_id, ids_and_texts, kept_documents
+from rowferry.operators.joins import lookup
 from rowferry.shipping import ship_library
 from rowferry.sources.scratch import Staged, stage
 
@@ -39,18 +40,22 @@ def exact_duplicates(
     """
     ship_library(documents.sparkSession)
     texts = ids_and_texts(documents)
-    normal_text = F.regexp_replace("text", _WHITE_SPACE, " ")
-    digests = stage(texts.select("doc_id", F.unhex(F.sha2(normal_text, 256)).alias("digest")))
+    digests = stage(texts.select("doc_id", F.unhex(F.sha2(_normal_text(), 256)).alias("digest")))
     suspects = stage(suspect_ids(digests, spare_bits, fingerprints_per_owner))
     unique = by_id(digests.rows, suspects, "anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "lower(hex(digest)) AS text_sha256"
     )
-    return unique.unionByName(_verify(by_id(texts, suspects, "semi").withColumn("text", normal_text)))
+    return unique.unionByName(_verify(by_id(texts, suspects, "semi").withColumn("text", _normal_text())))
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    return kept_documents(documents, exact_duplicates(documents))
+    """The documents that :func:`exact_duplicates` keeps, with all their columns, whatever their names.
+
+    Exactly one row of each text stays, also where ids are null or repeated. Of equal texts under one
+    id, it is the one that sorts first as written.
+    """
+    verdicts = exact_duplicates(documents)
+    return kept_documents(documents, verdicts, lambda rows: _kept_by_text(rows, verdicts))
 
 
 def suspect_ids(digests: Staged, spare_bits: int, fingerprints_per_owner: int) -> DataFrame:
@@ -78,6 +83,18 @@ def suspect_ids(digests: Staged, spare_bits: int, fingerprints_per_owner: int) -
     return noted.where(is_suspect).select("doc_id")
 
 
+def _normal_text() -> Column:
+    return F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE, " ")
+
+
+def _kept_by_text(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Of rows that their ids cannot tell apart, one for each kept pair of an id and a text."""
+    key = ["doc_id", "text_sha256"]
+    marked = rows.select(F.struct("*").alias("row"), "doc_id", F.sha2(_normal_text(), 256).alias("text_sha256"))
+    distinct = marked.groupBy(*key).agg(F.expr("min_by(row, struct(row.text)) AS row"))
+    return lookup(distinct, verdicts.where("kept").select(*key), key, "semi", null_safe=key).select("row.*")
+
+
 def _write_messages(batches: Iterator[pa.RecordBatch], owned_range: int) -> Iterator[pa.RecordBatch]:
     """One message per owner from a split of the digests, which takes 16 bytes a row in memory."""
     held = list(batches)

@@ -72,8 +72,12 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that :func:`near_duplicates` keeps, with all their columns."""
-    return kept_documents(documents, near_duplicates(documents, similarity))
+    """The documents that :func:`near_duplicates` keeps, with all their columns, whatever their names.
+
+    Rows that share a kept id stay once per distinct text.
+    """
+    verdicts = near_duplicates(documents, similarity)
+    return kept_documents(documents, verdicts, lambda rows: rows.dropDuplicates(["doc_id", "text"]))
 
 
 def _bucket_entries(signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,5 +1,7 @@
 """Picking documents by id, once an operator has decided on narrow rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,10 @@ def by_id(documents: DataFrame, ids: Staged, how: str) -> DataFrame:
     return decided if how == "semi" else decided.unionByName(sieve.stopped(named))
 
 
-def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_documents(documents: DataFrame, verdicts: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` has a verdict of ``kept``.
 
-    Rows that share an id, null included, stay if any of them was kept, once per distinct text.
+    Where a kept id, null included, belongs to several rows, ``choose`` picks those of them that stay.
     """
     per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
     exceptions = stage(per_id.where("NOT kept OR copies > 1"), shared="count_if(kept)")
@@ -71,7 +73,7 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     if not exceptions.metrics["shared"]:
         return plain
     shared = by_id(documents, stage(exceptions.rows.where("kept")), "semi")
-    return plain.unionByName(shared.dropDuplicates(["doc_id", "text"]))
+    return plain.unionByName(choose(shared))
 
 
 def _can_broadcast(ids: Staged) -> bool:

@@ -70,6 +70,14 @@ def test_dropping_duplicates_needs_no_broadcast_and_keeps_all_columns(spark, mon
         assert bag(kept.select("doc_id", "text")) == bag([(1, "a"), (3, None), (None, "b")])
 
 
+def test_copies_go_even_if_another_row_with_their_id_stays(spark):
+    rows = [(1, "a b"), (None, "a b"), (None, "c"), (2, "a\tb"), (2, "d e"), (2, "d  e"), (3, None), (3, "")]
+    clashing = documents(spark, rows).selectExpr("*", "map(1, 2) AS row", "1 AS text_sha256", "2 AS `a.b`")
+    kept = drop_exact_duplicates(clashing)
+    assert kept.columns == clashing.columns
+    assert bag(kept.select("doc_id", "text")) == bag([(1, "a b"), (None, "c"), (2, "d  e"), (3, None)])
+
+
 def test_empty_tables_have_no_duplicates(spark):
     assert not exact_duplicates(documents(spark, [])).collect()
     assert not near_duplicates(documents(spark, [])).collect()
