@@ -114,7 +114,8 @@ def _compare_with_anchors(suspects: DataFrame, similarity: Similarity) -> DataFr
             )
 
     followers = suspects.where("anchor IS NOT NULL")
-    anchor_texts = suspects.selectExpr("doc_id AS anchor", "text AS anchor_text")
+    anchors = stage(followers.selectExpr("anchor AS doc_id").distinct())
+    anchor_texts = with_texts(anchors, suspects).selectExpr("doc_id AS anchor", "text AS anchor_text")
     pairs = SkewedKey(followers, "anchor").salted_join(followers, anchor_texts)
     return pairs.mapInArrow(compare, "doc_id long, anchor long, is_linked boolean, is_twin boolean")
 

@@ -49,7 +49,7 @@ class OpenBuckets:
             crowded = stage(layouts.rows.where(f"mixed > {CROWDED_BLOCKS}").select("bucket"))
             members = stage(self._thinned(members, crowded)).rows
             layouts = self._layouts(members)
-        return self._confirmed(self._screened(self._blocks(members, layouts)))
+        return self._confirmed(stage(self._screened(self._blocks(members, layouts))).rows)
 
     def _layouts(self, members: DataFrame) -> Staged:
         """How to cut each bucket that has more than one label into blocks.
@@ -135,7 +135,9 @@ class OpenBuckets:
                 ]
                 yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-        members = lookup(screened.select(*_TILE, "member.*"), self.texts.select("doc_id", "text"), ["doc_id"], "inner")
+        passed = screened.select(*_TILE, "member.*")
+        texts = with_texts(stage(passed.select("doc_id").distinct()), self.texts.select("doc_id", "text"))
+        members = lookup(passed, texts, ["doc_id"], "inner")
         fields = [name for name in members.columns if name not in _TILE]
         tiles = members.groupBy(*_TILE).agg(F.collect_list(F.struct(*fields)).alias("members"))
         return tiles.mapInArrow(confirm, "node long, root long")
