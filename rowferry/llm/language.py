@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm.batches import offsets_of, over_texts, per_run, slices, struct_of, unpacked, whole_text
+from rowferry.llm.batches import listed, offsets_of, over_texts, per_run, slices, struct_of, unpacked, whole_text
 from rowferry.shipping import ship_library
 from rowferry.sources.scratch import stage
 
@@ -52,11 +52,24 @@ class LanguageModel:
         A further language must add ``penalty`` times the logarithm of the text's length to the
         log-likelihood. What the shares lack of 1 is unknown text. Ties go to the first language by
         name. A text that is null or has no letter gets ``und`` and 0, and so does every text if no
-        language was learnt.
+        language was learnt. No other column counts, so equal texts get equal results.
         """
         languages, table = self.languages, self.spark.sparkContext.broadcast(self.log_chances)
         return over_texts(self.spark, lambda texts: _identify(texts, languages, table.value, penalty), _RESULT, text)
 
+    def save(self, path: str) -> None:
+        """Write a new Parquet table with a row per ``lang``, which is null for unknown text."""
+        names = pa.array([*self.languages, None], pa.string())
+        chances = listed(self.log_chances.ravel(), np.arange(len(names) + 1) * _BUCKETS)
+        self.spark.createDataFrame(pa.table({"lang": names, "log_chances": chances})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote, which gives exactly the same results."""
+        stored = spark.read.parquet(path).toArrow().sort_by("lang")
+        chances = stored["log_chances"].combine_chunks().flatten().to_numpy().reshape(-1, _BUCKETS)
+        return cls(spark, tuple(stored["lang"].drop_null().to_pylist()), chances)
+
 
 def fit_language_model(examples: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the trigrams of every whole ``text`` that has a ``lang``; repeated rows count each time.

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.llm.additive import AdditiveModel, fit_additive_model
+from rowferry.llm.additive import AdditiveModel, Term, fit_additive_model
 from rowferry.llm.batches import listed, over_texts, per_run, unpacked
 from rowferry.llm.selection import ids_and_texts, with_texts
 from rowferry.llm.words import lines_of, shingles_of, tally, words_of
@@ -38,6 +38,8 @@ FEATURES = (
     "distinct_lines",
 )
 
+_STORED_TERMS = "place int, features array<string>, edges array<array<double>>, log_odds array<double>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -47,12 +49,37 @@ class QualityModel:
     tables: AdditiveModel
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance, from 0 to 1, that the whole text is good. Null scores as the empty text."""
+        """The chance, from 0 to 1, that the whole text is good, however long it is.
+
+        Null scores as the empty text. No other column counts, so equal texts get equal scores.
+        """
         tables = self.tables
         return over_texts(
             self.spark, lambda texts: pa.array(tables.probability(text_features(texts))), "double", text
         )
 
+    def save(self, path: str) -> None:
+        """Write a new Parquet table with a row per lookup table. The first has no features: the intercept."""
+        rows = [(0, [], [], [self.tables.intercept])]
+        for place, term in enumerate(self.tables.terms, 1):
+            names = [FEATURES[feature] for feature in term.features]
+            rows.append((place, names, [edges.tolist() for edges in term.edges], term.table.ravel().tolist()))
+        self.spark.createDataFrame(rows, _STORED_TERMS).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that :meth:`save` wrote, which gives exactly the same scores."""
+        intercept, *rows = spark.read.schema(_STORED_TERMS).parquet(path).orderBy("place").collect()
+        terms = (
+            Term(
+                tuple(map(FEATURES.index, row.features)),
+                tuple(map(np.array, row.edges)),
+                np.reshape(row.log_odds, [len(edges) + 1 for edges in row.edges]),
+            )
+            for row in rows
+        )
+        return cls(spark, AdditiveModel(intercept.log_odds[0], tuple(terms)))
+
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.

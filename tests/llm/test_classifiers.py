@@ -8,8 +8,8 @@ import pytest
 
 from rowferry.llm import queries
 from rowferry.llm.additive import fit_additive_model
-from rowferry.llm.language import fit_language_model
-from rowferry.llm.quality import FEATURES, fit_quality_model, text_features
+from rowferry.llm.language import LanguageModel, fit_language_model
+from rowferry.llm.quality import FEATURES, QualityModel, fit_quality_model, text_features
 from tests.helpers import table
 from tests.llm.corpus import awkward_rows, documents, prose
 
@@ -106,3 +106,22 @@ def test_without_examples_no_language_is_determined(spark):
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         fit_language_model(documents(spark, [(1, "word", lang) for lang in "abc"]), max_languages=2)
+
+
+@pytest.mark.parametrize("examples", [60, 0])
+def test_saved_models_give_the_same_results(spark, tmp_path, examples):
+    chance = random.Random(5)
+    languages = chance.choices(list(SYLLABLES), k=60)
+    rows = [(n, prose(chance, n + 1, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
+    known = documents(spark, rows[:examples])
+    labels = table(spark, "doc_id long, quality int", [(n, int(n > 20)) for n in range(60)])
+    quality, language = fit_quality_model(known, labels), fit_language_model(known)
+    quality.save(f"{tmp_path}/quality")
+    language.save(f"{tmp_path}/language")
+    found = documents(spark, rows + awkward_rows()).select(
+        quality.score(),
+        language.identify(),
+        QualityModel.load(spark, f"{tmp_path}/quality").score(),
+        LanguageModel.load(spark, f"{tmp_path}/language").identify(),
+    )
+    assert all(row[:2] == row[2:] for row in found.collect())
