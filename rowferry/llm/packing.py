@@ -41,7 +41,8 @@ def pack_documents(
 
     Every document ends with ``end_id``, which is all of a null or empty text. A long text spans as
     many sequences as it needs. Documents at one point go by id, null first, and are spread over
-    tasks like any others. Repeated rows are each packed. An empty table gives no pieces.
+    tasks like any others. Repeated rows are each packed, and other columns are ignored. An empty
+    table gives no pieces.
     """
     highest_id = max(Tokenizer.from_buffer(vocabulary.content.value).get_vocab_size() - 1, end_id)
     id_type = "<u2" if highest_id < 1 << 16 else "<u4"
@@ -77,6 +78,17 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
+def pad_sequences(sequences: DataFrame, pad_id: int, sequence_length: int = 4096) -> DataFrame:
+    """Fill assembled ``ids`` up with ``pad_id``, and add how many are real as ``n_tokens``.
+
+    A sequence whose length is a power of two is a usable shape as it is, and none is ever shortened.
+    """
+    counted = sequences.withColumn("n_tokens", F.expr("length(ids) DIV 4"))
+    is_ragged = (F.col("n_tokens") < sequence_length) & (F.bit_count("n_tokens") != 1)
+    filled = F.rpad("ids", F.lit(4 * sequence_length), F.lit(pad_id.to_bytes(4, "little")))
+    return counted.withColumn("ids", F.when(is_ragged, filled).otherwise(F.col("ids")))
+
+
 def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
     """Where each non-empty run of token ids lies on the curve; it depends on no other run."""
     buckets = ids * np.uint32(0x9E3779B1) >> (32 - _VECTOR_BITS)

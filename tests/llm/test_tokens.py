@@ -21,10 +21,10 @@ from rowferry.llm import queries
 from rowferry.llm.batches import unpacked
 from rowferry.llm.bpe import SPLIT_PATTERN, BytePairCodec, TokenMonoid
 from rowferry.llm.hilbert import hilbert_keys
-from rowferry.llm.packing import assemble_sequences, pack_documents
+from rowferry.llm.packing import assemble_sequences, pack_documents, pad_sequences
 from rowferry.llm.token_store import OrcLayout, read_shards, read_tokens, write_tokens
 from rowferry.llm.tokenizing import encode_documents, load_vocabulary, word_cuts
-from tests.helpers import bag
+from tests.helpers import bag, table
 from tests.llm.corpus import awkward_rows, documents, id_bytes, id_checksum, library_ids, prose
 
 TRICKY_CHARACTERS = "aAsté1 \t\n\r'.!\u00a0\u2003\u0085\u0301Σ日\x1c"
@@ -188,6 +188,13 @@ def test_sequences_hold_every_id_once(spark, rows):
     assert b"".join(sequence.ids for sequence in sequences) == b"".join(rebuilt.values())
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    padding = {1: 0, 3: 5, 4: 0, 7: 1, 8: 0, 9: 0}
+    sequences = table(spark, "ids binary", [(id_bytes([255] * size),) for size in padding])
+    expected = [(id_bytes([255] * size + [70_000] * added), size) for size, added in padding.items()]
+    assert bag(pad_sequences(sequences, 70_000, sequence_length=8)) == bag(expected)
+
+
 def test_documents_on_one_topic_are_neighbours(spark):
     chance, topics = random.Random(7), ["ta re mi no", "zu ver sch ung", "1 22 + =", "да не по ст"]
     rows = documents(spark, [(n, prose(chance, 400, topics[n % 4])) for n in range(200)])
