@@ -34,7 +34,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical once each run of ASCII white space is one space; null is
     empty. Of equal texts exactly one row is kept, the one with the smallest id, also if that row is
-    repeated. A null id comes after all others. An empty table gives no rows.
+    repeated. A null id comes after all others. Texts of any length count whole, and other columns
+    are ignored. An empty table gives no rows.
 
     About one unique text in ``2 ** spare_bits`` is suspected in vain, which costs time only.
     """

@@ -40,8 +40,8 @@ def near_duplicates(
     Words are the runs between ASCII white space, with A to Z in lower case, and texts of any length
     count whole. The component is the smallest id reachable through links, and that document is kept.
     A text that is null or has no words is linked with nothing, and so is a row with a null id, which
-    is kept. Rows that share an id each get a row, and have the links of all their texts. An empty
-    table gives no rows.
+    is kept. Rows that share an id each get a row, and have the links of all their texts. Other columns
+    are ignored. An empty table gives no rows.
 
     No task compares more than two blocks of about ``block_size`` documents at a time.
     """

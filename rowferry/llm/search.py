@@ -40,6 +40,7 @@ def top_inner_products(
     gets all candidates if there are fewer than ``k``. Ties go to the smaller id. A row with a null
     id, vector or component takes no part. Of rows that share an id, the greatest vector counts.
     Shorter vectors continue with zeros, and a score beyond 64 bits counts as the nearest long.
+    Other columns are ignored, and if either table is empty there are no rows.
 
     A task holds about ``shard_rows`` candidates and ``block_rows`` queries. Both are dealt by id,
     so that equal vectors do not gather.

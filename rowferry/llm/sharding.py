@@ -33,7 +33,7 @@ def assign_shards(
     The size is the text's UTF-8 bytes plus ``row_overhead``; null is the empty text. Slots count
     from 0 in each shard, by id with null first, and every repeated row gets its own. A group
     larger than a fair share gets a shard to itself. The result does not depend on how the input
-    is partitioned, and an empty table gives no rows.
+    is partitioned or on its other columns, and an empty table gives no rows.
 
     A task differences about ``groups_per_bundle`` groups per shard, and the last one four times that.
     """

@@ -59,8 +59,9 @@ def write_tokens(
     """Encode every whole text, append ``end_id`` and store the ids in a new folder, by ``doc_id``.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all
-    stored, in the order of their texts. An empty table gives an empty store. ``shards`` defaults
-    to the session's shuffle partitions. The shard list is written last and completes the store.
+    stored, in the order of their texts. Other columns are ignored. An empty table gives an empty
+    store. ``shards`` defaults to the session's shuffle partitions. The shard list is written last
+    and completes the store.
     """
     spark = documents.sparkSession
     ship_library(spark)
