@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import CLOSES, ENDING, OPENS, close_corrected, open_versions
-from rowferry.operators.joins import lookup, narrowed_to
+from rowferry.operators.joins import in_range_of, lookup, narrowed_to
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
@@ -25,7 +25,8 @@ def stream_history(
     """Keep ``table`` equal to the history that one batch load of all changes so far would give.
 
     There is no watermark. Every correction is remembered in ``<table>_corrections``, and each
-    arrival works out anew the versions of just the documents that it adds or corrects.
+    arrival works out anew the versions of just the documents that it adds or corrects. It skips
+    the stored files outside the range of its references, and all versions if it corrects none.
     ``prepare`` can filter each arrival first and add its ``received_at`` from static tables.
     """
     remembered = f"{table}_corrections"
@@ -39,7 +40,7 @@ def stream_history(
         )
         corrected = tables.append(remembered, corrections).rows.selectExpr("corr_doc_ref AS doc_ref")
         touched = arrival.selectExpr("explode(array(doc_ref, corr_doc_ref)) AS corr_doc_ref")
-        known = narrowed_to(tables.read(remembered), touched, ["corr_doc_ref"])
+        known = narrowed_to(in_range_of(tables.read(remembered), touched, "corr_doc_ref"), touched, ["corr_doc_ref"])
 
         def versions_of(documents: DataFrame) -> DataFrame:
             return close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
@@ -47,7 +48,7 @@ def stream_history(
         if not tables.exists(table):
             tables.append(table, versions_of(arrival.where(OPENS)))
             return
-        stored = stage(narrowed_to(tables.read(table), corrected, ["doc_ref"])).rows
+        stored = stage(narrowed_to(in_range_of(tables.read(table), corrected, "doc_ref"), corrected, ["doc_ref"])).rows
         reopened = stored.drop(*ENDING).withColumnRenamed("valid_from", "received_at")
         versions, outcome = versions_of(arrival.where(OPENS).unionByName(reopened)), ["seq_id", "valid_to"]
         changed = lookup(versions, stored.select(*outcome), outcome, "anti", null_safe=outcome)
