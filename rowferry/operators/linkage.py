@@ -5,9 +5,10 @@ teach how often each column survives the move and how often it agrees by chance.
 then scored by the evidence of the columns in which it agrees and disagrees.
 """
 
+import json
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from rowferry.sources.scratch import stage
 # This only picks the cheaper of two searches that find the same link.
 _ROWS_IN_A_SMALL_BLOCK = 8
 _UNTRAINED_SURVIVAL, _UNTRAINED_CHANCE = 0.9, 0.1
+_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -106,19 +108,29 @@ def learn_odds(records: Records, training_keys: str = "true") -> list[ColumnOdds
 def link_records(records: Records, odds: Sequence[ColumnOdds], damaged: int = 2) -> DataFrame:
     """Per ``target_key``: the likeliest ``source_key`` and its probability as ``score``, or nulls.
 
-    The choice is among all source rows that differ in at most ``damaged`` columns, however many rows
-    look alike, and ties go to the lowest key. A row that differs in more is never linked.
+    The choice is among all source rows that differ in at most ``damaged`` columns. If there is none,
+    it is among all that agree in over 60% of the columns and are likelier than not. Both ranges are
+    searched in full, however many rows look alike, and ties go to the lowest key.
     """
     same = [f"source_cells[{n}] = target_cells[{n}]" for n in range(records.width)]
     evidence = " + ".join(
         f"IF({agrees}, {literal(o.agreement_weight)}, {literal(o.disagreement_weight)})"
         for agrees, o in zip(same, odds)
     )
-    prior = literal(-math.log(max(records.source_count, 1)))
+    prior = -math.log(max(records.source_count, 1))
     differing = " + ".join(f"int(NOT {agrees})" for agrees in same)
-    close = _candidates(records, odds, damaged).where(f"{differing} <= {damaged}")
-    scored = close.selectExpr("target_key", "source_key", f"-({prior} + {evidence}) AS doubt")
-    best = first_per_key(scored, ["target_key"], ["doubt", "source_key"])
+
+    def likeliest(pairs: DataFrame, most_differing: int, accepted: str = "true") -> DataFrame:
+        near = pairs.where(f"{differing} <= {most_differing}")
+        scored = near.selectExpr("target_key", "source_key", f"-({literal(prior)} + {evidence}) AS doubt")
+        return first_per_key(scored.where(accepted), ["target_key"], ["doubt", "source_key"])
+
+    best = likeliest(_candidates(records, odds, range(damaged + 1)), damaged)
+    if distant := range(damaged + 1, math.ceil(2 * records.width / 5)):
+        close = stage(best).rows
+        unlinked = stage(lookup(records.target, close, {"key": "target_key"}, "anti", unique=True)).rows
+        pairs = _candidates(replace(records, target=unlinked), odds, distant, -prior, _break_even(records, distant))
+        best = close.unionByName(likeliest(pairs, distant[-1], "doubt < 0"))
     return lookup(records.target.selectExpr("key AS target_key"), best, ["target_key"], unique=True).selectExpr(
         "target_key", "source_key", "1 / (1 + exp(doubt)) AS score"
     )
@@ -138,26 +150,30 @@ def link_accuracy(records: Records, links: DataFrame, held_out_keys: str) -> Dat
     )
 
 
-def _candidates(records: Records, odds: Sequence[ColumnOdds], damaged: int) -> DataFrame:
-    """Pairs that include each target row's best source row within ``damaged`` differences.
+def _candidates(
+    records: Records, odds: Sequence[ColumnOdds], differences: range, needed: float = -math.inf, few: int = 0
+) -> DataFrame:
+    """Pairs that include each target row's best source row with these ``differences`` and the ``needed`` evidence.
 
     With one more block of columns than may be damaged, such rows agree in a whole block. A small
-    block pairs its rows directly. Rows of a crowded block meet instead on every way of leaving
-    out the damaged columns, where one source row can speak for all that look the same.
+    block pairs its rows directly, and so does one with at most ``few`` rows on either side. Rows
+    of a crowded block meet instead on every way of leaving out the damaged columns, where one
+    source row can speak for all that look the same.
     """
-    blocks = _balanced_blocks(odds, damaged + 1)
+    blocks = _balanced_blocks(odds, differences[-1] + 1)
     source = _signed(records.source, "source", blocks)
     target = _signed(records.target, "target", blocks)
-    sizes = aggregate(source, ["signature"], size="count(1)")
-    crowded = stage(sizes.where(f"size > {_ROWS_IN_A_SMALL_BLOCK}").select("signature"))
+    large = _blocks_over(source, max(few, _ROWS_IN_A_SMALL_BLOCK))
+    crowded = stage(lookup(large, _blocks_over(target, few), ["signature"], "semi", unique=True) if few else large)
     direct = lookup(target, lookup(source, crowded.rows, ["signature"], "anti"), ["signature"], "inner")
     if not crowded.metrics["row_count"]:
         return direct
 
     remainders = [
         kept
-        for size in range(max(records.width - damaged, 0), records.width + 1)
+        for size in range(max(records.width - differences[-1], 0), records.width - differences[0] + 1)
         for kept in combinations(range(records.width), size)
+        if _evidence(odds, kept) > needed - _ROUNDING_MARGIN
     ]
 
     def in_crowd(signed: DataFrame, side: str) -> DataFrame:
@@ -168,6 +184,19 @@ def _candidates(records: Records, odds: Sequence[ColumnOdds], damaged: int) -> D
     return direct.unionByName(lookup(in_crowd(target, "target"), speakers, ["signature"], "inner"))
 
 
+def _break_even(records: Records, differences: range) -> int:
+    """The block size up to which meeting every row costs no more than every way of leaving out columns."""
+    return min(sum(math.comb(records.width, count) for count in differences), records.source_count)
+
+
+def _blocks_over(signed: DataFrame, size: int) -> DataFrame:
+    return aggregate(signed, ["signature"], size="count(1)").where(f"size > {size}").select("signature")
+
+
+def _evidence(odds: Sequence[ColumnOdds], agreeing: Sequence[int]) -> float:
+    return sum(o.agreement_weight if n in agreeing else o.disagreement_weight for n, o in enumerate(odds))
+
+
 def _balanced_blocks(odds: Sequence[ColumnOdds], count: int) -> list[list[int]]:
     """Deal the columns into blocks that are about equally unlikely to agree by chance."""
     blocks: list[list[int]] = [[] for _ in range(count)]
@@ -176,11 +205,10 @@ def _balanced_blocks(odds: Sequence[ColumnOdds], count: int) -> list[list[int]]:
     return blocks
 
 
-def _signed(records: DataFrame, side: str, column_sets: Iterable[Sequence[int]]) -> DataFrame:
-    signatures = ", ".join(
-        f"xxhash64({', '.join([str(number), *(f'cells[{n}]' for n in columns)])})"
-        for number, columns in enumerate(column_sets)
-    )
-    return records.selectExpr(
-        f"key AS {side}_key", f"cells AS {side}_cells", f"explode(array({signatures})) AS signature"
-    )
+def _signed(records: DataFrame, side: str, column_sets: Sequence[Sequence[int]]) -> DataFrame:
+    # The sets are data, because an expression for each of thousands would be too large to compile.
+    used = sorted(set().union(*column_sets))
+    masks = literal(json.dumps([[int(n in columns) for n in used] for columns in column_sets]))
+    masked = records.selectExpr("*", f"posexplode(from_json({masks}, 'array<array<int>>')) AS (set_no, mask)")
+    kept = ", ".join(f"cells[{n}] * mask[{place}]" for place, n in enumerate(used))
+    return masked.selectExpr(f"key AS {side}_key", f"cells AS {side}_cells", f"xxhash64(set_no, {kept}) AS signature")

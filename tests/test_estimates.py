@@ -1,5 +1,6 @@
 """Estimates stay within their stated error, and learned matches are right on held-out rows."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
@@ -158,7 +159,53 @@ def test_a_link_does_not_depend_on_how_many_rows_look_alike(spark, lookalikes):
     target = [(1, [7, 7] + [0] * 9 + [5, 5]), (2, [7, 0, 0, 7, 0, 0, 7] + [0] * 4 + [5, 5]), (3, [0] * 11 + [-1, -1])]
     records = linkage.Records(table(spark, schema, source), table(spark, schema, target), 13, 1000)
     links = linkage.link_records(records, [linkage.ColumnOdds(0.9, 0.01)] * 13)
-    assert bag(links.drop("score")) == bag([(1, 5), (2, None), (3, 0)])
+    assert bag(links.drop("score")) == bag([(1, 5), (2, 5), (3, 0)])
+
+
+@pytest.mark.parametrize("crowds_meet_directly", [True, False])
+@pytest.mark.parametrize("lookalikes", [8, 9, 500])
+def test_up_to_five_of_thirteen_columns_may_change(spark, monkeypatch, lookalikes, crowds_meet_directly):
+    if not crowds_meet_directly:
+        monkeypatch.setattr(linkage, "_break_even", lambda *_: 0)
+    schema = "key int, cells array<bigint>"
+    source = [(n, [0] * 11 + [n, n]) for n in range(lookalikes)]
+    changes = [(0, 3, 5), (0, 1, 3, 5), (0, 1, 2, 3, 5), (0, 1, 2, 3, 5, 6)]
+    target = [(len(at), [-1 if n in at else cell for n, cell in enumerate(source[5][1])]) for at in changes]
+    records = linkage.Records(table(spark, schema, source), table(spark, schema, target), 13, 1000)
+    links = linkage.link_records(records, [linkage.ColumnOdds(0.9, 0.01)] * 13)
+    assert bag(links.drop("score")) == bag([(3, 5), (4, 5), (5, 5), (6, None)])
+
+
+def test_distant_links_in_crowds_agree_with_scoring_every_pair(spark):
+    chance, values = random.Random(3), [2, 2, 2, 2, 9, 9, 30, 30]
+    odds = [linkage.ColumnOdds(0.7 + n / 100, 1 / count) for n, count in enumerate(values)]
+    source, target = (
+        [(key, [chance.randrange(count) for count in values]) for key in range(400)] for _ in range(2)
+    )
+    for _, cells in source[::2] + target[::2]:
+        cells[:5] = [0] * 5
+
+    def standing(cells, moved):
+        same = list(map(eq, cells, moved))
+        evidence = sum(o.agreement_weight if agrees else o.disagreement_weight for agrees, o in zip(same, odds))
+        return max(same.count(False), 2), math.log(len(source)) - evidence
+
+    best = {key: min((*standing(cells, moved), other) for other, cells in source) for key, moved in target}
+    assert {(3, True), (3, False), (2, False)} <= {(differing, doubt < 0) for differing, doubt, _ in best.values()}
+    schema = "key int, cells array<bigint>"
+    records = linkage.Records(table(spark, schema, source), table(spark, schema, target), 8, len(source))
+    assert bag(linkage.link_records(records, odds).drop("score")) == bag(
+        (key, other if differing == 2 or differing == 3 and doubt < 0 else None)
+        for key, (differing, doubt, other) in best.items()
+    )
+
+
+def test_a_wide_table_links_distant_rows(spark):
+    schema = "key int, cells array<bigint>"
+    source = table(spark, schema, [(n, [0] * 38 + [n, n]) for n in range(20)])
+    target = table(spark, schema, [(n, [-1] * n + [0] * (38 - n) + [5, 5]) for n in (15, 16)])
+    links = linkage.link_records(linkage.Records(source, target, 40, 20), [linkage.ColumnOdds(0.9, 0.01)] * 40)
+    assert bag(links.drop("score")) == bag([(15, 5), (16, None)])
 
 
 def test_minimal_keys_among_all_staff_columns(spark, sample_dir):
