@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.llm.bpe import BytePairCodec
+from rowferry.llm.clustering import cluster_vectors
 from rowferry.llm.exact_dedup import exact_duplicates
+from rowferry.llm.filter_audit import audit_filters
 from rowferry.llm.language import fit_language_model
 from rowferry.llm.licenses import scan_licenses
 from rowferry.llm.minhash import Similarity
@@ -19,14 +21,22 @@ from rowferry.llm.search import quantized, top_inner_products
 from rowferry.llm.sharding import assign_shards
 from rowferry.llm.token_store import read_tokens, write_tokens
 from rowferry.llm.tokenizing import load_vocabulary
+from rowferry.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, labelled_by_rules
 from rowferry.sources.files import spread
 from rowferry.sources.scratch import scratch_folder
 
 LEAST_QUALITY = 0.3
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -103,6 +113,28 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's place among eight clusters, with a digest of its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 1024).alias("vector"))
+    found = cluster_vectors(vectors, k=8, dimensions=64, rounds=10, seed=3)
+    digest = "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256"
+    clusters = found.clusters.selectExpr("cluster", "cluster_inertia", f"{found.inertia}L AS inertia", digest)
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the rules, or else by a model that has learnt from their verdicts."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled_by_rules(pages, URL_RULES)))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of each of their 120 orders."""
+    return audit_filters(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

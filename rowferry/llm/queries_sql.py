@@ -49,3 +49,42 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
     doc_id = min(doc_id) OVER same AS kept, sha256(text) AS text_sha256
 FROM normal WINDOW same AS (PARTITION BY text)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(
+            if(len(words) < 200, 'A', ''),
+            if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+            if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS fails
+    FROM texts
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), steps AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order, step::INT AS step,
+        filter_order[step] AS own
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step)
+    WHERE list_unique([a.letter, b.letter, c.letter, d.letter, e.letter]) = 5
+), fates AS (
+    SELECT *, coalesce(list_filter(range(1, 6), lambda n: contains(fails, filter_order[n]))[1], 6) AS goes_at
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, own,
+        count(*) FILTER (goes_at > step) AS kept,
+        count(*) FILTER (goes_at = step) AS removed,
+        count(*) FILTER (goes_at < step AND contains(fails, own)) AS redundant,
+        count(*) FILTER (fails = own) AS unique_fails,
+        count(*) FILTER (goes_at = step AND good) AS good_lost,
+        count(*) FILTER (goes_at = step AND toxic) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE own, (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley FROM counted
+"""

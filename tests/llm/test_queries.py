@@ -14,6 +14,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "pages": "page_id long, url string, html string",
 }
 QUERIES = [
     function
@@ -29,5 +30,6 @@ def test_every_document_gets_a_row(spark, tmp_path, rows):
         pq.write_table(arrow_table(", ".join([schema, *extras]), zip(range(rows))), tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(max_workers=4) as pool:
         counts = dict(zip(QUERIES, pool.map(lambda query: len(query(spark, str(tmp_path)).collect()), QUERIES)))
-    assert len(counts) == 10
-    assert counts == {query: 0 if query is queries.best_inner_products else rows for query in QUERIES}
+    others = {queries.best_inner_products: 0, queries.embedding_clusters: 0, queries.filter_interactions: rows and 600}
+    assert len(counts) == 13
+    assert counts == dict.fromkeys(QUERIES, rows) | others
