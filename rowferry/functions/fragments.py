@@ -24,6 +24,14 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(quoted(names))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, lengthened by underscores until it differs from all taken ones in more than case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def all_filled(names: Iterable[str]) -> str:
     """A condition that holds when none of the columns is null."""
     return " AND ".join(f"{name} IS NOT NULL" for name in quoted(names)) or "true"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from rowferry.functions.fragments import listed
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import open_versions, supersede_versions, withdraw_reports
-from rowferry.operators.joins import blanks_for_nulls, lookup
+from rowferry.operators.joins import blanks_for_nulls, lookup, without_stored
 from rowferry.operators.merges import above_mark, high_water_mark
 from rowferry.operators.rows import union_distinct
 from rowferry.plans.filings import (
@@ -22,7 +22,9 @@ from rowferry.plans.filings import (
     WITHDRAWAL,
     Filings,
 )
+from rowferry.plans.history_tables import HistoryTable
 from rowferry.session import run_side_by_side
+from rowferry.sources.layouts import PLAIN
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 
@@ -30,6 +32,9 @@ BRIDGE, WITHDRAWN_REPORTS = "message_bridge", "withdrawn_reports"
 LINK = ["message_id", "body_id", "entity_tin"]
 REPORT = ["country", "sender_id", "entity_tin", "report_period"]
 
+# Links are looked up by report, across all batches.
+_HISTORY = HistoryTable(BRIDGE, LINK, PLAIN)
+
 
 def maintain_message_bridge(
     warehouse: Warehouse, filings: Filings, run_id: str, last_good_batch: int | None = None
@@ -53,35 +58,35 @@ def maintain_message_bridge(
             feeds = [documents(feed, f"{REPORTS_DATA} AND {is_new}") for feed in (ENTITIES, SUMMARIES)]
             links = union_distinct(feeds, LINK)
             headers = blanks_for_nulls(filings.table(HEADERS).where(f"{FOREIGN} AND {is_new}"), SENDER)
-            return stage(open_versions(lookup(links, headers, ["message_id"]))).rows
+            written = _HISTORY.add_versions(tables, open_versions(lookup(links, headers, ["message_id"])))
+            return open_versions(written.rows, start="valid_from")
 
         def new_withdrawals() -> DataFrame:
             notices = documents(ENTITIES, f"doc_type = '{WITHDRAWAL}' AND {is_new}")
             reports = _withdrawn_reports(documents(ENTITIES, REPORTS_DATA), notices)
             # A batch of nothing but withdrawals leaves the mark where it was, so it can come again.
-            tables.delete(WITHDRAWN_REPORTS, is_new, deciding=["batch_id"])
+            if tables.exists(WITHDRAWN_REPORTS):
+                repeated = tables.read(WITHDRAWN_REPORTS).where(is_new)
+                reports = without_stored(stage(reports).rows, repeated, reports.columns)
             return tables.append(WITHDRAWN_REPORTS, reports).rows
 
         links, withdrawn = run_side_by_side(warehouse.spark, [new_links, new_withdrawals])
         if stored is None:
-            tables.append(BRIDGE, _with_ends(links, withdrawn))
+            _HISTORY.add_ends(tables, _with_ends(links, withdrawn))
         else:
-            _merge_links(tables, stored, links, union_distinct([links, withdrawn], REPORT))
+            _end_links(tables, stored, links, union_distinct([links, withdrawn], REPORT))
 
 
 def _with_ends(links: DataFrame, withdrawn: DataFrame) -> DataFrame:
     return withdraw_reports(stage(supersede_versions(links, REPORT)).rows, withdrawn, REPORT)
 
 
-def _merge_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
-    """Store new links, and the changed ends of the stored links of the same reports."""
-    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "struct(valid_to) AS stored")
+def _end_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
+    """Store the ends of new links, and those of the same reports' stored links that now end sooner."""
+    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
     links = stage(new.unionByName(old, allowMissingColumns=True)).rows
     withdrawn = lookup(tables.read(WITHDRAWN_REPORTS), reports, REPORT, "semi")
-    ended = stage(_with_ends(links, withdrawn)).rows
-    changed = ended.where("stored IS NOT NULL AND NOT valid_to <=> stored.valid_to")
-    tables.upsert(BRIDGE, changed.drop("stored"), LINK)
-    tables.append(BRIDGE, ended.where("stored IS NULL").drop("stored"))
+    _HISTORY.add_ends(tables, _with_ends(links, withdrawn).where("NOT valid_to <=> stored_end"))
 
 
 def _withdrawn_reports(documents: DataFrame, withdrawals: DataFrame) -> DataFrame:

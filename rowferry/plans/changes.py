@@ -1,25 +1,19 @@
 """Apply the staged inserts, amendments and deletes to the history tables.
 
-A run reads only the new batches, appends their versions already closed where the same batches
-correct them, and writes again only those stored versions that they close. Loading batch by batch
-therefore gives the same history as loading everything at once.
+A run reads only the new batches and appends their versions as new partitions. Its corrections are then
+matched against the key columns of all versions, old and new alike, and each version that they close
+gains one narrow row in a table of ends. Loading batch by batch therefore gives the same history as
+loading everything at once, and no stored version is ever read in full or written again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rowferry.operators.grouping import aggregate, distinct_changes, first_per_key
-from rowferry.operators.history import (
-    CLOSES,
-    ENDING,
-    OPENS,
-    cascade_close,
-    close_corrected,
-    open_versions,
-)
+from rowferry.operators.history import CLOSES, OPENS, cascade_close, close_corrected, open_versions
 from rowferry.operators.joins import fill_from_sibling, lookup
 from rowferry.operators.merges import above_mark
 from rowferry.operators.rows import union_tagged
@@ -28,6 +22,7 @@ from rowferry.plans import filings
 from rowferry.plans.filings import (
     ENTITIES,
     HEADERS,
+    HISTORIES,
     HISTORY_TABLES,
     MEMBERS,
     NAMES,
@@ -138,19 +133,17 @@ class _Load:
         self.tables.append(WITHDRAWALS_TABLE, withdrawn.distinct())
 
     def feed(self, feed: str, with_names: bool) -> None:
-        table, scope = HISTORY_TABLES[feed], self.stream.scopes[feed]
-        changes = self._changes(feed, table)
-        corrections = changes.where(self.stream.closes)
-        if self.tables.exists(table):
-            # Seeing how few they are, Spark can scan the stored history instead of shuffling it.
-            columns = [*scope, "corr_doc_ref", "batch_id", "received_at"]
-            corrections = stage(distinct_changes(corrections, columns, "seq_id")).rows
+        history, scope = HISTORIES[feed], self.stream.scopes[feed]
+        changes = self._changes(feed, history.name)
+        history.add_versions(self.tables, self._versions(feed, changes.where(self.stream.opens)))
+        # Seeing how few they are, Spark can scan the history instead of shuffling it.
+        columns = [*scope, "corr_doc_ref", "batch_id", "received_at"]
+        corrections = stage(distinct_changes(changes.where(self.stream.closes), columns, "seq_id")).rows
+        versions = history.versions(self.tables).where(self.stream.rows)
         blank_safe = [name for name in SENDER if name in scope]
-        close = partial(close_corrected, corrections=corrections, scope=scope, blank_safe=blank_safe)
-        self._close_stored(table, close)
-        self.tables.append(table, close(self._versions(feed, changes.where(self.stream.opens))))
+        ended = history.end_if_open(self.tables, close_corrected(versions, corrections, scope, blank_safe))
         if feed == ENTITIES and with_names:
-            self._names()
+            self._names(ended.rows)
 
     def _versions(self, feed: str, rows: DataFrame) -> DataFrame:
         if feed == MEMBERS:
@@ -158,29 +151,25 @@ class _Load:
             delivered = first_per_key(rows, MEMBER_RECORD, ["seq_id"])
             filled = fill_from_sibling(delivered, summaries, SUMMARY_OF_MEMBER, "res_country", SENDER)
             return open_versions(filled.drop("outcome"))
-        if feed == ENTITIES:
-            unnamed = [f"string(NULL) AS {name}" for name in filings.NAME_COLUMNS]
-            rows = rows.where(self.stream.entity_opens).selectExpr("*", *unnamed)
-        return open_versions(rows.distinct())
+        return open_versions(rows.where(self.stream.entity_opens if feed == ENTITIES else "true").distinct())
 
-    def _names(self) -> None:
+    def _names(self, just_ended: DataFrame) -> None:
         """Names begin and end with their entity document, and are ranked within it."""
-        table = HISTORY_TABLES[NAMES]
-        entities = self.tables.read(HISTORY_TABLES[ENTITIES]).where(self.stream.rows)
-        parents = entities.selectExpr(
-            *PARENT_OF_NAME, "seq_id AS parent_seq_id", "country", "report_period", "valid_from", *ENDING
+        history, entities = HISTORIES[NAMES], HISTORIES[ENTITIES]
+        is_new = above_mark("batch_id", self.marks[history.name])
+        parents = entities.versions(self.tables).where(f"{self.stream.rows} AND {is_new}").selectExpr(
+            *PARENT_OF_NAME, "seq_id AS parent_seq_id", "country", "report_period", "valid_from"
         )
-        self._close_stored(table, partial(cascade_close, parents=parents, on=["parent_seq_id"]))
-        names = self._new_rows(NAMES, table).where(self.stream.opens).distinct()
+        names = self._new_rows(NAMES, history.name).where(self.stream.opens).distinct()
         ranked = renumber(names, PARENT_OF_NAME, ["name_no"], into="name_rank")
-        new_parents = parents.where(above_mark("batch_id", self.marks[table]))
-        first_parents = first_per_key(new_parents, PARENT_OF_NAME, ["parent_seq_id"])
-        self.tables.append(table, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"))
-
-    def _close_stored(self, table: str, close: Callable[[DataFrame], DataFrame]) -> None:
-        if self.tables.exists(table):
-            still_open = self.tables.read(table).where(f"is_current AND {self.stream.rows}")
-            self.tables.upsert(table, close(still_open).where("NOT is_current"), ["seq_id"])
+        first_parents = first_per_key(parents, PARENT_OF_NAME, ["parent_seq_id"])
+        history.add_versions(self.tables, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"))
+
+        # The parent of a new name may have ended in an earlier run that loaded no names.
+        closed = entities.ends(self.tables).where(is_new).union(just_ended).selectExpr("*", "false AS is_current")
+        children = history.versions(self.tables).where(self.stream.rows)
+        on = {"parent_seq_id": "seq_id", "batch_id": "batch_id"}
+        history.end_if_open(self.tables, cascade_close(children, closed, on))
 
     def _changes(self, feed: str, table: str) -> DataFrame:
         return filings.admit(self._new_rows(feed, table), self.admissions)

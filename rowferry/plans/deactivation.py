@@ -4,15 +4,20 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rowferry.functions.fragments import literal
 from rowferry.operators.history import deactivate, open_versions, supersede_versions
+from rowferry.plans.history_tables import HistoryTable
 from rowferry.session import run_side_by_side
 from rowferry.sources.run_control import logged_job
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import Staged, stage
 from rowferry.sources.warehouse import Warehouse
 
 WORKLIST = "deactivation_worklist"
 
+_MOST_BROADCAST_BATCHES = 1_000_000
+
 
 def superseded_reports(documents: DataFrame) -> DataFrame:
     """Worklist entries for the entity documents whose entity filed the same period again later."""
@@ -26,17 +31,28 @@ def superseded_reports(documents: DataFrame) -> DataFrame:
 def deactivate_reports(warehouse: Warehouse, registry: Mapping[str, str], run_id: str) -> None:
     """End the open rows that the stored worklist names, and empty it in the same commit.
 
-    The ``registry`` maps each history table to its name for the entity's tax id column. Every
-    version has its own ``seq_id``.
+    The ``registry`` maps the name of each :class:`HistoryTable` to its name for the entity's tax id
+    column. Only the key columns of the listed batches are scanned, and only ends are written.
     """
     with logged_job(warehouse, run_id, "deactivate_reports") as job:
         worklist = job.tables.read(WORKLIST)
+        batches = stage(worklist.select("batch_id").distinct(), highest="max(batch_id)")
 
         def close(table: str, tax_id: str) -> None:
-            on = {tax_id: "entity_tin", "body_id": "body_id", "batch_id": "batch_id"}
-            versions = deactivate(job.tables.read(table).where("is_current"), worklist, on)
-            job.tables.upsert(table, versions.where("NOT is_current"), ["seq_id"])
+            history, on = HistoryTable(table), {tax_id: "entity_tin", "body_id": "body_id", "batch_id": "batch_id"}
+            listed = _in_batches(history.versions(job.tables), batches)
+            history.end_if_open(job.tables, deactivate(listed, worklist, on))
 
         run_side_by_side(warehouse.spark, [partial(close, *entry) for entry in registry.items()])
-        job.facts["highest_batch"] = worklist.selectExpr("max(batch_id)").first()[0]
+        job.facts["highest_batch"] = batches.metrics["highest"]
         job.tables.replace(WORKLIST, worklist.limit(0))
+
+
+def _in_batches(versions: DataFrame, batches: Staged) -> DataFrame:
+    """The versions of some batches, in the shape for which Spark prunes partitions dynamically.
+
+    That is a join on the partition column with a broadcast side that has a filter of its own.
+    """
+    listed = batches.rows.where(f"batch_id <= {literal(batches.metrics['highest'])}")
+    is_small = batches.metrics["row_count"] <= _MOST_BROADCAST_BATCHES
+    return versions.join(F.broadcast(listed) if is_small else listed, "batch_id", "semi")

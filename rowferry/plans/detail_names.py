@@ -15,12 +15,14 @@ from rowferry.operators.rows import union_all, union_tagged
 from rowferry.plans import filings
 from rowferry.plans.filings import BODY, DOMESTIC, ENTITIES, FOREIGN, MEMBERS, SENDER, SUMMARIES, Staging
 from rowferry.plans.naming import FILING, with_parents
+from rowferry.plans.retried_tables import RetriedTable
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Warehouse
 
 DETAIL_NAMES = "detail_names"
 DETAIL = ["feed", "seq_id"]
 
+_STORED = RetriedTable(DETAIL_NAMES, waits="name_key IS NULL")
 _LINKS = [*DETAIL, *BODY, "doc_ref", "corr_doc_ref"]
 
 
@@ -38,28 +40,27 @@ def name_report_details(
         feeds = {feed: staging.table(feed).where(f"{OPENS} AND {is_recent}") for feed in (SUMMARIES, MEMBERS)}
         details = union_tagged({feed: rows.select(*_LINKS[1:]) for feed, rows in feeds.items()}, "feed")
         pending = filings.admit(details, staging.admissions()).selectExpr(*_LINKS, "true AS is_new").distinct()
+        sources = [tables.read(filings.HISTORY_TABLES[ENTITIES]), staging.table(ENTITIES), staging.table(filings.NAMES)]
         earlier = []
         if tables.exists(DETAIL_NAMES):
-            stored = tables.read(DETAIL_NAMES)
-            unnamed = stored.where("name_key IS NULL").selectExpr(*_LINKS, "false AS is_new")
-            pending = without_stored(pending, stored.where(is_recent).select(*DETAIL), DETAIL).unionByName(unnamed)
-            earlier.append(stored.where("name_key IS NOT NULL"))
+            known = tables.read(DETAIL_NAMES).where(is_recent).select(*DETAIL)
+            unnamed = _STORED.waiting(tables).selectExpr(*_LINKS, "false AS is_new")
+            pending = stage(without_stored(pending, known, DETAIL).unionByName(unnamed)).rows
+            sources = [narrowed_to(rows, pending, ["batch_id", "body_id"]) for rows in sources]
+            earlier.append(_STORED.settled(tables))
 
-        filers = _filer_names(tables.read(filings.HISTORY_TABLES[ENTITIES]), staging)
-        direct = stage(join_blank_safe(pending, filers, BODY, SENDER)).rows
+        direct = stage(join_blank_safe(pending, _filer_names(*sources), BODY, SENDER)).rows
         named = _with_inherited_names(direct, union_all([direct.drop("is_new"), *earlier]))
-        if earlier:
-            named = stage(named).rows
-            tables.upsert(DETAIL_NAMES, named.where("NOT is_new AND name_key IS NOT NULL").drop("is_new"), DETAIL)
-        tables.append(DETAIL_NAMES, named.where("is_new").drop("is_new"))
+        change = "CASE WHEN is_new THEN 'inserted' WHEN name_key IS NOT NULL THEN 'updated' END AS change"
+        _STORED.store(tables, named.selectExpr("*", change).drop("is_new"))
 
 
-def _filer_names(entity_history: DataFrame, staging: Staging) -> DataFrame:
+def _filer_names(entity_history: DataFrame, entities: DataFrame, names: DataFrame) -> DataFrame:
     """Per body: the key of its first named filing, or else the name in its first named resend."""
     filed = entity_history.where(f"{DOMESTIC} OR doc_type = '{filings.NEW}'")
     resent = lookup(
-        staging.table(ENTITIES).where(f"{FOREIGN} AND doc_type = '{filings.RESEND}'"),
-        filings.first_names(staging.table(filings.NAMES), FILING, "name_key"),
+        entities.where(f"{FOREIGN} AND doc_type = '{filings.RESEND}'"),
+        filings.first_names(names, FILING, "name_key"),
         FILING,
     )
     columns = [*BODY, "seq_id", "name_key"]

@@ -29,6 +29,8 @@ from rowferry.plans.filings import (
 )
 from rowferry.plans.loads import reload_batches
 from rowferry.plans.registers import REGISTERED, resolve_dossiers
+from rowferry.plans.retried_tables import RetriedTable
+from rowferry.sources.layouts import BY_BATCH
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
@@ -43,6 +45,7 @@ NO_MEMBER_ID = ("NOTIN", "NO TIN")
 
 _DOCUMENT = ["country", "batch_id", "body_id", "doc_ref", "entity_tin"]
 _FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
+_LACKS_DOSSIER = "dossier_no IS NULL AND tax_no IS NOT NULL"
 
 
 def collect_home_entities(
@@ -78,7 +81,7 @@ def enrich_from_registers(
         new = aggregate(numbered, company, batch_id="min(batch_id)")
         if stored is not None:
             new = lookup(new, stored.select(*company), company, "anti")
-        _store_resolved(tables, table, new, registers, blocklist)
+        _store_resolved(tables, RetriedTable(table, _LACKS_DOSSIER), new, registers, blocklist)
 
 
 def build_enriched_entities(
@@ -99,11 +102,12 @@ def build_enriched_entities(
     recent = above_mark("batch_id", last_good_batch)
     approved = replace(staging, visible=f"({staging.visible}) AND {recent}", gated=True)
     with staging.job(warehouse, run_id, "build_enriched_entities", FOREIGN, last_good_batch) as tables:
-        tables.delete(ENRICHED_ENTITIES, recent, deciding=["batch_id"])
+        enriched = RetriedTable(ENRICHED_ENTITIES, _LACKS_DOSSIER, BY_BATCH)
+        enriched.forget_above(tables, last_good_batch)
         entities = home_entities(
             approved, approved.documents(ENTITIES), approved.documents(MEMBERS), ["report_period"]
         )
-        _store_resolved(tables, ENRICHED_ENTITIES, with_clean_ids(entities), registers, blocklist)
+        _store_resolved(tables, enriched, with_clean_ids(entities), registers, blocklist)
 
 
 def fill_member_countries(warehouse: Warehouse, filings: Filings, run_id: str) -> DataFrame:
@@ -150,17 +154,13 @@ def with_clean_ids(rows: DataFrame) -> DataFrame:
 
 
 def _store_resolved(
-    tables: Transaction, table: str, new: DataFrame, registers: DataFrame, blocklist: Collection[int]
+    tables: Transaction, table: RetriedTable, new: DataFrame, registers: DataFrame, blocklist: Collection[int]
 ) -> None:
-    """Append new rows with their register data, and update stored ones that had no dossier."""
-    if not tables.exists(table):
-        tables.append(table, resolve_dossiers(stage(new).rows, registers, blocklist))
-        return
-    findings = f"struct({listed(REGISTERED)})"
-    unresolved = tables.read(table).where("dossier_no IS NULL AND tax_no IS NOT NULL")
-    retries = unresolved.selectExpr(*new.columns, f"{findings} AS stored_findings")
-    pending = stage(new.unionByName(retries, allowMissingColumns=True)).rows
-    resolved = stage(resolve_dossiers(pending, registers, blocklist)).rows
-    improved = resolved.where(f"stored_findings != {findings}").drop("stored_findings")
-    tables.upsert(table, improved, new.columns)
-    tables.append(table, resolved.where("stored_findings IS NULL").drop("stored_findings"))
+    """Store new rows with their register data, and look again for the stored ones that have no dossier."""
+    findings, change = f"struct({listed(REGISTERED)})", "'inserted'"
+    if tables.exists(table.name):
+        retries = table.waiting(tables).selectExpr(*new.columns, f"{findings} AS stored")
+        new = new.unionByName(retries, allowMissingColumns=True)
+        change = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored != {findings} THEN 'updated' END"
+    resolved = resolve_dossiers(stage(new).rows, registers, blocklist)
+    table.store(tables, resolved.selectExpr("*", f"{change} AS change").drop("stored"))

@@ -16,6 +16,7 @@ from rowferry.operators.grouping import aggregate, first_per_key
 from rowferry.operators.history import ENDING, OPENS
 from rowferry.operators.joins import blanks_for_nulls, join_blank_safe
 from rowferry.operators.merges import above_mark
+from rowferry.plans.history_tables import HistoryTable
 from rowferry.session import meanwhile
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.tables import Source
@@ -44,6 +45,11 @@ HISTORY_TABLES = {
 }
 WITHDRAWALS_TABLE = "entity_withdrawals"
 NAME_COLUMNS = ["own_name", "name_key"]
+# Headers are never closed, so their history is one plain table.
+HISTORIES = {
+    feed: HistoryTable(HISTORY_TABLES[feed], labels=NAME_COLUMNS if feed == ENTITIES else ())
+    for feed in (ENTITIES, NAMES, SUMMARIES, MEMBERS)
+}
 
 
 class Filings(ABC):

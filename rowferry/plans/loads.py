@@ -5,6 +5,9 @@ changes together with their audit record. A stopped load leaves the old rows as
 
 Where a ``database`` is given, the table lives there and only the audit in the job's warehouse. The
 two commit one after the other, so a load that is stopped just between them will be run again.
+
+In a warehouse, the first load by key buckets its target and the first reload partitions it by batch.
+That rewrites a plain table once. Later loads neither shuffle nor rewrite the rows that they leave alone.
 """
 
 from collections.abc import Sequence
@@ -25,7 +28,9 @@ from rowferry.operators.merges import (
     read_increment,
 )
 from rowferry.operators.pairs import align, conform, resolve_columns
+from rowferry.plans.keyed_tables import KeyedTable
 from rowferry.sources.jdbc import JdbcSource
+from rowferry.sources.layouts import Layout
 from rowferry.sources.run_control import Job
 
 LOADED_AT = "loaded_at"
@@ -80,7 +85,7 @@ def incremental_load(
         f"rows_{a}": f"nvl(sum(IF(action = '{a}', source_rows, 0)), 0)" for a in ("inserted", "updated")
     }
     actions = job.tables.replace(f"{table}_actions", key_actions(stored, rows, keys), **counts)
-    _carry_out(job, table, plan_increment(rows, actions.rows, keys), database)
+    _carry_out(job, table, keys, plan_increment(rows, actions.rows, keys), database)
     job.facts.update({name: actions.metrics[name] for name in counts})
     job.facts["rows_skipped"] = quarantined.metrics["row_count"]
 
@@ -98,7 +103,7 @@ def merge_load(
     The audit record counts the rows added as inserted, and stored rows they replaced as deleted.
     """
     stored, rows, keys = _prepared(job, table, rows, keys, database)
-    added = _carry_out(job, table, plan_merge(stored, rows, keys, on_conflict), database)
+    added = _carry_out(job, table, keys, plan_merge(stored, rows, keys, on_conflict), database)
     job.facts["rows_skipped"] = rows.count() - added if on_conflict == "skip" else 0
 
 
@@ -108,7 +113,8 @@ def append_new_batches(
     """Append the feed's batches above both the last good one and the table's highest."""
     stored = job.tables.read(table) if job.tables.exists(table) else None
     increment, mark = read_increment(feed, stored, batch, last_good_batch)
-    _append_batches(job, table, increment, batch, mark)
+    written = job.tables.append(table, increment, Layout(partition_by=batch), highest=f"max({quote(batch)})")
+    job.facts["highest_batch"] = mark if written.metrics["highest"] is None else written.metrics["highest"]
 
 
 def reload_batches(
@@ -119,21 +125,30 @@ def reload_batches(
     scope: str = "true",
     batch: str = "batch_id",
 ) -> None:
-    """Replace what the table holds in ``scope`` above the last good batch; safe to repeat."""
-    in_scope = f"({scope}) AND {above_mark(batch, last_good_batch)}"
-    job.tables.delete(table, in_scope)
-    _append_batches(job, table, rows.where(in_scope), batch, last_good_batch)
-
+    """Replace what the table holds in ``scope`` above the last good batch; safe to repeat.
 
-def _append_batches(job: Job, table: str, rows: DataFrame, batch: str, mark: int | None) -> None:
-    highest = job.tables.append(table, rows, highest=f"max({quote(batch)})").metrics["highest"]
-    job.facts["highest_batch"] = mark if highest is None else highest
+    The partitions above that batch are written anew, with their rows outside the scope carried over.
+    Those at or below it are neither read nor written.
+    """
+    tables, recent = job.tables, above_mark(batch, last_good_batch)
+    in_scope, mark = f"({scope}) AND {recent}", last_good_batch
+    rows = rows.where(in_scope)
+    if tables.exists(table):
+        if tables.layout(table) != Layout(partition_by=batch):
+            recent, mark = "true", None
+        carried = tables.read(table).where(f"{recent} AND ({in_scope}) IS NOT TRUE")
+        rows = carried.union(conform(rows, carried.schema))
+    measures = {"fresh": f"count_if({in_scope})", "highest": f"max(IF({in_scope}, {quote(batch)}, NULL))"}
+    written = tables.replace_above(table, rows, batch, mark, **measures).metrics
+    unchanged = written["row_count"] - written["fresh"]
+    tables.counts[table].subtract(inserted=unchanged, deleted=unchanged)
+    job.facts["highest_batch"] = last_good_batch if written["highest"] is None else written["highest"]
 
 
 def _prepared(
     job: Job, table: str, rows: DataFrame, keys: Sequence[str], database: JdbcSource | None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The stored rows (none if the table is new), and the incoming rows and keys in their shape."""
+    """The stored rows that the load may meet, and the incoming rows and keys in their shape."""
     if not keys:
         raise ValueError(f"this load needs the key columns of {table}")
     if database:
@@ -141,14 +156,22 @@ def _prepared(
         stored = database.read(table)
     else:
         stored = job.tables.read(table) if job.tables.exists(table) else rows.limit(0)
-    return stored, conform(rows, stored.schema, lossless=True), resolve_columns(stored.columns, keys)
+    rows, keys = conform(rows, stored.schema, lossless=True), resolve_columns(stored.columns, keys)
+    if not database and (target := KeyedTable(table, keys)).is_bucketed(job.tables):
+        stored = target.rows_with(job.tables, rows)
+    return stored, rows, keys
 
 
-def _carry_out(job: Job, table: str, merge: Merge, database: JdbcSource | None) -> int:
+def _carry_out(job: Job, table: str, keys: Sequence[str], merge: Merge, database: JdbcSource | None) -> int:
     if database:
         loaded = database.merge(table, merge)
         job.facts.update(rows_inserted=loaded.inserted, rows_deleted=loaded.deleted)
         return loaded.inserted
-    if merge.replaced_keys is not None:
-        job.tables.delete_keys(table, merge.replaced_keys)
-    return job.tables.append(table, merge.additions).metrics["row_count"]
+    tables, target = job.tables, KeyedTable(table, keys)
+    if merge.replaced_keys is not None and tables.exists(table):
+        tables.counts[table]["deleted"] += target.rows_with(tables, merge.replaced_keys).count()
+    added = target.merge(tables, merge)
+    tables.counts[table]["inserted"] += added
+    if not target.is_bucketed(tables):
+        target.bucket(tables)
+    return added

@@ -1,6 +1,7 @@
 """Give every report a ``name_key`` that stays the same however its entity is spelled later.
 
-After a first run, the jobs look only at the unnamed reports and at those that bear on them.
+After a first run, the jobs look only at the unnamed reports and at those that bear on them. Names are
+appended to the narrow table of labels beside the entity history, whose versions stay as they are.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from rowferry.plans.filings import (
     DOMESTIC,
     ENTITIES,
     FOREIGN,
-    HISTORY_TABLES,
+    HISTORIES,
     NAME_COLUMNS,
     NAMES,
     NEW,
@@ -35,7 +36,8 @@ FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
 DOMESTIC_REPORTS = f"{DOMESTIC} AND op_type = 'I'"
 FILING = ["batch_id", "body_id", "entity_tin"]
 
-_ENTITY_HISTORY = HISTORY_TABLES[ENTITIES]
+_ENTITY_HISTORY = HISTORIES[ENTITIES]
+_DOCUMENT = ["seq_id", "country", "sender_id", "doc_type", "doc_ref", "corr_doc_ref", "report_period", "valid_from"]
 _BOTH_NAMES = f"struct({', '.join(NAME_COLUMNS)})"
 
 
@@ -67,12 +69,12 @@ def name_domestic_reports(
 
 def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) -> None:
     """Store entity documents unnamed, for naming them without running the whole history load."""
-    unnamed = documents.distinct().selectExpr("*", *(f"string(NULL) AS {n}" for n in NAME_COLUMNS))
-    with logged_job(warehouse, run_id, "register_reports", _ENTITY_HISTORY) as job:
-        if job.tables.exists(_ENTITY_HISTORY):
-            known = job.tables.read(_ENTITY_HISTORY).select("seq_id")
+    unnamed = documents.distinct()
+    with logged_job(warehouse, run_id, "register_reports", _ENTITY_HISTORY.name) as job:
+        if job.tables.exists(_ENTITY_HISTORY.name):
+            known = _ENTITY_HISTORY.versions(job.tables).select("seq_id")
             unnamed = lookup(unnamed, known, ["seq_id"], "anti", unique=True)
-        job.tables.append(_ENTITY_HISTORY, open_versions(unnamed))
+        _ENTITY_HISTORY.add_versions(job.tables, open_versions(unnamed))
 
 
 def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
@@ -140,13 +142,13 @@ def _with_own_names(documents: DataFrame, names: DataFrame) -> DataFrame:
 def _to_be_named(
     tables: Transaction, filings: Filings, reports: str, last_good_batch: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored reports, and the names that earlier runs have not yet copied into them."""
+    """What naming needs of the stored reports, and the names that earlier runs have not yet copied into them."""
     new_names = filings.table(NAMES).where(above_mark("batch_id", last_good_batch))
-    return tables.read(_ENTITY_HISTORY).where(reports), new_names
+    documents = tables.read(_ENTITY_HISTORY.name).where(reports).select(*FILING, *_DOCUMENT, *NAME_COLUMNS)
+    return stage(documents).rows, new_names
 
 
 def _store_names(tables: Transaction, documents: DataFrame, named: DataFrame) -> None:
     names = named.selectExpr("seq_id", f"{_BOTH_NAMES} AS new_names")
     changed = lookup(documents, names, ["seq_id"], "inner", where=f"new_names != {_BOTH_NAMES}", unique=True)
-    renamed = changed.drop(*NAME_COLUMNS).select("*", "new_names.*").drop("new_names")
-    tables.upsert(_ENTITY_HISTORY, renamed, ["seq_id"])
+    _ENTITY_HISTORY.add_labels(tables, changed.select("batch_id", "seq_id", "new_names.*"))

@@ -12,6 +12,7 @@ from rowferry.plans.bridge import maintain_message_bridge
 from rowferry.plans.changes import DOMESTIC_STREAM, FOREIGN_STREAM, apply_changes
 from rowferry.plans.enrichment import enrich_from_registers
 from rowferry.plans.filings import LoadedFilings, Staging
+from rowferry.plans.maintenance import rewrite_scattered_tables
 from rowferry.plans.naming import name_domestic_reports, name_foreign_reports
 from rowferry.sources.run_control import successes
 from rowferry.sources.warehouse import Warehouse
@@ -63,6 +64,8 @@ def run_night(
             log.info("%s already finished %s", run_id, name)
         else:
             job(run_id, earlier[name].last_good_batch if name in earlier else None)
+    with warehouse.transaction() as tables:
+        rewrite_scattered_tables(tables)
 
 
 def finished_steps(warehouse: Warehouse) -> DataFrame:

@@ -11,8 +11,9 @@ from rowferry.operators.checksums import compare_keys, table_checksum
 from rowferry.operators.diff import copy_counts
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
+from rowferry.operators.merges import Merge
 from rowferry.operators.pairs import TablePair, align, conform
-from rowferry.operators.rows import repeat_rows
+from rowferry.plans.keyed_tables import KeyedTable
 from rowferry.plans.validation import ValidationError
 from rowferry.sources.run_control import logged_job
 from rowferry.sources.scratch import stage
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 def repair_table(
     warehouse: Warehouse, table: str, source: DataFrame, keys: Sequence[str], run_id: str
 ) -> DataFrame:
-    """Make a stored table hold exactly the source's rows, touching only those that differ.
+    """Make a stored table hold exactly the source's rows, writing only those of the keys that differ.
 
     The rows to delete and to insert are stored as ``<table>_repairs``. Nothing is published unless
     the repaired table then agrees with the source. Returns one row per repaired key, with its
@@ -32,7 +33,8 @@ def repair_table(
     """
     with logged_job(warehouse, run_id, "repair_table", table) as job:
         stored = job.tables.read(table)
-        pair = align(conform(source, stored.schema), stored, keys)
+        wanted = conform(source, stored.schema)
+        pair = align(wanted, stored, keys)
         repairs = job.tables.replace(
             f"{table}_repairs",
             plan_repairs(pair),
@@ -40,10 +42,9 @@ def repair_table(
             rows_inserted="nvl(sum(copies_to_insert), 0)",
         )
         if repairs.metrics["row_count"]:
-            # Copies cannot be told apart, so all go and the wanted number comes back.
-            job.tables.delete_keys(table, repairs.rows.selectExpr(*quoted(pair.columns)))
-            wanted = repairs.rows.selectExpr(*quoted(pair.columns), "source_copies")
-            job.tables.append(table, repeat_rows(wanted.where("source_copies > 0"), "source_copies"))
+            key = pair.keys or pair.columns
+            broken = repairs.rows.selectExpr(*quoted(key)).distinct()
+            KeyedTable(table, key).merge(job.tables, Merge(lookup(wanted, broken, key, "semi", null_safe=key), broken))
         if not table_checksum(align(source, job.tables.read(table))).first().checksum_match:
             raise ValidationError(f"{table} still differs from its source after the repair")
         job.facts.update({n: repairs.metrics[n] for n in ("rows_deleted", "rows_inserted")})

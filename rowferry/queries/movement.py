@@ -10,6 +10,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.merges import CONFLICT_POLICIES
 from rowferry.operators.rows import union_tagged
 from rowferry.plans import loads, movement
+from rowferry.plans.keyed_tables import KeyedTable
 from rowferry.queries.tables import RUN_ID, SCHEMAS, employees, read_table, scratch_warehouse
 from rowferry.session import run_side_by_side
 from rowferry.sources.files import spread
@@ -53,6 +54,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = employees(spark, data_dir)
     warehouse = _holding(target)
     with logged_job(warehouse, RUN_ID, "incremental_load", _TABLE) as job:
+        KeyedTable(_TABLE, ["empno"]).bucket(job.tables)
         loads.incremental_load(job, _TABLE, source, ["empno"])
     labelled = lookup(warehouse.read(_TABLE), warehouse.read(f"{_TABLE}_actions"), ["empno"])
     return labelled.selectExpr("nvl(action, 'kept') AS action", *source.columns)

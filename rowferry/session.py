@@ -16,11 +16,12 @@ T = TypeVar("T")
 SPLIT_EVERY_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Results never depend on these. They let Spark split a hot key's partition in every join,
-# also where that costs the next operator a shuffle, and make building plans cheaper.
+# also where that costs the next operator a shuffle, and make listing files and building plans cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     SPLIT_EVERY_JOIN: "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

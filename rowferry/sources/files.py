@@ -37,6 +37,13 @@ def read_options(file_format: str) -> dict[str, str]:
     return dict(_READ_OPTIONS.get(file_format, {}))
 
 
+def write_options(file_format: str) -> dict[str, str]:
+    """The writer options under which every value can be read back."""
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown file format {file_format!r}; use one of {FILE_FORMATS}")
+    return dict(_WRITE_OPTIONS[file_format])
+
+
 def read_files(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -56,10 +63,8 @@ def write_files(
 
     Returns ``row_count`` and the given aggregate expressions, measured during the write.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}; use one of {FILE_FORMATS}")
     observed, observation = measured(rows, row_count="count(1)", **metrics)
-    observed.write.save(path, format=file_format, **_WRITE_OPTIONS[file_format])
+    observed.write.save(path, format=file_format, **write_options(file_format))
     return observation.get
 
 

@@ -35,7 +35,7 @@ class Folder:
         if not self.exists(inside):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith("." if "=" in name else (".", "_")))
 
     def count(self, inside: str, pattern: str) -> int:
         """How many files of a subfolder match a glob pattern, without fetching their names."""

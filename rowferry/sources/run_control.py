@@ -54,7 +54,7 @@ def logged_job(
         with warehouse.transaction() as tables:
             job = Job(tables)
             yield job
-            counted = [tables.counts[table_name]] if table_name else tables.counts.values()
+            counted = [tables.counts[name] for name in ([table_name] if table_name else tables.names())]
             for kind in ("inserted", "updated", "deleted"):
                 job.facts.setdefault(f"rows_{kind}", sum(counts[kind] for counts in counted))
             ending = {**record, **job.facts, "result": SUCCESS, "ended_at": now()}

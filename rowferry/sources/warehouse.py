@@ -1,11 +1,11 @@
 """Folders of plain files in which several tables change together or not at all.
 
-Spark writes every change to a new folder, which is never altered. One small commit file then names
-the folders of each table, and readers see nothing else. A job that stops early has changed nothing.
+Spark writes each append or replacement to a new folder, which is never altered. One small commit file
+then names the folders of each table, and readers see nothing else. A job that stops early has changed
+nothing. Reading a table is a scan of its folders.
 
-Rows carry the number of the write that added them. A later write removes or replaces rows by
-listing their keys, and reading leaves those out with an anti join. So a change writes as many rows
-as it changes. A table is written anew only when most of what it stores is out of date.
+Single rows cannot be updated or deleted. A job that changes rows appends its changes to a table of its
+own, and may publish a SQL view that applies them.
 
 One application may write to a warehouse at a time, from any number of threads.
 """
@@ -14,45 +14,50 @@ import json
 import re
 import time
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
-from functools import cached_property, partial
-from typing import Any, TypedDict
+from functools import cached_property, lru_cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowferry.functions.fragments import quote, quoted
-from rowferry.operators.grouping import aggregate
-from rowferry.operators.joins import lookup
+from rowferry.functions.fragments import quoted
 from rowferry.operators.pairs import conform
 from rowferry.session import splitting_hot_keys
 from rowferry.sources.commits import Commits
-from rowferry.sources.files import measured, read_files, small_table, write_files
+from rowferry.sources.files import small_table
 from rowferry.sources.filesystem import Folder, TemporaryFolder
+from rowferry.sources.layouts import PLAIN, Layout
 from rowferry.sources.scratch import scratch_scope
 from rowferry.sources.tables import Source
 
 _TABLE, _NOTE = "table:", "note:"
-_WRITE_NO = "_write_no"
 _RECORDS_PER_LOG_FILE = 200
-_ROWS_IN_A_SMALL_FOLDER = 100_000
-_SMALL_FOLDERS_TOLERATED = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Folders, each with its number of rows.
-_Folders = dict[str, int]
 
+@dataclass(frozen=True)
+class Table:
+    """A table as a commit records it. ``folders`` are relative to the warehouse."""
 
-class _Table(TypedDict):
-    """A table as a commit records it. ``removals`` are grouped by the JSON list of their key columns."""
-
-    format: str
+    file_format: str
     schema: str
-    writes: int
-    rows: _Folders
-    removals: dict[str, _Folders]
+    layout: Layout = PLAIN
+    folders: tuple[str, ...] = ()
+    rows: int = 0
+    is_log: bool = False
+
+
+@dataclass(frozen=True)
+class View:
+    """A SQL query, and the table that each of its ``{placeholders}`` stands for."""
+
+    sql: str
+    tables: dict[str, str]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -69,25 +74,27 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows, read back from their files."""
-        return self._scan().drop(_WRITE_NO)
+        return self._scan()
 
 
 class Warehouse(Source):
-    """The committed tables under one folder."""
+    """The committed tables and views under one folder."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.folder = Folder(spark, path)
         super().__init__(spark, self.folder.path)
         self.file_format = file_format
+        # Folders never change, so their files need to be listed only once.
+        self.scan = lru_cache(maxsize=32)(self._scan)
         self._commits = Commits(self.folder)
         self._own_folders: dict[str, TemporaryFolder] = {}
         self._unused_since: dict[str, float] = {}
 
     def tables(self) -> list[str]:
-        return sorted(self._committed())
+        return self.current().names()
 
     def read(self, table: str) -> DataFrame:
-        """A table as it is now. Later commits do not change the returned DataFrame."""
+        """A table or view as it is now. Later commits do not change the returned DataFrame."""
         return self.current().read(table)
 
     def current(self) -> "Transaction":
@@ -103,18 +110,17 @@ class Warehouse(Source):
         return self._commits.latest().get(_NOTE + name)
 
     def live_folders(self) -> set[str]:
-        """The folders, relative to the warehouse, that some table needs now."""
-        groups = (g for table in self._committed().values() for g in (table["rows"], *table["removals"].values()))
-        return {path for folders in groups for path in folders}
+        """The folders and partition folders, relative to the warehouse, that some table needs now."""
+        return {path for table in self._committed().values() if isinstance(table, Table) for path in table.folders}
 
     def clear_unused(self, grace: timedelta = timedelta()) -> None:
-        """Delete the folders that this very object wrote and that no table needs any more.
+        """Delete the folders that this very object wrote and of which no table needs any part.
 
         With a ``grace`` for running readers, they go only if a call that long ago found them unused.
         """
         with self._commits.lock:
-            moment = time.monotonic()
-            for path in self._own_folders.keys() - self.live_folders():
+            moment, live = time.monotonic(), self.live_folders()
+            for path in self._own_folders.keys() - live - {partition.rpartition("/")[0] for partition in live}:
                 if moment - self._unused_since.setdefault(path, moment) >= grace.total_seconds():
                     self._own_folders.pop(path).remove()
                     del self._unused_since[path]
@@ -130,13 +136,14 @@ class Warehouse(Source):
         try:
             with splitting_hot_keys(self.spark), scratch_scope():
                 yield changes
-            changed = [name for name, table in changes.tables.items() if table != before.get(name)]
-            self._publish(changes, {name: changes.folded(name) for name in changed}, before)
+            self._publish(changes, before)
         finally:
             with self._commits.lock:
                 self._own_folders.update(changes.new_folders)
 
-    def _publish(self, changes: "Transaction", changed: dict[str, _Table], before: dict[str, _Table]) -> None:
+    def _publish(self, changes: "Transaction", before: dict[str, Table | View]) -> None:
+        after = dict.fromkeys(before) | changes.tables
+        changed = {name: table for name, table in after.items() if table != before.get(name)}
         with self._commits.lock:
             current = self._committed()
             for name in changed:
@@ -145,28 +152,37 @@ class Warehouse(Source):
             for name in changes.logs:
                 changed[name] = self._extended_log(changes, name, current.get(name))
             notes = {_NOTE + name: note for name, note in changes.notes.items()}
-            self._commits.add({_TABLE + name: table for name, table in changed.items()} | notes)
+            self._commits.add({_TABLE + name: table and asdict(table) for name, table in changed.items()} | notes)
 
-    def _committed(self) -> dict[str, _Table]:
+    def _committed(self) -> dict[str, Table | View]:
         values = self._commits.latest().items()
-        return {key.removeprefix(_TABLE): value for key, value in values if key.startswith(_TABLE)}
+        return {key.removeprefix(_TABLE): _parsed(value) for key, value in values if key.startswith(_TABLE) and value}
 
-    def _extended_log(self, changes: "Transaction", name: str, log: _Table | None) -> _Table:
+    def _extended_log(self, changes: "Transaction", name: str, log: Table | None) -> Table:
         schema, records = changes.logs[name]
-        folders = dict(log["rows"]) if log else {}
+        folders, rows = (list(log.folders), log.rows) if log else ([], 0)
         text = "".join(json.dumps(record, default=str) + "\n" for record in records)
         # A short last file is carried over into the new one, so that a log stays in few files.
-        if folders and next(reversed(folders.values())) < _RECORDS_PER_LOG_FILE:
-            text = self.folder.read_text(f"{folders.popitem()[0]}/log.json") + text
+        if folders and (last := self.folder.read_text(f"{folders[-1]}/log.json")).count("\n") < _RECORDS_PER_LOG_FILE:
+            folders, text = folders[:-1], last + text
         path = changes.new_folder(name)
         self.folder.write_text(f"{path}/log.json", text)
-        return _Table(format="json", schema=schema, writes=0, rows=folders | {path: text.count("\n")}, removals={})
+        return Table("json", schema, folders=(*folders, path), rows=rows + len(records), is_log=True)
+
+    def _scan(self, table: Table) -> DataFrame:
+        columns = StructType.fromDDL(table.schema)
+        if not table.folders:
+            # The limit tells the optimizer that there are no rows, so joins with this table vanish.
+            nothing = self.spark.range(0).select(F.lit(None).cast(columns).alias("row"))
+            return nothing.select("row.*").limit(0)
+        rows = table.layout.read(self.spark, self.folder.path, table.folders, table.file_format, table.schema)
+        return rows.selectExpr(*quoted(columns.names)) if table.layout.partition_by else rows
 
 
 class Transaction:
     """Uncommitted changes to a warehouse. Threads may change different tables at once."""
 
-    def __init__(self, warehouse: Warehouse, tables: dict[str, _Table]):
+    def __init__(self, warehouse: Warehouse, tables: dict[str, Table | View]):
         self.warehouse = warehouse
         self.tables = tables
         self.notes: dict[str, Any] = {}
@@ -174,63 +190,86 @@ class Transaction:
         self.counts: dict[str, Counter] = defaultdict(Counter)
         self.new_folders: dict[str, TemporaryFolder] = {}
 
+    def names(self) -> list[str]:
+        """All tables and views, without the tables that are only parts of a view."""
+        return sorted(self.tables.keys() - {part for name in self.tables for part in self._parts(name)})
+
     def exists(self, table: str) -> bool:
-        """Whether the table exists, counting the changes so far."""
+        """Whether the table or view exists, counting the changes so far."""
         return table in self.tables
 
+    def layout(self, table: str) -> Layout | None:
+        """How a table's files are arranged; None for a view or a missing table."""
+        return self.tables[table].layout if isinstance(self.tables.get(table), Table) else None
+
     def read(self, table: str) -> DataFrame:
-        """The table with the changes so far."""
+        """The table or view with the changes so far."""
         if not self.exists(table):
             raise LookupError(f"no table {table} in {self.warehouse.location}")
         stored = self.tables[table]
-        rows = self._scan(stored, stored["rows"])
-        for key_list, folders in stored["removals"].items():
-            keys = json.loads(key_list)
-            removed = self._scan(stored, folders).selectExpr(*quoted(keys), f"{_WRITE_NO} AS _removed_in")
-            rows = lookup(rows, removed, keys, "anti", null_safe=keys, where=f"{_WRITE_NO} < _removed_in")
-        return rows.drop(_WRITE_NO)
+        if isinstance(stored, View):
+            return self.warehouse.spark.sql(stored.sql, **{key: self.read(name) for key, name in stored.tables.items()})
+        return self.warehouse.scan(stored)
 
     def row_count(self, table: str) -> int:
-        """The number of rows in a table, from the commit alone if none has been removed."""
+        """The number of rows; that of a table is known from the commit alone."""
         stored = self.tables[table]
-        return self.read(table).count() if stored["removals"] else sum(stored["rows"].values())
+        return self.read(table).count() if isinstance(stored, View) else stored.rows
 
     def log(self, table: str, schema: str, record: Mapping[str, Any]) -> None:
         """Add one record to a log table, without starting a Spark job."""
         self.logs.setdefault(table, (schema, []))[1].append(dict(record))
 
-    def append(self, table: str, rows: DataFrame, **metrics: str) -> Written:
-        """Add rows to a table, which is created if it is missing."""
-        written = self._write(table, rows, metrics)
-        self.counts[table]["inserted"] += written.metrics["row_count"]
-        return written
-
-    def replace(self, table: str, rows: DataFrame, **metrics: str) -> Written:
-        """Replace a table, schema and all."""
-        if self.exists(table):
-            self.counts[table]["deleted"] += self.row_count(table)
-            del self.tables[table]
-        return self.append(table, rows, **metrics)
+    def create(self, table: str, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Start an empty table, in place of any table or view of that name."""
+        for part in self._parts(table):
+            del self.tables[part]
+        self.tables[table] = Table(self.warehouse.file_format, schema.toNullable().toDDL(), layout)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows in place of any stored rows with their keys, nulls too, without reading the table."""
-        written = self._write(table, rows, {}, removes_by=keys if self.exists(table) else ())
-        self.counts[table]["updated"] += written.metrics["row_count"]
+    def create_view(self, view: str, sql: str, **tables: str) -> None:
+        """Publish a query. Those of its tables that are named ``<view>_...`` are its parts, and go with it."""
+        self.tables[view] = View(sql, tables)
 
-    def delete(self, table: str, condition: str, deciding: Sequence[str] = ()) -> None:
-        """Remove the rows for which a SQL condition is true.
+    def rename(self, table: str, new_name: str) -> None:
+        """Give a table another name; its files stay where they are."""
+        self.tables[new_name] = self.tables.pop(table)
 
-        If the condition depends only on some ``deciding`` columns, just their values are written.
-        """
+    def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN, **metrics: str) -> Written:
+        """Add rows to a table. If it is missing, it is created with the given layout."""
+        if not self.exists(table):
+            self.create(table, rows.schema, layout)
+        if isinstance(stored := self.tables[table], View):
+            raise ValueError(f"{table} is a view; only the job that maintains it can add rows")
+        path, fitted = self.new_folder(table), conform(rows, StructType.fromDDL(stored.schema))
+        measures = stored.layout.write(fitted, self.warehouse.folder / path, stored.file_format, metrics)
+        added = (path,) if measures["row_count"] else ()
+        if stored.layout.partition_by:
+            added = tuple(f"{path}/{partition}" for partition in self.warehouse.folder.names(path))
+        self.tables[table] = replace(stored, folders=stored.folders + added, rows=stored.rows + measures["row_count"])
+        self.counts[table]["inserted"] += measures["row_count"]
+        return Written(partial(self.warehouse.scan, replace(stored, folders=added)), measures)
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = PLAIN, **metrics: str) -> Written:
+        """Replace a table or view, schema, layout and all."""
         if self.exists(table):
-            doomed = self.read(table).where(condition)
-            self._remove(table, doomed, deciding or doomed.columns)
+            self.counts[table]["deleted"] += self.row_count(table)
+        self.create(table, rows.schema, layout)
+        return self.append(table, rows, **metrics)
 
-    def delete_keys(self, table: str, keys: DataFrame) -> None:
-        """Remove the rows that equal one of the ``keys`` in its columns, nulls too."""
-        if self.exists(table):
-            names = keys.columns
-            self._remove(table, lookup(self.read(table), keys, names, "semi", null_safe=names), names)
+    def replace_above(self, table: str, rows: DataFrame, column: str, mark: int | None, **metrics: str) -> Written:
+        """Put rows in place of the partitions whose ``column`` is above a mark, or of all if that is None."""
+        layout = Layout(partition_by=column)
+        if mark is None or not self.exists(table):
+            return self.replace(table, rows, layout, **metrics)
+        if self.layout(table) != layout:
+            raise ValueError(f"{table} is not partitioned by {column}")
+        stored = self.tables[table]
+        values = {folder: folder.rpartition("=")[2] for folder in stored.folders}
+        kept = tuple(folder for folder, value in values.items() if value == _NULL_PARTITION or int(value) <= mark)
+        gone = self.warehouse.scan(replace(stored, folders=tuple(values.keys() - kept))).count()
+        self.tables[table] = replace(stored, folders=kept, rows=stored.rows - gone)
+        self.counts[table]["deleted"] += gone
+        return self.append(table, rows, **metrics)
 
     def new_folder(self, table: str) -> str:
         """The relative path of a folder that nobody has used yet."""
@@ -240,55 +279,13 @@ class Transaction:
         self.new_folders[path] = folder
         return path
 
-    def folded(self, table: str) -> _Table:
-        """The table as it is to be committed: written anew if mostly outdated, and in few folders."""
-        stored = self.tables[table]
-        if 2 * sum(sum(folders.values()) for folders in stored["removals"].values()) > sum(stored["rows"].values()):
-            live = self.read(table)
-            self.tables[table] = stored | {"rows": {}, "removals": {}}
-            self._write(table, live, {})
-            return self.tables[table]
-        removals = {keys: self._gathered(table, folders) for keys, folders in stored["removals"].items()}
-        return stored | {"rows": self._gathered(table, stored["rows"]), "removals": removals}
-
-    def _gathered(self, table: str, folders: _Folders) -> _Folders:
-        small = [path for path, rows in folders.items() if rows < _ROWS_IN_A_SMALL_FOLDER]
-        if len(small) <= _SMALL_FOLDERS_TOLERATED:
-            return folders
-        stored, merged = self.tables[table], self.new_folder(table)
-        measures = write_files(self._scan(stored, small).coalesce(1), self.warehouse.folder / merged, stored["format"])
-        return {path: rows for path, rows in folders.items() if path not in small} | {merged: measures["row_count"]}
-
-    def _remove(self, table: str, doomed: DataFrame, keys: Sequence[str]) -> None:
-        found, observation = measured(aggregate(doomed, keys, _copies="count(1)"), removed="sum(_copies)")
-        only_keys = found.selectExpr(*(quote(n) if n in keys else f"NULL AS {quote(n)}" for n in doomed.columns))
-        if self._write(table, only_keys, {}, removes_by=keys, adds=False).metrics["row_count"]:
-            self.counts[table]["deleted"] += observation.get["removed"]
-
-    def _write(
-        self, table: str, rows: DataFrame, metrics: dict[str, str], removes_by: Sequence[str] = (), adds: bool = True
-    ) -> Written:
-        if not self.exists(table):
-            schema = rows.schema.toNullable().toDDL()
-            file_format = self.warehouse.file_format
-            self.tables[table] = _Table(format=file_format, schema=schema, writes=0, rows={}, removals={})
-        stored, path = self.tables[table].copy(), self.new_folder(table)
-        stored["writes"] += 1
-        fitted = conform(rows, StructType.fromDDL(stored["schema"]))
-        numbered = fitted.selectExpr("*", f"{stored['writes']}L AS {_WRITE_NO}")
-        measures = write_files(numbered, self.warehouse.folder / path, stored["format"], **metrics)
-        if count := measures["row_count"]:
-            if adds:
-                stored["rows"] = stored["rows"] | {path: count}
-            if removes_by:
-                key_list = json.dumps(list(removes_by))
-                removals = stored["removals"]
-                stored["removals"] = removals | {key_list: removals.get(key_list, {}) | {path: count}}
-            self.tables[table] = stored
-        return Written(partial(self._scan, stored, [path]), measures)
-
-    def _scan(self, table: _Table, paths: Collection[str]) -> DataFrame:
-        spark, schema = self.warehouse.spark, f"{table['schema']}, {_WRITE_NO} bigint"
-        if not paths:
-            return small_table(spark, schema, [])
-        return read_files(spark, [self.warehouse.folder / path for path in paths], table["format"], schema)
+    def _parts(self, name: str) -> list[str]:
+        used = self.tables[name].tables.values() if isinstance(self.tables.get(name), View) else ()
+        return [table for table in used if table.startswith(f"{name}_")]
+
+
+def _parsed(entry: dict[str, Any]) -> Table | View:
+    if "sql" in entry:
+        return View(**entry)
+    layout = Layout(**entry["layout"] | {"bucket_by": tuple(entry["layout"]["bucket_by"])})
+    return Table(**entry | {"layout": layout, "folders": tuple(entry["folders"])})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rowferry.plans.maintenance import rewrite_scattered_tables
 from rowferry.sources.files import read_options
 from rowferry.sources.warehouse import Transaction, Warehouse
 
@@ -56,6 +57,7 @@ def commit_arrivals(
         arrival.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         with warehouse.transaction() as tables:
             apply(tables, arrival)
+            rewrite_scattered_tables(tables)
             tables.notes[note] = {"query_id": query_id, "arrival": number}
         warehouse.clear_unused(_GRACE_FOR_READERS)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.history import CLOSES, ENDING, OPENS, close_corrected, open_versions
-from rowferry.operators.joins import in_range_of, lookup, narrowed_to
+from rowferry.operators.history import CLOSES, OPENS, first_corrections, open_versions
+from rowferry.operators.joins import in_range_of, narrowed_to, without_stored
+from rowferry.plans.history_tables import HistoryTable
+from rowferry.sources.layouts import PLAIN
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
@@ -24,12 +26,18 @@ def stream_history(
 ) -> StreamingQuery:
     """Keep ``table`` equal to the history that one batch load of all changes so far would give.
 
-    There is no watermark. Every correction is remembered in ``<table>_corrections``, and each
-    arrival works out anew the versions of just the documents that it adds or corrects. It skips
-    the stored files outside the range of its references, and all versions if it corrects none.
+    There is no watermark. Every correction is remembered in ``<table>_corrections``. An arrival's new
+    documents meet all of those, and the stored documents meet only its own. Each meeting appends an end,
+    and the history shows that of the earliest batch. Stored files outside the range of the arrival's
+    references are skipped.
     ``prepare`` can filter each arrival first and add its ``received_at`` from static tables.
     """
     remembered = f"{table}_corrections"
+    history = HistoryTable(table, layout=PLAIN, precedence="corrected_in")
+
+    def ends_of(versions: DataFrame, corrections: DataFrame) -> DataFrame:
+        met = first_corrections(versions, corrections, scope, blank_safe)
+        return met.selectExpr("batch_id", "seq_id", "corrected_in", "corrected_at - INTERVAL 1 SECOND AS valid_to")
 
     def update(tables: Transaction, rows: DataFrame) -> None:
         arrival = stage(prepare(rows) if prepare else rows).rows
@@ -38,20 +46,15 @@ def stream_history(
             [*scope, "corr_doc_ref", "batch_id"],
             received_at="min(received_at)",
         )
-        corrected = tables.append(remembered, corrections).rows.selectExpr("corr_doc_ref AS doc_ref")
-        touched = arrival.selectExpr("explode(array(doc_ref, corr_doc_ref)) AS corr_doc_ref")
-        known = narrowed_to(in_range_of(tables.read(remembered), touched, "corr_doc_ref"), touched, ["corr_doc_ref"])
-
-        def versions_of(documents: DataFrame) -> DataFrame:
-            return close_corrected(open_versions(documents.distinct()), known, scope, blank_safe)
-
-        if not tables.exists(table):
-            tables.append(table, versions_of(arrival.where(OPENS)))
-            return
-        stored = stage(narrowed_to(in_range_of(tables.read(table), corrected, "doc_ref"), corrected, ["doc_ref"])).rows
-        reopened = stored.drop(*ENDING).withColumnRenamed("valid_from", "received_at")
-        versions, outcome = versions_of(arrival.where(OPENS).unionByName(reopened)), ["seq_id", "valid_to"]
-        changed = lookup(versions, stored.select(*outcome), outcome, "anti", null_safe=outcome)
-        tables.upsert(table, changed, ["seq_id"])
+        corrections = tables.append(remembered, corrections).rows
+        new = open_versions(arrival.where(OPENS).distinct())
+        if tables.exists(table):
+            stored, corrected = history.versions(tables), corrections.selectExpr("corr_doc_ref AS doc_ref")
+            history.add_ends(tables, ends_of(in_range_of(stored, corrected, "doc_ref"), corrections))
+            new = without_stored(new, in_range_of(stored, arrival, "seq_id").select("seq_id"), ["seq_id"])
+        added = history.add_versions(tables, new).rows
+        documents = added.selectExpr("doc_ref AS corr_doc_ref")
+        nearby = in_range_of(tables.read(remembered), documents, "corr_doc_ref")
+        history.add_ends(tables, ends_of(added, narrowed_to(nearby, documents, ["corr_doc_ref"])))
 
     return commit_arrivals(changes, warehouse, table, update, every)

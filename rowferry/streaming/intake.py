@@ -14,6 +14,9 @@ from rowferry.streaming.arrivals import commit_arrivals
 RELEASED, HELD, APPROVED = "released_changes", "held_changes", "approved_bodies"
 WEEKLY_INTAKE = "weekly_intake"
 
+_EVER_HELD = f"{HELD}_ever"
+_STILL_HELD = "SELECT * FROM {held} held ANTI JOIN {released} released ON held.seq_id = released.seq_id"
+
 
 def stream_approval_gate(
     changes: DataFrame, approvals: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -21,8 +24,9 @@ def stream_approval_gate(
     """Append each change to ``released_changes`` once: at once if domestic, else when approved.
 
     Either side may come first by any delay, so no watermark could bound the state of a stream
-    join. What waits is kept in stored tables instead: ``held_changes`` and ``approved_bodies``.
-    An arrival reads only those of their files that overlap its own batches and sequence numbers.
+    join. The changes that had to wait and the ``approved_bodies`` are appended to stored tables instead,
+    and a body's first approval frees its changes. The view ``held_changes`` shows those that still wait.
+    An arrival reads only the files that overlap its own batches and sequence numbers.
     """
     granted = blanks_for_nulls(approvals.where("process_flag = 'Y'"), SENDER).select(*BODY)
     both = changes.selectExpr("struct(*) AS change").unionByName(
@@ -31,21 +35,24 @@ def stream_approval_gate(
 
     def release(tables: Transaction, arrival: DataFrame) -> None:
         new_approvals = arrival.where("approval IS NOT NULL").select("approval.*").distinct()
+        if tables.exists(APPROVED):
+            known = in_range_of(tables.read(APPROVED), new_approvals, "batch_id")
+            new_approvals = without_stored(new_approvals, known, BODY)
         just_approved = tables.append(APPROVED, new_approvals)
         delivered = arrival.where("change IS NOT NULL").select("change.*")
         new = delivered.distinct()
         if tables.exists(RELEASED):
-            seen = union_all(tables.read(name).select("seq_id") for name in (RELEASED, HELD))
+            seen = union_all(tables.read(name).select("seq_id") for name in (RELEASED, _EVER_HELD))
             new = without_stored(new, in_range_of(seen, delivered, "seq_id"), ["seq_id"])
-            held = in_range_of(tables.read(HELD), just_approved.rows, "batch_id")
-            freed = join_blank_safe(held, just_approved.rows, BODY, SENDER, "semi")
-            tables.delete_keys(HELD, tables.append(RELEASED, freed).rows.select("seq_id"))
+            held = in_range_of(tables.read(_EVER_HELD), just_approved.rows, "batch_id")
+            tables.append(RELEASED, join_blank_safe(held, just_approved.rows, BODY, SENDER, "semi"))
         same_batches = in_range_of(tables.read(APPROVED), delivered, "batch_id")
         approved = narrowed_to(same_batches, delivered, ["body_id"]).selectExpr("*", "true AS _go")
-        checked = stage(join_blank_safe(new, approved.distinct(), BODY, SENDER)).rows
+        checked = stage(join_blank_safe(new, approved, BODY, SENDER)).rows
         may_pass = f"(_go OR {DOMESTIC}) IS TRUE"
         tables.append(RELEASED, checked.where(may_pass).drop("_go"))
-        tables.append(HELD, checked.where(f"NOT ({may_pass})").drop("_go"))
+        tables.append(_EVER_HELD, checked.where(f"NOT ({may_pass})").drop("_go"))
+        tables.create_view(HELD, _STILL_HELD, held=_EVER_HELD, released=RELEASED)
 
     return commit_arrivals(both, warehouse, RELEASED, release, every)
 
@@ -68,7 +75,7 @@ def stream_weekly_intake(
         highest_batch="max(batch_id)",
     )
 
-    def store(tables: Transaction, changed_weeks: DataFrame) -> None:
-        tables.upsert(WEEKLY_INTAKE, changed_weeks, group)
+    def store(tables: Transaction, all_weeks: DataFrame) -> None:
+        tables.replace(WEEKLY_INTAKE, all_weeks)
 
-    return commit_arrivals(weeks, warehouse, WEEKLY_INTAKE, store, every, output_mode="update")
+    return commit_arrivals(weeks, warehouse, WEEKLY_INTAKE, store, every, output_mode="complete")

@@ -38,9 +38,8 @@ def stream_reconcile(
         group = [*group_by, "verdict"]
         tally = aggregate(verdicts, group, row_count="count(1)")
         if tables.exists(counts):
-            earlier = narrowed_to(tables.read(counts), tally, group)
-            tally = aggregate(tally.union(earlier), group, row_count="sum(row_count)")
-        tables.upsert(counts, tally, group)
+            tally = aggregate(tally.union(tables.read(counts)), group, row_count="sum(row_count)")
+        tables.replace(counts, tally)
 
     return commit_arrivals(pair.target, warehouse, name, check, every)
 

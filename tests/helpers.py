@@ -5,15 +5,19 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Tuples or dicts as an Arrow table with a schema in Spark's notation."""
@@ -63,6 +67,47 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A scan in a plan: its columns, the files it read, and the operators from it up to its first join."""
+
+    columns: set[str]
+    files: int
+    up_to_join: list[str]
+
+
+def scans_of(rows: DataFrame, folder: str) -> list[Scan]:
+    """Run a query, and describe its scans of the files whose path holds ``folder``."""
+
+    def walk(node, above):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan(), above)
+        elif name.startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString():
+            files = node.metrics().apply("numFiles").value()
+            yield Scan(set(node.requiredSchema().fieldNames()), files, above)
+        children = node.children()
+        for number in range(children.size()):
+            yield from walk(children.apply(number), [name] if "Join" in name else [name, *above])
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan(), []))
+
+
+@contextmanager
+def scans_while_writing(folder: str) -> Iterator[list[Scan]]:
+    """Gather :func:`scans_of` every query whose rows a block writes or stages."""
+    scans, save = [], DataFrameWriter.save
+
+    def watched(writer, *arguments, **options):
+        save(writer, *arguments, **options)
+        scans.extend(scans_of(writer._df, folder))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", watched)
+        yield scans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""

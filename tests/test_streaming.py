@@ -122,6 +122,8 @@ def test_reconciliation(spark, stream, warehouse, odd_dir):
 def test_approval_gate(stream, warehouse, odd_dir):
     stream(intake.stream_approval_gate, "entity_feed", "message_approvals")
     assert_holds(warehouse.read(intake.RELEASED), odd_dir, streams_sql.STREAM_APPROVAL_GATE)
+    unreleased = f"SELECT seq_id FROM entity_feed EXCEPT SELECT seq_id FROM ({streams_sql.STREAM_APPROVAL_GATE})"
+    assert_holds(warehouse.read(intake.HELD), odd_dir, unreleased)
 
 
 def test_weekly_intake(stream, warehouse, odd_dir):

@@ -1,4 +1,4 @@
-"""Stored tables: all-or-nothing changes, small writes, run control and scratch space."""
+"""Stored tables: all-or-nothing changes, partitions, views, run control and scratch space."""
 
 import tempfile
 from datetime import timedelta
@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rowferry.plans import maintenance
 from rowferry.session import run_side_by_side
 from rowferry.sources import scratch
+from rowferry.sources.layouts import Layout
 from rowferry.sources.run_control import last_good_batch, logged_job, redact, run_log
 from rowferry.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.helpers import bag, rows_on_disk, table
+from tests.helpers import bag, final_plan, rows_on_disk, table
 
 
 def test_a_failing_job_changes_no_table_and_is_logged(spark, warehouse):
@@ -33,52 +35,77 @@ def test_a_failing_job_changes_no_table_and_is_logged(spark, warehouse):
     )
 
 
-def test_changes_write_only_the_rows_they_change(spark, warehouse):
+def test_an_append_writes_only_its_own_rows_and_a_read_is_a_scan(spark, warehouse):
     with warehouse.transaction() as tables:
-        tables.append("t", spark.range(0, 8, 1, 4).selectExpr("id", "'old' AS v"))
+        tables.append("t", spark.range(8))
     snapshot, folders = warehouse.read("t"), warehouse.live_folders()
     with warehouse.transaction() as tables:
-        tables.upsert("t", tables.read("t").where("id = 0").selectExpr("id", "string(NULL) AS v"), ["id"])
-        tables.delete("t", "id > 5 AND v = 'old'")
+        tables.append("t", spark.range(2))
 
-    assert bag(warehouse.read("t")) == bag([(0, None), *((n, "old") for n in range(1, 6))])
-    assert tables.counts["t"] == {"updated": 1, "deleted": 2}
-    assert folders < warehouse.live_folders() and rows_on_disk(warehouse.location) == 8 + 3
-    assert snapshot.where("v = 'old'").count() == 8
+    assert bag(warehouse.read("t")) == bag(zip([*range(8), 0, 1])) and snapshot.count() == 8
+    assert folders < warehouse.live_folders() and rows_on_disk(warehouse.location) == 10
+    assert bag(spark.read.parquet(*(warehouse.folder / path for path in folders))) == bag(snapshot)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_a_removed_key_can_come_back(spark, tmp_path, file_format):
-    warehouse, others = Warehouse(spark, str(tmp_path), file_format), [(n, "other") for n in range(2, 12)]
+def test_partitions_above_a_mark_are_replaced_across_writes(spark, tmp_path, file_format):
+    warehouse, schema = Warehouse(spark, str(tmp_path / "a=b"), file_format), "`_batch no` int, v string"
     with warehouse.transaction() as tables:
-        tables.append("t", table(spark, "k int, v string", [(1, "a"), (1, "a"), (None, "b"), *others]))
-        tables.delete_keys("t", table(spark, "k int", [(1,), (None,), (99,)]))
-        tables.append("t", table(spark, "k int, v string", [(1, "again")]))
-    assert bag(warehouse.read("t")) == bag([(1, "again"), *others])
-    assert tables.counts["t"]["deleted"] == 3
+        tables.append("t", table(spark, schema, [(-1, "a"), (10, "b"), (None, "c")]), Layout("_batch no"))
+        tables.append("t", table(spark, schema, [(9, "d"), (10, "e"), (11, "f")]))
+        tables.replace_above("t", table(spark, schema, [(10, "new")]), "_batch no", 9)
+    warehouse.clear_unused()
+    reopened = Warehouse(spark, warehouse.location)
+    assert bag(reopened.read("t")) == bag([(-1, "a"), (None, "c"), (9, "d"), (10, "new")])
+    assert (tables.counts["t"]["deleted"], reopened.current().row_count("t")) == (3, 4)
+    assert "Join" not in final_plan(reopened.read("t"))
+
+
+def test_a_huge_partition_is_written_by_many_tasks(spark, warehouse):
+    with warehouse.transaction() as tables:
+        tables.append("t", spark.range(8000).selectExpr("id", "least(id, 3) AS n"), Layout("n"))
+    files = warehouse.read("t").inputFiles()
+    assert sum("n=3" in file for file in files) == 8 and len(files) == 11
+
+
+def test_a_view_follows_its_tables_hides_its_parts_and_takes_them_along(spark, warehouse):
+    with warehouse.transaction() as tables:
+        tables.append("v_all", spark.range(4))
+        tables.append("others", spark.range(1))
+        tables.create_view("v", "SELECT * FROM {a} ANTI JOIN {b} USING (id)", a="v_all", b="others")
+    with warehouse.transaction() as tables:
+        tables.append("others", spark.range(3, 4))
+    assert bag(Warehouse(spark, warehouse.location).read("v")) == bag([(1,), (2,)])
+    assert warehouse.tables() == ["others", "v"]
+    with pytest.raises(ValueError, match="is a view"), warehouse.transaction() as tables:
+        tables.append("v", spark.range(1))
+    with warehouse.transaction() as tables:
+        tables.replace("v", spark.range(9))
+    assert tables.counts["v"] == {"deleted": 2, "inserted": 9}
+    assert sorted(Warehouse(spark, warehouse.location).current().tables) == ["others", "v"]
 
 
-def test_small_folders_are_merged_in_their_order(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("rowferry.sources.warehouse._SMALL_FOLDERS_TOLERATED", 2)
+def test_a_table_in_many_small_folders_is_rewritten(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "_SPARE_FOLDERS", 2)
     with warehouse.transaction() as tables:
-        tables.append("t", spark.range(12).selectExpr("id", "0 AS v"))
-        for version in (1, 2, 3):
-            tables.upsert("t", spark.range(version, 4).selectExpr("id", f"{version} AS v"), ["id"])
-    assert len(warehouse.live_folders()) == 2
-    assert bag(warehouse.read("t")) == bag((n, n if n < 4 else 0) for n in range(12))
+        for name in "aaabb":
+            tables.append(name, spark.range(2))
+        maintenance.rewrite_scattered_tables(tables)
+    assert len(warehouse.live_folders()) == 1 + 2
+    assert bag(warehouse.read("a")) == bag(zip([0, 1] * 3))
 
 
-def test_outdated_rows_are_folded_away_and_cleared_by_their_writer_only(spark, warehouse):
+def test_replaced_and_unpublished_rows_are_cleared_by_their_writer_only(spark, warehouse):
     with warehouse.transaction() as tables:
         tables.append("t", spark.range(10))
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
         tables.append("t", spark.range(100)).metrics["row_count"] //= 0
     with warehouse.transaction() as tables:
-        tables.delete("t", "id >= 3")
+        tables.replace("t", tables.read("t").where("id < 3"))
 
     Warehouse(spark, warehouse.location).clear_unused()
     warehouse.clear_unused(grace=timedelta(hours=1))
-    assert rows_on_disk(warehouse.location) == 10 + 100 + 7 + 3
+    assert rows_on_disk(warehouse.location) == 10 + 100 + 3
     warehouse.clear_unused()
     assert rows_on_disk(warehouse.location) == 3
     assert bag(warehouse.read("t")) == bag(zip(range(3)))

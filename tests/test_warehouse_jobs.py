@@ -18,15 +18,27 @@ from rowferry.plans.filings import (
     NAME_COLUMNS,
     NAMES,
     SUMMARIES,
+    LoadedFilings,
     Staging,
 )
+from rowferry.plans.history_tables import HistoryTable
 from rowferry.queries import enrichment_sql, history_sql
 from rowferry.queries.history import nightly_warehouse_run
 from rowferry.queries.tables import staging
 from rowferry.sources.run_control import run_log, successes
 from rowferry.sources.tables import FileSource
 from rowferry.sources.warehouse import Warehouse
-from tests.helpers import assert_holds, bag, rows_on_disk, run_sql, table
+from tests.helpers import (
+    NO_BROADCASTS,
+    assert_holds,
+    bag,
+    final_plan,
+    rows_on_disk,
+    run_sql,
+    scans_while_writing,
+    session_settings,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +92,17 @@ def test_members_take_their_summarys_country(two_nights, odd_dir):
     assert bag(two_nights.read(HISTORY_TABLES[MEMBERS]).select("seq_id", "res_country")) <= filled[1]
 
 
+def test_jobs_that_need_no_ends_read_the_history_without_a_join(two_nights):
+    assert "Join" in final_plan(two_nights.read(HISTORY_TABLES[ENTITIES]))
+    assert "Join" not in final_plan(LoadedFilings(two_nights).table(ENTITIES))
+
+
+def test_names_loaded_after_their_entities_end_with_them(warehouse, early, everything, odd_dir):
+    apply_changes(warehouse, early, "r1", stream=FOREIGN_STREAM, feeds=[ENTITIES])
+    apply_changes(warehouse, everything, "r2", stream=FOREIGN_STREAM, feeds=[ENTITIES, NAMES])
+    assert_holds(warehouse.read(HISTORY_TABLES[NAMES]), odd_dir, history_sql.LOAD_NAME_HISTORY)
+
+
 def test_run_control_shows_each_step_finished_once(two_nights, odd_dir):
     assert_holds(
         nightly.finished_steps(two_nights).where("run_id LIKE 'n_'"),
@@ -138,12 +161,13 @@ def test_detail_names_in_two_runs_and_kept_afterwards(warehouse, early, everythi
     assert bag(successes(warehouse, run_id="r3").select("rows_inserted", "rows_updated")) == bag([(0, 0)])
 
 
-def test_a_second_load_writes_only_what_it_changes(spark, tmp_path, warehouse):
+def test_a_second_load_reads_only_keys_and_writes_only_ends(spark, tmp_path, warehouse):
     feed = spark.range(200_100).selectExpr(
         *("id AS seq_id", "'m' AS message_ref", "'' AS sender_id", "'NL' AS country", "'T' AS entity_tin"),
         "IF(id < 200000, 1L, 2L) AS batch_id",
         "IF(id < 200000, 'I', 'D') AS op_type",
         "string(id) AS doc_ref",
+        "md5(string(id)) AS remarks",
         "IF(id < 200000, NULL, string((id - 200000) * 2000)) AS corr_doc_ref",
     )
     headers = feed.select("message_ref", "sender_id", "country", "batch_id").distinct().selectExpr(
@@ -154,8 +178,11 @@ def test_a_second_load_writes_only_what_it_changes(spark, tmp_path, warehouse):
     staged = Staging(FileSource(spark, str(tmp_path / "staged")))
 
     apply_changes(warehouse, replace(staged, visible="batch_id = 1"), "r1", stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
-    apply_changes(warehouse, staged, "r2", 1, stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
-    assert rows_on_disk(warehouse.folder / "data/summary_history") == 200_100
+    with session_settings(spark, NO_BROADCASTS), scans_while_writing("summary_history_versions") as scans:
+        apply_changes(warehouse, staged, "r2", 1, stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
+    assert [scan.columns for scan in scans] == [{"seq_id", "country", "entity_tin", "doc_ref"}]
+    assert rows_on_disk(warehouse.folder / "data/summary_history_versions") == 200_000
+    assert rows_on_disk(warehouse.folder / "data/summary_history_ends") == 100
     assert bag(warehouse.read("summary_history").groupBy("is_current").count()) == bag([(True, 199_900), (False, 100)])
 
 
@@ -236,15 +263,36 @@ def test_deactivation_spares_closed_rows_and_keeps_its_worklist_until_done(spark
     entries = "entity_tin string, body_id int, batch_id int, valid_to timestamp_ntz"
     with warehouse.transaction() as tables:
         rows = [(1, "T", 1, 1, None, True), (2, "T", 1, 1, later, False), (3, None, 1, 1, None, True)]
-        tables.append("h", table(spark, versions, rows))
+        stored = table(spark, versions, rows).selectExpr("*", "TIMESTAMP_NTZ '2019-01-01' AS valid_from")
+        HistoryTable("h").add_versions(tables, stored)
+        HistoryTable("h").add_ends(tables, stored)
         listed = [("T", 1, 1, later), ("T", 1, 1, sooner), (None, 1, 1, sooner)]
         tables.append(deactivation.WORKLIST, table(spark, entries, listed))
 
     with pytest.raises(LookupError):
         deactivation.deactivate_reports(warehouse, {"h": "tin", "gone": "tin"}, "r1")
-    assert (warehouse.read(deactivation.WORKLIST).count(), bag(warehouse.read("h"))) == (3, bag(rows))
+    assert warehouse.read(deactivation.WORKLIST).count() == 3
+    assert bag(warehouse.read("h").drop("valid_from")) == bag(rows)
 
     deactivation.deactivate_reports(warehouse, {"h": "tin"}, "r2")
     ended = warehouse.read("h").select("seq_id", *ENDING)
     assert bag(ended) == bag([(1, sooner, False), (2, later, False), (3, None, True)])
     assert warehouse.read(deactivation.WORKLIST).isEmpty()
+
+
+def test_deactivation_scans_only_the_listed_batches_and_appends_only_ends(spark, warehouse):
+    versions = spark.range(2000).selectExpr(
+        *("id AS seq_id", "id % 20 AS batch_id", "id DIV 200 AS body_id", "'T' AS entity_tin", "md5(string(id)) AS note"),
+        "TIMESTAMP_NTZ '2020-01-01' AS valid_from",
+    )
+    listed = versions.where("seq_id IN (3, 1017)").selectExpr("entity_tin", "body_id", "batch_id", "valid_from valid_to")
+    with warehouse.transaction() as tables:
+        HistoryTable("h").add_versions(tables, versions)
+        tables.append(deactivation.WORKLIST, listed)
+    with session_settings(spark, NO_BROADCASTS), scans_while_writing("h_versions") as scans:
+        deactivation.deactivate_reports(warehouse, {"h": "entity_tin"}, "r")
+
+    files = [file for file in warehouse.read("h_versions").inputFiles() if "=3/" in file or "=17/" in file]
+    assert [(scan.columns, scan.files) for scan in scans] == [({"seq_id", "body_id", "entity_tin"}, len(files))]
+    assert rows_on_disk(warehouse.location) == 2000 + 2 + 20
+    assert warehouse.read("h").where("NOT is_current").count() == 20
