@@ -31,6 +31,7 @@ _CONVERSIONS = {
     "assess": conversion.assess_scripts,
     "scripts": conversion.convert_scripts,
     "procedures": conversion.convert_procedures,
+    "formats": conversion.convert_formats,
     "review": conversion.review_procedures,
 }
 
@@ -116,9 +117,9 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _convert(spark: SparkSession, options: argparse.Namespace) -> bool:
     scripts = spread(spark.read.parquet(options.scripts)) if options.from_table else options.scripts
     output = Warehouse(spark, options.output)
-    rules = {"rule_file": options.rules} if options.what == "scripts" else {}
-    report = _CONVERSIONS[options.what](scripts, output, options.run_id, **rules)
-    _show(report if options.what == "review" else report.where("needs_review").drop("converted_text"))
+    applies_rules = options.what in ("scripts", "procedures")
+    report = _CONVERSIONS[options.what](scripts, output, options.run_id, *([options.rules] if applies_rules else []))
+    _show(report.where("needs_review").drop("converted_text") if "needs_review" in report.columns else report)
     _show(successes(output, run_id=options.run_id))
     return True
 
@@ -194,6 +195,6 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("scripts", help="folder of script files")
     convert.add_argument("output")
     convert.add_argument("--from-table", action="store_true", help="the scripts are a Parquet table")
-    convert.add_argument("--rules", help="rule file for converting scripts")
+    convert.add_argument("--rules", nargs="+", default=["keywords"], help="rule files, or extras or keywords")
     convert.set_defaults(command=_convert)
     return parser

@@ -9,12 +9,15 @@ Patterns ignore ASCII case, and in them ``\\b`` is the edge of an ASCII word.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+WHITE_SPACE = " \t\n\v\f\r"
 # Doubled quotes stay inside a literal. An unclosed literal or comment runs to the end.
 LITERAL = r"""(?:'[^']*+'?+)++|(?:"[^"]*+"?+)++"""
 COMMENT = r"--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
@@ -61,9 +64,9 @@ def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Co
     return F.regexp_replace(text, walk, "$1" + _REPLACEMENT_PART.sub(translated, replacement))
 
 
-def transform_in_code(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+def transform_in_code(text: Column, pattern: str | Column, rewrite: Callable[[Column], Column]) -> Column:
     """Replace each match that begins in code by a function of the matched text."""
-    walk = F.lit(rf"{_PASSED}(?:({word_pattern(pattern, 2)})|\z)")
+    walk = F.concat(F.lit(f"{_PASSED}(?:("), _in_java(pattern, 2), F.lit(r")|\z)"))
     pieces = F.zip_with(
         F.regexp_extract_all(text, walk, 1),
         F.regexp_extract_all(text, walk, 2),
@@ -125,14 +128,6 @@ def unclosed_parentheses(code: Column) -> Column:
     return F.aggregate(marks, state(F.lit(1), F.array().cast("array<int>")), step).unclosed
 
 
-def nesting_depth(text: Column) -> Column:
-    """How many parentheses the code has open at most."""
-    marks = F.reverse(F.regexp_extract_all(code_only(text), F.lit("[()]"), 0))
-    return F.aggregate(
-        marks, F.lit(0), lambda deepest, mark: F.greatest(deepest + F.when(mark == "(", 1).otherwise(-1), F.lit(0))
-    )
-
-
 def edited_in_python(text: Column, edit: Callable[[str], str], only_with: str) -> Column:
     """For an edit that needs a stack. Texts without the pattern ``only_with`` never leave the JVM."""
 
@@ -143,6 +138,27 @@ def edited_in_python(text: Column, edit: Callable[[str], str], only_with: str) -
     return F.coalesce(edited(F.when(text.rlike(f"(?i){only_with}"), text)), text)
 
 
+def edited_with_notes(
+    text: Column, edit: Callable[[str], tuple], only_with: str, notes: Mapping[str, tuple[str, object]]
+) -> Column:
+    """As :func:`edited_in_python`, for an edit that returns some notes after the new text.
+
+    The result is a struct of ``text`` and those. ``notes`` gives the type of each, and its value for a
+    text without the pattern.
+    """
+    fields = ["text", *notes]
+    schema = StructType.fromDDL(", ".join(["text string", *(f"{name} {kind}" for name, (kind, _) in notes.items())]))
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def edited(scripts: pa.Array) -> pa.Array:
+        return pa.array([dict(zip(fields, edit(one))) if one else {} for one in scripts.to_pylist()], arrow_type)
+
+    outcome = edited(F.when(text.rlike(f"(?i){only_with}"), text))
+    defaults = {name: F.when(text.isNotNull(), F.lit(value).cast(kind)) for name, (kind, value) in notes.items()}
+    return F.struct(*(F.coalesce(outcome[name], {"text": text, **defaults}[name]).alias(name) for name in fields))
+
+
 def _in_java(pattern: str | Column, groups_before: int) -> Column:
     if isinstance(pattern, str):
         return F.lit(word_pattern(pattern, groups_before))

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions import dialect, handlers
+from rowferry.functions import dialect, handlers, limits
 from rowferry.functions.calls import rewrite_calls
-from rowferry.functions.sqltext import find_in_code
-from rowferry.operators import procedures, scripts
+from rowferry.functions.sqltext import find_in_code, normalize
+from rowferry.operators import declarations, procedures, scripts
 from rowferry.operators.rows import union_tagged
 from rowferry.plans import conversion
 from rowferry.queries.tables import RUN_ID, read_table, scratch_warehouse
 from rowferry.sources.files import spread
 
+_SCRIPT = ["origin", "script_path"]
+
 
 def classify_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL files, each with its dialect by name and by content."""
@@ -41,18 +43,40 @@ def convert_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_procedure_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored procedure after the full rule set, with the reasons to review it."""
-    return conversion.convert_procedures(_code_base(spark, data_dir), scratch_warehouse(spark), RUN_ID)
+    """Every stored procedure after the full rule set, and whether a person must review it."""
+    converted = conversion.convert_procedures(_both(spark, data_dir), scratch_warehouse(spark), RUN_ID, keys=_SCRIPT)
+    return converted.select(*_SCRIPT, "procedure_name", "converted_text", "findings", "needs_review")
+
+
+def unconverted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a converted procedure that no rule changed, or that starts an unknown statement."""
+    output = scratch_warehouse(spark)
+    conversion.convert_procedures(_both(spark, data_dir), output, RUN_ID, keys=_SCRIPT)
+    return output.read(conversion.UNCONVERTED_LINES)
 
 
 def review_procedure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a stored procedure that holds a construct which cannot be converted blindly."""
-    code_bases = {
-        table: read_table(spark, data_dir, table).select("script_path", "script_text")
-        for table in ("sql_scripts", "procedure_scripts")
-    }
-    both = spread(union_tagged(code_bases, "origin"))
-    return conversion.review_procedures(both, scratch_warehouse(spark), RUN_ID, ["origin", "script_path"])
+    return conversion.review_procedures(_both(spark, data_dir), scratch_warehouse(spark), RUN_ID, _SCRIPT)
+
+
+def rewrite_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every procedure with its head, variables and temporary tables declared as the new database wants."""
+    rewritten = declarations.rewrite_declarations(_code_base(spark, data_dir, "procedure_scripts"))
+    return rewritten.select("script_id", "rewritten_text", "temporary_tables")
+
+
+def rewrite_format_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every procedure with its FORMAT casts and masked date functions in the new database's forms."""
+    code_base = _code_base(spark, data_dir, "procedure_scripts")
+    return conversion.convert_formats(code_base, scratch_warehouse(spark), RUN_ID, ["script_id"])
+
+
+def rewrite_row_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every script, normalized, with TOP and SAMPLE as a standard limit at the end of their query."""
+    rewritten = limits.rewrite_row_limits(F.col("normal_text")).alias("new")
+    normalized = _both(spark, data_dir).withColumn("normal_text", normalize(F.col("script_text")))
+    return normalized.select(*_SCRIPT, rewritten).select(*_SCRIPT, "new.*").withColumnRenamed("text", "rewritten_text")
 
 
 def rewrite_cursor_loops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +134,14 @@ def procedure_migration_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.procedure_waves(_code_base(spark, data_dir))
 
 
+def _both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two tables of scripts as one, with the table's name as ``origin``."""
+    code_bases = {
+        table: read_table(spark, data_dir, table).select("script_path", "script_text")
+        for table in ("sql_scripts", "procedure_scripts")
+    }
+    return spread(union_tagged(code_bases, "origin"))
+
+
 def _code_base(spark: SparkSession, data_dir: str, table: str = "sql_scripts") -> DataFrame:
     return spread(read_table(spark, data_dir, table))

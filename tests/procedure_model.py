@@ -24,7 +24,7 @@ _FINDINGS = {
 
 def with_handlers_rewritten(text: str) -> str:
     """The text with standard handlers, signals and states."""
-    code = _masked(text, "#")
+    code = masked(text, "#")
     forms = {
         r"HANDLER FOR (SQLERROR|ERROR)\b": "SQLEXCEPTION",
         r"HANDLER FOR (DUPLICATE_KEY)\b": "SQLSTATE '23505'",
@@ -33,26 +33,26 @@ def with_handlers_rewritten(text: str) -> str:
         "SQLSTATE~=~('42000')": "'42601'",
         "SQLSTATE~=~('U0000')": "'58004'",
     }
-    edits = [(*found.span(1), found.expand(new)) for old, new in forms.items() for found in _phrases(old, code)]
-    for section in _phrases(r"EXCEPTION WHEN OTHERS THEN\b", code):
+    edits = [(*found.span(1), found.expand(new)) for old, new in forms.items() for found in phrases(old, code)]
+    for section in phrases(r"EXCEPTION WHEN OTHERS THEN\b", code):
         depth = 0
-        for word in _phrases(r"(?:END (?:CASE|IF|LOOP|WHILE|FOR|REPEAT)|\w+(?: TRANSACTION)?)\b", code, section.end()):
+        for word in phrases(r"(?:END (?:CASE|IF|LOOP|WHILE|FOR|REPEAT)|\w+(?: TRANSACTION)?)\b", code, section.end()):
             depth += {"BEGIN": 1, "CASE": 1, "END": -1, "END CASE": -1}.get(" ".join(word[0].upper().split()), 0)
             if depth < 0:
                 edits.append((*section.span(), "DECLARE CONTINUE HANDLER FOR SQLEXCEPTION BEGIN"))
                 edits.append((word.start(), word.start(), "END; "))
                 break
-    return _edited(text, edits)
+    return edited(text, edits)
 
 
 def with_cursors_rewritten(text: str) -> tuple[str, int, int]:
     """The text with its loops ending on a flag, and its numbers of cursors and end tests."""
-    code = _masked(text, "#")
-    cursors = _phrases(r"DECLARE \w+ CURSOR\b", code)
+    code = masked(text, "#")
+    cursors = phrases(r"DECLARE \w+ CURSOR\b", code)
     if not cursors:
         return text, 0, 0
     gains = []
-    handlers = _phrases(r"HANDLER FOR NOT FOUND\b( BEGIN\b)?", code)
+    handlers = phrases(r"HANDLER FOR NOT FOUND\b( BEGIN\b)?", code)
     for handler in handlers:
         if handler[1]:
             gains.append((handler.end(), "SET done = 1;"))
@@ -60,20 +60,20 @@ def with_cursors_rewritten(text: str) -> tuple[str, int, int]:
             gains += [(handler.end(), "BEGIN SET done = 1;"), (code.find(";", handler.end()) + 1, "END;")]
     if not handlers:
         gains.append((code.find(";", cursors[-1].end()) + 1, "DECLARE CONTINUE HANDLER FOR NOT FOUND SET done = 1;"))
-    if not _phrases(r"DECLARE done\b", code):
-        gains[:0] = [(begin.end(), "DECLARE done INT DEFAULT 0;") for begin in _phrases(r"BEGIN\b", code)[:1]]
+    if not phrases(r"DECLARE done\b", code):
+        gains[:0] = [(begin.end(), "DECLARE done INT DEFAULT 0;") for begin in phrases(r"BEGIN\b", code)[:1]]
     fetches, tests = _fetches_and_end_tests(code)
     edits = [(place, place, f" {gain}") for place, gain in gains if place]
     edits += [(place, place, "SET done = 0; ") for place in fetches]
-    return _edited(text, edits + [(*span, "IF done = 1 THEN") for span in tests]), len(cursors), len(tests)
+    return edited(text, edits + [(*span, "IF done = 1 THEN") for span in tests]), len(cursors), len(tests)
 
 
 def findings(text: str) -> list[tuple[int, str, int, str]]:
     """The line, rule, hits and line text of everything to review."""
-    code = _masked(text, " ")
-    places = [(found.start(), rule) for rule, phrase in _FINDINGS.items() for found in _phrases(phrase, code)]
+    code = masked(text, " ")
+    places = [(found.start(), rule) for rule, phrase in _FINDINGS.items() for found in phrases(phrase, code)]
     _, tests = _fetches_and_end_tests(code)
-    for found in _phrases(r"SQLCODE\b(?:~=~(-?\d+)\b)?", code):
+    for found in phrases(r"SQLCODE\b(?:~=~(-?\d+)\b)?", code):
         if found[1] not in _KNOWN_ERRORS and not any(start <= found.start() < end for start, end in tests):
             places.append((found.start(), "error_code"))
     unclosed = []
@@ -87,7 +87,7 @@ def findings(text: str) -> list[tuple[int, str, int, str]]:
     return [(line + 1, rule, count, lines[line].strip(SPACE)) for (line, rule), count in hits.items()]
 
 
-def _masked(text: str, comment_filler: str) -> str:
+def masked(text: str, comment_filler: str) -> str:
     """The text at the same length, with comments and all literals but the telling ones filled in."""
 
     def mask(kind: str, piece: str) -> str:
@@ -103,18 +103,20 @@ def _compiled(phrase: str) -> re.Pattern:
     return re.compile(phrase.replace(" ", r"\s+").replace("~", r"\s*"), re.IGNORECASE | re.ASCII)
 
 
-def _phrases(phrase: str, code: str, start: int = 0) -> list[re.Match]:
+def phrases(phrase: str, code: str, start: int = 0) -> list[re.Match]:
+    """The matches of a phrase that start at the edge of a word."""
     return list(_compiled(rf"\b{phrase}").finditer(code, start))
 
 
 def _fetches_and_end_tests(code: str) -> tuple[list[int], set[tuple[int, int]]]:
-    names = {found[1].lower() for found in _phrases(r"DECLARE (\w+) CURSOR\b", code)}
-    fetches = [found for found in _phrases(r"FETCH(?= (\w+)\b([^;]*;))", code) if found[1].lower() in names]
+    names = {found[1].lower() for found in phrases(r"DECLARE (\w+) CURSOR\b", code)}
+    fetches = [found for found in phrases(r"FETCH(?= (\w+)\b([^;]*;))", code) if found[1].lower() in names]
     tests = (_compiled(_END_TEST).match(code, fetch.end(2)) for fetch in fetches)
     return [fetch.start() for fetch in fetches], {test.span(1) for test in tests if test}
 
 
-def _edited(text: str, edits: list[tuple[int, int, str]]) -> str:
+def edited(text: str, edits: list[tuple[int, int, str]]) -> str:
+    """The text with each stretch from a start to an end replaced."""
     output, copied = [], 0
     for start, end, new in sorted(edits, key=lambda edit: edit[:2]):
         output += [text[copied:start], new]

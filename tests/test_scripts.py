@@ -11,14 +11,9 @@ from rowferry.functions import sqltext
 from rowferry.functions.calls import PORTABLE_CALLS, call_rewriter
 from rowferry.queries import scripts
 from tests import script_model as model
+from tests.conversion_model import STATES
 from tests.helpers import bag, table
 
-_STATES = {
-    **{"0": "00000", "100": "02000", "-104": "42601", "-3706": "42601", "-204": "42704"},
-    **{"-5522": "42704", "-440": "42884", "-7547": "42884", "-803": "23505", "-2603": "23505"},
-    **{"-407": "23502", "-433": "22001", "-911": "40001", "-2616": "22012"},
-}
-
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
@@ -64,8 +59,8 @@ def test_error_codes(spark, data_dir):
 
     def expected(text):
         numbers = model.found_in_code(text, test)
-        rewritten = model.in_code(text, test, lambda m: f"SQLSTATE = '{_STATES.get(m[1], '58004')}'")
-        return rewritten, len(numbers), sum(number not in _STATES for number in numbers)
+        rewritten = model.in_code(text, test, lambda m: f"SQLSTATE = '{STATES.get(m[1], '58004')}'")
+        return rewritten, len(numbers), sum(number not in STATES for number in numbers)
 
     _assert_per_script(scripts.map_error_codes(spark, data_dir), _texts(data_dir), expected)
 
