@@ -9,7 +9,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -42,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large Spark's optimizer takes some rows to be; for files that follows from their real size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Let Spark split hot keys in every join that runs in a block, unless the caller has chosen otherwise.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from rowferry.functions.fragments import quote
-from rowferry.session import run_side_by_side
+from rowferry.session import estimated_bytes, run_side_by_side
 from rowferry.sources.files import read_files, small_table
 from rowferry.sources.filesystem import Folder
 
@@ -40,6 +40,10 @@ class Source(ABC):
         """The names of a table's columns, without reading any row."""
         return self.read(table).columns
 
+    def size_in_bytes(self, table: str, rows: DataFrame) -> int:
+        """About how large a table is, given its ``rows`` as they were read. No row is fetched."""
+        return estimated_bytes(rows)
+
     def snapshot(self, rows: DataFrame) -> DataFrame:
         """Rows of this source in a form that can be read many times, with the same result."""
         return rows

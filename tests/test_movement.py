@@ -174,7 +174,15 @@ def test_a_database_that_alters_values_keeps_its_old_rows(spark, database, wareh
 
 @pytest.mark.parametrize(
     ("declared", "key"),
-    [("VARCHAR(40)", "IF(id > 0, md5(string(id)) || chr(39), NULL)"), ("BIGINT", "IF(id > 9, id, id * 1000000000000)")],
+    [
+        ("VARCHAR(40)", "IF(id > 0, md5(string(id)) || chr(39), NULL)"),
+        ("VARCHAR(40)", "format_string('Customer#%09d', id)"),
+        ("VARCHAR(40)", "concat('/', chr(39), chr(92), '{d ?} --', id)"),
+        ("BIGINT", "IF(id > 9, id, id * 1000000000000)"),
+        ("DECIMAL(20,9)", "CAST(1 / (id + 1) AS DECIMAL(20, 9))"),
+        ("DATE", "date_add(DATE '1990-01-01', int(id * id DIV 50))"),
+        ("TIMESTAMP", "timestamp_micros(id * id)"),
+    ],
 )
 def test_a_table_is_read_in_even_ranges_of_its_most_varied_column(spark, database, declared, key):
     rows = spark.range(900).selectExpr("'long' AS note", "string(id % 2) AS flag", f"{key} AS k")
@@ -185,6 +193,23 @@ def test_a_table_is_read_in_even_ranges_of_its_most_varied_column(spark, databas
     assert bag(stored) == bag(rows) and len(sizes) == 3 and max(sizes) < 400
 
 
+def test_a_hot_value_and_many_nulls_are_cut_by_another_column_inside_the_database(spark, monkeypatch):
+    database = JdbcSource(spark, trial_database(spark), "APP", connections=9, split_columns={"T": "k"})
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k", "id AS n")
+    database._execute("CREATE TABLE T (K VARCHAR(9), N BIGINT)")
+    database.replace("T", rows)
+    load, fetched = database._load, []
+
+    def watched(**options):
+        fetched.append(load(**options).count() if "query" in options else 0)
+        return load(**options)
+
+    monkeypatch.setattr(database, "_load", watched)
+    stored = database.read("T")
+    assert bag(stored) == bag(rows) and max(bag(stored.selectExpr("spark_partition_id()")).values()) <= 150
+    assert 0 < max(fetched) < 9
+
+
 def test_a_csv_file_without_line_breaks_is_read_in_parallel(spark, tmp_path):
     (tmp_path / "t.csv").write_text("n,v\n" + "".join(f'{n},"a,{n}"\n' for n in range(5000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
