@@ -6,11 +6,12 @@ and n times forms m times n such pairs. Without a key, a row is missing if no ro
 side equals it.
 
 A first pass shuffles only keys and row hashes to find the suspect keys. Their rows are then fetched:
-by a plain scan if the keys are few enough to broadcast, or else with one shuffle of the tables.
-Copies are collapsed into one row and a count, and what remains is compared value by value.
+by a plain scan if the keys are few enough to broadcast, and otherwise by a join into which a Bloom filter
+of those keys lets hardly any other rows. Copies are collapsed into one row and a count, and what remains
+is compared value by value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,16 @@ from rowferry.functions.fragments import all_filled, as_rows, listed, literal, q
 from rowferry.operators.checksums import ROW_COUNTS, hashed_rows
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
+from rowferry.operators.key_filters import KeyFilter
 from rowferry.operators.pairs import SIDES, TablePair
 from rowferry.operators.rows import repeat_rows, union_all, union_tagged
+from rowferry.session import would_broadcast
 from rowferry.sources.scratch import stage
 
 STATUSES = ("missing_in_target", "missing_in_source", "changed")
+STATUS_TOTALS = {status: f"nvl(sum(IF(diff_status = '{status}', diff_count, 0)), 0)" for status in STATUSES}
+COPIES = {"source_copies": "count_if(_in_source)", "target_copies": "count_if(NOT _in_source)"}
 
-_COPIES = {"source_copies": "count_if(_in_source)", "target_copies": "count_if(NOT _in_source)"}
 _RIVALS = ("source_rivals", "target_rivals")
 _ROWS_PER_TILE_SIDE = 1000
 
@@ -80,7 +84,7 @@ def field_diffs(pair: TablePair) -> DataFrame:
 
 def copy_counts(pair: TablePair) -> DataFrame:
     """Every distinct row of either side, with its ``source_copies`` and ``target_copies``."""
-    return aggregate(pair.stacked("*"), pair.columns, **_COPIES)
+    return aggregate(pair.stacked("*"), pair.columns, **COPIES)
 
 
 def keyless_diff(pair: TablePair, multiset: bool = False) -> DataFrame:
@@ -153,8 +157,8 @@ def suspect_rows(pair: TablePair, tallies: DataFrame) -> DataFrame:
 
     ``source_rivals`` and ``target_rivals`` count the rows on that side that the key matches.
     """
-    rows = _with_rivals(pair.stacked("*"), _suspect_keys(pair, tallies), pair.keys)
-    return aggregate(rows, [*pair.columns, *_RIVALS], **_COPIES)
+    rows = _suspect_picker(pair, tallies)(pair.stacked("*"))
+    return aggregate(rows, [*pair.columns, *_RIVALS], **COPIES)
 
 
 def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
@@ -182,20 +186,25 @@ def differing_rows(pair: TablePair, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_keys(pair: TablePair, tallies: DataFrame) -> DataFrame:
-    """Staged, so that Spark sees how few they are and can spare the tables a shuffle."""
+def _suspect_picker(pair: TablePair, tallies: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of the suspect keys, and adds their rivals.
+
+    The keys are staged, so that Spark sees how few they are and can spare the tables a shuffle.
+    """
     rivals = (f"IF({all_filled(pair.keys)}, {side}_rows, 0) AS {side}_rivals" for side in SIDES)
-    return stage(tallies.where("is_suspect").selectExpr(*quoted(pair.keys), *rivals)).rows
+    suspects = stage(tallies.where("is_suspect").selectExpr(*quoted(pair.keys), *rivals))
+    sieve = None if would_broadcast(suspects.rows) else KeyFilter.of(suspects, pair.keys)
 
+    def picked(rows: DataFrame) -> DataFrame:
+        return lookup(sieve.passed(rows) if sieve else rows, suspects.rows, pair.keys, "inner", null_safe=pair.keys)
 
-def _with_rivals(rows: DataFrame, suspect_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, suspect_keys, keys, "inner", null_safe=keys)
+    return picked
 
 
 def _counts_per_key(pair: TablePair) -> DataFrame:
     """Rows and differences per key. Changed pairs are all pairs less the pairs of equal rows."""
     if pair.keys:
-        copies = aggregate(hashed_rows(pair, *quoted(pair.keys)), [*pair.keys, "_hash"], **_COPIES)
+        copies = aggregate(hashed_rows(pair, *quoted(pair.keys)), [*pair.keys, "_hash"], **COPIES)
         keys = aggregate(
             copies,
             pair.keys,
@@ -232,7 +241,7 @@ def _distinct_differences(pair: TablePair) -> DataFrame:
             "source_copies + target_copies AS _copies",
         )
 
-    suspects = _suspect_keys(pair, key_tallies(pair))
+    suspects = _suspect_picker(pair, key_tallies(pair))
     joined = _tiled(pair, suspects, "source", "target").join(
         _tiled(pair, suspects, "target", "source"), ["_key", "_source_band", "_target_band"], "full"
     )
@@ -253,7 +262,7 @@ def _distinct_differences(pair: TablePair) -> DataFrame:
     )
 
 
-def _tiled(pair: TablePair, suspects: DataFrame, side: str, other: str) -> DataFrame:
+def _tiled(pair: TablePair, suspects: Callable[[DataFrame], DataFrame], side: str, other: str) -> DataFrame:
     """One side of the join, laid out so that a much repeated key spreads over many tasks.
 
     A key's rows are dealt into bands, and each band goes to every band of the other side. An
@@ -265,7 +274,7 @@ def _tiled(pair: TablePair, suspects: DataFrame, side: str, other: str) -> DataF
         return f"(({of}_rivals - 1) DIV {_ROWS_PER_TILE_SIDE} + 1)"
 
     alone = f"{other}_rivals = 0"
-    rows = _with_rivals(getattr(pair, side), suspects, pair.keys)
+    rows = suspects(getattr(pair, side))
     return aggregate(rows, rows.columns, **{f"{side}_copies": "count(1)"}).selectExpr(
         f"struct({listed(pair.keys)}) AS _key",
         f"struct({listed(pair.columns)}) AS {side}_row",

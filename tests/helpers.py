@@ -78,20 +78,20 @@ class Scan:
 
 def scans_of(rows: DataFrame, folder: str) -> list[Scan]:
     """Run a query, and describe its scans of the files whose path holds ``folder``."""
+    return [
+        Scan(set(node.requiredSchema().fieldNames()), node.metrics().apply("numFiles").value(), above)
+        for node, above in _executed_nodes(rows)
+        if node.nodeName().startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString()
+    ]
 
-    def walk(node, above):
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-            yield from walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan(), above)
-        elif name.startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString():
-            files = node.metrics().apply("numFiles").value()
-            yield Scan(set(node.requiredSchema().fieldNames()), files, above)
-        children = node.children()
-        for number in range(children.size()):
-            yield from walk(children.apply(number), [name] if "Join" in name else [name, *above])
 
-    rows.collect()
-    return list(walk(rows._jdf.queryExecution().executedPlan(), []))
+def shuffled_rows(rows: DataFrame, column: str) -> list[int]:
+    """Run a query, and give the number of rows in each of its shuffles that carry a column."""
+    return [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node, _ in _executed_nodes(rows)
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+    ]
 
 
 @contextmanager
@@ -121,6 +121,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+def _executed_nodes(rows: DataFrame) -> list[tuple]:
+    """Every operator of a query that has run, with the names of those from it up to the next join."""
+
+    def walk(node, above):
+        yield node, above
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            yield from walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan(), above)
+        for number in range(children.size()):
+            yield from walk(children.apply(number), [name] if "Join" in name else [name, *above])
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan(), []))
+
+
 def _frozen(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

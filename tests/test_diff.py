@@ -9,11 +9,13 @@ import pytest
 from rowferry.functions.fingerprints import row_hash
 from rowferry.operators import checksums, diff
 from rowferry.operators.causes import mismatch_causes
+from rowferry.operators.key_filters import KeyFilter
 from rowferry.operators.pairs import align
 from rowferry.operators.rows import repeat_rows
 from rowferry.queries import comparison, comparison_sql
 from rowferry.queries.tables import employees
-from tests.helpers import bag, run_sql, table
+from rowferry.sources.scratch import stage
+from tests.helpers import NO_BROADCASTS, bag, run_sql, session_settings, shuffled_rows, table
 
 
 @pytest.mark.parametrize(
@@ -145,3 +147,21 @@ def test_predicate_and_column_lists_reach_the_scan(spark, sample_dir):
     plan = diff.diff_summary(pair)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(edlevel,12)" in plan
     assert "lastname" not in plan
+
+
+def test_without_broadcasts_hardly_any_row_of_an_agreeing_key_is_shuffled(spark):
+    source = spark.range(50_000).selectExpr("nullif(id DIV 7, 0) AS a", "string(id % 7) AS b", "md5(string(id)) AS wide")
+    target = source.selectExpr("a", "b", "IF(a % 100 = 1, 'changed', wide) AS wide")
+    pair = align(source, target, ["a", "b"])
+    expected = bag(diff.diff_tables(pair).collect())
+    with session_settings(spark, NO_BROADCASTS):
+        assert bag(diff.diff_tables(pair).collect()) == expected and expected.total() == 504 + 14
+        assert 1022 <= max(shuffled_rows(diff.suspect_rows(pair, diff.key_tallies(pair)), "wide")) < 1022 + 1000
+
+
+def test_a_key_filter_passes_every_key_that_compares_equal(spark):
+    def keys(text, number):
+        return spark.sql(f"SELECT '{text}' COLLATE UTF8_LCASE AS `a.b`, double('{number}') AS block, int(NULL) AS c")
+
+    sieve = KeyFilter.of(stage(keys("x", "0.0")), ["a.b", "block", "c"])
+    assert (sieve.passed(keys("X", "-0.0")).count(), sieve.stopped(keys("x", "1")).count()) == (1, 1)
