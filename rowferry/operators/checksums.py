@@ -15,7 +15,7 @@ from rowferry.functions.fingerprints import checksum_of, hash_of, hash_parts
 from rowferry.functions.fragments import all_filled, as_rows, quote, quoted
 from rowferry.functions.numbers import random_value
 from rowferry.operators.grouping import aggregate
-from rowferry.operators.pairs import TablePair
+from rowferry.operators.pairs import SIDES, TablePair
 
 ROW_COUNTS = {"source_rows": "count_if(_in_source)", "target_rows": "count_if(NOT _in_source)"}
 
@@ -32,6 +32,15 @@ def hashed_rows(pair: TablePair, *expressions: str, mode: str = "fast") -> DataF
     return pair.stacked(*expressions, f"{hash_of(pair.source.schema, mode)} AS _hash")
 
 
+def side_totals(hashed: str, copies: str) -> dict[str, str]:
+    """Aggregates for each side's rows and checksum. ``copies`` is SQL in which ``{side}`` is filled in."""
+    totals = {}
+    for side in SIDES:
+        totals[f"{side}_rows"] = f"nvl(sum({copies.format(side=side)}), 0)"
+        totals[f"{side}_checksum"] = checksum_of(hashed, copies.format(side=side))
+    return totals
+
+
 def row_counts(pair: TablePair) -> DataFrame:
     """One row: ``source_rows``, ``target_rows`` and the ``row_gap`` between them."""
     counts = aggregate(pair.stacked(), [], **ROW_COUNTS)

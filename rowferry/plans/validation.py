@@ -2,23 +2,24 @@
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.functions.fingerprints import checksum_of, hash_of
+from rowferry.functions.fingerprints import hash_of
 from rowferry.operators import diff
-from rowferry.operators.checksums import grouped_reconcile
+from rowferry.operators.checksums import grouped_reconcile, side_totals
 from rowferry.operators.keys import guess_key
 from rowferry.operators.pairs import SIDES, TablePair, align, resolve_columns
+from rowferry.plans.small_pairs import SmallPair, in_batches, store_batch
 from rowferry.session import run_side_by_side
 from rowferry.sources.files import measured
 from rowferry.sources.filesystem import Folder
 from rowferry.sources.manifest import Comparison, read_specs
-from rowferry.sources.results import PairResults, Run, RunStore
+from rowferry.sources.results import PairResults, Run, RunStore, pair_outcome
 from rowferry.sources.run_control import describe_error, now
 from rowferry.sources.settings import open_source
 from rowferry.sources.tables import Source
@@ -40,6 +41,8 @@ class Options:
     them. A pair that lacks them gets a ``warning``, and default columns that fit no pair are refused.
     A pair that is left without keys is compared by whole rows, unless ``guess_keys`` is set.
     With ``keep_going`` a failing pair is recorded as an error; without it, it fails the run.
+    Pairs of less than ``small_pair_bytes`` are compared in batches, unless their results are to be
+    text files, which are meant to be read pair by pair.
     """
 
     default_keys: Sequence[str] = ()
@@ -50,6 +53,7 @@ class Options:
     keep_going: bool = True
     sample_size: int = 10
     pairs_at_once: int = 8
+    small_pair_bytes: int = 1 << 20
 
 
 class RunFolder:
@@ -122,9 +126,14 @@ class Validator:
         """Store the results of the pairs that the run still lacks, and return the failures."""
         comparisons = list(comparisons)
         self._check_defaults(comparisons)
-        tasks = [partial(self._try_pair, c, run) for c in comparisons if not run.has_results(c.pair_name)]
-        outcomes = run_side_by_side(self.source.spark, tasks, self.options.pairs_at_once)
-        failures = [outcome for outcome in outcomes if outcome["status"] == "error"]
+        pending = [comparison for comparison in comparisons if not run.has_results(comparison.pair_name)]
+        small = [] if len(pending) > 1 and run.warehouse.file_format in ("parquet", "orc") else None
+        outcomes = self._side_by_side(partial(self._try_pair, comparison, run, small) for comparison in pending)
+        self._side_by_side(partial(self._try_batch, batch, run) for batch in in_batches(small or ()))
+        # The pairs of a batch that failed are tried one by one, so that only the culprit is lost.
+        left = [c for c, outcome in zip(pending, outcomes) if outcome is None and not run.has_results(c.pair_name)]
+        outcomes += self._side_by_side(partial(self._try_pair, comparison, run) for comparison in left)
+        failures = [outcome for outcome in outcomes if outcome and outcome["status"] == "error"]
         if failures and not self.options.keep_going:
             raise ValidationError("; ".join(f"{f['pair_name']}: {f['error']}" for f in failures))
         return failures
@@ -147,7 +156,22 @@ class Validator:
     def _default_columns(self) -> dict[str, Sequence[str]]:
         return {"key_fields": self.options.default_keys, "groupby_fields": self.options.default_group_by}
 
-    def _try_pair(self, comparison: Comparison, run: Run) -> dict[str, Any]:
+    def _side_by_side(self, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
+        return run_side_by_side(self.source.spark, tasks, self.options.pairs_at_once)
+
+    def _try_batch(self, batch: Sequence[SmallPair], run: Run) -> None:
+        try:
+            store_batch(batch, run, self.options.sample_size)
+        except Exception as error:
+            log.warning("could not validate %s small pairs together: %s", len(batch), self._described(error))
+
+    def _described(self, error: Exception) -> str:
+        return describe_error(error, (*self.source.secrets, *self.target.secrets))
+
+    def _try_pair(
+        self, comparison: Comparison, run: Run, small: list[SmallPair] | None = None
+    ) -> dict[str, Any] | None:
+        """Store and return a pair's summary; or, if there is a list for ``small`` pairs and it is one, add it."""
         same_place = self.source.location == self.target.location
         heading = {
             "pair_name": comparison.pair_name,
@@ -157,18 +181,26 @@ class Validator:
             "started_at": now(),
         }
         try:
+            sides = self.source.read(comparison.source_table), self.target.read(comparison.target_table)
+            comparison, heading["warning"] = self._with_defaults(comparison, sides[0].columns)
+            if small is not None and not comparison.groupby_fields and self._is_small(comparison, *sides):
+                small.append(SmallPair(heading, scoped_pair(*sides, comparison, self.options.ignore_padding)))
+                return None
             with run.write_results(comparison.pair_name) as results:
-                results.summary = {**heading, **self._compare(comparison, results), "ended_at": now()}
+                results.summary = {**heading, **self._compare(comparison, *sides, results), "ended_at": now()}
             return results.summary
         except Exception as error:
-            cause = describe_error(error, (*self.source.secrets, *self.target.secrets))
+            cause = self._described(error)
             log.error("could not validate %s: %s", comparison.pair_name, cause)
             return {**heading, "status": "error", "error": cause, "ended_at": now()}
 
-    def _compare(self, comparison: Comparison, results: PairResults) -> dict[str, Any]:
-        source = self.source.read(comparison.source_table)
-        target = self.target.read(comparison.target_table)
-        comparison, warning = self._with_defaults(comparison, source.columns)
+    def _is_small(self, comparison: Comparison, source: DataFrame, target: DataFrame) -> bool:
+        room = self.options.small_pair_bytes - self.source.size_in_bytes(comparison.source_table, source)
+        return room > 0 and self.target.size_in_bytes(comparison.target_table, target) < room
+
+    def _compare(
+        self, comparison: Comparison, source: DataFrame, target: DataFrame, results: PairResults
+    ) -> dict[str, Any]:
         ignore_padding = self.options.ignore_padding
         if comparison.groupby_fields:
             # Naming the grouping columns as keys keeps them even where they are not compared.
@@ -180,7 +212,7 @@ class Validator:
         pair = TablePair(
             self.source.snapshot(live.source), self.target.snapshot(live.target), live.keys
         )
-        return _store_differences(pair, results, self.options.sample_size) | {"warning": warning}
+        return _store_differences(pair, results, self.options.sample_size)
 
     def _with_defaults(self, comparison: Comparison, columns: Sequence[str]) -> tuple[Comparison, str | None]:
         """The comparison with the defaults that fit its table, and a warning about those that do not."""
@@ -207,7 +239,7 @@ def _store_differences(pair: TablePair, results: PairResults, sample_size: int)
     """
     shares = []
     if pair.keys:
-        agreeing = _side_totals("_row_hash", "IF(is_suspect, 0, {side}_rows)")
+        agreeing = side_totals("_row_hash", "IF(is_suspect, 0, {side}_rows)")
         tallies, share = measured(diff.key_tallies(pair), **agreeing)
         shares.append(share)
         suspects = diff.suspect_rows(pair, tallies)
@@ -215,30 +247,14 @@ def _store_differences(pair: TablePair, results: PairResults, sample_size: int)
         rivals = (f"{side}_copies AS {side}_rivals" for side in SIDES)
         suspects = diff.copy_counts(pair).selectExpr("*", *rivals)
     hashed = suspects.selectExpr("*", f"{hash_of(pair.source.schema)} AS _hash")
-    suspects, share = measured(hashed, **_side_totals("_hash", "{side}_copies"))
+    suspects, share = measured(hashed, **side_totals("_hash", "{side}_copies"))
     shares.append(share)
 
-    counts = {s: f"nvl(sum(IF(diff_status = '{s}', diff_count, 0)), 0)" for s in diff.STATUSES}
-    stored = results.write("differences", diff.differing_rows(pair, suspects), **counts)
+    stored = results.write("differences", diff.differing_rows(pair, suspects), **diff.STATUS_TOTALS)
     counted = stored.rows.where("diff_count > 0" if stored.metrics["row_count"] else "false")
     order = [*pair.keys, *(field.name for field in pair.compared)]
     results.write("samples", diff.first_differences(counted, order, sample_size))
 
     measures = [share.get for share in shares]
     totals = {name: sum(int(measure[name]) for measure in measures) for name in measures[0]}
-    return {
-        **{status: stored.metrics[status] for status in diff.STATUSES},
-        **{f"{side}_rows": totals[f"{side}_rows"] for side in SIDES},
-        **{f"{side}_checksum": str(totals[f"{side}_checksum"]) for side in SIDES},
-        "key_fields": pair.keys,
-        "checksum_match": totals["source_checksum"] == totals["target_checksum"],
-        "status": "different" if stored.metrics["row_count"] else "match",
-    }
-
-
-def _side_totals(hashed: str, copies: str) -> dict[str, str]:
-    totals = {}
-    for side in SIDES:
-        totals[f"{side}_rows"] = f"nvl(sum({copies.format(side=side)}), 0)"
-        totals[f"{side}_checksum"] = checksum_of(hashed, copies.format(side=side))
-    return totals
+    return pair_outcome(pair.keys, totals, stored.metrics)

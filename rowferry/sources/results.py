@@ -1,14 +1,14 @@
 """The stored results of validation runs."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.functions.fragments import literal
-from rowferry.operators.diff import field_diffs
+from rowferry.operators.diff import STATUSES, field_diffs
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.pairs import SIDES, TablePair
 from rowferry.operators.rows import repeat_rows
@@ -42,7 +42,7 @@ class PairResults:
 
 
 class Run:
-    """One attempt at a run. Each pair is committed on its own, and the totals come last."""
+    """One attempt at a run. Each pair or batch of small pairs is committed on its own."""
 
     def __init__(self, run_id: str, warehouse: Warehouse):
         self.run_id = run_id
@@ -63,8 +63,12 @@ class Run:
         with self.warehouse.transaction() as tables:
             results = PairResults(tables, pair_name)
             yield results
-            tables.log("summaries", SUMMARY_SCHEMA, {"run_id": self.run_id, **results.summary})
-            tables.notes[f"keys/{pair_name}"] = results.summary["key_fields"]
+            self.record(tables, results.summary)
+
+    def record(self, tables: Transaction, summary: Mapping[str, Any]) -> None:
+        """Log a pair's summary, in the transaction that stores its details."""
+        tables.log("summaries", SUMMARY_SCHEMA, {"run_id": self.run_id, **summary})
+        tables.notes[f"keys/{summary['pair_name']}"] = summary["key_fields"]
 
     def finish(
         self, failures: Iterable[Mapping[str, Any]] = (), skipped: Iterable[Mapping[str, Any]] = ()
@@ -152,6 +156,18 @@ class RunStore:
         return Run(run_id, Warehouse(self._spark, self._folder / f"{run_id}/{attempt}", self._format))
 
 
+def pair_outcome(keys: Sequence[str], totals: Mapping[str, Any], counts: Mapping[str, int]) -> dict[str, Any]:
+    """The summary columns that follow from both sides' rows and checksums, and from the differences by status."""
+    return {
+        **{status: counts[status] for status in STATUSES},
+        **{f"{side}_rows": int(totals[f"{side}_rows"]) for side in SIDES},
+        **{f"{side}_checksum": str(int(totals[f"{side}_checksum"])) for side in SIDES},
+        "key_fields": keys,
+        "checksum_match": totals["source_checksum"] == totals["target_checksum"],
+        "status": "different" if any(counts[status] for status in STATUSES) else "match",
+    }
+
+
 def run_summary(summaries: DataFrame) -> DataFrame:
     """One row with the totals that decide whether a migration is accepted."""
     return aggregate(
