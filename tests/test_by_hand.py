@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowferry.operators import catalog as catalog_operators
+from rowferry.operators.grouping import distinct_changes
+from rowferry.operators.keys import suggest_keys
 from rowferry.plans import target_schema
 from rowferry.queries import catalog, comparison, enrichment, history, profiling, relational, scalars
 from rowferry.queries.tables import SCHEMAS
@@ -375,3 +377,34 @@ def test_string_edit(run):
             ("ab", 2, "", "1234567890123", "123456789012", None),
         ]
     )
+
+
+def test_tables_are_matched_one_to_one_and_exact_names_first(spark):
+    sides = {"source": ["Pay", "PAY", "pAy", "lost"], "target": ["Pay", "pay", "new"]}
+    listed = [(side, "HR", name) for side, names in sides.items() for name in names] + [("target", "OTHER", "lost")]
+    matches = catalog_operators.match_tables(table(spark, "side string, schema_name string, table_name string", listed))
+    assert bag(matches) == bag(
+        [
+            ("HR", "Pay", "Pay", "exact"),
+            ("HR", "PAY", "pay", "case_insensitive"),
+            ("HR", "pAy", None, "source_only"),
+            ("HR", "lost", None, "source_only"),
+            ("HR", None, "new", "target_only"),
+            ("OTHER", None, "lost", "target_only"),
+        ]
+    )
+
+
+def test_keys_are_suggested_by_name_and_judged_by_their_values(spark):
+    columns = "name string, MIDINIT string, empno int, dept_code int, row_id int"
+    staff = table(spark, columns, [("a", "x", 1, 7, 1), ("b", "x", 2, None, 2), ("c", "y", 3, 8, 3)])
+    verdict = ["candidate_no", "distinct_count", "is_key"]
+    assert bag(suggest_keys(staff).select(*verdict)) == bag([(1, 2, False), (2, 3, True), (3, 2, False)])
+    assert bag(suggest_keys(staff.select("name")).select("column_name", *verdict)) == bag([("name", 1, 3, True)])
+
+
+def test_detail_rows_collapse_to_one_change_per_document(spark):
+    details = [(5, "d", None), (3, "d", None), (3, "d", None), (4, "d", ""), (1, None, None)]
+    feed = table(spark, "seq_id int, doc_ref string, corrects string", details)
+    changes = distinct_changes(feed, ["doc_ref", "corrects"], "seq_id")
+    assert bag(changes) == bag([("d", None, 3, 3), ("d", "", 1, 4), (None, None, 1, 1)])
