@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.id_filter import IdFilter
+from rowferry.operators.key_filters import KeyFilter
 from rowferry.sources.scratch import Staged, stage
 
 # So many narrow rows are about the 10 MB that Spark broadcasts by default.
@@ -41,7 +41,7 @@ def with_texts(ids: Staged, texts: DataFrame) -> DataFrame:
     """
     if _can_broadcast(ids):
         return texts.join(F.broadcast(ids.rows), "doc_id")
-    return IdFilter.of(ids).passed(texts).join(ids.rows, "doc_id")
+    return KeyFilter.of(ids, ["doc_id"]).passed(texts).join(ids.rows, "doc_id")
 
 
 def by_id(documents: DataFrame, ids: Staged, how: str) -> DataFrame:
@@ -56,7 +56,7 @@ def by_id(documents: DataFrame, ids: Staged, how: str) -> DataFrame:
 
     if _can_broadcast(ids):
         return joined(documents, F.broadcast(ids.rows))
-    sieve, named = IdFilter.of(ids), documents.where("doc_id IS NOT NULL")
+    sieve, named = KeyFilter.of(ids, ["doc_id"]), documents.where("doc_id IS NOT NULL")
     unnamed = joined(documents.where("doc_id IS NULL"), F.broadcast(ids.rows.where("doc_id IS NULL").limit(1)))
     decided = joined(sieve.passed(named), ids.rows.where("doc_id IS NOT NULL")).unionByName(unnamed)
     return decided if how == "semi" else decided.unionByName(sieve.stopped(named))

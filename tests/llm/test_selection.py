@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.llm.id_filter import IdFilter
 from rowferry.llm.selection import by_id, with_texts
+from rowferry.operators.key_filters import KeyFilter
 from rowferry.sources.scratch import stage
 from tests.helpers import bag, final_plan, session_settings, table
 
@@ -20,7 +20,7 @@ def long_lists(spark, monkeypatch):
 
 def test_a_filter_passes_all_listed_ids_and_few_others(spark):
     rows = spark.range(-100_000, 100_000).toDF("doc_id")
-    sieve = IdFilter.of(stage(rows.where("doc_id % 5 = 0")))
+    sieve = KeyFilter.of(stage(rows.where("doc_id % 5 = 0")), ["doc_id"])
     passed = sieve.passed(rows).count()
     assert sieve.passed(rows.where("doc_id % 5 = 0")).count() == 40_000
     assert passed - 40_000 < 0.005 * 160_000
@@ -29,16 +29,16 @@ def test_a_filter_passes_all_listed_ids_and_few_others(spark):
 
 @pytest.mark.parametrize(("most_blocks", "share"), [(400, 0.18), (200, 0.70)])
 def test_a_full_filter_stops_growing_and_loses_no_id(spark, monkeypatch, most_blocks, share):
-    monkeypatch.setattr("rowferry.llm.id_filter.MOST_BLOCKS", most_blocks)
+    monkeypatch.setattr("rowferry.operators.key_filters.MOST_BLOCKS", most_blocks)
     listed = spark.range(40_000).toDF("doc_id")
-    sieve = IdFilter.of(stage(listed))
+    sieve = KeyFilter.of(stage(listed), ["doc_id"])
     assert sieve.table.count() == most_blocks and not sieve.stopped(listed).count()
     assert sieve.passed(spark.range(-50_000, 0).toDF("doc_id")).count() / 50_000 == pytest.approx(share, abs=0.03)
 
 
 @pytest.mark.parametrize("listed", [[], [None, None, 3, 3, -7], [*range(0, 400, 3)]])
 def test_filtering_first_picks_the_same_documents(spark, long_lists, monkeypatch, listed):
-    monkeypatch.setattr("rowferry.llm.id_filter.MOST_BLOCKS", 1)
+    monkeypatch.setattr("rowferry.operators.key_filters.MOST_BLOCKS", 1)
     rows = [(n, "clash", "clash") for n in [None, None, 3, *range(-10, 300)]]
     documents = table(spark, "doc_id int, block string, word0 string", rows)
     ids = stage(table(spark, "doc_id long", zip(listed)))
