@@ -7,10 +7,11 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
-# The customary notices and telling sentences of common licenses; they also match when reworded.
+# The customary notices and telling sentences of common licenses; the longer ones also match when reworded.
 TEMPLATES = (
     ("agpl", "GNU Affero General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Licensed under the Apache License"),
+    ("apache", "Apache License, Version 2.0"),
     ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     (
         "bsd",

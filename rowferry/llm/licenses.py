@@ -1,60 +1,45 @@
-"""Finding license notices by an exact set-similarity join, in DataFrame functions alone.
+"""Finding license phrases and notices, in DataFrame functions alone.
 
-Texts are cut into overlapping blocks of words. A block matches a template if it holds enough of
-the template's distinct words. With all words ordered from rare to common over the whole corpus,
-three filters rule out nearly every pair and lose none (Xiao, Wang, Lin and Yu, 2008):
-
-- length: the block must hold as many template words as the match needs;
-- prefix: it must hold one of the template's rarest words, as the others are too few;
-- position: enough words must follow that word in both sets.
+Phrases count where their words stand consecutively. Notices, which may be reworded or whole license
+texts, are found by the set-similarity join of :mod:`rowferry.llm.license_join`.
 """
 
-import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.fragments import literal, one_of
+from rowferry.functions.fragments import literal
+from rowferry.llm.license_join import WORD, Scan, scan_for_templates
 from rowferry.llm.license_notices import PHRASES, TEMPLATES
-from rowferry.llm.selection import ids_and_texts
 from rowferry.sources.files import small_table
-from rowferry.sources.scratch import stage
 
 Wordings = Sequence[tuple[str, str]]
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def scan_licenses(
     documents: DataFrame,
     phrases: Wordings = PHRASES,
-    templates: Wordings = TEMPLATES,
+    templates: Wordings | DataFrame = TEMPLATES,
     *,
     containment: float = 0.85,
-    reach: int = 32,
 ) -> DataFrame:
     """One row per document, with its ``doc_id`` and ``n_words`` and what was found in its whole text.
 
     ``n_base`` counts the places where a phrase stands, ``first_word`` and ``last_word`` are the
     first and last of them, and ``base_labels`` lists their labels. ``labels`` adds those of the
-    templates of whose words some block holds the share ``containment``. Any ``reach`` consecutive
-    words lie in one block. ``score`` is 1 with a phrase, and otherwise the best matching share.
+    templates of whose word pairs some block holds the share ``containment``. ``score`` is 1 with a
+    phrase, and otherwise the best matching share. The templates may be a table of ``label`` and
+    ``wording``, and none of them affects what another matches.
 
     A null or empty text has no words. Where nothing is found the places are null, the labels are
     empty and the score is 0. Rows with null or repeated ids are scanned like any others. Other
     columns are ignored, and an empty table gives no rows.
     """
-    join = _TemplateJoin.of(templates, containment, reach)
-    rows = join.scanned(documents, f"{_places(phrases)} AS places")
-    matches = join.matches(rows)
-    found = matches.groupBy("row_key").agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
-    return rows.join(found, "row_key", "left").selectExpr(
+    scan = _scan(documents, templates, containment, f"{_places(phrases)} AS places")
+    found = scan.matches.groupBy("row_key").agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
+    return scan.texts.join(found, "row_key", "left").selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(places)) AS n_base",
@@ -67,7 +52,7 @@ def scan_licenses(
 
 
 def matching_blocks(
-    documents: DataFrame, templates: Wordings = TEMPLATES, *, containment: float = 0.85, reach: int = 32
+    documents: DataFrame, templates: Wordings | DataFrame = TEMPLATES, *, containment: float = 0.85
 ) -> DataFrame:
     """Where the templates of :func:`scan_licenses` match: one row per block and ``label``.
 
@@ -76,86 +61,19 @@ def matching_blocks(
     be found in two. Null and empty texts and an empty table give no rows. Rows with null or repeated
     ids are scanned like any others, and other columns are ignored.
     """
-    join = _TemplateJoin.of(templates, containment, reach)
-    block = ["doc_id", "first_word", "last_word", "label"]
-    best = join.matches(join.scanned(documents)).groupBy("row_key", *block).agg(F.max("share").alias("share"))
+    scan = _scan(documents, templates, containment)
+    placed = scan.matches.join(scan.texts, "row_key").selectExpr(
+        "*", "number * reach AS first_word", "least((number + 2) * reach, n_words - 1) AS last_word"
+    )
+    best = placed.groupBy("row_key", "doc_id", "first_word", "last_word", "label").agg(F.max("share").alias("share"))
     return best.drop("row_key")
 
 
-@dataclass(frozen=True)
-class _TemplateJoin:
-    """The join of labelled ``sets`` of words with blocks that start every ``reach`` words."""
-
-    sets: list[tuple[str, set[str]]]
-    containment: Fraction
-    reach: int
-
-    @classmethod
-    def of(cls, templates: Wordings, containment: float, reach: int) -> "_TemplateJoin":
-        """The join for some templates, with a reach of at least the longest."""
-        if not 0 < containment <= 1:
-            raise ValueError("containment must be above 0 and at most 1")
-        sets = [(label, set(_words(wording))) for label, wording in templates]
-        return cls(sets, Fraction(str(containment)), max([reach, *(len(_words(wording)) for _, wording in templates)]))
-
-    @property
-    def vocabulary(self) -> list[str]:
-        """The words of all templates."""
-        return sorted(set().union(*(words for _, words in self.sets)))
-
-    def scanned(self, documents: DataFrame, *extras: str) -> DataFrame:
-        """Each text's ``blocks`` and some ``extras`` in SQL over its ``words``, stored under a ``row_key``."""
-        reach = self.reach
-        words = f"regexp_extract_all(translate(text, '{_UPPER}', '{_LOWER}'), {literal(_WORD)}, 0)"
-        # Other words cannot add to an overlap, so a block keeps only the words of the templates.
-        block = f"array_distinct(filter(slice(words, first, {2 * reach}), word -> {one_of('word', self.vocabulary)}))"
-        scanned = ids_and_texts(documents).selectExpr("doc_id", f"{words} AS words").selectExpr(
-            "doc_id",
-            "bigint(size(words)) AS n_words",
-            *extras,
-            f"transform(sequence(1, greatest(size(words) - {reach}, 1), {reach}), first -> {block}) AS blocks",
-            "monotonically_increasing_id() AS row_key",
-        )
-        return stage(scanned).rows
-
-    def matches(self, scanned: DataFrame) -> DataFrame:
-        """The blocks that match a template, with its ``label`` and contained ``share``; some come repeatedly."""
-        blocks = scanned.selectExpr("row_key", "doc_id", "n_words", "posexplode(blocks) AS (number, block)")
-        # Both the counts and the index have at most one row per word of a template.
-        uses = dict(blocks.select(F.explode("block").alias("word")).groupBy("word").count().collect())
-        order = sorted(self.vocabulary, key=lambda word: uses.get(word, 0))
-        entries = self._prefix_index(order)
-        schema = "word string, rank int, label string, words array<string>, place int, needed int"
-        prefixes = F.broadcast(small_table(blocks.sparkSession, schema, entries))
-
-        long_enough = blocks.where(F.size("block") >= min((entry["needed"] for entry in entries), default=1))
-        probes = long_enough.withColumn("word", F.explode("block")).join(prefixes, "word")
-        global_order = F.lit(order).cast("array<string>")
-        onwards = F.filter("block", lambda word: F.array_position(global_order, word) >= F.col("rank"))
-        candidates = probes.where("size(block) >= needed").where(
-            F.least(F.size(onwards), F.size("words") - F.col("place")) >= F.col("needed")
-        )
-        overlaps = candidates.withColumn("overlap", F.size(F.array_intersect("block", "words")))
-        return overlaps.where("overlap >= needed").selectExpr(
-            "row_key",
-            "doc_id",
-            f"number * {self.reach}L AS first_word",
-            f"least((number + 2) * {self.reach}L, n_words) - 1 AS last_word",
-            "label",
-            "overlap / size(words) AS share",
-        )
-
-    def _prefix_index(self, order: Sequence[str]) -> list[dict]:
-        """An entry for each of a template's rarest words, of which a matching block must hold one."""
-        rank_of = {word: rank for rank, word in enumerate(order, 1)}
-        entries = []
-        for label, words in self.sets:
-            ranked, needed = sorted(words, key=rank_of.get), math.ceil(self.containment * len(words))
-            entries += [
-                {"word": word, "rank": rank_of[word], "label": label, "words": ranked, "place": place, "needed": needed}
-                for place, word in enumerate(ranked[: len(ranked) - needed + 1])
-            ]
-        return entries
+def _scan(documents: DataFrame, templates: Wordings | DataFrame, containment: float, *extras: str) -> Scan:
+    if not isinstance(templates, DataFrame):
+        records = ({"label": label, "wording": wording} for label, wording in templates)
+        templates = small_table(documents.sparkSession, "label string, wording string", records)
+    return scan_for_templates(documents, templates, containment, *extras)
 
 
 def _places(phrases: Wordings) -> str:
@@ -172,6 +90,6 @@ def _places(phrases: Wordings) -> str:
 
 
 def _words(wording: str) -> list[str]:
-    if not (words := re.findall(_WORD, wording.translate(str.maketrans(_UPPER, _LOWER)))):
+    if not (words := re.findall(WORD, wording.encode().lower().decode())):
         raise ValueError(f"{wording!r} has no words")
     return words
