@@ -39,10 +39,10 @@ def over_texts(
     return F.arrow_udf(by_slice, return_type)(whole_text(text))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold about a megabyte, plus at most one longer text."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that hold about ``size`` bytes, plus at most one longer text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW)[:-1]
-    firsts = np.flatnonzero(np.diff(starts // _SLICE_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 

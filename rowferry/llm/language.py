@@ -5,11 +5,15 @@ written in one language. Expectation-maximisation estimates which share of the s
 wrote. Languages then enter the document's set in order of their share, for as long as each raises
 the likelihood by more than a penalty. One more component finds all trigrams equally likely; it
 takes the spans that resemble no known language.
+
+The model stores only the trigrams that each language has shown, and there may be any number of languages.
+Time grows in proportion to that number, and a task takes fewer texts at once the more there are.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.llm.batches import listed, offsets_of, over_texts, per_run, slices, struct_of, unpacked, whole_text
+from rowferry.operators.grouping import aggregate
 from rowferry.shipping import ship_library
-from rowferry.sources.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -32,6 +36,8 @@ _OWN, _POOLED, _UNIFORM = 0.95, 0.04, 0.01
 # No span counts for more than this against a language, and no share falls below the floor.
 _MOST_SPAN_EVIDENCE, _LEAST_SHARE = 30.0, 1e-9
 _FIRST_STEPS, _REFINING_STEPS = 10, 3
+# Dense arrays are made for so many languages at a time, and for about so many bytes of text times languages.
+_LANGUAGES_PER_BLOCK, _BYTES_BY_LANGUAGES = 32, 1 << 26
 
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], "u1")
@@ -40,11 +46,18 @@ _RESULT = "struct<lang: string, score: double, shares: map<string, double>>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A row of trigram log-probabilities per language, and a last row for unknown text."""
+    """``table`` has each ``lang`` in order, with the ``grams`` that it has shown and their ``log_chances``.
+
+    A last row without a name has every trigram, with its chance in a language that has not shown it.
+    """
 
     spark: SparkSession
-    languages: tuple[str, ...]
-    log_chances: np.ndarray
+    table: pa.Table
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """The names of the languages that were learnt."""
+        return tuple(self.table["lang"].drop_null().to_pylist())
 
     def identify(self, text: Column | str = "text", penalty: float = 2.0) -> Column:
         """A struct of the whole text's main ``lang``, its share as ``score``, and all ``shares``.
@@ -54,28 +67,29 @@ class LanguageModel:
         name. A text that is null or has no letter gets ``und`` and 0, and so does every text if no
         language was learnt. No other column counts, so equal texts get equal results.
         """
-        languages, table = self.languages, self.spark.sparkContext.broadcast(self.log_chances)
-        return over_texts(self.spark, lambda texts: _identify(texts, languages, table.value, penalty), _RESULT, text)
+        table = self.spark.sparkContext.broadcast(self.table)
+        at_once = _BYTES_BY_LANGUAGES // len(self.table) + 1
+
+        def identify(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_identify(texts[rows], table.value, penalty) for rows in slices(texts, at_once)])
+
+        return over_texts(self.spark, identify, _RESULT, text)
 
     def save(self, path: str) -> None:
-        """Write a new Parquet table with a row per ``lang``, which is null for unknown text."""
-        names = pa.array([*self.languages, None], pa.string())
-        chances = listed(self.log_chances.ravel(), np.arange(len(names) + 1) * _BUCKETS)
-        self.spark.createDataFrame(pa.table({"lang": names, "log_chances": chances})).write.parquet(path)
+        """Write the model as a new Parquet table."""
+        self.spark.createDataFrame(self.table).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """The model that :meth:`save` wrote, which gives exactly the same results."""
-        stored = spark.read.parquet(path).toArrow().sort_by("lang")
-        chances = stored["log_chances"].combine_chunks().flatten().to_numpy().reshape(-1, _BUCKETS)
-        return cls(spark, tuple(stored["lang"].drop_null().to_pylist()), chances)
+        return cls(spark, spark.read.parquet(path).toArrow().sort_by("lang"))
 
 
-def fit_language_model(examples: DataFrame, max_languages: int = 256) -> LanguageModel:
+def fit_language_model(examples: DataFrame) -> LanguageModel:
     """Count the trigrams of every whole ``text`` that has a ``lang``; repeated rows count each time.
 
-    Tasks send only their totals, so a dominant language costs nothing extra. The model takes half
-    a megabyte per language; more than ``max_languages`` of them are refused.
+    Tasks send only their totals, so a dominant language costs nothing extra. The model takes eight bytes
+    for each distinct trigram of each language, and never more than a megabyte per language.
     """
     spark = examples.sparkSession
     ship_library(spark)
@@ -83,19 +97,20 @@ def fit_language_model(examples: DataFrame, max_languages: int = 256) -> Languag
         F.col("lang").cast("string"), whole_text("text").alias("text")
     )
     partial = labelled.mapInArrow(_count_grams, "lang string, gram int, uses long")
-    counts = stage(partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))).rows
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"the examples have more than {max_languages} languages")
-
-    found = counts.toArrow()
-    row_of = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
-    own = np.zeros((len(languages), _BUCKETS), np.float32)
-    own[row_of, found["gram"].to_numpy()] = found["uses"].to_numpy()
-    own /= own.sum(axis=1, keepdims=True)
-    chances = _OWN * own + _POOLED * own.sum(axis=0) / max(len(languages), 1) + _UNIFORM / _BUCKETS
-    unknown = np.full((1, _BUCKETS), 1 / _BUCKETS, np.float32)
-    return LanguageModel(spark, tuple(languages), np.log(np.vstack([chances, unknown])))
+    counts = aggregate(partial, ["lang", "gram"], uses="sum(uses)")
+    shown = aggregate(counts, ["lang"], shown="sort_array(collect_list(struct(gram, uses)))", total="sum(uses)")
+    found = shown.selectExpr("lang", "shown.gram", "transform(shown.uses, n -> float(n / total)) AS own").toArrow()
+    found = found.sort_by("lang")
+
+    grams, own = (pc.list_flatten(found[name]).to_numpy() for name in ("gram", "own"))
+    unseen = _POOLED * np.bincount(grams, own, _BUCKETS) / max(len(found), 1) + _UNIFORM / _BUCKETS
+    offsets = offsets_of([*pc.list_value_length(found["gram"]).to_pylist(), _BUCKETS])
+    table = {
+        "lang": pa.array([*found["lang"].to_pylist(), None], pa.string()),
+        "grams": listed(np.concatenate([grams, np.arange(_BUCKETS)], dtype=np.int32), offsets),
+        "log_chances": listed(np.log(np.concatenate([_OWN * own + unseen[grams], unseen]), dtype=np.float32), offsets),
+    }
+    return LanguageModel(spark, pa.table(table))
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +135,37 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:
         for lang in batch["lang"].unique():
+            if lang.as_py() not in totals and len(totals) == _LANGUAGES_PER_BLOCK:
+                yield _sparse_counts(*totals.popitem())
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for rows in slices(texts):
                 totals[lang.as_py()] += np.bincount(_grams(texts[rows])[0], minlength=_BUCKETS)
-    for lang, uses in totals.items():
-        seen = np.flatnonzero(uses).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "gram": seen, "uses": uses[seen]})
+    yield from (_sparse_counts(lang, uses) for lang, uses in totals.items())
+
 
+def _sparse_counts(lang: str, uses: np.ndarray) -> pa.RecordBatch:
+    seen = np.flatnonzero(uses).astype(np.int32)
+    return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "gram": seen, "uses": uses[seen]})
 
-def _identify(texts: pa.Array, languages: tuple[str, ...], log_chances: np.ndarray, penalty: float) -> pa.Array:
+
+def _span_evidence(model: pa.Table, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The log-likelihood of every span, with a row per language and a last one for unknown text."""
+    shown, chances = (pc.list_flatten(model[name]).to_numpy() for name in ("grams", "log_chances"))
+    unseen, offsets = chances[-_BUCKETS:], offsets_of(pc.list_value_length(model["grams"]).to_numpy())
+    evidence, dense = np.empty((len(model), len(starts)), np.float32), unseen.copy()
+    for row, (start, end) in zip(evidence[:-1], pairwise(offsets)):
+        own = shown[start:end]
+        dense[own] = chances[start:end]
+        np.add.reduceat(dense.take(grams), starts, out=row)
+        dense[own] = unseen[own]
+    evidence[-1] = -np.log(_BUCKETS) * np.diff(starts, append=len(grams))
+    # Every byte lies in three trigrams, and is to count once.
+    evidence /= _GRAM_BYTES
+    return evidence
+
+
+def _identify(texts: pa.Array, model: pa.Table, penalty: float) -> pa.Array:
+    languages = model["lang"].drop_null().to_pylist()
     known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(languages)
     shares = np.zeros((len(texts), len(languages) + 1))
     main = np.full(len(texts), len(languages))
@@ -138,12 +175,11 @@ def _identify(texts: pa.Array, languages: tuple[str, ...], log_chances: np.ndarr
         spans = -(-lengths // _GRAMS_PER_SPAN)
         firsts = offsets_of(spans)[:-1]
         starts = np.arange(spans.sum()) * _GRAMS_PER_SPAN + np.repeat(offsets[:-1] - firsts * _GRAMS_PER_SPAN, spans)
-        # Every byte lies in three trigrams, and is to count once.
-        evidence = np.stack([np.add.reduceat(row.take(grams), starts) for row in log_chances]) / _GRAM_BYTES
+        evidence = _span_evidence(model, grams, starts)
         evidence -= evidence.max(axis=0)
-        likelihoods = np.exp(np.maximum(evidence, -_MOST_SPAN_EVIDENCE))
-        chosen = _choose_mixture(likelihoods, spans, penalty * np.log1p(lengths))[:-1]
         likeliest = np.add.reduceat(evidence[:-1], firsts, axis=1).argmax(axis=0)
+        likelihoods = np.exp(np.maximum(evidence, -_MOST_SPAN_EVIDENCE, out=evidence), out=evidence)
+        chosen = _choose_mixture(likelihoods, spans, penalty * np.log1p(lengths))[:-1]
         shares[known, :-1] = chosen.T.astype(float).round(4)
         main[known] = np.where(chosen.any(axis=0), chosen.argmax(axis=0), likeliest)
 
@@ -171,7 +207,8 @@ def _choose_mixture(likelihoods: np.ndarray, spans: np.ndarray, penalties: np.nd
         better = fit - best_fit[growing] > penalties[growing]
         if not better.any():
             break
-        likelihoods = likelihoods[:, np.repeat(better, spans[growing])]
+        if not better.all():
+            likelihoods = likelihoods[:, np.repeat(better, spans[growing])]
         growing = growing[better]
         best[:, growing], best_fit[growing] = shares[:, better], fit[better]
     return best
@@ -183,9 +220,13 @@ def _maximise(
     """Improve the non-zero shares by expectation-maximisation; also gives each text's log-likelihood."""
     firsts = offsets_of(spans)[:-1]
     floor = (shares > 0) * np.float32(_LEAST_SHARE)
+    blocks = [slice(first, first + _LANGUAGES_PER_BLOCK) for first in range(0, len(shares), _LANGUAGES_PER_BLOCK)]
+
+    def mixed() -> np.ndarray:
+        return sum((likelihoods[block] * np.repeat(shares[block], spans, axis=1)).sum(axis=0) for block in blocks)
+
     for _ in range(steps):
-        joint = likelihoods * np.repeat(shares, spans, axis=1)
-        joint /= joint.sum(axis=0)
-        shares = np.maximum(np.add.reduceat(joint, firsts, axis=1) / spans.astype(np.float32), floor)
-    mixed = (likelihoods * np.repeat(shares, spans, axis=1)).sum(axis=0)
-    return shares, np.add.reduceat(np.log(mixed), firsts, dtype=float)
+        whole = mixed()
+        pulls = np.concatenate([np.add.reduceat(likelihoods[block] / whole, firsts, axis=1) for block in blocks])
+        shares = np.maximum(shares * pulls / spans.astype(np.float32), floor)
+    return shares, np.add.reduceat(np.log(mixed()), firsts, dtype=float)

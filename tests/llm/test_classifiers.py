@@ -1,16 +1,20 @@
 """Quality scores and language mixtures: held-out accuracy, and awkward rows."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowferry.llm import queries
 from rowferry.llm.additive import fit_additive_model
 from rowferry.llm.language import LanguageModel, fit_language_model
 from rowferry.llm.quality import FEATURES, QualityModel, fit_quality_model, text_features
-from tests.helpers import table
+from tests.helpers import bag, table
+from tests.llm import plain_models
 from tests.llm.corpus import awkward_rows, documents, prose
 
 SYLLABLES = {"aa": "ta re mi no ku sel", "bb": "zu ver sch ung ei ßä", "cc": "да не по ст ов ли"}
@@ -103,9 +107,44 @@ def test_without_examples_no_language_is_determined(spark):
     assert not documents(spark, []).select(model.identify()).collect()
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        fit_language_model(documents(spark, [(1, "word", lang) for lang in "abc"]), max_languages=2)
+def test_a_thousand_languages_are_told_apart_by_a_small_model(spark):
+    chance = random.Random(6)
+    stocks = [" ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5)) for _ in range(1000)]
+    known, fresh = ([(n, prose(chance, words, own), f"l{n}") for n, own in enumerate(stocks)] for words in (60, 15))
+    model = fit_language_model(documents(spark, known))
+    assert len(model.languages) == 1000 and model.table.nbytes < 2 << 20
+    assert documents(spark, fresh).where(model.identify()["lang"] == F.col("lang")).count() == 1000
+
+
+def test_mixtures_equal_a_plain_estimate_span_by_span(spark):
+    chance = random.Random(7)
+    examples = {lang: prose(chance, 200, syllables) for lang, syllables in SYLLABLES.items()}
+    texts = [", ".join(prose(chance, chance.choice([0, 1, 9, 50]), own) for own in SYLLABLES.values()) for _ in range(25)]
+    texts = [f"Ta {text} {'λόγος ' * chance.choice([0, 20])}" for text in texts]
+    model = fit_language_model(documents(spark, [(1, text, lang) for lang, text in examples.items()]))
+    for text, found in documents(spark, enumerate(texts)).select("text", model.identify()).collect():
+        assert found.shares == pytest.approx(plain_models.language_shares(text, examples), abs=2e-4)
+
+
+def test_additive_tables_equal_plain_boosting_row_by_row():
+    chance = np.random.default_rng(8)
+    rows = chance.integers(0, 5, (200, 2))
+    labels = (chance.random(200) < 0.1 + rows.prod(axis=1) / 20).astype(int)
+    model = fit_additive_model(rows.astype(float), labels, pairs=1, cycles=6)
+    assert model.probability(rows) == pytest.approx(plain_models.boosted_chances(rows.tolist(), labels.tolist(), 6))
+
+
+def test_held_out_labels_and_languages_change_no_score(spark, sample_dir, tmp_path):
+    for name, column, fold, folds, wrong in (("labels", "quality", 0, 5, 0), ("documents", "lang", 2, 4, "xx")):
+        stored = pq.read_table(f"{sample_dir}/{name}.parquet")
+        rows = [
+            row | {column: wrong} if zlib.crc32(str(row["doc_id"]).encode()) % folds == fold else row
+            for row in stored.to_pylist()
+        ]
+        assert rows != stored.to_pylist()
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), tmp_path / f"{name}.parquet")
+    for query in (queries.quality_scores, queries.language_mixtures):
+        assert bag(query(spark, str(tmp_path))) == bag(query(spark, sample_dir))
 
 
 @pytest.mark.parametrize("examples", [60, 0])
