@@ -17,6 +17,11 @@ LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _MARGIN = 1e-9
 
 
+def narrowed(points: np.ndarray) -> np.ndarray:
+    """Integers in the smallest signed type that holds them all."""
+    return points.astype(np.min_scalar_type(min(int(points.min(initial=0)), ~int(points.max(initial=0)))))
+
+
 class Leaders:
     """The k best hits of each query so far: by score, and among equal scores by lower id."""
 
@@ -67,8 +72,7 @@ class BallTree:
                 across = from_outlier[np.linalg.norm(from_outlier, axis=1).argmax()]
                 order[start:end] = order[start:end][np.argsort(members @ across, kind="stable")]
                 runs += [(start, (start + end) // 2), ((start + end) // 2, end)]
-        narrow = np.min_scalar_type(min(int(points.min(initial=0)), ~int(points.max(initial=0))))
-        return cls(ids[order], points[order].astype(narrow), np.array(runs), np.array(centres), np.array(radii))
+        return cls(ids[order], narrowed(points[order]), np.array(runs), np.array(centres), np.array(radii))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "BallTree":
@@ -86,6 +90,9 @@ class BallTree:
 
         Returns how many inner products with points that took.
         """
+        # Beyond the shorter of the two widths, one side has only zeros.
+        width = min(queries.shape[1], self.points.shape[1])
+        queries, points, centres = queries[:, :width], self.points[:, :width], self.centres[:, :width]
         directions = queries.astype(float)
         norms = np.linalg.norm(directions, axis=1)
         largest = norms.max() * (np.linalg.norm(self.centres[0]) + self.radii[0])
@@ -102,11 +109,11 @@ class BallTree:
                 continue
             if 2 * node + 1 < len(self.runs):
                 for child in (2 * node + 1, 2 * node + 2):
-                    bounds = directions[active] @ self.centres[child] + norms[active] * self.radii[child]
+                    bounds = directions[active] @ centres[child] + norms[active] * self.radii[child]
                     heappush(waiting, (-bounds.max(), child, active, bounds))
                 continue
             run = slice(*self.runs[node])
-            scores = exact_queries[active] @ self.points[run].astype(exact_type).T
+            scores = exact_queries[active] @ points[run].astype(exact_type).T
             scores = (scores.clip(LOWEST, HIGHEST) if exact_type is object else scores).astype(np.int64)
             leaders.offer(active, self.ids[run], scores, self.ids[run] != query_ids[active, None])
             products += scores.size

@@ -1,23 +1,51 @@
 """Exact top-k search by inner product, with a ball tree per shard.
 
-Blocks of queries visit the shards in waves that grow eightfold. After each wave the hits of all
-shards are merged, and every query takes its current kth score into the next wave. Most shards
-thus start with a nearly final bound, skip what cannot beat it and return next to nothing.
+Shards hold vectors that lie near each other. A query first visits a shard of its own region, and then the
+others in waves that grow eightfold. After each wave the hits of all shards are merged. A query takes its
+kth score into the next wave, and is sent only to the shards whose ball could beat that score.
 """
 
+import io
 import math
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.llm.ball_tree import HIGHEST, LOWEST, BallTree, Leaders
+from rowferry.llm.ball_tree import HIGHEST, LOWEST, BallTree, Leaders, narrowed
+from rowferry.llm.pivots import Pivots
 from rowferry.shipping import ship_library
 from rowferry.sources.files import small_table
 from rowferry.sources.scratch import Staged, stage
 
 _WAVE_GROWTH = 8
+# Regions and the balls of shards look at this many leading components. With the two limits below,
+# that bounds all that the driver holds and sends out; none of the three changes a result.
+_HEAD = 256
+_MOST_REGIONS, _MOST_SHARDS_PER_WAVE = 1024, 16_384
+_SAMPLES_PER_REGION = 8
+# Vectors longer than 64 components are grouped by their length's next power of two.
+_WIDTH_CLASS = "greatest(length(bin(greatest(size(vector) - 1, 0))) - 6, 0) AS width_class"
+
+
+@dataclass(frozen=True)
+class _Guests:
+    """Queries with their current kth hits, which travel to a shard as one value."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floor_scores: np.ndarray
+    floor_ids: np.ndarray
+
+    def packed(self, rows: np.ndarray) -> bytes:
+        content = io.BytesIO()
+        np.savez(content, **{name: values[rows] for name, values in vars(self).items()})
+        return content.getvalue()
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -33,6 +61,7 @@ def top_inner_products(
     shard_rows: int = 16_384,
     block_rows: int = 4096,
     leaf_size: int = 128,
+    work: Counter | None = None,
 ) -> DataFrame:
     """The ``k`` best candidates of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -42,62 +71,127 @@ def top_inner_products(
     Shorter vectors continue with zeros, and a score beyond 64 bits counts as the nearest long.
     Other columns are ignored, and if either table is empty there are no rows.
 
-    A task holds about ``shard_rows`` candidates and ``block_rows`` queries. Both are dealt by id,
-    so that equal vectors do not gather.
+    A task holds about ``shard_rows`` candidates and ``block_rows`` queries of 64 components. Longer vectors
+    have smaller shards of their own, and a crowded region is dealt out by id, so equal vectors do not gather.
+    ``work`` gains the number of ``shards``, of ``meetings`` of a query with a shard, and of ``products``.
     """
     spark = candidates.sparkSession
     ship_library(spark)
-    points, probes = _usable(candidates), _usable(queries)
-    shards = max(math.ceil(points.metrics["row_count"] / shard_rows), 1)
-    blocks = max(math.ceil(probes.metrics["row_count"] / block_rows), 1)
-    width = max(points.metrics["width"] or 1, probes.metrics["width"] or 1)
+    best = small_table(spark, "query_id long, rank int, vec_id long, score long", [])
+    points, work = _usable(candidates), Counter() if work is None else work
+    if not points.metrics["row_count"]:
+        return best
 
     def plant(shard: pa.Table) -> pa.Table:
-        tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-        return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
-
-    def visit(trees: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids = block["vec_id"].to_numpy()
-        floors = block["floor_score"].fill_null(LOWEST), block["floor_id"].fill_null(HIGHEST)
-        leaders = Leaders(*(floor.to_numpy() for floor in floors), k)
-        if len(trees) and len(block):
-            tree = BallTree.from_bytes(trees["tree"][0].as_py())
-            tree.search(query_ids, _matrix(block["vector"], width), leaders)
-        hits = np.nonzero(leaders.is_hit)
-        return pa.table({"query_id": query_ids[hits[0]], "vec_id": leaders.ids[hits], "score": leaders.scores[hits]})
-
-    dealt = points.rows.selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
-    forest = stage(dealt.groupBy("shard").applyInArrow(plant, "shard long, tree binary")).rows
-    blocked = probes.rows.selectExpr("*", f"pmod(xxhash64(vec_id, 1), {blocks}) AS block")
+        tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_size)
+        head, tail = np.split(tree.centres[0], [_HEAD])
+        ball = {"centre": [head], "radius": [tree.radii[0] + np.linalg.norm(tail)], "tree": [tree.to_bytes()]}
+        return pa.table({"shard": shard["piece"][:1], "region": shard["region"][:1], **ball})
+
+    region = _region_finder(points, shard_rows)
+    sharded, shards = _dealt(points.rows, region, shard_rows)
+    schema = "shard long, region int, centre array<double>, radius double, tree binary"
+    forest = stage(sharded.groupBy("piece").applyInArrow(plant, schema)).rows
+    blocked, _ = _dealt(_usable(queries).rows, region, block_rows)
+    homes = dict(forest.groupBy("region").min("shard").collect())
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-
-    best = small_table(spark, "query_id long, rank int, vec_id long, score long", [])
-    visited = 0
-    while visited < shards:
-        reach = min(max(visited * _WAVE_GROWTH, 1), shards)
-        floors = best.where(F.col("rank") == k).selectExpr(
-            "query_id AS vec_id", "score AS floor_score", "vec_id AS floor_id"
+    work["shards"] += shards
+
+    waves = [(forest.where(F.col("shard").isin(*homes.values())), True)]
+    waves += [(forest.where(F.col("shard").between(*span)), False) for span in _wave_spans(shards) if shards > 1]
+    for wave, at_home in waves:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score", "vec_id AS floor_id")
+        guests = _routed(blocked.join(floors, "vec_id", "left"), wave, homes, at_home)
+        # Spark cannot know how much routing emits, and must not try to broadcast it.
+        visits = guests.hint("merge").join(wave.select("shard", "tree"), "shard").mapInArrow(
+            lambda meetings: _visits(meetings, k), "query_id long, vec_id long, score long, guests long, products long"
         )
-        wave = forest.where(F.col("shard").between(visited, reach - 1))
-        hosts = wave.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        guests = blocked.join(floors, "vec_id", "left").selectExpr(
-            "*", f"explode(sequence({visited}L, {reach - 1})) AS shard"
-        )
-        meetings = hosts.groupBy("shard", "block").cogroup(guests.groupBy("shard", "block"))
-        found = meetings.applyInArrow(visit, "query_id long, vec_id long, score long")
-        ranked = found.unionByName(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
-        best, visited = stage(ranked.where(F.col("rank") <= k)).rows, reach
+        found = stage(visits, meetings="nvl(sum(guests), 0)", products="nvl(sum(products), 0)")
+        hits = found.rows.where("query_id IS NOT NULL").drop("guests", "products")
+        ranked = hits.unionByName(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
+        best = stage(ranked.where(F.col("rank") <= k)).rows
+        work.update(meetings=found.metrics["meetings"], products=found.metrics["products"])
     return best
 
 
 def _usable(vectors: DataFrame) -> Staged:
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return stage(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")), width="max(size(vector))")
+    return stage(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+
+
+def _region_finder(points: Staged, shard_rows: int) -> Column:
+    """The number of the nearest among some sample vectors that lie far apart."""
+    regions = min(math.ceil(points.metrics["row_count"] / shard_rows), _MOST_REGIONS)
+    if regions == 1:
+        return F.lit(0)
+    heads = points.rows.select("vec_id", F.slice("vector", 1, _HEAD).alias("vector"))
+    gathered = heads.coalesce(heads.sparkSession.sparkContext.defaultParallelism)
+    sample = gathered.orderBy(F.xxhash64("vec_id")).limit(_SAMPLES_PER_REGION * regions).toArrow()
+    anchors = Pivots.far_apart(_matrix(sample["vector"]), regions).points.astype(float)
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        products = _matrix(vectors, anchors.shape[1]) @ anchors.T
+        return pa.array(((anchors**2).sum(axis=1) - 2 * products).argmin(axis=1), pa.int32())
+
+    return F.arrow_udf(nearest, "int")(F.slice("vector", 1, anchors.shape[1]))
+
+
+def _dealt(vectors: DataFrame, region: Column, piece_rows: int) -> tuple[DataFrame, int]:
+    """Add to each vector its ``region`` and the number of a ``piece`` of that; also gives the number of pieces."""
+    placed = stage(vectors.select("*", region.alias("region"), F.expr(_WIDTH_CLASS))).rows
+    cells, total = [], 0
+    for cell in sorted(placed.groupBy("region", "width_class").count().collect()):
+        pieces = math.ceil(cell["count"] / max(piece_rows >> cell.width_class, 1))
+        cells.append({"region": cell.region, "width_class": cell.width_class, "first": total, "pieces": pieces})
+        total += pieces
+    layout = small_table(vectors.sparkSession, "region int, width_class int, first long, pieces long", cells)
+    numbered = placed.join(F.broadcast(layout), ["region", "width_class"])
+    return numbered.selectExpr("vec_id", "vector", "region", "first + pmod(xxhash64(vec_id), pieces) AS piece"), total
+
+
+def _wave_spans(shards: int) -> Iterator[tuple[int, int]]:
+    first = 0
+    while first < shards:
+        end = min(max(first, 1) * _WAVE_GROWTH, first + _MOST_SHARDS_PER_WAVE, shards)
+        yield first, end - 1
+        first = end
+
+
+def _routed(queries: DataFrame, wave: DataFrame, homes: dict[int, int], at_home: bool) -> DataFrame:
+    """For each block of queries and ``shard`` of a wave, the ``guests`` that may find a better hit there."""
+    balls = queries.sparkSession.sparkContext.broadcast(wave.select("shard", "centre", "radius").toArrow())
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(list(batches))
+        floors = block["score"].fill_null(LOWEST).to_numpy(), block["floor_id"].fill_null(HIGHEST).to_numpy()
+        guests = _Guests(block["vec_id"].to_numpy(), narrowed(_matrix(block["vector"])), *floors)
+        directions, home = guests.vectors.astype(float), homes.get(block["region"][0].as_py())
+        norms = np.linalg.norm(directions, axis=1)
+        for shard, centre, radius in zip(*(column.to_numpy() for column in balls.value.columns)):
+            if (shard == home) == at_home:
+                bounds = directions[:, : len(centre)] @ centre[: directions.shape[1]] + norms * radius
+                if len(hopeful := np.flatnonzero(np.maximum(bounds, LOWEST) >= guests.floor_scores)):
+                    yield pa.record_batch({"shard": [shard], "guests": [guests.packed(hopeful)]})
+
+    return queries.groupBy("piece").applyInArrow(route, "shard long, guests binary")
+
+
+def _visits(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The hits of each meeting, and a row without a query that counts its guests and products."""
+    for host, packed in (meeting for batch in meetings for meeting in zip(batch["tree"], batch["guests"])):
+        guests = _Guests(**np.load(io.BytesIO(packed.as_py())))
+        leaders = Leaders(guests.floor_scores, guests.floor_ids, k)
+        products = BallTree.from_bytes(host.as_py()).search(guests.ids, guests.vectors, leaders)
+        hits = np.nonzero(leaders.is_hit)
+        found = pa.table({"query_id": guests.ids[hits[0]], "vec_id": leaders.ids[hits], "score": leaders.scores[hits]})
+        effort = pa.table({"guests": [len(guests.ids)], "products": [products]})
+        yield from pa.concat_tables([found, effort], promote_options="default").to_batches()
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
+    """The vectors as rows, filled up with zeros to the longest of them or to ``width``."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), max(lengths.max(initial=0), width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,24 @@ def test_few_or_huge_vectors(spark, points):
     assert bag(top_inner_products(rows, rows, 5)) == bag(best_by_brute_force(points, points, 5))
 
 
+def test_queries_skip_most_shards_of_clustered_vectors(spark):
+    chance, work = random.Random(15), Counter()
+    centres = [[chance.randint(-1000, 1000) for _ in range(12)] for _ in range(20)]
+    points = [(n, [x + chance.randint(-20, 20) for x in centres[n % 20]]) for n in range(2000)]
+    rows = table(spark, VECTORS, points)
+    found = top_inner_products(rows.where("vec_id % 21 = 0"), rows, 5, shard_rows=100, work=work)
+    assert bag(found) == bag(best_by_brute_force(points[::21], points, 5))
+    assert work["shards"] >= 20 and work["meetings"] < 0.15 * work["shards"] * len(points[::21])
+
+
+def test_a_very_long_vector_widens_no_other_shard(spark):
+    # Sharing a matrix with the others, this vector would take 24 GB.
+    points = [(n, [n % 97, n % 89]) for n in range(1, 10_000)] + [(0, [0, 90, *[1] * 300_000]), (-1, [0] * 299 + [99_999])]
+    probes = [points[5], *points[-2:]]
+    found = top_inner_products(table(spark, VECTORS, probes), table(spark, VECTORS, points), 5)
+    assert bag(found) == bag(best_by_brute_force(probes, points, 5))
+
+
 def test_components_that_are_not_finite_become_null(spark):
     rows = table(spark, "v array<float>", [([0.5, -0.001, math.nan, math.inf, -math.inf, None],), (None,)])
     assert bag(rows.select(quantized("v", 256))) == bag([([128, -1, None, None, None, None],), (None,)])
