@@ -1,10 +1,12 @@
 """Turning texts into token ids, while encoding each distinct word only once per worker.
 
 Tokenizers of the GPT-2 and CLIP kind never form a token across the end of a word. Texts can
-therefore be cut into words without changing their ids, and most words have been seen before.
+therefore be cut into words without changing their ids, and most words have been seen before. Any
+other tokenizer gets whole texts.
 """
 
 import hashlib
+import json
 import os
 import re
 import string
@@ -33,7 +35,19 @@ _MIXERS = np.random.RandomState(1).randint(1 << 64, size=_LANES, dtype=np.uint64
 
 # Latin, Greek and Cyrillic letters.
 _COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
-_PROBE = f"It's 42,5 °C.  Don't\tSTOP!\n\nÉté: a_b-c (x1)\r\n  in the YouTube \u00a0{_COMMON_LETTERS}\n"
+
+# The normalizer and pre-tokenizer of GPT-2 and of CLIP, as tokenizer files state them.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_CLIP_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_SPLIT = {"type": "Split", "pattern": {"Regex": _CLIP_PIECES}, "behavior": "Removed", "invert": True}
+_WORD_BY_WORD = (
+    (None, _BYTE_LEVEL | {"use_regex": True}),
+    (
+        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+        {"type": "Sequence", "pretokenizers": [_CLIP_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
+    ),
+)
 
 _SPACE, _BREAK, _ALPHANUMERIC, _SIGN, _WIDE = 1, 2, 4, 8, 16
 _BLANK, _SOLID = _SPACE | _BREAK, _ALPHANUMERIC | _SIGN | _WIDE
@@ -146,7 +160,7 @@ def encode_documents(texts: pa.Array, vocabulary: Vocabulary, end_id: int) -> tu
 
 @lru_cache(maxsize=1)
 def _library_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Encodes by word, or by whole text for a tokenizer whose tokens span words."""
+    """Encodes by word, or by whole text for a tokenizer whose tokens may span words."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary.content.value)
@@ -168,8 +182,13 @@ def _library_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], tuple[np.nd
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return unpacked(pa.array([array("I", encode(text)).tobytes() for text in texts.to_pylist()]), "u4")
 
-    by_word, probe = WordEncoder(encode_word), pa.array([_PROBE])
-    return by_word if np.array_equal(by_word(probe)[0], by_text(probe)[0]) else by_text
+    return WordEncoder(encode_word) if _keeps_words_apart(tokenizer) else by_text
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether it splits texts in a known way, and has no added token that would be looked for in them."""
+    steps = tuple(step and json.loads(step.__getstate__()) for step in (tokenizer.normalizer, tokenizer.pre_tokenizer))
+    return steps in _WORD_BY_WORD and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:

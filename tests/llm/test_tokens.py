@@ -16,12 +16,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from rowferry.llm import queries
+from rowferry.llm import queries, tokenizing
 from rowferry.llm.batches import unpacked
 from rowferry.llm.bpe import SPLIT_PATTERN, BytePairCodec, TokenMonoid
 from rowferry.llm.hilbert import hilbert_keys
-from rowferry.llm.packing import assemble_sequences, pack_documents, pad_sequences
+from rowferry.llm.packing import assemble_sequences, curve_keys, pack_documents, pad_sequences
 from rowferry.llm.token_store import OrcLayout, read_shards, read_tokens, write_tokens
 from rowferry.llm.tokenizing import encode_documents, load_vocabulary, word_cuts
 from tests.helpers import bag, table
@@ -64,6 +65,22 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, monkeypatch, name):
         texts = ["".join(chance.choices(characters, k=chance.randrange(30))) for _ in range(3000)]
         ids, offsets = encode_documents(pa.array(texts), vocabulary, 7)
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library_ids(name, texts, 7)
+    assert isinstance(tokenizing._library_encoder(vocabulary), tokenizing.WordEncoder)
+
+
+@pytest.mark.parametrize("change", ["added token", "split pattern"])
+def test_other_tokenizers_give_the_ids_of_the_library(spark, tmp_path, change):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    if change == "added token":
+        tokenizer.add_tokens(["<think>", "of the"])
+    else:
+        split = pre_tokenizers.Split(Regex(rf" ?\p{{N}}{{1,3}}|{SPLIT_PATTERN}"), "isolated")
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, bytes_only])
+    tokenizer.save(str(tmp_path / "own.json"))
+    text = "a <think> b of the year 2020"
+    ids, _ = encode_documents(pa.array([text]), load_vocabulary(spark, "own.json", str(tmp_path)), 7)
+    assert ids.tolist() == [*tokenizer.encode(text).ids, 7] != library_ids("byte_bpe_50k.json", [text], 7)[0]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -195,6 +212,16 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert bag(pad_sequences(sequences, 70_000, sequence_length=8)) == bag(expected)
 
 
+def test_documents_lie_end_to_end_in_the_order_of_a_plain_sort(spark, sample_texts):
+    rows = [*list(sample_texts.items())[:150], (5000, "tie"), (4000, "tie"), (4500, None)]
+    ids = dict(zip(dict(rows), library_ids("word_bpe_49k.json", dict(rows).values(), 2)))
+    place = {n: curve_keys(np.array(own, np.uint32), np.array([0, len(own)]), 4, 1)[0] for n, own in ids.items()}
+    order = sorted(ids, key=lambda n: (place[n], n))
+    pieces = pack_documents(documents(spark, rows), load_vocabulary(spark, "word_bpe_49k.json"), 2)
+    found = pieces.where("start = 0").selectExpr("doc_id", "sequence_id * 4096 + offset")
+    assert bag(found) == bag(zip(order, accumulate((len(ids[n]) for n in order), initial=0)))
+
+
 def test_documents_on_one_topic_are_neighbours(spark):
     chance, topics = random.Random(7), ["ta re mi no", "zu ver sch ung", "1 22 + =", "да не по ст"]
     rows = documents(spark, [(n, prose(chance, 400, topics[n % 4])) for n in range(200)])
