@@ -74,10 +74,13 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, with all their columns, whatever their names.
 
-    Rows that share a kept id stay once per distinct text.
+    Rows that share a kept id stay once per distinct text, and all rows without an id stay.
     """
-    verdicts = near_duplicates(documents, similarity)
-    return kept_documents(documents, verdicts, lambda rows: rows.dropDuplicates(["doc_id", "text"]))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).union(rows.where("doc_id IS NULL"))
+
+    return kept_documents(documents, near_duplicates(documents, similarity), distinct)
 
 
 def _bucket_entries(signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,11 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from rowferry.sources.scratch import stage
-from tests.llm.corpus import awkward_rows, documents
+from tests.helpers import arrow_table, bag
+from tests.llm.corpus import awkward_rows, documents, prose
 
 
 def ids_after_each_stage(spark, docs, data_dir):
@@ -38,15 +41,34 @@ def test_each_stage_removes_its_own_kind_of_document(spark, corpus_dir):
     assert sorted(after["packing"]) == sorted(after["near_dedup"])
 
 
-@pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
+# The ids that each stage removes from the awkward rows and a second row without an id, when nothing can be learnt.
+_REMOVED = {
+    "language_id": [0, 1, 2, 3, 5],
+    "quality_classifier": [],
+    "exact_dedup": [1, 3, 50, None],
+    "near_dedup": [50],
+    "packing": [],
+}
+
+
+@pytest.mark.parametrize("rows", [[*awkward_rows(), (None, "no id")], []], ids=["awkward", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_awkward_rows(spark, sample_dir, name, rows):
+def test_every_stage_keeps_exactly_the_awkward_rows_that_it_should(spark, tmp_path, name, rows):
+    pq.write_table(arrow_table("doc_id long, quality int", []), tmp_path / "labels.parquet")
     docs = documents(spark, rows)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
-    assert {row.doc_id for row in result.collect()} <= {n for n, _ in rows}
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    survivors = result.where("start = 0") if name == "packing" else result
+    assert bag(survivors.select("doc_id")) == bag(row[:1] for row in rows) - bag(zip(_REMOVED[name]))
     assert result.columns == docs.columns or name == "packing"
 
 
+def test_the_first_stage_takes_a_thousand_languages(spark, sample_dir):
+    chance = random.Random(17)
+    stocks = (" ".join("".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 3)) for _ in range(5)) for _ in range(1000))
+    docs = documents(spark, [(n, prose(chance, 30, stock), f"l{n}") for n, stock in enumerate(stocks)])
+    assert corpus_pipeline.keep_identified(spark, docs, sample_dir).count() == 1000
+
+
 def test_the_whole_run_packs_most_of_the_sample(spark, sample_dir):
     totals = corpus_pipeline.run(spark, sample_dir).selectExpr(
         "count(DISTINCT doc_id)", "sum(length)", "sum(IF(start = 0, doc_tokens, 0))", "max(sequence_id)"

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -26,6 +26,20 @@ def shard_bytes(placed, rows):
     return sorted(sum(row.size for row in own) for own in shards.values())
 
 
+def test_shards_equal_plain_differencing_of_whole_tuples(spark):
+    chance = random.Random(16)
+    rows = [(n, f"{n} " + "x" * chance.randrange(50_000)) for n in range(60)]
+    rows += [(100 + n, text) for n, text in rows[:9]]
+    weights = Counter()
+    for _, text in rows:
+        weights[text] += len(text) + 8
+    partitions = [[0, 0, 0, 0, weight] for weight in weights.values()]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda totals: totals[-1] - totals[0])
+        partitions.append(sorted(a + b for a, b in zip(first, reversed(second))))
+    assert shard_bytes(assign_shards(documents(spark, rows), 5).collect(), rows) == partitions[0]
+
+
 def test_differencing_on_the_textbook_example():
     weights = [8, 7, 6, 5, 4]
     assert sorted(np.bincount(difference(weights, 2), weights)) == [14, 16]
