@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on everything that the stage before it kept. All but the last return rows of ``docs`` with
-their columns unchanged, whatever extra columns there are. No documents in give no rows out.
+their columns unchanged, whatever extra columns there are. No documents in give no rows out. Every
+stage reads texts whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep the documents that are at least half in one language, as learnt from the rows with a ``lang``.
 
     Null texts and texts without a letter go. A document's own ``lang`` may be null or wrong. If no
-    row has one, nothing can be learnt and every text with a letter stays.
+    row has one, nothing can be learnt and every text with a letter stays. An even tie of two languages is
+    enough, and repeated rows stay or go together.
     """
     docs = spread(docs)
     model = fit_language_model(docs)
@@ -37,7 +39,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score well under a model of the table ``labels``.
 
-    Null texts score as empty ones. If no document has a label, all stay.
+    Null texts score as empty ones. If no document has a label, all stay. A score right at the threshold
+    is enough, and repeated rows stay or go together.
     """
     docs = spread(docs)
     return docs.where(fit_quality_model(docs, read_table(spark, sf_dir, "labels")).score() >= LEAST_QUALITY)
@@ -51,7 +54,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, by five-word shingles and a similarity of 0.8.
 
-    Texts without words and rows without an id resemble nothing and stay.
+    Texts without words and rows without an id resemble nothing and stay. Rows that share an id stay or go
+    together, and of a repeated row one is left.
     """
     return drop_near_duplicates(spread(docs))
 
@@ -59,7 +63,7 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens, with their ids and a checksum of those.
 
-    A null or empty text is only its end id.
+    A null or empty text is only its end id. Repeated rows are each packed, and ties on the curve go by id.
     """
     pieces = pack_documents(spread(docs), load_vocabulary(spark, "word_bpe_49k.json"), end_id=2)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
