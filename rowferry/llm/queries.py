@@ -98,7 +98,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices in every document."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(_documents(spark, data_dir))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
