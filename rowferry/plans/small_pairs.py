@@ -51,7 +51,7 @@ def in_batches(pairs: Iterable[SmallPair]) -> Iterator[list[SmallPair]]:
 
 def store_batch(batch: Sequence[SmallPair], run: Run, sample_size: int) -> None:
     """Compare the pairs, and store the results of all of them or of none."""
-    pairs, name = [member.tables for member in batch], f"batches/{uuid.uuid4().hex}"
+    pairs, name, started_at = [member.tables for member in batch], f"batches/{uuid.uuid4().hex}", now()
     with run.warehouse.transaction() as tables:
         compared = stage(_with_rivals(pairs)).rows
         shape = compared.select("pair_no", *(f"row{number}" for number in range(len(pairs))))
@@ -65,7 +65,7 @@ def store_batch(batch: Sequence[SmallPair], run: Run, sample_size: int) -> None:
                 own_rows = f"SELECT {columns} FROM {{batch}} WHERE pair_no = {number}"
                 tables.create_view(f"{kind}/{member.heading['pair_name']}", own_rows, batch=f"{name}/{kind}")
             outcome = pair_outcome(member.tables.keys, totals[number], counts[number])
-            run.record(tables, {**member.heading, **outcome, "ended_at": now()})
+            run.record(tables, {**member.heading, **outcome, "started_at": started_at, "ended_at": now()})
 
 
 def _with_rivals(pairs: Sequence[TablePair]) -> DataFrame:

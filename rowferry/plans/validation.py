@@ -56,6 +56,17 @@ class Options:
     small_pair_bytes: int = 1 << 20
 
 
+@dataclass(frozen=True)
+class _OpenPair:
+    """A comparison with its two tables, also in the form for a batch if they are small; or why they cannot be read."""
+
+    comparison: Comparison
+    heading: Mapping[str, Any]
+    sides: tuple[DataFrame, ...] = ()
+    small: SmallPair | None = None
+    error: Exception | None = None
+
+
 class RunFolder:
     """A folder that describes a validation and keeps its runs in a ``results`` subfolder.
 
@@ -127,13 +138,17 @@ class Validator:
         comparisons = list(comparisons)
         self._check_defaults(comparisons)
         pending = [comparison for comparison in comparisons if not run.has_results(comparison.pair_name)]
-        small = [] if len(pending) > 1 and run.warehouse.file_format in ("parquet", "orc") else None
-        outcomes = self._side_by_side(partial(self._try_pair, comparison, run, small) for comparison in pending)
-        self._side_by_side(partial(self._try_batch, batch, run) for batch in in_batches(small or ()))
+        may_batch = len(pending) > 1 and run.warehouse.file_format in ("parquet", "orc")
+        opened = self._side_by_side(partial(self._open, comparison, may_batch) for comparison in pending)
+        batches = in_batches(pair.small for pair in opened if pair.small)
+        outcomes = self._side_by_side(
+            [partial(self._try_pair, pair, run) for pair in opened if not pair.small]
+            + [partial(self._try_batch, batch, run) for batch in batches]
+        )
         # The pairs of a batch that failed are tried one by one, so that only the culprit is lost.
-        left = [c for c, outcome in zip(pending, outcomes) if outcome is None and not run.has_results(c.pair_name)]
-        outcomes += self._side_by_side(partial(self._try_pair, comparison, run) for comparison in left)
-        failures = [outcome for outcome in outcomes if outcome and outcome["status"] == "error"]
+        left = [pair for pair in opened if pair.small and not run.has_results(pair.comparison.pair_name)]
+        outcomes += self._side_by_side(partial(self._try_pair, pair, run) for pair in left)
+        failures = [failure for failure in outcomes if failure]
         if failures and not self.options.keep_going:
             raise ValidationError("; ".join(f"{f['pair_name']}: {f['error']}" for f in failures))
         return failures
@@ -168,30 +183,36 @@ class Validator:
     def _described(self, error: Exception) -> str:
         return describe_error(error, (*self.source.secrets, *self.target.secrets))
 
-    def _try_pair(
-        self, comparison: Comparison, run: Run, small: list[SmallPair] | None = None
-    ) -> dict[str, Any] | None:
-        """Store and return a pair's summary; or, if there is a list for ``small`` pairs and it is one, add it."""
+    def _open(self, comparison: Comparison, may_batch: bool) -> _OpenPair:
         same_place = self.source.location == self.target.location
         heading = {
             "pair_name": comparison.pair_name,
             "source_table": comparison.source_table,
             "target_table": comparison.target_table,
             "self_compared": same_place and comparison.source_table == comparison.target_table,
-            "started_at": now(),
         }
         try:
             sides = self.source.read(comparison.source_table), self.target.read(comparison.target_table)
             comparison, heading["warning"] = self._with_defaults(comparison, sides[0].columns)
-            if small is not None and not comparison.groupby_fields and self._is_small(comparison, *sides):
-                small.append(SmallPair(heading, scoped_pair(*sides, comparison, self.options.ignore_padding)))
-                return None
-            with run.write_results(comparison.pair_name) as results:
-                results.summary = {**heading, **self._compare(comparison, *sides, results), "ended_at": now()}
-            return results.summary
+            if may_batch and not comparison.groupby_fields and self._is_small(comparison, *sides):
+                small = SmallPair(heading, scoped_pair(*sides, comparison, self.options.ignore_padding))
+                return _OpenPair(comparison, heading, sides, small)
+            return _OpenPair(comparison, heading, sides)
+        except Exception as error:
+            return _OpenPair(comparison, heading, error=error)
+
+    def _try_pair(self, pair: _OpenPair, run: Run) -> dict[str, Any] | None:
+        """Store a pair's results, or return the record of its failure."""
+        heading = {**pair.heading, "started_at": now()}
+        try:
+            if pair.error:
+                raise pair.error
+            with run.write_results(pair.comparison.pair_name) as results:
+                results.summary = {**heading, **self._compare(pair.comparison, *pair.sides, results), "ended_at": now()}
+            return None
         except Exception as error:
             cause = self._described(error)
-            log.error("could not validate %s: %s", comparison.pair_name, cause)
+            log.error("could not validate %s: %s", pair.comparison.pair_name, cause)
             return {**heading, "status": "error", "error": cause, "ended_at": now()}
 
     def _is_small(self, comparison: Comparison, source: DataFrame, target: DataFrame) -> bool:
