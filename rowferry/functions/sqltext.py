@@ -67,12 +67,17 @@ def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Co
 def transform_in_code(text: Column, pattern: str | Column, rewrite: Callable[[Column], Column]) -> Column:
     """Replace each match that begins in code by a function of the matched text."""
     walk = F.concat(F.lit(f"{_PASSED}(?:("), _in_java(pattern, 2), F.lit(r")|\z)"))
-    pieces = F.zip_with(
-        F.regexp_extract_all(text, walk, 1),
-        F.regexp_extract_all(text, walk, 2),
-        lambda passed, match: F.when(match == "", passed).otherwise(F.concat(passed, rewrite(match))),
-    )
-    return F.array_join(pieces, "")
+
+    def rewritten(whole: Column) -> Column:
+        pieces = F.zip_with(
+            F.regexp_extract_all(whole, walk, 1),
+            F.regexp_extract_all(whole, walk, 2),
+            lambda passed, match: F.when(match == "", passed).otherwise(F.concat(passed, rewrite(match))),
+        )
+        return F.array_join(pieces, "")
+
+    # As the one element of an array, the text is computed once, however Spark merges projections.
+    return F.transform(F.array(text), rewritten)[0]
 
 
 def normalize(text: Column) -> Column:
@@ -128,14 +133,14 @@ def unclosed_parentheses(code: Column) -> Column:
     return F.aggregate(marks, state(F.lit(1), F.array().cast("array<int>")), step).unclosed
 
 
-def edited_in_python(text: Column, edit: Callable[[str], str], only_with: str) -> Column:
-    """For an edit that needs a stack. Texts without the pattern ``only_with`` never leave the JVM."""
+def edited_in_python(text: Column, edit: Callable[[str], str], only_with: str | None = None) -> Column:
+    """For an edit that needs a stack. Texts without a given pattern ``only_with`` never leave the JVM."""
 
     @F.arrow_udf("string")
     def edited(scripts: pa.Array) -> pa.Array:
         return pa.array([script and edit(script) for script in scripts.to_pylist()], scripts.type)
 
-    return F.coalesce(edited(F.when(text.rlike(f"(?i){only_with}"), text)), text)
+    return F.coalesce(edited(F.when(text.rlike(f"(?i){only_with}"), text)), text) if only_with else edited(text)
 
 
 def edited_with_notes(
