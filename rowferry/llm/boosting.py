@@ -22,6 +22,7 @@ NODE_SCHEMA = "tree int, node int, feature string, threshold long, value double"
 
 _ROOT = 1
 _FIXED_POINT = 1 << 20
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,10 @@ def fit_forest(examples: DataFrame, features: Sequence[str], settings: Boosting
     counted = aggregate(labelled, features, _rows="count(1)", _positives="count_if(label)")
     cells = stage(counted, log_odds="ln(1 + nvl(sum(_positives), 0)) - ln(1 + nvl(sum(_rows - _positives), 0))")
     forest = Forest((Tree(leaves={_ROOT: cells.metrics["log_odds"]}),))
+    # The cells are read once per level, so tasks that hold only a few would mostly cost their start.
+    gathered = cells.rows.coalesce(cells.metrics["row_count"] // _CELLS_PER_TASK + 1)
     for _ in range(settings.trees):
-        tree = _grown_tree(cells.rows.selectExpr("*", f"{forest.probability()} AS _chance"), features, settings)
+        tree = _grown_tree(gathered.selectExpr("*", f"{forest.probability()} AS _chance"), features, settings)
         if not tree.splits:
             break
         forest = Forest((*forest.trees, tree))
