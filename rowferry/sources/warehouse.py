@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
+from decimal import Decimal
 from functools import cached_property, lru_cache, partial
 from typing import Any
 
@@ -192,7 +193,8 @@ class Transaction:
 
     def names(self) -> list[str]:
         """All tables and views, without the tables that are only parts of a view."""
-        return sorted(self.tables.keys() - {part for name in self.tables for part in self._parts(name)})
+        known = set(self.tables)
+        return sorted(known - {part for name in known for part in self._parts(name)})
 
     def exists(self, table: str) -> bool:
         """Whether the table or view exists, counting the changes so far."""
@@ -265,7 +267,7 @@ class Transaction:
             raise ValueError(f"{table} is not partitioned by {column}")
         stored = self.tables[table]
         values = {folder: folder.rpartition("=")[2] for folder in stored.folders}
-        kept = tuple(folder for folder, value in values.items() if value == _NULL_PARTITION or int(value) <= mark)
+        kept = tuple(folder for folder, value in values.items() if value == _NULL_PARTITION or Decimal(value) <= mark)
         gone = self.warehouse.scan(replace(stored, folders=tuple(values.keys() - kept))).count()
         self.tables[table] = replace(stored, folders=kept, rows=stored.rows - gone)
         self.counts[table]["deleted"] += gone
