@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,11 @@ def prose(chance: random.Random, words: int, syllables: str = "ta re mi no ku se
     return " ".join("".join(chance.choices(stock, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def syllable_stocks(chance: random.Random, languages: int) -> list[str]:
+    """Five random syllables for each of many languages."""
+    return [" ".join("".join(chance.choices(ascii_lowercase, k=3)) for _ in range(5)) for _ in range(languages)]
+
+
 def library_ids(name: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
     """The ids that the tokenizers library gives for whole texts, and the end id."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))

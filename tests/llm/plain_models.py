@@ -13,7 +13,8 @@ def boosted_chances(rows: list[list[int]], labels: list[int], cycles: int) -> li
     odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(rows)
 
     def tree(features, cuts):
-        sums, leaves = defaultdict(lambda: [0.0, 2.0]), [tuple(row[f] > c for f, c in zip(features, cuts)) for row in rows]
+        sums = defaultdict(lambda: [0.0, 2.0])
+        leaves = [tuple(row[f] > c for f, c in zip(features, cuts)) for row in rows]
         for leaf, label, chance in zip(leaves, labels, map(_sigmoid, odds)):
             sums[leaf][0] += label - chance
             sums[leaf][1] += chance * (1 - chance)
@@ -46,7 +47,8 @@ def language_shares(text: str, examples: dict[str, str]) -> dict[str, float]:
             return sum(share * span[lang] for lang, share in shares.items())
 
         for _ in range(steps):
-            shares = {n: max(sum(s * span[n] / mixed(span) for span in spans) / len(spans), 1e-9) for n, s in shares.items()}
+            written = {lang: sum(share * span[lang] / mixed(span) for span in spans) for lang, share in shares.items()}
+            shares = {lang: max(count / len(spans), 1e-9) for lang, count in written.items()}
         return shares, sum(math.log(mixed(span)) for span in spans)
 
     free, _ = estimate([*own, None], 10)

@@ -15,7 +15,7 @@ from rowferry.llm.language import LanguageModel, fit_language_model
 from rowferry.llm.quality import FEATURES, QualityModel, fit_quality_model, text_features
 from tests.helpers import bag, table
 from tests.llm import plain_models
-from tests.llm.corpus import awkward_rows, documents, prose
+from tests.llm.corpus import awkward_rows, documents, prose, syllable_stocks
 
 SYLLABLES = {"aa": "ta re mi no ku sel", "bb": "zu ver sch ung ei ßä", "cc": "да не по ст ов ли"}
 
@@ -109,7 +109,7 @@ def test_without_examples_no_language_is_determined(spark):
 
 def test_a_thousand_languages_are_told_apart_by_a_small_model(spark):
     chance = random.Random(6)
-    stocks = [" ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(5)) for _ in range(1000)]
+    stocks = syllable_stocks(chance, 1000)
     known, fresh = ([(n, prose(chance, words, own), f"l{n}") for n, own in enumerate(stocks)] for words in (60, 15))
     model = fit_language_model(documents(spark, known))
     assert len(model.languages) == 1000 and model.table.nbytes < 2 << 20
@@ -119,7 +119,8 @@ def test_a_thousand_languages_are_told_apart_by_a_small_model(spark):
 def test_mixtures_equal_a_plain_estimate_span_by_span(spark):
     chance = random.Random(7)
     examples = {lang: prose(chance, 200, syllables) for lang, syllables in SYLLABLES.items()}
-    texts = [", ".join(prose(chance, chance.choice([0, 1, 9, 50]), own) for own in SYLLABLES.values()) for _ in range(25)]
+    lengths = [0, 1, 9, 50]
+    texts = [", ".join(prose(chance, chance.choice(lengths), own) for own in SYLLABLES.values()) for _ in range(25)]
     texts = [f"Ta {text} {'λόγος ' * chance.choice([0, 20])}" for text in texts]
     model = fit_language_model(documents(spark, [(1, text, lang) for lang, text in examples.items()]))
     for text, found in documents(spark, enumerate(texts)).select("text", model.identify()).collect():

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from rowferry.sources.scratch import stage
 from tests.helpers import arrow_table, bag
-from tests.llm.corpus import awkward_rows, documents, prose
+from tests.llm.corpus import awkward_rows, documents, prose, syllable_stocks
 
 
 def ids_after_each_stage(spark, docs, data_dir):
@@ -64,7 +64,7 @@ def test_every_stage_keeps_exactly_the_awkward_rows_that_it_should(spark, tmp_pa
 
 def test_the_first_stage_takes_a_thousand_languages(spark, sample_dir):
     chance = random.Random(17)
-    stocks = (" ".join("".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 3)) for _ in range(5)) for _ in range(1000))
+    stocks = syllable_stocks(chance, 1000)
     docs = documents(spark, [(n, prose(chance, 30, stock), f"l{n}") for n, stock in enumerate(stocks)])
     assert corpus_pipeline.keep_identified(spark, docs, sample_dir).count() == 1000
 

@@ -58,7 +58,8 @@ def test_queries_skip_most_shards_of_clustered_vectors(spark):
 
 def test_a_very_long_vector_widens_no_other_shard(spark):
     # Sharing a matrix with the others, this vector would take 24 GB.
-    points = [(n, [n % 97, n % 89]) for n in range(1, 10_000)] + [(0, [0, 90, *[1] * 300_000]), (-1, [0] * 299 + [99_999])]
+    points = [(n, [n % 97, n % 89]) for n in range(1, 10_000)]
+    points += [(0, [0, 90, *[1] * 300_000]), (-1, [0] * 299 + [99_999])]
     probes = [points[5], *points[-2:]]
     found = top_inner_products(table(spark, VECTORS, probes), table(spark, VECTORS, points), 5)
     assert bag(found) == bag(best_by_brute_force(probes, points, 5))
