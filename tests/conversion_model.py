@@ -163,7 +163,8 @@ def _vendor_form(qualifier: str, name: str, inside: str, _: str) -> str | None:
 
 def _with_calls(text: str, form) -> str:
     """Rewrite the outermost closed calls, each after the calls within it."""
-    code, edits, done = re.sub(r"\bPRIMARY\s+INDEX\b", lambda m: "#" * len(m[0]), masked(text, "#"), flags=_FLAGS), [], 0
+    edits, done = [], 0
+    code = re.sub(r"\bPRIMARY\s+INDEX\b", lambda m: "#" * len(m[0]), masked(text, "#"), flags=_FLAGS)
     for call in phrases(r"((?:\w+\.)*)(\w+)~\(", code):
         depth = 0
         for mark in re.compile("[()]").finditer(code, call.end() - 1) if call.start() >= done else ():

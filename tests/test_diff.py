@@ -150,7 +150,8 @@ def test_predicate_and_column_lists_reach_the_scan(spark, sample_dir):
 
 
 def test_without_broadcasts_hardly_any_row_of_an_agreeing_key_is_shuffled(spark):
-    source = spark.range(50_000).selectExpr("nullif(id DIV 7, 0) AS a", "string(id % 7) AS b", "md5(string(id)) AS wide")
+    keys = "nullif(id DIV 7, 0) AS a", "string(id % 7) AS b"
+    source = spark.range(50_000).selectExpr(*keys, "md5(string(id)) AS wide")
     target = source.selectExpr("a", "b", "IF(a % 100 = 1, 'changed', wide) AS wide")
     pair = align(source, target, ["a", "b"])
     expected = bag(diff.diff_tables(pair).collect())

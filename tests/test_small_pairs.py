@@ -49,7 +49,8 @@ def test_a_schema_takes_a_fraction_of_the_jobs_and_gives_the_same_results(schema
     together, few_jobs = validated(source, comparisons, tmp_path / "together")
     alone, many_jobs = validated(source, comparisons[:6], tmp_path / "alone", small_pair_bytes=0)
     assert few_jobs / 57 < many_jobs / 6 / 5 and together.totals().first().total_tables == 57
-    assert bag(alone.summaries().drop("started_at", "ended_at")) < bag(together.summaries().drop("started_at", "ended_at"))
+    times = "started_at", "ended_at"
+    assert bag(alone.summaries().drop(*times)) < bag(together.summaries().drop(*times))
     for kind in ("differences", "samples"):
         for comparison in comparisons[:6]:
             found, expected = (run.details(kind, comparison.pair_name) for run in (together, alone))

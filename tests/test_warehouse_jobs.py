@@ -282,10 +282,11 @@ def test_deactivation_spares_closed_rows_and_keeps_its_worklist_until_done(spark
 
 def test_deactivation_scans_only_the_listed_batches_and_appends_only_ends(spark, warehouse):
     versions = spark.range(2000).selectExpr(
-        *("id AS seq_id", "id % 20 AS batch_id", "id DIV 200 AS body_id", "'T' AS entity_tin", "md5(string(id)) AS note"),
+        *("id AS seq_id", "id % 20 AS batch_id", "id DIV 200 AS body_id", "'T' AS entity_tin"),
+        "md5(string(id)) AS note",
         "TIMESTAMP_NTZ '2020-01-01' AS valid_from",
     )
-    listed = versions.where("seq_id IN (3, 1017)").selectExpr("entity_tin", "body_id", "batch_id", "valid_from valid_to")
+    listed = versions.where("seq_id IN (3, 1017)").withColumnRenamed("valid_from", "valid_to")
     with warehouse.transaction() as tables:
         HistoryTable("h").add_versions(tables, versions)
         tables.append(deactivation.WORKLIST, listed)
