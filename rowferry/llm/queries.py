@@ -21,7 +21,7 @@ from rowferry.llm.search import quantized, top_inner_products
 from rowferry.llm.sharding import assign_shards
 from rowferry.llm.token_store import read_tokens, write_tokens
 from rowferry.llm.tokenizing import load_vocabulary
-from rowferry.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, labelled_by_rules
+from rowferry.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, labelled_by_words
 from rowferry.sources.files import spread
 from rowferry.sources.scratch import scratch_folder
 
@@ -125,9 +125,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the rules, or else by a model that has learnt from their verdicts."""
+    """Allow or block every page: by the rules, or else by a model of what unwanted addresses look like."""
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(labelled_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled_by_words(pages)))
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

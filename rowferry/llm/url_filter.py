@@ -19,6 +19,14 @@ from rowferry.sources.files import small_table
 from rowferry.sources.scratch import Staged, stage
 
 ALLOW, BLOCK = "allow", "block"
+# Words that mark a host as one of advertising, adult content, gambling, drug selling or piracy.
+UNWANTED_WORDS = (
+    *("ads", "adserver", "spam"),
+    *("adult", "escort", "porn", "xxx"),
+    *("bets", "betting", "casino", "poker", "slots"),
+    *("pills", "viagra"),
+    *("keygen", "warez"),
+)
 
 _FOLDS = 5
 _SHARE_STEPS = 16
@@ -88,9 +96,14 @@ def fit_url_model(examples: DataFrame, settings: Boosting = Boosting()) -> UrlMo
     return UrlModel(fit_forest(_with_statistics(described, statistics), FEATURES, settings), statistics)
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Every ``url`` with its rule's verdict as ``label``, or null, for teaching a model to extend the rules."""
-    return _with_rule(with_host_and_path(pages), rules).selectExpr("url", "rule_blocks AS label")
+def labelled_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Every ``url``, with a ``label`` that is true if one of the words is a whole run of letters in its host.
+
+    This stands in where nobody has labelled any URL. The verdicts of rules would be poor labels: rules cover
+    some suffixes only to block them, so a model would learn to block all that they do not allow.
+    """
+    listed = ", ".join(map(literal, words))
+    return with_host_and_path(pages).selectExpr("url", f"arrays_overlap(split(host, '[^a-z]+'), array({listed})) label")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, block_above: float = 0.5) -> DataFrame:
@@ -103,23 +116,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, bloc
     A null URL is judged as an empty one, and URLs of any length count whole. Repeated rows and null ids
     stay as they are, other columns are ignored, and an empty table gives no rows.
     """
-    return _with_rule(model.score(pages, "page_id"), rules).selectExpr(
+    by_rule = one_of("rule", (rule.name for rule in rules if rule.verdict == BLOCK))
+    return model.score(pages, "page_id").selectExpr("*", f"{_fitting_rule(rules)} AS rule").selectExpr(
         *("page_id", "host", "path", "rule"),
-        f"IF(nvl(rule_blocks, score > {literal(block_above)}), '{BLOCK}', '{ALLOW}') AS verdict",
+        f"IF(nvl2(rule, {by_rule}, score > {literal(block_above)}), '{BLOCK}', '{ALLOW}') AS verdict",
         "score",
     )
 
 
-def _with_rule(places: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add the ``rule`` for each ``host`` and ``path``, and whether that ``rule_blocks``; null if none fits."""
+def _fitting_rule(rules: Sequence[UrlRule]) -> str:
+    """SQL for the name of the rule that decides a ``host`` and ``path``; null if none fits."""
     tries = (
         f"IF(endswith('.' || host, {literal(f'.{rule.host}')}) AND startswith(path, {literal(rule.path)}), "
         f"{literal(rule.name)}, NULL)"
         for rule in sorted(rules, key=lambda rule: (len(rule.name), len(rule.host)), reverse=True)
     )
-    blocks = one_of("rule", (rule.name for rule in rules if rule.verdict == BLOCK))
-    ruled = places.selectExpr("*", f"coalesce({', '.join([*tries, 'string(NULL)'])}) AS rule")
-    return ruled.selectExpr("*", f"IF(rule IS NULL, NULL, {blocks}) AS rule_blocks")
+    return f"coalesce({', '.join([*tries, 'string(NULL)'])})"
 
 
 def _described(pages: DataFrame, *kept: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from rowferry.llm import selection, skew
 from rowferry.llm.boosting import Boosting, fit_forest
 from rowferry.llm.queries import URL_RULES, url_verdicts
-from rowferry.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls
+from rowferry.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls, labelled_by_words
 from rowferry.llm.urls import ENTROPY, LEXICAL_FEATURES, with_host_and_path
 from tests.helpers import bag, final_plan, table
 
@@ -67,7 +67,20 @@ def test_sample_pages_follow_their_longest_rule_without_python(spark, corpus_dir
         host, path, rule = ruled(urls[row.page_id])
         by_model = BLOCK if row.score > 0.5 else ALLOW
         assert row[1:5] == (host, path, rule and rule.name, rule.verdict if rule else by_model)
-        assert by_model == row.verdict
+    assert sum(row.verdict == BLOCK for row in rows if not row.rule) < 0.05 * len(rows)
+
+
+def test_a_model_of_some_hosts_judges_other_hosts_by_their_looks(spark, corpus_dir):
+    labelled = labelled_by_words(spark.read.parquet(f"{corpus_dir}/pages.parquet"))
+    is_held_out = "url RLIKE 'casino|adult|[.]org/'"
+    learnt = fit_url_model(labelled.where(f"NOT {is_held_out}"), Boosting(trees=6))
+    outcomes = bag(learnt.score(labelled.where(is_held_out), "label").selectExpr("label", "score > 0.5"))
+    assert outcomes.keys() == {(True, True), (False, False)}
+
+
+def test_only_whole_words_of_the_host_give_a_label(spark):
+    urls = ["http://Top-CASINO7.test/", "http://roads.test/ads", None]
+    assert bag(labelled_by_words(pages(spark, enumerate(urls)))) == bag(zip([*urls[:2], ""], [True, False, False]))
 
 
 def test_hosts_paths_and_rules_by_hand(spark, untaught):
