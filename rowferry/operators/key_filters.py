@@ -8,13 +8,14 @@ Sanders and Singler, 2007). So the filter is built by an aggregation and probed
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import quote
+from rowferry.session import would_broadcast
 from rowferry.sources.scratch import Staged, stage
 
 # A filter never has more than these 64 MB of bits. Of the keys that are not listed it lets through
@@ -60,6 +61,18 @@ class KeyFilter:
         return rows.join(F.broadcast(self.table), is_marked, how)
 
 
+def likely_partners(rows: DataFrame, changes: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """The rows of a large table that are worth joining to some stored or staged changes.
+
+    ``on`` maps the rows' key columns to those of the changes. If Spark can broadcast the changes, all rows
+    are returned, since none will be shuffled. Otherwise they are the rows with a changed key and a few others.
+    """
+    if would_broadcast(changes):
+        return rows
+    keys = changes.selectExpr(*(f"{quote(theirs)} AS {quote(ours)}" for ours, theirs in on.items()))
+    return KeyFilter.of(Staged(keys, {"row_count": keys.count()}), list(on)).passed(rows)
+
+
 def _marks(rows: DataFrame, types: dict[str, str], blocks: int) -> tuple[Column, dict[str, Column]]:
     """A key's block, and by the name of each word the bit that it sets there."""
     own_types = dict(rows.dtypes)

@@ -3,7 +3,8 @@
 A run reads only the new batches and appends their versions as new partitions. Its corrections are then
 matched against the key columns of all versions, old and new alike, and each version that they close
 gains one narrow row in a table of ends. Loading batch by batch therefore gives the same history as
-loading everything at once, and no stored version is ever read in full or written again.
+loading everything at once, and no stored version is ever read in full or written again. Corrections that
+are too many to broadcast filter the versions first, so what is shuffled follows the changes, not the history.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from rowferry.operators.grouping import aggregate, distinct_changes, first_per_key
 from rowferry.operators.history import CLOSES, OPENS, cascade_close, close_corrected, open_versions
 from rowferry.operators.joins import fill_from_sibling, lookup
+from rowferry.operators.key_filters import likely_partners
 from rowferry.operators.merges import above_mark
 from rowferry.operators.rows import union_tagged
 from rowferry.operators.windows import renumber
@@ -140,8 +142,9 @@ class _Load:
         columns = [*scope, "corr_doc_ref", "batch_id", "received_at"]
         corrections = stage(distinct_changes(changes.where(self.stream.closes), columns, "seq_id")).rows
         versions = history.versions(self.tables).where(self.stream.rows)
+        corrected = likely_partners(versions, corrections, {"doc_ref": "corr_doc_ref"})
         blank_safe = [name for name in SENDER if name in scope]
-        ended = history.end_if_open(self.tables, close_corrected(versions, corrections, scope, blank_safe))
+        ended = history.end_if_open(self.tables, close_corrected(corrected, corrections, scope, blank_safe))
         if feed == ENTITIES and with_names:
             self._names(ended.rows)
 
@@ -169,7 +172,7 @@ class _Load:
         closed = entities.ends(self.tables).where(is_new).union(just_ended).selectExpr("*", "false AS is_current")
         children = history.versions(self.tables).where(self.stream.rows)
         on = {"parent_seq_id": "seq_id", "batch_id": "batch_id"}
-        history.end_if_open(self.tables, cascade_close(children, closed, on))
+        history.end_if_open(self.tables, cascade_close(likely_partners(children, closed, on), closed, on))
 
     def _changes(self, feed: str, table: str) -> DataFrame:
         return filings.admit(self._new_rows(feed, table), self.admissions)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from rowferry.functions.fragments import listed, literal
 from rowferry.operators.history import ENDING, open_versions
 from rowferry.operators.joins import without_stored
+from rowferry.operators.key_filters import likely_partners
 from rowferry.sources.layouts import BY_BATCH, Layout
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Written
@@ -56,10 +57,11 @@ class HistoryTable:
         """As :meth:`add_ends`, but a version that has ended before is left alone."""
         if not tables.row_count(f"{self.name}_ends"):
             return self.add_ends(tables, versions)
-        ends = self.ends(tables)
+        ends, key = self.ends(tables), ["batch_id", *self.key]
         proposed = stage(versions.where("valid_to IS NOT NULL").select(*ends.columns), oldest="min(batch_id)")
         earlier = ends.where(f"batch_id >= {literal(proposed.metrics['oldest'])}")
-        return self.add_ends(tables, without_stored(proposed.rows, earlier, ["batch_id", *self.key]))
+        rivals = likely_partners(earlier, proposed.rows, dict(zip(key, key)))
+        return self.add_ends(tables, without_stored(proposed.rows, rivals, key))
 
     def add_labels(self, tables: Transaction, versions: DataFrame) -> None:
         """Store the labels of some versions. A label that is filled must never be given another value."""

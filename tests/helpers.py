@@ -3,8 +3,8 @@
 import glob
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -69,11 +69,16 @@ def final_plan(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Scan:
-    """A scan in a plan: its columns, the files it read, and the operators from it up to its first join."""
+    """A scan in a plan: its columns, the files it read, and all operators ``above`` it, nearest first."""
 
     columns: set[str]
     files: int
-    up_to_join: list[str]
+    above: list[str]
+
+    @property
+    def up_to_join(self) -> list[str]:
+        """The operators from the scan up to its first join."""
+        return self.above[: next((place + 1 for place, name in enumerate(self.above) if "Join" in name), None)]
 
 
 def scans_of(rows: DataFrame, folder: str) -> list[Scan]:
@@ -94,18 +99,23 @@ def shuffled_rows(rows: DataFrame, column: str) -> list[int]:
     ]
 
 
-@contextmanager
-def scans_while_writing(folder: str) -> Iterator[list[Scan]]:
+def scans_while_writing(folder: str) -> AbstractContextManager[list[Scan]]:
     """Gather :func:`scans_of` every query whose rows a block writes or stages."""
-    scans, save = [], DataFrameWriter.save
+    return while_writing(lambda rows: scans_of(rows, folder))
+
+
+@contextmanager
+def while_writing(inspect: Callable[[DataFrame], list]) -> Iterator[list]:
+    """Gather what a function finds in every query whose rows a block writes or stages."""
+    findings, save = [], DataFrameWriter.save
 
     def watched(writer, *arguments, **options):
         save(writer, *arguments, **options)
-        scans.extend(scans_of(writer._df, folder))
+        findings.extend(inspect(writer._df))
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "save", watched)
-        yield scans
+        yield findings
 
 
 @contextmanager
@@ -122,7 +132,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 def _executed_nodes(rows: DataFrame) -> list[tuple]:
-    """Every operator of a query that has run, with the names of those from it up to the next join."""
+    """Every operator of a query that has run, with the names of those above it."""
 
     def walk(node, above):
         yield node, above
@@ -130,7 +140,7 @@ def _executed_nodes(rows: DataFrame) -> list[tuple]:
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             yield from walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan(), above)
         for number in range(children.size()):
-            yield from walk(children.apply(number), [name] if "Join" in name else [name, *above])
+            yield from walk(children.apply(number), [name, *above])
 
     rows.collect()
     return list(walk(rows._jdf.queryExecution().executedPlan(), []))

@@ -37,7 +37,9 @@ from tests.helpers import (
     run_sql,
     scans_while_writing,
     session_settings,
+    shuffled_rows,
     table,
+    while_writing,
 )
 
 
@@ -103,6 +105,13 @@ def test_names_loaded_after_their_entities_end_with_them(warehouse, early, every
     assert_holds(warehouse.read(HISTORY_TABLES[NAMES]), odd_dir, history_sql.LOAD_NAME_HISTORY)
 
 
+def test_two_loads_without_broadcasts_give_the_history_of_one(spark, warehouse, early, everything, odd_dir):
+    with session_settings(spark, NO_BROADCASTS):
+        for staged in (early, everything):
+            apply_changes(warehouse, staged, "r", stream=FOREIGN_STREAM, feeds=[ENTITIES, NAMES])
+    assert_holds(warehouse.read(HISTORY_TABLES[NAMES]), odd_dir, history_sql.LOAD_NAME_HISTORY)
+
+
 def test_run_control_shows_each_step_finished_once(two_nights, odd_dir):
     assert_holds(
         nightly.finished_steps(two_nights).where("run_id LIKE 'n_'"),
@@ -161,7 +170,7 @@ def test_detail_names_in_two_runs_and_kept_afterwards(warehouse, early, everythi
     assert bag(successes(warehouse, run_id="r3").select("rows_inserted", "rows_updated")) == bag([(0, 0)])
 
 
-def test_a_second_load_reads_only_keys_and_writes_only_ends(spark, tmp_path, warehouse):
+def test_a_second_load_reads_only_keys_shuffles_few_of_them_and_writes_only_ends(spark, tmp_path, warehouse):
     feed = spark.range(200_100).selectExpr(
         *("id AS seq_id", "'m' AS message_ref", "'' AS sender_id", "'NL' AS country", "'T' AS entity_tin"),
         "IF(id < 200000, 1L, 2L) AS batch_id",
@@ -179,7 +188,9 @@ def test_a_second_load_reads_only_keys_and_writes_only_ends(spark, tmp_path, war
 
     apply_changes(warehouse, replace(staged, visible="batch_id = 1"), "r1", stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
     with session_settings(spark, NO_BROADCASTS), scans_while_writing("summary_history_versions") as scans:
-        apply_changes(warehouse, staged, "r2", 1, stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
+        with while_writing(lambda rows: shuffled_rows(rows, "doc_ref")) as shuffled:
+            apply_changes(warehouse, staged, "r2", 1, stream=DOMESTIC_STREAM, feeds=[SUMMARIES])
+    assert 100 <= sum(shuffled) < 2000
     assert [scan.columns for scan in scans] == [{"seq_id", "country", "entity_tin", "doc_ref"}]
     assert rows_on_disk(warehouse.folder / "data/summary_history_versions") == 200_000
     assert rows_on_disk(warehouse.folder / "data/summary_history_ends") == 100
