@@ -86,6 +86,16 @@ def compare_keys(pair: TablePair) -> DataFrame:
     )
 
 
+def key_checksums(rows: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
+    """Per key, an array of its number of rows and the parts of their checksum.
+
+    The arrays of several pieces of a table add up to those of the whole.
+    """
+    sums = {f"_sum{number}": f"sum({part})" for number, part in enumerate(["1", *hash_parts("_hash")])}
+    hashed = rows.selectExpr(*quoted(keys), f"{hash_of(rows.schema)} AS _hash")
+    return aggregate(hashed, keys, **sums).selectExpr(*quoted(keys), f"array({', '.join(sums)}) AS {quote(into)}")
+
+
 def sample_keys(pair: TablePair, fraction: float, seed: int = 0) -> TablePair:
     """Keep about a fraction of the non-null keys, the same ones on both sides, with all rows."""
     chosen = random_value(seed, *quoted(pair.keys)) < fraction

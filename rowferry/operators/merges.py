@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowferry.functions.fragments import all_filled, literal, quote, quoted
-from rowferry.operators.checksums import compare_keys
+from rowferry.operators.checksums import key_checksums
 from rowferry.operators.joins import lookup
 from rowferry.operators.pairs import align
 
@@ -48,19 +48,27 @@ def plan_merge(
     return Merge(marked.withColumn(text_keys[-1], suffixed).drop("_taken"))
 
 
-def key_actions(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per filled key of the rows: its ``source_rows``, and an incremental load's ``action`` on it.
+def key_actions(target: Sequence[DataFrame], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per filled key of the rows: an incremental load's ``action``, the ``source_rows`` and the ``target_rows``.
 
     A key is ``inserted`` if the target lacks it, ``unchanged`` if the target holds the same rows
     equally often, and ``updated`` otherwise.
+
+    The target comes in one or more pieces with the same columns, which may share keys. Each is summed and
+    joined on its own, so nothing of a piece that is bucketed by the keys is shuffled.
     """
     keyed = all_filled(keys)
-    compared = compare_keys(align(rows.where(keyed), target.where(keyed), keys))
-    return compared.where("source_rows > 0").selectExpr(
+    pairs = [align(rows.where(keyed), piece.where(keyed), keys) for piece in target]
+    compared = key_checksums(pairs[0].source, keys, "_new").selectExpr("*", "array_repeat(0L, size(_new)) AS _old")
+    total = F.expr("zip_with(_old, nvl(_piece, array()), (so_far, more) -> so_far + nvl(more, 0))")
+    for pair in pairs:
+        met = lookup(compared, key_checksums(pair.target, keys, "_piece"), keys, unique=True)
+        compared = met.withColumn("_old", total).drop("_piece")
+    return compared.selectExpr(
         *quoted(keys),
-        """CASE diff_status WHEN 'match' THEN 'unchanged' WHEN 'changed' THEN 'updated'
-                ELSE 'inserted' END AS action""",
-        "source_rows",
+        "CASE WHEN _old[0] = 0 THEN 'inserted' WHEN _old = _new THEN 'unchanged' ELSE 'updated' END AS action",
+        "_new[0] AS source_rows",
+        "_old[0] AS target_rows",
     )
 
 

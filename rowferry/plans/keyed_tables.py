@@ -18,6 +18,7 @@ from rowferry.functions.fragments import all_filled, quote, quoted, unused_name
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import lookup
 from rowferry.operators.merges import Merge
+from rowferry.operators.rows import union_all
 from rowferry.session import shuffle_partitions
 from rowferry.sources.layouts import Layout
 from rowferry.sources.scratch import stage
@@ -46,8 +47,18 @@ class KeyedTable:
 
     def rows_with(self, tables: Transaction, rows: DataFrame) -> DataFrame:
         """The current rows that share a filled key with one of the given rows."""
+        return union_all(self.pieces_with(tables, rows))
+
+    def pieces_with(self, tables: Transaction, rows: DataFrame) -> list[DataFrame]:
+        """As :meth:`rows_with`, but with the bucketed rows apart, since Spark forgets buckets in a union."""
+        if self.is_bucketed(tables):
+            parts = {part: tables.read(self._part(part)) for part in _PARTS}
+            queries = self._current_rows(parts["added"].columns[-1])
+            pieces = [rows.sparkSession.sql(query, **parts) for query in queries]
+        else:
+            pieces = [tables.read(self.name)]
         wanted = rows.selectExpr(*quoted(self.keys)).distinct()
-        return lookup(tables.read(self.name), wanted, self.keys, "semi", unique=True)
+        return [lookup(piece, wanted, self.keys, "semi", unique=True) for piece in pieces]
 
     def merge(self, tables: Transaction, merge: Merge) -> int:
         """Carry out a merge, in which null is a key like any other, and return the number of rows added.
@@ -108,16 +119,22 @@ class KeyedTable:
         for part, columns in zip(map(self._part, _PARTS), schemas):
             if part != but:
                 tables.create(part, columns)
+        sql = " UNION ALL ".join(self._current_rows(load_no))
+        tables.create_view(self.name, sql, **{part: self._part(part) for part in _PARTS})
+
+    def _current_rows(self, load_no: str) -> tuple[str, str]:
+        """Queries over the parts for the current rows inside the buckets, and for those outside."""
 
         def same_key(equals: str) -> str:
             condition = " AND ".join(f"own.{key} {equals} gone.{key}" for key in quoted(self.keys))
             return condition.replace("{", "{{").replace("}", "}}")
 
-        sql = f"""SELECT * FROM {{bucketed}} own ANTI JOIN {{replaced}} gone ON {same_key("=")}
-            UNION ALL SELECT * FROM {{unbucketed}} own ANTI JOIN {{replaced}} gone ON {same_key("<=>")}
+        return (
+            f"SELECT * FROM {{bucketed}} own ANTI JOIN {{replaced}} gone ON {same_key('=')}",
+            f"""SELECT * FROM {{unbucketed}} own ANTI JOIN {{replaced}} gone ON {same_key("<=>")}
             UNION ALL SELECT * EXCEPT ({load_no}) FROM {{added}} own ANTI JOIN {{replaced}} gone
-                ON {same_key("<=>")} AND own.{load_no} < gone.{load_no}"""
-        tables.create_view(self.name, sql, **{part: self._part(part) for part in _PARTS})
+                ON {same_key("<=>")} AND own.{load_no} < gone.{load_no}""",
+        )
 
     def _count(self, tables: Transaction, *parts: str) -> int:
         return sum(tables.row_count(self._part(part)) for part in parts)

@@ -28,6 +28,7 @@ from rowferry.operators.merges import (
     read_increment,
 )
 from rowferry.operators.pairs import align, conform, resolve_columns
+from rowferry.operators.rows import union_all
 from rowferry.plans.keyed_tables import KeyedTable
 from rowferry.sources.jdbc import JdbcSource
 from rowferry.sources.layouts import Layout
@@ -84,8 +85,9 @@ def incremental_load(
     counts = {
         f"rows_{a}": f"nvl(sum(IF(action = '{a}', source_rows, 0)), 0)" for a in ("inserted", "updated")
     }
-    actions = job.tables.replace(f"{table}_actions", key_actions(stored, rows, keys), **counts)
-    _carry_out(job, table, keys, plan_increment(rows, actions.rows, keys), database)
+    replaced = "nvl(sum(IF(action = 'updated', target_rows, 0)), 0)"
+    actions = job.tables.replace(f"{table}_actions", key_actions(stored, rows, keys), replaced=replaced, **counts)
+    _carry_out(job, table, keys, plan_increment(rows, actions.rows, keys), database, actions.metrics["replaced"])
     job.facts.update({name: actions.metrics[name] for name in counts})
     job.facts["rows_skipped"] = quarantined.metrics["row_count"]
 
@@ -103,7 +105,7 @@ def merge_load(
     The audit record counts the rows added as inserted, and stored rows they replaced as deleted.
     """
     stored, rows, keys = _prepared(job, table, rows, keys, database)
-    added = _carry_out(job, table, keys, plan_merge(stored, rows, keys, on_conflict), database)
+    added = _carry_out(job, table, keys, plan_merge(union_all(stored), rows, keys, on_conflict), database)
     job.facts["rows_skipped"] = rows.count() - added if on_conflict == "skip" else 0
 
 
@@ -147,8 +149,8 @@ def reload_batches(
 
 def _prepared(
     job: Job, table: str, rows: DataFrame, keys: Sequence[str], database: JdbcSource | None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The stored rows that the load may meet, and the incoming rows and keys in their shape."""
+) -> tuple[list[DataFrame], DataFrame, list[str]]:
+    """The stored rows that the load may meet, in pieces, and the incoming rows and keys in their shape."""
     if not keys:
         raise ValueError(f"this load needs the key columns of {table}")
     if database:
@@ -158,18 +160,23 @@ def _prepared(
         stored = job.tables.read(table) if job.tables.exists(table) else rows.limit(0)
     rows, keys = conform(rows, stored.schema, lossless=True), resolve_columns(stored.columns, keys)
     if not database and (target := KeyedTable(table, keys)).is_bucketed(job.tables):
-        stored = target.rows_with(job.tables, rows)
-    return stored, rows, keys
+        return target.pieces_with(job.tables, rows), rows, keys
+    return [stored], rows, keys
 
 
-def _carry_out(job: Job, table: str, keys: Sequence[str], merge: Merge, database: JdbcSource | None) -> int:
+def _carry_out(
+    job: Job, table: str, keys: Sequence[str], merge: Merge, database: JdbcSource | None, replaced: int | None = None
+) -> int:
+    """Store a merge and return the rows added. Knowing how many stored rows are ``replaced`` spares a scan."""
     if database:
         loaded = database.merge(table, merge)
         job.facts.update(rows_inserted=loaded.inserted, rows_deleted=loaded.deleted)
         return loaded.inserted
     tables, target = job.tables, KeyedTable(table, keys)
     if merge.replaced_keys is not None and tables.exists(table):
-        tables.counts[table]["deleted"] += target.rows_with(tables, merge.replaced_keys).count()
+        if replaced is None:
+            replaced = target.rows_with(tables, merge.replaced_keys).count()
+        tables.counts[table]["deleted"] += replaced
     added = target.merge(tables, merge)
     tables.counts[table]["inserted"] += added
     if not target.is_bucketed(tables):

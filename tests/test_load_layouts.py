@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from rowferry.operators.merges import Merge
+from rowferry.operators.merges import Merge, key_actions
 from rowferry.plans import keyed_tables, loads
 from rowferry.plans.keyed_tables import KeyedTable
 from rowferry.plans.repair import repair_table
@@ -53,6 +53,32 @@ def test_a_small_load_neither_shuffles_nor_rewrites_the_stored_rows(spark, wareh
     assert not spark.catalog.listTables(pattern="rowferry*")
 
 
+@pytest.mark.parametrize("partitions", ["8", "3"])
+def test_a_whole_snapshot_is_compared_without_an_exchange_above_the_stored_rows(spark, warehouse, partitions):
+    def snapshot(size, changed):
+        return spark.range(size).selectExpr("id DIV 10 AS k", "id % 10 AS n", f"id < {changed} AS v")
+
+    keys = ["k", "n"]
+    run(warehouse, loads.incremental_load, snapshot(5000, 0), keys)
+    run(warehouse, loads.incremental_load, snapshot(5010, 20), keys)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": partitions}):
+        rows, tables = snapshot(5015, 50), Warehouse(spark, warehouse.location).current()
+        actions = key_actions(KeyedTable("t", keys).pieces_with(tables, rows), rows, keys)
+        (scan,) = scans_of(actions, "t_bucketed")
+        assert not any("Exchange" in name for name in scan.above)
+    assert bag(actions.groupBy("action").count()) == bag([("inserted", 5), ("updated", 30), ("unchanged", 4980)])
+
+
+def test_the_rows_of_a_key_may_lie_in_several_pieces_of_the_target(spark):
+    schema = "k int, v string"
+    one = table(spark, schema, [(1, "a"), (2, "a"), (3, None), (5, "a"), (None, "a")])
+    other = table(spark, schema, [(1, "b"), (2, "a")])
+    rows = table(spark, schema, [(1, "b"), (1, "a"), (2, "a"), (3, ""), (4, None), (None, "a")])
+    assert bag(key_actions([one, other], rows, ["k"])) == bag(
+        [(1, "unchanged", 2, 2), (2, "updated", 1, 2), (3, "updated", 1, 1), (4, "inserted", 1, 0)]
+    )
+
+
 def test_a_series_of_merges_equals_a_list_that_is_edited_in_place(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_tables, "_HARMLESS_ROWS", 10)
     chance, schema, keys = random.Random(1), "`k {1}` int, load_no int", ["k {1}", "load_no"]
