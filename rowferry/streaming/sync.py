@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.functions.fragments import all_filled, quoted
-from rowferry.operators.grouping import latest_per_key
+from rowferry.functions.fragments import all_filled, quote, unused_name
+from rowferry.operators.grouping import aggregate, latest_per_key
 from rowferry.operators.joins import lookup
 from rowferry.sources.warehouse import Transaction, Warehouse
 from rowferry.streaming.arrivals import commit_arrivals
@@ -54,11 +54,21 @@ def synced_rows(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def _newest_changes(tables: Transaction, table: str, keys: Sequence[str], sequence: str) -> DataFrame:
-    """Only the keys with a recent change are decided anew; all others pass through."""
+    """The settled rows that no recent change outranks, and the recent ones that outrank their settled row.
+
+    The settled rows are read in full once; a second scan takes only their keys and sequence numbers.
+    A null sequence number is the lowest, and of two equal ones the settled row stays.
+    """
     settled = tables.read(table)
-    if not tables.exists(f"{table}_recent"):
+    if not tables.exists(f"{table}_recent") or not tables.row_count(f"{table}_recent"):
         return settled
     recent = tables.read(f"{table}_recent")
-    changed_keys = recent.selectExpr(*quoted(keys)).distinct()
-    rivals, others = (lookup(settled, changed_keys, keys, how, unique=True) for how in ("semi", "anti"))
-    return others.unionByName(latest_per_key(rivals.unionByName(recent), keys, [sequence]))
+    rank, rival = f"array({quote(sequence)})", unused_name("rival", settled.columns)
+
+    def ranks(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, keys, **{rival: f"array(max({quote(sequence)}))"})
+
+    unbeaten = lookup(settled, ranks(recent), keys, "anti", where=f"{rival} > {rank}", unique=True)
+    challenged = ranks(lookup(settled, ranks(recent), keys, "semi", unique=True))
+    newest = latest_per_key(recent, keys, [sequence])
+    return unbeaten.unionByName(lookup(newest, challenged, keys, "anti", where=f"{rival} >= {rank}", unique=True))

@@ -16,7 +16,7 @@ from rowferry.sources.warehouse import Warehouse
 from rowferry.streaming import intake, reconcile, sync
 from rowferry.streaming.arrivals import read_arrivals
 from rowferry.streaming.history import stream_history
-from tests.helpers import assert_holds, bag, rows_on_disk
+from tests.helpers import assert_holds, bag, rows_on_disk, scans_of, table
 
 
 class _StopsAfterCommit(Warehouse):
@@ -88,6 +88,21 @@ def test_a_small_arrival_writes_only_its_own_rows(spark, tmp_path, warehouse):
     assert bag(sync.synced_rows(warehouse, "t").groupBy("seq_id").count()) == bag([(0, 199_850), (1, 50)])
 
 
+def test_a_read_weighs_recent_changes_against_one_full_scan_of_the_settled_rows(spark, tmp_path, warehouse):
+    schema = "k int, seq_id int, op_type string, rival string"
+    settled = [(0, None, "I", "old"), *((key, 5, "I", "old") for key in range(1, 100))]
+    winners = [(0, 1, "A", "numbered"), (1, 7, "A", "newest"), (100, 1, "I", "new")]
+    losers = [(1, 6, "A", "newer"), (2, 4, "A", "late"), (3, 5, "A", "tied"), (4, None, "D", "unnumbered")]
+    for arrival in (settled, winners, [*losers, (5, 6, "D", "gone")]):
+        table(spark, schema, arrival).write.parquet(str(tmp_path / "in"), mode="append")
+        changes = read_arrivals(spark, str(tmp_path / "in"), schema)
+        sync.continuous_sync(changes, warehouse, "t", ["k"]).awaitTermination()
+
+    synced = sync.synced_rows(warehouse, "t")
+    assert bag(synced) == bag([*winners, *settled[2:5], *settled[6:]])
+    assert sorted(len(scan.columns) for scan in scans_of(synced, "/data/t/")) == [2, 4]
+
+
 def test_tables_built_under_another_checkpoint_are_not_touched(spark, odd_dir, warehouse):
     with warehouse.transaction() as tables:
         tables.notes["stream/t"] = {"query_id": None, "arrival": 5}
