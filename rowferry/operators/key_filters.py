@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import quote
+from rowferry.operators.joins import Keys
 from rowferry.session import would_broadcast
 from rowferry.sources.scratch import Staged, stage
 
@@ -61,15 +62,17 @@ class KeyFilter:
         return rows.join(F.broadcast(self.table), is_marked, how)
 
 
-def likely_partners(rows: DataFrame, changes: DataFrame, on: Mapping[str, str]) -> DataFrame:
+def likely_partners(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     """The rows of a large table that are worth joining to some stored or staged changes.
 
-    ``on`` maps the rows' key columns to those of the changes. If Spark can broadcast the changes, all rows
-    are returned, since none will be shuffled. Otherwise they are the rows with a changed key and a few others.
+    ``on`` lists shared key columns, or maps the rows' names to those of the changes. If Spark can broadcast
+    the changes, all rows are returned, since none will be shuffled. Otherwise they are the rows with a
+    changed key and a few others.
     """
     if would_broadcast(changes):
         return rows
-    keys = changes.selectExpr(*(f"{quote(theirs)} AS {quote(ours)}" for ours, theirs in on.items()))
+    pairs = on.items() if isinstance(on, Mapping) else zip(on, on)
+    keys = changes.selectExpr(*(f"{quote(theirs)} AS {quote(ours)}" for ours, theirs in pairs))
     return KeyFilter.of(Staged(keys, {"row_count": keys.count()}), list(on)).passed(rows)
 
 

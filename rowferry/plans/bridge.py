@@ -10,6 +10,7 @@ from rowferry.functions.fragments import listed
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import open_versions, supersede_versions, withdraw_reports
 from rowferry.operators.joins import blanks_for_nulls, lookup, without_stored
+from rowferry.operators.key_filters import likely_partners
 from rowferry.operators.merges import above_mark, high_water_mark
 from rowferry.operators.rows import union_distinct
 from rowferry.plans.filings import (
@@ -83,7 +84,8 @@ def _with_ends(links: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 def _end_links(tables: Transaction, stored: DataFrame, new: DataFrame, reports: DataFrame) -> None:
     """Store the ends of new links, and those of the same reports' stored links that now end sooner."""
-    old = lookup(stored, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
+    touched = likely_partners(stored, reports, REPORT)
+    old = lookup(touched, reports, REPORT, "semi").selectExpr("*", "valid_to AS stored_end")
     links = stage(new.unionByName(old, allowMissingColumns=True)).rows
     withdrawn = lookup(tables.read(WITHDRAWN_REPORTS), reports, REPORT, "semi")
     _HISTORY.add_ends(tables, _with_ends(links, withdrawn).where("NOT valid_to <=> stored_end"))

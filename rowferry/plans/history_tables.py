@@ -60,8 +60,7 @@ class HistoryTable:
         ends, key = self.ends(tables), ["batch_id", *self.key]
         proposed = stage(versions.where("valid_to IS NOT NULL").select(*ends.columns), oldest="min(batch_id)")
         earlier = ends.where(f"batch_id >= {literal(proposed.metrics['oldest'])}")
-        rivals = likely_partners(earlier, proposed.rows, dict(zip(key, key)))
-        return self.add_ends(tables, without_stored(proposed.rows, rivals, key))
+        return self.add_ends(tables, without_stored(proposed.rows, likely_partners(earlier, proposed.rows, key), key))
 
     def add_labels(self, tables: Transaction, versions: DataFrame) -> None:
         """Store the labels of some versions. A label that is filled must never be given another value."""

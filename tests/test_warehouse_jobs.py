@@ -130,9 +130,11 @@ def test_a_load_without_its_last_good_batch_adds_nothing_twice(two_nights, every
     assert bag(successes(two_nights, run_id="again").select("rows_inserted", "rows_updated")) == bag([(0, 0)])
 
 
-def test_the_bridge_in_two_runs(warehouse, early, everything, odd_dir):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "filtered"])
+def test_the_bridge_in_two_runs(spark, warehouse, early, everything, odd_dir, settings):
     bridge.maintain_message_bridge(warehouse, early, "r1")
-    bridge.maintain_message_bridge(warehouse, everything, "r2")
+    with session_settings(spark, settings):
+        bridge.maintain_message_bridge(warehouse, everything, "r2")
     assert_holds(warehouse.read(bridge.BRIDGE), odd_dir, history_sql.MAINTAIN_MESSAGE_BRIDGE)
 
 
