@@ -28,6 +28,8 @@ _PASSED = rf"\G({ANY_TEXT})"
 _ALL_CLOSED = r"""\A(?>[^'"/-]++|(?:'[^']*+')++(?!')|(?:"[^"]*+")++(?!")|--[^\r\n]*+|/\*(?s:.*?)\*/|/(?!\*)|-)*+"""
 _WORD_EDGE = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
+_KEYWORD = r"[A-Za-z]\w(?:\w|\\s\+*)*"
+_KEYWORDS = re.compile(rf"({_KEYWORD})|\((?:\?:)?({_KEYWORD}(?:\|{_KEYWORD})*)\)(?![?*{{])", re.ASCII)
 _REPLACEMENT_PART = re.compile(r"\\(.)|[$\d\\]", re.DOTALL)
 
 
@@ -37,7 +39,13 @@ def word_pattern(pattern: str, groups_before: int = 0) -> str:
     def translated(escape: re.Match) -> str:
         if escape[1] in "123456789":
             return rf"(?:\{int(escape[1]) + groups_before})"
-        return _WORD_EDGE if escape[1] == "b" else escape[0]
+        if escape[1] != "b":
+            return escape[0]
+        if keywords := _KEYWORDS.match(pattern, escape.end()):
+            # One look at the initial rules out most places, and costs far less than the test for an edge.
+            initials = sorted({keyword[0] for keyword in (keywords[1] or keywords[2]).split("|")})
+            return rf"(?=[{''.join(initials)}])(?<!\w)"
+        return _WORD_EDGE
 
     return f"(?i:{_ESCAPE.sub(translated, pattern)})"
 

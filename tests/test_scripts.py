@@ -1,6 +1,7 @@
 """The script queries against a character-by-character model, on sample and on scrambled scripts."""
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rowferry.functions import sqltext
 from rowferry.functions.calls import PORTABLE_CALLS, call_rewriter
 from rowferry.queries import scripts
+from rowferry.sources.script_files import read_scripts
 from tests import script_model as model
 from tests.conversion_model import STATES
 from tests.helpers import bag, table
@@ -121,3 +123,25 @@ def test_calls_nest_to_any_depth():
 def test_a_comment_in_an_argument_keeps_its_line_break():
     rewritten = call_rewriter(PORTABLE_CALLS)("zeroifnull(a -- why \r\n) nvl('--', b /* c */ ) zeroifnull( )")
     assert rewritten == "COALESCE(a -- why\n, 0) COALESCE('--', b /* c */) zeroifnull( )"
+
+
+def test_a_tree_of_folders_is_listed_once_with_its_hidden_and_empty_files(spark, tmp_path):
+    root = tmp_path / "code base"
+    texts = {f"team{n % 5}/_job {n}/{'deep/' * (n % 3)}.step.sql": "SEL 1;" * n for n in range(40)} | {"top.sql": ""}
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    (root / "unused").mkdir()
+
+    found = read_scripts(spark, str(root))
+    (root / "later.sql").write_text("SEL 2;")
+    assert bag(found.select("script_path", "script_text")) == bag(texts.items())
+    assert found.where("modified_at IS NULL").isEmpty() and read_scripts(spark, str(root / "unused")).isEmpty()
+
+
+def test_a_word_edge_means_the_same_before_keywords_as_anywhere_else(spark):
+    patterns = [r"\bAB\b", r"\bA?;", r"\bAB?", r"\b(?:AB|cd\s+e)\b", r"\b(AB|CD)?;", r"\b(?:AB|;)", r"\b(?:AB|)\s"]
+    texts = ["ab xab _AB éAb;", "x; ;a;cd;", "CD  e xcd e ab ", ""]
+    found = (F.regexp_replace("text", F.lit(sqltext.word_pattern(pattern)), "<$0>") for pattern in patterns)
+    expected = ([re.sub(pattern, r"<\g<0>>", text, flags=re.I | re.ASCII) for pattern in patterns] for text in texts)
+    assert bag(table(spark, "text string", zip(texts)).select(*found)) == bag(expected)
