@@ -13,12 +13,12 @@ from rowferry.functions.fragments import as_rows, literal, one_of
 from rowferry.llm.boosting import NODE_SCHEMA, Boosting, Forest, fit_forest
 from rowferry.llm.selection import renamed
 from rowferry.llm.skew import SkewedKey
-from rowferry.llm.urls import AFFIXES, LEXICAL_FEATURES, count_bin, with_host_and_path
+from rowferry.llm.url_lists import with_listed_rule
+from rowferry.llm.urls import AFFIXES, ALLOW, BLOCK, LEXICAL_FEATURES, count_bin, with_host_and_path
 from rowferry.operators.grouping import aggregate
 from rowferry.sources.files import small_table
 from rowferry.sources.scratch import Staged, stage
 
-ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as one of advertising, adult content, gambling, drug selling or piracy.
 UNWANTED_WORDS = (
     *("ads", "adserver", "spam"),
@@ -106,18 +106,26 @@ def labelled_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -
     return with_host_and_path(pages).selectExpr("url", f"arrays_overlap(split(host, '[^a-z]+'), array({listed})) label")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule] | DataFrame, model: UrlModel, block_above: float = 0.5
+) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score``.
 
     The longest fitting rule decides; of equally long ones the one with the longer host, and then the one
-    that blocks. Without a rule, a page is blocked if its score is above ``block_above``. The rules
-    become one expression, which suits a hand-kept list of overrides.
+    that blocks. Without a rule, a page is blocked if its score is above ``block_above``. A sequence of rules
+    becomes one expression and shuffles nothing, which suits a hand-kept list. A table of rules may have any
+    length; :func:`rowferry.llm.url_lists.with_listed_rule` describes it.
 
     A null URL is judged as an empty one, and URLs of any length count whole. Repeated rows and null ids
     stay as they are, other columns are ignored, and an empty table gives no rows.
     """
-    by_rule = one_of("rule", (rule.name for rule in rules if rule.verdict == BLOCK))
-    return model.score(pages, "page_id").selectExpr("*", f"{_fitting_rule(rules)} AS rule").selectExpr(
+    scored = model.score(pages, "page_id")
+    if isinstance(rules, DataFrame):
+        ruled, by_rule = with_listed_rule(scored, rules), "blocks"
+    else:
+        ruled = scored.selectExpr("*", f"{_fitting_rule(rules)} AS rule")
+        by_rule = one_of("rule", (rule.name for rule in rules if rule.verdict == BLOCK))
+    return ruled.selectExpr(
         *("page_id", "host", "path", "rule"),
         f"IF(nvl2(rule, {by_rule}, score > {literal(block_above)}), '{BLOCK}', '{ALLOW}') AS verdict",
         "score",

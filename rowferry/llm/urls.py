@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import quoted
 
+ALLOW, BLOCK = "allow", "block"
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _QUERY = r"regexp_extract(url, '\\A[^?#]*[?]([^#]*)', 1)"
 
@@ -55,6 +57,11 @@ AFFIXES = {
 }
 
 
+def lower_cased(host: str) -> str:
+    """A host with A to Z in lower case, and all other letters as they are."""
+    return f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def with_host_and_path(pages: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, the ``url`` with null as empty, and its ``host`` and ``path``.
 
@@ -64,6 +71,6 @@ def with_host_and_path(pages: DataFrame, *kept: str) -> DataFrame:
     host = f"regexp_extract(url, '{_HOST_AND_PATH}', 1)"
     return pages.selectExpr(*quoted(kept), "coalesce(string(url), '') AS url").selectExpr(
         "*",
-        f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host",
+        f"{lower_cased(host)} AS host",
         f"regexp_extract(url, '{_HOST_AND_PATH}', 2) AS path",
     )

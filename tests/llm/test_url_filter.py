@@ -7,6 +7,8 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from rowferry.llm import selection, skew
 from rowferry.llm.boosting import Boosting, fit_forest
@@ -15,7 +17,8 @@ from rowferry.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_mod
 from rowferry.llm.urls import ENTROPY, LEXICAL_FEATURES, with_host_and_path
 from tests.helpers import bag, final_plan, table
 
-CLASHING = ("host", "path", "rule", "verdict", "score", "fold", "domain", "entropy", "salt")
+CLASHING = ("host", "path", "rule", "verdict", "score", "fold", "domain", "entropy", "salt", "address", "blocks")
+RULES = "verdict string, host string, path string"
 
 
 def pages(spark, rows):
@@ -113,6 +116,45 @@ def test_equally_long_rules_and_none(spark, untaught):
         UrlRule("deny", "test")
 
 
+@pytest.mark.parametrize("few_rows", [selection.FEW_ROWS, 0], ids=["broadcast", "salted"])
+def test_a_table_of_rules_equals_trying_every_rule_on_every_page(spark, untaught, monkeypatch, few_rows):
+    monkeypatch.setattr(selection, "FEW_ROWS", few_rows)
+    monkeypatch.setattr(skew, "SMALLEST_PIECE", 2)
+    chance = random.Random(4)
+
+    def address(depth):
+        host = ".".join(chance.choices(["a", "b", "ab", "ä", ""], k=chance.randint(1, depth)))
+        return host, "".join(chance.choices(["/", "/a", "/ab", "/🙂"], k=chance.randint(0, depth)))
+
+    def outcome(host, path):
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=(ALLOW, None))
+        return host, path, rule, verdict, 0.5
+
+    rules = [(chance.choice([ALLOW, BLOCK]), *address(2)) for _ in range(80)]
+    addresses = [*(address(4) for _ in range(400)), *[("x.a", "/a")] * 200, ("a." * 20_000 + "b", "/a" * 20_000)]
+    addresses += [("a.xb", "/a"), ("b.test", "")]
+    urls = [(number % 500, f"http://{host}{path}") for number, (host, path) in enumerate(addresses)]
+    expected = [(number % 500, *outcome(*one)) for number, one in enumerate(addresses)]
+    judged = judge_urls(pages(spark, [*urls, (None, None)]), table(spark, RULES, rules), untaught)
+    assert bag(judged) == bag([*expected, (None, *outcome("", ""))])
+    assert {(row[3] is None, row[4]) for row in expected} == {(True, ALLOW), (False, ALLOW), (False, BLOCK)}
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", final_plan(judged))
+
+
+def test_odd_rows_in_a_table_of_rules(spark, untaught):
+    def judged(urls, rules):
+        listed = table(spark, RULES, rules).selectExpr("*", "'extra' AS labels")
+        return bag(judge_urls(pages(spark, enumerate(urls)), listed, untaught).select("rule", "verdict"))
+
+    unusable = [(ALLOW, None, "/x"), (None, "a.test", "/x"), (ALLOW, "a.test/", "x"), (ALLOW, "a.tes", "t/x")]
+    assert judged(["http://a.test/x"], [(BLOCK, "A.Test", None), *unusable]) == bag([("a.test/", BLOCK)])
+    assert judged(["http://a.test/x"], []) == bag([(None, ALLOW)])
+    assert not judged([], [(BLOCK, "a.test", "/")])
+    with pytest.raises((PySparkException, Py4JJavaError), match="not deny"):
+        judged([], [("deny", "a.test", "/")])
+
+
 def test_features_by_hand_and_entropy_by_its_definition(spark):
     urls = ["http://a-b.c.test/12/34.x?p=1&&q#r&s", "", "aaaa", "ab🙂🙂", "x" + "yz" * 5000]
     parts = with_host_and_path(pages(spark, enumerate(urls)), "page_id")
