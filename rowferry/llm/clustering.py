@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.llm.batches import packed, unpacked
@@ -60,21 +60,43 @@ def cluster_vectors(
     """
     if min(k, dimensions, pivots) < 1:
         raise ValueError("k, dimensions and pivots must be at least 1")
-    spark = vectors.sparkSession
-    ship_library(spark)
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    usable = typed.where(f"size(vector) = {dimensions} AND forall(vector, x -> x IS NOT NULL)")
+    usable = _usable(vectors, dimensions)
     drawn = _first_by_hash(usable, max(k, _CANDIDATES_PER_PIVOT * pivots), seed)
     if not len(drawn):
-        return Clustering(small_table(spark, _ASSIGNMENTS, []), small_table(spark, _CLUSTERS, []), 0, 0)
+        return _no_clusters(vectors.sparkSession)
+    return _refined(usable, drawn[:k], Pivots.far_apart(drawn, pivots), rounds)
+
+
+def assign_vectors(vectors: DataFrame, clusters: DataFrame, *, rounds: int = 0, pivots: int = 8) -> Clustering:
+    """Put vectors in the ``clusters`` of an earlier :class:`Clustering`, which may have been stored meanwhile.
+
+    With ``rounds``, the centroids first move on from there, so a long clustering can be continued. Odd
+    vectors, ties and repeats are treated as by :func:`cluster_vectors`. Without vectors, every cluster is
+    empty; without clusters, no vector is assigned.
+    """
+    centroids = np.array([row.centroid for row in clusters.orderBy("cluster").collect()], np.int64)
+    if not len(centroids):
+        return _no_clusters(vectors.sparkSession)
+    return _refined(_usable(vectors, centroids.shape[1]), centroids, Pivots.far_apart(centroids, pivots), rounds)
+
+
+def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    return typed.where(f"size(vector) = {dimensions} AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _no_clusters(spark: SparkSession) -> Clustering:
+    return Clustering(small_table(spark, _ASSIGNMENTS, []), small_table(spark, _CLUSTERS, []), 0, 0)
+
 
-    fixed = Pivots.far_apart(drawn, pivots)
-    points, centroids = stage(_with_pivot_distances(usable, fixed)).rows, drawn[:k]
+def _refined(vectors: DataFrame, centroids: np.ndarray, pivots: Pivots, rounds: int) -> Clustering:
+    ship_library(vectors.sparkSession)
+    points = stage(_with_pivot_distances(vectors, pivots)).rows
     for _ in range(rounds):
-        centroids, before = _means(points, CentroidSearch(centroids, fixed)), centroids
+        centroids, before = _means(points, CentroidSearch(centroids, pivots)), centroids
         if np.array_equal(centroids, before):
             break
-    return _assigned(points, CentroidSearch(centroids, fixed))
+    return _assigned(points, CentroidSearch(centroids, pivots))
 
 
 def _first_by_hash(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
@@ -127,7 +149,7 @@ def _assigned(points: DataFrame, search: CentroidSearch) -> Clustering:
                 }
             )
 
-    assigned = stage(points.mapInArrow(assign, f"{_ASSIGNMENTS}, checked long"), checked="sum(checked)")
+    assigned = stage(points.mapInArrow(assign, f"{_ASSIGNMENTS}, checked long"), checked="nvl(sum(checked), 0)")
     inertia = f"bigint(least(sum(CAST(distance AS decimal(28))), {_LARGEST_LONG}))"
     totals = aggregate(assigned.rows, ["cluster"], size="count(1)", cluster_inertia=inertia)
     filled = {row.cluster: row.asDict() for row in totals.collect()}

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowferry.llm.clustering import cluster_vectors
+from rowferry.llm.clustering import assign_vectors, cluster_vectors
 from rowferry.llm.pivots import CentroidSearch, Pivots
 from rowferry.llm.queries import embedding_clusters
 from tests.helpers import bag, table
@@ -61,6 +61,23 @@ def test_sample_embeddings(spark, corpus_dir):
     assert bag(embedding_clusters(spark, corpus_dir)) == bag(expected)
 
 
+def test_stored_clusters_take_new_vectors_and_can_be_refined_further(spark, tmp_path):
+    chance, schema = random.Random(6), "vec_id long, vector array<long>"
+    rows = [(n, [chance.randint(-50, 50) for _ in range(3)]) for n in range(300)]
+    known, new = rows[:200], rows[200:]
+    clustered(spark, known, 5, 3, rounds=1).clusters.write.parquet(str(tmp_path / "clusters"))
+    stored, centroids = spark.read.parquet(str(tmp_path / "clusters")), lloyd(known, 5, 1, seed=0)[0]
+
+    nearest = [(n, *min((squared(v, c), number) for number, c in enumerate(centroids))[::-1]) for n, v in new]
+    assert bag(assign_vectors(table(spark, schema, [*new, (1, None), (2, [1])]), stored).assignments) == bag(nearest)
+    continued = assign_vectors(table(spark, schema, known), stored, rounds=2)
+    assert bag(continued.assignments) == bag(lloyd(known, 5, 3, seed=0)[1])
+
+    idle = assign_vectors(table(spark, schema, []), stored, rounds=1)
+    assert bag(idle.clusters.select("centroid", "size")) == bag((c, 0) for c in centroids) and idle.checked == 0
+    assert assign_vectors(table(spark, schema, new), stored.limit(0)).assignments.isEmpty()
+
+
 def test_unusable_embeddings_take_no_part(spark, tmp_path):
     rows = [(1, [-0.0001] * 64), (2, None), (3, []), (4, [0.5] * 63), (5, [0.5] * 100_000)]
     rows += [(6 + n, [odd] + [0.5] * 63) for n, odd in enumerate((None, math.nan, math.inf, -math.inf))]
