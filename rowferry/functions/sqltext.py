@@ -6,6 +6,9 @@ Quotes in comments and comment marks in literals therefore mean nothing. All rep
 possessive or atomic, so a walk needs no stack however long the script is.
 
 Patterns ignore ASCII case, and in them ``\\b`` is the edge of an ASCII word.
+
+If every match begins a word with one of some ``initials``, the walk leaps from one such letter to the
+next. They are read from a pattern that opens with keywords, and can be stated for any other.
 """
 
 import re
@@ -21,15 +24,21 @@ WHITE_SPACE = " \t\n\v\f\r"
 # Doubled quotes stay inside a literal. An unclosed literal or comment runs to the end.
 LITERAL = r"""(?:'[^']*+'?+)++|(?:"[^"]*+"?+)++"""
 COMMENT = r"--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+"
-ANY_TEXT = rf"(?>\w++|\s++|{LITERAL}|{COMMENT}|(?s:.))*?"
+_STEP = rf"\w++|\s++|{LITERAL}|{COMMENT}|(?s:.)"
+ANY_TEXT = rf"(?>{_STEP})*?"
 REST_OF_STATEMENT = rf"""(?>[^;'"/-]++|{LITERAL}|{COMMENT}|[/-])*+;"""
 
-_PASSED = rf"\G({ANY_TEXT})"
+_PLAIN_CODE = r"""[^'"/-]++"""
+_TIDY_CODE = r"""(?:[^\s'"/-]++|[ \n](?=\S))++"""
 _ALL_CLOSED = r"""\A(?>[^'"/-]++|(?:'[^']*+')++(?!')|(?:"[^"]*+")++(?!")|--[^\r\n]*+|/\*(?s:.*?)\*/|/(?!\*)|-)*+"""
 _WORD_EDGE = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
 _ESCAPE = re.compile(r"\\(.)", re.DOTALL)
 _KEYWORD = r"[A-Za-z]\w(?:\w|\\s\+*)*"
 _KEYWORDS = re.compile(rf"({_KEYWORD})|\((?:\?:)?({_KEYWORD}(?:\|{_KEYWORD})*)\)(?![?*{{])", re.ASCII)
+_REQUIRED_LETTERS = re.compile(r"\w+(?![?*{])", re.ASCII)
+_OPENING_EDGE = re.compile(r"\(*\\b")
+_ESCAPE_OR_CLASS = re.compile(r"\\[^Qc]|\[(?!\^\])(?:\\[^Qc]|[^\[\]\\])+\]")
+_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
 _REPLACEMENT_PART = re.compile(r"\\(.)|[$\d\\]", re.DOTALL)
 
 
@@ -41,21 +50,40 @@ def word_pattern(pattern: str, groups_before: int = 0) -> str:
             return rf"(?:\{int(escape[1]) + groups_before})"
         if escape[1] != "b":
             return escape[0]
-        if keywords := _KEYWORDS.match(pattern, escape.end()):
+        if initials := _initials(_keywords_at(pattern, escape.end())):
             # One look at the initial rules out most places, and costs far less than the test for an edge.
-            initials = sorted({keyword[0] for keyword in (keywords[1] or keywords[2]).split("|")})
-            return rf"(?=[{''.join(initials)}])(?<!\w)"
+            return rf"(?=[{initials}])(?<!\w)"
         return _WORD_EDGE
 
     return f"(?i:{_ESCAPE.sub(translated, pattern)})"
 
 
-def find_in_code(text: Column, pattern: str | Column, group: int = 0) -> Column:
+def opening_keywords(pattern: str) -> list[str]:
+    """Upper-case texts with one of which every match begins a word, if the pattern plainly shows them; else none."""
+    if not (edge := _OPENING_EDGE.match(pattern)):
+        return []
+    rest = _ESCAPE_OR_CLASS.sub("_", pattern[edge.end() :])
+    if re.search(r"[\[\]\\#]", rest):
+        return []
+    while _INNERMOST_GROUP.search(rest):
+        rest = _INNERMOST_GROUP.sub("_", rest)
+    # An alternative or an optional group that is left over offers a way around the keywords.
+    return [] if re.search(r"\||\)[?*{]", rest) else _keywords_at(pattern, edge.end())
+
+
+def may_match(upper_text: str, pattern: str) -> str:
+    """SQL that cheaply rules out most upper-case texts in which a pattern has no match, and never one with a match."""
+    tests = " OR ".join(f"contains({upper_text}, '{keyword}')" for keyword in opening_keywords(pattern))
+    return f"({tests or 'true'})"
+
+
+def find_in_code(text: Column, pattern: str | Column, group: int = 0, initials: str = "") -> Column:
     """The array of all matches that begin in code, or of one group of each."""
-    return F.regexp_extract_all(text, F.concat(F.lit(f"{_PASSED}("), _in_java(pattern, 2), F.lit(")")), group + 2)
+    walk = F.concat(F.lit(f"{_walk_up_to(pattern, initials)}("), _in_java(pattern, 2), F.lit(")"))
+    return F.regexp_extract_all(text, walk, group + 2)
 
 
-def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Column:
+def replace_in_code(text: Column, pattern: str | Column, replacement: str, initials: str = "") -> Column:
     """Replace the matches that begin in code; ``\\1`` is a group and ``\\n`` a line break.
 
     A pattern given as a Column may differ from row to row, and is plain Java syntax.
@@ -68,13 +96,15 @@ def replace_in_code(text: Column, pattern: str | Column, replacement: str) -> Co
             return f"${int(part[1]) + 1}"
         return "\n" if part[1] == "n" else part[0]
 
-    walk = F.concat(F.lit(_PASSED), _in_java(pattern, 1))
+    walk = F.concat(F.lit(_walk_up_to(pattern, initials)), _in_java(pattern, 1))
     return F.regexp_replace(text, walk, "$1" + _REPLACEMENT_PART.sub(translated, replacement))
 
 
-def transform_in_code(text: Column, pattern: str | Column, rewrite: Callable[[Column], Column]) -> Column:
+def transform_in_code(
+    text: Column, pattern: str | Column, rewrite: Callable[[Column], Column], initials: str = ""
+) -> Column:
     """Replace each match that begins in code by a function of the matched text."""
-    walk = F.concat(F.lit(f"{_PASSED}(?:("), _in_java(pattern, 2), F.lit(r")|\z)"))
+    walk = F.concat(F.lit(f"{_walk_up_to(pattern, initials)}(?:("), _in_java(pattern, 2), F.lit(r")|\z)"))
 
     def rewritten(whole: Column) -> Column:
         pieces = F.zip_with(
@@ -90,9 +120,9 @@ def transform_in_code(text: Column, pattern: str | Column, rewrite: Callable[[Co
 
 def normalize(text: Column) -> Column:
     """Drop comments, and shrink each run of white space in code to one line break or space."""
-    text = replace_in_code(text, COMMENT, " ")
-    text = replace_in_code(text, r"\A\s++|\s++\z|(?=\s\s)[^\S\n]*+(\n)\s*+", r"\1")
-    return replace_in_code(text, r"(?! \S)[^\S\n]++", " ")
+    text = F.regexp_replace(text, f"{_walk(_PLAIN_CODE)}(?:{COMMENT})", "$1 ")
+    text = F.regexp_replace(text, rf"{_walk(_TIDY_CODE)}(?:\A\s++|\s++\z|(?=\s\s)[^\S\n]*+(\n)\s*+)", "$1$2")
+    return F.regexp_replace(text, rf"{_walk(_TIDY_CODE)}(?! \S)[^\S\n]++", "$1 ")
 
 
 def opening_marks(text: Column) -> Column:
@@ -172,6 +202,28 @@ def edited_with_notes(
     return F.struct(*(F.coalesce(outcome[name], {"text": text, **defaults}[name]).alias(name) for name in fields))
 
 
+def _walk(*leaps: str) -> str:
+    """A group of the text from one match to the next. ``leaps`` are stretches of code in which none begins."""
+    return rf"\G((?>{'|'.join([*leaps, _STEP])})*?)"
+
+
+def _walk_up_to(pattern: str | Column, initials: str) -> str:
+    if not initials and isinstance(pattern, str):
+        initials = _initials(opening_keywords(pattern))
+    return _walk(rf"""[^{initials}{initials.swapcase()}'"/-]++(?:(?<=\w)\w++)?+""") if initials else _walk()
+
+
+def _keywords_at(pattern: str, place: int) -> list[str]:
+    if not (keywords := _KEYWORDS.match(pattern, place)):
+        return []
+    choices = keywords[2].split("|") if keywords[2] else [pattern[place:]]
+    return [_REQUIRED_LETTERS.match(choice)[0].upper() for choice in choices]
+
+
+def _initials(keywords: list[str]) -> str:
+    return "".join(sorted({keyword[0] for keyword in keywords}))
+
+
 def _in_java(pattern: str | Column, groups_before: int) -> Column:
     if isinstance(pattern, str):
         return F.lit(word_pattern(pattern, groups_before))
