@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import quote
-from rowferry.operators.joins import Keys
+from rowferry.operators.joins import Keys, narrowed_to
 from rowferry.session import would_broadcast
 from rowferry.sources.scratch import Staged, stage
 
@@ -76,6 +76,11 @@ def likely_partners(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     return KeyFilter.of(Staged(keys, {"row_count": keys.count()}), list(on)).passed(rows)
 
 
+def partners(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly those :func:`likely_partners` that have the key of some change; null equals null."""
+    return narrowed_to(likely_partners(rows, changes, keys), changes, keys)
+
+
 def _marks(rows: DataFrame, types: dict[str, str], blocks: int) -> tuple[Column, dict[str, Column]]:
     """A key's block, and by the name of each word the bit that it sets there."""
     own_types = dict(rows.dtypes)

@@ -10,6 +10,7 @@ from rowferry.operators.chains import trace_roots
 from rowferry.operators.grouping import first_per_key
 from rowferry.operators.history import OPENS
 from rowferry.operators.joins import blanks_for_nulls, join_blank_safe, lookup, narrowed_to, without_stored
+from rowferry.operators.key_filters import partners
 from rowferry.operators.merges import above_mark
 from rowferry.operators.rows import union_all, union_tagged
 from rowferry.plans import filings
@@ -46,7 +47,7 @@ def name_report_details(
             known = tables.read(DETAIL_NAMES).where(is_recent).select(*DETAIL)
             unnamed = _STORED.waiting(tables).selectExpr(*_LINKS, "false AS is_new")
             pending = stage(without_stored(pending, known, DETAIL).unionByName(unnamed)).rows
-            sources = [narrowed_to(rows, pending, ["batch_id", "body_id"]) for rows in sources]
+            sources = [partners(rows, pending, ["batch_id", "body_id"]) for rows in sources]
             earlier.append(_STORED.settled(tables))
 
         direct = stage(join_blank_safe(pending, _filer_names(*sources), BODY, SENDER)).rows

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rowferry.functions.fragments import listed, literal
+from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import ENDING, open_versions
-from rowferry.operators.joins import without_stored
-from rowferry.operators.key_filters import likely_partners
+from rowferry.operators.joins import lookup, without_stored
+from rowferry.operators.key_filters import likely_partners, partners
 from rowferry.sources.layouts import BY_BATCH, Layout
 from rowferry.sources.scratch import stage
 from rowferry.sources.warehouse import Transaction, Written
@@ -41,6 +42,12 @@ class HistoryTable:
         """The ``batch_id``, key and ``valid_to`` of the versions that have ended."""
         return tables.read(f"{self.name}_ends")
 
+    def with_labels(self, tables: Transaction, versions: DataFrame) -> DataFrame:
+        """Add their labels to some staged versions. Unlike the view, this shuffles few labels of other versions."""
+        key = ["batch_id", *self.key]
+        given = partners(tables.read(f"{self.name}_labels"), versions, key)
+        return lookup(versions, aggregate(given, key, **{name: f"max({name})" for name in self.labels}), key)
+
     def add_versions(self, tables: Transaction, versions: DataFrame) -> Written:
         """Store versions as open ones. The history is created if it is missing."""
         versions = versions.drop(*ENDING, *self.labels)
@@ -62,9 +69,9 @@ class HistoryTable:
         earlier = ends.where(f"batch_id >= {literal(proposed.metrics['oldest'])}")
         return self.add_ends(tables, without_stored(proposed.rows, likely_partners(earlier, proposed.rows, key), key))
 
-    def add_labels(self, tables: Transaction, versions: DataFrame) -> None:
+    def add_labels(self, tables: Transaction, versions: DataFrame) -> Written:
         """Store the labels of some versions. A label that is filled must never be given another value."""
-        self._append(tables, "labels", versions.select("batch_id", *self.key, *self.labels), "updated")
+        return self._append(tables, "labels", versions.select("batch_id", *self.key, *self.labels), "updated")
 
     def _append(self, tables: Transaction, part: str, rows: DataFrame, counted_as: str) -> Written:
         written = tables.append(f"{self.name}_{part}", rows)

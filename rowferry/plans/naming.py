@@ -1,10 +1,13 @@
 """Give every report a ``name_key`` that stays the same however its entity is spelled later.
 
-After a first run, the jobs look only at the unnamed reports and at those that bear on them. Names are
-appended to the narrow table of labels beside the entity history, whose versions stay as they are.
+After a first run, the jobs look only at new reports, at those left unnamed, and at those that bear on them.
+The rest of the history is scanned for these, but neither staged nor shuffled. Names are appended to the
+narrow table of labels beside the entity history, whose versions stay as they are.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 from rowferry.operators.chains import propagate_chain
 from rowferry.operators.grouping import aggregate
 from rowferry.operators.history import open_versions
-from rowferry.operators.joins import blanks_for_nulls, lookup, narrowed_to
+from rowferry.operators.joins import blanks_for_nulls, lookup
+from rowferry.operators.key_filters import partners
 from rowferry.operators.merges import above_mark
+from rowferry.operators.rows import union_distinct
 from rowferry.operators.windows import disambiguate_names, inherit_name
 from rowferry.plans.filings import (
     DOMESTIC,
@@ -29,52 +34,55 @@ from rowferry.plans.filings import (
     first_names,
 )
 from rowferry.sources.run_control import logged_job
-from rowferry.sources.scratch import stage
+from rowferry.sources.scratch import Staged, stage
 from rowferry.sources.warehouse import Transaction, Warehouse
 
 FOREIGN_REPORTS = f"{FOREIGN} AND {REPORTS_DATA}"
 DOMESTIC_REPORTS = f"{DOMESTIC} AND op_type = 'I'"
 FILING = ["batch_id", "body_id", "entity_tin"]
+UNNAMED_FOREIGN, UNNAMED_DOMESTIC = "unnamed_foreign_reports", "unnamed_domestic_reports"
 
 _ENTITY_HISTORY = HISTORIES[ENTITIES]
 _DOCUMENT = ["seq_id", "country", "sender_id", "doc_type", "doc_ref", "corr_doc_ref", "report_period", "valid_from"]
+_LEADS = ["entity_tin", "corr_doc_ref"]
 _BOTH_NAMES = f"struct({', '.join(NAME_COLUMNS)})"
 
 
 def name_foreign_reports(
     warehouse: Warehouse, filings: Filings, run_id: str, last_good_batch: int | None = None
 ) -> None:
-    """Write :func:`foreign_name_keys` to the stored entity history."""
+    """Write :func:`foreign_name_keys` to the stored entity history, and list the ``unnamed_foreign_reports``."""
     with filings.job(warehouse, run_id, "name_foreign_reports", FOREIGN, last_good_batch) as tables:
-        documents, names = _to_be_named(tables, filings, FOREIGN_REPORTS, last_good_batch)
-        if last_good_batch is not None:
-            unnamed = documents.where("name_key IS NULL")
-            corrected = unnamed.selectExpr("corr_doc_ref AS doc_ref")
-            same_entity = narrowed_to(documents, unnamed, ["entity_tin"])
-            related = same_entity.union(narrowed_to(documents, corrected, ["doc_ref"]))
-            documents = stage(related.distinct()).rows
-        _store_names(tables, documents, foreign_name_keys(documents, names))
+        run = _Run(tables, FOREIGN_REPORTS, UNNAMED_FOREIGN, last_good_batch)
+        documents = run.documents(with_corrected=True)
+        run.store(documents, foreign_name_keys(documents.rows, run.new_names(filings)))
 
 
 def name_domestic_reports(
     warehouse: Warehouse, filings: Filings, run_id: str, last_good_batch: int | None = None
 ) -> None:
-    """Write :func:`domestic_name_keys` to the stored entity history."""
+    """Write :func:`domestic_name_keys` to the stored entity history, and list the ``unnamed_domestic_reports``."""
     with filings.job(warehouse, run_id, "name_domestic_reports", DOMESTIC, last_good_batch) as tables:
-        documents, names = _to_be_named(tables, filings, DOMESTIC_REPORTS, last_good_batch)
-        if last_good_batch is not None:
-            documents = narrowed_to(documents, documents.where("name_key IS NULL"), ["entity_tin"])
-        _store_names(tables, documents, domestic_name_keys(documents, names))
+        run = _Run(tables, DOMESTIC_REPORTS, UNNAMED_DOMESTIC, last_good_batch)
+        documents = run.documents(with_corrected=False)
+        run.store(documents, domestic_name_keys(documents.rows, run.new_names(filings)))
 
 
 def register_reports(warehouse: Warehouse, documents: DataFrame, run_id: str) -> None:
-    """Store entity documents unnamed, for naming them without running the whole history load."""
+    """Store entity documents unnamed, for naming them without running the whole history load.
+
+    If some belong to batches that were named before, the next naming goes back to those.
+    """
     unnamed = documents.distinct()
     with logged_job(warehouse, run_id, "register_reports", _ENTITY_HISTORY.name) as job:
         if job.tables.exists(_ENTITY_HISTORY.name):
             known = _ENTITY_HISTORY.versions(job.tables).select("seq_id")
             unnamed = lookup(unnamed, known, ["seq_id"], "anti", unique=True)
-        _ENTITY_HISTORY.add_versions(job.tables, open_versions(unnamed))
+        added = _ENTITY_HISTORY.add_versions(job.tables, open_versions(unnamed))
+        noted = [name for name in (UNNAMED_FOREIGN, UNNAMED_DOMESTIC) if warehouse.note(name) is not None]
+        if noted and added.metrics["row_count"]:
+            oldest = added.rows.selectExpr("bigint(min(batch_id))").first()[0]
+            job.tables.notes |= {name: min(warehouse.note(name), oldest - 1) for name in noted}
 
 
 def foreign_name_keys(documents: DataFrame, names: DataFrame) -> DataFrame:
@@ -139,16 +147,51 @@ def _with_own_names(documents: DataFrame, names: DataFrame) -> DataFrame:
     return listed.withColumn("own_name", F.coalesce("own_name", "first_name")).drop("first_name")
 
 
-def _to_be_named(
-    tables: Transaction, filings: Filings, reports: str, last_good_batch: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """What naming needs of the stored reports, and the names that earlier runs have not yet copied into them."""
-    new_names = filings.table(NAMES).where(above_mark("batch_id", last_good_batch))
-    documents = tables.read(_ENTITY_HISTORY.name).where(reports).select(*FILING, *_DOCUMENT, *NAME_COLUMNS)
-    return stage(documents).rows, new_names
+@dataclass(frozen=True)
+class _Run:
+    """One naming of the stored versions that meet the SQL condition ``reports``.
 
+    It lists those that it cannot name in the table ``unnamed``, and under the same name notes the highest
+    batch that it has seen. The next run starts from these two.
+    """
 
-def _store_names(tables: Transaction, documents: DataFrame, named: DataFrame) -> None:
-    names = named.selectExpr("seq_id", f"{_BOTH_NAMES} AS new_names")
-    changed = lookup(documents, names, ["seq_id"], "inner", where=f"new_names != {_BOTH_NAMES}", unique=True)
-    _ENTITY_HISTORY.add_labels(tables, changed.select("batch_id", "seq_id", "new_names.*"))
+    tables: Transaction
+    reports: str
+    unnamed: str
+    last_good_batch: int | None
+
+    @cached_property
+    def mark(self) -> int | None:
+        """The batch up to which every report is either named or listed, if one is known."""
+        marks = self.last_good_batch, self.tables.warehouse.note(self.unnamed)
+        return None if None in marks else min(marks)
+
+    def new_names(self, filings: Filings) -> DataFrame:
+        """The names that earlier runs have not yet copied into their reports."""
+        return filings.table(NAMES).where(above_mark("batch_id", self.mark))
+
+    def documents(self, with_corrected: bool) -> Staged:
+        """What naming needs of the new and listed reports, of their entities' others, and of those they correct."""
+        if self.mark is None:
+            documents = self.tables.read(_ENTITY_HISTORY.name).where(self.reports)
+        else:
+            documents = _ENTITY_HISTORY.with_labels(self.tables, stage(self._related(with_corrected)).rows)
+        return stage(documents.select(*FILING, *_DOCUMENT, *NAME_COLUMNS), highest="bigint(max(batch_id))")
+
+    def store(self, documents: Staged, named: DataFrame) -> None:
+        """Append the names that are new, and leave the list and the mark for the next run."""
+        names = named.selectExpr("seq_id", f"{_BOTH_NAMES} AS new_names")
+        changed = lookup(documents.rows, names, ["seq_id"], "inner", where=f"new_names != {_BOTH_NAMES}", unique=True)
+        labels = _ENTITY_HISTORY.add_labels(self.tables, changed.select("batch_id", "seq_id", "new_names.*")).rows
+        tried = documents.rows.where("name_key IS NULL").select("batch_id", "seq_id", *_LEADS)
+        self.tables.replace(self.unnamed, lookup(tried, labels.where("name_key IS NOT NULL"), ["seq_id"], "anti"))
+        # Run control counts changes to the history, and the list is none.
+        del self.tables.counts[self.unnamed]
+        self.tables.notes[self.unnamed] = max({self.mark, documents.metrics["highest"]} - {None}, default=None)
+
+    def _related(self, with_corrected: bool) -> DataFrame:
+        versions = _ENTITY_HISTORY.versions(self.tables).where(self.reports).select(*FILING, *_DOCUMENT)
+        pending = [versions.where(above_mark("batch_id", self.mark)), self.tables.read(self.unnamed)]
+        leads = stage(union_distinct(pending, _LEADS).withColumnRenamed("corr_doc_ref", "doc_ref")).rows
+        ties = ["entity_tin", "doc_ref"] if with_corrected else ["entity_tin"]
+        return union_distinct([partners(versions, leads, [tie]) for tie in ties], versions.columns)

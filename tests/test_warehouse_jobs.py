@@ -156,6 +156,54 @@ def test_naming_only_related_foreign_reports_misses_nothing(warehouse, early, ev
     assert bag(warehouse.read(history).select(*expected.columns)) == bag(expected)
 
 
+def test_reports_registered_after_their_batch_was_named_are_named_too(warehouse, everything):
+    reports = everything.documents(ENTITIES, naming.DOMESTIC_REPORTS)
+    naming.register_reports(warehouse, reports.where("batch_id > 1"), "r1")
+    naming.name_domestic_reports(warehouse, everything, "r1")
+    naming.register_reports(warehouse, reports, "r2")
+    expected = naming.domestic_name_keys(warehouse.read(HISTORY_TABLES[ENTITIES]), everything.table(NAMES))
+    naming.name_domestic_reports(warehouse, everything, "r2", last_good_batch=1000)
+
+    named = warehouse.read(HISTORY_TABLES[ENTITIES])
+    assert bag(named.select(*expected.columns)) == bag(expected)
+    assert not named.where("batch_id <= 1 AND own_name IS NOT NULL").isEmpty()
+    listed = warehouse.read(naming.UNNAMED_DOMESTIC)
+    assert bag(listed) == bag(named.where("name_key IS NULL").select(*listed.columns))
+
+
+def test_a_second_naming_moves_few_stored_reports_and_names_one_that_waited(spark, tmp_path, warehouse):
+    # Report 1 corrects the nameless report 0, which corrects a document that is registered only later.
+    reports = spark.range(50_003).selectExpr(
+        *("id AS seq_id", "id AS body_id", "string(id) AS entity_tin", "'DE' AS country", "'' AS sender_id"),
+        "CASE WHEN id > 50000 THEN 3L WHEN id IN (0, 1, 50000) THEN 2L ELSE 1L END AS batch_id",
+        "IF(id IN (0, 1, 50001), 'OECD2', 'OECD1') AS doc_type",
+        "string(id) AS doc_ref",
+        "CASE id WHEN 0 THEN '50000' WHEN 1 THEN '0' WHEN 50001 THEN '7' END AS corr_doc_ref",
+        *("DATE '2020-12-31' AS report_period", "TIMESTAMP_NTZ '2021-01-01' AS received_at"),
+    )
+    names = reports.where("doc_type = 'OECD1'").selectExpr("*", "1 AS name_no", "'N' || seq_id AS name")
+    names.write.parquet(str(tmp_path / "staged/entity_names"))
+    reports.select("country", "batch_id").distinct().write.parquet(str(tmp_path / "staged/message_headers"))
+    staged = Staging(FileSource(spark, str(tmp_path / "staged")))
+
+    naming.register_reports(warehouse, reports.where("seq_id < 50000"), "r1")
+    naming.name_foreign_reports(warehouse, staged, "r1")
+    assert bag(warehouse.read(naming.UNNAMED_FOREIGN).select("seq_id")) == bag([(0,), (1,)])
+    naming.register_reports(warehouse, reports, "r2")
+
+    def moved(rows):
+        return [rows.count(), *shuffled_rows(rows, "seq_id")]
+
+    with session_settings(spark, NO_BROADCASTS), while_writing(moved) as counts:
+        naming.name_foreign_reports(warehouse, staged, "r2", last_good_batch=2)
+    assert 0 < max(counts) < 500
+    named = warehouse.read(HISTORY_TABLES[ENTITIES]).where("batch_id > 1").select("seq_id", "name_key")
+    assert dict(named.collect()) == {0: "N50000", 1: "N50000", 50000: "N50000", 50001: "N7", 50002: "N50002"}
+    assert warehouse.read(naming.UNNAMED_FOREIGN).isEmpty()
+    logged = successes(warehouse, run_id="r2", job_name="name_foreign_reports")
+    assert bag(logged.select("rows_inserted", "rows_updated", "rows_deleted")) == bag([(0, 5, 0)])
+
+
 def test_detail_names_in_two_runs_and_kept_afterwards(warehouse, early, everything, odd_dir):
     reports = f"({naming.FOREIGN_REPORTS}) OR ({naming.DOMESTIC_REPORTS})"
     naming.register_reports(warehouse, everything.documents(ENTITIES, reports), "r")
