@@ -1,8 +1,9 @@
 """Lloyd's k-means over a table of integer vectors, exact to the last digit.
 
-The vectors are stored once along with their distances to a few pivots. Every round scans that table,
-finds nearest centroids as described in :mod:`rowferry.llm.pivots`, and shuffles one sum per task,
-cluster and component. A cluster or a repeated vector may therefore hold any share of the rows.
+The vectors are stored once, in as few bytes as their components need, along with their distances to a
+few pivots. Every round scans that table, finds nearest centroids as described in
+:mod:`rowferry.llm.pivots`, and shuffles one sum per task, cluster and component. A cluster or a repeated
+vector may therefore hold any share of the rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -111,8 +112,8 @@ def _with_pivot_distances(vectors: DataFrame, pivots: Pivots) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, pivots.points.shape[1]):
             points = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-            columns = {"vector": _packed_rows(points), "cached": _packed_rows(pivots.distances_from(points))}
-            yield pa.record_batch({"vec_id": batch["vec_id"], **columns})
+            vector, cached = _packed_rows(_narrowed(points)), _packed_rows(pivots.distances_from(points))
+            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": vector, "cached": cached})
 
     return vectors.mapInArrow(measure, "vec_id long, vector binary, cached binary")
 
@@ -169,7 +170,7 @@ def _searched(
     batches: Iterable[pa.RecordBatch], search: CentroidSearch
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Nearest]]:
     for batch in _slices(batches, sum(search.centroids.shape)):
-        points = unpacked(batch["vector"], "<i8")[0].reshape(len(batch), -1)
+        points = _widened(batch["vector"], search.centroids.shape[1])
         cached = unpacked(batch["cached"], CACHE_TYPE)[0].reshape(len(batch), -1)
         yield batch, points, search.nearest(points, cached)
 
@@ -179,5 +180,20 @@ def _slices(batches: Iterable[pa.RecordBatch], values_per_row: int) -> Iterator[
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in the smallest signed type that holds all of it."""
+    lowest = min(int(matrix.min()), ~int(matrix.max()))
+    return matrix.astype(f"<i{np.min_scalar_type(lowest).itemsize}")
+
+
+def _widened(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Packed rows as one matrix of longs. They may come from slices that were narrowed to different types."""
+    content, offsets = unpacked(vectors)
+    widths = np.diff(offsets) // dimensions
+    firsts = np.flatnonzero(np.diff(widths, prepend=0))
+    runs = [run.view(f"<i{width}") for run, width in zip(np.split(content, offsets[firsts[1:]]), widths[firsts])]
+    return np.concatenate(runs, dtype=np.int64).reshape(-1, dimensions)
+
+
 def _packed_rows(matrix: np.ndarray) -> pa.Array:
     return packed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

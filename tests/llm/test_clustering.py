@@ -5,15 +5,17 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowferry.llm import clustering
 from rowferry.llm.clustering import assign_vectors, cluster_vectors
 from rowferry.llm.pivots import CentroidSearch, Pivots
 from rowferry.llm.queries import embedding_clusters
-from tests.helpers import bag, table
+from tests.helpers import bag, session_settings, table
 
 LARGEST = 2**63 - 1
 
@@ -108,6 +110,19 @@ def test_components_at_the_limits_of_a_long(spark):
     assert assert_equals_lloyd(spark, rows, 2, 2).inertia == LARGEST
 
 
+def test_slices_stored_in_different_widths_are_read_together(spark):
+    edges = [sign * 2**bits + step for bits in (7, 15, 31) for sign in (1, -1) for step in (-1, 0)]
+    rows = list(enumerate([edge, small] for edge in edges for small in range(5)))
+    matrix = np.array([vector for _, vector in rows])
+    stored = pa.concat_arrays([clustering._packed_rows(clustering._narrowed(part)) for part in np.split(matrix, 12)])
+    assert [len(vector) // 2 for vector in stored.to_pylist()[::5]] == [1, 2, 2, 1, 2, 4, 4, 2, 4, 8, 8, 4]
+    assert clustering._widened(stored[3:], 2).tolist() == matrix[3:].tolist()
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = cluster_vectors(table(spark, "vec_id long, vector array<long>", rows).coalesce(1), 4, 2, rounds=2)
+    assert bag(found.assignments) == bag(lloyd(rows, 4, 2, seed=0)[1])
+
+
 def test_bounds_spare_most_distances_among_separate_clusters(spark):
     chance = random.Random(4)
     centres = [[chance.randint(-5000, 5000) for _ in range(16)] for _ in range(12)]
