@@ -90,12 +90,35 @@ def fit_url_model(examples: DataFrame, settings: Boosting = Boosting()) -> UrlMo
     A null URL is empty, a row without a label is passed over, and repeated or contradicting rows all
     count. Other columns are ignored. Without examples, every score is one half.
     """
-    labelled = examples.selectExpr("url", "boolean(label) AS label").where("label IS NOT NULL")
-    described = stage(_described(labelled, "label").drop("host", "path")).rows
+    described = stage(_described(_labelled(examples), "label").drop("host", "path")).rows
     statistics = stage(_suffix_statistics(described))
     return UrlModel(fit_forest(_with_statistics(described, statistics), FEATURES, settings), statistics)
 
 
+def threshold_report(model: UrlModel, examples: DataFrame, steps: int = 20) -> DataFrame:
+    """For choosing ``block_above``: what each multiple of 1 / ``steps`` below 1 does to held-out examples.
+
+    Each row counts the URLs that are ``rightly_blocked``, ``wrongly_blocked`` and ``missed``, and gives the
+    ``precision`` and ``recall``, or null where there is nothing to divide by. Examples are taken as by
+    :func:`fit_url_model`; without any, all counts are zero. They are scored once and only counts are shuffled.
+    """
+    limits = [literal(step / steps) for step in range(steps)]
+    counts = {"unwanted": "count_if(label)"}
+    for step, limit in enumerate(limits):
+        counts[f"right{step}"] = f"count_if(score > {limit} AND label)"
+        counts[f"wrong{step}"] = f"count_if(score > {limit} AND NOT label)"
+    per_limit = as_rows(
+        {"block_above": limit, "rightly_blocked": f"right{step}", "wrongly_blocked": f"wrong{step}"}
+        for step, limit in enumerate(limits)
+    )
+    totals = aggregate(model.score(_labelled(examples), "label"), [], **counts)
+    return totals.selectExpr("unwanted", per_limit).selectExpr(
+        *("block_above", "rightly_blocked", "wrongly_blocked", "unwanted - rightly_blocked AS missed"),
+        "try_divide(rightly_blocked, rightly_blocked + wrongly_blocked) AS precision",
+        "try_divide(rightly_blocked, unwanted) AS recall",
+    )
+
+
 def labelled_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Every ``url``, with a ``label`` that is true if one of the words is a whole run of letters in its host.
 
@@ -142,6 +165,10 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> str:
     return f"coalesce({', '.join([*tries, 'string(NULL)'])})"
 
 
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr("url", "boolean(label) AS label").where("label IS NOT NULL")
+
+
 def _described(pages: DataFrame, *kept: str) -> DataFrame:
     """Each URL's lexical features, its ``fold``, and a hash of each affix."""
     return with_host_and_path(pages, *kept).selectExpr(

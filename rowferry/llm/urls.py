@@ -48,10 +48,13 @@ LEXICAL_FEATURES = {
     "entropy": f"int(8 * {ENTROPY} + 0.5)",
 }
 
+# Without a user, a port and a last dot, none of which may hide the record of a host's suffixes.
+_HOST_NAME = r"regexp_replace(substring_index(host, '@', -1), '[.]?+(?::[0-9]*+)?+\\z', '')"
+
 # The pieces of a URL for which a model counts how often they were blocked.
 AFFIXES = {
-    "top_level": "substring_index(host, '.', -1)",
-    "domain": "substring_index(host, '.', -2)",
+    "top_level": f"substring_index({_HOST_NAME}, '.', -1)",
+    "domain": f"substring_index({_HOST_NAME}, '.', -2)",
     "file_suffix": r"regexp_extract(path, '[.]([^./]*+)\\z', 1)",
     "first_folder": r"regexp_extract(path, '\\A/([^/]*+)/', 1)",
 }

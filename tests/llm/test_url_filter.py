@@ -13,8 +13,17 @@ from pyspark.errors import PySparkException
 from rowferry.llm import selection, skew
 from rowferry.llm.boosting import Boosting, fit_forest
 from rowferry.llm.queries import URL_RULES, url_verdicts
-from rowferry.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, fit_url_model, judge_urls, labelled_by_words
-from rowferry.llm.urls import ENTROPY, LEXICAL_FEATURES, with_host_and_path
+from rowferry.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlModel,
+    UrlRule,
+    fit_url_model,
+    judge_urls,
+    labelled_by_words,
+    threshold_report,
+)
+from rowferry.llm.urls import AFFIXES, ENTROPY, LEXICAL_FEATURES, with_host_and_path
 from tests.helpers import bag, final_plan, table
 
 CLASHING = ("host", "path", "rule", "verdict", "score", "fold", "domain", "entropy", "salt", "address", "blocks")
@@ -173,6 +182,27 @@ def test_held_out_accuracy(spark, model):
     assert sum((verdicts[number] == BLOCK) == label for number, _, label in held_out) >= 0.98 * len(held_out)
 
 
+def test_the_threshold_report_equals_counting_each_score(spark, model):
+    held_out = [(number, url, label != (number % 9 == 0)) for number, url, label in labelled_urls(1300)[1000:]]
+    examples = pages(spark, [*held_out, held_out[0], (None, None, True), (1, "http://a.invalid/", None)])
+    scored = model.score(examples, "label").select("label", "score").collect()
+    unwanted = sum(row.label is True for row in scored)
+
+    def outcome(limit):
+        blocked = Counter(label for label, score in scored if score > limit)
+        right, wrong = blocked[True], blocked[False]
+        return limit, right, wrong, unwanted - right, right / (right + wrong), right / unwanted
+
+    assert bag(threshold_report(model, examples, steps=4)) == bag(map(outcome, (0.0, 0.25, 0.5, 0.75)))
+    assert bag(threshold_report(model, pages(spark, []), steps=1)) == bag([(0.0, 0, 0, 0, None, None)])
+
+
+def test_a_user_a_port_or_a_last_dot_does_not_hide_a_suffix(spark):
+    hosts = ["a.b.invalid", "a.b.invalid.", "b.invalid:8080", "b.invalid.:", "good.test:1@b.invalid:443"]
+    parts = with_host_and_path(pages(spark, [(1, f"http://{host}/") for host in hosts]))
+    assert bag(parts.selectExpr(AFFIXES["top_level"], AFFIXES["domain"])) == {("invalid", "b.invalid"): len(hosts)}
+
+
 def test_a_label_does_not_leak_through_the_statistics_of_its_own_domain(spark):
     chance = random.Random(5)
     rows = [(n, f"http://{''.join(chance.sample('abcdfgijk', 9))}.test/", chance.random() < 0.5) for n in range(400)]
