@@ -1,12 +1,14 @@
 """How document filters interact: what each removes in every order, and what that costs.
 
 Which filters a document fails is one bit mask. All reports follow from how many documents of a part
-have each mask, so the corpus is reduced to at most 32 counts per part before any order is considered.
+have each mask, so five filters reduce the corpus to at most 32 counts per part before any order is considered.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +21,38 @@ from rowferry.sources.scratch import stage
 
 FILTERS = "ABCDE"
 
+_MOST_FILTERS = 20
+
 
 @dataclass(frozen=True)
 class Limits:
-    """When a text fails the filters A to D. It fails E if a document with a smaller id has the same text."""
+    """When a text fails the filters A to D. It fails E if a document with a smaller id has the same text.
+
+    It fails F, G and so on if its row meets the SQL conditions in ``more``; a null outcome is a pass.
+    """
 
     least_words: int = 200
     least_distinct_percent: int = 50
     most_capitals_percent: int = 2
     forbidden: str = "[#$%&*|]"
+    more: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if len(FILTERS) + len(self.more) > _MOST_FILTERS:
+            raise ValueError(f"the orders of more than {_MOST_FILTERS} filters cannot be counted in 64 bits")
+
+    @property
+    def filters(self) -> str:
+        """The letters of all filters."""
+        return ascii_uppercase[: len(FILTERS) + len(self.more)]
 
 
 def audit_filters(
-    documents: DataFrame, labels: DataFrame, part: str = "source", limits: Limits = Limits()
+    documents: DataFrame,
+    labels: DataFrame,
+    part: str = "source",
+    limits: Limits = Limits(),
+    orders: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`order_report` for the :func:`failed_filters` of all documents, by the values of the column ``part``.
 
@@ -47,7 +68,7 @@ def audit_filters(
         documents="sum(documents)",
         **{name: f"sum(IF({name}, documents, 0))" for name in ("good", "toxic")},
     )
-    return order_report(patterns, FILTERS)
+    return order_report(patterns, limits.filters, orders)
 
 
 def failed_filters(documents: DataFrame, part: str = "source", limits: Limits = Limits()) -> DataFrame:
@@ -64,6 +85,7 @@ def failed_filters(documents: DataFrame, part: str = "source", limits: Limits =
         F.col("doc_id").cast("long"),
         F.coalesce(documents[part].cast("string"), F.lit("")).alias("part"),
         F.coalesce("text", F.lit("")).alias("text"),
+        F.expr(_mask(limits.more, len(FILTERS))).alias("more_fails"),
     )
     capitals = "octet_length(regexp_replace(text, '[^A-Z]+', ''))"
     described = texts.selectExpr(
@@ -82,25 +104,30 @@ def failed_filters(documents: DataFrame, part: str = "source", limits: Limits =
         "has_forbidden",
         "doc_id > first_id",
     )
-    mask = " + ".join(f"IF({failure}, {1 << place}, 0)" for place, failure in enumerate(failures))
     flagged = SkewedKey(rows, "digest").join(rows, stage(copied.drop("last_id")), "left")
-    return flagged.selectExpr("doc_id", "part", f"{mask} AS fails")
+    return flagged.selectExpr("doc_id", "part", f"{_mask(failures)} + more_fails AS fails")
 
 
-def order_report(patterns: DataFrame, filters: str) -> DataFrame:
+def order_report(patterns: DataFrame, filters: str, orders: Sequence[str] = ()) -> DataFrame:
     """One row per ``part``, ``filter_order`` and ``step``, zeros included.
 
+    Without ``orders``, all permutations are reported. A given order may leave filters out.
+
     ``patterns`` has one row per ``part`` and mask ``fails``, with its ``documents`` and how many of them
     are ``good`` and ``toxic``. The mask's bits stand for the letters of ``filters``, lowest first.
 
     ``kept`` counts the documents left after a step and ``removed`` those that it takes, among them
     ``good_lost`` and ``toxic_lost``. ``redundant`` ones fail the step's filter but went earlier, and
-    ``unique_fails`` fail no other. ``shapley`` sums the filter's removals over all orders.
+    ``unique_fails`` fail no other. ``shapley`` sums the filter's removals over all permutations, reported
+    or not, so the documents of a part times the number of permutations must fit 64 bits.
     """
+    for order in orders:
+        if not 0 < len(order) == len(set(order) & set(filters)):
+            raise ValueError(f"an order must name some of the filters {filters} once each, not {order!r}")
     bits = {name: 1 << place for place, name in enumerate(filters)}
     steps = ", ".join(
         f"('{order}', {step + 1}, {bits[name]}, {sum(map(bits.get, order[:step]))})"
-        for order in map("".join, permutations(filters))
+        for order in dict.fromkeys(orders) or map("".join, permutations(filters))
         for step, name in enumerate(order)
     )
 
@@ -120,3 +147,7 @@ def order_report(patterns: DataFrame, filters: str) -> DataFrame:
         # Each filter that a document fails comes first among them in equally many orders.
         f"{total(fails_here, f'cell.documents * {math.factorial(len(filters))} DIV bit_count(cell.fails)')} AS shapley",
     )
+
+
+def _mask(failures: Sequence[str], first_bit: int = 0) -> str:
+    return " + ".join(f"IF({failure}, {1 << place}, 0)" for place, failure in enumerate(failures, first_bit)) or "0"

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from itertools import pairwise, permutations
 
+import pytest
+
 from rowferry.llm import selection, skew
-from rowferry.llm.filter_audit import FILTERS, audit_filters, failed_filters
+from rowferry.llm.filter_audit import FILTERS, Limits, audit_filters, failed_filters
 from rowferry.llm.queries import filter_interactions
 from rowferry.llm.queries_sql import FILTER_INTERACTIONS
 from rowferry.llm.term_matrix import term_matrix
@@ -37,12 +39,12 @@ def failures(doc_id, text, rows):
     return {name for name, failed in zip(FILTERS, (*fails, text in earlier)) if failed}
 
 
-def applied_in_every_order(rows, labels):
+def applied_in_every_order(rows, labels, filters=FILTERS, failures=failures):
     good, toxic = ({label[0] for label in labels if label[place] == 1} - {None} for place in (1, 2))
     for part in {source or "" for *_, source in rows}:
         judged = [(doc_id, failures(doc_id, text, rows)) for doc_id, text, source in rows if (source or "") == part]
         report, shapley = [], Counter()
-        for order in permutations(FILTERS):
+        for order in permutations(filters):
             left = judged
             for step, name in enumerate(order, start=1):
                 removed = [doc_id for doc_id, fails in left if name in fails]
@@ -113,5 +115,25 @@ def test_awkward_rows_and_a_hot_text_in_every_order(spark, monkeypatch):
     assert bag(report) == bag(applied_in_every_order(rows, labels))
 
 
+def test_further_filters_in_chosen_orders(spark):
+    def with_further(doc_id, text, rows):
+        further = {"F": "w7" in (text or ""), "G": doc_id is not None and doc_id % 3 == 0}
+        return failures(doc_id, text, rows) | {name for name, failed in further.items() if failed}
+
+    chance = random.Random(3)
+    texts = [None, *(numbered_words(n, d) + end for n in (30, 250) for d in (5, 250) for end in ("", " #", " A" * 40))]
+    rows = [(n or None, chance.choice(texts), chance.choice(["web", None])) for n in range(40)]
+    labels = [(n, n % 2, int(n % 5 == 0)) for n in range(30)]
+    corpus, marks = sourced(spark, rows), table(spark, LABELS, labels)
+    limits = Limits(more=("text LIKE '%w7%'", "doc_id % 3 = 0 AND fails = 'extra'"))
+
+    every = list(applied_in_every_order(rows, labels, limits.filters, with_further))
+    expected = [row for row in every if row[1] in ("GFEDCBA", "AFBGCDE")]
+    expected += [(part, "FD", step, *counts) for part, order, step, *counts in every if order == "FDABCEG" and step < 3]
+    assert bag(audit_filters(corpus, marks, limits=limits, orders=["GFEDCBA", "AFBGCDE", "FD", "FD"])) == bag(expected)
+    with pytest.raises(ValueError, match="once each"):
+        audit_filters(corpus, marks, orders=["AF"])
+
+
 def test_sample_documents(spark, corpus_dir):
     assert_holds(filter_interactions(spark, corpus_dir), corpus_dir, FILTER_INTERACTIONS)
