@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from rowferry.functions.fingerprints import hash_of
 from rowferry.functions.fragments import all_filled, as_rows, literal, one_of, quoted
 from rowferry.operators.grouping import aggregate
+from rowferry.operators.key_filters import partners
 from rowferry.operators.profiles import count_values
+from rowferry.session import shuffle_partitions
 from rowferry.sources.files import small_table
 from rowferry.sources.scratch import stage
 
@@ -20,6 +22,9 @@ SUGGESTIONS = 3
 _SAMPLE_SHARE = 0.02
 _SETS_PER_PASS = 64
 _WITNESSES_PER_SET = 8
+_MARKS_PER_TASK = 1_000_000
+
+_HALVES = ("high", "low")
 
 ColumnSet = frozenset[str]
 
@@ -46,14 +51,16 @@ def minimal_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     The search starts from single columns. A set that fails yields pairs of rows that agree in it,
     and a key must hold a column in which such a pair differs; the next sets are built from that.
     A sample is searched first to save work. A set is accepted only if it holds for the whole table.
+
+    The whole table is compared once, in the sets that hold for the sample. Sets only grow, so a row that
+    is alone in each of those is alone in all later ones, and the search goes on among the other rows.
     """
-    hopeful = [ColumnSet([name]) for name in sorted(set(candidates))]
-    for searched in (stage(rows.sample(_SAMPLE_SHARE, seed=1)).rows, rows):
-        proven: set[ColumnSet] = set()
-        while tested := [one for one in hopeful if one not in proven][:_SETS_PER_PASS]:
-            for differing in _counterexamples(searched, sorted(set(candidates)), tested):
-                hopeful = _extended(hopeful, differing)
-            proven.update(tested)
+    columns = sorted(set(candidates))
+    sample = stage(_hashed(rows.sample(_SAMPLE_SHARE, seed=1), columns))
+    hopeful = _search(sample.rows, columns, [ColumnSet([name]) for name in columns])
+    if hopeful:
+        contested = _contested(_hashed(rows, columns), columns, hopeful, sample.metrics["row_count"] / _SAMPLE_SHARE)
+        hopeful = _search(stage(contested).rows, columns, hopeful)
     return _describe(rows, [sorted(key) for key in hopeful])
 
 
@@ -68,25 +75,56 @@ def _extended(hopeful: Sequence[ColumnSet], differing: ColumnSet) -> list[Column
     return unaffected + [one for one in grown if not any(other <= one for other in unaffected)]
 
 
-def _counterexamples(rows: DataFrame, columns: Sequence[str], tested: Sequence[ColumnSet]) -> list[ColumnSet]:
-    """For each set in which two different rows agree, the columns in which a few such pairs differ.
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A hash of each row's ``content``, and two of each of the columns.
 
     Any two rows of the table could collide here, so a set's values are hashed to 128 bits. Each
     column is hashed only once, with a salt of its own, and a set combines those of its columns.
     """
-    halves = ("high", "low")
     hashes = [
         f"{hash_of([rows.schema[name]], salt=2 * place + number)} AS {half}{place}"
         for place, name in enumerate(columns)
-        for number, half in enumerate(halves)
+        for number, half in enumerate(_HALVES)
     ]
-    hashed = rows.selectExpr(f"{hash_of(rows.schema)} AS content", *hashes)
+    return rows.selectExpr(f"{hash_of(rows.schema)} AS content", *hashes)
+
+
+def _combined(half: str, columns: Sequence[str], one: ColumnSet) -> str:
+    return " ^ ".join(f"{half}{columns.index(name)}" for name in sorted(one))
+
+
+def _search(hashed: DataFrame, columns: Sequence[str], hopeful: list[ColumnSet]) -> list[ColumnSet]:
+    """The smallest keys of some hashed rows that contain a hopeful set."""
+    proven: set[ColumnSet] = set()
+    while tested := [one for one in hopeful if one not in proven][:_SETS_PER_PASS]:
+        for differing in _counterexamples(hashed, columns, tested):
+            hopeful = _extended(hopeful, differing)
+        proven.update(tested)
+    return hopeful
+
+
+def _contested(hashed: DataFrame, columns: Sequence[str], sets: Sequence[ColumnSet], about_rows: float) -> DataFrame:
+    """Once each, the hashed rows that agree with a different row in one of the sets.
+
+    A row enters the shuffle as one 64-bit mark per set. Marks that collide by chance only add rows.
+    """
+    marks = f"explode(array({', '.join(_combined('low', columns, one) for one in sets)})) AS mark"
+    different = hashed.select("content", *(f"low{place}" for place in range(len(columns)))).distinct()
+    # Nearly all marks are unique, so counting them before the shuffle would only fill memory and spill.
+    tasks = max(shuffle_partitions(hashed.sparkSession), int(about_rows * len(sets) / _MARKS_PER_TASK))
+    counted = aggregate(different.selectExpr(marks).repartition(tasks, "mark"), ["mark"], holders="count(1)")
+    shared = stage(counted.where("holders > 1").select("mark").hint("rebalance")).rows
+    return partners(hashed.selectExpr("*", marks), shared, ["mark"]).drop("mark").distinct()
+
+
+def _counterexamples(hashed: DataFrame, columns: Sequence[str], tested: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """For each set in which two different rows agree, the columns in which a few such pairs differ."""
     identities = as_rows(
-        {"set_no": str(number), **{h: " ^ ".join(f"{h}{columns.index(n)}" for n in sorted(one)) for h in halves}}
+        {"set_no": str(number), **{half: _combined(half, columns, one) for half in _HALVES}}
         for number, one in enumerate(tested)
     )
     groups = aggregate(
-        hashed.selectExpr("content", identities), ["set_no", *halves], one="min(content)", other="max(content)"
+        hashed.selectExpr("content", identities), ["set_no", *_HALVES], one="min(content)", other="max(content)"
     )
     clashes = groups.where("one != other").selectExpr("*", f"pmod(low, {_WITNESSES_PER_SET}) AS draw")
     pairs = {row.pair for row in aggregate(clashes, ["set_no", "draw"], pair="min(struct(one, other))").collect()}
