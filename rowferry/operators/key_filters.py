@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.fragments import quote
+from rowferry.operators.grouping import aggregate
 from rowferry.operators.joins import Keys, narrowed_to
 from rowferry.session import would_broadcast
 from rowferry.sources.scratch import Staged, stage
@@ -62,6 +63,12 @@ class KeyFilter:
         return rows.join(F.broadcast(self.table), is_marked, how)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """The filter of the keys that several rows hold. Finding them reads and shuffles no other column."""
+    counted = aggregate(rows, keys, _holders="count(1)")
+    return KeyFilter.of(stage(counted.where("_holders > 1").drop("_holders")), keys)
+
+
 def likely_partners(rows: DataFrame, changes: DataFrame, on: Keys) -> DataFrame:
     """The rows of a large table that are worth joining to some stored or staged changes.
 

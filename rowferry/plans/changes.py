@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from rowferry.operators.grouping import aggregate, distinct_changes, first_per_key
 from rowferry.operators.history import CLOSES, OPENS, cascade_close, close_corrected, open_versions
 from rowferry.operators.joins import fill_from_sibling, lookup
-from rowferry.operators.key_filters import likely_partners
+from rowferry.operators.key_filters import likely_partners, repeated_keys
 from rowferry.operators.merges import above_mark
 from rowferry.operators.rows import union_tagged
 from rowferry.operators.windows import renumber
@@ -137,7 +137,8 @@ class _Load:
     def feed(self, feed: str, with_names: bool) -> None:
         history, scope = HISTORIES[feed], self.stream.scopes[feed]
         changes = self._changes(feed, history.name)
-        history.add_versions(self.tables, self._versions(feed, changes.where(self.stream.opens)))
+        staged = self._new_rows(feed, history.name).where(self.stream.opens)
+        history.add_versions(self.tables, self._versions(feed, staged), made_from=staged)
         # Seeing how few they are, Spark can scan the history instead of shuffling it.
         columns = [*scope, "corr_doc_ref", "batch_id", "received_at"]
         corrections = stage(distinct_changes(changes.where(self.stream.closes), columns, "seq_id")).rows
@@ -148,12 +149,18 @@ class _Load:
         if feed == ENTITIES and with_names:
             self._names(ended.rows)
 
-    def _versions(self, feed: str, rows: DataFrame) -> DataFrame:
+    def _versions(self, feed: str, staged: DataFrame) -> DataFrame:
+        admitted = partial(filings.admit, admissions=self.admissions)
         if feed == MEMBERS:
             summaries = self._new_rows(SUMMARIES, HISTORY_TABLES[MEMBERS])
-            delivered = first_per_key(rows, MEMBER_RECORD, ["seq_id"])
-            filled = fill_from_sibling(delivered, summaries, SUMMARY_OF_MEMBER, "res_country", SENDER)
+            # A record that came only once is its own first delivery, and needs no shuffle or sort for that.
+            repeated = repeated_keys(staged, MEMBER_RECORD)
+            firsts = first_per_key(admitted(repeated.passed(staged)), MEMBER_RECORD, ["seq_id"])
+            delivered = admitted(repeated.stopped(staged)).unionByName(firsts)
+            report_first = sorted(SUMMARY_OF_MEMBER, key=lambda name: name != "report_id")
+            filled = fill_from_sibling(delivered, summaries, report_first, "res_country", SENDER)
             return open_versions(filled.drop("outcome"))
+        rows = admitted(staged)
         return open_versions(rows.where(self.stream.entity_opens if feed == ENTITIES else "true").distinct())
 
     def _names(self, just_ended: DataFrame) -> None:
@@ -163,10 +170,10 @@ class _Load:
         parents = entities.versions(self.tables).where(f"{self.stream.rows} AND {is_new}").selectExpr(
             *PARENT_OF_NAME, "seq_id AS parent_seq_id", "country", "report_period", "valid_from"
         )
-        names = self._new_rows(NAMES, history.name).where(self.stream.opens).distinct()
-        ranked = renumber(names, PARENT_OF_NAME, ["name_no"], into="name_rank")
+        names = self._new_rows(NAMES, history.name).where(self.stream.opens)
+        ranked = renumber(names.distinct(), PARENT_OF_NAME, ["name_no"], into="name_rank")
         first_parents = first_per_key(parents, PARENT_OF_NAME, ["parent_seq_id"])
-        history.add_versions(self.tables, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"))
+        history.add_versions(self.tables, lookup(ranked, first_parents, PARENT_OF_NAME, "inner"), made_from=names)
 
         # The parent of a new name may have ended in an earlier run that loaded no names.
         closed = entities.ends(self.tables).where(is_new).union(just_ended).selectExpr("*", "false AS is_current")

@@ -142,7 +142,8 @@ class LoadedFilings(Filings):
 
 def admit(rows: DataFrame, admissions: DataFrame) -> DataFrame:
     """The feed rows that :meth:`Staging.admissions` lists, with their header's columns."""
-    keys = BODY if "body_id" in admissions.columns else MESSAGE
+    # A join sorts fastest if its first key is a number that tells most rows apart.
+    keys = ["body_id", *MESSAGE] if "body_id" in admissions.columns else MESSAGE
     return join_blank_safe(rows, admissions, keys, SENDER, "inner")
 
 

@@ -48,12 +48,12 @@ class HistoryTable:
         given = partners(tables.read(f"{self.name}_labels"), versions, key)
         return lookup(versions, aggregate(given, key, **{name: f"max({name})" for name in self.labels}), key)
 
-    def add_versions(self, tables: Transaction, versions: DataFrame) -> Written:
-        """Store versions as open ones. The history is created if it is missing."""
+    def add_versions(self, tables: Transaction, versions: DataFrame, made_from: DataFrame | None = None) -> Written:
+        """Store versions as open ones, as :meth:`Layout.write` does. The history is created if it is missing."""
         versions = versions.drop(*ENDING, *self.labels)
         if not tables.exists(f"{self.name}_versions"):
             self._create(tables, versions)
-        return self._append(tables, "versions", versions, "inserted")
+        return self._append(tables, "versions", versions, "inserted", made_from)
 
     def add_ends(self, tables: Transaction, versions: DataFrame) -> Written:
         """Store the ``valid_to`` of those versions that have one. No other column of theirs is read."""
@@ -73,8 +73,10 @@ class HistoryTable:
         """Store the labels of some versions. A label that is filled must never be given another value."""
         return self._append(tables, "labels", versions.select("batch_id", *self.key, *self.labels), "updated")
 
-    def _append(self, tables: Transaction, part: str, rows: DataFrame, counted_as: str) -> Written:
-        written = tables.append(f"{self.name}_{part}", rows)
+    def _append(
+        self, tables: Transaction, part: str, rows: DataFrame, counted_as: str, made_from: DataFrame | None = None
+    ) -> Written:
+        written = tables.append(f"{self.name}_{part}", rows, made_from=made_from)
         tables.counts[self.name][counted_as] += written.metrics["row_count"]
         return written
 
